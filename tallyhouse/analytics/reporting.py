@@ -10,7 +10,8 @@ from tallyhouse.analytics.figures import by_month, running, supplied_sites
 from tallyhouse.datasets import FACILITY_DATASETS
 from tallyhouse.functions.periods import month_number, period_bounds, shift_month
 from tallyhouse.operators.ordered import SplitWindow
-from tallyhouse.operators.reports import REPORT_KEY, filter_reports
+from tallyhouse.operators.reports import filter_reports
+from tallyhouse.operators.routing import REPORT_KEY
 
 
 def reporting_completeness(

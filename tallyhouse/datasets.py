@@ -31,6 +31,7 @@ STOCK_MEASURES = (
 )
 DATE_MEASURE = "expiry_date"
 PATIENT_MEASURE = "total"
+CATEGORIES = (*STOCK_MEASURES, PATIENT_MEASURE)
 
 # The measures that a central stock report sums over its sites, and the columns of those sums.
 ROLLUP_MEASURES = {"dispensed_packs": "aggr_consumed", "count": "aggr_on_hand"}

@@ -22,7 +22,10 @@ def filter_reported_values(values: DataFrame) -> DataFrame:
 
 def decode_categories(values: DataFrame, category_map: DataFrame) -> DataFrame:
     """Replace ``combo`` by its ``category``, ignoring case. Unlisted combos are dropped."""
-    return fold_case(values, "combo").join(fold_case(category_map, "combo"), "combo").drop("combo")
+    known = fold_case(category_map, "combo").withColumnRenamed("combo", "known_combo")
+    # With plain equality Spark would add a null check, which folds every combo a second time.
+    matches = F.col("combo").eqNullSafe(F.col("known_combo"))
+    return fold_case(values, "combo").join(known, matches).drop("combo", "known_combo")
 
 
 def cell_versions(values: DataFrame, category_map: DataFrame) -> DataFrame:

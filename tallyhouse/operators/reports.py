@@ -1,4 +1,4 @@
-"""Shaping assessed cells into reports: a header, a log row and one wide item per product."""
+"""Shaping landed values into reports: a header, a log row and one wide item per product."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import (
-    DATE_MEASURE,
     PATIENT_DATASETS,
+    PATIENT_MEASURE,
     PENDING,
     ROLLUP_MEASURES,
     STOCK_DATASETS,
@@ -18,26 +18,24 @@ from tallyhouse.datasets import (
 )
 from tallyhouse.functions.periods import audit_stamps
 from tallyhouse.operators import rollups
-from tallyhouse.operators.cells import CELL_COLUMNS, cell_versions
+from tallyhouse.operators.forms import form_rows, usable_rows, valid_seq
+from tallyhouse.operators.rejects import contested_items, rejected_cells
 from tallyhouse.operators.routing import (
-    DUPLICATE_TARGET,
+    REPORT_KEY,
+    SUBMISSION_KEY,
     Lookups,
     place_cells,
-    resolve_element,
-    route_rollup_cells,
-    usable_cells,
+    route_values,
 )
-from tallyhouse.workspace import materialize
-
-REPORT_KEY = ("facility_id", "period_begin", "dataset")
-SUBMISSION_KEY = ("org_unit", "period", "dataset")
+from tallyhouse.workspace import materialize, materialize_together
 
 
 @dataclass(frozen=True)
 class Reports:
     """What one load produces. Every frame has ``dataset`` and ``period_begin``.
 
-    ``submissions`` names the units and periods that the load has seen, whatever became of them.
+    ``submissions`` names the units and periods that the load has seen, each with the keys of the
+    reports that it feeds, or nulls.
     """
 
     headers: DataFrame
@@ -47,6 +45,10 @@ class Reports:
     rejects: DataFrame
     submissions: DataFrame
 
+    def computed(self) -> "Reports":
+        """The same reports materialized, for a caller that reads them more than once."""
+        return Reports(*materialize_together(*vars(self).values()))
+
     def of_month(self, month: date) -> "Reports":
         frames = vars(self).items()
         return Reports(**{name: filter_reports(frame, month, month) for name, frame in frames})
@@ -86,9 +88,7 @@ def headers_of(values: DataFrame, lookups: Lookups, run_ts: datetime | None = No
 
     They do not depend on which version of a cell wins, so no cell has to be shuffled for them.
     """
-    versions = cell_versions(values, lookups.category_map)
-    routed = route_rollup_cells(resolve_element(versions, lookups.element_map))
-    submissions = routed.select(*SUBMISSION_KEY, "summed").distinct()
+    submissions = route_values(values, lookups).select(*SUBMISSION_KEY, "summed").distinct()
     return report_headers(place_cells(submissions, lookups.sites), run_ts)
 
 
@@ -99,62 +99,44 @@ def report_logs(headers: DataFrame, user_id: int = SYSTEM_USER) -> DataFrame:
     )
 
 
-def pivot_stock_items(figures: DataFrame) -> DataFrame:
-    """One row per report and drug, with a column per measure. The latest figure fills a column."""
-
-    def latest(measure: str, value: str) -> Column:
-        return F.max_by(value, F.when(F.col("category") == measure, F.col("seq"))).alias(measure)
-
-    return figures.groupBy(*REPORT_KEY, F.col("target_id").alias("drug_id")).agg(
-        *(
-            latest(measure, "date_value" if measure == DATE_MEASURE else "num_value")
-            for measure in STOCK_MEASURES
-        ),
-        *(latest(measure, "sum_value") for measure in ROLLUP_MEASURES.values()),
-    )
-
-
-def pivot_patient_items(figures: DataFrame) -> DataFrame:
-    """One row per report and regimen, with the latest figure as its ``total``."""
-    return figures.groupBy(*REPORT_KEY, F.col("target_id").alias("regimen_id")).agg(
-        F.max_by(F.coalesce("sum_value", "num_value"), "seq").alias("total")
+def _latest_figures(rows: DataFrame, product: str, measures: Sequence[str]) -> DataFrame:
+    return (
+        rows.dropna(how="all", subset=measures)
+        .groupBy(*REPORT_KEY, F.col("target_id").alias(product))
+        .agg(*(F.max_by(measure, valid_seq(measure)).alias(measure) for measure in measures))
     )
 
 
-def stock_items(cells: DataFrame) -> DataFrame:
-    """The items of the stock reports among assessed cells."""
-    usable = usable_cells(cells).where(F.col("dataset").isin(*STOCK_DATASETS))
+def pivot_stock_items(rows: DataFrame) -> DataFrame:
+    """One item per stock report and drug. Where elements compete, the latest figure wins."""
+    usable = filter_reports(usable_rows(rows), datasets=STOCK_DATASETS)
     own, sums = rollups.drop_rollup_inputs(usable), rollups.rollup_stock(usable)
-    return pivot_stock_items(rollups.append_rollups(own, sums))
+    measures = [*STOCK_MEASURES, *ROLLUP_MEASURES.values()]
+    return _latest_figures(rollups.append_rollups(own, sums), "drug_id", measures)
 
 
-def patient_items(cells: DataFrame) -> DataFrame:
-    """The items of the patient reports among assessed cells."""
-    usable = usable_cells(cells).where(F.col("dataset").isin(*PATIENT_DATASETS))
+def pivot_patient_items(rows: DataFrame) -> DataFrame:
+    """One item per patient report and regimen. Competing elements are not added up either."""
+    usable = filter_reports(usable_rows(rows), datasets=PATIENT_DATASETS)
     own, sums = rollups.drop_rollup_inputs(usable), rollups.rollup_patients(usable)
-    return pivot_patient_items(rollups.append_rollups(own, sums))
+    return _latest_figures(rollups.append_rollups(own, sums), "regimen_id", [PATIENT_MEASURE])
 
 
-def rejected_cells(cells: DataFrame) -> DataFrame:
-    """The assessed cells that no item holds, unchanged, each with one ``reason``."""
-    displaced = rollups.displaced_rollup_cells(usable_cells(cells))
-    return (
-        cells.where(F.col("reason").isNotNull())
-        .unionByName(displaced.withColumn("reason", F.lit(DUPLICATE_TARGET)))
-        .select(*CELL_COLUMNS, "reason", "period_begin")
+def build_reports(values: DataFrame, lookups: Lookups, run_ts: datetime | None = None) -> Reports:
+    """All parts of the reports in landed values. The work that they share is done here, once."""
+    rows = materialize(form_rows(values, lookups))
+    submissions, contested = materialize_together(
+        rows.select(*SUBMISSION_KEY, "facility_id", "period_begin").distinct(),
+        contested_items(rows),
     )
-
-
-def build_reports(cells: DataFrame, run_ts: datetime | None = None) -> Reports:
-    """All parts of the reports in assessed cells, which should be materialized by now."""
-    headers = materialize(report_headers(cells, run_ts))
+    headers = report_headers(submissions, run_ts)
     return Reports(
         headers=headers,
         logs=report_logs(headers),
-        stock_items=attach_report_id(stock_items(cells)),
-        patient_items=attach_report_id(patient_items(cells)),
-        rejects=rejected_cells(cells),
-        submissions=cells.select(*SUBMISSION_KEY, "period_begin").distinct(),
+        stock_items=attach_report_id(pivot_stock_items(rows)),
+        patient_items=attach_report_id(pivot_patient_items(rows)),
+        rejects=rejected_cells(rows, contested, values),
+        submissions=submissions,
     )
 
 

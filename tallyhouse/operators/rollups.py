@@ -1,57 +1,47 @@
-"""Summing the sites' usable cells up to their parent.
+"""Summing the sites' usable form rows up to their parent.
 
-A parent may supply a large share of all sites, so its cells are only ever combined by sums, which
-shrink on the map side. Anything that needs an order runs on the sums.
+A parent may supply a large share of all sites, so its rows are only ever combined by aggregates,
+which shrink on the map side. A sum is shaped like a form row and carries its highest ``seq``.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Mapping
 
-from tallyhouse.datasets import CENTRAL_PATIENTS, CENTRAL_STOCK, ROLLUP_MEASURES
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# One column of one line of one report.
-_SLOT = ("facility_id", "period_begin", "target_id", "category", "dataset")
+from tallyhouse.datasets import CENTRAL_PATIENTS, CENTRAL_STOCK, PATIENT_MEASURE, ROLLUP_MEASURES
+from tallyhouse.operators.forms import valid_seq
+from tallyhouse.operators.routing import REPORT_KEY
 
 
-def _sum_per_element(cells: DataFrame) -> DataFrame:
+def _sum_per_element(rows: DataFrame, dataset: str, sums: Mapping[str, str]) -> DataFrame:
     return (
-        cells.where(F.col("summed"))
-        .groupBy(*_SLOT, "element")
+        rows.where(F.col("summed") & (F.col("dataset") == dataset))
+        .dropna(how="all", subset=list(sums))
+        .groupBy(*REPORT_KEY, "target_id", "element")
         .agg(
-            F.sum("num_value").alias("sum_value"),
+            *(F.sum(measure).alias(name) for measure, name in sums.items()),
+            *(F.max(valid_seq(measure)).alias(f"{name}_seq") for measure, name in sums.items()),
             F.count("*").alias("sites"),
-            F.max("seq").alias("seq"),
         )
     )
 
 
-def rollup_stock(cells: DataFrame) -> DataFrame:
-    """Per parent, month and element: ``aggr_consumed`` and ``aggr_on_hand`` as ``sum_value``.
-
-    A sum carries the highest ``seq`` of its cells and counts them in ``sites``.
-    """
-    sums = _sum_per_element(cells.where(F.col("dataset") == CENTRAL_STOCK))
-    return sums.replace(ROLLUP_MEASURES, subset="category")
-
-
-def rollup_patients(cells: DataFrame) -> DataFrame:
-    """Per parent, month and element: the patient ``total``, shaped like ``rollup_stock``."""
-    return _sum_per_element(cells.where(F.col("dataset") == CENTRAL_PATIENTS))
+def rollup_stock(rows: DataFrame) -> DataFrame:
+    """Per parent, month and element: ``aggr_consumed`` and ``aggr_on_hand`` over its ``sites``."""
+    return _sum_per_element(rows, CENTRAL_STOCK, ROLLUP_MEASURES)
 
 
-def drop_rollup_inputs(cells: DataFrame) -> DataFrame:
-    """The cells that stay with their own site. The others live on only in their sums."""
-    return cells.where(~F.col("summed"))
+def rollup_patients(rows: DataFrame) -> DataFrame:
+    """Per parent, month and element: the ``total`` of patients over its ``sites``."""
+    return _sum_per_element(rows, CENTRAL_PATIENTS, {PATIENT_MEASURE: PATIENT_MEASURE})
 
 
-def append_rollups(cells: DataFrame, rollups: DataFrame) -> DataFrame:
-    """Everything that fills a report's columns: the sites' own cells and the parents' sums."""
-    own = cells.select(*_SLOT, "seq", "num_value", "date_value")
-    return own.unionByName(rollups.select(*_SLOT, "seq", "sum_value"), allowMissingColumns=True)
+def drop_rollup_inputs(rows: DataFrame) -> DataFrame:
+    """The rows that stay with their own site. The others live on only in their sums."""
+    return rows.where(~F.col("summed"))
 
 
-def displaced_rollup_cells(cells: DataFrame) -> DataFrame:
-    """The summed cells whose column is taken by a later sum of another element."""
-    newest = F.max("seq").over(Window.partitionBy(*_SLOT))
-    losers = _sum_per_element(cells).withColumn("lost", F.col("seq") < newest).where("lost")
-    return cells.where(F.col("summed")).join(losers, [*_SLOT, "element"], "left_semi")
+def append_rollups(rows: DataFrame, rollups: DataFrame) -> DataFrame:
+    """Everything that fills a report's items: the sites' own rows and the parents' sums."""
+    return rows.unionByName(rollups, allowMissingColumns=True)

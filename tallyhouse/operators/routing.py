@@ -1,25 +1,18 @@
-"""Deciding which report and line each cell belongs to, or why it belongs to none."""
+"""Deciding which report and which product each cell belongs to."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import (
-    CENTRAL_PATIENTS,
-    CENTRAL_STOCK,
-    PATIENT_DATASETS,
-    PATIENT_MEASURE,
-    ROLLUP_MARK,
-    ROLLUP_MEASURES,
-)
+from tallyhouse.datasets import CENTRAL_PATIENTS, CENTRAL_STOCK, ROLLUP_MARK, ROLLUP_MEASURES
 from tallyhouse.functions.periods import period_begin
-from tallyhouse.functions.values import type_values
-from tallyhouse.operators.cells import cell_versions, dedupe_cells
-from tallyhouse.operators.keys import keep_last
+from tallyhouse.operators.cells import cell_versions
 from tallyhouse.workspace import materialize
 
-DUPLICATE_TARGET = "duplicate_target"
+# What one unit sent for one period, in the source's ids, and the stored report that it feeds.
+SUBMISSION_KEY = ("org_unit", "period", "dataset")
+REPORT_KEY = ("facility_id", "period_begin", "dataset")
 
 
 @dataclass(frozen=True)
@@ -43,17 +36,13 @@ def reporting_sites(facility: DataFrame) -> DataFrame:
 
     Of several facilities with one unit the lowest id counts, so that no cell is multiplied.
     """
-    candidates = facility.dropna(subset="org_unit").select(
-        "org_unit",
-        F.col("id").alias("site_id"),
-        F.bitwise_not("id").alias("seniority"),
-        F.col("parent_id").alias("named_parent"),
-    )
     parents = facility.select(F.col("id").alias("parent_id"))
     return (
-        keep_last(candidates, ["org_unit"], ["seniority"])
+        facility.dropna(subset="org_unit")
+        .groupBy("org_unit")
+        .agg(F.min("id").alias("site_id"), F.min_by("parent_id", "id").alias("named_parent"))
         .join(parents, F.col("named_parent") == F.col("parent_id"), "left")
-        .select("org_unit", "site_id", "parent_id")
+        .drop("named_parent")
     )
 
 
@@ -82,6 +71,12 @@ def route_rollup_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def route_values(values: DataFrame, lookups: Lookups) -> DataFrame:
+    """Every arrival of a cell among landed values, with its ``target_id`` and ``summed``."""
+    versions = cell_versions(values, lookups.category_map)
+    return route_rollup_cells(resolve_element(versions, lookups.element_map))
+
+
 def resolve_parent(cells: DataFrame) -> DataFrame:
     """Add the report's ``facility_id``: one hop up for ``summed`` cells, else the site itself."""
     owner = F.when(F.col("summed"), F.col("parent_id")).otherwise(F.col("site_id"))
@@ -89,53 +84,9 @@ def resolve_parent(cells: DataFrame) -> DataFrame:
 
 
 def place_cells(cells: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add the ``facility_id`` and ``period_begin`` of the report that a routed cell is part of."""
-    placed = resolve_parent(resolve_facility(cells, sites))
-    return placed.withColumn("period_begin", period_begin(F.col("period")))
-
-
-def _first_fault() -> Column:
-    counts_patients = F.col("category") == PATIENT_MEASURE
-    return (
-        F.when(F.col("period_begin").isNull(), "bad_period")
-        .when(F.col("site_id").isNull(), "unknown_facility")
-        .when(F.col("facility_id").isNull(), "no_parent")
-        .when(F.col("target_id").isNull(), "unknown_element")
-        .when(counts_patients != F.col("dataset").isin(*PATIENT_DATASETS), "bad_category")
-        .when(F.col("num_value").isNull() & F.col("date_value").isNull(), "bad_value")
-    )
-
-
-def assess_cells(cells: DataFrame, lookups: Lookups) -> DataFrame:
-    """Place and type current cells, and add the first ``reason`` why one is unusable, if any."""
-    routed = route_rollup_cells(resolve_element(cells, lookups.element_map))
-    placed = type_values(place_cells(routed, lookups.sites))
-    return placed.withColumn("reason", _first_fault()).drop("site_id")
+    """Add the ``facility_id`` and ``period_begin`` of their report to routed cells, or nulls.
 
-
-def assess_values(values: DataFrame, lookups: Lookups) -> DataFrame:
-    """``assess_cells`` for the current cells among landed values."""
-    return assess_cells(dedupe_cells(cell_versions(values, lookups.category_map)), lookups)
-
-
-def mark_displaced_cells(cells: DataFrame) -> DataFrame:
-    """Reject a site's own cell where a later one fills the same column through another element.
-
-    The shuffle is by unit and month, which the element map bounds, with unmapped elements spread
-    out. It leaves each report's cells side by side, so the aggregations that follow shrink them
-    before they shuffle. Summed cells compete per parent; ``displaced_rollup_cells`` finds those.
+    This needs only the columns of a submission, so it is cheapest after cells have been grouped.
     """
-    report = ["org_unit", "period", "dataset", "unmapped"]
-    rivals = Window.partitionBy(*report, "target_id", "category", "summed", "reason")
-    displaced = (F.row_number().over(rivals.orderBy(F.desc("seq"))) > 1) & ~F.col("summed")
-    return (
-        cells.withColumn("unmapped", F.when(F.col("target_id").isNull(), F.col("element")))
-        .repartition(*report)
-        .withColumn("reason", F.coalesce("reason", F.when(displaced, DUPLICATE_TARGET)))
-        .drop("unmapped")
-    )
-
-
-def usable_cells(cells: DataFrame) -> DataFrame:
-    """The assessed cells that were not rejected."""
-    return cells.where(F.col("reason").isNull())
+    placed = resolve_parent(resolve_facility(cells, sites))
+    return placed.withColumn("period_begin", period_begin(F.col("period")))

@@ -43,6 +43,11 @@ _NEXT_SEQ = "next payload_seq"
 _LIST_ENDPOINTS = (*payloads.CATALOGS, *payloads.SITE_ENDPOINTS)
 
 
+def responses_of(store: Store, pull: str) -> DataFrame:
+    """What a pull has landed. A request that got no answer has a null ``body``."""
+    return store.read(RESPONSES).where(F.col("pull") == pull)
+
+
 def listed_ids(responses: DataFrame) -> DataFrame:
     """The facilities and supply groups to ask for, as ``parameter`` and ``source_id``."""
     listed = payloads.list_catalogs(responses, ["facility", payloads.GROUPS_ENDPOINT])
@@ -100,8 +105,7 @@ class Pull:
     connections: int = api.DEFAULT_CONNECTIONS
 
     def responses(self) -> DataFrame:
-        """What this pull has landed. A request that got no answer has a null ``body``."""
-        return self.store.read(RESPONSES).where(F.col("pull") == self.name)
+        return responses_of(self.store, self.name)
 
     def land(self, requests: DataFrame) -> int:
         """Fetch and land those of ``requests`` that this pull has not made yet, and count them."""

@@ -20,8 +20,8 @@ from tallyhouse.datasets import (
     require_known,
 )
 from tallyhouse.functions.periods import period_text, relative_periods, window_months
-from tallyhouse.operators.reports import REPORT_KEY, SUBMISSION_KEY, Reports, build_reports
-from tallyhouse.operators.routing import Lookups, assess_values, mark_displaced_cells
+from tallyhouse.operators.reports import Reports, build_reports
+from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
 from tallyhouse.plans.quarantine import quarantine_responses
 from tallyhouse.session import run_together
 from tallyhouse.sources.payloads import (
@@ -60,13 +60,6 @@ def select_values(
     return selected if periods is None else selected.where(F.col("period").isin(*periods))
 
 
-def settle_cells(
-    values: DataFrame, lookups: Lookups, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Decide the fate of every current cell, once, for all the tables that are built from them."""
-    return materialize(mark_displaced_cells(assess_values(values, lookups)), partition_by)
-
-
 def replace_reports(
     change: Change, reports: Reports, partitions: Collection[Partition] | None = None
 ) -> None:
@@ -85,18 +78,9 @@ def replace_reports(
         if loaded.intersection(family) or change.folders_of(table, partitions):
             contents[table] = items
 
-    upsert = partial(change.upsert, partitions=partitions)
-    writes = [
-        partial(upsert, table, rows, REPORT_KEY, replaced=reports.headers)
-        for table, rows in contents.items()
-    ]
-    quarantine = partial(
-        upsert,
-        schemas.REJECTED_CELLS,
-        reports.rejects,
-        SUBMISSION_KEY,
-        replaced=reports.submissions,
-    )
+    upsert = partial(change.upsert, replaced=reports.submissions, partitions=partitions)
+    writes = [partial(upsert, table, rows, REPORT_KEY) for table, rows in contents.items()]
+    quarantine = partial(upsert, schemas.REJECTED_CELLS, reports.rejects, SUBMISSION_KEY)
     run_together(change.spark, [*writes, quarantine])
 
 
@@ -111,7 +95,7 @@ def load_reports(
     """Load landed values of some datasets, for ``periods`` or for all months, in one pass."""
     selected = select_values(values, datasets, periods)
     with store.change() as change:
-        replace_reports(change, build_reports(settle_cells(selected, lookups), run_ts))
+        replace_reports(change, build_reports(selected, lookups, run_ts))
 
 
 def backfill_reports(
@@ -149,7 +133,7 @@ def resume_backfill(
         return []
     selected = select_values(values, datasets, [period_text(month) for month in months])
     with scratch_scope(store.spark):
-        reports = build_reports(settle_cells(selected, lookups, ["period_begin"]), run_ts)
+        reports = build_reports(selected, lookups, run_ts).computed()
         touched = partitions_of(schemas.STORED_REPORTS, reports.submissions)
         for month in months:
             partitions = touched & {(dataset, str(month)) for dataset in datasets}
@@ -172,10 +156,11 @@ def load_responses(
         F.col("request_key").isin(*datasets)
     )
     records = scan_data_values(responses).dropna(subset=["org_unit", "element", "combo"])
-    values = select_values(records.withColumn("seq", arrival_order()), datasets, periods)
+    numbered = records.withColumn("seq", arrival_order()).drop("payload_seq", "position")
+    values = select_values(numbered, datasets, periods)
 
     def load() -> None:
-        replace_reports(change, build_reports(settle_cells(values, lookups), run_ts))
+        replace_reports(change, build_reports(materialize(values), lookups, run_ts))
 
     run_together(change.spark, [load, partial(quarantine_responses, change, responses)])
 

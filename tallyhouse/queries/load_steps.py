@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.datasets import CENTRAL_PATIENTS, CENTRAL_STOCK, DATASETS
 from tallyhouse.functions import periods, text, values
-from tallyhouse.operators import cells, reports, rollups, routing
+from tallyhouse.operators import cells, forms, reports, rollups, routing
 from tallyhouse.plans.report_load import select_values
 from tallyhouse.queries import shared_sql as sql
 from tallyhouse.queries.inputs import AS_OF, Tables, midnight
 from tallyhouse.schemas import STORED_LOGS, STORED_REPORTS
 
-_SLOT = ("facility_id", "period_begin", "target_id", "category")
+_ROW = ("facility_id", "period_begin", "target_id", "element")
 _REPORT_ID = "concat_ws(':', dataset, facility_id, strftime(period_begin, '%Y%m'))"
 
 
@@ -21,10 +21,17 @@ def _current(tables: Tables) -> DataFrame:
     return cells.dedupe_cells(tables.cell_versions())
 
 
-def _assessed(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
+def _placed(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    selected = select_values(tables["data_values"], datasets or DATASETS)
-    return routing.assess_values(selected, tables.lookups())
+    lookups = tables.lookups()
+    routed = routing.route_values(select_values(tables["data_values"], datasets), lookups)
+    return routing.place_cells(cells.dedupe_cells(routed), lookups.sites)
+
+
+def _usable_rows(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    selected = select_values(tables["data_values"], datasets)
+    return forms.usable_rows(forms.form_rows(selected, tables.lookups()))
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str = "data_values") -> DataFrame:
@@ -150,7 +157,7 @@ SELECT seq, org_unit, site_id, parent_id FROM cells LEFT JOIN sites USING (org_u
 
 def route_rollup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each central stock cell stays with its site or is summed, and whose report it is."""
-    routed = _assessed(spark, data_dir, CENTRAL_STOCK)
+    routed = _placed(spark, data_dir, CENTRAL_STOCK)
     return routed.select("seq", "org_unit", "element", "category", "summed", "facility_id")
 
 
@@ -162,7 +169,7 @@ SELECT seq, org_unit, element, category, summed, facility_id FROM routed WHERE d
 
 def resolve_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parent site that each central patient cell counts towards, if there is one."""
-    return _assessed(spark, data_dir, CENTRAL_PATIENTS).select("seq", "org_unit", "facility_id")
+    return _placed(spark, data_dir, CENTRAL_PATIENTS).select("seq", "org_unit", "facility_id")
 
 
 RESOLVE_PARENT_SQL = f"""
@@ -172,7 +179,7 @@ WITH {sql.load()} SELECT seq, org_unit, facility_id FROM routed WHERE dataset =
 
 def attach_report_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report that each placed cell is part of."""
-    placed = _assessed(spark, data_dir).dropna(subset=reports.REPORT_KEY)
+    placed = _placed(spark, data_dir, *DATASETS).dropna(subset=routing.REPORT_KEY)
     return reports.attach_report_id(placed).select("seq", "report_id")
 
 
@@ -182,63 +189,69 @@ SELECT seq, {_REPORT_ID} AS report_id
 FROM routed JOIN headers USING (dataset, facility_id, period_begin)
 """
 
-_SUMS = f"""
-WITH {sql.load()}
-SELECT dataset, facility_id, period_begin, target_id,
-       CASE category WHEN 'dispensed_packs' THEN 'aggr_consumed' WHEN 'count' THEN 'aggr_on_hand'
-                     ELSE category END AS category,
-       element, sum(num_value)::DECIMAL(28, 4) AS sum_value, count(*) AS sites, max(seq) AS seq
-FROM checked WHERE summed AND fault IS NULL GROUP BY ALL
-"""
-
 
 def rollup_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites' consumption and stock on hand, summed per parent, month and roll-up element."""
-    usable = routing.usable_cells(_assessed(spark, data_dir, CENTRAL_STOCK))
-    return rollups.rollup_stock(usable).drop("dataset")
+    sums = rollups.rollup_stock(_usable_rows(spark, data_dir, CENTRAL_STOCK))
+    return sums.select(*_ROW, "aggr_consumed", "aggr_on_hand", "sites")
 
 
-ROLLUP_STOCK_SQL = f"SELECT * EXCLUDE (dataset) FROM ({_SUMS}) WHERE dataset = 'D-CDRR'"
+ROLLUP_STOCK_SQL = f"""
+WITH {sql.load()}
+SELECT facility_id, period_begin, target_id, element,
+       (sum(num_value) FILTER (category = 'dispensed_packs'))::DECIMAL(28, 4) AS aggr_consumed,
+       (sum(num_value) FILTER (category = 'count'))::DECIMAL(28, 4) AS aggr_on_hand,
+       count(DISTINCT org_unit) AS sites
+FROM checked WHERE rolls_up AND fault IS NULL GROUP BY ALL
+"""
 
 
 def rollup_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites' patients, summed per parent, month and element."""
-    usable = routing.usable_cells(_assessed(spark, data_dir, CENTRAL_PATIENTS))
-    return rollups.rollup_patients(usable).drop("dataset")
+    sums = rollups.rollup_patients(_usable_rows(spark, data_dir, CENTRAL_PATIENTS))
+    return sums.select(*_ROW, "total", "sites")
 
 
-ROLLUP_PATIENTS_SQL = f"SELECT * EXCLUDE (dataset) FROM ({_SUMS}) WHERE dataset = 'D-MAPS'"
+ROLLUP_PATIENTS_SQL = f"""
+WITH {sql.load()}
+SELECT facility_id, period_begin, target_id, element, sum(num_value)::DECIMAL(28, 4) AS total,
+       count(*) AS sites
+FROM checked WHERE dataset = 'D-MAPS' AND fault IS NULL GROUP BY ALL
+"""
 
 
 def drop_rollup_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable central stock cells that enter a report as they are."""
-    usable = routing.usable_cells(_assessed(spark, data_dir, CENTRAL_STOCK))
-    return rollups.drop_rollup_inputs(usable).select(*_SLOT, "seq", "num_value", "date_value")
+    """The central stock rows that stay with their own site, with their use and stock on hand."""
+    own = rollups.drop_rollup_inputs(_usable_rows(spark, data_dir, CENTRAL_STOCK))
+    return own.select(*_ROW, "dispensed_packs", "count")
 
 
 DROP_ROLLUP_INPUTS_SQL = f"""
 WITH {sql.load()}
-SELECT facility_id, period_begin, target_id, category, seq, num_value, date_value
-FROM checked WHERE dataset = 'D-CDRR' AND fault IS NULL AND NOT summed
+SELECT facility_id, period_begin, target_id, element,
+       max(num_value) FILTER (category = 'dispensed_packs') AS dispensed_packs,
+       max(num_value) FILTER (category = 'count') AS count
+FROM routed JOIN headers USING (dataset, facility_id, period_begin)
+WHERE dataset = 'D-CDRR' AND target_id IS NOT NULL AND NOT summed GROUP BY ALL
 """
 
 
 def append_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All that competes for the columns of the central stock reports: own cells and sums."""
-    usable = routing.usable_cells(_assessed(spark, data_dir, CENTRAL_STOCK))
-    own, sums = rollups.drop_rollup_inputs(usable), rollups.rollup_stock(usable)
-    return rollups.append_rollups(own, sums).drop("dataset")
+    """All that competes for the items of the central stock reports: own rows and sums."""
+    rows = _usable_rows(spark, data_dir, CENTRAL_STOCK)
+    both = rollups.append_rollups(rollups.drop_rollup_inputs(rows), rollups.rollup_stock(rows))
+    return both.select(*_ROW, "dispensed_packs", "count", "aggr_consumed", "aggr_on_hand")
 
 
 APPEND_ROLLUPS_SQL = f"""
 SELECT * FROM ({DROP_ROLLUP_INPUTS_SQL})
-UNION ALL BY NAME SELECT * EXCLUDE (element, sites) FROM ({ROLLUP_STOCK_SQL})
+UNION ALL BY NAME SELECT * EXCLUDE (sites) FROM ({ROLLUP_STOCK_SQL})
 """
 
 
 def pivot_stock_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock items that loading both stock datasets would write, without writing them."""
-    return reports.stock_items(_assessed(spark, data_dir))
+    return reports.pivot_stock_items(_usable_rows(spark, data_dir, *DATASETS))
 
 
 PIVOT_STOCK_ITEMS_SQL = f"""
@@ -249,7 +262,7 @@ SELECT facility_id, period_begin, * EXCLUDE (facility_id, period_begin) FROM new
 
 def pivot_patient_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient items that loading both patient datasets would write, without writing them."""
-    return reports.patient_items(_assessed(spark, data_dir))
+    return reports.pivot_patient_items(_usable_rows(spark, data_dir, *DATASETS))
 
 
 PIVOT_PATIENT_ITEMS_SQL = f"""

@@ -18,13 +18,15 @@ from tallyhouse.datasets import (
 )
 from tallyhouse.functions.periods import month_labels, relative_periods, shift_month
 from tallyhouse.functions.values import sum_total
-from tallyhouse.operators import cells, reports, routing
+from tallyhouse.operators import cells, rejects, reports
+from tallyhouse.operators.forms import form_rows
 from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.reports import filter_reports, imported_id
 from tallyhouse.plans import report_load
 from tallyhouse.queries import shared_sql as sql
 from tallyhouse.queries.inputs import AS_OF, Tables, midnight, new_store
 from tallyhouse.sources.store import Store
+from tallyhouse.workspace import materialize
 
 _MONTH = ("facility_id", "period_begin")
 
@@ -212,10 +214,12 @@ def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every current cell that no load can use, with the first reason that applies."""
     tables, store = Tables(spark, data_dir), new_store(spark, "quarantine")
     with store.change() as change:
-        settled = report_load.settle_cells(tables["data_values"], tables.lookups())
-        change.replace(schemas.REJECTED_CELLS, reports.rejected_cells(settled))
-    rejects = store.read(schemas.REJECTED_CELLS).drop("period_begin")
-    return rejects.withColumn("seq", F.col("seq").cast("bigint"))
+        rows = materialize(form_rows(tables["data_values"], tables.lookups()))
+        contested = materialize(rejects.contested_items(rows))
+        rejected = rejects.rejected_cells(rows, contested, tables["data_values"])
+        change.replace(schemas.REJECTED_CELLS, rejected)
+    quarantined = store.read(schemas.REJECTED_CELLS).drop("period_begin")
+    return quarantined.withColumn("seq", F.col("seq").cast("bigint"))
 
 
 REJECTED_CELLS_SQL = f"""
@@ -256,7 +260,7 @@ def last_month_consumption(spark: SparkSession, data_dir: str, as_of: date = AS_
     values = report_load.select_values(
         tables["data_values"], [FACILITY_STOCK], relative_periods("LAST_MONTH", as_of)
     )
-    items = reports.stock_items(routing.assess_values(values, tables.lookups()))
+    items = reports.pivot_stock_items(form_rows(values, tables.lookups()))
     return month_labels(items).select(
         "facility_id",
         "drug_id",

@@ -8,8 +8,8 @@ from tallyhouse.analytics import consistency, quality
 from tallyhouse.datasets import FACILITY_STOCK
 from tallyhouse.functions.periods import relative_periods, window_months
 from tallyhouse.operators import cells
-from tallyhouse.operators.reports import headers_of, stock_items
-from tallyhouse.operators.routing import assess_values
+from tallyhouse.operators.forms import form_rows
+from tallyhouse.operators.reports import headers_of, pivot_stock_items
 from tallyhouse.plans.report_load import select_values
 from tallyhouse.queries import shared_sql as sql
 from tallyhouse.queries.inputs import AS_OF, Tables
@@ -106,7 +106,7 @@ def reload_diff(
     values = select_values(tables["data_values"], [FACILITY_STOCK], relative_periods(window, as_of))
     return quality.reload_diff(
         headers_of(values, lookups),
-        stock_items(assess_values(values, lookups)),
+        pivot_stock_items(form_rows(values, lookups)),
         tables.stock_lines(min(months), max(months)),
     )
 

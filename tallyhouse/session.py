@@ -13,8 +13,7 @@ T = TypeVar("T")
 
 # No result depends on these settings. Joins carry no broadcast hints for tables that grow: adaptive
 # execution broadcasts a side that it measures as small, and otherwise splits hot keys.
-SETTINGS = {
-    "spark.ui.enabled": "false",
+TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -28,9 +27,14 @@ SETTINGS = {
 def build_session(
     app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with ``SETTINGS``, overridden by ``settings``."""
-    merged = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """A session with ``settings``, and with ``TUNING`` wherever the cluster sets nothing else."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in TUNING.items():
+        if not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

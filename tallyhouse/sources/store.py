@@ -12,6 +12,7 @@ is ever deleted here, and one job writes to a store at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -134,10 +135,16 @@ class Snapshot:
 class Change(Snapshot):
     """The next version of a store. It reads its own writes; threads may each write a table."""
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows without touching the stored ones."""
+    def append(self, table: Table, rows: DataFrame) -> set[Partition]:
+        """Add rows without touching the stored ones, and return the partitions that grew."""
         written = self.store.write_folders(table, table.conform(rows))
         self.folders[table.name] = self.folders_of(table) + written
+        return set(map(_partition_in, written))
+
+    def fragmented(self, table: Table, max_folders: int) -> set[Partition]:
+        """The partitions that appends have spread over more than ``max_folders`` folders."""
+        folders = Counter(map(_partition_in, self.folders_of(table)))
+        return {partition for partition, count in folders.items() if count > max_folders}
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None

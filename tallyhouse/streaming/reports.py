@@ -1,36 +1,35 @@
 """Stream jobs that keep reports current while their cells trickle in.
 
-Each keeps the current value of every cell, and rebuilds what a batch touches from those with the
-batch load's own operators. So a bad correction withdraws an earlier value, and the result is the
-batch load's whatever the order of arrival.
+Each appends a batch to a log of the values so far, and rebuilds what the batch touches from that
+log with the batch load's own operators. So a bad correction withdraws an earlier value, and the
+result is the batch load's whatever the order of arrival.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.datasets import CENTRAL_PATIENTS, FACILITY_STOCK
 from tallyhouse.functions.periods import period_bounds
-from tallyhouse.operators.cells import CELL_COLUMNS, cell_versions
+from tallyhouse.operators.cells import filter_reported_values
+from tallyhouse.operators.forms import form_rows, usable_rows
 from tallyhouse.operators.keys import keep_last
-from tallyhouse.operators.reports import SUBMISSION_KEY, build_reports
+from tallyhouse.operators.reports import build_reports
 from tallyhouse.operators.rollups import rollup_patients
-from tallyhouse.operators.routing import (
-    Lookups,
-    assess_cells,
-    mark_displaced_cells,
-    resolve_facility,
-    usable_cells,
-)
+from tallyhouse.operators.routing import SUBMISSION_KEY, Lookups
 from tallyhouse.plans.report_load import replace_reports, select_values
-from tallyhouse.schemas import TOTAL, Table
-from tallyhouse.sources.store import Change, Store
-from tallyhouse.streaming.ingest import cell_table, fold_cells
+from tallyhouse.schemas import TOTAL, Table, text_columns
+from tallyhouse.sources.store import Change, Partition, Store
 from tallyhouse.streaming.runner import write_batches
 from tallyhouse.workspace import materialize
 
-FACILITY_STOCK_CELLS = cell_table("facility_stock_cells")
-CENTRAL_PATIENT_CELLS = cell_table("central_patient_cells")
+# A month of a log is rewritten without its superseded values after this many batches.
+COMPACT_AFTER = 32
+
+_VALUE_KEY = ("org_unit", "element", "period", "combo", "dataset")
+_LOG = {"seq": "bigint", **text_columns(*_VALUE_KEY, "value"), "period_begin": "date"}
+
+FACILITY_STOCK_LOG = Table("facility_stock_log", _LOG, ("period_begin",))
+CENTRAL_PATIENT_LOG = Table("central_patient_log", _LOG, ("period_begin",))
 CENTRAL_PATIENT_TOTALS = Table(
     "central_patient_totals",
     {
@@ -44,21 +43,26 @@ CENTRAL_PATIENT_TOTALS = Table(
 )
 
 
+def _record(change: Change, log: Table, batch: DataFrame) -> set[Partition]:
+    """Add a batch of reported values to a log, and return the months that it touches."""
+    if untidy := change.fragmented(log, COMPACT_AFTER):
+        change.replace(log, keep_last(change.read(log, untidy), _VALUE_KEY, ["seq"]), untidy)
+    return change.append(log, period_bounds(batch))
+
+
 def keep_stock_reports(
     values: DataFrame, store: Store, lookups: Lookups, every: str | None = None
 ) -> StreamingQuery:
     """Rewrite every facility stock report that a batch touches in the store's report tables."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        versions = cell_versions(batch, lookups.category_map)
-        arrived, months = fold_cells(change, FACILITY_STOCK_CELLS, versions)
-        touched = arrived.select(*SUBMISSION_KEY).distinct()
-        cells = change.read(FACILITY_STOCK_CELLS, months).select(*CELL_COLUMNS)
-        assessed = assess_cells(cells.join(touched, list(SUBMISSION_KEY), "left_semi"), lookups)
-        reports = build_reports(materialize(mark_displaced_cells(assessed)))
+        months = _record(change, FACILITY_STOCK_LOG, batch)
+        touched = materialize(batch.select(*SUBMISSION_KEY).distinct())
+        so_far = change.read(FACILITY_STOCK_LOG, months)
+        reports = build_reports(so_far.join(touched, list(SUBMISSION_KEY), "left_semi"), lookups)
         replace_reports(change, reports, {(FACILITY_STOCK, *month) for month in months})
 
-    selected = select_values(values, [FACILITY_STOCK])
+    selected = filter_reported_values(select_values(values, [FACILITY_STOCK]))
     return write_batches(selected, store, "stock_reports", apply, every)
 
 
@@ -66,21 +70,13 @@ def keep_central_patients(
     values: DataFrame, store: Store, lookups: Lookups, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``CENTRAL_PATIENT_TOTALS`` current. A total whose last cell is withdrawn goes."""
-    report = ["facility_id", "period_begin"]
 
     def apply(change: Change, batch: DataFrame) -> None:
-        versions = cell_versions(batch, lookups.category_map)
-        arrived, months = fold_cells(change, CENTRAL_PATIENT_CELLS, versions)
-        touched = (
-            period_bounds(resolve_facility(arrived, lookups.sites))
-            .select(F.col("parent_id").alias("facility_id"), "period_begin")
-            .distinct()
-        )
-        cells = change.read(CENTRAL_PATIENT_CELLS, months).select(*CELL_COLUMNS)
-        counted = usable_cells(assess_cells(cells, lookups)).join(touched, report, "left_semi")
-        sums = keep_last(rollup_patients(counted), [*report, "target_id"], ["seq"])
-        totals = sums.withColumnsRenamed({"target_id": "regimen_id", "sum_value": "total"})
-        change.upsert(CENTRAL_PATIENT_TOTALS, totals, report, replaced=touched, partitions=months)
-
-    selected = select_values(values, [CENTRAL_PATIENTS])
+        months = _record(change, CENTRAL_PATIENT_LOG, batch)
+        rows = form_rows(change.read(CENTRAL_PATIENT_LOG, months), lookups)
+        sums = rollup_patients(usable_rows(rows)).withColumnRenamed("target_id", "regimen_id")
+        totals = keep_last(sums, ["facility_id", "period_begin", "regimen_id"], ["total_seq"])
+        change.replace(CENTRAL_PATIENT_TOTALS, totals, months)
+
+    selected = filter_reported_values(select_values(values, [CENTRAL_PATIENTS]))
     return write_batches(selected, store, CENTRAL_PATIENT_TOTALS.name, apply, every)

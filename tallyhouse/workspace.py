@@ -5,9 +5,11 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import run_together
 from tallyhouse.sources.files import Files
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
@@ -52,6 +54,11 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames at the same time."""
+    return run_together(frames[0].sparkSession, (partial(materialize, rows) for rows in frames))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the temporary tables made inside the block when it ends."""
