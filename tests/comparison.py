@@ -41,7 +41,7 @@ def assert_same_rows(actual, expected) -> None:
     got, wanted = Counter(map(_exact_part, actual)), Counter(map(_exact_part, expected))
     extra, missing = list(got - wanted), list(wanted - got)
     assert not (extra or missing), (
-        f"{len(extra)} extra rows, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} extra, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
     )
     wanted_floats = _floats_by_key(expected)
     for key, rows in _floats_by_key(actual).items():
