@@ -20,6 +20,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def _hashable(row) -> tuple:
     return tuple(tuple(value) if isinstance(value, list) else value for value in row)
 

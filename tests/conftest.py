@@ -3,10 +3,16 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators.routing import Lookups
 from tallyhouse.session import build_session
 from tallyhouse.sources.store import Store
 from tests.awkward_tables import awkward_rows
 from tests.building import write_tables
+from tests.small_network import lookup_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="the folder of TEST_DATA_DIR to test on")
 
 
 @pytest.fixture(scope="session")
@@ -61,8 +67,8 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def sample_dir(pytestconfig):
+    return str(Path(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("sample", "sf0.01")))
 
 
 @pytest.fixture(scope="session")
@@ -70,6 +76,16 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=1))
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def lookups(spark):
+    return Lookups.prepare(*lookup_tables(spark))
