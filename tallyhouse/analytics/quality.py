@@ -7,6 +7,7 @@ from tallyhouse.analytics.figures import SERIES, stock_figures
 from tallyhouse.functions.text import fold_case, plain_name
 from tallyhouse.operators.keys import duplicate_keys, union_all
 from tallyhouse.operators.similarity import pair_members, similar_texts
+from tallyhouse.schemas import TOTAL
 from tallyhouse.sources.payloads import (
     DATA_VALUES_ENDPOINT,
     array_field,
@@ -181,6 +182,18 @@ def reload_diff(new_headers: DataFrame, new_items: DataFrame, stock_lines: DataF
     )
 
 
+def repeated_supplier_orders(order_lines: DataFrame) -> DataFrame:
+    """Orders of one quantity under one plan row, with the packs that the repeats add."""
+    key = ["procurement_id", "drug_id", "period_begin", "quantity"]
+    return (
+        order_lines.where(F.col("quantity") > 0)
+        .groupBy(*key)
+        .agg(F.count("*").alias("orders"), F.min("id").alias("first_id"))
+        .where(F.col("orders") > 1)
+        .withColumn("excess_packs", (F.col("quantity") * (F.col("orders") - 1)).cast(TOTAL))
+    )
+
+
 def facility_duplicates(facility: DataFrame) -> DataFrame:
     """Pairs of facilities that share a source unit, or a parent and nearly the same name."""
     sites = facility.select(

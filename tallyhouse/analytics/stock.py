@@ -22,6 +22,8 @@ from tallyhouse.operators.procurement import national_consumption, procurement_l
 from tallyhouse.operators.reports import filter_reports
 from tallyhouse.schemas import TOTAL
 
+DAYS_PER_MONTH = 30
+
 
 def months_of_stock(stock_lines: DataFrame, months_averaged: int = 3) -> DataFrame:
     """Each counted stock divided by the mean consumption of the last calendar months."""
@@ -41,6 +43,33 @@ def months_of_stock(stock_lines: DataFrame, months_averaged: int = 3) -> DataFra
     )
 
 
+def resupply_orders(
+    stock_lines: DataFrame, month: date, months_to_keep: int = 3, months_averaged: int = 3
+) -> DataFrame:
+    """The packs that would top each counted stock up to ``months_to_keep``, beside those asked for.
+
+    What was dispensed understates demand when the shelf was empty, so ``monthly_need`` is scaled to
+    the days with stock. Without any such day there is no basis, and the need is null.
+    """
+    days = F.dayofmonth(F.last_day("period_begin"))
+    stocked_days = days - F.least(F.greatest("out_of_stock", F.lit(0)), days)
+    usable, current = F.col("dispensed_packs") >= 0, F.col("period_begin") == month
+    recent = filter_reports(stock_lines, shift_month(month, 1 - months_averaged), month)
+    daily_use = ratio(*(F.sum(F.when(usable, x)) for x in (F.col("dispensed_packs"), stocked_days)))
+    missing = F.col("monthly_need") * months_to_keep - F.greatest("on_hand", F.lit(0))
+    return (
+        stock_figures(recent, "count", "dispensed_packs", "out_of_stock", "resupply")
+        .groupBy(*SERIES)
+        .agg(
+            F.max(F.when(current, F.col("count"))).alias("on_hand"),
+            (daily_use * DAYS_PER_MONTH).alias("monthly_need"),
+            F.max(F.when(current, F.col("resupply"))).alias("requested"),
+        )
+        .dropna(subset="on_hand")
+        .withColumn("recommended", F.when(missing < 0, 0).otherwise(F.ceil(F.bround(missing, 6))))
+    )
+
+
 def stockout_rates(stock_lines: DataFrame) -> DataFrame:
     """Per drug and month, the share of reporting facilities with no stock or days without any."""
     days = F.col("out_of_stock")

@@ -15,6 +15,7 @@ from tallyhouse.datasets import CENTRAL, CENTRAL_STOCK, DATASETS, STANDALONE
 from tallyhouse.functions.periods import WINDOWS
 from tallyhouse.operators.routing import Lookups
 from tallyhouse.plans import dashboard_refresh, extract, facility_sync, month_end, report_load
+from tallyhouse.plans.importing import IMPORTABLE, import_tables
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.queries.inputs import Tables
 from tallyhouse.session import build_session
@@ -107,11 +108,7 @@ class Run:
         store, tables = self.store(), self.tables()
         if Snapshot(store).folders_of(schemas.FACILITY):
             raise SystemExit(f"{store.root} is in use already")
-        report_load.import_reports(store, *tables.each("reports", "stock_items", "patient_items"))
-        dashboard_refresh.import_dashboards(
-            store, *tables.each("dashboard_totals", "procurement", "procurement_items")
-        )
-        store.replace_tables({schemas.FACILITY: tables["facility"]})
+        import_tables(store, {name: tables[name] for name in IMPORTABLE})
 
     def pull(self) -> None:
         """Fetch lists, metadata and reported values from the source system."""

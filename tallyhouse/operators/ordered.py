@@ -3,19 +3,22 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.workspace import materialize
 
 BLOCK = "_block"
 
+# A block holds at most 2**16 rows.
+_BLOCK_BITS = 16
+
 
 @dataclass(frozen=True)
 class SplitWindow:
     """A window over ``keys``, ascending by ``order``, in which no task sees a whole group.
 
-    ``split`` cuts the sorted rows into blocks of about equal size, so that a hot group spans many.
+    ``split`` cuts the sorted rows into blocks of bounded size, so that a hot group spans many.
     The other methods take such blocks, filtered or not. Each runs an ordinary window inside the
     blocks and then corrects it with what the group carries over from its other blocks. ``keys``
     must not be null, and ``order`` must be unique within a group.
@@ -26,8 +29,10 @@ class SplitWindow:
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Add ``BLOCK``. The cuts come from a sample, so they are written down to stay fixed."""
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+        columns = [*self.keys, *self.order]
+        in_order = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+        block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+        return materialize(in_order.withColumn(BLOCK, block))
 
     def running_sums(self, blocks: DataFrame, **amounts: Column) -> DataFrame:
         """Add each non-null amount's sum over the group up to and including the row."""
@@ -88,13 +93,13 @@ class SplitWindow:
             *self.keys, BLOCK, *(value.alias(name) for name, value in carried.items())
         ).dropna(how="all", subset=list(carried))
         # Only one group can cross the cut between two blocks, so there are fewer carries than
-        # shuffle partitions, whatever the size of the data.
-        return blocks.join(F.broadcast(carries), [*self.keys, BLOCK], "left")
+        # blocks. If even those are too many to broadcast, this join and the window share a shuffle.
+        return blocks.join(carries, [*self.keys, BLOCK], "left")
 
-    def _within_block(self):
+    def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
 
-    def _across_blocks(self):
+    def _across_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
 
 

@@ -14,17 +14,6 @@ from tallyhouse.sources.store import Change, Store
 from tallyhouse.workspace import materialize
 
 
-def import_dashboards(store: Store, totals: DataFrame, plan: DataFrame, orders: DataFrame) -> None:
-    """Start a store's dashboards, procurement plan and supplier orders from existing ones."""
-    store.replace_tables(
-        {
-            schemas.STORED_DASHBOARDS: totals,
-            schemas.STORED_PROCUREMENT: plan,
-            schemas.PROCUREMENT_ITEMS: orders,
-        }
-    )
-
-
 def upsert_national_stock(change: Change, plan: DataFrame, orders: DataFrame, month: date) -> None:
     """Write a month's national stock over the stored rows of the same year, month and drug."""
     rows = materialize(procurement.national_stock(plan, orders, month))

@@ -234,15 +234,12 @@ def extract_data_values(
         asked_for = F.col("period").alias("requested_period")
         records = payloads.scan_data_values(responses.select(*API_PAYLOADS.columns, asked_for))
         values = records.withColumn("seq", payloads.arrival_order())
-        receipts = (
-            payloads.parse_bodies(responses)
-            .where(F.col("document").isNotNull())
-            .withColumn("source_id", F.explode("source_ids"))
-            .withColumn("pull", F.lit(pull.name))
-        )
-        writes = [
-            partial(change.append, LANDED_VALUES, values),
-            partial(change.append, ANSWERED, receipts),
-            partial(quarantine_responses, change, responses),
-        ]
-        run_together(change.spark, writes)
+
+        def keep_receipts() -> None:
+            failed = materialize(payloads.unreadable_responses(responses))
+            quarantine_responses(change, failed)
+            good = responses.join(failed, "payload_seq", "left_anti")
+            receipts = good.withColumn("source_id", F.explode("source_ids"))
+            change.append(ANSWERED, receipts.withColumn("pull", F.lit(pull.name)))
+
+        run_together(change.spark, [partial(change.append, LANDED_VALUES, values), keep_receipts])

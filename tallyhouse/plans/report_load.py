@@ -34,23 +34,6 @@ from tallyhouse.sources.store import Change, Partition, Store, partitions_of
 from tallyhouse.workspace import materialize, scratch_scope
 
 
-def import_reports(
-    store: Store,
-    reports: DataFrame,
-    stock_items: DataFrame | None = None,
-    patient_items: DataFrame | None = None,
-) -> None:
-    """Start a store from existing reports. They keep their ids; detached items are kept too."""
-    keys = reports.select("report_id", *REPORT_KEY)
-    given = {schemas.STORED_STOCK_ITEMS: stock_items, schemas.STORED_PATIENT_ITEMS: patient_items}
-    lines = {
-        table: items.join(keys, "report_id", "left")
-        for table, items in given.items()
-        if items is not None
-    }
-    store.replace_tables({schemas.STORED_REPORTS: reports, **lines})
-
-
 def select_values(
     values: DataFrame, datasets: Sequence[str], periods: Sequence[str] | None = None
 ) -> DataFrame:

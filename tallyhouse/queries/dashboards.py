@@ -10,20 +10,18 @@ from tallyhouse.datasets import FACILITY_DATASETS
 from tallyhouse.functions import periods
 from tallyhouse.operators import dashboards, keys, procurement, reports
 from tallyhouse.plans import dashboard_refresh, month_end
-from tallyhouse.plans.report_load import import_reports
+from tallyhouse.plans.importing import IMPORTABLE
 from tallyhouse.queries import shared_sql as sql
-from tallyhouse.queries.inputs import AS_OF, DASHBOARD_MONTH, Tables, facility_store, new_store
+from tallyhouse.queries.inputs import AS_OF, DASHBOARD_MONTH, Tables, new_store
 from tallyhouse.workspace import new_folder
 
-_PLANNING_TABLES = ("dashboard_totals", "procurement", "procurement_items")
-
 
 def refresh_dashboards(
     spark: SparkSession, data_dir: str, month: date = DASHBOARD_MONTH
 ) -> DataFrame:
     """Refresh one month of the dashboards and procurement tables, and return the dashboards."""
-    tables, store = Tables(spark, data_dir), new_store(spark, "dashboards")
-    dashboard_refresh.import_dashboards(store, *tables.each(*_PLANNING_TABLES))
+    tables = Tables(spark, data_dir)
+    store = tables.copied("dashboard_totals", "procurement", "procurement_items")
     dashboard_refresh.refresh_dashboards(store, month, tables.stock_lines(), tables.patient_lines())
     return store.read(schemas.STORED_DASHBOARDS)
 
@@ -45,9 +43,7 @@ REFRESH_DASHBOARDS_SQL = f"WITH {sql.LINES}, {_refreshed('April')} SELECT * FROM
 def month_end_close(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Sync, load and refresh last month from raw responses; return its dashboards by site code."""
     tables = Tables(spark, data_dir)
-    store = facility_store(tables)
-    import_reports(store, *tables.each("reports", "stock_items", "patient_items"))
-    dashboard_refresh.import_dashboards(store, *tables.each(*_PLANNING_TABLES))
+    store = tables.copied(*IMPORTABLE)
     month_end.month_end_close(
         store, *tables.each("api_payloads", "category_map", "element_map"), as_of
     )

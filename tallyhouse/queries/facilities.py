@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import facilities
 from tallyhouse.plans import facility_sync
-from tallyhouse.queries.inputs import Tables, facility_store
+from tallyhouse.queries.inputs import Tables
 from tallyhouse.queries.shared_sql import RESPONSES, UNITS, synced, with_parent_code
 from tallyhouse.schemas import FACILITY
 
@@ -12,7 +12,7 @@ from tallyhouse.schemas import FACILITY
 def sync_central_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert central sites and their groups' members, and return the facility table."""
     tables = Tables(spark, data_dir)
-    store = facility_store(tables)
+    store = tables.copied("facility")
     facility_sync.sync_central_sites(store, tables["api_payloads"])
     return facilities.with_parent_code(store.read(FACILITY))
 
@@ -26,7 +26,7 @@ WITH {RESPONSES}, {UNITS}, {synced("merged", "facility", "central_changes")}
 def sync_standalone_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert standalone sites as their own parents, and return the facility table."""
     tables = Tables(spark, data_dir)
-    store = facility_store(tables)
+    store = tables.copied("facility")
     facility_sync.sync_standalone_sites(store, tables["api_payloads"])
     return facilities.with_parent_code(store.read(FACILITY))
 
@@ -40,7 +40,7 @@ WITH {RESPONSES}, {UNITS}, {synced("merged", "facility", "standalone_changes")}
 def merge_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facility table as it is stored after both syncs, central sites first."""
     tables = Tables(spark, data_dir)
-    store = facility_store(tables)
+    store = tables.copied("facility")
     facility_sync.sync_central_sites(store, tables["api_payloads"])
     facility_sync.sync_standalone_sites(store, tables["api_payloads"])
     return store.read(FACILITY)

@@ -9,7 +9,7 @@ from tallyhouse.functions.periods import shift_month
 from tallyhouse.operators.cells import cell_versions
 from tallyhouse.operators.reports import filter_reports, report_lines
 from tallyhouse.operators.routing import Lookups
-from tallyhouse.schemas import FACILITY
+from tallyhouse.plans.importing import import_tables
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import scan_table
 from tallyhouse.workspace import new_folder
@@ -57,9 +57,8 @@ class Tables:
     def patient_lines(self, first: date | None = None, last: date | None = None) -> DataFrame:
         return report_lines(self["patient_items"], filter_reports(self["reports"], first, last))
 
-
-def facility_store(tables: Tables) -> Store:
-    """A new store that holds a copy of the facility table."""
-    store = new_store(tables.spark, "facilities")
-    store.replace_tables({FACILITY: tables["facility"]})
-    return store
+    def copied(self, *names: str) -> Store:
+        """A new store that holds a copy of some of these tables."""
+        store = new_store(self.spark, "store")
+        import_tables(store, {name: self[name] for name in names})
+        return store

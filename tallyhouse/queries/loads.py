@@ -92,8 +92,8 @@ def run_monthly_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
     Returns that month's items afterwards; ``reloaded`` marks those that the run wrote.
     """
-    tables, store = Tables(spark, data_dir), new_store(spark, "reports")
-    report_load.import_reports(store, tables["reports"], tables["stock_items"])
+    tables = Tables(spark, data_dir)
+    store = tables.copied("reports", "stock_items")
     report_load.run_monthly_load(
         store, tables["api_payloads"], tables.lookups(), FACILITY_STOCK, as_of=as_of
     )
@@ -121,8 +121,8 @@ def backfill_reports(
 
     ``kept_id`` is the id of a report that the reload left alone.
     """
-    tables, store = Tables(spark, data_dir), new_store(spark, "reports")
-    report_load.import_reports(store, *tables.each("reports", "stock_items", "patient_items"))
+    tables = Tables(spark, data_dir)
+    store = tables.copied("reports", "stock_items", "patient_items")
     report_load.backfill_reports(
         store, tables["data_values"], tables.lookups(), window=window, as_of=as_of
     )
@@ -177,8 +177,8 @@ FROM lines GROUP BY ALL
 
 def replace_reports(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Reload last month over the stored headers, to see which approvals go back to pending."""
-    tables, store = Tables(spark, data_dir), new_store(spark, "reports")
-    report_load.import_reports(store, tables["reports"])
+    tables = Tables(spark, data_dir)
+    store = tables.copied("reports")
     report_load.backfill_reports(
         store, tables["data_values"], tables.lookups(), window="LAST_MONTH", as_of=as_of
     )

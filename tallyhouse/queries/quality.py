@@ -9,6 +9,7 @@ from tallyhouse.datasets import FACILITY_STOCK
 from tallyhouse.functions.periods import relative_periods, window_months
 from tallyhouse.operators import cells
 from tallyhouse.operators.forms import form_rows
+from tallyhouse.operators.procurement import procurement_lines
 from tallyhouse.operators.reports import headers_of, pivot_stock_items
 from tallyhouse.plans.report_load import select_values
 from tallyhouse.queries import shared_sql as sql
@@ -155,6 +156,21 @@ GROUP BY ALL
 """
 
 
+def repeated_supplier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier orders that may have been keyed in twice, and so inflate the national pipeline."""
+    plan, orders = Tables(spark, data_dir).each("procurement", "procurement_items")
+    return quality.repeated_supplier_orders(procurement_lines(plan, orders))
+
+
+REPEATED_SUPPLIER_ORDERS_SQL = f"""
+WITH {sql.PLAN}
+SELECT procurement_id, drug_id, period_begin, quantity, count(*) AS orders, min(id) AS first_id,
+       (sum(quantity) - quantity)::DECIMAL(28, 4) AS excess_packs
+FROM order_lines WHERE quantity > 0
+GROUP BY procurement_id, drug_id, period_begin, quantity HAVING count(*) > 1
+"""
+
+
 def facility_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of facilities that were probably entered twice under different codes."""
     return quality.facility_duplicates(Tables(spark, data_dir)["facility"])

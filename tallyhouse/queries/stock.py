@@ -27,6 +27,29 @@ GROUP BY facility_id, drug_id, now.period_begin, now.count
 """
 
 
+def resupply_orders(spark: SparkSession, data_dir: str, month: date = CLOSED_MONTH) -> DataFrame:
+    """What each facility should be sent to hold three months of stock, beside what it asked for."""
+    return stock.resupply_orders(Tables(spark, data_dir).stock_lines(), month)
+
+
+RESUPPLY_ORDERS_SQL = f"""
+WITH {FIGURES},
+needs AS (
+    SELECT facility_id, drug_id, 30 * sum(dispensed_packs)::DOUBLE / nullif(sum(greatest(
+               day(last_day(period_begin)) - greatest(out_of_stock, 0), 0)), 0) AS monthly_need
+    FROM figures
+    WHERE period_begin BETWEEN DATE '2024-03-01' AND DATE '2024-05-01' AND dispensed_packs >= 0
+    GROUP BY facility_id, drug_id
+)
+SELECT facility_id, drug_id, count AS on_hand, monthly_need, resupply AS requested,
+       CASE WHEN monthly_need IS NOT NULL THEN
+           greatest(ceil((3 * monthly_need - greatest(count, 0))::DECIMAL(28, 6)), 0)::BIGINT
+       END AS recommended
+FROM figures LEFT JOIN needs USING (facility_id, drug_id)
+WHERE period_begin = DATE '2024-05-01' AND count IS NOT NULL
+"""
+
+
 def stockout_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per drug and month, the share of reporting facilities that ran out."""
     return stock.stockout_rates(Tables(spark, data_dir).stock_lines())

@@ -12,7 +12,7 @@ from tallyhouse.datasets import (
 from tallyhouse.operators.facilities import with_parent_code
 from tallyhouse.plans.report_load import select_values
 from tallyhouse.queries import shared_sql as sql
-from tallyhouse.queries.inputs import Tables, facility_store, new_store
+from tallyhouse.queries.inputs import Tables, new_store
 from tallyhouse.queries.loads import LOAD_FACILITY_STOCK_SQL
 from tallyhouse.schemas import API_PAYLOADS, DATA_VALUES, FACILITY, STORED_STOCK_ITEMS
 from tallyhouse.sources.payloads import DATA_VALUES_ENDPOINT, from_endpoints
@@ -40,7 +40,7 @@ WHERE value IS NOT NULL
 def stream_standalone_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge standalone-site responses into the facility table as they land."""
     tables = Tables(spark, data_dir)
-    store = facility_store(tables)
+    store = tables.copied("facility")
     archive = from_endpoints(tables["api_payloads"], STANDALONE)
     replay(archive, API_PAYLOADS, lambda landed: ingest.keep_standalone_sites(landed, store))
     return with_parent_code(store.read(FACILITY))

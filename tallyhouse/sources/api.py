@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import os
 import time
 import urllib.request
 from collections.abc import Iterator, Mapping
@@ -11,6 +12,7 @@ from http import HTTPStatus
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -86,7 +88,8 @@ class FolderSource:
     """Saved responses in a shared folder, one file per request, for work without the live API."""
 
     def __init__(self, root: str):
-        self._system, self._folder = FileSystem.from_uri(str(root))
+        location = root if urlsplit(root).scheme else os.path.abspath(root)
+        self._system, self._folder = FileSystem.from_uri(location)
 
     def get(self, path: str) -> str | None:
         try:

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +42,10 @@ def write_batches(
     marker = f"stream {name}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.progress(marker, -1):
+        applied = store.progress(marker, -1)
+        if batch_id < applied:
+            raise RuntimeError(f"the checkpoint of stream {name} is older than its tables")
+        if batch_id == applied:
             # Spark's own state still has to advance through the batch.
             batch.write.format("noop").mode("append").save()
             return
@@ -74,11 +76,13 @@ def replay(
     edges = [first + (last + 1 - first) * wave // waves for wave in range(waves + 1)]
     with scratch_scope(spark):
         folder = temporary_folder(spark)
-        copies = (
-            partial(archive.where(arrival.between(low, high - 1)).write.parquet, f"{folder}/{wave}")
-            for wave, (low, high) in enumerate(pairwise(edges))
-        )
-        run_together(spark, copies)
+
+        def hold(wave: int) -> None:
+            rows = archive.where(arrival.between(edges[wave], edges[wave + 1] - 1))
+            # Small row groups let many tasks read a wave that only a few have written.
+            rows.write.option("parquet.block.size", 2**21).parquet(f"{folder}/{wave}")
+
+        run_together(spark, (partial(hold, wave) for wave in range(waves)))
         for wave in range(waves):
             Files(spark, folder).rename(f"{folder}/{wave}", f"{folder}/landed/{wave}")
             start(read_landing(spark, f"{folder}/landed", table)).awaitTermination()

@@ -56,9 +56,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_blocks(configure):
-    """Keeps small shuffles in several partitions, so that groups really span tasks."""
+def many_blocks(configure, monkeypatch):
+    """Keeps small shuffles in several partitions and blocks, so that groups really span them."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("tallyhouse.operators.ordered._BLOCK_BITS", 4)
 
 
 @pytest.fixture

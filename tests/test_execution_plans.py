@@ -10,7 +10,7 @@ from tallyhouse import schemas
 from tallyhouse.operators.forms import form_rows
 from tallyhouse.operators.reports import filter_reports, report_lines
 from tallyhouse.operators.routing import Lookups, resolve_facility
-from tallyhouse.plans.report_load import import_reports
+from tallyhouse.plans.importing import import_tables
 from tallyhouse.queries import dashboards, load_steps, loads, responses
 from tallyhouse.queries.inputs import LAST_MONTH, Tables
 
@@ -67,7 +67,7 @@ def test_filters_on_entries_do_not_parse_the_body_again(spark, sample_dir):
 
 
 def test_a_month_of_the_store_is_read_from_its_own_folders(spark, store, sample_dir):
-    import_reports(store, Tables(spark, sample_dir)["reports"])
+    import_tables(store, {"reports": Tables(spark, sample_dir)["reports"]})
     month = filter_reports(store.read(schemas.STORED_REPORTS), LAST_MONTH, LAST_MONTH)
     assert re.search(r"PartitionFilters: \[[^\]]*period_begin#\d+ >= 2024-06-01", plan_of(month))
 

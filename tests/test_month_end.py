@@ -1,7 +1,8 @@
 import pytest
 
 from tallyhouse import schemas
-from tallyhouse.plans.dashboard_refresh import import_dashboards, refresh_dashboards
+from tallyhouse.plans.dashboard_refresh import refresh_dashboards
+from tallyhouse.plans.importing import import_tables
 from tallyhouse.plans.month_end import month_end_close
 from tallyhouse.plans.report_load import load_reports
 from tests.building import FlakyStore, Outage, frame, responses, rows_of, site_list
@@ -30,12 +31,12 @@ ORDERS = [(1, 1, 70, 3), (2, 2, 200, 3), (3, 2, 25, 1)]
 
 @pytest.fixture
 def planned(spark, store):
-    import_dashboards(
-        store,
-        frame(spark, schemas.DASHBOARD_TOTALS, GUESSES),
-        frame(spark, schemas.PROCUREMENT, PLAN),
-        frame(spark, schemas.PROCUREMENT_ITEMS, ORDERS),
-    )
+    existing = {
+        "dashboard_totals": frame(spark, schemas.DASHBOARD_TOTALS, GUESSES),
+        "procurement": frame(spark, schemas.PROCUREMENT, PLAN),
+        "procurement_items": frame(spark, schemas.PROCUREMENT_ITEMS, ORDERS),
+    }
+    import_tables(store, existing)
     return store
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.plans import report_load
+from tallyhouse.plans.importing import import_tables
 from tallyhouse.sources.store import Snapshot, Store
 from tests.building import FlakyStore, Outage, frame, responses, rows_of
 from tests.small_network import (
@@ -115,9 +116,8 @@ def test_the_monthly_load_replaces_imported_reports_and_quarantines_once(spark,
         header(5, "F-CDRR", 3, date(2020, 1, 1)),
     ]
     items = [{"report_id": number, "drug_id": 7, "count": number} for number in range(1, 7)]
-    report_load.import_reports(
-        store, frame(spark, schemas.REPORTS, headers), frame(spark, schemas.STOCK_ITEMS, items)
-    )
+    existing = {schemas.REPORTS: headers, schemas.STOCK_ITEMS: items}
+    import_tables(store, {t.name: frame(spark, t, rows) for t, rows in existing.items()})
     # The cut-off body is made up for the test.
     landed = responses(spark, ("datavalues", "F-CDRR", '{"dataV'), *value_answers(CELLS))
     for _ in range(2):
