@@ -77,6 +77,8 @@ class Run:
     options: argparse.Namespace
 
     def store(self) -> Store:
+        if self.options.store is None:
+            raise SystemExit("name the store with --store")
         return Store(self.spark, self.options.store)
 
     def tables(self) -> Tables:
@@ -87,6 +89,8 @@ class Run:
 
     def lookups(self) -> Lookups:
         facility = self.store().read(schemas.FACILITY)
+        if facility.isEmpty():
+            raise SystemExit("the store has no facilities yet; run init or sync first")
         return Lookups.prepare(self.category_map(), facility, self.tables()["element_map"])
 
     def responses(self) -> DataFrame:
@@ -201,7 +205,8 @@ def build_parser() -> argparse.ArgumentParser:
     pull.add_argument("--source", required=True, help="a JSON file with url, user and ids")
     pull.add_argument("--pull", help="the pull's name; default: the as-of date")
     pull.add_argument("--connections", type=int, default=api.DEFAULT_CONNECTIONS)
-    catalog = command(Run.catalog, *from_responses, "--output")
+    catalog = command(Run.catalog, "--data", "--pull", "--output")
+    catalog.add_argument("--store", help="the folder of the store that holds the pull")
     catalog.add_argument("catalogs", nargs="+", choices=list(payloads.CATALOGS))
     command(Run.sync, *from_responses).add_argument("sites", choices=list(_SYNCS))
     load = command(Run.load, *from_responses, "--window", "--as-of")

@@ -16,5 +16,10 @@ def feature_vector(features: Mapping[str, Column]) -> Column:
 def weighted_sum(features: Mapping[str, Column], weights: Iterable[float], offset: float) -> Column:
     """A fitted linear model as an expression, so that scoring stays in generated code."""
     pairs = zip(features.values(), weights, strict=True)
-    terms = (feature.cast("double") * float(weight) for feature, weight in pairs)
-    return sum(terms, F.lit(float(offset)))
+    terms = (feature.cast("double") * _settled(weight) for feature, weight in pairs)
+    return sum(terms, F.lit(_settled(offset)))
+
+
+def _settled(weight: float) -> float:
+    # The last digits depend on the order in which tasks finish, which no score should.
+    return float(f"{weight:.6f}")

@@ -180,11 +180,21 @@ WHERE period_begin BETWEEN DATE '2024-01-01' AND DATE '2024-03-01'
 
 
 def procurement_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The procurement plan with the month that each row's year and month name mean, if any."""
-    return periods.procurement_month(Tables(spark, data_dir)["procurement"])
+    """Each year and month name that orders are filed under, with the month it means, if any."""
+    plan, orders = Tables(spark, data_dir).each("procurement", "procurement_items")
+    spellings = (
+        orders.join(plan, orders["procurement_id"] == plan["id"])
+        .groupBy("transaction_year", "transaction_month")
+        .agg(F.count("*").alias("order_count"))
+    )
+    return periods.procurement_month(spellings)
 
 
-PROCUREMENT_MONTH_SQL = f"WITH {sql.PLAN} SELECT * FROM plan"
+PROCUREMENT_MONTH_SQL = f"""
+WITH {sql.PLAN}
+SELECT transaction_year, transaction_month, count(*) AS order_count, period_begin
+FROM procurement_items JOIN plan ON plan.id = procurement_id GROUP BY ALL
+"""
 
 
 def procurement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,8 +299,10 @@ def reset_future_receipts(
 RESET_FUTURE_RECEIPTS_SQL = f"""
 WITH {sql.PLAN},
 flagged AS (
-    SELECT *, id IN (SELECT id FROM order_lines
-                     WHERE procurement_status_id = 3 AND period_begin > DATE '2024-04-01') AS changed
+    SELECT *, id IN (
+        SELECT id FROM order_lines
+        WHERE procurement_status_id = 3 AND period_begin > DATE '2024-04-01'
+    ) AS changed
     FROM procurement_items
 )
 SELECT * REPLACE (if(changed, 2, procurement_status_id) AS procurement_status_id) FROM flagged

@@ -157,13 +157,13 @@ checked AS (
                    WHEN num_value IS NULL AND date_value IS NULL THEN 'bad_value' END AS fault
     FROM routed
 ),
-judged AS (
+decided AS (
     SELECT *, coalesce(fault, CASE WHEN element <> arg_max(element, seq) OVER (
                PARTITION BY dataset, period, facility_id, target_id, category, summed, fault
            ) THEN 'duplicate_target' END) AS reason
     FROM checked
 ),
-rejects AS (SELECT * FROM judged WHERE reason IS NOT NULL),
+rejects AS (SELECT * FROM decided WHERE reason IS NOT NULL),
 headers AS (
     SELECT DISTINCT dataset, facility_id, period_begin FROM routed
     WHERE facility_id IS NOT NULL AND period_begin IS NOT NULL
@@ -184,13 +184,13 @@ new_stock AS (
            (sum(part) FILTER (category = 'dispensed_packs'))::DECIMAL(28, 4) AS aggr_consumed,
            (sum(part) FILTER (category = 'count'))::DECIMAL(28, 4) AS aggr_on_hand
     FROM (SELECT *, if(summed, NULL, num_value) AS own, if(summed, num_value, NULL) AS part
-          FROM judged WHERE reason IS NULL AND dataset LIKE '%CDRR')
+          FROM decided WHERE reason IS NULL AND dataset LIKE '%CDRR')
     GROUP BY ALL
 ),
 new_patients AS (
     SELECT dataset, facility_id, period_begin, target_id AS regimen_id,
            sum(num_value)::DECIMAL(28, 4) AS total, count(*) AS sites
-    FROM judged WHERE reason IS NULL AND dataset LIKE '%MAPS' GROUP BY ALL
+    FROM decided WHERE reason IS NULL AND dataset LIKE '%MAPS' GROUP BY ALL
 )"""
 
 

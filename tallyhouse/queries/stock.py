@@ -176,8 +176,8 @@ projected(drug_id, period_begin, arrivals, demand, balance, stock) AS (
     UNION ALL
     SELECT p.drug_id, (p.period_begin + INTERVAL 1 MONTH)::DATE, coalesce(packs, 0), demand,
            stock + coalesce(packs, 0) - demand, greatest(stock + coalesce(packs, 0) - demand, 0)
-    FROM projected AS p
-    LEFT JOIN due ON due.drug_id = p.drug_id AND due.period_begin = p.period_begin + INTERVAL 1 MONTH
+    FROM projected AS p LEFT JOIN due
+      ON due.drug_id = p.drug_id AND due.period_begin = p.period_begin + INTERVAL 1 MONTH
     WHERE p.period_begin < DATE '2025-05-01'
 )
 SELECT drug_id, period_begin, arrivals, demand, stock, greatest(-balance, 0) AS shortfall

@@ -60,7 +60,7 @@ def responses(spark: SparkSession, *answers: tuple) -> DataFrame:
 
 def site_list(*codes: int | None) -> dict:
     """The body of a list of sites, with ids and names made from their codes."""
-    units = [{"id": f"u{code}", "code": code and str(code), "name": f"Site {code}"} for code in codes]
+    units = [{"id": f"u{n}", "code": n and str(n), "name": f"Site {n}"} for n in codes]
     return {"organisationUnits": units}
 
 

@@ -30,7 +30,7 @@ def walk(links: dict, node: int) -> list[int]:
 def test_a_hierarchy_equals_walking_every_chain(spark, shape):
     links = tangled_links(sum(shape), *shape)
     walks = {node: walk(links, node) for node in links}
-    hierarchy = Hierarchy.climb(spark.createDataFrame(list(links.items()), "node long, parent long"))
+    hierarchy = Hierarchy.climb(spark.createDataFrame([*links.items()], "node long, parent long"))
 
     for node, top, hops, endless in hierarchy.ends().collect():
         *below, last = walks[node]
@@ -67,7 +67,9 @@ def test_supply_networks_equal_merging_overlapping_groups(spark):
         networks = [network for network in networks if network not in touching]
         units, groups = zip(({unit}, {group}), *touching)
         networks.append((set().union(*units), set().union(*groups)))
-    expected = [(u, min(units), len(units), len(groups)) for units, groups in networks for u in units]
+    expected = [
+        (unit, min(units), len(units), len(groups)) for units, groups in networks for unit in units
+    ]
 
     rows = spark.createDataFrame([*members, ("stray", None)], "org_unit string, group_id string")
     assert rows_of(supply_networks(rows)) == sorted(expected)

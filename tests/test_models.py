@@ -119,7 +119,8 @@ def test_packs_per_patient_equal_a_direct_ridge_solution(spark, data_dir):
 def test_segments_are_as_tight_as_the_best_of_ten_local_runs(spark, data_dir):
     first = date(2023, 6, 1)
     year = patients_of(data_dir).loc[lambda lines: lines["period_begin"].between(first, MAY)]
-    sums = year.query("total > 0").pivot_table("total", "facility_id", "regimen_id", "sum").fillna(0)
+    positive = year.query("total > 0")
+    sums = positive.pivot_table("total", "facility_id", "regimen_id", "sum", fill_value=0)
     profiles = sums.div(sums.sum(axis=1), axis=0).to_numpy()
     sites, patient_months, segments = zip(*rows_of(estimates.segment_facilities(spark, data_dir)))
     assert list(sites) == list(sums.index)

@@ -23,7 +23,7 @@ def test_the_nearest_target_is_the_one_that_measuring_all_finds(spark, many_bloc
         return [(dice.gauss(36.8, 0.01), dice.gauss(-1.3, 0.01)) for _ in range(count)]
 
     # Across the date line, across a pole, twice on one spot, and equally far on either side.
-    odd_targets = [(-179.99, 5.0), (0.0, 89.99), (20.0, 20.0), (20.0, 20.0), (0.1, 0.0), (-0.1, 0.0)]
+    odd_targets = [(-179.99, 5.0), (0.0, 89.99), *[(20.0, 20.0)] * 2, (0.1, 0.0), (-0.1, 0.0)]
     odd_places = [(179.99, 5.0), (180.0, 89.99), (20.0, 20.0), (0.0, 0.0), (-143.2, 1.3)]
     targets = clustered(400) + scattered(30) + odd_targets
     places = clustered(100) + scattered(150) + odd_places

@@ -37,7 +37,8 @@ def test_large_overlapping_summaries_merge(spark):
         "string(id % 150000) AS org_unit",
         "'1' AS value",
     )
-    units = dict(rows_of(sketches.reporting_units(sketches.unit_sketches(values)), "period", "units"))
+    estimated = sketches.reporting_units(sketches.unit_sketches(values))
+    units = dict(rows_of(estimated, "period", "units"))
     assert units == pytest.approx({"0": 100_000, "1": 100_000, "": 150_000}, rel=0.03)
 
 
@@ -92,8 +93,8 @@ def test_the_audit_sample_is_exact_repeatable_and_unbiased(spark, data_dir, many
 
     positions = fetch(
         data_dir,
-        """SELECT report_id, (rank() OVER (stratum ORDER BY report_id) - 0.5) / count(*) OVER stratum
-           FROM reports WINDOW stratum AS (PARTITION BY dataset, period_begin)""",
+        """SELECT report_id, (rank() OVER (peers ORDER BY report_id) - 0.5) / count(*) OVER peers
+           FROM reports WINDOW peers AS (PARTITION BY dataset, period_begin)""",
     )
     position_of = dict(positions)
     assert abs(mean(position_of[row[0]] for row in drawn) - 0.5) <= 1.5 / sqrt(len(drawn))

@@ -74,7 +74,12 @@ UNORDERED_JOBS = [
         streams.STREAM_CENTRAL_PATIENTS_SQL,
     ),
     (activity.keep_entry_counts, activity.ENTRY_COUNTS, None, streams.STREAM_ENTRY_COUNTS_SQL),
-    (activity.keep_entry_sessions, activity.ENTRY_SESSIONS, None, streams.STREAM_ENTRY_SESSIONS_SQL),
+    (
+        activity.keep_entry_sessions,
+        activity.ENTRY_SESSIONS,
+        None,
+        streams.STREAM_ENTRY_SESSIONS_SQL,
+    ),
     (activity.keep_report_pairs, activity.REPORT_PAIRS, None, streams.STREAM_REPORT_PAIRING_SQL),
 ]
 
@@ -169,7 +174,7 @@ def test_alerts_carry_their_state_across_batches(
         return alerts.raise_stockout_alerts(landing.stream, store, lookups.category_map)
 
     for batch in batches:
-        landing.add([(next(seq), "F-CDRR", "u", month, "e", "count", text) for month, text in batch])
+        landing.add([(next(seq), "F-CDRR", "u", month, "e", "count", n) for month, n in batch])
         crash_after_publishing(start)
         start().awaitTermination()
     raised = rows_of(store.read(alerts.STOCKOUT_ALERTS), "seq", "alert")
