@@ -56,6 +56,12 @@ ORDER_OUTSTANDING = 2
 ORDER_RECEIVED = 3
 
 
+def measures_of(datasets: Iterable[str]) -> list[str]:
+    """The measures on the forms of any of ``datasets``."""
+    forms = [STOCK_MEASURES if name in STOCK_DATASETS else [PATIENT_MEASURE] for name in datasets]
+    return [measure for measure in CATEGORIES if any(measure in form for form in forms)]
+
+
 def require_known(kind: str, names: Iterable[str], known: Iterable[str]) -> None:
     """Raise ``ValueError`` unless every one of ``names`` is among ``known``."""
     known = list(known)

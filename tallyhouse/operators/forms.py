@@ -1,41 +1,60 @@
 """Form rows: all current cells of one element in one unit's report, side by side.
 
-A form row has two columns per category: ``<category>`` holds the typed figure, null if its text
-was not valid, and ``<category>_seq`` the arrival that it came from, null if there was none. The
-cells of a row arrive together and none of these columns is text, so one hash aggregate both settles
+A form row has two columns per measure: ``<measure>`` holds the typed figure, null if its text was
+not valid, and ``<measure>_seq`` the arrival that it came from, null if there was none. The cells
+of a row arrive together and none of these columns is text, so one hash aggregate both settles
 corrections and shrinks the data several times over before anything is shuffled.
+
+A cell whose category is not on its dataset's form gets a row of its own, with that category as
+``misfiled`` and its arrival as ``misfiled_seq``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import CATEGORIES, DATE_MEASURE
+from tallyhouse.datasets import (
+    DATASETS,
+    DATE_MEASURE,
+    PATIENT_DATASETS,
+    PATIENT_MEASURE,
+    STOCK_MEASURES,
+    measures_of,
+)
 from tallyhouse.functions.values import type_values
 from tallyhouse.operators.routing import SUBMISSION_KEY, Lookups, place_cells, route_values
+from tallyhouse.operators.scope import select_values
 
 
-def gather_cells(cells: DataFrame) -> DataFrame:
+def gather_cells(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Routed, typed cells as form rows. A cell's last arrival wins, even with an invalid value."""
-    columns = []
-    for category in CATEGORIES:
-        figure = "date_value" if category == DATE_MEASURE else "num_value"
-        arrival = f"IF(category = '{category}', seq, NULL)"
-        columns += [
-            f"max_by({figure}, {arrival}) AS {category}",
-            f"max({arrival}) AS {category}_seq",
-        ]
-    row = [*SUBMISSION_KEY, "element", "target_id", "summed"]
-    return cells.groupBy(*row).agg(*map(F.expr, columns))
-
-
-def form_rows(values: DataFrame, lookups: Lookups) -> DataFrame:
-    """The form rows in landed values, each with the report and product that it belongs to."""
-    return place_cells(gather_cells(type_values(route_values(values, lookups))), lookups.sites)
+    category, counts_patients = F.col("category"), F.col("dataset").isin(*PATIENT_DATASETS)
+    on_form = F.when(counts_patients, category == PATIENT_MEASURE).otherwise(
+        category.isin(*STOCK_MEASURES)
+    )
+    columns = ["max(IF(misfiled IS NULL, NULL, seq)) AS misfiled_seq"]
+    for measure in measures:
+        figure = "date_value" if measure == DATE_MEASURE else "num_value"
+        arrival = f"IF(category = '{measure}' AND misfiled IS NULL, seq, NULL)"
+        columns += [f"max_by({figure}, {arrival}) AS {measure}", f"max({arrival}) AS {measure}_seq"]
+    return (
+        cells.withColumn("misfiled", F.when(~on_form, category))
+        .groupBy(*SUBMISSION_KEY, "element", "target_id", "summed", "misfiled")
+        .agg(*map(F.expr, columns))
+    )
+
+
+def form_rows(values: DataFrame, lookups: Lookups, datasets: Sequence[str] = DATASETS) -> DataFrame:
+    """The form rows of ``datasets`` in landed values, each with its report and its product."""
+    cells = type_values(route_values(select_values(values, datasets), lookups))
+    return place_cells(gather_cells(cells, measures_of(datasets)), lookups.sites)
 
 
 def usable_rows(rows: DataFrame) -> DataFrame:
-    """The form rows whose month, facility and product are all known."""
-    return rows.dropna(subset=["period_begin", "facility_id", "target_id"])
+    """The proper form rows whose month, facility and product are all known."""
+    placed = rows.dropna(subset=["period_begin", "facility_id", "target_id"])
+    return placed.where(F.col("misfiled").isNull())
 
 
 def valid_seq(measure: str) -> Column:

@@ -1,59 +1,53 @@
 """The current cells that no item holds, each with the first reason that applies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import CATEGORIES, PATIENT_DATASETS, PATIENT_MEASURE
+from tallyhouse.datasets import CATEGORIES
 from tallyhouse.operators.cells import CELL_COLUMNS
 from tallyhouse.operators.forms import usable_rows, valid_seq
 from tallyhouse.operators.routing import REPORT_KEY
+from tallyhouse.workspace import materialize
 
 _ITEM = [*REPORT_KEY, "target_id", "summed"]
 
+_FIRST_REASON = """
+    CASE WHEN period_begin IS NULL THEN 'bad_period'
+         WHEN site_id IS NULL THEN 'unknown_facility'
+         WHEN facility_id IS NULL THEN 'no_parent'
+         WHEN target_id IS NULL THEN 'unknown_element'
+         WHEN misfiled IS NOT NULL THEN 'bad_category'
+         WHEN NOT valid THEN 'bad_value'
+         WHEN winner <> mark THEN 'duplicate_target' END
+"""
 
-def _element_mark() -> Column:
-    # A fixed-width stand-in for one of the few hundred mapped elements keeps aggregates hashed.
-    return F.xxhash64("element")
 
-
-def contested_items(rows: DataFrame) -> DataFrame:
-    """The few items that several elements fill, with the element that wins each column."""
-    mark = _element_mark()
+def _contested_items(rows: DataFrame, measures: list[str]) -> DataFrame:
+    """The few items that several elements fill, with the ``mark`` that wins each column."""
     return (
         usable_rows(rows)
         .groupBy(*_ITEM)
         .agg(
-            (F.min(mark) != F.max(mark)).alias("contested"),
-            *(F.max_by(mark, valid_seq(name)).alias(f"{name}_winner") for name in CATEGORIES),
+            (F.min("mark") != F.max("mark")).alias("contested"),
+            *(F.max_by("mark", valid_seq(name)).alias(f"{name}_winner") for name in measures),
         )
         .where("contested")
     )
 
 
-def _first_reason() -> Column:
-    counts_patients = F.col("category") == PATIENT_MEASURE
-    return (
-        F.when(F.col("period_begin").isNull(), "bad_period")
-        .when(F.col("site_id").isNull(), "unknown_facility")
-        .when(F.col("facility_id").isNull(), "no_parent")
-        .when(F.col("target_id").isNull(), "unknown_element")
-        .when(counts_patients != F.col("dataset").isin(*PATIENT_DATASETS), "bad_category")
-        .when(~F.col("valid"), "bad_value")
-        .when(F.col("winner") != _element_mark(), "duplicate_target")
-    )
-
-
-def rejected_cells(rows: DataFrame, contested: DataFrame, values: DataFrame) -> DataFrame:
-    """The rejected cells of form rows, with their ``reason`` and their text from ``values``."""
-    cells = ", ".join(
-        f"'{name}', {name}_seq, {name} IS NOT NULL, {name}_winner" for name in CATEGORIES
-    )
+def rejected_cells(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rejected cells of materialized form rows, with their text from the landed ``values``."""
+    measures = [name for name in CATEGORIES if name in rows.columns]
+    # A fixed-width stand-in for each of the few hundred mapped elements saves the aggregate a sort.
+    marked = rows.withColumn("mark", F.xxhash64("element"))
+    cells = [f"'{name}', {name}_seq, {name} IS NOT NULL, {name}_winner" for name in measures]
+    cells.append("misfiled, misfiled_seq, false, NULL")
+    one_by_one = f"stack({len(cells)}, {', '.join(cells)}) AS (category, seq, valid, winner)"
     return (
-        rows.join(contested, _ITEM, "left")
-        .selectExpr("*", f"stack({len(CATEGORIES)}, {cells}) AS (category, seq, valid, winner)")
-        .where(F.col("seq").isNotNull())
-        .withColumn("reason", _first_reason())
-        .where(F.col("reason").isNotNull())
+        marked.join(materialize(_contested_items(marked, measures)), _ITEM, "left")
+        .selectExpr("*", one_by_one)
+        .withColumn("reason", F.expr(_FIRST_REASON))
+        .where("seq IS NOT NULL AND reason IS NOT NULL")
         .join(values.select("seq", "value"), "seq")
         .select(*CELL_COLUMNS, "reason", "period_begin")
     )

@@ -1,6 +1,6 @@
 """Shaping landed values into reports: a header, a log row and one wide item per product."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import (
+    DATASETS,
     PATIENT_DATASETS,
     PATIENT_MEASURE,
     PENDING,
@@ -19,7 +20,7 @@ from tallyhouse.datasets import (
 from tallyhouse.functions.periods import audit_stamps
 from tallyhouse.operators import rollups
 from tallyhouse.operators.forms import form_rows, usable_rows, valid_seq
-from tallyhouse.operators.rejects import contested_items, rejected_cells
+from tallyhouse.operators.rejects import rejected_cells
 from tallyhouse.operators.routing import (
     REPORT_KEY,
     SUBMISSION_KEY,
@@ -27,6 +28,8 @@ from tallyhouse.operators.routing import (
     place_cells,
     route_values,
 )
+from tallyhouse.schemas import STORED_PATIENT_ITEMS, STORED_STOCK_ITEMS, Table
+from tallyhouse.session import run_together
 from tallyhouse.workspace import materialize, materialize_together
 
 
@@ -122,22 +125,31 @@ def pivot_patient_items(rows: DataFrame) -> DataFrame:
     return _latest_figures(rollups.append_rollups(own, sums), "regimen_id", [PATIENT_MEASURE])
 
 
-def build_reports(values: DataFrame, lookups: Lookups, run_ts: datetime | None = None) -> Reports:
+def build_reports(
+    values: DataFrame,
+    lookups: Lookups,
+    datasets: Sequence[str] = DATASETS,
+    run_ts: datetime | None = None,
+) -> Reports:
     """All parts of the reports in landed values. The work that they share is done here, once."""
-    rows = materialize(form_rows(values, lookups))
-    submissions, contested = materialize_together(
-        rows.select(*SUBMISSION_KEY, "facility_id", "period_begin").distinct(),
-        contested_items(rows),
+    spark = values.sparkSession
+    # Naming the datasets again lets Spark drop the sums from a plan for a facility dataset.
+    rows = filter_reports(materialize(form_rows(values, lookups, datasets)), datasets=datasets)
+
+    def items(pivot: Callable, family: Sequence[str], table: Table) -> DataFrame:
+        return attach_report_id(pivot(rows)) if set(family) & set(datasets) else table.empty(spark)
+
+    submissions, rejects, stock_items, patient_items = run_together(
+        spark,
+        [
+            lambda: materialize(rows.select("org_unit", "period", *REPORT_KEY).distinct()),
+            lambda: rejected_cells(rows, values),
+            lambda: items(pivot_stock_items, STOCK_DATASETS, STORED_STOCK_ITEMS),
+            lambda: items(pivot_patient_items, PATIENT_DATASETS, STORED_PATIENT_ITEMS),
+        ],
     )
     headers = report_headers(submissions, run_ts)
-    return Reports(
-        headers=headers,
-        logs=report_logs(headers),
-        stock_items=attach_report_id(pivot_stock_items(rows)),
-        patient_items=attach_report_id(pivot_patient_items(rows)),
-        rejects=rejected_cells(rows, contested, values),
-        submissions=submissions,
-    )
+    return Reports(headers, report_logs(headers), stock_items, patient_items, rejects, submissions)
 
 
 def filter_reports(

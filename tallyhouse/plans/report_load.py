@@ -12,16 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.datasets import (
-    CENTRAL_STOCK,
-    DATASETS,
-    PATIENT_DATASETS,
-    STOCK_DATASETS,
-    require_known,
-)
+from tallyhouse.datasets import CENTRAL_STOCK, DATASETS, PATIENT_DATASETS, STOCK_DATASETS
 from tallyhouse.functions.periods import period_text, relative_periods, window_months
 from tallyhouse.operators.reports import Reports, build_reports
 from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
+from tallyhouse.operators.scope import select_values
 from tallyhouse.plans.quarantine import quarantine_responses
 from tallyhouse.session import run_together
 from tallyhouse.sources.payloads import (
@@ -34,15 +29,6 @@ from tallyhouse.sources.store import Change, Partition, Store, partitions_of
 from tallyhouse.workspace import materialize, scratch_scope
 
 
-def select_values(
-    values: DataFrame, datasets: Sequence[str], periods: Sequence[str] | None = None
-) -> DataFrame:
-    """The landed values of some datasets and, if given, of some periods."""
-    require_known("dataset", datasets, DATASETS)
-    selected = values.where(F.col("dataset").isin(*datasets))
-    return selected if periods is None else selected.where(F.col("period").isin(*periods))
-
-
 def replace_reports(
     change: Change, reports: Reports, partitions: Collection[Partition] | None = None
 ) -> None:
@@ -78,7 +64,7 @@ def load_reports(
     """Load landed values of some datasets, for ``periods`` or for all months, in one pass."""
     selected = select_values(values, datasets, periods)
     with store.change() as change:
-        replace_reports(change, build_reports(selected, lookups, run_ts))
+        replace_reports(change, build_reports(selected, lookups, datasets, run_ts))
 
 
 def backfill_reports(
@@ -116,7 +102,7 @@ def resume_backfill(
         return []
     selected = select_values(values, datasets, [period_text(month) for month in months])
     with scratch_scope(store.spark):
-        reports = build_reports(selected, lookups, run_ts).computed()
+        reports = build_reports(selected, lookups, datasets, run_ts).computed()
         touched = partitions_of(schemas.STORED_REPORTS, reports.submissions)
         for month in months:
             partitions = touched & {(dataset, str(month)) for dataset in datasets}
@@ -143,7 +129,7 @@ def load_responses(
     values = select_values(numbered, datasets, periods)
 
     def load() -> None:
-        replace_reports(change, build_reports(materialize(values), lookups, run_ts))
+        replace_reports(change, build_reports(materialize(values), lookups, datasets, run_ts))
 
     run_together(change.spark, [load, partial(quarantine_responses, change, responses)])
 

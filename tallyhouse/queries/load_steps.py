@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.datasets import CENTRAL_PATIENTS, CENTRAL_STOCK, DATASETS
 from tallyhouse.functions import periods, text, values
 from tallyhouse.operators import cells, forms, reports, rollups, routing
-from tallyhouse.plans.report_load import select_values
+from tallyhouse.operators.scope import select_values
 from tallyhouse.queries import shared_sql as sql
 from tallyhouse.queries.inputs import AS_OF, Tables, midnight
 from tallyhouse.schemas import STORED_LOGS, STORED_REPORTS
@@ -30,8 +30,7 @@ def _placed(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
 
 def _usable_rows(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    selected = select_values(tables["data_values"], datasets)
-    return forms.usable_rows(forms.form_rows(selected, tables.lookups()))
+    return forms.usable_rows(forms.form_rows(tables["data_values"], tables.lookups(), datasets))
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str = "data_values") -> DataFrame:
@@ -232,7 +231,8 @@ SELECT facility_id, period_begin, target_id, element,
        max(num_value) FILTER (category = 'dispensed_packs') AS dispensed_packs,
        max(num_value) FILTER (category = 'count') AS count
 FROM routed JOIN headers USING (dataset, facility_id, period_begin)
-WHERE dataset = 'D-CDRR' AND target_id IS NOT NULL AND NOT summed GROUP BY ALL
+WHERE dataset = 'D-CDRR' AND target_id IS NOT NULL AND NOT summed AND category <> 'total'
+GROUP BY ALL
 """
 
 

@@ -22,6 +22,7 @@ from tallyhouse.operators import cells, rejects, reports
 from tallyhouse.operators.forms import form_rows
 from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.reports import filter_reports, imported_id
+from tallyhouse.operators.scope import select_values
 from tallyhouse.plans import report_load
 from tallyhouse.queries import shared_sql as sql
 from tallyhouse.queries.inputs import AS_OF, Tables, midnight, new_store
@@ -215,9 +216,7 @@ def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Tables(spark, data_dir), new_store(spark, "quarantine")
     with store.change() as change:
         rows = materialize(form_rows(tables["data_values"], tables.lookups()))
-        contested = materialize(rejects.contested_items(rows))
-        rejected = rejects.rejected_cells(rows, contested, tables["data_values"])
-        change.replace(schemas.REJECTED_CELLS, rejected)
+        change.replace(schemas.REJECTED_CELLS, rejects.rejected_cells(rows, tables["data_values"]))
     quarantined = store.read(schemas.REJECTED_CELLS).drop("period_begin")
     return quarantined.withColumn("seq", F.col("seq").cast("bigint"))
 
@@ -257,10 +256,9 @@ FROM headers
 def last_month_consumption(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The packs of each drug that each facility dispensed last month, from landed values alone."""
     tables = Tables(spark, data_dir)
-    values = report_load.select_values(
-        tables["data_values"], [FACILITY_STOCK], relative_periods("LAST_MONTH", as_of)
-    )
-    items = reports.pivot_stock_items(form_rows(values, tables.lookups()))
+    periods = relative_periods("LAST_MONTH", as_of)
+    values = select_values(tables["data_values"], [FACILITY_STOCK], periods)
+    items = reports.pivot_stock_items(form_rows(values, tables.lookups(), [FACILITY_STOCK]))
     return month_labels(items).select(
         "facility_id",
         "drug_id",

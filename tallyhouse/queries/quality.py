@@ -11,7 +11,7 @@ from tallyhouse.operators import cells
 from tallyhouse.operators.forms import form_rows
 from tallyhouse.operators.procurement import procurement_lines
 from tallyhouse.operators.reports import headers_of, pivot_stock_items
-from tallyhouse.plans.report_load import select_values
+from tallyhouse.operators.scope import select_values
 from tallyhouse.queries import shared_sql as sql
 from tallyhouse.queries.inputs import AS_OF, Tables
 
@@ -107,7 +107,7 @@ def reload_diff(
     values = select_values(tables["data_values"], [FACILITY_STOCK], relative_periods(window, as_of))
     return quality.reload_diff(
         headers_of(values, lookups),
-        pivot_stock_items(form_rows(values, lookups)),
+        pivot_stock_items(form_rows(values, lookups, [FACILITY_STOCK])),
         tables.stock_lines(min(months), max(months)),
     )
 

@@ -10,7 +10,7 @@ from tallyhouse.datasets import (
     STOCK_MEASURES,
 )
 from tallyhouse.operators.facilities import with_parent_code
-from tallyhouse.plans.report_load import select_values
+from tallyhouse.operators.scope import select_values
 from tallyhouse.queries import shared_sql as sql
 from tallyhouse.queries.inputs import Tables, new_store
 from tallyhouse.queries.loads import LOAD_FACILITY_STOCK_SQL
@@ -26,7 +26,7 @@ def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "stream")
     archive = from_endpoints(responses, DATA_VALUES_ENDPOINT)
     replay(archive, API_PAYLOADS, lambda landed: ingest.ingest_payloads(landed, store, categories))
-    return store.read(ingest.INGESTED_CELLS)
+    return store.read(ingest.INGESTED_CELLS).drop("written_on")
 
 
 STREAM_PAYLOAD_INGEST_SQL = f"""
@@ -97,7 +97,7 @@ def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         archive, DATA_VALUES, lambda landed: alerts.raise_stockout_alerts(landed, store, categories)
     )
-    return store.read(alerts.STOCKOUT_ALERTS)
+    return store.read(alerts.STOCKOUT_ALERTS).drop("written_on")
 
 
 STREAM_STOCKOUT_ALERTS_SQL = f"""

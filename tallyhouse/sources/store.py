@@ -13,7 +13,7 @@ is ever deleted here, and one job writes to a store at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -31,6 +31,9 @@ from tallyhouse.workspace import scratch_scope
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
 
+# A partition is worth compacting once it has more folders than this.
+COMPACT_AFTER = 32
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Up to this many partitions, a file from every task in each is cheaper than another shuffle.
 _FEW_PARTITIONS = 4
@@ -141,10 +144,12 @@ class Change(Snapshot):
         self.folders[table.name] = self.folders_of(table) + written
         return set(map(_partition_in, written))
 
-    def fragmented(self, table: Table, max_folders: int) -> set[Partition]:
-        """The partitions that appends have spread over more than ``max_folders`` folders."""
+    def compact(self, table: Table, tidy: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the partitions that many appends have fragmented, through ``tidy`` if given."""
         folders = Counter(map(_partition_in, self.folders_of(table)))
-        return {partition for partition, count in folders.items() if count > max_folders}
+        if fragmented := {part for part, count in folders.items() if count > COMPACT_AFTER}:
+            rows = self.read(table, fragmented)
+            self.replace(table, tidy(rows) if tidy else rows, fragmented)
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None

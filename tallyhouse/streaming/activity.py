@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.datasets import FACILITY_DATASETS, FACILITY_PATIENTS, FACILITY_STOCK
 from tallyhouse.functions.periods import period_bounds
 from tallyhouse.operators.cells import filter_reported_values
-from tallyhouse.plans.report_load import select_values
+from tallyhouse.operators.scope import select_values
 from tallyhouse.schemas import Table
 from tallyhouse.sources.store import Change, Store
 from tallyhouse.streaming.merging import fold_into

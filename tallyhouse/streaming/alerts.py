@@ -12,20 +12,21 @@ from tallyhouse.functions.values import parse_number
 from tallyhouse.operators.cells import cell_versions
 from tallyhouse.operators.keys import keep_last, union_all
 from tallyhouse.operators.ordered import SplitWindow
-from tallyhouse.plans.report_load import select_values
+from tallyhouse.operators.scope import select_values
 from tallyhouse.schemas import NUMBER, Table, text_columns
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Change, Store
+from tallyhouse.streaming.merging import append_to_journal, journal
 from tallyhouse.streaming.runner import write_batches
 from tallyhouse.workspace import materialize
 
 _SERIES = ["org_unit", "element"]
 
-# Per unit and element, the count that its state rests on.
+# The counts that batches have ended on. The state of a unit and element rests on its last one.
 LAST_COUNTS = Table(
     "last_counts", {"seq": "bigint", **text_columns(*_SERIES, "period"), "on_hand": NUMBER}
 )
-STOCKOUT_ALERTS = Table("stockout_alerts", {**LAST_COUNTS.columns, "alert": "string"})
+STOCKOUT_ALERTS = journal("stockout_alerts", {**LAST_COUNTS.columns, "alert": "string"})
 
 
 def stock_counts(values: DataFrame, category_map: DataFrame) -> DataFrame:
@@ -38,6 +39,10 @@ def stock_counts(values: DataFrame, category_map: DataFrame) -> DataFrame:
     return LAST_COUNTS.conform(counts)
 
 
+def _last_counts(counts: DataFrame) -> DataFrame:
+    return keep_last(counts, _SERIES, ["period", "seq"])
+
+
 def _changes_of_state(window: SplitWindow, blocks: DataFrame) -> DataFrame:
     # A count for an earlier month than one already seen says nothing about the stock today.
     dated = window.running_maxima(blocks, newest=F.col("period").cast("int"))
@@ -52,20 +57,20 @@ def raise_stockout_alerts(
 ) -> StreamingQuery:
     """Append to ``STOCKOUT_ALERTS`` at every change of state. Values must land in ``seq`` order.
 
-    A series' last count is put in front of its new ones, which carries its state into the batch.
+    A series' stored counts are put in front of its new ones, to carry its state into the batch.
     The windows are split, so a series that floods a batch is still shared by many tasks.
     """
     window = SplitWindow(_SERIES, ["seq"])
 
     def apply(change: Change, batch: DataFrame) -> None:
+        change.compact(LAST_COUNTS, _last_counts)
         arrived = materialize(stock_counts(batch, category_map))
         earlier = change.read(LAST_COUNTS).join(arrived, _SERIES, "left_semi")
         blocks = window.split(union_all([earlier, arrived.withColumn("is_new", F.lit(True))]))
         alerts = _changes_of_state(window, blocks).where("is_new")
-        latest = keep_last(blocks, _SERIES, ["period", "seq"])
         writes = [
-            partial(change.append, STOCKOUT_ALERTS, alerts),
-            partial(change.upsert, LAST_COUNTS, latest, _SERIES),
+            partial(append_to_journal, change, STOCKOUT_ALERTS, alerts),
+            partial(change.append, LAST_COUNTS, _last_counts(blocks).where("is_new")),
         ]
         run_together(change.spark, writes)
 

@@ -20,12 +20,12 @@ from tallyhouse.schemas import Table, text_columns
 from tallyhouse.session import run_together
 from tallyhouse.sources.payloads import DATA_VALUES_ENDPOINT, from_endpoints, scan_data_values
 from tallyhouse.sources.store import Change, Partition, Store
-from tallyhouse.streaming.merging import fold_into
+from tallyhouse.streaming.merging import append_to_journal, fold_into, journal
 from tallyhouse.streaming.runner import write_batches
 
 _CELL = text_columns("dataset", "org_unit", "period", "element", "category")
 
-INGESTED_CELLS = Table(
+INGESTED_CELLS = journal(
     "ingested_cells", {"payload_seq": "bigint", "position": "int", **_CELL, "value": "string"}
 )
 
@@ -58,9 +58,9 @@ def ingest_payloads(
     """Append the decoded cells of data-value responses to ``INGESTED_CELLS``."""
 
     def apply(change: Change, responses: DataFrame) -> None:
-        values = filter_reported_values(scan_data_values(responses))
+        cells = decode_categories(filter_reported_values(scan_data_values(responses)), category_map)
         writes = [
-            partial(change.append, INGESTED_CELLS, decode_categories(values, category_map)),
+            partial(append_to_journal, change, INGESTED_CELLS, cells),
             partial(quarantine_responses, change, responses),
         ]
         run_together(change.spark, writes)

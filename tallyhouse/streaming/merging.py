@@ -1,18 +1,30 @@
-"""Folding batches into a table of running summaries.
+"""Getting batches into a table: appended as they are, or folded into running summaries.
 
-Corrections arrive months late and must still count, so no watermark could ever evict this state.
-It therefore lives in the table itself, partitioned by month, rather than on the executors.
+Corrections arrive months late and must still count, so no watermark could ever evict a summary.
+They therefore live in the table itself, partitioned by month, rather than on the executors.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.schemas import Table
 from tallyhouse.sources.store import Change, Partition, partitions_of
 from tallyhouse.workspace import materialize
 
 
+def journal(name: str, columns: Mapping[str, str]) -> Table:
+    """A table that only grows, partitioned by the day on which a row was written."""
+    return Table(name, {**columns, "written_on": "date"}, ("written_on",))
+
+
+def append_to_journal(change: Change, table: Table, rows: DataFrame) -> None:
+    """Add rows to a ``journal``. Merging its small folders never rewrites more than a day."""
+    change.compact(table)
+    change.append(table, rows.withColumn("written_on", F.current_date()))
+
+
 def fold_into(
     change: Change,
     table: Table,

@@ -16,15 +16,14 @@ from tallyhouse.operators.keys import keep_last
 from tallyhouse.operators.reports import build_reports
 from tallyhouse.operators.rollups import rollup_patients
 from tallyhouse.operators.routing import SUBMISSION_KEY, Lookups
-from tallyhouse.plans.report_load import replace_reports, select_values
+from tallyhouse.operators.scope import select_values
+from tallyhouse.plans.report_load import replace_reports
 from tallyhouse.schemas import TOTAL, Table, text_columns
+from tallyhouse.session import run_together
 from tallyhouse.sources.store import Change, Partition, Store
 from tallyhouse.streaming.runner import write_batches
 from tallyhouse.workspace import materialize
 
-# A month of a log is rewritten without its superseded values after this many batches.
-COMPACT_AFTER = 32
-
 _VALUE_KEY = ("org_unit", "element", "period", "combo", "dataset")
 _LOG = {"seq": "bigint", **text_columns(*_VALUE_KEY, "value"), "period_begin": "date"}
 
@@ -45,8 +44,7 @@ CENTRAL_PATIENT_TOTALS = Table(
 
 def _record(change: Change, log: Table, batch: DataFrame) -> set[Partition]:
     """Add a batch of reported values to a log, and return the months that it touches."""
-    if untidy := change.fragmented(log, COMPACT_AFTER):
-        change.replace(log, keep_last(change.read(log, untidy), _VALUE_KEY, ["seq"]), untidy)
+    change.compact(log, lambda rows: keep_last(rows, _VALUE_KEY, ["seq"]))
     return change.append(log, period_bounds(batch))
 
 
@@ -56,10 +54,16 @@ def keep_stock_reports(
     """Rewrite every facility stock report that a batch touches in the store's report tables."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        months = _record(change, FACILITY_STOCK_LOG, batch)
-        touched = materialize(batch.select(*SUBMISSION_KEY).distinct())
-        so_far = change.read(FACILITY_STOCK_LOG, months)
-        reports = build_reports(so_far.join(touched, list(SUBMISSION_KEY), "left_semi"), lookups)
+        months, touched = run_together(
+            change.spark,
+            [
+                lambda: _record(change, FACILITY_STOCK_LOG, batch),
+                lambda: materialize(batch.select(*SUBMISSION_KEY).distinct()),
+            ],
+        )
+        log = change.read(FACILITY_STOCK_LOG, months)
+        so_far = log.join(touched, list(SUBMISSION_KEY), "left_semi")
+        reports = build_reports(so_far, lookups, [FACILITY_STOCK])
         replace_reports(change, reports, {(FACILITY_STOCK, *month) for month in months})
 
     selected = filter_reported_values(select_values(values, [FACILITY_STOCK]))
@@ -73,7 +77,7 @@ def keep_central_patients(
 
     def apply(change: Change, batch: DataFrame) -> None:
         months = _record(change, CENTRAL_PATIENT_LOG, batch)
-        rows = form_rows(change.read(CENTRAL_PATIENT_LOG, months), lookups)
+        rows = form_rows(change.read(CENTRAL_PATIENT_LOG, months), lookups, [CENTRAL_PATIENTS])
         sums = rollup_patients(usable_rows(rows)).withColumnRenamed("target_id", "regimen_id")
         totals = keep_last(sums, ["facility_id", "period_begin", "regimen_id"], ["total_seq"])
         change.replace(CENTRAL_PATIENT_TOTALS, totals, months)

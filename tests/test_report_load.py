@@ -1,6 +1,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark import TaskContext
 
 from tallyhouse import schemas
 from tallyhouse.plans import report_load
@@ -67,6 +68,18 @@ def test_loading_again_in_another_order_changes_nothing(spark, loaded, lookups):
     assert Snapshot(loaded).folders == folders
 
 
+def test_a_load_survives_tasks_that_fail_halfway(spark, store, lookups):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    landed = values(spark, CELLS)
+    shaky = landed.mapInArrow(fail_on_first_attempt, landed.schema)
+    report_load.load_reports(store, shaky, lookups)
+    assert stored_items(store) == ITEMS
+
+
 def test_a_reload_replaces_the_whole_report_and_clears_its_rejects(spark, loaded, lookups):
     later = datetime(2020, 4, 1)
     correction = values(spark, [("F-CDRR", "u2", "drug", "received", "9")])

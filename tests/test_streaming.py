@@ -136,7 +136,7 @@ def test_responses_are_ingested_once_through_crashes(
 def test_a_bad_correction_withdraws_a_total_and_the_log_is_compacted(
     spark, store, tmp_path, lookups, monkeypatch
 ):
-    monkeypatch.setattr(reports, "COMPACT_AFTER", 1)
+    monkeypatch.setattr("tallyhouse.sources.store.COMPACT_AFTER", 1)
     landing = Landing(spark, tmp_path)
     steps = [("u2", "30", [(30, 1)]), ("u3", "5", [(35, 2)]), ("u2", "?", [(5, 1)]), ("u3", "", [])]
     for seq, (unit, value, totals) in enumerate(steps):
