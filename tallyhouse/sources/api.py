@@ -85,7 +85,10 @@ class HttpSource:
 
 
 class FolderSource:
-    """Saved responses in a shared folder, one file per request, for work without the live API."""
+    """Saved responses, one file per request, for work without the live API.
+
+    ``root`` is a URI, or a path that is mounted on every executor.
+    """
 
     def __init__(self, root: str):
         location = root if urlsplit(root).scheme else os.path.abspath(root)

@@ -19,7 +19,7 @@ from tallyhouse.plans.quarantine import quarantine_responses
 from tallyhouse.schemas import Table, text_columns
 from tallyhouse.session import run_together
 from tallyhouse.sources.payloads import DATA_VALUES_ENDPOINT, from_endpoints, scan_data_values
-from tallyhouse.sources.store import Change, Partition, Store
+from tallyhouse.sources.store import Change, Store
 from tallyhouse.streaming.merging import append_to_journal, fold_into, journal
 from tallyhouse.streaming.runner import write_batches
 
@@ -28,28 +28,11 @@ _CELL = text_columns("dataset", "org_unit", "period", "element", "category")
 INGESTED_CELLS = journal(
     "ingested_cells", {"payload_seq": "bigint", "position": "int", **_CELL, "value": "string"}
 )
-
-
-def cell_table(name: str) -> Table:
-    """A table of each cell's current value, with the number of times that it has arrived."""
-    columns = {"seq": "bigint", "value": "string", "arrivals": "bigint", "period_begin": "date"}
-    return Table(name, {**_CELL, **columns}, ("period_begin",))
-
-
-LATEST_CELLS = cell_table("latest_cells")
-
-
-def fold_cells(
-    change: Change, table: Table, versions: DataFrame
-) -> tuple[DataFrame, set[Partition]]:
-    """Fold arrivals into a ``cell_table``. The highest ``seq`` wins, whenever it came."""
-    summaries = {
-        "seq": F.max("seq"),
-        "value": F.max_by("value", "seq"),
-        "arrivals": F.sum("arrivals"),
-    }
-    arrivals = period_bounds(versions).withColumn("arrivals", F.lit(1))
-    return fold_into(change, table, arrivals, CELL_KEY, summaries)
+LATEST_CELLS = Table(
+    "latest_cells",
+    {**_CELL, "seq": "bigint", "value": "string", "arrivals": "bigint", "period_begin": "date"},
+    ("period_begin",),
+)
 
 
 def ingest_payloads(
@@ -75,7 +58,13 @@ def keep_latest_cells(
     """Keep ``LATEST_CELLS`` current while resends and corrections arrive in any order."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        fold_cells(change, LATEST_CELLS, cell_versions(batch, category_map))
+        cells = period_bounds(cell_versions(batch, category_map)).withColumn("arrivals", F.lit(1))
+        summaries = {
+            "seq": F.max("seq"),
+            "value": F.max_by("value", "seq"),
+            "arrivals": F.sum("arrivals"),
+        }
+        fold_into(change, LATEST_CELLS, cells, CELL_KEY, summaries)
 
     return write_batches(values, store, LATEST_CELLS.name, apply, every)
 

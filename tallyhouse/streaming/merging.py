@@ -9,8 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keys import union_all
 from tallyhouse.schemas import Table
-from tallyhouse.sources.store import Change, Partition, partitions_of
+from tallyhouse.sources.store import Change, partitions_of
 from tallyhouse.workspace import materialize
 
 
@@ -31,17 +32,20 @@ def fold_into(
     rows: DataFrame,
     keys: Sequence[str],
     summaries: Mapping[str, Column],
-) -> tuple[DataFrame, set[Partition]]:
+) -> None:
     """Upsert ``rows``, combining those of one key, stored or new, by the aggregate ``summaries``.
 
-    Returns the batch's keys and the partitions that they lie in. Other partitions are not read,
-    and the other rows of these partitions are copied without being aggregated again.
+    Only the batch's partitions are read, and only their rows that share a key's hash with the
+    batch are aggregated again. A collision is harmless, as the aggregate uses the keys themselves.
     """
-    grouping = [*keys, *table.partition_by]
-    aggregates = [summary.alias(name) for name, summary in summaries.items()]
-    batch = materialize(rows.groupBy(*grouping).agg(*aggregates))
-    partitions = partitions_of(table, batch)
-    earlier = change.read(table, partitions).join(batch, list(keys), "left_semi")
-    folded = earlier.unionByName(batch).groupBy(*grouping).agg(*aggregates)
-    change.upsert(table, folded, keys, replaced=batch, partitions=partitions)
-    return batch.select(*keys), partitions
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    touched = materialize(rows.select(key_hash, *table.partition_by).distinct())
+    partitions = partitions_of(table, touched)
+    stored = change.read(table, partitions).select("*", key_hash)
+    folded = (
+        union_all([stored.join(touched, "key_hash", "left_semi"), rows])
+        .groupBy(*keys, *table.partition_by)
+        .agg(*(summary.alias(name) for name, summary in summaries.items()))
+    )
+    untouched = stored.join(touched, "key_hash", "left_anti")
+    change.replace(table, union_all([untouched, folded]), partitions)

@@ -3,6 +3,7 @@
 import base64
 import io
 import json
+from dataclasses import replace
 from datetime import date
 from urllib.error import HTTPError, URLError
 
@@ -67,6 +68,13 @@ def test_a_refused_login_is_not_tried_again(monkeypatch):
         LIVE.get("dataSets.json")
 
 
+def test_tasks_fetch_through_the_url_source(spark, tmp_path):
+    (tmp_path / "found.json").write_text("{}")
+    requests = spark.createDataFrame([("found.json",), ("missing.json",)], "path string")
+    fetched = api.fetch(requests, replace(LIVE, base_url=tmp_path.as_uri()), connections=2)
+    assert rows_of(fetched) == [("found.json", "{}"), ("missing.json", None)]
+
+
 def test_a_restarted_extract_fetches_what_failed_and_lands_nothing_twice(spark, store, source):
     units = [f"u{number:03d}" for number in range(230)]
 
