@@ -164,8 +164,8 @@ def reload_diff(new_headers: DataFrame, new_items: DataFrame, stock_lines: DataF
     def figure(name: str, measure: str, label: str) -> Column:
         return F.col(name)[measure].alias(f"{name}_{label}")
 
-    replaced = stock_lines.join(new_headers, ["facility_id", "period_begin"], "left_semi")
-    old = side(stock_figures(replaced, "dispensed_packs", "count"), "old")
+    stored = stock_figures(stock_lines, "dispensed_packs", "count")
+    old = side(stored.join(new_headers, ["facility_id", "period_begin"], "left_semi"), "old")
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
     compared = old.join(side(new_items, "new"), key, "full").select(
         "facility_id",

@@ -48,6 +48,7 @@ def rejected_cells(rows: DataFrame, values: DataFrame) -> DataFrame:
         .selectExpr("*", one_by_one)
         .withColumn("reason", F.expr(_FIRST_REASON))
         .where("seq IS NOT NULL AND reason IS NOT NULL")
-        .join(values.select("seq", "value"), "seq")
+        # Values compress so well that their file size would pass millions for a broadcast.
+        .join(values.select("seq", "value").hint("merge"), "seq")
         .select(*CELL_COLUMNS, "reason", "period_begin")
     )

@@ -1,6 +1,6 @@
 """Finding all texts within two edits of each other without comparing all pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.workspace import materialize
@@ -37,16 +37,24 @@ def _probe_hashes() -> Column:
     )
 
 
-def _deletion_hashes(texts: DataFrame) -> DataFrame:
-    """Each text with the hash of everything that up to ``MAX_EDITS`` deletions make of it."""
-    variants = texts.select("scope", "text", F.col("text").alias("variant"), F.lit(1).alias("at"))
+def _shared_deletions(texts: DataFrame) -> DataFrame:
+    """Each text with the hashes of what up to two deletions leave of it, unless that is unique."""
+    # Each text becomes hundreds of rows, which the size of the input does not let Spark foresee.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = texts.repartition(tasks, "text").selectExpr("*", "text AS variant", "1 AS at")
     for _ in range(MAX_EDITS):
         # The place just past the end stands for deleting nothing.
         places = F.sequence("at", F.length("variant") + 1)
         variants = variants.withColumn("at", F.explode(places)).withColumn(
             "variant", F.overlay("variant", F.lit(""), "at", 1)
         )
-    return variants.select("scope", "text", F.xxhash64("scope", "variant").alias("block"))
+    return (
+        variants.select("scope", "text", F.xxhash64("scope", "variant").alias("block"))
+        .withColumn("shared", F.count("*").over(Window.partitionBy("block")) > 1)
+        .where("shared")
+        .drop("shared")
+        .distinct()
+    )
 
 
 def similar_texts(texts: DataFrame) -> DataFrame:
@@ -63,9 +71,7 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     probes = texts.withColumn("block", F.explode(_probe_hashes()))
     crowded = materialize(indexed.groupBy("block").count().where(F.col("count") > _CROWDED))
     in_crowds = probes.join(crowded, "block", "left_semi").select("scope", "text").distinct()
-    # Each text becomes hundreds of rows, which the size of this shuffle does not let Spark foresee.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = _deletion_hashes(in_crowds.repartition(tasks, "text")).hint("merge")
+    variants = materialize(_shared_deletions(in_crowds))
 
     def meet(left: DataFrame, right: DataFrame) -> DataFrame:
         met = left.join(right.withColumnRenamed("text", "other"), ["block", "scope"])

@@ -15,6 +15,7 @@ from tallyhouse.queries.inputs import AS_OF, Tables, new_store
 from tallyhouse.queries.shared_sql import RECORDS, RESPONSES, UNITS, entries
 from tallyhouse.sources import payloads
 from tallyhouse.sources.tables import scan_table
+from tallyhouse.workspace import materialize
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +101,8 @@ SCAN_ORG_UNITS_SQL = f"WITH {RESPONSES}, {UNITS} SELECT * FROM units"
 def scan_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of every listed supply group, with or without a code."""
     responses = _responses(spark, data_dir)
-    members = payloads.scan_group_members(
-        payloads.scan_groups(responses), payloads.scan_org_units(responses, [SATELLITE])
-    )
+    groups = materialize(payloads.scan_groups(responses))
+    members = payloads.scan_group_members(groups, payloads.scan_org_units(responses, [SATELLITE]))
     return members.select("group_id", "payload_seq", "position", "org_unit", "mflcode", "name")
 
 

@@ -65,7 +65,8 @@ def raise_stockout_alerts(
     def apply(change: Change, batch: DataFrame) -> None:
         change.compact(LAST_COUNTS, _last_counts)
         arrived = materialize(stock_counts(batch, category_map))
-        earlier = change.read(LAST_COUNTS).join(arrived, _SERIES, "left_semi")
+        touched = arrived.select(*_SERIES).distinct()
+        earlier = change.read(LAST_COUNTS).join(touched, _SERIES, "left_semi")
         blocks = window.split(union_all([earlier, arrived.withColumn("is_new", F.lit(True))]))
         alerts = _changes_of_state(window, blocks).where("is_new")
         writes = [

@@ -24,6 +24,11 @@ def read_landing(
     return reader.parquet(folder)
 
 
+def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """A batch as a frame of ``spark``. A stream's own session runs without adaptive execution."""
+    return Table("batch", dict(batch.dtypes)).empty(spark).union(batch)
+
+
 def write_batches(
     stream: DataFrame,
     store: Store,
@@ -50,7 +55,7 @@ def write_batches(
             batch.write.format("noop").mode("append").save()
             return
         with store.change() as change:
-            apply(change, batch)
+            apply(change, _moved_to(store.spark, batch))
             change.progress[marker] = batch_id
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}

@@ -47,6 +47,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     This cuts lineage like a checkpoint. Unlike one, it lets each reader prune columns, and it tells
     later joins the true size of the rows, which is what Spark checks before it broadcasts them.
+    Spark can also split a hot key in a join with a table, but not with an aggregate on that key.
     """
     spark = rows.sparkSession
     path = f"{temporary_folder(spark)}/rows"

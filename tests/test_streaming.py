@@ -14,7 +14,7 @@ from tallyhouse.queries.facilities import SYNC_STANDALONE_SITES_SQL
 from tallyhouse.queries.inputs import Tables
 from tallyhouse.sources.store import Change, Snapshot
 from tallyhouse.streaming import activity, alerts, ingest, reports
-from tallyhouse.streaming.runner import read_landing
+from tallyhouse.streaming.runner import read_landing, write_batches
 from tests.awkward_tables import awkward_rows
 from tests.building import FlakyStore, Outage, arrow_table, response_rows, rows_of, site_list
 from tests.comparison import assert_matches_sql, connect
@@ -181,6 +181,22 @@ def test_alerts_carry_their_state_across_batches(
     assert raised == [(1, "out"), (6, "restocked"), (9, "out")]
 
 
+def test_batches_are_planned_adaptively_and_a_stale_checkpoint_is_refused(spark, store, tmp_path):
+    landing, adaptive = Landing(spark, tmp_path), []
+
+    def apply(change, batch):
+        adaptive.append(batch.distinct()._jdf.queryExecution().executedPlan().nodeName())
+
+    landing.add(value_rows(CELLS))
+    write_batches(landing.stream, store, "fresh", apply).awaitTermination()
+    assert adaptive == ["AdaptiveSparkPlan"]
+
+    with store.change() as change:
+        change.progress["stream stale"] = 5
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        write_batches(landing.stream, store, "stale", apply).awaitTermination()
+
+
 def test_a_streamed_site_keeps_its_id(spark, store, tmp_path):
     landing = Landing(spark, tmp_path, schemas.API_PAYLOADS)
     lists = [("standalone", None, site_list(9)), ("standalone", None, site_list(1, 9))]
