@@ -196,28 +196,28 @@ def repeated_supplier_orders(order_lines: DataFrame) -> DataFrame:
 
 def facility_duplicates(facility: DataFrame) -> DataFrame:
     """Pairs of facilities that share a source unit, or a parent and nearly the same name."""
+    name = plain_name(F.col("name")).alias("text")
     sites = facility.select(
-        "id", "org_unit", F.col("parent_id").alias("scope"), plain_name(F.col("name")).alias("text")
+        F.struct("id", "org_unit", name).alias("member"), F.col("parent_id").alias("scope"), name
     )
-    named = sites.where(F.col("scope").isNotNull() & (F.col("text") != ""))
+    same_unit = pair_members(sites.selectExpr("member", "member.org_unit AS key").dropna())
 
     def name_key(text: str) -> Column:
-        return F.concat_ws(":", F.lit("name"), "scope", text)
+        return F.concat_ws(":", "scope", text)
 
-    unit_key = F.concat(F.lit("unit:"), "org_unit")
-    members = named.select("id", name_key("text").alias("key")).unionByName(
-        sites.select("id", unit_key.alias("key")).dropna()
-    )
+    named = sites.where(F.col("scope").isNotNull() & (F.col("text") != ""))
     links = similar_texts(materialize(named.select("scope", "text").distinct())).select(
         name_key("text_a").alias("key_a"), name_key("text_b").alias("key_b")
     )
-    described = (
-        pair_members(members, links)
-        .distinct()
-        .join(sites.selectExpr("id AS id_a", "org_unit AS unit_a", "text AS text_a"), "id_a")
-        .join(sites.selectExpr("id AS id_b", "org_unit AS unit_b", "text AS text_b"), "id_b")
+    similar_name = pair_members(named.withColumn("key", name_key("text")), links).where(
+        "(a.org_unit = b.org_unit) IS NOT TRUE"
+    )
+    pairs = union_all(
+        [
+            same_unit.withColumn("reason", F.lit("same_unit")),
+            similar_name.withColumn("reason", F.lit("similar_name")),
+        ]
     )
-    reason = F.when(F.col("unit_a") == F.col("unit_b"), "same_unit").otherwise("similar_name")
-    return described.select(
-        "id_a", "id_b", reason.alias("reason"), F.levenshtein("text_a", "text_b").alias("distance")
+    return pairs.selectExpr(
+        "a.id AS id_a", "b.id AS id_b", "reason", "levenshtein(a.text, b.text) AS distance"
     )

@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,15 +17,20 @@ from tallyhouse.functions.periods import WINDOWS
 from tallyhouse.operators.routing import Lookups
 from tallyhouse.plans import dashboard_refresh, extract, facility_sync, month_end, report_load
 from tallyhouse.plans.importing import IMPORTABLE, import_tables
+from tallyhouse.plans.publish import publish_facilities, publish_reports
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.queries.inputs import Tables
 from tallyhouse.session import build_session
 from tallyhouse.sources import api, payloads
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.streaming import activity, alerts, ingest, reports
 from tallyhouse.streaming.runner import read_landing
+from tallyhouse.workspace import materialize
 
-PASSWORD_VARIABLE = "TALLYHOUSE_PASSWORD"
+# The environment variables that hold passwords.
+SOURCE_PASSWORD = "TALLYHOUSE_SOURCE_PASSWORD"
+DATABASE_PASSWORD = "TALLYHOUSE_DATABASE_PASSWORD"
 
 _SYNCS = {
     CENTRAL: facility_sync.sync_central_sites,
@@ -118,9 +124,7 @@ class Run:
         """Fetch lists, metadata and reported values from the source system."""
         options = self.options
         settings = json.loads(Path(options.source).read_text())
-        if PASSWORD_VARIABLE not in os.environ:
-            raise SystemExit(f"put the source's password into {PASSWORD_VARIABLE}")
-        source = api.HttpSource(settings["url"], settings["user"], os.environ[PASSWORD_VARIABLE])
+        source = api.HttpSource(settings["url"], settings["user"], _secret(SOURCE_PASSWORD))
         name = options.pull or str(options.as_of)
         pull = extract.Pull(self.store(), source, name, options.connections)
         ids = api.SourceIds(**settings["ids"])
@@ -160,6 +164,17 @@ class Run:
         )
         print("ran:", ", ".join(stages) or "nothing; all stages were finished")
 
+    def publish(self) -> None:
+        """Sync facilities and load recent months into a relational database instead of a store."""
+        options, responses = self.options, self.responses()
+        login = options.user and {"user": options.user, "password": _secret(DATABASE_PASSWORD)}
+        database = Database(self.spark, options.jdbc, login)
+        for changes in (facility_sync.central_changes, facility_sync.standalone_changes):
+            publish_facilities(database, changes(responses))
+        values = materialize(payloads.loadable_values(responses))
+        rejects = publish_reports(database, values, options.datasets, options.window, options.as_of)
+        self.deliver(rejects)
+
     def stream(self) -> None:
         """Run a stream job over the Parquet files that land in a folder."""
         job, table, lookup = _STREAMS[self.options.job]
@@ -176,6 +191,12 @@ class Run:
         self.deliver(all_queries()[self.options.name](self.spark, self.options.data))
 
 
+def _secret(variable: str) -> str:
+    if variable not in os.environ:
+        raise SystemExit(f"put the password into the environment variable {variable}")
+    return os.environ[variable]
+
+
 def _month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 
@@ -216,6 +237,11 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.set_defaults(window="LAST_12_MONTHS")
     command(Run.refresh, "--store").add_argument("month", type=_month, help="YYYY-MM")
     command(Run.close, *from_responses, "--as-of")
+    publish = command(Run.publish, "--data", "--pull", "--window", "--as-of", "--output")
+    publish.add_argument("--store", help="the folder of the store that holds the pull")
+    publish.add_argument("--jdbc", required=True, help="the database's JDBC URL")
+    publish.add_argument("--user", help=f"a login, whose password is in {DATABASE_PASSWORD}")
+    publish.add_argument("--datasets", nargs="+", choices=DATASETS, default=DATASETS)
     stream = command(Run.stream, "--store", "--data")
     stream.add_argument("job", choices=list(_STREAMS))
     stream.add_argument("--landing", required=True, help="the folder to watch")
@@ -228,5 +254,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     options.action(Run(spark, options))

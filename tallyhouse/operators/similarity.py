@@ -11,7 +11,12 @@ _SEGMENTS = MAX_EDITS + 1
 # Texts that share a segment are compared directly up to this number.
 _CROWDED = 32
 # Rows of one key that a single join key has to pair up.
-_TILE_ROWS = 1000
+_TILE_ROWS = 100
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows that are about to multiply among all tasks, however few they still are."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _segment_hash(number: int, longer_by: int = 0, shift: int = 0) -> Column:
@@ -39,9 +44,7 @@ def _probe_hashes() -> Column:
 
 def _shared_deletions(texts: DataFrame) -> DataFrame:
     """Each text with the hashes of what up to two deletions leave of it, unless that is unique."""
-    # Each text becomes hundreds of rows, which the size of the input does not let Spark foresee.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = texts.repartition(tasks, "text").selectExpr("*", "text AS variant", "1 AS at")
+    variants = _spread(texts, "text").selectExpr("*", "text AS variant", "1 AS at")
     for _ in range(MAX_EDITS):
         # The place just past the end stands for deleting nothing.
         places = F.sequence("at", F.length("variant") + 1)
@@ -87,30 +90,28 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     return measured.where(F.col("distance") >= 0).distinct()
 
 
-def pair_members(members: DataFrame, links: DataFrame) -> DataFrame:
-    """All ``id_a`` below ``id_b`` among ``members`` whose ``key`` is equal or linked.
+def pair_members(members: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Every ``member`` (``a``) with each larger one (``b``) whose ``key`` is equal or linked.
 
     ``links`` names each pair of different keys once, as ``key_a`` and ``key_b``. The pairs are the
     result itself, not candidates. A key with very many members is cut into tiles, so that its
     pairs come from many tasks.
     """
     sizes = members.groupBy(F.col("key").alias("key_b")).count()
-    shared = sizes.where(F.col("count") > 1).withColumn("key_a", F.col("key_b"))
-    tiled = materialize(
-        links.select("key_a", "key_b")
-        .join(sizes, "key_b")
-        .unionByName(shared)
-        .select("key_a", "key_b", F.ceil(F.col("count") / _TILE_ROWS).alias("tiles"))
-    )
-    left = tiled.join(members.selectExpr("key AS key_a", "id AS one"), "key_a").withColumn(
+    related = sizes.where(F.col("count") > 1).withColumn("key_a", F.col("key_b"))
+    if links is not None:
+        related = related.unionByName(links.join(sizes, "key_b"))
+    tiled = materialize(related.withColumn("tiles", F.ceil(F.col("count") / _TILE_ROWS)))
+    left = tiled.join(members.selectExpr("key AS key_a", "member AS one"), "key_a").withColumn(
         "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     )
-    right = tiled.join(members.selectExpr("key AS key_b", "id AS other"), "key_b").withColumn(
+    right = tiled.join(members.selectExpr("key AS key_b", "member AS other"), "key_b").withColumn(
         "tile", F.pmod(F.xxhash64("other"), F.col("tiles"))
     )
+    tile = ["key_a", "key_b", "tile"]
     return (
-        left.hint("merge")
-        .join(right, ["key_a", "key_b", "tile"])
+        _spread(left, *tile)
+        .join(_spread(right, *tile), tile)
         .where("key_a <> key_b OR one < other")
-        .selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
     )

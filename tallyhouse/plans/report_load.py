@@ -19,12 +19,7 @@ from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
 from tallyhouse.operators.scope import select_values
 from tallyhouse.plans.quarantine import quarantine_responses
 from tallyhouse.session import run_together
-from tallyhouse.sources.payloads import (
-    DATA_VALUES_ENDPOINT,
-    arrival_order,
-    from_endpoints,
-    scan_data_values,
-)
+from tallyhouse.sources.payloads import DATA_VALUES_ENDPOINT, from_endpoints, loadable_values
 from tallyhouse.sources.store import Change, Partition, Store, partitions_of
 from tallyhouse.workspace import materialize, scratch_scope
 
@@ -124,9 +119,7 @@ def load_responses(
     responses = from_endpoints(payloads, DATA_VALUES_ENDPOINT).where(
         F.col("request_key").isin(*datasets)
     )
-    records = scan_data_values(responses).dropna(subset=["org_unit", "element", "combo"])
-    numbered = records.withColumn("seq", arrival_order()).drop("payload_seq", "position")
-    values = select_values(numbered, datasets, periods)
+    values = select_values(loadable_values(responses), datasets, periods)
 
     def load() -> None:
         replace_reports(change, build_reports(materialize(values), lookups, datasets, run_ts))

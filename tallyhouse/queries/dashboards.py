@@ -222,13 +222,13 @@ FROM order_lines WHERE period_begin > DATE '2024-04-01' AND drug_id IS NOT NULL
 """
 
 
-def supplier_pipeline(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def packs_on_order(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The packs of each drug that are on order for the months after the current one."""
     pipeline = future_supplier_orders(spark, data_dir, periods.shift_month(as_of, 0))
     return pipeline.select("drug_id", "quantity")
 
 
-SUPPLIER_PIPELINE_SQL = f"""
+PACKS_ON_ORDER_SQL = f"""
 WITH {sql.PLAN}
 SELECT drug_id, sum(quantity)::DECIMAL(28, 4) AS quantity
 FROM order_lines WHERE period_begin > DATE '2024-07-01' AND drug_id IS NOT NULL GROUP BY ALL

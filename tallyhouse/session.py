@@ -19,7 +19,6 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A cell takes about six bytes in Parquet, so a megabyte is already worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 

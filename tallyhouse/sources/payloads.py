@@ -101,6 +101,12 @@ def scan_data_values(payloads: DataFrame) -> DataFrame:
     return entries.withColumnsRenamed({"request_key": "dataset", **VALUE_FIELDS}).drop("endpoint")
 
 
+def loadable_values(payloads: DataFrame) -> DataFrame:
+    """The values that name their unit, element and combo, with their arrival order as ``seq``."""
+    records = scan_data_values(payloads).dropna(subset=["org_unit", "element", "combo"])
+    return records.select(arrival_order().alias("seq"), "dataset", *VALUE_FIELDS.values())
+
+
 def scan_catalog(payloads: DataFrame, catalog: str) -> DataFrame:
     """One catalog as ``source_id`` and ``name``. An id listed again keeps its last name."""
     return list_catalogs(payloads, [catalog]).drop("catalog")

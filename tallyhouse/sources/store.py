@@ -11,10 +11,12 @@ is ever deleted here, and one job writes to a store at a time.
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from functools import partial
 from typing import Any
 from urllib.parse import unquote
@@ -28,6 +30,8 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.files import Files
 from tallyhouse.workspace import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
 
@@ -138,6 +142,10 @@ class Snapshot:
 class Change(Snapshot):
     """The next version of a store. It reads its own writes; threads may each write a table."""
 
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self._folders_before, self._progress_before = deepcopy((self.folders, self.progress))
+
     def append(self, table: Table, rows: DataFrame) -> set[Partition]:
         """Add rows without touching the stored ones, and return the partitions that grew."""
         written = self.store.write_folders(table, table.conform(rows))
@@ -184,9 +192,14 @@ class Change(Snapshot):
 
     def publish(self) -> None:
         """Make this version current. Raises if another job has published in the meantime."""
+        before = self._folders_before
+        changed = sorted(name for name, now in self.folders.items() if now != before.get(name, []))
+        if not changed and self.progress == self._progress_before:
+            return
         version = self.version + 1
         state = {"version": version, "folders": self.folders, "progress": self.progress}
         versions = f"{self.store.root}/_versions"
         draft = f"{versions}/{uuid.uuid4().hex}.draft"
         self.store.files.write_text(draft, json.dumps(state))
         self.store.files.rename(draft, f"{versions}/{version:012d}.json")
+        logger.info("published version %d of %s, changing %s", version, self.store.root, changed)

@@ -63,9 +63,9 @@ def test_loading_again_in_another_order_changes_nothing(spark, loaded, lookups):
     report_load.load_reports(loaded, shuffled, lookups, run_ts=RUN_TS)
     assert contents(loaded) == before
 
-    folders = Snapshot(loaded).folders
+    version = Snapshot(loaded).version
     report_load.load_reports(loaded, values(spark, []), lookups)
-    assert Snapshot(loaded).folders == folders
+    assert Snapshot(loaded).version == version
 
 
 def test_a_load_survives_tasks_that_fail_halfway(spark, store, lookups):

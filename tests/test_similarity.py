@@ -44,7 +44,7 @@ def test_members_are_paired_once_however_a_key_is_tiled(spark, monkeypatch):
     monkeypatch.setattr(similarity, "_TILE_ROWS", 3)
     members = list(enumerate("aababaaabacaaabbdd"))
     paired = similarity.pair_members(
-        spark.createDataFrame(members, "id long, key string"),
+        spark.createDataFrame(members, "member long, key string"),
         spark.createDataFrame([("a", "b")], "key_a string, key_b string"),
     )
     expected = [

@@ -64,6 +64,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):
 
 def test_the_second_of_two_overlapping_changes_is_refused(store):
     first, second = Change(store), Change(store)
+    first.progress["job"], second.progress["job"] = "first", "second"
     first.publish()
     with pytest.raises(FileExistsError):
         second.publish()
