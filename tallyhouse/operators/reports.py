@@ -37,8 +37,7 @@ from tallyhouse.workspace import materialize, materialize_together
 class Reports:
     """What one load produces. Every frame has ``dataset`` and ``period_begin``.
 
-    ``submissions`` names the units and periods that the load has seen, each with the keys of the
-    reports that it feeds, or nulls.
+    ``submissions`` names the units and periods that the load has seen, whatever became of them.
     """
 
     headers: DataFrame
@@ -139,16 +138,16 @@ def build_reports(
     def items(pivot: Callable, family: Sequence[str], table: Table) -> DataFrame:
         return attach_report_id(pivot(rows)) if set(family) & set(datasets) else table.empty(spark)
 
-    submissions, rejects, stock_items, patient_items = run_together(
+    headers, rejects, stock_items, patient_items = run_together(
         spark,
         [
-            lambda: materialize(rows.select("org_unit", "period", *REPORT_KEY).distinct()),
+            lambda: materialize(report_headers(rows, run_ts)),
             lambda: rejected_cells(rows, values),
             lambda: items(pivot_stock_items, STOCK_DATASETS, STORED_STOCK_ITEMS),
             lambda: items(pivot_patient_items, PATIENT_DATASETS, STORED_PATIENT_ITEMS),
         ],
     )
-    headers = report_headers(submissions, run_ts)
+    submissions = rows.select(*SUBMISSION_KEY, "period_begin").distinct()
     return Reports(headers, report_logs(headers), stock_items, patient_items, rejects, submissions)
 
 

@@ -42,10 +42,12 @@ def replace_reports(
         if loaded.intersection(family) or change.folders_of(table, partitions):
             contents[table] = items
 
-    upsert = partial(change.upsert, replaced=reports.submissions, partitions=partitions)
-    writes = [partial(upsert, table, rows, REPORT_KEY) for table, rows in contents.items()]
-    quarantine = partial(upsert, schemas.REJECTED_CELLS, reports.rejects, SUBMISSION_KEY)
-    run_together(change.spark, [*writes, quarantine])
+    upsert = partial(change.upsert, partitions=partitions)
+    by_report = partial(upsert, keys=REPORT_KEY, replaced=reports.headers)
+    by_submission = partial(upsert, keys=SUBMISSION_KEY, replaced=reports.submissions)
+    writes = [partial(by_report, table, rows) for table, rows in contents.items()]
+    writes.append(partial(by_submission, schemas.REJECTED_CELLS, reports.rejects))
+    run_together(change.spark, writes)
 
 
 def load_reports(
@@ -116,9 +118,9 @@ def load_responses(
     run_ts: datetime | None = None,
 ) -> None:
     """Load straight from raw responses as part of ``change``, setting unreadable ones aside."""
-    responses = from_endpoints(payloads, DATA_VALUES_ENDPOINT).where(
-        F.col("request_key").isin(*datasets)
-    )
+    # A response that names no dataset is never loaded, but no other run would quarantine it.
+    concerned = F.col("request_key").isin(*datasets) | F.col("request_key").isNull()
+    responses = from_endpoints(payloads, DATA_VALUES_ENDPOINT).where(concerned)
     values = select_values(loadable_values(responses), datasets, periods)
 
     def load() -> None:

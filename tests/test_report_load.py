@@ -132,7 +132,8 @@ def test_the_monthly_load_replaces_imported_reports_and_quarantines_once(spark,
     existing = {schemas.REPORTS: headers, schemas.STOCK_ITEMS: items}
     import_tables(store, {t.name: frame(spark, t, rows) for t, rows in existing.items()})
     # The cut-off body is made up for the test.
-    landed = responses(spark, ("datavalues", "F-CDRR", '{"dataV'), *value_answers(CELLS))
+    broken = [("datavalues", dataset, '{"dataV') for dataset in ("F-CDRR", None, "F-MAPS")]
+    landed = responses(spark, *broken, *value_answers(CELLS))
     for _ in range(2):
         report_load.run_monthly_load(store, landed, lookups, "F-CDRR", as_of=AS_OF)
 
@@ -141,7 +142,7 @@ def test_the_monthly_load_replaces_imported_reports_and_quarantines_once(spark,
         **{report: item for report, item in ITEMS.items() if report.startswith("F-CDRR")},
         **{str(number): {"count": number} for number in (3, 4, 5, 6)},
     }
-    assert rows_of(store.read(schemas.UNREADABLE_RESPONSES), "payload_seq") == [(0,)]
+    assert rows_of(store.read(schemas.UNREADABLE_RESPONSES), "payload_seq") == [(0,), (1,)]
 
 
 @pytest.mark.parametrize("arguments", [{"dataset": "X-CDRR"}, {"window": "LAST_WEEK"}])
