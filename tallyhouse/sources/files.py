@@ -11,6 +11,10 @@ class Files:
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and host, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, in name order."""
         return [status.getPath().toString() for status in self._matches(pattern)]
