@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
 
@@ -49,10 +49,23 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     later joins the true size of the rows, which is what Spark checks before it broadcasts them.
     Spark can also split a hot key in a join with a table, but not with an aggregate on that key.
     """
-    spark = rows.sparkSession
-    path = f"{temporary_folder(spark)}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, temporary_folder(rows.sparkSession), partition_by)
+
+
+def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+class Generations(ExitStack):
+    """The states of a loop. Each is removed once the next is written, and the last on exit."""
+
+    def materialize(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        folder = temporary_folder(rows.sparkSession)
+        written = _write_and_read(rows, folder, partition_by)
+        self.close()
+        self.callback(Files(rows.sparkSession, folder).release, folder)
+        return written
 
 
 def materialize_together(*frames: DataFrame) -> list[DataFrame]:
