@@ -9,7 +9,9 @@ from tallyhouse.llm import (
     decontamination,
     embeddings,
     language,
+    perplexity,
     pieces,
+    pitman_yor,
     settings,
     sharding,
     simhash,
@@ -60,6 +62,22 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity. A fifth is held out from training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 5)
+    model = pitman_yor.train_language_model(docs.where(~held_out))
+    return perplexity.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.priors.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, make the archives seekable, and list what is read back from them."""
     folder = temporary_folder(spark)

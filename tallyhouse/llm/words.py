@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.arrays import binary_array, bytes_of, offsets_of, scramble
+from tallyhouse.llm.arrays import bytes_of, offsets_of, scramble
 
 SPACE = ord(" ")
 
@@ -44,10 +44,6 @@ class Tokens:
         data = data[closing | ~blank]
         return cls(data, np.append(0, np.flatnonzero(data == SPACE) + 1), offsets)
 
-    def strings(self) -> pa.Array:
-        """Every token, without its space."""
-        return binary_array(self.data[self.data != SPACE], self.starts - np.arange(len(self.starts)))
-
 
 @dataclass(frozen=True)
 class Characters:
