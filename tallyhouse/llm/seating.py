@@ -79,13 +79,17 @@ class Restaurants:
             y = np.exp(middle := (low + high) / 2)
             beyond = np.log(-np.expm1(-y)) + (1 - d) * y > wanted
             low, high = np.where(beyond, low, middle), np.where(beyond, middle, high)
-        mean = np.minimum(rates * -np.expm1(-d * y) / d, customers)
-        mean_less_variance = customers / (1 + (1 - d) * np.expm1(y))
-
-        further = mean * (customers - 1) / customers
-        trials = np.maximum(further * mean / mean_less_variance, further)
-        trials = np.clip(np.ceil(trials), 1, customers - 1)
-        return 1 + random.binomial(trials.astype(np.int64), np.minimum(further / trials, 1))
+        expected, odds = rates * -np.expm1(-d * y) / d, np.expm1(y)
+        spread = 1 + (1 - d) * odds
+        # The next term of the mean. Where the saddle is too flat for it, it is the first table.
+        sharpness = rates * (1 - d) * np.exp(-d * y)
+        term = (1 - d) * (odds / spread) * ((odds + 1) / spread) / 2
+        further = np.clip(expected + (term - 1) * sharpness / (1 + sharpness), 0, customers - 1)
+
+        variance = np.maximum(expected - customers / spread, 0)
+        trials = np.rint(further**2 / np.maximum(further - variance, 1e-6 * further + 1e-30)).clip(1)
+        drawn = random.binomial(trials.astype(np.int64), np.minimum(further / trials, 1))
+        return np.minimum(1 + drawn, customers)
 
 
 def log_stirling(discount: float, most: int) -> np.ndarray:
