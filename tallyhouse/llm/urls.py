@@ -61,7 +61,7 @@ def hashed_grams(host: Column, path: Column, buckets: int) -> Column:
     def of(field: str, value: Column) -> Column:
         marked = F.concat(F.lit("^"), F.lower(value), F.lit("$"))
         # Looking ahead finds overlapping n-grams in one pass; ``substring`` would rescan each time.
-        grams = (F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in _GRAM_LENGTHS)
+        grams = (F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}})).")) for n in _GRAM_LENGTHS)
         return F.transform(F.concat(*grams), lambda gram: F.pmod(F.hash(F.lit(field), gram), buckets))
 
     return F.array_distinct(F.concat(of("host", host), of("path", path)))
