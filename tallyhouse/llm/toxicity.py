@@ -29,6 +29,9 @@ _STEMS = (4, 6)
 _CUE_ODDS = 4.0
 _CUE_EXAMPLES = 2
 
+# An earlier category's probability is scaled like a strong cue, so that the ridge treats both alike.
+_CHAIN_SCALE = 10.0
+
 
 @dataclass(frozen=True)
 class Bags:
@@ -78,7 +81,7 @@ class Bags:
         The size lets a link discount the cues that a long text has by chance.
         """
         sizes = np.diff(self.offsets)
-        return np.column_stack([np.ones(len(sizes)), sizes / 1000, earlier])
+        return np.column_stack([np.ones(len(sizes)), sizes / 1000, _CHAIN_SCALE * (earlier - 0.5)])
 
 
 @dataclass(frozen=True)
