@@ -23,7 +23,7 @@ def comparisons(request, spark, sample_dir, awkward_dir):
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
-        if item.originalname == "test_query_matches_its_sql"
+        if item.module is request.module and "comparisons" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(compare, *case) for case in selected}
