@@ -49,11 +49,13 @@ def resupply_orders(
     """The packs that would top each counted stock up to ``months_to_keep``, beside those asked for.
 
     What was dispensed understates demand when the shelf was empty, so ``monthly_need`` is scaled to
-    the days with stock. Without any such day there is no basis, and the need is null.
+    the days with stock. A month without any such day gives no basis and is left out. If all are,
+    the need is null.
     """
     days = F.dayofmonth(F.last_day("period_begin"))
     stocked_days = days - F.least(F.greatest("out_of_stock", F.lit(0)), days)
-    usable, current = F.col("dispensed_packs") >= 0, F.col("period_begin") == month
+    usable = (F.col("dispensed_packs") >= 0) & (stocked_days > 0)
+    current = F.col("period_begin") == month
     recent = filter_reports(stock_lines, shift_month(month, 1 - months_averaged), month)
     daily_use = ratio(*(F.sum(F.when(usable, x)) for x in (F.col("dispensed_packs"), stocked_days)))
     missing = F.col("monthly_need") * months_to_keep - F.greatest("on_hand", F.lit(0))

@@ -1,19 +1,18 @@
 """Forecasting each facility's consumption of each drug a few months ahead.
 
 Series are short and hold both stock-outs and keying errors, so no model is fitted per series.
-Each is summarised by robust levels with a long and a short memory, relative to its own median. One
-regression over all series then learns from the recent past how to combine those summaries.
+Each is summarised, month by month, by robust levels with a long and a short memory, relative to its
+own median. One regression over all months of all series learns how to correct the recent level.
 """
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.figures import SERIES, middle_sum, reported_figures
+from tallyhouse.analytics.figures import SERIES, by_month, middle_sum, reported_figures, running
 from tallyhouse.functions.periods import month_number
-from tallyhouse.models.linear import feature_vector, weighted_sum
+from tallyhouse.models.linear import fit_ridge
 from tallyhouse.operators.reports import filter_reports
 from tallyhouse.workspace import materialize
 
@@ -21,52 +20,52 @@ from tallyhouse.workspace import materialize
 _PLAUSIBLE = 2.5
 # How much of its weight a figure keeps from one month to the next.
 _MEMORIES = {"long_level": 0.9, "short_level": 0.65}
-# Past months from which the model practises forecasting.
-_ORIGINS = 6
-_MIN_EXAMPLES = 50
 
 
-def _level(memory: float) -> Column:
-    def weight(month: Column) -> Column:
-        return F.pow(F.lit(memory), month["age"] - F.col("origin"))
-
-    total = F.aggregate("plausible", F.lit(0.0), lambda sum_, m: sum_ + weight(m) * m["packs"])
-    weights = F.aggregate("plausible", F.lit(0.0), lambda sum_, m: sum_ + weight(m))
-    return F.coalesce(F.try_divide(total, weights * F.col("scale")), F.lit(1.0))
-
+def summarise_months(figures: DataFrame, last_month: date, horizon: int) -> DataFrame:
+    """Each series as it looked after each of its months, with the next figures as ``future``."""
+    window, packs, scale = by_month(*SERIES), F.col("packs"), F.col("scale")
+    so_far = running(window)
+    months = figures.withColumns(
+        {
+            "age": month_number(F.lit(last_month)) - month_number("period_begin"),
+            "packs": F.col("dispensed_packs").cast("double"),
+        }
+    )
+    used = F.sort_array(F.collect_list(F.when(packs > 0, packs)).over(so_far))
+    scaled = months.withColumn("used", used).withColumn("scale", middle_sum(F.col("used")) / 2)
+    low = F.coalesce(packs * _PLAUSIBLE <= scale, F.lit(True))
+
+    def level(memory: float) -> Column:
+        weight = F.when(~low & (packs < scale * _PLAUSIBLE), F.pow(memory, "age"))
+        mean = F.try_divide(F.sum(weight * packs).over(so_far), F.sum(weight).over(so_far) * scale)
+        # An early keying error passes as plausible until the median has seen more months.
+        return F.least(F.coalesce(mean, F.lit(1.0)), F.lit(_PLAUSIBLE))
+
+    def ahead(rows: int) -> Column:
+        lead = F.least(F.col("age") - F.lead("age", rows).over(window), F.lit(horizon))
+        return F.struct(lead.alias("lead"), F.lead(packs, rows).over(window).alias("packs"))
+
+    return scaled.select(
+        *SERIES,
+        "scale",
+        F.count("*").over(so_far).alias("months"),
+        *(level(memory).alias(name) for name, memory in _MEMORIES.items()),
+        low.alias("out_now"),
+        F.avg(low.cast("int")).over(so_far).alias("out_share"),
+        F.array(*map(ahead, range(1, horizon + 1))).alias("future"),
+    )
 
-def _summaries(series: DataFrame) -> DataFrame:
-    """Each series as it looked ``origin`` months before the cut-off, for the last few origins."""
-    scale = F.col("scale")
 
-    def is_low(month: Column) -> Column:
-        return month["packs"] * _PLAUSIBLE <= scale
-
-    def is_plausible(month: Column) -> Column:
-        return ~is_low(month) & (month["packs"] < scale * _PLAUSIBLE)
-
-    return (
-        series.withColumn("origin", F.explode(F.sequence(F.lit(0), F.lit(_ORIGINS))))
-        .withColumn("past", F.filter("history", lambda month: month["age"] >= F.col("origin")))
-        .withColumn("used", F.sort_array(F.filter("past.packs", lambda packs: packs > 0)))
-        .withColumn("scale", middle_sum(F.col("used")) / 2)
-        .withColumn("plausible", F.filter("past", is_plausible))
-        .select(
-            *SERIES,
-            "origin",
-            "scale",
-            *(_level(memory).alias(name) for name, memory in _MEMORIES.items()),
-            is_low(F.get("past", 0)).alias("out_now"),
-            F.try_divide(F.size(F.filter("past", is_low)), F.size("past")).alias("out_share"),
-            F.filter("history", lambda month: month["age"] < F.col("origin")).alias("future"),
-        )
-    )
+def training_examples(summaries: DataFrame) -> DataFrame:
+    """Every figure as the ``packs`` to forecast, from each of the months just before it."""
+    return summaries.select("*", F.inline("future")).dropna(subset=["scale", "packs"])
 
 
 def _features() -> dict[str, Column]:
     trend, lead = F.col("short_level") - F.col("long_level"), F.col("lead")
     return {
-        "level": F.col("short_level"),
+        "level": F.col("short_level") - 1,
         "trend": trend,
         "trend_ahead": trend * lead,
         "out_now": F.col("out_now").cast("double") / lead,
@@ -74,45 +73,37 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _learn(summaries: DataFrame, horizon: int) -> Column:
-    """The forecast relative to ``scale``; the recent level where there is too little to learn."""
-    examples = (
-        summaries.dropna(subset="scale")
-        .select("*", F.inline("future"))
-        .withColumn("lead", F.col("origin") - F.col("age"))
-        .where(F.col("lead") <= horizon)
-    )
-    if examples.count() < _MIN_EXAMPLES:
-        return F.col("short_level")
-    outcome = F.least(F.greatest(F.col("packs") / F.col("scale"), F.lit(0.0)), F.lit(_PLAUSIBLE))
+def _learn(summaries: DataFrame, min_months: int, penalty: float) -> Column:
+    """The forecast relative to ``scale``: the recent level, plus what the examples can justify."""
+    level = F.col("short_level")
+    miss = F.least(
+        F.greatest(F.col("packs") / F.col("scale"), F.lit(0.0)), F.lit(_PLAUSIBLE)
+    ) - level
     # Dividing by the miss of the plain level makes least squares approach least absolute error.
-    weight = F.sqrt("scale") / F.greatest(F.abs(outcome - F.col("short_level")), F.lit(0.2))
-    training = examples.select(
-        feature_vector(_features()), outcome.alias("label"), weight.alias("weight")
+    weight = F.sqrt("scale") / F.greatest(F.abs(miss), F.lit(0.1))
+    maturity = F.least(F.col("months") / max(min_months, 1), F.lit(1.0)) ** 2
+    return level + fit_ridge(
+        training_examples(summaries), _features(), miss, weight * maturity, penalty
     )
-    model = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal").fit(training)
-    return weighted_sum(_features(), model.coefficients, model.intercept)
 
 
 def forecast_consumption(
-    stock_lines: DataFrame, last_month: date, horizon: int = 3, min_months: int = 6
+    stock_lines: DataFrame,
+    last_month: date,
+    horizon: int = 3,
+    min_months: int = 6,
+    penalty: float = 100.0,
 ) -> DataFrame:
-    """A ``forecast`` for the months after ``last_month``, learned from reports up to it only."""
-    month = F.struct(
-        (month_number(F.lit(last_month)) - month_number("period_begin")).alias("age"),
-        F.col("dispensed_packs").cast("double").alias("packs"),
-    )
-    series = (
-        reported_figures(filter_reports(stock_lines, last=last_month), "dispensed_packs")
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(month)).alias("history"))
-        .where(F.size("history") >= min_months)
-    )
-    summaries = materialize(_summaries(series))
+    """A ``forecast`` for the months after ``last_month``, learned from reports up to it only.
+
+    ``penalty`` shrinks the forecast towards the series' recent level.
+    """
+    figures = reported_figures(filter_reports(stock_lines, last=last_month), "dispensed_packs")
+    summaries = materialize(summarise_months(figures, last_month, horizon))
     # A series that never dispensed anything has no scale, and greatest() then gives zero.
-    forecast = F.greatest(_learn(summaries, horizon) * F.col("scale"), F.lit(0.0))
+    forecast = F.greatest(_learn(summaries, min_months, penalty) * F.col("scale"), F.lit(0.0))
     return (
-        summaries.where(F.col("origin") == 0)
+        summaries.where(F.col("future")[0]["packs"].isNull() & (F.col("months") >= min_months))
         .withColumn("lead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .select(
             *SERIES,

@@ -1,25 +1,100 @@
-"""Shared parts of the linear models: named features in, a plain column expression out."""
+"""Linear models with a few named features: sums from Spark in, a plain column expression out.
 
-from collections.abc import Iterable, Mapping
+The penalties are fixed rather than per row. They act as priors, which decide a fit on few examples
+and fade as there are more, so the same fit serves every amount of data, none included.
+"""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from collections.abc import Mapping, Sequence
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.workspace import materialize, scratch_scope
+
+_NEWTON_STEPS = 50
+_CONVERGED = 1e-5
+
+
+def fit_ridge(
+    examples: DataFrame,
+    features: Mapping[str, Column],
+    outcome: Column,
+    weight: Column,
+    penalty: float,
+) -> Column:
+    """Weighted least squares in one pass, with all coefficients and the offset shrunk to zero."""
+    inputs = _inputs(features)
+    rows = examples.select(*inputs, outcome.alias("outcome"), weight.alias("weight"))
+    weight = F.col("weight")
+    curvature, slope, _ = _moments(rows, len(inputs), weight, weight * F.col("outcome"), F.lit(0))
+    return _weighted_sum(inputs, np.linalg.solve(curvature + penalty * np.eye(len(inputs)), slope))
+
+
+def fit_logistic(
+    examples: DataFrame, features: Mapping[str, Column], outcome: Column, penalty: float
+) -> Column:
+    """The probability of a boolean ``outcome``, by Newton's method with one pass per step.
+
+    The coefficients are shrunk to zero. The offset is held by two imagined examples of average
+    features, one with each outcome, so it stays finite even if an outcome never occurs.
+    """
+    inputs = _inputs(features)
+    columns = [F.col(f"x{number}") for number in range(len(inputs))]
+    ridge = penalty * np.diag([0, *[1] * len(features)])
+    with scratch_scope(examples.sparkSession):
+        rows = materialize(examples.select(*inputs, outcome.cast("double").alias("outcome")))
+        centre = np.array([1, *(mean or 0 for mean in rows.agg(*map(F.avg, columns[1:])).first())])
+
+        point, step, lowest = np.zeros(len(inputs)), np.zeros(len(inputs)), np.inf
+        for _ in range(_NEWTON_STEPS):
+            trial = point + step
+            curvature, slope, loss = _logistic_moments(rows, columns, trial)
+            margin = centre @ trial
+            loss += 2 * np.logaddexp(0, margin) - margin + trial @ ridge @ trial / 2
+            if loss > lowest * (1 + 1e-9):
+                step /= 2
+                continue
+            chance = 0.5 + 0.5 * np.tanh(margin / 2)
+            curvature += ridge + 2 * chance * (1 - chance) * np.outer(centre, centre)
+            slope += (1 - 2 * chance) * centre - ridge @ trial
+            point, step, lowest = trial, np.linalg.solve(curvature, slope), loss
+            if np.abs(step).max() < _CONVERGED:
+                break
+    return _sigmoid(_weighted_sum(inputs, point + step))
+
+
+def _inputs(features: Mapping[str, Column]) -> list[Column]:
+    """A constant and the features, as ``x0``, ``x1`` and so on."""
+    columns = [F.lit(1), *features.values()]
+    return [column.cast("double").alias(f"x{number}") for number, column in enumerate(columns)]
+
+
+def _sigmoid(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
+
 
-def feature_vector(features: Mapping[str, Column]) -> Column:
-    """The features as the vector column that Spark's estimators read."""
-    values = F.array(*(feature.cast("double") for feature in features.values()))
-    return array_to_vector(values).alias("features")
+def _logistic_moments(rows: DataFrame, columns: list[Column], weights: np.ndarray) -> tuple:
+    margin, chance, outcome = F.col("margin"), F.col("chance"), F.col("outcome")
+    scored = rows.withColumn("margin", _weighted_sum(columns, weights, digits=15))
+    loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - outcome * margin
+    scored = scored.withColumn("chance", _sigmoid(margin))
+    return _moments(scored, len(columns), chance * (1 - chance), outcome - chance, loss)
 
 
-def weighted_sum(features: Mapping[str, Column], weights: Iterable[float], offset: float) -> Column:
-    """A fitted linear model as an expression, so that scoring stays in generated code."""
-    pairs = zip(features.values(), weights, strict=True)
-    terms = (feature.cast("double") * _settled(weight) for feature, weight in pairs)
-    return sum(terms, F.lit(_settled(offset)))
+def _moments(rows: DataFrame, size: int, weight: Column, residual: Column, loss: Column) -> tuple:
+    """The sums of ``weight * x * x'``, of ``residual * x`` and of ``loss``."""
+    pairs = list(combinations_with_replacement(range(size), 2))
+    sums = [*(f"sum(w * x{i} * x{j})" for i, j in pairs), *(f"sum(r * x{i})" for i in range(size))]
+    terms = rows.withColumns({"w": weight, "r": residual, "loss": loss})
+    totals = np.array([total or 0.0 for total in terms.selectExpr(*sums, "sum(loss)").first()])
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = totals[: len(pairs)]
+    return matrix + np.triu(matrix, 1).T, totals[len(pairs) : -1], totals[-1]
 
 
-def _settled(weight: float) -> float:
+def _weighted_sum(inputs: Sequence[Column], weights: np.ndarray, digits: int = 6) -> Column:
     # The last digits depend on the order in which tasks finish, which no score should.
-    return float(f"{weight:.6f}")
+    pairs = zip(inputs, weights.round(digits).tolist(), strict=True)
+    return sum((column * weight for column, weight in pairs), F.lit(0.0))

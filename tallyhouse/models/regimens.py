@@ -6,28 +6,24 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.analytics.figures import own_patient_lines, reported_figures
-from tallyhouse.functions.values import or_zero, ratio, sum_total
+from tallyhouse.functions.values import sum_total
+from tallyhouse.operators.ordered import number_rows
 from tallyhouse.session import run_together, ship_with_tasks
 from tallyhouse.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# Regimens are the dimensions of dense vectors and matrices. A formulary has a few dozen.
-MAX_REGIMENS = 2000
-
-
-def regimen_catalog(lines: DataFrame) -> list[int]:
-    """The regimen ids in use, in order. Raises rather than fetch an implausibly long list."""
-    ids = lines.select("regimen_id").distinct().head(MAX_REGIMENS + 1)
-    if len(ids) > MAX_REGIMENS:
-        raise ValueError(f"more than {MAX_REGIMENS} regimens; check the element map")
-    return sorted(row.regimen_id for row in ids)
+# A task multiplies so many observations at once, and passes its sums on when it holds so many.
+_ROWS_AT_ONCE = 1024
+_CELLS_HELD = 1 << 22
 
 
 def _patients_by_regimen(lines: DataFrame, *keys: str) -> DataFrame:
@@ -41,41 +37,66 @@ def _patients_by_regimen(lines: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _cross_products(
-    regimens: Sequence[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One task's share of each drug's cross products of (patients per regimen, packs, 1)."""
-    products: dict[int, np.ndarray] = {}
+class _Products:
+    """One drug's running cross products of (1, packs, patients per regimen)."""
+
+    def __init__(self):
+        self.regimens, self.matrix = pd.Index([], dtype="int64"), np.zeros((2, 2))
+
+    def add(self, observations: pa.RecordBatch) -> None:
+        regimens, patients = (field.to_numpy() for field in observations["mix"].flatten().flatten())
+        self.regimens = self.regimens.append(pd.Index(regimens)).unique()
+        design = np.zeros((len(observations), 2 + len(self.regimens)))
+        design[:, 0], design[:, 1] = 1.0, observations["packs"]
+        rows = observations["mix"].value_parent_indices()
+        design[rows, 2 + self.regimens.get_indexer(regimens)] = patients
+        self.matrix = np.pad(self.matrix, (0, design.shape[1] - len(self.matrix)))
+        self.matrix += design.T @ design
+
+    def cells(self, drug: int) -> pa.RecordBatch:
+        """A null ``other`` stands for the packs, and a null ``regimen_id`` for the observations."""
+        rows, columns = np.nonzero(self.matrix[2:, 1:])
+        names = pa.array([None, *self.regimens], pa.int64())
+        return pa.record_batch(
+            {
+                "drug_id": np.full(len(rows) + 1, drug),
+                "regimen_id": names.take(np.append(rows + 1, 0)),
+                "other": names.take(np.append(columns, 0)),
+                "product": np.append(self.matrix[2:, 1:][rows, columns], self.matrix[0, 0]),
+            }
+        )
+
+
+def _cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's share of each drug's cross products, keyed by the regimens that it meets."""
+    held: dict[int, _Products] = {}
     for batch in batches:
-        entries = batch["mix"].flatten()
-        rows = np.repeat(np.arange(batch.num_rows), batch["mix"].value_lengths())
-        columns = np.searchsorted(regimens, entries.field("regimen_id"))
-        design = np.zeros((batch.num_rows, len(regimens) + 2))
-        design[rows, columns] = entries.field("patients")
-        design[:, -2], design[:, -1] = batch["packs"], 1.0
         drugs = batch["drug_id"].to_numpy()
         for drug in np.unique(drugs):
-            own = design[drugs == drug]
-            products[drug] = products.get(drug, 0.0) + own.T @ own
-    for drug, matrix in products.items():
-        row, column = np.nonzero(matrix)
-        cells = {"row": row, "column": column, "product": matrix[row, column]}
-        yield pa.record_batch({"drug_id": np.full(len(row), drug), **cells})
-
-
-def _solve_ridge(regimens: Sequence[int], penalty: float, cells: pd.DataFrame) -> pd.DataFrame:
-    matrix = np.zeros((len(regimens) + 2,) * 2)
-    matrix[cells["row"], cells["column"]] = cells["product"]
-    seen = np.flatnonzero(matrix.diagonal()[:-2])
+            own = np.flatnonzero(drugs == drug)
+            for rows in np.array_split(own, -(-len(own) // _ROWS_AT_ONCE)):
+                held.setdefault(drug, _Products()).add(batch.take(rows))
+            if sum(products.matrix.size for products in held.values()) > _CELLS_HELD:
+                yield from (held.pop(full).cells(full) for full in list(held))
+    yield from (products.cells(drug) for drug, products in held.items())
+
+
+def _solve_ridge(cells: pa.Table, penalty: float) -> pa.Table:
+    regimens = cells["regimen_id"].unique().drop_null().sort()
+    rows, columns = (
+        pc.index_in(cells[name], value_set=regimens).fill_null(-1)
+        for name in ("regimen_id", "other")
+    )
+    matrix = np.zeros((len(regimens) + 1,) * 2)
+    matrix[rows, columns] = cells["product"]
     # Going through the eigenvalues stays stable where regimens always occur in the same ratio.
-    spread, axes = np.linalg.eigh(matrix[np.ix_(seen, seen)])
-    coefficients = axes @ (axes.T @ matrix[seen, -2] / (np.maximum(spread, 0.0) + penalty))
-    return pd.DataFrame(
+    spread, axes = np.linalg.eigh(matrix[:-1, :-1])
+    return pa.table(
         {
-            "drug_id": cells["drug_id"].iloc[0],
-            "regimen_id": np.asarray(regimens, dtype=np.int64)[seen],
-            "observations": int(matrix[-1, -1]),
-            "coefficient": coefficients,
+            "drug_id": pa.repeat(cells["drug_id"][0], len(regimens)),
+            "regimen_id": regimens,
+            "observations": np.full(len(regimens), int(matrix[-1, -1])),
+            "coefficient": axes @ (axes.T @ matrix[:-1, -1] / (np.maximum(spread, 0.0) + penalty)),
         }
     )
 
@@ -88,47 +109,55 @@ def packs_per_patient(
     Every task reduces its observations to cross products, which Spark adds up. Solving a drug then
     takes one matrix of regimens by regimens, however many facilities report it.
     """
-    lines = own_patient_lines(patient_lines)
-    regimens = regimen_catalog(lines)
     month = ["facility_id", "period_begin"]
     return (
         reported_figures(stock_lines, "dispensed_packs")
-        .join(_patients_by_regimen(lines, *month), month)
+        .join(_patients_by_regimen(own_patient_lines(patient_lines), *month), month)
         .select("drug_id", "mix", F.col("dispensed_packs").cast("double").alias("packs"))
         .mapInArrow(
-            partial(_cross_products, regimens),
-            "drug_id bigint, row bigint, column bigint, product double",
+            _cross_products, "drug_id bigint, regimen_id bigint, other bigint, product double"
         )
-        .groupBy("drug_id", "row", "column")
+        .groupBy("drug_id", "regimen_id", "other")
         .agg(F.sum("product").alias("product"))
         .groupBy("drug_id")
-        .applyInPandas(
-            lambda cells: _solve_ridge(regimens, penalty, cells),
+        .applyInArrow(
+            lambda cells: _solve_ridge(cells, penalty),
             "drug_id bigint, regimen_id bigint, observations bigint, coefficient double",
         )
     )
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    return F.from_json(
+        F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())
+    )["vector"]
+
+
 def segment_facilities(
     patient_lines: DataFrame, segments: int = 6, seeds: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
     """Cluster facilities by each regimen's share of their patients; the best of ``seeds`` wins."""
     lines = own_patient_lines(patient_lines).where(F.col("total") > 0)
-    regimens = regimen_catalog(lines)
-    mixes = _patients_by_regimen(lines, "facility_id")
-    if not regimens:
+    sums = materialize(
+        lines.groupBy("facility_id", "regimen_id").agg(sum_total("total").alias("total"))
+    )
+    axes = materialize(number_rows(sums.select("regimen_id").distinct(), ["regimen_id"], "axis"))
+    indexed = sums.join(axes, "regimen_id").withColumn("regimen_id", F.col("axis"))
+    mixes = _patients_by_regimen(indexed, "facility_id").withColumn("mix", F.sort_array("mix"))
+    if not (dimensions := axes.count()):
         return mixes.select("facility_id", "patient_months", F.lit(0).alias("segment"))
 
-    shares = F.transform(
-        F.lit(regimens).cast("array<bigint>"),
-        lambda regimen: ratio(or_zero(F.col("mix")[regimen]), F.col("patient_months")),
-    )
-    profiles = materialize(
-        mixes.withColumn("mix", F.map_from_entries("mix")).select(
-            "facility_id", "patient_months", array_to_vector(shares).alias("features")
-        )
+    shares = F.transform("mix.patients", lambda patients: patients / F.col("patient_months"))
+    features = _sparse_vector(dimensions, F.col("mix.regimen_id"), shares).alias("features")
+    profiles = materialize(mixes.select("facility_id", "patient_months", features))
+    # The block solver, which Spark would pick for wide vectors, fails on fewer profiles than
+    # segments.
+    attempts = (
+        KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row") for seed in seeds
     )
-    attempts = (KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3) for seed in seeds)
     models = run_together(profiles.sparkSession, (partial(a.fit, profiles) for a in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).select(

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +16,11 @@ from tallyhouse.analytics.figures import (
     stock_figures,
 )
 from tallyhouse.functions.values import or_zero
-from tallyhouse.models.linear import feature_vector, weighted_sum
+from tallyhouse.models.linear import fit_logistic
 from tallyhouse.operators.reports import filter_reports
 from tallyhouse.workspace import materialize
 
 _RECENT_REPORTS = 6
-_MIN_EXAMPLES = 5
 
 
 def _stocked_months(figures: DataFrame) -> DataFrame:
@@ -64,24 +62,13 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _learn(examples: DataFrame) -> Column:
-    """The risk as an expression; the smoothed base rate if either outcome is hardly ever seen."""
-    ran_out, seen = examples.agg(F.count_if("ran_out"), F.count("*")).first()
-    if min(ran_out, seen - ran_out) < _MIN_EXAMPLES:
-        return F.lit((ran_out + 1) / (seen + 2))
-    training = examples.select(
-        feature_vector(_features()), F.col("ran_out").cast("double").alias("label")
-    )
-    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(training)
-    return 1 / (1 + F.exp(-weighted_sum(_features(), model.coefficients, model.intercept)))
-
-
-def predict_stockouts(stock_lines: DataFrame, month: date) -> DataFrame:
+def predict_stockouts(stock_lines: DataFrame, month: date, penalty: float = 0.1) -> DataFrame:
     """For each series with stock at the end of ``month``, the ``risk`` of none a month later.
 
     A logistic regression learns from all earlier pairs of months; later reports are not read.
+    ``penalty`` shrinks every risk towards the smoothed base rate.
     """
     figures = stock_figures(filter_reports(stock_lines, last=month), *LEDGER_MEASURES)
     stocked = materialize(_stocked_months(figures))
-    risk = _learn(stocked.dropna(subset="ran_out"))
+    risk = fit_logistic(stocked.dropna(subset="ran_out"), _features(), F.col("ran_out"), penalty)
     return filter_reports(stocked, month, month).select(*SERIES, "on_hand", risk.alias("risk"))

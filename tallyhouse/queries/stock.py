@@ -39,6 +39,7 @@ needs AS (
                day(last_day(period_begin)) - greatest(out_of_stock, 0), 0)), 0) AS monthly_need
     FROM figures
     WHERE period_begin BETWEEN DATE '2024-03-01' AND DATE '2024-05-01' AND dispensed_packs >= 0
+      AND coalesce(out_of_stock, 0) < day(last_day(period_begin))
     GROUP BY facility_id, drug_id
 )
 SELECT facility_id, drug_id, count AS on_hand, monthly_need, resupply AS requested,

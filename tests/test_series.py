@@ -6,8 +6,9 @@ import pytest
 
 from tallyhouse.analytics import consistency, stock
 from tallyhouse.functions.periods import shift_month
-from tallyhouse.models.forecast import forecast_consumption
+from tallyhouse.models.forecast import forecast_consumption, summarise_months, training_examples
 from tallyhouse.models.imputation import impute_consumption
+from tallyhouse.models.regimens import packs_per_patient, segment_facilities
 from tallyhouse.models.stockouts import predict_stockouts
 from tallyhouse.models.trends import consumption_trends, smoothed_consumption
 from tallyhouse.schemas import STOCK_ITEMS, Table
@@ -60,6 +61,13 @@ def test_resupply_allows_for_the_days_without_stock(spark):
     ]
 
 
+def test_packs_of_a_month_without_a_stocked_day_do_not_raise_the_need(spark):
+    lines = frame(
+        spark, LINES, series(dispensed_packs=[31, 500], out_of_stock=[0, 28], count=[0, 0])
+    )
+    assert rows_of(stock.resupply_orders(lines, month(2)), "monthly_need") == [(30,)]
+
+
 def test_exactly_five_deviations_are_not_an_outlier(spark):
     lines = frame(spark, LINES, series(dispensed_packs=[0.6, 0.7, 0.7, 0.7, 0.8, 0.2, 1.2001]))
     assert rows_of(consistency.consumption_outliers(lines), "period_begin") == [(month(7),)]
@@ -73,7 +81,7 @@ def test_a_gap_keeps_its_place_in_a_trend_but_causes_no_decay(spark):
     assert [level for _, level in levels[:3]] == pytest.approx([10, 16, 23.2])
 
 
-@pytest.mark.parametrize("copies", [1, 10], ids=["too little to learn from", "learned"])
+@pytest.mark.parametrize("copies", [1, 10], ids=["one series", "ten series"])
 def test_a_forecast_looks_past_keying_errors_and_stockouts(spark, copies):
     steady = [100, 100, 1000, 100, 0, 100, -5, *[100] * 8, None, 100]
     lines = [line for site in range(copies) for line in series(site, dispensed_packs=steady)]
@@ -85,7 +93,36 @@ def test_a_forecast_looks_past_keying_errors_and_stockouts(spark, copies):
 
 def test_without_a_single_stockout_the_risk_is_a_small_base_rate(spark):
     lines = frame(spark, LINES, series(count=[5] * 9))
-    assert rows_of(predict_stockouts(lines, month(9)), "risk") == [(0.1,)]
+    assert rows_of(predict_stockouts(lines, month(9)), "risk") == [(pytest.approx(0.1, abs=1e-5),)]
+
+
+def test_a_single_stockout_already_tells_low_stock_from_high(spark):
+    lines = series(1, count=[90, 2, 0, 90, 3], dispensed_packs=[10] * 5)
+    lines += series(2, count=[90] * 5, dispensed_packs=[10] * 5)
+    low, high = (
+        risk for *_, risk in rows_of(predict_stockouts(frame(spark, LINES, lines), month(5)))
+    )
+    assert 1 > low > 0.5 > 0.2 > high > 0
+
+
+def test_every_month_after_the_first_is_a_forecasting_target(spark):
+    packs = [*range(100, 120), None, None, None, None, *range(120, 130)]
+    figures = frame(spark, LINES, series(dispensed_packs=packs)).dropna(subset="dispensed_packs")
+    examples = training_examples(summarise_months(figures, month(34), horizon=3))
+    assert set(rows_of(examples, "packs")) == {(figure,) for figure in range(101, 130)}
+
+
+def test_the_regimen_models_take_any_number_of_regimens(spark):
+    keys = ["id % 3 AS facility_id", "DATE '2024-01-01' AS period_begin"]
+    patients = spark.range(2001).selectExpr(
+        *keys, "'F-MAPS' AS dataset", "id * 10 AS regimen_id", "1 AS total"
+    )
+    drugs = spark.range(3).selectExpr(
+        *keys, "'F-CDRR' AS dataset", "7L AS drug_id", "668 AS dispensed_packs"
+    )
+    fitted = rows_of(packs_per_patient(drugs, patients))
+    assert fitted == [(7, number * 10, 3, pytest.approx(1)) for number in range(2001)]
+    assert len(set(rows_of(segment_facilities(patients, seeds=[1]), "segment"))) == 3
 
 
 def test_a_blank_follows_the_stock_equation_unless_that_is_impossible(spark):
