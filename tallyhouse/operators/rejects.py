@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import CATEGORIES
-from tallyhouse.operators.cells import CELL_COLUMNS
+from tallyhouse.operators.cells import CELL_COLUMNS, CELL_KEY
 from tallyhouse.operators.forms import usable_rows, valid_seq
 from tallyhouse.operators.routing import REPORT_KEY
 from tallyhouse.workspace import materialize
 
 _ITEM = [*REPORT_KEY, "target_id", "summed"]
 
+# The most 64-bit words in the Bloom filter of rejected arrivals, and so the most rows broadcast.
+_FILTER_WORDS = 1 << 22
+
 _FIRST_REASON = """
     CASE WHEN period_begin IS NULL THEN 'bad_period'
          WHEN site_id IS NULL THEN 'unknown_facility'
@@ -35,6 +38,19 @@ def _contested_items(rows: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
+def _possibly_among(values: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The ``values`` whose ``seq`` passes a Bloom filter of the rejects', without any shuffle.
+
+    The filter is a table of its non-zero words. Its size is bounded however many rejects there are;
+    beyond some hundred million it only lets more values through.
+    """
+    word = F.pmod(F.xxhash64("seq"), F.lit(_FILTER_WORDS))
+    bits = F.expr("shiftleft(1L, hash(seq)) | shiftleft(1L, shiftright(hash(seq), 6))")
+    words = rejects.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return values.join(F.broadcast(words), passes).drop("word", "bits")
+
+
 def rejected_cells(rows: DataFrame, values: DataFrame) -> DataFrame:
     """The rejected cells of materialized form rows, with their text from the landed ``values``."""
     measures = [name for name in CATEGORIES if name in rows.columns]
@@ -43,12 +59,12 @@ def rejected_cells(rows: DataFrame, values: DataFrame) -> DataFrame:
     cells = [f"'{name}', {name}_seq, {name} IS NOT NULL, {name}_winner" for name in measures]
     cells.append("misfiled, misfiled_seq, false, NULL")
     one_by_one = f"stack({len(cells)}, {', '.join(cells)}) AS (category, seq, valid, winner)"
-    return (
+    rejects = materialize(
         marked.join(materialize(_contested_items(marked, measures)), _ITEM, "left")
         .selectExpr("*", one_by_one)
         .withColumn("reason", F.expr(_FIRST_REASON))
         .where("seq IS NOT NULL AND reason IS NOT NULL")
-        # Values compress so well that their file size would pass millions for a broadcast.
-        .join(values.select("seq", "value").hint("merge"), "seq")
-        .select(*CELL_COLUMNS, "reason", "period_begin")
+        .select("seq", *CELL_KEY, "reason", "period_begin")
     )
+    texts = _possibly_among(values.select("seq", "value"), rejects)
+    return rejects.join(texts, "seq").select(*CELL_COLUMNS, "reason", "period_begin")

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.operators import graphs
 from tallyhouse.operators.forms import form_rows
+from tallyhouse.operators.rejects import rejected_cells
 from tallyhouse.operators.reports import filter_reports, report_lines
 from tallyhouse.operators.routing import Lookups, resolve_facility
 from tallyhouse.plans.importing import import_tables
 from tallyhouse.queries import dashboards, load_steps, loads, responses
 from tallyhouse.queries.inputs import LAST_MONTH, Tables
+from tallyhouse.workspace import materialize
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -33,6 +36,8 @@ def nothing_is_small(configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            # As in a session that the caller has built.
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
 
@@ -72,6 +77,28 @@ def test_a_month_of_the_store_is_read_from_its_own_folders(spark, store, sample_
     assert re.search(r"PartitionFilters: \[[^\]]*period_begin#\d+ >= 2024-06-01", plan_of(month))
 
 
+def shuffled_rows(plan) -> list[int]:
+    """The rows that each exchange of an executed plan has written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    children = (plan.children().apply(number) for number in range(plan.children().size()))
+    below = [rows for child in children for rows in shuffled_rows(child)]
+    if plan.nodeName() == "Exchange":
+        return [plan.metrics().apply("shuffleRecordsWritten").value(), *below]
+    return below
+
+
+def test_only_rejected_values_are_shuffled_to_fetch_their_text(spark, sample_dir, nothing_is_small):
+    tables = Tables(spark, sample_dir)
+    values = tables["data_values"]
+    rejects = rejected_cells(materialize(form_rows(values, tables.lookups())), values)
+    count = rejects.toArrow().num_rows
+    assert count <= max(shuffled_rows(rejects._jdf.queryExecution().executedPlan())) < 1.01 * count
+    assert count < values.count() / 5
+
+
 def hot_keys(spark, name: str) -> DataFrame:
     """Rows of which a third have the key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
@@ -92,3 +119,10 @@ def test_a_hot_unit_is_split_when_sites_cannot_be_broadcast(spark, nothing_is_sm
     resolved = resolve_facility(hot_keys(spark, "org_unit"), sites)
     assert resolved.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(resolved) and "Broadcast" not in plan_of(resolved)
+
+
+def test_a_root_with_a_third_of_all_nodes_is_split_in_every_leap(spark, nothing_is_small):
+    columns = ["id AS node", "IF(id % 3 = 0, 0, id) AS top", "1L AS hops", "xxhash64(id) AS lowest"]
+    leaped = graphs._leap(materialize(spark.range(0, 60_000, 1, 8).selectExpr(*columns)), 1)
+    assert leaped.toArrow().num_rows == 60_000
+    assert plan_of(leaped).partition("Initial Plan")[0].count("skew=true") == 3
