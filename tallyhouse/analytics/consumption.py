@@ -100,5 +100,6 @@ def drug_bundles(stock_lines: DataFrame, min_percent: int = 2, max_drugs: int =
             counted = growing.groupBy(*chosen).agg(F.sum("copies").alias("baskets"))
             found = materialize(counted.where(frequent))
             bundles.append(found.select(F.array(*chosen).alias("drug_ids"), "baskets"))
-            growing = growing.join(found, chosen, "left_semi")
+            if size < max_drugs:
+                growing = materialize(growing.join(found, chosen, "left_semi"))
     return union_all(bundles).withColumn("support", ratio(F.col("baskets"), F.lit(all_baskets)))

@@ -16,6 +16,10 @@ def _supply_chains(facility: DataFrame) -> Hierarchy:
     return Hierarchy.climb(facility.selectExpr("id AS node", "parent_id AS parent"))
 
 
+def _unit_tree(org_units: DataFrame) -> Hierarchy:
+    return Hierarchy.climb(org_units.selectExpr("org_unit AS node", "parent_unit AS parent"))
+
+
 def facility_roots(facility: DataFrame) -> DataFrame:
     """Each facility's top site and depth, or the ``outcome`` that its chain breaks or loops."""
     tops = facility.selectExpr("id AS top", "parent_id AS above_top")
@@ -58,10 +62,10 @@ def subtree_consumption(stock_lines: DataFrame, facility: DataFrame) -> DataFram
 
 def org_unit_ancestors(org_units: DataFrame) -> DataFrame:
     """Every unit with each unit above it, and with itself at distance 0."""
-    hierarchy = Hierarchy.climb(org_units.selectExpr("org_unit AS node", "parent_unit AS parent"))
     levels = org_units.selectExpr("org_unit AS ancestor", "level AS ancestor_level")
     return (
-        hierarchy.ancestors()
+        _unit_tree(org_units)
+        .ancestors()
         .join(levels, "ancestor")
         .select(
             F.col("node").alias("org_unit"),
@@ -76,20 +80,19 @@ def consumption_by_area(
     stock_lines: DataFrame, facility: DataFrame, org_units: DataFrame
 ) -> DataFrame:
     """Monthly consumption per drug for every subcounty, every county and the nation."""
-    above = org_unit_ancestors(org_units).where(
-        F.col("ancestor_level").between(1, ORG_LEVELS["subcounty"])
-    )
-    areas = facility.join(above, "org_unit").selectExpr("id AS facility_id", "ancestor AS area")
-    totals = (
+    per_unit = materialize(
         reported_figures(stock_lines, "dispensed_packs")
-        .join(materialize(areas), "facility_id")
-        .groupBy("area", "drug_id", "period_begin")
+        .join(facility.selectExpr("id AS facility_id", "org_unit AS node"), "facility_id")
+        .groupBy("node", "drug_id", "period_begin")
         .agg(
             sum_total("dispensed_packs").alias("dispensed_packs"),
             F.count("*").alias("facilities"),
         )
     )
-    return org_units.selectExpr("org_unit AS area", "level", "name").join(totals, "area")
+    totals = _unit_tree(org_units).subtree_sums(per_unit, "drug_id", "period_begin")
+    areas = org_units.where(F.col("level").between(1, ORG_LEVELS["subcounty"]))
+    named = areas.selectExpr("org_unit AS area", "level", "name")
+    return named.join(totals.withColumnRenamed("node", "area"), "area")
 
 
 def supply_networks(members: DataFrame) -> DataFrame:

@@ -73,23 +73,23 @@ class Hierarchy:
             )
         return pairs
 
-    def subtree_sums(self, amounts: DataFrame, key: str) -> DataFrame:
-        """Per ``node`` and ``key``, the other columns summed over it and everything below it.
+    def subtree_sums(self, amounts: DataFrame, *keys: str) -> DataFrame:
+        """Per ``node`` and ``keys``, the other columns summed over it and everything below it.
 
         Partial sums travel up the shortcuts, so no pair of a node and an ancestor is ever listed.
         """
-        kinds = {name: kind for name, kind in amounts.dtypes if name not in ("node", key)}
+        kinds = {name: kind for name, kind in amounts.dtypes if name not in ("node", *keys)}
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in kinds.items()]
 
         # Each member of a loop lies above all nodes that lead into it, so they share one total.
         names = self.passes[-1].selectExpr("node AS top", "lowest AS loop")
         feeders = materialize(self.ends().where("endless").join(names, "top"))
         members = feeders.selectExpr("top AS node", "loop").distinct()
-        per_loop = amounts.join(feeders, "node").groupBy("loop", key).agg(*sums)
+        per_loop = amounts.join(feeders, "node").groupBy("loop", *keys).agg(*sums)
 
         totals = amounts
         for shortcuts in self.passes:
-            totals = _fan_out(totals, shortcuts, "node").groupBy("node", key).agg(*sums)
+            totals = _fan_out(totals, shortcuts, "node").groupBy("node", *keys).agg(*sums)
         outside_loops = totals.join(members, "node", "left_anti")
         return outside_loops.unionByName(members.join(per_loop, "loop").drop("loop"))
 

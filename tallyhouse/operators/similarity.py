@@ -1,8 +1,9 @@
 """Finding all texts within two edits of each other without comparing all pairs."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import deal_into_tiles
 from tallyhouse.workspace import materialize
 
 MAX_EDITS = 2
@@ -42,8 +43,11 @@ def _probe_hashes() -> Column:
     )
 
 
-def _shared_deletions(texts: DataFrame) -> DataFrame:
-    """Each text with the hashes of what up to two deletions leave of it, unless that is unique."""
+def deletion_tiles(texts: DataFrame) -> DataFrame:
+    """Lists ``low`` and ``high`` of texts of which up to two deletions leave the same.
+
+    However many texts share such a remainder, they are cut into tiles of bounded size.
+    """
     variants = _spread(texts, "text").selectExpr("*", "text AS variant", "1 AS at")
     for _ in range(MAX_EDITS):
         # The place just past the end stands for deleting nothing.
@@ -51,12 +55,17 @@ def _shared_deletions(texts: DataFrame) -> DataFrame:
         variants = variants.withColumn("at", F.explode(places)).withColumn(
             "variant", F.overlay("variant", F.lit(""), "at", 1)
         )
+    blocks = variants.select("scope", "text", F.xxhash64("scope", "variant").alias("block"))
+    tile = ["block", "tile_low", "tile_high"]
+    sides = (
+        F.collect_set(F.when(F.col("part") == F.col(f"tile_{side}"), F.col("text"))).alias(side)
+        for side in ("low", "high")
+    )
     return (
-        variants.select("scope", "text", F.xxhash64("scope", "variant").alias("block"))
-        .withColumn("shared", F.count("*").over(Window.partitionBy("block")) > 1)
-        .where("shared")
-        .drop("shared")
-        .distinct()
+        _spread(deal_into_tiles(blocks, ["block"], "text", _TILE_ROWS), *tile)
+        .groupBy(*tile, "scope")
+        .agg(*sides)
+        .where("tile_low < tile_high OR size(low) > 1")
     )
 
 
@@ -74,18 +83,19 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     probes = texts.withColumn("block", F.explode(_probe_hashes()))
     crowded = materialize(indexed.groupBy("block").count().where(F.col("count") > _CROWDED))
     in_crowds = probes.join(crowded, "block", "left_semi").select("scope", "text").distinct()
-    variants = materialize(_shared_deletions(in_crowds))
-
-    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
-        met = left.join(right.withColumnRenamed("text", "other"), ["block", "scope"])
-        return met.where(F.col("text") != F.col("other")).select(
-            "scope",
-            F.least("text", "other").alias("text_a"),
-            F.greatest("text", "other").alias("text_b"),
-        )
-
-    sparse = indexed.join(crowded, "block", "left_anti")
-    candidates = meet(sparse, probes).unionByName(meet(variants, variants))
+    dense = (
+        deletion_tiles(materialize(in_crowds))
+        .withColumn("text", F.explode("low"))
+        .select("scope", "text", F.explode("high").alias("other"))
+    )
+    sparse = indexed.join(crowded, "block", "left_anti").join(
+        probes.withColumnRenamed("text", "other"), ["block", "scope"]
+    )
+    candidates = (
+        dense.unionByName(sparse.drop("block"))
+        .where("text <> other")
+        .selectExpr("scope", "least(text, other) AS text_a", "greatest(text, other) AS text_b")
+    )
     measured = candidates.withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
     return measured.where(F.col("distance") >= 0).distinct()
 

@@ -2,6 +2,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import similarity
 from tests.building import rows_of
@@ -19,6 +20,7 @@ def edits(a: str, b: str) -> int:
 @pytest.mark.parametrize("crowded", [0, 4, 10_000], ids=["deletions", "both", "segments"])
 def test_similar_texts_are_those_that_comparing_all_pairs_finds(spark, monkeypatch, crowded):
     monkeypatch.setattr(similarity, "_CROWDED", crowded)
+    monkeypatch.setattr(similarity, "_TILE_ROWS", 10)
     dice, letters = Random(7), "abcé\U00010428"
 
     def mistyped(text: str) -> str:
@@ -40,6 +42,17 @@ def test_similar_texts_are_those_that_comparing_all_pairs_finds(spark, monkeypat
     assert rows_of(found) == expected
 
 
+def test_names_that_all_differ_in_two_characters_are_compared_by_many_tasks(spark):
+    names = spark.range(900).selectExpr(
+        "0 AS scope", "concat('clinic', lpad(conv(id, 10, 30), 2, '0')) AS text"
+    )
+    tiles = similarity.deletion_tiles(names).select(
+        F.spark_partition_id().alias("task"), F.expr("size(low) * size(high) AS pairs")
+    )
+    per_task = [pairs for _, pairs in rows_of(tiles.groupBy("task").sum("pairs"))]
+    assert sum(per_task) > 900 * 899 / 2 and max(per_task) < sum(per_task) / 3
+
+
 def test_members_are_paired_once_however_a_key_is_tiled(spark, monkeypatch):
     monkeypatch.setattr(similarity, "_TILE_ROWS", 3)
     members = list(enumerate("aababaaabacaaabbdd"))
