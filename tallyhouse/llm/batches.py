@@ -51,7 +51,7 @@ def add_columns(
     schema: str,
     size: int = CHUNK_SIZE,
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` makes from one chunk of ``source`` at a time.
+    """Add the columns of ``schema``, which ``compute`` makes from each chunk of ``source``.
 
     Only ``source`` travels to Python. Columns of the same names are replaced.
     """

@@ -34,9 +34,10 @@ class Search:
     overlap by that much, so a quoted piece lies whole in one of them. A piece is retrieved if a
     passage reaches ``threshold`` times the BM25 score that the piece gets for its own words.
 
-    The overlap of a question or an answer is the share of its words that the text around the passage
-    has in runs of ``run_words``. An item has leaked if both reach ``min_overlap``, or if one does
-    with at least ``telling_words`` words. One index holds about ``index_words`` words of items.
+    The overlap of a question or an answer is the share of its words that the text around the
+    passage has in runs of ``run_words``. An item has leaked if both reach ``min_overlap``, or if
+    one does with at least ``telling_words`` words. One index holds about ``index_words`` words of
+    items.
     """
 
     piece_words: int = 32
@@ -53,7 +54,7 @@ class Search:
 
 
 class ItemIndex:
-    """Items, each with its ``item_id``, its ``question`` and ``answer`` words and its ``postings``."""
+    """Items with their ``item_id``, ``question`` and ``answer`` words, and ``postings``."""
 
     def __init__(self, items: pa.Table, search: Search):
         self._search, self._items = search, items.drop_columns("postings").combine_chunks()
@@ -163,18 +164,16 @@ def find_leaks(
     once, equal items with different ids are all reported, and a null id is reported as null. Every
     row is kept, repeated or not, and a column named ``leaks`` is replaced.
     """
-    leak = (
-        f"item_id: {items.select(item_id).dtypes[0][1]}, score: double, question_overlap: double, "
-        "answer_overlap: double, start: long, end: long"
-    )
-    rows = docs.select(
-        F.struct(*columns_except(docs, ["leaks"])).alias("row"),
-        F.array().cast(f"array<struct<{leak}>>").alias("leaks"),
+    leaks = (
+        f"array<struct<item_id: {items.select(item_id).dtypes[0][1]}, score: double, "
+        "question_overlap: double, answer_overlap: double, start: long, end: long>>"
     )
+    own = F.struct(*columns_except(docs, ["leaks"]))
+    rows = docs.select(own.alias("row"), F.array().cast(leaks).alias("leaks"))
     for number, index in enumerate(_indexes(_item_words(items, item_id, question, answer), search)):
         # A worker holds one index at a time, so a benchmark beyond that takes further passes.
         rows = materialize(rows) if number else rows
-        rows = add_columns(rows, utf8(F.col("row")[text]), index.leaks, f"more array<struct<{leak}>>")
+        rows = add_columns(rows, utf8(F.col("row")[text]), index.leaks, f"more {leaks}")
         rows = rows.select("row", F.concat("leaks", "more").alias("leaks"))
     return rows.select("row.*", F.sort_array("leaks").alias("leaks"))
 
@@ -202,7 +201,8 @@ def _item_words(items: DataFrame, item_id: str, question: str, answer: str | Non
             F.slice("question", asked + 1, F.size("question")).alias("answer"),
         )
     distinct = parts.withColumn("length", F.size("question") + F.size("answer")).distinct()
-    return materialize(distinct.where("length > 0").withColumn("item", F.monotonically_increasing_id()))
+    numbered = distinct.where("length > 0").withColumn("item", F.monotonically_increasing_id())
+    return materialize(numbered)
 
 
 def _indexes(items: DataFrame, search: Search) -> Iterator[ItemIndex]:

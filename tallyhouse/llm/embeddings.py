@@ -2,8 +2,9 @@
 
 Close vectors rank a set of reference points, the pivots, in nearly the same order. A vector's
 signature is the start of its ranking. It is posted to the lists of its very nearest pivots, vectors
-that meet in a list and share enough of their signatures are candidates, and the exact cosine decides
-(Amato and Savino, "Approximate similarity search in metric spaces using inverted files", 2008).
+that meet in a list and share enough of their signatures are candidates, and the exact cosine
+decides (Amato and Savino, "Approximate similarity search in metric spaces using inverted files",
+2008).
 """
 
 import math
@@ -57,10 +58,10 @@ def near_duplicate_vectors(
 
     Rows are linked if the index finds them and their cosine, in double precision, is at least
     ``threshold``. Equal vectors are always found. With ``within``, only rows with the same non-null
-    value in that column are compared. Vectors of different lengths are never linked, nor is one that
-    is null, empty, zero or has a null or non-finite component. Repeated rows link to each other and
-    each get a row. A null key joins its group but never names it. Other columns are ignored, and an
-    empty table gives no rows.
+    value in that column are compared. Vectors of different lengths are never linked, nor is one
+    that is null, empty, zero or has a null or non-finite component. Repeated rows link to each
+    other and each get a row. A null key joins its group but never names it. Other columns are
+    ignored, and an empty table gives no rows.
     """
     values = F.col(vector).cast("array<double>")
     largest = F.greatest(F.array_max(values), -F.array_min(values))
@@ -97,7 +98,7 @@ def near_duplicate_vectors(
 
 
 def _search(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Partial counts of each linked ``node``'s ``links``, each with a ``root`` that it can reach."""
+    """Partial counts of each linked ``node``'s ``links``, with a ``root`` that it can reach."""
     sign = partial(_signatures, pivots=_choose_pivots(nodes, threshold, index), index=index)
     signed = materialize(
         add_columns(nodes.drop("content"), F.col("vector"), sign, "signature array<int>")
@@ -168,7 +169,8 @@ def _compare_tiles(
             if not pairs.any():
                 continue
             left, right = pairs.any(axis=1), pairs.any(axis=0)
-            pairs, left, right = pairs[left][:, right], own.start + low[left], own.start + high[right]
+            pairs = pairs[left][:, right]
+            left, right = own.start + low[left], own.start + high[right]
             pairs &= _unit_rows(vectors.take(left)) @ _unit_rows(vectors.take(right)).T >= threshold
             links[left] += pairs @ copies[right]
             links[right] += copies[left] @ pairs

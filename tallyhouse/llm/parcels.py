@@ -1,7 +1,7 @@
 """Shuffling many tiny rows as a few compressed blocks of columns.
 
-A Spark row costs some forty bytes in a shuffle, several times the word that it would carry. A parcel
-is one Spark row that holds all the rows which a task has for one ``address``.
+A Spark row costs some forty bytes in a shuffle, several times the word that it would carry. A
+parcel is one Spark row that holds all the rows which a task has for one ``address``.
 """
 
 from collections.abc import Iterable, Iterator
@@ -55,10 +55,11 @@ class Kind:
                 values = columns[name][rows]
                 values = np.diff(values, prepend=0) if kind == RISING else values
             planes.extend(values.astype(_STORED_AS[kind]).view(np.uint8).reshape(len(rows), -1).T)
-        # The first bytes of all numbers make a block, then the second, each with its own statistics.
+        # The numbers' first bytes make a block, then their second, each with its own statistics.
         stream, body = compressor.compressobj(), []
         for block in (np.array(sizes, "<i8"), *planes, *spellings):
-            body += stream.compress(block.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            body.append(stream.compress(block.tobytes()))
+            body.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         return b"".join([*body, stream.flush()])
 
     def among(self, parcels: pa.Table) -> pa.Table:

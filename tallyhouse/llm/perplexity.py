@@ -1,7 +1,7 @@
 """Scoring texts with a trained Pitman-Yor model.
 
-The model grows with its corpus, so the texts' word pairs go to it. Each cell asks the hubs about the
-words that it was sent, works out the pairs' probabilities, and passes on one sum per document.
+The model grows with its corpus, so the texts' word pairs go to it. Each cell asks the hubs about
+the words that it was sent, works out the pairs' probabilities, and passes on one sum per document.
 """
 
 from collections.abc import Iterator
@@ -51,7 +51,7 @@ _DOCS_AT_ONCE = 1 << 19
 class _Desks:
     """Where pairs are scored: cell ``c`` has the desks from ``firsts[c]`` up to ``firsts[c + 1]``.
 
-    A cell with frequent pairs gets several, each with a copy of its counts and a share of the texts.
+    A cell with frequent pairs gets several, each with a copy of its counts and some of the texts.
     """
 
     grid: Grid
@@ -59,7 +59,8 @@ class _Desks:
 
     def of(self, uses: SimpleNamespace) -> np.ndarray:
         cells = self.grid.cells(uses)
-        return self.firsts[cells] + _spread(uses.doc) % (self.firsts[cells + 1] - self.firsts[cells])
+        first, beyond = self.firsts[cells], self.firsts[cells + 1]
+        return first + _spread(uses.doc) % (beyond - first)
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,8 @@ class _Scorer:
 
     @property
     def answers(self) -> Kind:
-        return Kind("answers", word=WORD, count=INTEGER, **dict.fromkeys(self.seating_columns, INTEGER))
+        seating = dict.fromkeys(self.seating_columns, INTEGER)
+        return Kind("answers", word=WORD, count=INTEGER, **seating)
 
 
 def score_texts(
@@ -85,17 +87,19 @@ def score_texts(
 ) -> DataFrame:
     """One row per whole-numbered ``key``, for texts that are cut into tokens as in training.
 
-    ``score`` is the log10 probability of the whole text, each token's probability being the mean over
-    the sampled seatings, and ``perplexity`` is ``10 ** (-score / n_tokens)``. ``n_known`` counts the
-    tokens seen in training. ``base_score``, for comparison, is the log10 probability by word counts
-    alone, with a half added to each and to one unknown word.
+    ``score`` is the log10 probability of the whole text, each token's probability being the mean
+    over the sampled seatings, and ``perplexity`` is ``10 ** (-score / n_tokens)``. ``n_known``
+    counts the tokens seen in training. ``base_score``, for comparison, is the log10 probability by
+    word counts alone, with a half added to each and to one unknown word.
 
     A null text is empty and has only its end token. Rows with equal keys, null included, are parts
     of one document and are added up. Other columns are ignored, and an empty table gives no rows.
     """
     doc = F.coalesce(F.col(key).cast("long"), F.lit(_NULL_KEY))
     texts = docs.select(doc.alias("doc"), utf8(text).alias("text"))
-    scorer = _Scorer(model.priors, model.grid, model.root_customers[:, None], model.root_tables[:, None])
+    scorer = _Scorer(
+        model.priors, model.grid, model.root_customers[:, None], model.root_tables[:, None]
+    )
     desks, counts = _open_desks(model, count_bytes(texts))
 
     uses = deal_pairs(texts, _USES, desks.of, desks.firsts[-1])
@@ -146,7 +150,9 @@ def _ask(desk: int, parcels: Iterator[pa.Table], grid: Grid) -> Iterator[pa.Tabl
     words = pa.chunked_array([_USES.unpack(handful).word.dictionary for handful in parcels])
     # In alphabetical order, words compress better.
     distinct = words.unique().sort()
-    yield _QUESTIONS.pack(grid.hubs(distinct), word=coded(distinct), desk=np.full(len(distinct), desk))
+    yield _QUESTIONS.pack(
+        grid.hubs(distinct), word=coded(distinct), desk=np.full(len(distinct), desk)
+    )
 
 
 def _answer(_hub: int, parcels: Iterator[pa.Table], scorer: _Scorer) -> Iterator[pa.Table]:
@@ -177,7 +183,7 @@ class _Desk:
         priors, answers = scorer.priors, scorer.answers.unpack(parcels)
         self._priors, self._words = priors, answers.word.dictionary_decode()
         self._counts = np.append(answers.count, 0)
-        seating = np.pad([getattr(answers, name) for name in scorer.seating_columns], [(0, 0), (0, 1)])
+        seating = np.array([np.append(vars(answers)[name], 0) for name in scorer.seating_columns])
         self._hosted, served, tables = np.split(seating, len(_SEATING))
         self._in_root = priors.root.predict(
             served, tables, scorer.root_customers, scorer.root_tables, priors.uniform
@@ -201,18 +207,18 @@ class _Desk:
         """What one occurrence of each pair adds to the sums of its document."""
         context, word = self._places(uses)
         pair = self._pair_places[self._pairs.get_indexer((context << 32) | word)]
-        customers, all_customers = self._pair_counts[pair], self._counts[context]
-        priors, samples = self._priors, zip(self._pair_tables, self._hosted, self._in_root, strict=True)
-        probability = sum(
-            priors.contexts.predict(customers, tables[pair], all_customers, hosted[context], root[word])
-            for tables, hosted, root in samples
-        ) / len(self._hosted)
+        customers, guests = self._pair_counts[pair], self._counts[context]
+        priors, sampled = self._priors, (self._pair_tables, self._hosted, self._in_root)
+        predictions = [
+            priors.contexts.predict(customers, own[pair], guests, hosted[context], root[word])
+            for own, hosted, root in zip(*sampled, strict=True)
+        ]
         by_count = (self._counts + 0.5) / (priors.tokens + 0.5 * (priors.words + 1))
         return {
             "n_tokens": 1,
             "n_known": word >= 0,
             "base_score": np.rint(np.log10(by_count) / _UNIT)[word],
-            "score": np.rint(np.log10(probability) / _UNIT),
+            "score": np.rint(np.log10(np.mean(predictions, axis=0)) / _UNIT),
         }
 
 
@@ -239,7 +245,9 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = None
     for handful in handfuls(batches):
         more = vars(_SCORES.unpack(handful))
-        held = _per_doc(**({name: np.append(held[name], more[name]) for name in more} if held else more))
+        if held:
+            more = {name: np.append(held[name], values) for name, values in more.items()}
+        held = _per_doc(**more)
         if len(held["doc"]) > _DOCS_AT_ONCE:
             yield pa.record_batch(held)
             held = None

@@ -106,7 +106,8 @@ class DoubleArrayTrie:
         nodes, ends = np.zeros(len(starts), np.int64), starts
         while len(starts):
             children = self.base.take(nodes) + data.take(ends)
-            inside, ids, ends = self.check.take(children) == nodes, self.ids.take(children), ends + 1
+            inside = self.check.take(children) == nodes
+            ids, ends = self.ids.take(children), ends + 1
             whole = np.flatnonzero(inside & (ids >= 0))
             found.append(np.stack([starts.take(whole), ends.take(whole), ids.take(whole)]))
             going = np.flatnonzero(inside & (ends < limits))
@@ -117,12 +118,14 @@ class DoubleArrayTrie:
 class Tokenizer:
     """Encodes and decodes chunks of texts.
 
-    The trie holds pieces with spaces in place of their markers. A marker that a text itself contains
-    therefore matches no piece, is spelled in bytes and comes back unchanged.
+    The trie holds pieces with spaces in place of their markers. A marker that a text itself
+    contains therefore matches no piece, is spelled in bytes and comes back unchanged.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        ids = {piece.replace(MARKER, " ").encode(): i for piece, (i, _) in vocabulary.pieces.items()}
+        ids = {
+            piece.replace(MARKER, " ").encode(): i for piece, (i, _) in vocabulary.pieces.items()
+        }
         self._trie = DoubleArrayTrie(ids)
         self._byte_ids = np.array(vocabulary.byte_ids, np.int32)
         texts = {i: piece for piece, i in ids.items()} | dict.fromkeys(vocabulary.control_ids, b"")
@@ -170,7 +173,8 @@ class Tokenizer:
         place = starts - bounds.take(word.take(starts))
         order = np.argsort(place.astype(np.min_scalar_type(place.max(initial=0))), kind="stable")
         starts, ends, ids = starts.take(order), ends.take(order), ids.take(order)
-        steps, scores = [*run_starts(place.take(order)).tolist(), len(order)], self._scores.take(ids)
+        steps = [*run_starts(place.take(order)).tolist(), len(order)]
+        scores = self._scores.take(ids)
         best, arrival = np.full(len(data) + 1, -np.inf), np.zeros(len(data) + 1, np.int64)
         for low, high in zip(steps, steps[1:], strict=False):
             offered = scores[low:high] + (best.take(starts[low:high]) if low else 0)
@@ -212,10 +216,9 @@ class Tokenizer:
         ids = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown)
         data, offsets = bytes_of(self._texts.take(ids))
         joined = binary_array(data, offsets[offsets_of(lists.value_lengths().fill_null(0))])
-        pairs = zip(joined.to_pylist(), lists.is_null().to_pylist(), strict=True)
-        return [
-            [None if null else raw.removeprefix(b" ").decode(errors="replace") for raw, null in pairs]
-        ]
+        texts = [raw.removeprefix(b" ").decode(errors="replace") for raw in joined.to_pylist()]
+        nulls = lists.is_null().to_pylist()
+        return [[None if null else text for text, null in zip(texts, nulls, strict=True)]]
 
 
 def _begins_character(values: np.ndarray) -> np.ndarray:
@@ -227,8 +230,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFra
 
     A space is put before the text, and nothing else is normalised. A character that no piece covers
     is spelled in byte ids. Of equally good encodings, that with the longest last piece wins. An
-    empty text has no ids and a null text has null, both with score 0. Every row is kept, repeated or
-    not, and columns with the three names are replaced.
+    empty text has no ids and a null text has null, both with score 0. Every row is kept, repeated
+    or not, and columns with the three names are replaced.
     """
     schema = "ids array<int>, log_score double, n_byte_ids long"
     return add_columns(docs, utf8(text), tokenizer.encode, schema, _CHUNK_BYTES)
@@ -238,7 +241,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame
     """Add ``decoded``, the text of ``ids``. For the ids from ``encode`` it is the original text.
 
     Markers become spaces, of which a leading one is dropped. Control ids give nothing, null and
-    unknown ids give ``UNKNOWN_TEXT``, and byte ids that are not valid UTF-8 give U+FFFD. A null list
-    gives null. Every row is kept, and a column named ``decoded`` is replaced.
+    unknown ids give ``UNKNOWN_TEXT``, and byte ids that are not valid UTF-8 give U+FFFD. A null
+    list gives null. Every row is kept, and a column named ``decoded`` is replaced.
     """
     return add_columns(rows, F.col(ids), tokenizer.decode, "decoded string")

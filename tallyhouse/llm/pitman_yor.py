@@ -6,8 +6,8 @@ vocabulary and one unknown word (Teh, "A hierarchical Bayesian language model ba
 processes", 2006).
 
 A Gibbs sweep has two halves. The cells of a ``Grid`` reseat their pairs and tell the hubs how many
-tables each word has. The hubs reseat the root restaurant and answer with a new openness and mass for
-each word. Only three sums pass through the Spark driver. A pair that occurs once always has one
+tables each word has. The hubs reseat the root restaurant and answer with a new openness and mass
+for each word. Only three sums pass through the Spark driver. A pair that occurs once always has one
 table, so it is counted at the start and takes no part in the sweeps.
 """
 
@@ -49,7 +49,7 @@ _DROP_SPENT_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @dataclass(frozen=True)
 class Priors:
-    """The restaurants of both levels, and the corpus's numbers of ``tokens`` and distinct ``words``."""
+    """The restaurants of both levels, and the numbers of ``tokens`` and distinct ``words``."""
 
     contexts: Restaurants
     root: Restaurants
@@ -65,8 +65,8 @@ class Priors:
 class LanguageModel:
     """Parcels for the ``cells`` and ``hubs`` of a grid, with the counts and the sampled seatings.
 
-    ``root_customers`` and ``root_tables`` hold the root's totals in each sample. ``cell_tokens`` has
-    the number of training ``tokens`` at each cell's ``address``.
+    ``root_customers`` and ``root_tables`` hold the root's totals in each sample. ``cell_tokens``
+    has the number of training ``tokens`` at each cell's ``address``.
     """
 
     priors: Priors

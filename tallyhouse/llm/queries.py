@@ -44,7 +44,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter is held out, to measure the accuracy on."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
     model = language.train_identifier(docs.where("NOT held_out"))
-    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    identified = language.identify_languages(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
@@ -80,8 +81,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, make the archives seekable, and list what is read back from them."""
-    folder = temporary_folder(spark)
-    written = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/whole", _FETCHED_AT)
+    pages, folder = read_table(spark, data_dir, "pages"), temporary_folder(spark)
+    written = warc.write_archives(pages, f"{folder}/whole", _FETCHED_AT)
     seekable = warc.normalise_archives(written, f"{folder}/seekable")
     if damaged := seekable.where("error IS NOT NULL").first():
         raise OSError(f"{damaged.source}: {damaged.error}")
@@ -116,7 +117,9 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
     tokenizer = settings.load_tokenizer(model_file)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -133,6 +136,6 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str | None
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is ``toxic``, and the probability of each category."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = toxicity.classify(docs, settings.train_toxicity(docs, read_table(spark, data_dir, "labels")))
-    toxic = F.col("p_toxic") > settings.MAX_TOXICITY
-    return scored.select("doc_id", toxic.alias("toxic"), "p_toxic", "p_low_quality")
+    chain = settings.train_toxicity(docs, read_table(spark, data_dir, "labels"))
+    toxic = (F.col("p_toxic") > settings.MAX_TOXICITY).alias("toxic")
+    return toxicity.classify(docs, chain).select("doc_id", toxic, "p_toxic", "p_low_quality")

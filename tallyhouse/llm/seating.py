@@ -1,8 +1,8 @@
 """The conditional distributions of a Gibbs sampler for Pitman-Yor restaurants.
 
-Predictions depend on a seating only through each dish's number of tables, so the sampler draws those
-numbers with the arrangement of customers summed out. A restaurant with ``T`` tables, whose dishes
-have ``c`` customers at ``t`` tables and probability ``p`` in the parent, has the weight
+Predictions depend on a seating only through each dish's number of tables, so the sampler draws
+those numbers with the arrangement of customers summed out. A restaurant with ``T`` tables, whose
+dishes have ``c`` customers at ``t`` tables and probability ``p`` in the parent, has the weight
 
     d**T * Gamma(strength / d + T) * product of S(c, t) * p**t
 
@@ -87,7 +87,9 @@ class Restaurants:
         further = np.clip(expected + (term - 1) * sharpness / (1 + sharpness), 0, customers - 1)
 
         variance = np.maximum(expected - customers / spread, 0)
-        trials = np.rint(further**2 / np.maximum(further - variance, 1e-6 * further + 1e-30)).clip(1)
+        # A variance as large as the mean is the Poisson limit, of very many unlikely trials.
+        narrowing = np.maximum(further - variance, 1e-6 * further + 1e-30)
+        trials = np.maximum(np.rint(further**2 / narrowing), 1)
         drawn = random.binomial(trials.astype(np.int64), np.minimum(further / trials, 1))
         return np.minimum(1 + drawn, customers)
 
@@ -97,7 +99,8 @@ def log_stirling(discount: float, most: int) -> np.ndarray:
     table = np.full((most + 1, most + 1), -np.inf)
     table[0, 0] = table[1, 1] = 0
     for seated in range(1, most):
-        joining = table[1 : seated + 1, seated] + np.log(seated - discount * np.arange(1, seated + 1))
-        table[1 : seated + 1, seated + 1] = np.logaddexp(table[:seated, seated], joining)
+        tables = np.arange(1, seated + 1)
+        joining = table[tables, seated] + np.log(seated - discount * tables)
+        table[tables, seated + 1] = np.logaddexp(table[tables - 1, seated], joining)
         table[seated + 1, seated + 1] = 0
     return table

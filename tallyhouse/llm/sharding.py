@@ -96,7 +96,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
         shard, slot = shuffle.place(row_numbers.to_numpy())
         return pa.StructArray.from_arrays([shard.astype(np.int32), slot], ["shard", "slot"])
 
-    return numbered.withColumn("place", place("row_number")).select("row.*", "row_number", "place.*")
+    placed = numbered.withColumn("place", place("row_number"))
+    return placed.select("row.*", "row_number", "place.*")
 
 
 def _number(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -1,8 +1,8 @@
 """Near-duplicate texts by SimHash fingerprints and pigeonhole blocks.
 
-If two fingerprints differ in at most ``k`` bits and are cut into ``k + r`` blocks, then ``r`` of the
-blocks are equal. Joining on every choice of ``r`` blocks therefore finds every close pair (Manku,
-Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007).
+If two fingerprints differ in at most ``k`` bits and are cut into ``k + r`` blocks, then ``r`` of
+the blocks are equal. Joining on every choice of ``r`` blocks therefore finds every close pair
+(Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007).
 """
 
 from collections.abc import Iterator
@@ -83,7 +83,7 @@ def block_masks(max_distance: int, count: int) -> list[int]:
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Edges ``a``-``b`` that connect the same values of ``fingerprint`` as all close pairs would."""
+    """Edges ``a``-``b`` that connect the values of ``fingerprint`` as all close pairs would."""
     distinct = materialize(prints.select("fingerprint").distinct())
     masks = block_masks(max_distance, distinct.count())
     blocks = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))

@@ -1,7 +1,7 @@
 """The steps from raw documents to token ids, each a function of ``(spark, docs, data_dir)``.
 
-A filtering stage returns the rows that it keeps with all their columns unchanged, whatever those are
-named. Models learn from the stage's own input. An empty input gives an empty result.
+A filtering stage returns the rows that it keeps with all their columns unchanged, whatever those
+are named. Models learn from the stage's own input. An empty input gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +30,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the texts that are recognised as one of the languages that ``lang`` names anywhere.
 
-    Texts that are null or have no letter go. A row's own ``lang`` plays no part in its fate, and may
-    be null. If no row names a language there is nothing to judge by, and all texts with a letter
-    stay. Repeated rows share one fate.
+    Texts that are null or have no letter go. A row's own ``lang`` plays no part in its fate, and
+    may be null. If no row names a language there is nothing to judge by, and all texts with a
+    letter stay. Repeated rows share one fate.
     """
     model = language.train_identifier(docs)
     if not model.languages:
@@ -61,7 +61,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each text's ``ids`` and ``n_tokens``, and ``round_trip``: whether the ids decode to it.
 
-    Every row is kept. A null text has null ids and no tokens. Columns with those names are replaced.
+    Every row is kept. A null text has null ids and no tokens. Columns so named are replaced.
     """
     tokenizer = settings.load_tokenizer()
     rows = _boxed(docs.drop("ids", "n_tokens", "round_trip"))

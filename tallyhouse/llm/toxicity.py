@@ -29,7 +29,7 @@ _STEMS = (4, 6)
 _CUE_ODDS = 4.0
 _CUE_EXAMPLES = 2
 
-# An earlier category's probability is scaled like a strong cue, so that the ridge treats both alike.
+# An earlier category's probability is scaled like a strong cue, so the ridge treats both alike.
 _CHAIN_SCALE = 10.0
 
 

@@ -59,10 +59,13 @@ def hashed_grams(host: Column, path: Column, buckets: int) -> Column:
     """The distinct buckets of all character n-grams of host and path, hashed apart."""
 
     def of(field: str, value: Column) -> Column:
+        def bucket(gram: Column) -> Column:
+            return F.pmod(F.hash(F.lit(field), gram), buckets)
+
         marked = F.concat(F.lit("^"), F.lower(value), F.lit("$"))
         # Looking ahead finds overlapping n-grams in one pass; ``substring`` would rescan each time.
         grams = (F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}})).")) for n in _GRAM_LENGTHS)
-        return F.transform(F.concat(*grams), lambda gram: F.pmod(F.hash(F.lit(field), gram), buckets))
+        return F.transform(F.concat(*grams), bucket)
 
     return F.array_distinct(F.concat(of("host", host), of("path", path)))
 
@@ -82,8 +85,8 @@ def train_url_model(
     """
     host, path = host_and_path(F.col(url).cast("string"))
     target = F.col(label).cast("boolean").cast("double")
-    parsed = labelled.select(host.alias("host"), path.alias("path"), target.alias("target")).dropna()
-    counted = parsed.groupBy("host", "path", "target").count()
+    parsed = labelled.select(host.alias("host"), path.alias("path"), target.alias("target"))
+    counted = parsed.dropna().groupBy("host", "path", "target").count()
     features = hashed_grams(F.col("host"), F.col("path"), buckets)
     with scratch_scope(labelled.sparkSession):
         examples = materialize(counted.select(features.alias("features"), "target", "count"))
@@ -106,7 +109,8 @@ def _gradient(examples: DataFrame, model: UrlModel) -> DataFrame:
     margin, target = F.col("margin"), F.col("target")
     loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - target * margin
     error = _sigmoid(margin) - target
-    slopes = F.transform("features", lambda bucket: term(bucket, error / F.sqrt(F.size("features"))))
+    slope = error / F.sqrt(F.size("features"))
+    slopes = F.transform("features", lambda bucket: term(bucket, slope))
     others = F.array(term(F.lit(len(model.weights) - 1), error), term(F.lit(_LOSS), loss))
     return (
         examples.withColumn("margin", model.margin(F.col("features")))
@@ -131,7 +135,8 @@ def longest_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     fitting = []
     for rule in sorted(rules, key=lambda rule: (-len(rule), rules[rule] != BLOCK, rule)):
         domain, slash, rest = rule.partition("/")
-        fits = F.concat(F.lit("."), host).endswith(f".{domain.lower()}") & path.startswith(slash + rest)
+        in_domain = F.concat(F.lit("."), host).endswith(f".{domain.lower()}")
+        fits = in_domain & path.startswith(slash + rest)
         outcome = F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("verdict"))
         fitting.append(F.when(fits, outcome))
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
@@ -144,20 +149,20 @@ def judge_urls(
     threshold: float = 0.5,
     url: str = "url",
 ) -> DataFrame:
-    """Add ``host``, ``path``, the deciding ``rule`` if any, ``verdict`` and the model's ``p_block``.
+    """Add ``host``, ``path``, any deciding ``rule``, ``verdict`` and the model's ``p_block``.
 
-    Without a rule, a URL is blocked if its probability is above ``threshold``. A URL that is null or
-    has no ``://`` has an empty host and path, and gets the probability of the intercept alone. URLs
-    of any length are read whole. Every row is kept, repeated or not, and columns with the five names
-    are replaced.
+    Without a rule, a URL is blocked if its probability is above ``threshold``. A URL that is null
+    or has no ``://`` has an empty host and path, and gets the probability of the intercept alone.
+    URLs of any length are read whole. Every row is kept, repeated or not, and columns with the five
+    names are replaced.
     """
     own = columns_except(pages, ["host", "path", "rule", "verdict", "p_block"])
     host, path = host_and_path(F.col(url).cast("string"))
     parsed = pages.select(F.struct(*own).alias("row"), host.alias("host"), path.alias("path"))
 
     host, path = F.col("host"), F.col("path")
-    margin = model.margin(hashed_grams(host, path, len(model.weights) - 1))
-    scored = parsed.withColumns({"fit": longest_rule(host, path, rules), "p_block": _sigmoid(margin)})
+    chance = _sigmoid(model.margin(hashed_grams(host, path, len(model.weights) - 1)))
+    scored = parsed.withColumns({"fit": longest_rule(host, path, rules), "p_block": chance})
     learned = F.when(F.col("p_block") > threshold, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("fit.verdict", learned).alias("verdict")
     return scored.select("row.*", "host", "path", "fit.rule", verdict, "p_block")

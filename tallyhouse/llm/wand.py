@@ -44,7 +44,7 @@ class BlockMaxIndex:
         self._list_bounds = np.maximum.reduceat(self._impacts, self._heads)[term]
         self._list_bounds[self._entries == self._end] = 0
 
-        shifts = np.maximum(np.log2(self._end / lengths / 2), _SMALLEST_BLOCK_SHIFT).astype(np.int64)
+        shifts = np.log2(self._end / lengths / 2).clip(_SMALLEST_BLOCK_SHIFT).astype(np.int64)
         blocks = offsets_of((self._end >> shifts) + 1)
         self._shifts, self._first_blocks = shifts[term], blocks[term]
         block = self._first_blocks + (self._entries >> self._shifts)
@@ -93,7 +93,8 @@ class BlockMaxIndex:
         skipped_to = np.minimum(np.minimum.reduceat((blocks + 1) << shifts, firsts), next_list)
 
         targets = np.repeat(np.where(possible, pivots, skipped_to), counts)
-        positions = np.maximum(positions, self._block_heads.take(first_blocks + (targets >> shifts)))
+        heads = self._block_heads.take(first_blocks + (targets >> shifts))
+        positions = np.maximum(positions, heads)
         behind = np.flatnonzero(self._entries.take(positions) < targets)
         while len(behind):
             positions[behind] += 1

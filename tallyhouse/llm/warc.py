@@ -70,9 +70,9 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest key is a
     response and the others are revisits of it. An archive is closed after ``archive_bytes`` of
-    records. A null html is an empty payload and a null url an empty target. A null key counts as the
-    smallest and is left out of its record. Repeated rows each get a record, all of the same type.
-    Other columns are ignored, and an empty table gives no archive.
+    records. A null html is an empty payload and a null url an empty target. A null key counts as
+    the smallest and is left out of its record. Repeated rows each get a record, all of the same
+    type. Other columns are ignored, and an empty table gives no archive.
     """
     payload = F.coalesce(utf8(html), F.lit(b""))
     rows = pages.select(
@@ -167,12 +167,14 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 1) -> Data
 
     Returns per ``source`` the new ``archive``, its ``index``, its number of ``records`` and an
     ``error``. Records keep their bytes, and the source may have any number of members. Where one is
-    cut off or damaged, the whole records before that point are kept and ``error`` says what is wrong.
-    Null paths are ignored and repeated ones are rewritten once.
+    cut off or damaged, the whole records before that point are kept and ``error`` says what is
+    wrong. Null paths are ignored and repeated ones are rewritten once.
     """
     sources = materialize(archives.select("archive").dropna().distinct())
     folder = Files(archives.sparkSession, folder).qualified(folder)
-    schema = StructType.fromDDL("source string, archive string, index string, records long, error string")
+    schema = StructType.fromDDL(
+        "source string, archive string, index string, records long, error string"
+    )
     arrow_schema = to_arrow_schema(schema)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,7 +279,9 @@ def read_records(index: DataFrame, split_bytes: int = 1 << 24) -> DataFrame:
     return dealt.sortWithinPartitions("archive", "offset").mapInArrow(read, schema)
 
 
-def _read_partition(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _read_partition(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     entries = chain.from_iterable(batch.to_pylist() for batch in batches)
     records, held = [], 0
     for archive, wanted in groupby(entries, itemgetter("archive")):

@@ -1,8 +1,9 @@
 """Dealing the pairs of adjacent words of a corpus over a square grid of cells.
 
-A pair's row is a hash of its first word, the context, and its column a hash of its second. The pairs
-of even the most frequent word thus spread over a whole row and a whole column. What is known about a
-word as a whole lives at its hub, which has to talk to the cells of that row and column only.
+A pair's row is a hash of its first word, the context, and its column a hash of its second. The
+pairs of even the most frequent word thus spread over a whole row and a whole column. What is known
+about a word as a whole lives at its hub, which has to talk to the cells of that row and column
+only.
 """
 
 import math

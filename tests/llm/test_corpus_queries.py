@@ -31,7 +31,9 @@ def per_document(spark, sample_dir):
 
 def test_quoted_items_are_found_and_little_else(per_document, sample_dir):
     rows, items = per_document(queries.benchmark_leaks), table(sample_dir, "benchmark")
-    quoted = [{i for i, item in zip(items.item_id, items.text) if item in text} for text in rows.text]
+    quoted = [
+        {i for i, item in zip(items.item_id, items.text) if item in text} for text in rows.text
+    ]
     assert all(wanted <= set(found) for wanted, found in zip(quoted, rows.item_ids))
     assert 0 < rows.contaminated.sum() <= 1.1 * sum(map(bool, quoted))
 

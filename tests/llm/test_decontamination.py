@@ -42,7 +42,9 @@ def test_block_bounds_skip_what_list_bounds_cannot(monkeypatch):
     index = BlockMaxIndex(np.repeat([0, 1], 4000), entry, np.where(entry == 3000, 0.5, 0.125))
     steps, step = [], index._pass_pivots
     monkeypatch.setattr(index, "_pass_pivots", lambda *given: steps.append(1) or step(*given))
-    assert [column.tolist() for column in index.search(np.array([[0, 1]]), 0.9)] == [[0], [3000], [1]]
+    assert [
+        column.tolist() for column in index.search(np.array([[0, 1]]), 0.9)
+    ] == [[0], [3000], [1]]
     assert len(steps) < 1100
 
 
@@ -95,7 +97,10 @@ def test_the_score_is_bm25_as_a_share_of_the_items_own(spark):
 def test_odd_texts_and_odd_items_get_defined_results(spark):
     late = f"{prose(77, 100_000)} {QUESTIONS[1]}"
     docs = with_clashes(documents(spark, [*ODD_TEXTS, late, late]), "leaks", "more")
-    rows = [(number, QUESTIONS[1], None) for number in (5, 5, 2, None)] + [(7, None, None), (8, "?", None)]
+    rows = [(number, QUESTIONS[1], None) for number in (5, 5, 2, None)] + [
+        (7, None, None),
+        (8, "?", None),
+    ]
     found = find_leaks(docs, with_clashes(benchmark(spark, rows), "question", "item"))
     assert found.columns == [*docs.drop("leaks").columns, "leaks"]
     ids = [row[1] for row in rows_of(found, "doc_id", "leaks.item_id")]

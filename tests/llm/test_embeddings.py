@@ -28,7 +28,10 @@ def search(spark, vectors, labels, **options) -> list[tuple]:
 def test_recall_is_high_right_at_the_threshold_and_nothing_below_it_is_linked(spark):
     random = np.random.default_rng(1)
     centres = unit(random.normal(size=(2000, 64)))
-    partners = [at_cosine(centres[:1000], 0.9801, random), at_cosine(centres[1000:], 0.9799, random)]
+    partners = [
+        at_cosine(centres[:1000], 0.9801, random),
+        at_cosine(centres[1000:], 0.9799, random),
+    ]
     links = np.array([row[1] for row in search(spark, np.vstack([centres, *partners]), [0] * 4000)])
     assert links.max() == 1 and links[:1000].mean() >= 0.98
     assert not links[1000:2000].any()
@@ -50,16 +53,31 @@ def test_a_crowd_of_copies_and_a_chain_equal_comparing_all_pairs(spark, part_row
     for _ in range(40):
         lowest = np.where(linked, lowest, len(vectors)).min(axis=1)
     expected = list(zip(range(len(vectors)), linked.sum(axis=1) - 1, lowest))
-    assert search(spark, vectors, labels.tolist(), index=PivotIndex(part_rows=part_rows)) == expected
+    assert search(
+        spark, vectors, labels.tolist(), index=PivotIndex(part_rows=part_rows)
+    ) == expected
 
 
 def test_odd_vectors_link_with_nothing_and_odd_keys_get_their_rows(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
+    unusable = [
+        None,
+        [],
+        [0.0, -0.0],
+        [1.0, None],
+        [1.0, math.nan],
+        [1.0, math.inf],
+        [-math.inf, 1.0],
+    ]
     rows = [(number, vector, 0) for number, vector in enumerate(unusable * 2)]
     expected = [(number, 0, number) for number in range(14)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 0)]
     expected += [(20, 0, 20), (21, 0, 21), (22, 0, 22)]
-    rows += [(31, [1e300, 2e300], 0), (30, [1e-300, 2e-300], 0), (30, [1e-300, 2e-300], 0), (None, [1.0, 2.0], 0)]
+    rows += [
+        (31, [1e300, 2e300], 0),
+        (30, [1e-300, 2e-300], 0),
+        (30, [1e-300, 2e-300], 0),
+        (None, [1.0, 2.0], 0),
+    ]
     expected = [(None, 3, 30), *expected, (30, 3, 30), (30, 3, 30), (31, 3, 30)]
     vectors = with_clashes(spark.createDataFrame(rows, SCHEMA), "block", "vector", "n_links")
     assert rows_of(near_duplicate_vectors(vectors, within="label")) == expected

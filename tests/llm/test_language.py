@@ -10,7 +10,9 @@ from tests.llm.texts import documents, prose, with_clashes
 
 # Three made-up languages, each with syllables of its own and some that all share.
 SYLLABLES = {"aa": "ka lo mi en ta", "bb": "sch ung ei en ta", "cc": "eau qué oi en ta"}
-LABELLED = [(prose(seed, 5 + seed, parts), name) for name, parts in SYLLABLES.items() for seed in range(20)]
+LABELLED = [
+    (prose(seed, 5 + seed, parts), name) for name, parts in SYLLABLES.items() for seed in range(20)
+]
 
 
 def kernel(a: str, b: str) -> float:
@@ -58,8 +60,14 @@ def test_a_few_short_landmarks_identify_unseen_texts(spark):
         labelled(spark, LABELLED), examples_per_language=15, landmarks=9, landmark_characters=40
     )
     assert len(small.landmarks.norms) == 9
-    unseen = [(prose(seed, 10, parts), name) for name, parts in SYLLABLES.items() for seed in range(50, 70)]
-    found = rows_of(language.identify_languages(labelled(spark, unseen), small), "lang", "lang_pred")
+    unseen = [
+        (prose(seed, 10, parts), name)
+        for name, parts in SYLLABLES.items()
+        for seed in range(50, 70)
+    ]
+    found = rows_of(
+        language.identify_languages(labelled(spark, unseen), small), "lang", "lang_pred"
+    )
     assert all(name == predicted for name, predicted in found)
 
 

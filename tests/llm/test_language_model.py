@@ -20,7 +20,9 @@ def chained(seed: int, words: int) -> str:
     """A text in which each word has two likely successors."""
     dice, numbers = Random(seed), [seed % 40]
     for _ in range(words - 1):
-        numbers.append(dice.choice([numbers[-1] * 7 + 1, numbers[-1] + 3] * 4 + [dice.randrange(40)]) % 40)
+        numbers.append(
+            dice.choice([numbers[-1] * 7 + 1, numbers[-1] + 3] * 4 + [dice.randrange(40)]) % 40
+        )
     return " ".join(f"w{number}" for number in numbers)
 
 
@@ -136,10 +138,14 @@ def test_gibbs_steps_reach_the_distribution_of_seating_customers_one_by_one():
             exact[tuple(np.bincount([dish for dish, _ in tables]))] += weight
             return
         ordered = dishes[seated]
-        seat([*tables, (ordered, 1)], weight * (strength + discount * len(tables)) * parent[ordered])
+        seat(
+            [*tables, (ordered, 1)], weight * (strength + discount * len(tables)) * parent[ordered]
+        )
         for at, (dish, size) in enumerate(tables):
             if dish == ordered:
-                seat([*tables[:at], (dish, size + 1), *tables[at + 1 :]], weight * (size - discount))
+                seat(
+                    [*tables[:at], (dish, size + 1), *tables[at + 1 :]], weight * (size - discount)
+                )
 
     seat([], 1.0)
     level, random, chains = Restaurants(discount, strength), np.random.default_rng(0), 40_000
@@ -159,7 +165,9 @@ def test_crowded_dishes_are_drawn_like_their_stirling_numbers_say(discount):
         tables = np.arange(customers + 1)
         weights = stirling[tables, customers] + tables * math.log(rate)
         exact = np.exp(weights - weights.max()).cumsum()
-        drawn = level.draw_tables(np.full(20_000, customers), np.full(20_000, rate), np.random.default_rng(1))
+        drawn = level.draw_tables(
+            np.full(20_000, customers), np.full(20_000, rate), np.random.default_rng(1)
+        )
         shares = np.bincount(drawn, minlength=customers + 1).cumsum() / len(drawn)
         assert np.abs(shares - exact / exact[-1]).max() < 0.04, (customers, rate)
 
@@ -168,7 +176,9 @@ def test_parcels_give_back_what_was_packed():
     kind = parcels.Kind("k", a=parcels.WORD, b=parcels.RISING, c=parcels.REAL, d=parcels.INTEGER)
     words = pa.array([b"x ", b" ", b"\xff\x00 ", b"x "]).dictionary_encode()
     numbers = np.array([2**63 - 1, 5, -(2**63), -1])
-    packed = kind.pack(np.array([70_000, 3, 70_000, 3]), a=words, b=numbers, c=np.arange(4) / 4, d=numbers)
+    packed = kind.pack(
+        np.array([70_000, 3, 70_000, 3]), a=words, b=numbers, c=np.arange(4) / 4, d=numbers
+    )
     assert packed["address"].to_pylist() == [3, 70_000]
     found, order = kind.unpack(packed), [1, 3, 0, 2]
     assert found.a.to_pylist() == words.take(order).to_pylist()

@@ -36,7 +36,9 @@ def test_the_trie_finds_every_key_at_every_place(keys, noise):
     found = pieces.DoubleArrayTrie(ids).matches(
         np.frombuffer(data, np.uint8), starts, np.full(len(data), len(data))
     )
-    expected = [[at, at + len(key), ids[key]] for at in starts for key in keys if data[at:].startswith(key)]
+    expected = [
+        [at, at + len(key), ids[key]] for at in starts for key in keys if data[at:].startswith(key)
+    ]
     assert sorted(found.T.tolist()) == sorted(expected)
 
 
@@ -58,7 +60,7 @@ def test_the_encoding_has_the_highest_score_of_all_and_decodes_to_the_text(score
 
 
 def unigram_model_file(vocabulary: pieces.Vocabulary) -> bytes:
-    """The vocabulary as a unigram model with byte fallback, in the library's protocol buffer format."""
+    """The vocabulary as a unigram model with byte fallback, as a protocol buffer."""
 
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
@@ -78,7 +80,11 @@ def test_ids_equal_those_of_the_sentencepiece_library_for_a_unigram_model(tmp_pa
     vocabulary = pieces.read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
     path = tmp_path / "unigram.model"
     path.write_bytes(unigram_model_file(vocabulary))
-    texts = ["The quick brown fox,   naïvely,\njumps. ", " Straße\U0001f9a9 und 42 Käse", prose(1, 200)]
+    texts = [
+        "The quick brown fox,   naïvely,\njumps. ",
+        " Straße\U0001f9a9 und 42 Käse",
+        prose(1, 200),
+    ]
     expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
     for own in (tokenizer, load_tokenizer(str(path))):
         assert own.encode(pa.array(texts, pa.binary()))[0].to_pylist() == expected
@@ -100,7 +106,11 @@ def test_any_list_of_ids_decodes(spark, tokenizer):
     letter, broken = 3 + ord("A"), 3 + 0xFF
     rows = [(0, [1, letter, 2]), (1, [letter, 0, None, -1, 10**6]), (2, [broken])]
     found = pieces.decode(spark.createDataFrame(rows, "n int, ids array<int>"), tokenizer)
-    assert rows_of(found, "n", "decoded") == [(0, "A"), (1, "A" + pieces.UNKNOWN_TEXT * 4), (2, "\ufffd")]
+    assert rows_of(found, "n", "decoded") == [
+        (0, "A"),
+        (1, "A" + pieces.UNKNOWN_TEXT * 4),
+        (2, "\ufffd"),
+    ]
 
 
 def test_an_empty_table_has_no_ids(spark, tokenizer):

@@ -27,7 +27,12 @@ def test_each_stage_drops_its_own_kind_and_clean_documents_stay(spark, tmp_path)
     clean += [(60, prose(60, 120_000), "aa"), (61, prose(61, 80), None)]
     # The insult is a word made up for the test.
     toxic = [(n, f"{prose(n, 80)} grobnitz", "aa") for n in range(100, 115)]
-    unidentified = [(200, None, "aa"), (201, "", None), (202, "12 34", "aa"), (203, "Съешь ещё", None)]
+    unidentified = [
+        (200, None, "aa"),
+        (201, "", None),
+        (202, "12 34", "aa"),
+        (203, "Съешь ещё", None),
+    ]
     copies = [(300, clean[0][1].upper(), "aa"), (None, clean[1][1], None), clean[2]]
     leaked = [(400, f"{prose(400, 50)} {ITEM}", "aa")]
     labels = [(n, n % 2, 0) for n in range(50)] + [(n, None, 1) for n in range(100, 110)]
@@ -36,7 +41,9 @@ def test_each_stage_drops_its_own_kind_and_clean_documents_stay(spark, tmp_path)
     result = corpus_pipeline.run(spark, write_input(spark, tmp_path, docs, labels, [(1, ITEM)]))
     assert rows_of(result, "doc_id", "text", "lang") == clean
     assert set(rows_of(result, "p_toxic", "score", "leaks", "decoded", "row")) == {("own",) * 5}
-    assert result.where("round_trip AND n_tokens = size(ids) AND n_tokens >= 80").count() == len(clean)
+    assert result.where(
+        "round_trip AND n_tokens = size(ids) AND n_tokens >= 80"
+    ).count() == len(clean)
 
 
 def test_empty_tables_give_an_empty_corpus(spark, tmp_path):

@@ -34,7 +34,9 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     originals = [prose(seed, 300) for seed in range(5)]
     edited = [f"{text} {prose(seed, seed % 4)}" for text in originals for seed in range(8)]
     texts = [*ODD_TEXTS, *edited, "a b c d e", prose(0, 60_000), originals[0].upper()]
-    found = rows_of(simhash.near_duplicate_groups(with_clashes(documents(spark, texts), "fingerprint")))
+    found = rows_of(
+        simhash.near_duplicate_groups(with_clashes(documents(spark, texts), "fingerprint"))
+    )
     prints = list(map(fingerprint, texts))
     assert [row[1] & ALL_BITS for row in found] == prints
     assert [row[2] for row in found] == components(prints)
@@ -67,7 +69,9 @@ def test_masks_lengthen_with_the_corpus():
 
 def test_exactly_one_row_of_each_group_stays_despite_repeated_and_null_keys(spark):
     a, b, c, d = (prose(seed, 50) for seed in range(4))
-    docs = documents(spark, [a, a, a, a, b, b, c, d, None, ""], [2, 2, 3, None, None, None, 2, 9, 5, 4])
+    docs = documents(
+        spark, [a, a, a, a, b, b, c, d, None, ""], [2, 2, 3, None, None, None, 2, 9, 5, 4]
+    )
     docs = with_clashes(docs, "first", "component_id")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -28,7 +28,13 @@ def tables(spark, numbers):
 def chain(spark):
     docs, labels = tables(spark, [*range(300), 5, 5])
     odd_docs = documents(spark, [None, "", "kalo", "mine"], [900, 901, 902, None])
-    odd_labels = [(900, 1, 1, 1), (901, 0, 0, 0), (902, None, 0, None), (None, 1, 1, 1), (999, 1, 1, 1)]
+    odd_labels = [
+        (900, 1, 1, 1),
+        (901, 0, 0, 0),
+        (902, None, 0, None),
+        (None, 1, 1, 1),
+        (999, 1, 1, 1),
+    ]
     return toxicity.train_chain(
         with_clashes(docs.union(odd_docs), "labels", "toxic"),
         with_clashes(labels.union(spark.createDataFrame(odd_labels, LABELS)), "text"),

@@ -21,7 +21,13 @@ def labelled(spark, seeds):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = [
-        ("HTTP://WWW.Example.NET/en/A?q=/#f", "www.example.net", "/en/A", "example.net/en/", "allow"),
+        (
+            "HTTP://WWW.Example.NET/en/A?q=/#f",
+            "www.example.net",
+            "/en/A",
+            "example.net/en/",
+            "allow",
+        ),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://notexample.net/en/", "notexample.net", "/en/", "net/", "block"),
         ("://net/", "net", "/", "net/", "block"),
@@ -42,7 +48,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 def test_the_model_tells_hosts_from_paths_on_unseen_urls_without_python_or_a_shuffle(spark):
-    odd = spark.createDataFrame([(None, False), ("http://x.test/", None)], "url string, blocked boolean")
+    odd = spark.createDataFrame(
+        [(None, False), ("http://x.test/", None)], "url string, blocked boolean"
+    )
     model = urls.train_url_model(with_clashes(labelled(spark, range(25)).union(odd), "host"), 1024)
     judged = urls.judge_urls(labelled(spark, range(100, 130)), model, {})
     assert set(rows_of(judged, "blocked", "verdict")) == {(True, "block"), (False, "allow")}
@@ -50,8 +58,12 @@ def test_the_model_tells_hosts_from_paths_on_unseen_urls_without_python_or_a_shu
     assert "Exchange" not in plan and "EvalPython" not in plan
 
     filler = "http://x.test/" + "é" * 300_000
-    long_urls = spark.createDataFrame([(filler + "/news/",), (filler + "/buy/pills",)], "url string")
-    assert [row.verdict for row in urls.judge_urls(long_urls, model, {}).collect()] == ["allow", "block"]
+    long_urls = spark.createDataFrame(
+        [(filler + "/news/",), (filler + "/buy/pills",)], "url string"
+    )
+    assert [
+        row.verdict for row in urls.judge_urls(long_urls, model, {}).collect()
+    ] == ["allow", "block"]
 
 
 def test_the_gradient_is_that_of_the_log_loss(spark):
@@ -63,7 +75,9 @@ def test_the_gradient_is_that_of_the_log_loss(spark):
     chance = 1 / (1 + np.exp(-design @ weights))
     loss = -count @ np.log(np.where(target, chance, 1 - chance))
     found = rows_of(urls._gradient(examples, urls.UrlModel(tuple(weights.tolist()))))
-    assert [total for _, total in found] == pytest.approx([loss, *(count * (chance - target)) @ design])
+    assert [total for _, total in found] == pytest.approx(
+        [loss, *(count * (chance - target)) @ design]
+    )
 
 
 def test_features_are_all_ngrams_of_host_and_path(spark):

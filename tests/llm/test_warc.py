@@ -76,8 +76,12 @@ def test_pages_come_back_with_copies_as_revisits_of_the_largest_id(spark, tmp_pa
         (5, "", "", "response", None),
         (6, "http://b.test/", long, "response", None),
     ]
-    pages = with_clashes(spark.createDataFrame([row[:3] for row in rows], PAGES), "digest", "payload")
-    written = warc.write_archives(pages, str(tmp_path), NOON, min_revisit_bytes=1, archive_bytes=900)
+    pages = with_clashes(
+        spark.createDataFrame([row[:3] for row in rows], PAGES), "digest", "payload"
+    )
+    written = warc.write_archives(
+        pages, str(tmp_path), NOON, min_revisit_bytes=1, archive_bytes=900
+    )
     assert written.count() > 2
     index = warc.read_index(warc.normalise_archives(written, str(tmp_path / "seekable")))
     read = warc.read_records(index).collect()

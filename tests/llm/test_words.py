@@ -54,5 +54,7 @@ def test_a_sample_is_bounded_per_class_and_ignores_partitioning(spark):
 
 def test_the_minimiser_solves_an_ill_conditioned_quadratic():
     curvature, target = np.geomspace(0.01, 100, 8), np.arange(8.0)
-    found = minimise(lambda x: (curvature @ (x - target) ** 2, 2 * curvature * (x - target)), 8, 200, 0)
+    found = minimise(
+        lambda x: (curvature @ (x - target) ** 2, 2 * curvature * (x - target)), 8, 200, 0
+    )
     assert np.allclose(found, target, atol=1e-5)
