@@ -1,12 +1,15 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import csv
 import json
 import logging
 import os
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +18,28 @@ from tallyhouse import schemas
 from tallyhouse.datasets import CENTRAL, CENTRAL_STOCK, DATASETS, STANDALONE
 from tallyhouse.functions.periods import WINDOWS
 from tallyhouse.operators.routing import Lookups
-from tallyhouse.plans import dashboard_refresh, extract, facility_sync, month_end, report_load
+from tallyhouse.plans import (
+    dashboard_refresh,
+    extract,
+    facility_sync,
+    month_end,
+    pull_reload,
+    reassign,
+    repair,
+    report_load,
+)
 from tallyhouse.plans.importing import IMPORTABLE, import_tables
-from tallyhouse.plans.publish import publish_facilities, publish_reports
+from tallyhouse.plans.publish import publish_to_database
+from tallyhouse.plans.quarantine import Sieve
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.queries.inputs import Tables
 from tallyhouse.session import build_session
 from tallyhouse.sources import api, payloads
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.servers import LiveServers
 from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.streaming import activity, alerts, ingest, reports
 from tallyhouse.streaming.runner import read_landing
-from tallyhouse.workspace import materialize
 
 # The environment variables that hold passwords.
 SOURCE_PASSWORD = "TALLYHOUSE_SOURCE_PASSWORD"
@@ -41,37 +54,39 @@ _STREAMS = {
     "ingest": (ingest.ingest_payloads, schemas.API_PAYLOADS, "category_map"),
     "standalone-sites": (ingest.keep_standalone_sites, schemas.API_PAYLOADS, None),
     "latest-cells": (ingest.keep_latest_cells, schemas.DATA_VALUES, "category_map"),
-    "stock-reports": (reports.keep_stock_reports, schemas.DATA_VALUES, "lookups"),
-    "central-patients": (reports.keep_central_patients, schemas.DATA_VALUES, "lookups"),
+    "stock-reports": (reports.keep_stock_reports, schemas.DATA_VALUES, "live_lookups"),
+    "central-patients": (reports.keep_central_patients, schemas.DATA_VALUES, "live_lookups"),
     "stockout-alerts": (alerts.raise_stockout_alerts, schemas.DATA_VALUES, "category_map"),
     "entry-counts": (activity.keep_entry_counts, schemas.DATA_VALUES, None),
     "entry-sessions": (activity.keep_entry_sessions, schemas.DATA_VALUES, None),
     "report-pairs": (activity.keep_report_pairs, schemas.DATA_VALUES, None),
 }
-_EXPORTS = {
-    table.name: table
-    for table in (
-        schemas.FACILITY,
-        schemas.STORED_REPORTS,
-        schemas.STORED_LOGS,
-        schemas.STORED_STOCK_ITEMS,
-        schemas.STORED_PATIENT_ITEMS,
-        schemas.REJECTED_CELLS,
-        schemas.UNREADABLE_RESPONSES,
-        schemas.STORED_DASHBOARDS,
-        schemas.NATIONAL_STOCK,
-        schemas.STORED_PROCUREMENT,
-        schemas.PROCUREMENT_ITEMS,
-        extract.RESPONSES,
-        extract.LANDED_VALUES,
-        ingest.INGESTED_CELLS,
-        ingest.LATEST_CELLS,
-        reports.CENTRAL_PATIENT_TOTALS,
-        alerts.STOCKOUT_ALERTS,
-        activity.ENTRY_COUNTS,
-        activity.ENTRY_SESSIONS,
-        activity.REPORT_PAIRS,
-    )
+_PLAIN_TABLES = (
+    schemas.FACILITY,
+    schemas.STORED_LOGS,
+    schemas.STORED_PATIENT_ITEMS,
+    schemas.UNREADABLE_RESPONSES,
+    schemas.STORED_DASHBOARDS,
+    schemas.NATIONAL_STOCK,
+    schemas.STORED_PROCUREMENT,
+    schemas.PROCUREMENT_ITEMS,
+    extract.RESPONSES,
+    extract.LANDED_VALUES,
+    pull_reload.PULLED_RESPONSES,
+    pull_reload.UNANSWERED_REQUESTS,
+    reassign.ALTERED_REPORTS,
+    *repair.SET_ASIDE.values(),
+    ingest.INGESTED_CELLS,
+    ingest.LATEST_CELLS,
+    alerts.STOCKOUT_ALERTS,
+    activity.ENTRY_COUNTS,
+    activity.ENTRY_SESSIONS,
+    activity.REPORT_PAIRS,
+)
+_EXPORTS: dict[str, Callable[[Store], DataFrame]] = {
+    **{table.name: partial(reports.with_revisions, table=table) for table in reports.UNFILED},
+    **{table.name: partial(Store.read, table=table) for table in _PLAIN_TABLES},
+    reports.CENTRAL_PATIENT_TOTALS.name: reports.central_patient_totals,
 }
 
 
@@ -99,6 +114,24 @@ class Run:
             raise SystemExit("the store has no facilities yet; run init or sync first")
         return Lookups.prepare(self.category_map(), facility, self.tables()["element_map"])
 
+    def live_lookups(self) -> reports.LookupSource:
+        return reports.following_syncs(*self.tables().each("category_map", "element_map"))
+
+    def sources(self, datasets: Sequence[str] | None) -> tuple[list[api.Source], api.SourceIds]:
+        """The servers in the source settings, and their ids for ``datasets`` or for all."""
+        settings = json.loads(Path(self.options.source).read_text())
+        urls = [settings["url"]] if isinstance(settings["url"], str) else settings["url"]
+        known = settings["ids"]["datasets"]
+        if unknown := sorted(set(datasets or ()) - set(known)):
+            raise SystemExit(f"the source settings have no id for {', '.join(unknown)}")
+        ids = settings["ids"] | {"datasets": {name: known[name] for name in datasets or known}}
+        login = settings["user"], _secret(SOURCE_PASSWORD)
+        patience = {name: settings[name] for name in ("timeout", "attempts") if name in settings}
+        return (
+            [api.HttpSource(url, *login, **patience) for url in urls],
+            api.SourceIds(**ids, paths=api.RequestPaths(**settings.get("paths", {}))),
+        )
+
     def responses(self) -> DataFrame:
         if self.options.pull is None:
             return self.tables()["api_payloads"]
@@ -108,29 +141,48 @@ class Run:
         return landed
 
     def deliver(self, rows: DataFrame) -> None:
-        if self.options.output is None:
-            rows.show(truncate=False)
-        else:
+        """Write all rows as Parquet, or print them as CSV one partition at a time."""
+        if self.options.output is not None:
             rows.write.parquet(self.options.output)
+        elif self.options.preview is not None:
+            rows.show(self.options.preview, truncate=False)
+        else:
+            printer = csv.writer(sys.stdout, lineterminator="\n")
+            printer.writerow(rows.columns)
+            printer.writerows(rows.toLocalIterator())
 
     def init(self) -> None:
         """Start a store from existing facilities, reports, dashboards and procurement tables."""
         store, tables = self.store(), self.tables()
         if Snapshot(store).folders_of(schemas.FACILITY):
             raise SystemExit(f"{store.root} is in use already")
-        import_tables(store, {name: tables[name] for name in IMPORTABLE})
+        repaired = repair.REPAIRABLE if self.options.repair else ()
+        if repaired:
+            repair.repair_reports(store, {name: tables[name] for name in repaired})
+        import_tables(store, {name: tables[name] for name in IMPORTABLE if name not in repaired})
 
     def pull(self) -> None:
         """Fetch lists, metadata and reported values from the source system."""
         options = self.options
-        settings = json.loads(Path(options.source).read_text())
-        source = api.HttpSource(settings["url"], settings["user"], _secret(SOURCE_PASSWORD))
+        (source, *others), ids = self.sources(options.datasets)
+        if others:
+            raise SystemExit("a pull visits one server; reload can visit several")
         name = options.pull or str(options.as_of)
         pull = extract.Pull(self.store(), source, name, options.connections)
-        ids = api.SourceIds(**settings["ids"])
-        landed = extract.fetch_live_api(pull, ids, options.window, options.as_of)
-        if failed := payloads.unreadable_responses(landed).count():
-            raise SystemExit(f"{failed} requests got no usable answer; run the same pull again")
+        failed = extract.fetch_live_api(pull, ids, options.window, options.as_of, options.contents)
+        if count := failed.count():
+            raise SystemExit(f"{count} requests got no usable answer; run the same pull again")
+
+    def reload(self) -> None:
+        """Fetch one dataset month by month from every server, and reload each complete month."""
+        options = self.options
+        sources, ids = self.sources([options.dataset])
+        servers = LiveServers(dict(enumerate(sources, start=1)), ids, options.connections)
+        what = options.dataset, options.window, options.as_of
+        unanswered = pull_reload.pull_and_reload(self.store(), servers, self.lookups(), *what)
+        if withheld := sorted(unanswered.select("period", "server_id").distinct().collect()):
+            months = ", ".join(f"{period} of server {server}" for period, server in withheld)
+            raise SystemExit(f"withheld {months}; export unanswered_requests says why")
 
     def catalog(self) -> None:
         """List the source's counties, subcounties, facilities, datasets or supply groups."""
@@ -140,25 +192,37 @@ class Run:
         """Merge the source's central or standalone sites into the facility table."""
         _SYNCS[self.options.sites](self.store(), self.responses())
 
+    def reassign(self) -> None:
+        """Run both syncs, and correct the reports that were loaded from the landed values."""
+        inputs = self.tables().each("data_values", "category_map", "element_map")
+        reassign.sync_and_reassign(self.store(), self.responses(), *inputs)
+
     def load(self) -> None:
         """Load one dataset's recent months from raw responses."""
         what = self.options.dataset, self.options.window, self.options.as_of
         report_load.run_monthly_load(self.store(), self.responses(), self.lookups(), *what)
 
     def backfill(self) -> None:
-        """Reload past months from landed values, continuing where an earlier attempt stopped."""
+        """Reload past months from landed values or a pull, skipping those that are up to date."""
         what = self.options.datasets, self.options.window, self.options.as_of
-        values = self.tables()["data_values"]
+        if self.options.pull is None:
+            values = self.tables()["data_values"]
+        else:
+            sieve = Sieve()
+            values = payloads.loadable_values(self.responses(), sieve.scan)
+            self.store().apply(sieve.quarantine)
         months = report_load.resume_backfill(self.store(), values, self.lookups(), *what)
         print("reloaded:", ", ".join(map(str, months)) or "nothing; all months were finished")
 
     def refresh(self) -> None:
         """Refresh one month of the dashboards and the procurement tables."""
+        self.store().apply(reports.file_revisions)
         dashboard_refresh.refresh_dashboards(self.store(), self.options.month)
 
     def close(self) -> None:
         """Sync facilities, load all datasets for last month and refresh its dashboards."""
         maps = self.tables().each("category_map", "element_map")
+        self.store().apply(reports.file_revisions)
         stages = month_end.month_end_close(
             self.store(), self.responses(), *maps, self.options.as_of, run_name=self.options.pull
         )
@@ -169,11 +233,8 @@ class Run:
         options, responses = self.options, self.responses()
         login = options.user and {"user": options.user, "password": _secret(DATABASE_PASSWORD)}
         database = Database(self.spark, options.jdbc, login)
-        for changes in (facility_sync.central_changes, facility_sync.standalone_changes):
-            publish_facilities(database, changes(responses))
-        values = materialize(payloads.loadable_values(responses))
-        rejects = publish_reports(database, values, options.datasets, options.window, options.as_of)
-        self.deliver(rejects)
+        what = options.datasets, options.window, options.as_of
+        publish_to_database(database, self.store(), responses, None, *what)
 
     def stream(self) -> None:
         """Run a stream job over the Parquet files that land in a folder."""
@@ -181,10 +242,11 @@ class Run:
         landed = read_landing(self.spark, self.options.landing, table)
         lookups = [getattr(self, lookup)()] if lookup else []
         job(landed, self.store(), *lookups, every=self.options.every).awaitTermination()
+        self.store().apply(reports.file_revisions)
 
     def export(self) -> None:
-        """Show a store table as it stands, or copy it to plain Parquet."""
-        self.deliver(self.store().read(_EXPORTS[self.options.table]))
+        """Print a store table as it stands, or copy it to plain Parquet."""
+        self.deliver(_EXPORTS[self.options.table](self.store()))
 
     def query(self) -> None:
         """Run one of the named queries over the input tables."""
@@ -207,10 +269,15 @@ def build_parser() -> argparse.ArgumentParser:
     shared = {
         "--store": {"required": True, "help": "the store's folder"},
         "--data": {"required": True, "help": "the folder of input tables"},
-        "--pull": {"help": "the name of a pull in the store, instead of api_payloads"},
+        "--pull": {"help": "the name of a pull in the store, to read instead of the input tables"},
+        "--source": {"required": True, "help": "a JSON file with url, user, ids and any paths"},
+        "--connections": {"type": int, "default": api.DEFAULT_CONNECTIONS},
+        "--dataset": {"choices": DATASETS, "default": CENTRAL_STOCK},
+        "--datasets": {"nargs": "+", "choices": DATASETS, "default": DATASETS},
         "--window": {"choices": list(WINDOWS), "default": "LAST_MONTH"},
         "--as-of": {"type": date.fromisoformat, "default": date.today(), "metavar": "YYYY-MM-DD"},
-        "--output": {"help": "a new folder for the result as Parquet; default: show some rows"},
+        "--output": {"help": "a new folder for the result as Parquet; default: print it all"},
+        "--preview": {"type": int, "metavar": "ROWS", "help": "show only so many rows, as a table"},
     }
 
     def command(action: Callable[[Run], None], *flags: str) -> argparse.ArgumentParser:
@@ -221,33 +288,34 @@ def build_parser() -> argparse.ArgumentParser:
         return own
 
     from_responses = ("--store", "--data", "--pull")
-    command(Run.init, "--store", "--data")
-    pull = command(Run.pull, "--store", "--window", "--as-of")
-    pull.add_argument("--source", required=True, help="a JSON file with url, user and ids")
+    months = ("--window", "--as-of")
+    init = command(Run.init, "--store", "--data")
+    init.add_argument("--repair", action="store_true", help="set repeated and detached rows aside")
+    pull = command(Run.pull, "--store", "--source", "--connections", "--datasets", *months)
+    pull.set_defaults(datasets=None)
     pull.add_argument("--pull", help="the pull's name; default: the as-of date")
-    pull.add_argument("--connections", type=int, default=api.DEFAULT_CONNECTIONS)
-    catalog = command(Run.catalog, "--data", "--pull", "--output")
+    pull.add_argument("--contents", nargs="+", choices=extract.CONTENTS, default=extract.CONTENTS)
+    command(Run.reload, "--store", "--data", "--source", "--connections", "--dataset", *months)
+    catalog = command(Run.catalog, "--data", "--pull", "--output", "--preview")
     catalog.add_argument("--store", help="the folder of the store that holds the pull")
     catalog.add_argument("catalogs", nargs="+", choices=list(payloads.CATALOGS))
     command(Run.sync, *from_responses).add_argument("sites", choices=list(_SYNCS))
-    load = command(Run.load, *from_responses, "--window", "--as-of")
-    load.add_argument("--dataset", choices=DATASETS, default=CENTRAL_STOCK)
-    backfill = command(Run.backfill, "--store", "--data", "--window", "--as-of")
-    backfill.add_argument("--datasets", nargs="+", choices=DATASETS, default=DATASETS)
+    command(Run.reassign, *from_responses)
+    command(Run.load, *from_responses, "--dataset", *months)
+    backfill = command(Run.backfill, *from_responses, "--datasets", *months)
     backfill.set_defaults(window="LAST_12_MONTHS")
     command(Run.refresh, "--store").add_argument("month", type=_month, help="YYYY-MM")
     command(Run.close, *from_responses, "--as-of")
-    publish = command(Run.publish, "--data", "--pull", "--window", "--as-of", "--output")
-    publish.add_argument("--store", help="the folder of the store that holds the pull")
+    publish = command(Run.publish, *from_responses, "--datasets", *months)
     publish.add_argument("--jdbc", required=True, help="the database's JDBC URL")
     publish.add_argument("--user", help=f"a login, whose password is in {DATABASE_PASSWORD}")
-    publish.add_argument("--datasets", nargs="+", choices=DATASETS, default=DATASETS)
     stream = command(Run.stream, "--store", "--data")
     stream.add_argument("job", choices=list(_STREAMS))
     stream.add_argument("--landing", required=True, help="the folder to watch")
     stream.add_argument("--every", help='such as "5 minutes"; default: stop once caught up')
-    command(Run.export, "--store", "--output").add_argument("table", choices=list(_EXPORTS))
-    query = command(Run.query, "--data", "--output")
+    export = command(Run.export, "--store", "--output", "--preview")
+    export.add_argument("table", choices=list(_EXPORTS))
+    query = command(Run.query, "--data", "--output", "--preview")
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="%(choices)s")
     return parser
 

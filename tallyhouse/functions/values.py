@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import DATE_MEASURE
-from tallyhouse.schemas import NUMBER, TOTAL
+from tallyhouse.schemas import NUMBER, TOTAL, Table
 
 # Stricter than a cast, which would take "1e3" or "2024-5" and silently cut off a fifth decimal.
 _NUMBER_PATTERN = r"\A *-?[0-9]{1,14}(\.[0-9]{1,4})? *\z"
@@ -42,6 +42,12 @@ def sum_total(figure: Column | str) -> Column:
     return F.sum(figure).cast(TOTAL)
 
 
+def row_total(table: Table) -> Column:
+    """All decimal columns of one of the table's rows added up; null if all are blank."""
+    figures = [name for name, kind in table.columns.items() if kind in (NUMBER, TOTAL)]
+    return F.when(F.coalesce(*figures).isNotNull(), sum(map(or_zero, figures))).cast(TOTAL)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double; null unless ``whole`` is positive."""
     return F.when(whole > 0, part.cast("double") / whole.cast("double"))

@@ -5,6 +5,8 @@ A change is a row of ``mflcode``, ``name``, ``category``, ``org_unit``, ``longit
 applies; they differ for the members of a group that is listed twice.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,16 +122,20 @@ def with_parent_code(facility: DataFrame) -> DataFrame:
     return named.select("mflcode", "id", "name", *SYNCED_FIELDS)
 
 
-def merge_facilities(facility: DataFrame, changes: DataFrame, next_id: int) -> DataFrame:
+def merge_facilities(
+    facility: DataFrame, changes: DataFrame, next_id: Callable[[], int]
+) -> DataFrame:
     """Upsert changes by code. Known sites keep their id and name, and none is ever deleted.
 
-    New sites are numbered from ``next_id`` in code order. Parents are looked up after that, so a
-    new site can lead a group in the run that adds it.
+    New sites are numbered in code order from ``next_id()``, which is called only if there are any.
+    Parents are looked up after that, so a new site can lead a group in the run that adds it.
     """
     stored = facility.select("mflcode", "id", F.col("name").alias("stored_name"))
     matched = materialize(fold_changes(changes).join(stored, "mflcode", "left"))
     known = matched.where(F.col("id").isNotNull()).withColumn("name", F.col("stored_name"))
-    added = number_rows(matched.where(F.col("id").isNull()), ["mflcode"], "id", next_id)
+    added = matched.where(F.col("id").isNull())
+    if not added.isEmpty():
+        added = number_rows(added, ["mflcode"], "id", next_id())
     all_ids = facility.select("mflcode", "id").unionByName(added.select("mflcode", "id"))
     synced = resolve_parent_id(known.unionByName(added), all_ids)
     return replace_by_key(facility, synced, ["mflcode"])

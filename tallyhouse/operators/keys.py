@@ -36,6 +36,18 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(F.col("row_count") > 1)
 
 
+def fingerprints(**frames: DataFrame) -> dict[str, str]:
+    """For each frame that has rows, a text that changes with them but not with their order."""
+    tagged = [rows.select(F.lit(name), F.xxhash64("*")) for name, rows in frames.items()]
+    return fingerprints_by(union_all([rows.toDF("frame", "hash") for rows in tagged]), "frame")
+
+
+def fingerprints_by(rows: DataFrame, label: str) -> dict[str, str]:
+    """The same for the rows with each value of ``label``, which must have only a few."""
+    total = F.sum(F.xxhash64("*").cast("decimal(28, 0)"))
+    return dict(rows.groupBy(label).agg(F.concat_ws(":", F.count("*"), total)).collect())
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
     stacked, *rest = frames

@@ -1,6 +1,6 @@
 """Shaping landed values into reports: a header, a log row and one wide item per product."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -18,8 +18,10 @@ from tallyhouse.datasets import (
     SYSTEM_USER,
 )
 from tallyhouse.functions.periods import audit_stamps
+from tallyhouse.functions.values import row_total, sum_total
 from tallyhouse.operators import rollups
 from tallyhouse.operators.forms import form_rows, usable_rows, valid_seq
+from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.rejects import rejected_cells
 from tallyhouse.operators.routing import (
     REPORT_KEY,
@@ -131,9 +133,21 @@ def build_reports(
     run_ts: datetime | None = None,
 ) -> Reports:
     """All parts of the reports in landed values. The work that they share is done here, once."""
+    return reports_of_rows(
+        materialize(form_rows(values, lookups, datasets)), values, datasets, run_ts
+    )
+
+
+def reports_of_rows(
+    rows: DataFrame,
+    values: DataFrame,
+    datasets: Sequence[str] = DATASETS,
+    run_ts: datetime | None = None,
+) -> Reports:
+    """``build_reports`` from the materialized form rows of ``values``, or from some of them."""
     spark = values.sparkSession
     # Naming the datasets again lets Spark drop the sums from a plan for a facility dataset.
-    rows = filter_reports(materialize(form_rows(values, lookups, datasets)), datasets=datasets)
+    rows = filter_reports(rows, datasets=datasets)
 
     def items(pivot: Callable, family: Sequence[str], table: Table) -> DataFrame:
         return attach_report_id(pivot(rows)) if set(family) & set(datasets) else table.empty(spark)
@@ -170,3 +184,24 @@ def filter_reports(
 def report_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
     """Items with their report's dataset, month, facility and status. Detached items drop out."""
     return items.join(headers.select("report_id", *REPORT_KEY, "status"), "report_id")
+
+
+def with_contents(
+    headers: DataFrame, logs: DataFrame, items: Mapping[Table, DataFrame]
+) -> DataFrame:
+    """Add each header's ``item_count``, ``log_count``, ``measure_sum`` and ``first_expiry``."""
+    lines = [
+        rows.withColumns({"is_item": F.lit(True), "amount": row_total(table)})
+        for table, rows in items.items()
+    ]
+    contents = (
+        union_all([logs.select("report_id"), *lines])
+        .groupBy("report_id")
+        .agg(
+            F.count("is_item").alias("item_count"),
+            F.count_if(F.col("is_item").isNull()).alias("log_count"),
+            sum_total("amount").alias("measure_sum"),
+            F.min("expiry_date").alias("first_expiry"),
+        )
+    )
+    return headers.join(contents, "report_id", "left").fillna(0, ["item_count", "log_count"])

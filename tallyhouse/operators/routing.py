@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.datasets import CENTRAL_PATIENTS, CENTRAL_STOCK, ROLLUP_MARK, ROLLUP_MEASURES
 from tallyhouse.functions.periods import period_begin
 from tallyhouse.operators.cells import cell_versions
+from tallyhouse.operators.keys import fingerprints
 from tallyhouse.workspace import materialize
 
 # What one unit sent for one period, in the source's ids, and the stored report that it feeds.
@@ -30,6 +31,9 @@ class Lookups:
         """Write the sites out once. Spark then broadcasts them only while they measure small."""
         return cls(category_map, materialize(reporting_sites(facility)), element_map)
 
+    def fingerprints(self) -> dict[str, str]:
+        return fingerprints(**vars(self))
+
 
 def reporting_sites(facility: DataFrame) -> DataFrame:
     """Per ``org_unit``, its facility (``site_id``) and that one's ``parent_id`` if it exists.

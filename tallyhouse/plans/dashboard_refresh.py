@@ -65,5 +65,4 @@ def refresh_dashboards(
 
     The figures come from the store's own reports, unless report lines from elsewhere are given.
     """
-    with store.change() as change:
-        apply_refresh(change, month, stock_lines, patient_lines)
+    store.apply(apply_refresh, month, stock_lines, patient_lines)

@@ -4,7 +4,7 @@ A pull has a name, such as its date. Running a pull of the same name again asks
 still missing; a new name asks for everything, which is how corrections arrive.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -12,15 +12,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import CENTRAL, ORG_LEVELS, SATELLITE, STANDALONE, require_known
+from tallyhouse.datasets import (
+    CENTRAL,
+    CENTRAL_DATASETS,
+    ORG_LEVELS,
+    SATELLITE,
+    STANDALONE,
+    require_known,
+)
 from tallyhouse.functions.periods import relative_periods
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.scope import number_requests, plan_data_requests, request_parameter
-from tallyhouse.plans.quarantine import quarantine_responses
+from tallyhouse.plans.quarantine import Sieve
 from tallyhouse.schemas import API_PAYLOADS, ARRIVAL, Table, text_columns
 from tallyhouse.session import run_together
 from tallyhouse.sources import api, payloads
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Change, Snapshot, Store
 from tallyhouse.workspace import materialize
 
 RESPONSES = Table(
@@ -42,12 +49,26 @@ ANSWERED = Table("answered", text_columns("dataset", "period", "source_id", "pul
 _NEXT_SEQ = "next payload_seq"
 _LIST_ENDPOINTS = (*payloads.CATALOGS, *payloads.SITE_ENDPOINTS)
 
+# What a pull can be asked for.
+CONTENTS = (
+    *payloads.CATALOGS,
+    CENTRAL,
+    STANDALONE,
+    payloads.METADATA_ENDPOINT,
+    payloads.DATA_VALUES_ENDPOINT,
+)
+
 
 def responses_of(store: Store, pull: str) -> DataFrame:
     """What a pull has landed. A request that got no answer has a null ``body``."""
     return store.read(RESPONSES).where(F.col("pull") == pull)
 
 
+def list_behind(dataset: str) -> str:
+    """The catalog whose ids a dataset's values are asked for by."""
+    return payloads.GROUPS_ENDPOINT if dataset in CENTRAL_DATASETS else "facility"
+
+
 def listed_ids(responses: DataFrame) -> DataFrame:
     """The facilities and supply groups to ask for, as ``parameter`` and ``source_id``."""
     listed = payloads.list_catalogs(responses, ["facility", payloads.GROUPS_ENDPOINT])
@@ -57,14 +78,15 @@ def listed_ids(responses: DataFrame) -> DataFrame:
 
 def opening_requests(ids: api.SourceIds) -> list[tuple[str, str | None, str]]:
     """Endpoint, request key and path of the requests that depend on no other response."""
+    paths = ids.paths
     return [
-        *((name, None, api.UNITS_AT_LEVEL % level) for name, level in ORG_LEVELS.items()),
-        ("datasets", None, api.DATASET_LIST),
-        (payloads.GROUPS_ENDPOINT, None, api.GROUPS_IN_SET % ids.supply_group_set),
-        (CENTRAL, None, api.UNITS_IN_GROUP % ids.central_group),
-        (STANDALONE, None, api.UNITS_IN_GROUP % ids.standalone_group),
+        *((name, None, paths.units_at_level % level) for name, level in ORG_LEVELS.items()),
+        ("datasets", None, paths.dataset_list),
+        (payloads.GROUPS_ENDPOINT, None, paths.groups_in_set % ids.supply_group_set),
+        (CENTRAL, None, paths.units_in_group % ids.central_group),
+        (STANDALONE, None, paths.units_in_group % ids.standalone_group),
         *(
-            (payloads.METADATA_ENDPOINT, dataset_id, api.DATASET_METADATA % dataset_id)
+            (payloads.METADATA_ENDPOINT, dataset_id, paths.dataset_metadata % dataset_id)
             for dataset_id in ids.datasets.values()
         ),
     ]
@@ -107,6 +129,10 @@ class Pull:
     def responses(self) -> DataFrame:
         return responses_of(self.store, self.name)
 
+    def unanswered(self) -> DataFrame:
+        """The requests that have no usable answer so far. Running the pull again repeats them."""
+        return payloads.unreadable_responses(self.responses()).drop("body")
+
     def land(self, requests: DataFrame) -> int:
         """Fetch and land those of ``requests`` that this pull has not made yet, and count them."""
         with self.store.change() as change:
@@ -128,7 +154,7 @@ class Pull:
     def retry_unreadable(self) -> None:
         """Ask again where no usable answer came. The new one takes the old one's place in order."""
         with self.store.change() as change:
-            failed = payloads.unreadable_responses(self.responses()).drop("body")
+            failed = self.unanswered()
             if not failed.isEmpty():
                 change.upsert(RESPONSES, materialize(self.fetch(failed)), ["payload_seq"])
 
@@ -145,8 +171,10 @@ def _keyed_requests(keys: DataFrame, endpoint: str, template: str) -> DataFrame:
     )
 
 
-def _value_requests(plan: DataFrame, dataset_ids: Mapping[str, str]) -> DataFrame:
-    return api.data_requests(plan, dataset_ids).withColumns(
+def _value_requests(
+    plan: DataFrame, dataset_ids: Mapping[str, str], paths: api.RequestPaths
+) -> DataFrame:
+    return api.data_requests(plan, dataset_ids, paths).withColumns(
         {
             "endpoint": F.lit(payloads.DATA_VALUES_ENDPOINT),
             "request_key": F.col("dataset"),
@@ -156,42 +184,58 @@ def _value_requests(plan: DataFrame, dataset_ids: Mapping[str, str]) -> DataFram
 
 
 def fetch_live_api(
-    pull: Pull, ids: api.SourceIds, window: str = "LAST_MONTH", as_of: date | None = None
+    pull: Pull,
+    ids: api.SourceIds,
+    window: str = "LAST_MONTH",
+    as_of: date | None = None,
+    contents: Collection[str] = CONTENTS,
 ) -> DataFrame:
-    """Land every response that a month-end close needs, and return them.
+    """Land ``contents`` for the datasets of ``ids``, and return the requests left unanswered.
 
-    The lists come first, then the members and elements that they name, then the reported values.
+    By default that is all that a month-end close needs. The lists come first, including those that
+    the chosen contents rest on, then the members and elements that they name, then the values.
     """
-    periods = relative_periods(window, as_of)
+    require_known("content", contents, CONTENTS)
+    periods, endpoints = relative_periods(window, as_of), set(contents)
+    if CENTRAL in contents:
+        endpoints.add(payloads.GROUPS_ENDPOINT)
+    if payloads.DATA_VALUES_ENDPOINT in contents:
+        endpoints.update(map(list_behind, ids.datasets))
     pull.retry_unreadable()
 
+    wanted = [request for request in opening_requests(ids) if request[0] in endpoints]
     opening = pull.store.spark.createDataFrame(
-        opening_requests(ids), "endpoint string, request_key string, path string"
+        wanted, "endpoint string, request_key string, path string"
     )
     pull.land_lists(opening.withColumn("page", F.lit(1)))
 
     lists = pull.responses()
-    groups = payloads.scan_groups(lists).select("group_id")
+    groups = payloads.scan_groups(lists).select("group_id").where(F.lit(CENTRAL in contents))
     elements = payloads.scan_dataset_metadata(lists).select(F.explode("element_ids")).distinct()
     pull.land_lists(
-        _keyed_requests(groups, SATELLITE, api.UNITS_IN_GROUP).unionByName(
-            _keyed_requests(elements, payloads.ELEMENT_ENDPOINT, api.ELEMENT)
+        _keyed_requests(groups, SATELLITE, ids.paths.units_in_group).unionByName(
+            _keyed_requests(elements, payloads.ELEMENT_ENDPOINT, ids.paths.element)
         )
     )
 
-    plan = plan_data_requests(listed_ids(lists), periods, list(ids.datasets))
-    pull.land(_value_requests(plan, ids.datasets))
-    return pull.responses()
+    if payloads.DATA_VALUES_ENDPOINT in contents:
+        plan = plan_data_requests(listed_ids(lists), periods, list(ids.datasets))
+        pull.land(_value_requests(plan, ids.datasets, ids.paths))
+    return pull.unanswered()
 
 
 def fetch_data_values(
-    pull: Pull, wanted: DataFrame, dataset_ids: Mapping[str, str], first_seq: int = 0
+    pull: Pull,
+    wanted: DataFrame,
+    dataset_ids: Mapping[str, str],
+    first_seq: int = 0,
+    paths: api.RequestPaths = api.DEFAULT_PATHS,
 ) -> DataFrame:
     """One response per month and hundred of the ``wanted`` ids, each fetched once.
 
     ``wanted`` has distinct rows of ``dataset``, ``period``, ``parameter`` and ``source_id``.
     """
-    requests = _value_requests(number_requests(wanted, ["dataset", "period"]), dataset_ids)
+    requests = _value_requests(number_requests(wanted, ["dataset", "period"]), dataset_ids, paths)
     numbered = number_rows(requests, ["dataset", "period", "request_no"], "payload_seq", first_seq)
     return materialize(pull.fetch(numbered))
 
@@ -214,32 +258,44 @@ def extract_data_values(
     dataset_ids: Mapping[str, str],
     window: str = "LAST_MONTH",
     as_of: date | None = None,
-) -> None:
+    paths: api.RequestPaths = api.DEFAULT_PATHS,
+) -> DataFrame:
     """Land one dataset's values for a column of unit or group ids in ``LANDED_VALUES``.
 
     Records are published together with the ids that they answer. A restart therefore asks only for
-    the others, and lands nothing twice even if the list of ids has changed in between.
+    the others, and lands nothing twice even if the list of ids has changed in between. Returns the
+    ids and periods that are still without an answer.
     """
     require_known("dataset", [dataset], dataset_ids)
     wanted = wanted_values(source_ids, dataset, relative_periods(window, as_of))
-    with pull.store.change() as change:
-        answered = change.read(ANSWERED, {(pull.name,)})
-        missing = wanted.join(answered, ["source_id", "period", "dataset"], "left_anti")
-        if missing.isEmpty():
+
+    def missing(snapshot: Snapshot) -> DataFrame:
+        answered = snapshot.read(ANSWERED, {(pull.name,)})
+        return wanted.join(answered, ["source_id", "period", "dataset"], "left_anti")
+
+    def land(change: Change) -> None:
+        if missing(change).isEmpty():
             return
         first_seq = change.progress.get(_NEXT_SEQ, 0)
-        responses = fetch_data_values(pull, missing, dataset_ids, first_seq)
+        responses = fetch_data_values(pull, missing(change), dataset_ids, first_seq, paths)
         change.progress[_NEXT_SEQ] = first_seq + responses.count()
 
-        asked_for = F.col("period").alias("requested_period")
-        records = payloads.scan_data_values(responses.select(*API_PAYLOADS.columns, asked_for))
-        values = records.withColumn("seq", payloads.arrival_order())
-
-        def keep_receipts() -> None:
-            failed = materialize(payloads.unreadable_responses(responses))
-            quarantine_responses(change, failed)
-            good = responses.join(failed, "payload_seq", "left_anti")
-            receipts = good.withColumn("source_id", F.explode("source_ids"))
-            change.append(ANSWERED, receipts.withColumn("pull", F.lit(pull.name)))
-
-        run_together(change.spark, [partial(change.append, LANDED_VALUES, values), keep_receipts])
+        sieve = Sieve()
+        asked = responses.select(*API_PAYLOADS.columns, F.col("period").alias("requested_period"))
+        values = payloads.scan_data_values(asked, sieve.scan).withColumn(
+            "seq", payloads.arrival_order()
+        )
+        receipts = (
+            responses.join(sieve.unreadable(), "payload_seq", "left_anti")
+            .withColumn("source_id", F.explode("source_ids"))
+            .withColumn("pull", F.lit(pull.name))
+        )
+        writes = [
+            partial(change.append, LANDED_VALUES, values),
+            partial(change.append, ANSWERED, receipts),
+            partial(sieve.quarantine, change),
+        ]
+        run_together(change.spark, writes)
+
+    pull.store.apply(land)
+    return missing(Snapshot(pull.store))

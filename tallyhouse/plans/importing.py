@@ -9,13 +9,13 @@ from tallyhouse.datasets import require_known
 from tallyhouse.operators.routing import REPORT_KEY
 from tallyhouse.sources.store import Store
 
-_ITEM_TABLES = (schemas.STORED_STOCK_ITEMS, schemas.STORED_PATIENT_ITEMS)
+_REPORT_PARTS = (schemas.STORED_LOGS, schemas.STORED_STOCK_ITEMS, schemas.STORED_PATIENT_ITEMS)
 IMPORTABLE = {
     table.name: table
     for table in (
         schemas.FACILITY,
         schemas.STORED_REPORTS,
-        *_ITEM_TABLES,
+        *_REPORT_PARTS,
         schemas.STORED_DASHBOARDS,
         schemas.STORED_PROCUREMENT,
         schemas.PROCUREMENT_ITEMS,
@@ -26,11 +26,12 @@ IMPORTABLE = {
 def import_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
     """Copy input tables, given by name, into a store in one change.
 
-    Items need their ``reports`` too. Those keep their ids, and items without one are kept as well.
+    Items and log rows need their ``reports`` too. Those keep their ids, and rows without a report
+    are kept as well.
     """
     require_known("table", tables, IMPORTABLE)
     contents = {IMPORTABLE[name]: rows for name, rows in tables.items()}
-    for table in contents.keys() & _ITEM_TABLES:
+    for table in contents.keys() & _REPORT_PARTS:
         keys = tables["reports"].select("report_id", *REPORT_KEY)
         contents[table] = contents[table].join(keys, "report_id", "left")
     store.replace_tables(contents)

@@ -5,13 +5,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.datasets import DATASETS
+from tallyhouse.datasets import CENTRAL, DATASETS, SATELLITE, STANDALONE
 from tallyhouse.functions.periods import period_text, shift_month
+from tallyhouse.operators.keys import fingerprints
 from tallyhouse.operators.routing import Lookups
 from tallyhouse.plans.dashboard_refresh import apply_refresh
 from tallyhouse.plans.facility_sync import apply_central_sites, apply_standalone_sites
 from tallyhouse.plans.report_load import load_responses
 from tallyhouse.schemas import FACILITY
+from tallyhouse.sources.payloads import DATA_VALUES_ENDPOINT, GROUPS_ENDPOINT, from_endpoints
 from tallyhouse.sources.store import Change, Store
 
 
@@ -27,27 +29,50 @@ def month_end_close(
     """Close the month before ``as_of``, and return the names of the stages that this call ran.
 
     Facilities are synced first, so that new sites' cells load and sums follow the new parents.
-    Each stage is published with a note that it is finished, and a restart continues with the first
-    that is not. To close the month again on the same day, give the run a new ``run_name``.
+    Each stage is published with a fingerprint of its input and of the earlier stages' input. Run
+    again, the job skips the stages whose fingerprint still holds: it continues after a failure, and
+    picks up responses that have been repaired since. A new ``run_name`` runs all stages.
     """
     as_of = as_of or date.today()
     month = shift_month(as_of, -1)
-    run = f"close {month} in run {run_name or as_of}"
+    run = f"close of {month} in run {run_name or as_of}"
 
     def load(change: Change) -> None:
         lookups = Lookups.prepare(category_map, change.read(FACILITY), element_map)
         load_responses(change, payloads, lookups, DATASETS, [period_text(month)], run_ts)
 
-    stages: dict[str, Callable[[Change], None]] = {
-        "central sites": lambda change: apply_central_sites(change, payloads),
-        "standalone sites": lambda change: apply_standalone_sites(change, payloads),
-        "reports": load,
-        "dashboards": lambda change: apply_refresh(change, month),
+    # Each stage with the inputs that it is the first to read.
+    stages: dict[str, tuple[Callable[[Change], None], dict[str, DataFrame]]] = {
+        "central sites": (
+            lambda change: apply_central_sites(change, payloads),
+            {"central": from_endpoints(payloads, CENTRAL, GROUPS_ENDPOINT, SATELLITE)},
+        ),
+        "standalone sites": (
+            lambda change: apply_standalone_sites(change, payloads),
+            {"standalone": from_endpoints(payloads, STANDALONE)},
+        ),
+        "reports": (
+            load,
+            {
+                "values": from_endpoints(payloads, DATA_VALUES_ENDPOINT),
+                "categories": category_map,
+                "elements": element_map,
+            },
+        ),
+        "dashboards": (lambda change: apply_refresh(change, month), {}),
     }
-    finished = store.progress(run, [])
-    unfinished = [name for name in stages if name not in finished]
-    for name in unfinished:
-        with store.change() as change:
-            stages[name](change)
-            change.progress.setdefault(run, []).append(name)
-    return unfinished
+    prints = fingerprints(
+        **{name: rows for _, read in stages.values() for name, rows in read.items()}
+    )
+    finished, inputs, ran = store.progress(run, {}), [], []
+
+    def run_stage(change: Change, name: str) -> None:
+        stages[name][0](change)
+        change.progress.setdefault(run, {})[name] = list(inputs)
+
+    for name, (_, read) in stages.items():
+        inputs.extend(map(prints.get, read))
+        if ran or finished.get(name) != inputs:
+            store.apply(run_stage, name)
+            ran.append(name)
+    return ran

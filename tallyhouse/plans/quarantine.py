@@ -1,14 +1,42 @@
 """Setting aside responses that cannot be read, so that someone can fetch them again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.keys import union_all
 from tallyhouse.schemas import UNREADABLE_RESPONSES
-from tallyhouse.sources.payloads import unreadable_responses
+from tallyhouse.sources.payloads import entries_among, marked_entries, unreadable_responses
 from tallyhouse.sources.store import Change
+from tallyhouse.workspace import materialize
+
+
+class Sieve:
+    """Parses each body once, for both its entries and the quarantine.
+
+    Pass ``scan`` to the scans of ``tallyhouse.sources.payloads``, then call ``quarantine``.
+    """
+
+    def __init__(self):
+        self._unreadable: list[DataFrame] = []
+
+    def scan(self, payloads: DataFrame, array: str, fields: Sequence[str]) -> DataFrame:
+        """``scan_entries``, written down together with the bodies that were unreadable."""
+        marked = materialize(marked_entries(payloads, array, fields))
+        self._unreadable.append(marked.where("NOT readable"))
+        return entries_among(marked)
+
+    def check(self, payloads: DataFrame) -> None:
+        """Take in responses whose entries nobody needs."""
+        self._unreadable.append(unreadable_responses(payloads))
 
+    def unreadable(self) -> DataFrame:
+        """The responses scanned so far that are not one well-formed JSON object."""
+        return union_all([UNREADABLE_RESPONSES.conform(rows) for rows in self._unreadable])
 
-def quarantine_responses(change: Change, payloads: DataFrame) -> None:
-    """Add the unreadable ones among ``payloads`` to the quarantine table, each only once."""
-    known = change.read(UNREADABLE_RESPONSES).select("payload_seq")
-    unseen = unreadable_responses(payloads).join(known, "payload_seq", "left_anti")
-    change.append(UNREADABLE_RESPONSES, unseen)
+    def quarantine(self, change: Change) -> None:
+        """Add the ``unreadable`` responses to the quarantine table, each only once."""
+        known = change.read(UNREADABLE_RESPONSES).select("payload_seq")
+        change.append(
+            UNREADABLE_RESPONSES, self.unreadable().join(known, "payload_seq", "left_anti")
+        )

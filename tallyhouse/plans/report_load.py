@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.datasets import CENTRAL_STOCK, DATASETS, PATIENT_DATASETS, STOCK_DATASETS
 from tallyhouse.functions.periods import period_text, relative_periods, window_months
+from tallyhouse.operators.keys import fingerprints_by
 from tallyhouse.operators.reports import Reports, build_reports
 from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
 from tallyhouse.operators.scope import select_values
-from tallyhouse.plans.quarantine import quarantine_responses
+from tallyhouse.plans.quarantine import Sieve
 from tallyhouse.session import run_together
 from tallyhouse.sources.payloads import DATA_VALUES_ENDPOINT, from_endpoints, loadable_values
 from tallyhouse.sources.store import Change, Partition, Store, partitions_of
-from tallyhouse.workspace import materialize, scratch_scope
+from tallyhouse.workspace import scratch_scope
 
 
 def replace_reports(
@@ -60,8 +61,8 @@ def load_reports(
 ) -> None:
     """Load landed values of some datasets, for ``periods`` or for all months, in one pass."""
     selected = select_values(values, datasets, periods)
-    with store.change() as change:
-        replace_reports(change, build_reports(selected, lookups, datasets, run_ts))
+    with scratch_scope(store.spark):
+        store.apply(replace_reports, build_reports(selected, lookups, datasets, run_ts))
 
 
 def backfill_reports(
@@ -88,25 +89,35 @@ def resume_backfill(
 ) -> list[date]:
     """Reload a window month by month, newest first, and return the months that this call loaded.
 
-    Each month is published together with a note that it is finished. Called again with the same
-    datasets and ``as_of``, the job skips those months and redoes the one that it was stopped in.
+    Each month is published together with a fingerprint of its input. Called again with the same
+    datasets and ``as_of``, the job skips the months whose values and lookups are unchanged. It thus
+    redoes the month that it was stopped in, and any for which corrections have landed since.
     """
     as_of = as_of or date.today()
-    run = f"backfill {'+'.join(sorted(datasets))} as of {as_of}"
-    finished = store.progress(run, [])
-    months = [month for month in window_months(window, as_of) if str(month) not in finished]
+    run = f"reload {'+'.join(sorted(datasets))} as of {as_of}"
+    months = {period_text(month): month for month in window_months(window, as_of)}
+    landed = fingerprints_by(select_values(values, datasets, list(months)), "period")
+    translated_by, finished = lookups.fingerprints(), store.progress(run, {})
+    inputs = {period: [landed.get(period), translated_by] for period in months}
+    months = {
+        period: month for period, month in months.items() if finished.get(period) != inputs[period]
+    }
     if not months:
         return []
-    selected = select_values(values, datasets, [period_text(month) for month in months])
+
     with scratch_scope(store.spark):
+        selected = select_values(values, datasets, list(months))
         reports = build_reports(selected, lookups, datasets, run_ts).computed()
         touched = partitions_of(schemas.STORED_REPORTS, reports.submissions)
-        for month in months:
-            partitions = touched & {(dataset, str(month)) for dataset in datasets}
-            with store.change() as change:
-                replace_reports(change, reports.of_month(month), partitions)
-                change.progress.setdefault(run, []).append(str(month))
-    return months
+
+        def reload(change: Change, period: str) -> None:
+            partitions = touched & {(dataset, str(months[period])) for dataset in datasets}
+            replace_reports(change, reports.of_month(months[period]), partitions)
+            change.progress.setdefault(run, {})[period] = inputs[period]
+
+        for period in months:
+            store.apply(reload, period)
+    return list(months.values())
 
 
 def load_responses(
@@ -121,12 +132,13 @@ def load_responses(
     # A response that names no dataset is never loaded, but no other run would quarantine it.
     concerned = F.col("request_key").isin(*datasets) | F.col("request_key").isNull()
     responses = from_endpoints(payloads, DATA_VALUES_ENDPOINT).where(concerned)
-    values = select_values(loadable_values(responses), datasets, periods)
+    sieve = Sieve()
+    values = select_values(loadable_values(responses, sieve.scan), datasets, periods)
 
     def load() -> None:
-        replace_reports(change, build_reports(materialize(values), lookups, datasets, run_ts))
+        replace_reports(change, build_reports(values, lookups, datasets, run_ts))
 
-    run_together(change.spark, [load, partial(quarantine_responses, change, responses)])
+    run_together(change.spark, [load, partial(sieve.quarantine, change)])
 
 
 def run_monthly_load(
@@ -140,5 +152,4 @@ def run_monthly_load(
 ) -> None:
     """The routine job: load one dataset's recent months from raw responses."""
     periods = relative_periods(window, as_of)
-    with store.change() as change:
-        load_responses(change, payloads, lookups, [dataset], periods, run_ts)
+    store.apply(load_responses, payloads, lookups, [dataset], periods, run_ts)

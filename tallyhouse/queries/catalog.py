@@ -18,6 +18,7 @@ from tallyhouse.queries import (
     responses,
     stock,
     streams,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -26,6 +27,7 @@ _TOPICS = (
     responses,
     loads,
     load_steps,
+    upkeep,
     facilities,
     dashboards,
     quality,

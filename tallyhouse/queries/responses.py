@@ -10,7 +10,7 @@ from tallyhouse.functions import coordinates
 from tallyhouse.functions.periods import relative_periods
 from tallyhouse.operators import facilities, scope
 from tallyhouse.plans.extract import listed_ids
-from tallyhouse.plans.quarantine import quarantine_responses
+from tallyhouse.plans.quarantine import Sieve
 from tallyhouse.queries.inputs import AS_OF, Tables, new_store
 from tallyhouse.queries.shared_sql import RECORDS, RESPONSES, UNITS, entries
 from tallyhouse.sources import payloads
@@ -55,12 +55,10 @@ def scan_data_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The responses that cannot be read go to quarantine.
     """
-    responses = payloads.from_endpoints(_responses(spark, data_dir), payloads.DATA_VALUES_ENDPOINT)
-    with new_store(spark, "responses").change() as change:
-        quarantine_responses(change, responses)
-    return payloads.scan_data_values(responses).select(
-        "payload_seq", "position", "dataset", *payloads.VALUE_FIELDS.values()
-    )
+    sieve = Sieve()
+    values = payloads.scan_data_values(_responses(spark, data_dir), sieve.scan)
+    new_store(spark, "responses").apply(sieve.quarantine)
+    return values.select("payload_seq", "position", "dataset", *payloads.VALUE_FIELDS.values())
 
 
 SCAN_DATA_VALUES_SQL = f"WITH {RESPONSES}, {RECORDS} SELECT * FROM records"

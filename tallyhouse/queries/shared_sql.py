@@ -194,6 +194,33 @@ new_patients AS (
 )"""
 
 
+ITEM_SUM = """list_sum([balance, received, dispensed_packs, losses, adjustments, adjustments_neg,
+    count, expiry_quant, out_of_stock, resupply, aggr_consumed, aggr_on_hand, total])"""
+
+
+def reloaded(patient_items: str = "SELECT * FROM patient_items") -> str:
+    """``reloaded``: every report with its contents, after a ``load`` over the stored ones."""
+    contents = f"""count(coalesce(drug_id, regimen_id)) AS item_count, log_count,
+           sum({ITEM_SUM})::DECIMAL(28, 4) AS measure_sum, min(expiry_date) AS first_expiry"""
+    return f"""
+kept AS (
+    SELECT *, (SELECT count(*) FROM report_logs WHERE report_id = reports.report_id) AS log_count
+    FROM reports ANTI JOIN headers USING (dataset, facility_id, period_begin)
+),
+reloaded AS (
+    SELECT dataset, facility_id, period_begin, report_id AS kept_id, status, {contents}
+    FROM kept
+    LEFT JOIN (SELECT * FROM stock_items UNION ALL BY NAME {patient_items}) USING (report_id)
+    GROUP BY ALL
+    UNION ALL
+    SELECT dataset, facility_id, period_begin, NULL, 'pending', {contents}
+    FROM (SELECT *, 1::BIGINT AS log_count FROM headers)
+    LEFT JOIN (SELECT * FROM new_stock UNION ALL BY NAME SELECT * FROM new_patients)
+    USING (dataset, facility_id, period_begin)
+    GROUP BY ALL
+)"""
+
+
 LINES = """
 stock_lines AS (SELECT * FROM stock_items JOIN reports USING (report_id)),
 patient_lines AS (SELECT * FROM patient_items JOIN reports USING (report_id))"""

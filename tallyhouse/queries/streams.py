@@ -67,7 +67,7 @@ def stream_stock_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Tables(spark, data_dir), new_store(spark, "stream")
     archive, lookups = select_values(tables["data_values"], [FACILITY_STOCK]), tables.lookups()
     replay(archive, DATA_VALUES, lambda landed: reports.keep_stock_reports(landed, store, lookups))
-    items = store.read(STORED_STOCK_ITEMS)
+    items = reports.with_revisions(store, STORED_STOCK_ITEMS)
     return items.select("facility_id", "period_begin", "drug_id", *STOCK_MEASURES)
 
 
@@ -81,7 +81,7 @@ def stream_central_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         archive, DATA_VALUES, lambda landed: reports.keep_central_patients(landed, store, lookups)
     )
-    return store.read(reports.CENTRAL_PATIENT_TOTALS)
+    return reports.central_patient_totals(store)
 
 
 STREAM_CENTRAL_PATIENTS_SQL = f"""

@@ -1,5 +1,6 @@
 """Declared schemas of the input tables and of the tables that the batch jobs maintain."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,16 @@ ARRIVAL = "decimal(29,0)"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its column types in order, and the columns that name its folders."""
+    """A table's name, its column types in order, and the columns that name its folders.
+
+    A table that is updated by appending has ``settle``, which merges its rows into the current
+    ones.
+    """
 
     name: str
     columns: dict[str, str]
     partition_by: tuple[str, ...] = ()
+    settle: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def ddl(self) -> str:
@@ -55,6 +61,17 @@ DATA_VALUES = Table(
 API_PAYLOADS = Table(
     "api_payloads", {"payload_seq": "bigint", **text_columns("endpoint", "request_key", "body")}
 )
+SOURCE_RESPONSES = Table(
+    "source_responses",
+    {
+        "response_id": "bigint",
+        "server_id": "bigint",
+        **text_columns("endpoint", "request_key", "period", "ids"),
+        "page": "int",
+        "status": "int",
+        "body": "string",
+    },
+)
 ORG_UNITS = Table(
     "org_units", {"org_unit": "string", "name": "string", "level": "int", "parent_unit": "string"}
 )
@@ -139,11 +156,13 @@ PROCUREMENT_ITEMS = Table(
 INPUT_TABLES = (
     DATA_VALUES,
     API_PAYLOADS,
+    SOURCE_RESPONSES,
     ORG_UNITS,
     FACILITY,
     ELEMENT_MAP,
     CATEGORY_MAP,
     REPORTS,
+    REPORT_LOGS,
     STOCK_ITEMS,
     PATIENT_ITEMS,
     DASHBOARD_TOTALS,

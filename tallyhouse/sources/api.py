@@ -12,7 +12,7 @@ from http import HTTPStatus
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
-from urllib.parse import urlsplit
+from urllib.parse import urljoin, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -23,26 +23,36 @@ from tallyhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Request paths below the API's base URL.
-UNITS_AT_LEVEL = "organisationUnits.json?level=%s&fields=id,name"
-DATASET_LIST = "dataSets.json?fields=id,name"
-DATASET_METADATA = "dataSets/%s/metadata.json"
-ELEMENT = "dataElements/%s.json"
-GROUPS_IN_SET = "organisationUnitGroupSets/%s/organisationUnitGroups?fields=id,name"
-UNITS_IN_GROUP = "organisationUnitGroups/%s/organisationUnits?fields=id,code,name,coordinates"
-DATA_VALUES = "dataValueSets.json?dataSet=%s&period=%s"
-
 DEFAULT_CONNECTIONS = 8
 
 
+@dataclass(frozen=True)
+class RequestPaths:
+    """Templates of the requests: paths below the API's base URL, or whole URLs."""
+
+    units_at_level: str = "organisationUnits.json?level=%s&fields=id,name"
+    dataset_list: str = "dataSets.json?fields=id,name"
+    dataset_metadata: str = "dataSets/%s/metadata.json"
+    element: str = "dataElements/%s.json"
+    groups_in_set: str = "organisationUnitGroupSets/%s/organisationUnitGroups?fields=id,name"
+    units_in_group: str = (
+        "organisationUnitGroups/%s/organisationUnits?fields=id,code,name,coordinates"
+    )
+    data_values: str = "dataValueSets.json?dataSet=%s&period=%s"
+
+
+DEFAULT_PATHS = RequestPaths()
+
+
 @dataclass(frozen=True)
 class SourceIds:
-    """The ids under which one installation of the source keeps the programme's lists."""
+    """The ids and paths under which one installation of the source keeps the programme's lists."""
 
     central_group: str
     standalone_group: str
     supply_group_set: str
     datasets: Mapping[str, str]
+    paths: RequestPaths = DEFAULT_PATHS
 
 
 class Source(Protocol):
@@ -63,9 +73,8 @@ class HttpSource:
 
     def get(self, path: str) -> str | None:
         """Retry outages with growing pauses. A refused login fails the job at once."""
-        request = urllib.request.Request(
-            f"{self.base_url.rstrip('/')}/{path}", headers={"Accept": "application/json"}
-        )
+        url = urljoin(f"{self.base_url.rstrip('/')}/", path)
+        request = urllib.request.Request(url, headers={"Accept": "application/json"})
         login = base64.b64encode(f"{self.username}:{self.password}".encode()).decode()
         request.add_unredirected_header("Authorization", f"Basic {login}")
         for attempt in range(self.attempts):
@@ -111,7 +120,7 @@ class FolderSource:
 
 
 def request_path(template: str, *arguments: Column | str) -> Column:
-    """One of the path templates above, filled with URL-encoded column values."""
+    """One of the ``RequestPaths``, filled with URL-encoded column values."""
     return F.format_string(template, *map(F.url_encode, arguments))
 
 
@@ -120,17 +129,22 @@ def page_path(path: Column, page: Column) -> Column:
     return F.when(page > 1, F.format_string("%s&page=%s", path, page)).otherwise(path)
 
 
-def data_requests(plan: DataFrame, dataset_ids: Mapping[str, str]) -> DataFrame:
+def values_path(paths: RequestPaths, dataset_id: Column, parameter: Column, ids: Column) -> Column:
+    """The path that asks for the values of an array of ids in the row's ``period``."""
+    asked = F.transform(ids, lambda source_id: F.concat_ws("=", parameter, F.url_encode(source_id)))
+    return F.concat_ws("&", request_path(paths.data_values, dataset_id, "period"), asked)
+
+
+def data_requests(
+    plan: DataFrame, dataset_ids: Mapping[str, str], paths: RequestPaths = DEFAULT_PATHS
+) -> DataFrame:
     """One row per request of a ``plan_data_requests`` plan, with ``source_ids`` and ``path``."""
     dataset_id = F.map_from_arrays(F.lit(list(dataset_ids)), F.lit(list(dataset_ids.values())))
     requests = plan.groupBy("dataset", "period", "parameter", "request_no").agg(
         F.sort_array(F.collect_list("source_id")).alias("source_ids")
     )
-    asked = F.transform(
-        "source_ids", lambda source_id: F.concat_ws("=", "parameter", F.url_encode(source_id))
-    )
-    base = request_path(DATA_VALUES, dataset_id[F.col("dataset")], "period")
-    return requests.withColumn("path", F.concat_ws("&", base, asked))
+    path = values_path(paths, dataset_id[F.col("dataset")], F.col("parameter"), F.col("source_ids"))
+    return requests.withColumn("path", path)
 
 
 def _answer(source: Source, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,10 +43,11 @@ class Files:
         """Give a file or folder a name that is not taken yet."""
         destination = self._path(target)
         self._system.mkdirs(destination.getParent())
-        if self._system.exists(destination):
-            raise FileExistsError(target)
-        if not self._system.rename(self._path(source), destination):
-            raise OSError(f"could not rename {source} to {target}")
+        if self._system.exists(destination) or not self._system.rename(
+            self._path(source), destination
+        ):
+            failure = FileExistsError if self._system.exists(destination) else OSError
+            raise failure(f"could not rename {source} to {target}")
 
     def make_temporary_folder(self, path: str) -> None:
         """Create a folder that lasts until ``release`` is called or the application ends."""

@@ -5,7 +5,8 @@ counts only if it is exactly one well-formed JSON object, so a response that was
 rows at all. An entry's place in arrival order is its ``payload_seq``, then its ``position``.
 """
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ ELEMENT_ENDPOINT = "element"
 SITE_ENDPOINTS = (CENTRAL, STANDALONE, SATELLITE)
 
 UNITS_ARRAY = "organisationUnits"
+VALUES_ARRAY = "dataValues"
 # Catalog endpoints and the JSON array in which each lists its entries.
 CATALOGS = {
     "county": UNITS_ARRAY,
@@ -44,6 +46,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# A field name that no body can know, and so cannot use to close its own envelope.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
+# ``scan_entries``, or a function that gives the same rows.
+EntryScan = Callable[[DataFrame, str, Sequence[str]], DataFrame]
+
 
 def array_field(array: str, fields: Sequence[str]) -> str:
     """The schema of a JSON field that holds an array of objects with text fields."""
@@ -52,10 +60,11 @@ def array_field(array: str, fields: Sequence[str]) -> str:
 
 def _enveloped(fields: str) -> Column:
     # from_json stops after the first value and ignores what follows. Inside an envelope, anything
-    # after the object becomes a syntax error, a second document or a missing end mark.
-    envelope = F.concat(F.lit('{"documents":['), "body", F.lit('],"closed":true}'))
-    schema = f"documents array<struct<{fields}>>, closed boolean, fault string"
-    return F.from_json(envelope, schema, _STRICT_JSON)
+    # after the object becomes a syntax error or a second document, or cuts off the seal.
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":true}}]}}'
+    members = ", ".join(filter(None, [f"{_SEAL}: boolean", fields]))
+    schema = f"{_SEAL} array<struct<{members}>>, fault string"
+    return F.from_json(F.concat(F.lit(opening), "body", F.lit(closing)), schema, _STRICT_JSON)
 
 
 def parse_bodies(payloads: DataFrame, fields: str = "") -> DataFrame:
@@ -66,8 +75,8 @@ def parse_bodies(payloads: DataFrame, fields: str = "") -> DataFrame:
     if fields:
         # A field of the wrong type is a fault too. Only those few bodies get a second look.
         well_formed |= _enveloped("")["fault"].isNull()
-    readable = F.col("closed") & (F.size("documents") == 1) & well_formed
-    document = F.when(readable, F.get("documents", 0))
+    sealed = (F.size(_SEAL) == 2) & F.get(_SEAL, 1)[_SEAL]
+    document = F.when(sealed & well_formed, F.get(_SEAL, 0))
     return parsed.select(*payloads.columns, document.alias("document"))
 
 
@@ -82,11 +91,26 @@ def unreadable_responses(payloads: DataFrame) -> DataFrame:
 
 def scan_entries(payloads: DataFrame, array: str, fields: Sequence[str]) -> DataFrame:
     """One row per entry of each body's ``array``, with its ``position`` and ``fields``."""
-    entries = parse_bodies(payloads, array_field(array, fields)).select(
-        *(name for name in payloads.columns if name != "body"),
-        F.posexplode(F.col("document")[array]).alias("position", "entry"),
+    return entries_among(marked_entries(payloads, array, fields))
+
+
+def marked_entries(payloads: DataFrame, array: str, fields: Sequence[str]) -> DataFrame:
+    """``scan_entries``, plus a row without a position for each body that has no entry.
+
+    Rows say whether their body was ``readable``, and keep the ``body`` only if it was not.
+    """
+    readable = F.col("document").isNotNull()
+    judged = parse_bodies(payloads, array_field(array, fields)).withColumns(
+        {"readable": readable, "body": F.when(~readable, F.col("body"))}
     )
-    return entries.select("*", "entry.*").drop("entry")
+    entries = F.posexplode_outer(F.col("document")[array]).alias("position", "entry")
+    marked = judged.select(*payloads.columns, "readable", entries)
+    return marked.select("*", "entry.*").drop("entry")
+
+
+def entries_among(marked: DataFrame) -> DataFrame:
+    """The rows of ``scan_entries``, from those of ``marked_entries``."""
+    return marked.where(F.col("position").isNotNull()).drop("readable", "body")
 
 
 def arrival_order() -> Column:
@@ -94,16 +118,16 @@ def arrival_order() -> Column:
     return (F.col("payload_seq").cast("decimal(19,0)") * 10**10 + F.col("position")).cast(ARRIVAL)
 
 
-def scan_data_values(payloads: DataFrame) -> DataFrame:
+def scan_data_values(payloads: DataFrame, scan: EntryScan = scan_entries) -> DataFrame:
     """The reported values in data-value responses, unchanged and with their repeats."""
     responses = from_endpoints(payloads, DATA_VALUES_ENDPOINT)
-    entries = scan_entries(responses, "dataValues", list(VALUE_FIELDS))
+    entries = scan(responses, VALUES_ARRAY, list(VALUE_FIELDS))
     return entries.withColumnsRenamed({"request_key": "dataset", **VALUE_FIELDS}).drop("endpoint")
 
 
-def loadable_values(payloads: DataFrame) -> DataFrame:
+def loadable_values(payloads: DataFrame, scan: EntryScan = scan_entries) -> DataFrame:
     """The values that name their unit, element and combo, with their arrival order as ``seq``."""
-    records = scan_data_values(payloads).dropna(subset=["org_unit", "element", "combo"])
+    records = scan_data_values(payloads, scan).dropna(subset=["org_unit", "element", "combo"])
     return records.select(arrival_order().alias("seq"), "dataset", *VALUE_FIELDS.values())
 
 
@@ -130,10 +154,12 @@ def list_catalogs(payloads: DataFrame, catalogs: Sequence[str] = tuple(CATALOGS)
     return latest.select(F.col("endpoint").alias("catalog"), F.col("id").alias("source_id"), "name")
 
 
-def scan_org_units(payloads: DataFrame, categories: Sequence[str] = SITE_ENDPOINTS) -> DataFrame:
+def scan_org_units(
+    payloads: DataFrame, categories: Sequence[str] = SITE_ENDPOINTS, scan: EntryScan = scan_entries
+) -> DataFrame:
     """The units in site lists, tagged with the list's ``category``. Members name their group."""
     require_known("site category", categories, SITE_ENDPOINTS)
-    entries = scan_entries(
+    entries = scan(
         from_endpoints(payloads, *categories), UNITS_ARRAY, ["id", "code", "name", "coordinates"]
     )
     return entries.dropna(subset="id").select(
@@ -148,11 +174,9 @@ def scan_org_units(payloads: DataFrame, categories: Sequence[str] = SITE_ENDPOIN
     )
 
 
-def scan_groups(payloads: DataFrame) -> DataFrame:
+def scan_groups(payloads: DataFrame, scan: EntryScan = scan_entries) -> DataFrame:
     """One row per listed supply group, with the places where it is first and last listed."""
-    listings = scan_entries(
-        from_endpoints(payloads, GROUPS_ENDPOINT), CATALOGS[GROUPS_ENDPOINT], ["id"]
-    )
+    listings = scan(from_endpoints(payloads, GROUPS_ENDPOINT), CATALOGS[GROUPS_ENDPOINT], ["id"])
     return (
         listings.dropna(subset="id")
         .groupBy(F.col("id").alias("group_id"))

@@ -7,7 +7,7 @@ nor change two folders at once. So a job only ever writes new folders::
 
 It then publishes one small file, ``<root>/_versions/<n>.json``, that names each table's current
 folders and records the job's progress. A job that dies before that has changed nothing. Nothing
-is ever deleted here, and one job writes to a store at a time.
+is ever deleted here. Jobs may overlap: one that has used what another changed meanwhile runs again.
 """
 
 import json
@@ -18,7 +18,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,8 @@ from tallyhouse.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
 
@@ -41,6 +43,11 @@ COMPACT_AFTER = 32
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Up to this many partitions, a file from every task in each is cheaper than another shuffle.
 _FEW_PARTITIONS = 4
+_ATTEMPTS = 5
+
+
+class Conflict(FileExistsError):
+    """Another job has changed something that a change rests on."""
 
 
 def partitions_of(table: Table, *frames: DataFrame) -> set[Partition]:
@@ -84,10 +91,20 @@ class Store:
             yield change
             change.publish()
 
+    def apply(self, action: Callable[..., T], *arguments: Any) -> T:
+        """Call ``action(change, *arguments)`` as one change, and anew after a ``Conflict``."""
+        for remaining in reversed(range(_ATTEMPTS)):
+            try:
+                with self.change() as change:
+                    return action(change, *arguments)
+            except Conflict as conflict:
+                if not remaining:
+                    raise
+                logger.info("%s; trying again", conflict)
+
     def replace_tables(self, contents: Mapping[Table, DataFrame]) -> None:
         """Give several tables new contents in one change."""
-        with self.change() as change:
-            run_together(self.spark, (partial(change.replace, *pair) for pair in contents.items()))
+        self.apply(Change.replace_all, contents)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Superseded and abandoned folders of a table, for a retention policy to deal with."""
@@ -136,7 +153,7 @@ class Snapshot:
         base = f"{self.store.root}/{table.name}"
         reader = self.spark.read.schema(f"{table.ddl}, write string").option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        return rows.select(*table.columns)
+        return (table.settle(rows) if table.settle else rows).select(*table.columns)
 
 
 class Change(Snapshot):
@@ -145,20 +162,35 @@ class Change(Snapshot):
     def __init__(self, store: Store):
         super().__init__(store)
         self._folders_before, self._progress_before = deepcopy((self.folders, self.progress))
+        self._used: list[tuple[str, Collection[Partition] | None]] = []
+
+    def folders_of(
+        self, table: Table, partitions: Collection[Partition] | None = None
+    ) -> list[str]:
+        self._used.append((table.name, partitions))
+        return super().folders_of(table, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> set[Partition]:
         """Add rows without touching the stored ones, and return the partitions that grew."""
         written = self.store.write_folders(table, table.conform(rows))
-        self.folders[table.name] = self.folders_of(table) + written
+        self.folders[table.name] = self.folders.get(table.name, []) + written
         return set(map(_partition_in, written))
 
+    def fragmented(self, table: Table) -> set[Partition]:
+        """The partitions that many appends have left in small folders."""
+        folders = Counter(map(_partition_in, self.folders.get(table.name, [])))
+        return {partition for partition, count in folders.items() if count > COMPACT_AFTER}
+
     def compact(self, table: Table, tidy: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite the partitions that many appends have fragmented, through ``tidy`` if given."""
-        folders = Counter(map(_partition_in, self.folders_of(table)))
-        if fragmented := {part for part, count in folders.items() if count > COMPACT_AFTER}:
+        """Rewrite the ``fragmented`` partitions, through ``tidy`` if given."""
+        if fragmented := self.fragmented(table):
             rows = self.read(table, fragmented)
             self.replace(table, tidy(rows) if tidy else rows, fragmented)
 
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """``replace`` several whole tables at the same time."""
+        run_together(self.spark, (partial(self.replace, *pair) for pair in contents.items()))
+
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
     ) -> None:
@@ -168,7 +200,7 @@ class Change(Snapshot):
             # Unlike a plain repartition, this spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
         superseded = set(self.folders_of(table, partitions))
-        kept = [folder for folder in self.folders_of(table) if folder not in superseded]
+        kept = [folder for folder in self.folders.get(table.name, []) if folder not in superseded]
         self.folders[table.name] = kept + self.store.write_folders(table, rows)
 
     def upsert(
@@ -191,15 +223,37 @@ class Change(Snapshot):
             self.replace(table, merged, partitions)
 
     def publish(self) -> None:
-        """Make this version current. Raises if another job has published in the meantime."""
+        """Make this version current, on top of what other jobs have published meanwhile."""
         before = self._folders_before
         changed = sorted(name for name, now in self.folders.items() if now != before.get(name, []))
         if not changed and self.progress == self._progress_before:
             return
-        version = self.version + 1
-        state = {"version": version, "folders": self.folders, "progress": self.progress}
         versions = f"{self.store.root}/_versions"
-        draft = f"{versions}/{uuid.uuid4().hex}.draft"
-        self.store.files.write_text(draft, json.dumps(state))
-        self.store.files.rename(draft, f"{versions}/{version:012d}.json")
+        while True:
+            version = self.version + 1
+            state = {"version": version, "folders": self.folders, "progress": self.progress}
+            draft = f"{versions}/{uuid.uuid4().hex}.draft"
+            self.store.files.write_text(draft, json.dumps(state))
+            try:
+                self.store.files.rename(draft, f"{versions}/{version:012d}.json")
+                break
+            except FileExistsError:
+                self._catch_up(Snapshot(self.store))
         logger.info("published version %d of %s, changing %s", version, self.store.root, changed)
+
+    def _catch_up(self, newest: Snapshot) -> None:
+        """Take over other jobs' changes, unless this one has used what they touched."""
+        for name, theirs in newest.folders.items():
+            touched = set(theirs) ^ set(self._folders_before.get(name, []))
+            partitions = set(map(_partition_in, touched))
+            used = (some for table, some in self._used if table == name and touched)
+            if any(some is None or partitions.intersection(some) for some in used):
+                raise Conflict(f"another job has changed {name}")
+            self.folders[name] = sorted(touched ^ set(self.folders.get(name, [])))
+        for name, theirs in newest.progress.items():
+            if theirs != self._progress_before.get(name):
+                if self.progress.get(name) != self._progress_before.get(name):
+                    raise Conflict(f"another job has advanced {name}")
+                self.progress[name] = theirs
+        self.version = newest.version
+        self._folders_before, self._progress_before = newest.folders, newest.progress

@@ -10,9 +10,8 @@ from tallyhouse.operators.cells import filter_reported_values
 from tallyhouse.operators.scope import select_values
 from tallyhouse.schemas import Table
 from tallyhouse.sources.store import Change, Store
-from tallyhouse.streaming.merging import fold_into
+from tallyhouse.streaming.merging import fold_into, summarised
 from tallyhouse.streaming.runner import write_batches
-from tallyhouse.workspace import materialize
 
 WINDOW_DAYS = 7
 SESSION_GAP_MINUTES = 30
@@ -22,29 +21,6 @@ ENTRY_COUNTS = Table(
     "entry_counts",
     {"dataset": "string", "window_start": "date", "cells": "bigint", "blank_cells": "bigint"},
 )
-ENTRY_SESSIONS = Table(
-    "entry_sessions",
-    {
-        "org_unit": "string",
-        "session_start": "timestamp_ntz",
-        "session_end": "timestamp_ntz",
-        "cells": "bigint",
-        "end_month": "date",
-    },
-    ("end_month",),
-)
-REPORT_PAIRS = Table(
-    "report_pairs",
-    {
-        "org_unit": "string",
-        "period": "string",
-        "stock_at": "timestamp_ntz",
-        "patients_at": "timestamp_ntz",
-        "state": "string",
-        "period_begin": "date",
-    },
-    ("period_begin",),
-)
 
 
 def _timed(values: DataFrame) -> DataFrame:
@@ -74,14 +50,6 @@ def keep_entry_counts(values: DataFrame, store: Store, every: str | None = None)
     return write_batches(daily, store, ENTRY_COUNTS.name, apply, every, output_mode="complete")
 
 
-def _gap() -> Column:
-    return F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
-
-
-def _month_of(time: Column) -> Column:
-    return F.trunc(time.cast("date"), "month")
-
-
 def entry_bursts(values: DataFrame) -> DataFrame:
     """Each unit's entries per half hour of the clock, shaped like sessions.
 
@@ -106,8 +74,9 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
     """Join each unit's sessions that overlap or lie at most the session gap apart."""
     in_order = Window.partitionBy("org_unit").orderBy("session_start", "session_end")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
     return (
-        sessions.withColumn("opens", F.col("session_start") > busy_until + _gap())
+        sessions.withColumn("opens", F.col("session_start") > busy_until + gap)
         .withColumn("session", F.count_if("opens").over(in_order))
         .groupBy("org_unit", "session")
         .agg(
@@ -115,19 +84,23 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
             F.max("session_end").alias("session_end"),
             F.sum("cells").alias("cells"),
         )
+        .withColumn("end_month", F.trunc(F.col("session_end").cast("date"), "month"))
         .drop("session")
     )
 
 
-def _sessions_near(stored: DataFrame, bursts: DataFrame) -> DataFrame:
-    """The stored sessions that ``bursts`` may extend. Earlier months are not even read."""
-    earliest, latest = F.min("session_start") - _gap(), F.max("session_end") + _gap()
-    (first_month,) = bursts.agg(_month_of(earliest)).first()
-    reach = bursts.groupBy(F.col("org_unit").alias("unit")).agg(
-        earliest.alias("earliest"), latest.alias("latest")
-    )
-    near = F.expr("org_unit = unit AND session_end >= earliest AND session_start <= latest")
-    return stored.where(F.col("end_month") >= first_month).join(reach, near, "left_semi")
+ENTRY_SESSIONS = Table(
+    "entry_sessions",
+    {
+        "org_unit": "string",
+        "session_start": "timestamp_ntz",
+        "session_end": "timestamp_ntz",
+        "cells": "bigint",
+        "end_month": "date",
+    },
+    ("end_month",),
+    merge_sessions,
+)
 
 
 def keep_entry_sessions(
@@ -136,37 +109,50 @@ def keep_entry_sessions(
     """Keep ``ENTRY_SESSIONS`` current. Late entries extend or merge the sessions near them."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        bursts = materialize(entry_bursts(batch))
-        reopened = _sessions_near(change.read(ENTRY_SESSIONS), bursts)
-        merged = merge_sessions(reopened.drop("end_month").unionByName(bursts))
-        sessions = materialize(merged.withColumn("end_month", _month_of(F.col("session_end"))))
-        change.upsert(ENTRY_SESSIONS, sessions, ["org_unit", "session_start"], replaced=reopened)
+        fold_into(change, ENTRY_SESSIONS, entry_bursts(batch))
 
     entries = values.select("org_unit", "entered_at")
     return write_batches(entries, store, ENTRY_SESSIONS.name, apply, every)
 
 
+def _pairing() -> dict[str, Column]:
+    stock_at, patients_at = F.min("stock_at"), F.min("patients_at")
+    close = F.abs(stock_at - patients_at) <= F.expr(f"INTERVAL {PAIRING_HOURS} HOURS")
+    state = (
+        F.when(patients_at.isNull(), "stock_only")
+        .when(stock_at.isNull(), "patients_only")
+        .when(close, "paired")
+        .otherwise("apart")
+    )
+    return {"stock_at": stock_at, "patients_at": patients_at, "state": state}
+
+
+REPORT_PAIRS = summarised(
+    "report_pairs",
+    {
+        "org_unit": "string",
+        "period": "string",
+        "stock_at": "timestamp_ntz",
+        "patients_at": "timestamp_ntz",
+        "state": "string",
+    },
+    ["org_unit", "period"],
+    _pairing,
+)
+
+
 def keep_report_pairs(values: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``REPORT_PAIRS``: when each unit began its stock and its patient report for a period."""
-    key = ["org_unit", "period"]
 
     def apply(change: Change, batch: DataFrame) -> None:
-        stock_at, patients_at = F.min("stock_at"), F.min("patients_at")
-        close = F.abs(stock_at - patients_at) <= F.expr(f"INTERVAL {PAIRING_HOURS} HOURS")
-        state = (
-            F.when(patients_at.isNull(), "stock_only")
-            .when(stock_at.isNull(), "patients_only")
-            .when(close, "paired")
-            .otherwise("apart")
-        )
-        summaries = {"stock_at": stock_at, "patients_at": patients_at, "state": state}
-        fold_into(change, REPORT_PAIRS, period_bounds(batch), key, summaries)
+        fold_into(change, REPORT_PAIRS, period_bounds(batch))
 
     def time_in(dataset: str) -> Column:
         return F.when(F.col("dataset") == dataset, F.col("entered_at"))
 
     entries = _timed(filter_reported_values(select_values(values, FACILITY_DATASETS))).select(
-        *key,
+        "org_unit",
+        "period",
         time_in(FACILITY_STOCK).alias("stock_at"),
         time_in(FACILITY_PATIENTS).alias("patients_at"),
     )

@@ -15,12 +15,12 @@ from tallyhouse.operators.cells import (
     filter_reported_values,
 )
 from tallyhouse.plans.facility_sync import apply_standalone_sites
-from tallyhouse.plans.quarantine import quarantine_responses
-from tallyhouse.schemas import Table, text_columns
+from tallyhouse.plans.quarantine import Sieve
+from tallyhouse.schemas import text_columns
 from tallyhouse.session import run_together
 from tallyhouse.sources.payloads import DATA_VALUES_ENDPOINT, from_endpoints, scan_data_values
 from tallyhouse.sources.store import Change, Store
-from tallyhouse.streaming.merging import append_to_journal, fold_into, journal
+from tallyhouse.streaming.merging import append_to_journal, fold_into, journal, summarised
 from tallyhouse.streaming.runner import write_batches
 
 _CELL = text_columns("dataset", "org_unit", "period", "element", "category")
@@ -28,10 +28,11 @@ _CELL = text_columns("dataset", "org_unit", "period", "element", "category")
 INGESTED_CELLS = journal(
     "ingested_cells", {"payload_seq": "bigint", "position": "int", **_CELL, "value": "string"}
 )
-LATEST_CELLS = Table(
+LATEST_CELLS = summarised(
     "latest_cells",
-    {**_CELL, "seq": "bigint", "value": "string", "arrivals": "bigint", "period_begin": "date"},
-    ("period_begin",),
+    {**_CELL, "seq": "bigint", "value": "string", "arrivals": "bigint"},
+    CELL_KEY,
+    lambda: {"seq": F.max("seq"), "value": F.max_by("value", "seq"), "arrivals": F.sum("arrivals")},
 )
 
 
@@ -41,10 +42,12 @@ def ingest_payloads(
     """Append the decoded cells of data-value responses to ``INGESTED_CELLS``."""
 
     def apply(change: Change, responses: DataFrame) -> None:
-        cells = decode_categories(filter_reported_values(scan_data_values(responses)), category_map)
+        sieve = Sieve()
+        reported = filter_reported_values(scan_data_values(responses, sieve.scan))
+        cells = decode_categories(reported, category_map)
         writes = [
             partial(append_to_journal, change, INGESTED_CELLS, cells),
-            partial(quarantine_responses, change, responses),
+            partial(sieve.quarantine, change),
         ]
         run_together(change.spark, writes)
 
@@ -59,12 +62,7 @@ def keep_latest_cells(
 
     def apply(change: Change, batch: DataFrame) -> None:
         cells = period_bounds(cell_versions(batch, category_map)).withColumn("arrivals", F.lit(1))
-        summaries = {
-            "seq": F.max("seq"),
-            "value": F.max_by("value", "seq"),
-            "arrivals": F.sum("arrivals"),
-        }
-        fold_into(change, LATEST_CELLS, cells, CELL_KEY, summaries)
+        fold_into(change, LATEST_CELLS, cells)
 
     return write_batches(values, store, LATEST_CELLS.name, apply, every)
 

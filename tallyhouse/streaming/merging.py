@@ -1,18 +1,21 @@
-"""Getting batches into a table: appended as they are, or folded into running summaries.
+"""Getting batches into a table without rewriting what it holds.
 
 Corrections arrive months late and must still count, so no watermark could ever evict a summary.
-They therefore live in the table itself, partitioned by month, rather than on the executors.
+They therefore live in tables rather than on the executors. A batch only appends. A table's
+``settle`` merges the rows when they are read, and for good when a fragmented partition is
+compacted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import union_all
 from tallyhouse.schemas import Table
-from tallyhouse.sources.store import Change, partitions_of
-from tallyhouse.workspace import materialize
+from tallyhouse.sources.store import Change, Partition
+
+_BY_MONTH = ("period_begin",)
 
 
 def journal(name: str, columns: Mapping[str, str]) -> Table:
@@ -26,26 +29,46 @@ def append_to_journal(change: Change, table: Table, rows: DataFrame) -> None:
     change.append(table, rows.withColumn("written_on", F.current_date()))
 
 
-def fold_into(
-    change: Change,
-    table: Table,
-    rows: DataFrame,
+def summarised(
+    name: str,
+    columns: Mapping[str, str],
     keys: Sequence[str],
-    summaries: Mapping[str, Column],
-) -> None:
-    """Upsert ``rows``, combining those of one key, stored or new, by the aggregate ``summaries``.
+    summaries: Callable[[], Mapping[str, Column]],
+) -> Table:
+    """A monthly table in which the rows of one key are combined by the aggregate ``summaries``."""
+
+    def settle(rows: DataFrame) -> DataFrame:
+        combined = (summary.alias(column) for column, summary in summaries().items())
+        return rows.groupBy(*keys, *_BY_MONTH).agg(*combined)
+
+    return Table(name, {**columns, "period_begin": "date"}, _BY_MONTH, settle)
+
+
+def fold_into(change: Change, table: Table, rows: DataFrame) -> None:
+    """Upsert rows into a table that settles them, by appending the batch's own summaries."""
+    change.compact(table)
+    change.append(table, table.settle(rows))
+
 
-    Only the batch's partitions are read, and only their rows that share a key's hash with the
-    batch are aggregated again. A collision is harmless, as the aggregate uses the keys themselves.
+def revised(name: str, columns: Mapping[str, str], keys: Sequence[str]) -> Table:
+    """A monthly table in which the latest ``revision`` of a key replaces all of the key's rows.
+
+    A revision has one extra row, its ``marker``, so that it can also leave a key without rows.
     """
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    touched = materialize(rows.select(key_hash, *table.partition_by).distinct())
-    partitions = partitions_of(table, touched)
-    stored = change.read(table, partitions).select("*", key_hash)
-    folded = (
-        union_all([stored.join(touched, "key_hash", "left_semi"), rows])
-        .groupBy(*keys, *table.partition_by)
-        .agg(*(summary.alias(name) for name, summary in summaries.items()))
-    )
-    untouched = stored.join(touched, "key_hash", "left_anti")
-    change.replace(table, union_all([untouched, folded]), partitions)
+
+    def settle(rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("revision")))
+        return rows.withColumn("_age", age).where("_age = 1")
+
+    return Table(name, {**columns, "revision": "bigint", "marker": "boolean"}, _BY_MONTH, settle)
+
+
+def revise(change: Change, table: Table, keys: DataFrame, rows: DataFrame) -> set[Partition]:
+    """Make ``rows`` all that a ``revised`` table has for ``keys``, which include their month."""
+    revision = union_all([rows, keys.withColumn("marker", F.lit(True))])
+    return change.append(table, revision.withColumn("revision", F.lit(change.version)))
+
+
+def without_markers(revisions: DataFrame) -> DataFrame:
+    """The proper rows and columns of a ``revised`` table."""
+    return revisions.where(F.col("marker").isNull()).drop("revision", "marker")

@@ -2,34 +2,45 @@
 
 Each appends a batch to a log of the values so far, and rebuilds what the batch touches from that
 log with the batch load's own operators. So a bad correction withdraws an earlier value, and the
-result is the batch load's whatever the order of arrival.
+result is the batch load's whatever the order of arrival. A batch scans the log of its months, but
+shuffles and writes only the reports that it touches.
 """
 
+from collections.abc import Callable, Collection
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse import schemas
 from tallyhouse.datasets import CENTRAL_PATIENTS, FACILITY_STOCK
 from tallyhouse.functions.periods import period_bounds
 from tallyhouse.operators.cells import filter_reported_values
 from tallyhouse.operators.forms import form_rows, usable_rows
-from tallyhouse.operators.keys import keep_last
-from tallyhouse.operators.reports import build_reports
+from tallyhouse.operators.keys import fingerprints, keep_last, replace_by_key
+from tallyhouse.operators.reports import Reports, build_reports, report_logs
 from tallyhouse.operators.rollups import rollup_patients
-from tallyhouse.operators.routing import SUBMISSION_KEY, Lookups
+from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
 from tallyhouse.operators.scope import select_values
 from tallyhouse.plans.report_load import replace_reports
 from tallyhouse.schemas import TOTAL, Table, text_columns
 from tallyhouse.session import run_together
-from tallyhouse.sources.store import Change, Partition, Store
+from tallyhouse.sources.store import Change, Partition, Snapshot, Store
+from tallyhouse.streaming.merging import revise, revised, without_markers
 from tallyhouse.streaming.runner import write_batches
 from tallyhouse.workspace import materialize
 
+# Fixed lookups, or a function that prepares them from the store as each batch finds it.
+LookupSource = Lookups | Callable[[Snapshot], Lookups]
+
 _VALUE_KEY = ("org_unit", "element", "period", "combo", "dataset")
 _LOG = {"seq": "bigint", **text_columns(*_VALUE_KEY, "value"), "period_begin": "date"}
+_PARENT_MONTH = ["facility_id", "period_begin"]
+_SUMMED_BY = "sites of the central patient totals"
 
 FACILITY_STOCK_LOG = Table("facility_stock_log", _LOG, ("period_begin",))
 CENTRAL_PATIENT_LOG = Table("central_patient_log", _LOG, ("period_begin",))
-CENTRAL_PATIENT_TOTALS = Table(
+CENTRAL_PATIENT_TOTALS = revised(
     "central_patient_totals",
     {
         "facility_id": "bigint",
@@ -38,49 +49,135 @@ CENTRAL_PATIENT_TOTALS = Table(
         "total": TOTAL,
         "sites": "bigint",
     },
-    ("period_begin",),
+    _PARENT_MONTH,
 )
 
+# The report tables that the stock stream changes, with the key by which it replaces their rows.
+_REPLACED_BY = {
+    schemas.STORED_REPORTS: REPORT_KEY,
+    schemas.STORED_STOCK_ITEMS: REPORT_KEY,
+    schemas.REJECTED_CELLS: SUBMISSION_KEY,
+}
+# For each of them, the stream's revisions that have not been filed there yet.
+UNFILED = {
+    table: revised(f"unfiled_{table.name}", table.columns, keys)
+    for table, keys in _REPLACED_BY.items()
+}
+
+
+def following_syncs(category_map: DataFrame, element_map: DataFrame) -> LookupSource:
+    """Lookups by which each batch sees the facilities that the store holds by then."""
+    return lambda stored: Lookups.prepare(category_map, stored.read(schemas.FACILITY), element_map)
+
 
-def _record(change: Change, log: Table, batch: DataFrame) -> set[Partition]:
-    """Add a batch of reported values to a log, and return the months that it touches."""
+def _resolve(lookups: LookupSource, snapshot: Snapshot) -> Lookups:
+    return lookups(snapshot) if callable(lookups) else lookups
+
+
+def _record(change: Change, log: Table, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add a batch of values to a log. Returns the log of its months, and its submissions."""
     change.compact(log, lambda rows: keep_last(rows, _VALUE_KEY, ["seq"]))
-    return change.append(log, period_bounds(batch))
+    dated = period_bounds(batch)
+    submissions = dated.select(*SUBMISSION_KEY, "period_begin").distinct()
+    months, touched = run_together(
+        change.spark, [partial(change.append, log, dated), partial(materialize, submissions)]
+    )
+    return change.read(log, months), touched
 
 
 def keep_stock_reports(
-    values: DataFrame, store: Store, lookups: Lookups, every: str | None = None
+    values: DataFrame, store: Store, lookups: LookupSource, every: str | None = None
 ) -> StreamingQuery:
-    """Rewrite every facility stock report that a batch touches in the store's report tables."""
+    """Write a new revision of every facility stock report that a batch touches.
+
+    ``with_revisions`` shows them at once. They move into the report tables, which rewrites their
+    month, when the month has gathered many or when ``file_revisions`` is called.
+    """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        months, touched = run_together(
-            change.spark,
-            [
-                lambda: _record(change, FACILITY_STOCK_LOG, batch),
-                lambda: materialize(batch.select(*SUBMISSION_KEY).distinct()),
-            ],
-        )
-        log = change.read(FACILITY_STOCK_LOG, months)
+        file_revisions(change, change.fragmented(UNFILED[schemas.REJECTED_CELLS]))
+        log, touched = _record(change, FACILITY_STOCK_LOG, batch)
         so_far = log.join(touched, list(SUBMISSION_KEY), "left_semi")
-        reports = build_reports(so_far, lookups, [FACILITY_STOCK])
-        replace_reports(change, reports, {(FACILITY_STOCK, *month) for month in months})
+        reports = build_reports(so_far, _resolve(lookups, change), [FACILITY_STOCK])
+        keys = reports.headers.select(*REPORT_KEY)
+        revisions = [
+            (keys, reports.headers),
+            (keys, reports.stock_items),
+            (touched, reports.rejects),
+        ]
+        pairs = zip(UNFILED.values(), revisions, strict=True)
+        run_together(
+            change.spark, (partial(revise, change, table, *parts) for table, parts in pairs)
+        )
 
     selected = filter_reported_values(select_values(values, [FACILITY_STOCK]))
     return write_batches(selected, store, "stock_reports", apply, every)
 
 
+def with_revisions(store: Store, table: Table) -> DataFrame:
+    """The stored headers, stock items or rejects, with the stream's unfiled revisions applied."""
+    snapshot = Snapshot(store)
+    revisions = snapshot.read(UNFILED[table])
+    return replace_by_key(
+        snapshot.read(table), without_markers(
+            revisions
+        ), _REPLACED_BY[table], revisions.where("marker")
+    )
+
+
+def file_revisions(change: Change, months: Collection[Partition] | None = None) -> None:
+    """Move the stock stream's revisions of ``months``, or of all, into the report tables."""
+    if not change.folders_of(UNFILED[schemas.REJECTED_CELLS], months):
+        return
+    headers, items, rejects = (change.read(table, months) for table in UNFILED.values())
+    reports = Reports(
+        headers=without_markers(headers),
+        logs=report_logs(without_markers(headers)),
+        stock_items=without_markers(items),
+        patient_items=schemas.STORED_PATIENT_ITEMS.empty(change.spark),
+        rejects=without_markers(rejects),
+        submissions=rejects.where("marker"),
+    )
+    replace_reports(change, reports)
+    for table in UNFILED.values():
+        change.replace(table, table.empty(change.spark), months)
+
+
 def keep_central_patients(
-    values: DataFrame, store: Store, lookups: Lookups, every: str | None = None
+    values: DataFrame, store: Store, lookups: LookupSource, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``CENTRAL_PATIENT_TOTALS`` current. A total whose last cell is withdrawn goes."""
+    """Keep ``central_patient_totals`` current. A total whose last cell is withdrawn goes.
+
+    Only the parents and months of a batch are summed again, except by the first batch after a sync
+    has changed the sites, which sums all.
+    """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        months = _record(change, CENTRAL_PATIENT_LOG, batch)
-        rows = form_rows(change.read(CENTRAL_PATIENT_LOG, months), lookups, [CENTRAL_PATIENTS])
+        change.compact(CENTRAL_PATIENT_TOTALS)
+        log, touched = _record(change, CENTRAL_PATIENT_LOG, batch)
+        current = _resolve(lookups, change)
+        parents = current.sites.selectExpr("org_unit", "parent_id AS facility_id")
+        keys = touched.join(parents, "org_unit").select(_PARENT_MONTH)
+
+        sites = fingerprints(sites=current.sites)
+        if change.progress.get(_SUMMED_BY, sites) != sites:
+            log = change.read(CENTRAL_PATIENT_LOG)
+            earlier = change.read(CENTRAL_PATIENT_TOTALS).select(_PARENT_MONTH)
+            keys = log.join(parents, "org_unit").select(_PARENT_MONTH).union(earlier)
+        change.progress[_SUMMED_BY] = sites
+
+        keys = materialize(keys.dropna().distinct())
+        units = materialize(keys.join(parents, "facility_id"))
+        cells = log.join(units, ["org_unit", "period_begin"], "left_semi")
+        rows = form_rows(cells, current, [CENTRAL_PATIENTS])
         sums = rollup_patients(usable_rows(rows)).withColumnRenamed("target_id", "regimen_id")
-        totals = keep_last(sums, ["facility_id", "period_begin", "regimen_id"], ["total_seq"])
-        change.replace(CENTRAL_PATIENT_TOTALS, totals, months)
+        totals = keep_last(sums, [*_PARENT_MONTH, "regimen_id"], ["total_seq"])
+        revise(change, CENTRAL_PATIENT_TOTALS, keys, totals)
 
     selected = filter_reported_values(select_values(values, [CENTRAL_PATIENTS]))
     return write_batches(selected, store, CENTRAL_PATIENT_TOTALS.name, apply, every)
+
+
+def central_patient_totals(store: Store) -> DataFrame:
+    """What ``keep_central_patients`` has summed so far."""
+    return without_markers(store.read(CENTRAL_PATIENT_TOTALS))

@@ -46,6 +46,11 @@ def write_batches(
     """
     marker = f"stream {name}"
 
+    def apply_and_note(change: Change, batch: DataFrame, batch_id: int) -> None:
+        if change.progress.get(marker, -1) < batch_id:
+            apply(change, batch)
+            change.progress[marker] = batch_id
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         applied = store.progress(marker, -1)
         if batch_id < applied:
@@ -54,9 +59,7 @@ def write_batches(
             # Spark's own state still has to advance through the batch.
             batch.write.format("noop").mode("append").save()
             return
-        with store.change() as change:
-            apply(change, _moved_to(store.spark, batch))
-            change.progress[marker] = batch_id
+        store.apply(apply_and_note, _moved_to(store.spark, batch), batch_id)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (

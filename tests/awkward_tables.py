@@ -5,6 +5,7 @@ Everything here, the corrupted responses included, is made up for the tests.
 
 import json
 from datetime import date, datetime, timedelta
+from itertools import product
 from random import Random
 
 from tallyhouse import schemas
@@ -105,6 +106,42 @@ def _responses(dice: _Dice) -> list[tuple]:
     return [(seq, *row) for seq, row in zip(dice.ids(len(rows)), rows)]
 
 
+def _exchanges(dice: _Dice) -> list[tuple]:
+    """Servers that list the same units on two pages, and answer each request up to four times."""
+    fields = ["orgUnit", "period", "dataElement", "categoryOptionCombo", "value"]
+    rows = []
+    for server in range(-2, 4):
+        units = sorted(dice.sample(UNITS, 6) + [f"v{number}" for number in range(100)])
+        for page, listed in enumerate([units[50:], units[:60]] * 2):
+            entries = [{"id": unit} for unit in [*listed, None]]
+            body = dice.body(pager={"pageCount": 2}, organisationUnits=entries)
+            rows.append((server, "facility", None, None, None, page % 2 + 1, body))
+        for period, ids in product(
+            ["202403", "202404", "202405", "202406"], [units[:100], units[100:]]
+        ):
+            for _ in range(dice.mostly([2, 3, 4], [0])):
+                cells = [
+                    dice.entry(**dict(zip(fields, list(dice.value().values())[1:])))
+                    for _ in range(80)
+                ]
+                rows.append(
+                    (
+                        server,
+                        "datavalues",
+                        "F-CDRR",
+                        period,
+                        ",".join(ids),
+                        1,
+                        dice.body(dataValues=cells),
+                    )
+                )
+    statuses = (dice.mostly([200], [None, 503]) for _ in rows)
+    return [
+        (seq, *row[:-1], status, row[-1])
+        for seq, row, status in zip(dice.ids(len(rows)), rows, statuses)
+    ]
+
+
 def _reports(dice: _Dice) -> dict[schemas.Table, list]:
     report_ids = dice.ids(500)
     reports = []
@@ -148,7 +185,7 @@ def awkward_rows(seed: int) -> dict[schemas.Table, list]:
         for step in range(100)
         for late in (0, 0, 1)
     ]
-    return {
+    tables = {
         schemas.DATA_VALUES: [
             {"seq": seq, **dice.value(), "entered_at": dice.mostly(times, [None])}
             for seq in dice.ids(4000)
@@ -197,3 +234,9 @@ def awkward_rows(seed: int) -> dict[schemas.Table, list]:
             for plan_id in [dice.mostly(list(range(210)), [None])]
         ],
     }
+    tables[schemas.SOURCE_RESPONSES] = _exchanges(dice)
+    tables[schemas.REPORT_LOGS] = [
+        (report_id, dice.choice([None, "pending"]), dice.choice([None, times[0]]), 1)
+        for report_id, *_ in tables[schemas.PATIENT_ITEMS]
+    ]
+    return tables

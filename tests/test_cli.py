@@ -1,8 +1,16 @@
+import csv
+import io
+import json
+
 import pytest
 
-from tallyhouse import cli
+from tallyhouse import cli, schemas
+from tallyhouse.plans.extract import responses_of
 from tallyhouse.queries.dashboards import MONTH_END_CLOSE_SQL, MONTHLY_STOCK_SQL
-from tests.comparison import assert_matches_sql
+from tallyhouse.sources.store import Store
+from tests.building import rows_of, site_list, write_tables
+from tests.comparison import assert_matches_sql, fetch
+from tests.small_network import COMBOS, ELEMENTS, FACILITIES, stored_items
 
 
 def test_a_load_defaults_to_last_months_central_stock_reports():
@@ -40,3 +48,77 @@ def test_a_query_is_run_by_name(spark, tmp_path, awkward_dir):
     output = str(tmp_path / "result")
     cli.main(["query", "monthly_stock", "--data", awkward_dir, "--output", output])
     assert_matches_sql(spark.read.parquet(output), MONTHLY_STOCK_SQL, awkward_dir)
+
+
+def test_a_result_is_printed_whole_unless_a_preview_is_asked_for(spark, awkward_dir, capsys):
+    cli.main(["query", "monthly_stock", "--data", awkward_dir])
+    printed = list(csv.DictReader(io.StringIO(capsys.readouterr().out)))
+    assert len(printed) == len(fetch(awkward_dir, MONTHLY_STOCK_SQL)) > 100
+    cli.main(["query", "monthly_stock", "--data", awkward_dir, "--preview", "3"])
+    assert "top 3 rows" in capsys.readouterr().out
+
+
+def test_one_dataset_is_pulled_by_its_own_paths_and_reloaded_month_by_month(
+    spark, tmp_path, monkeypatch
+):
+    def save(period: str, count: str) -> None:
+        cell = {"orgUnit": "u2", "dataElement": "drug", "categoryOptionCombo": "count"}
+        body = {"dataValues": [{**cell, "period": period, "value": count}]}
+        (tmp_path / f"own-{period}&orgUnit=u2").write_text(json.dumps(body))
+
+    # The login is made up for the test, and files take the place of a server.
+    monkeypatch.setenv(cli.SOURCE_PASSWORD, "made-up")
+    (tmp_path / "elsewhere").mkdir()
+    (tmp_path / "elsewhere/level-5").write_text(json.dumps(site_list(2)))
+    ids = dict.fromkeys(["central_group", "standalone_group", "supply_group_set"], "x")
+    settings = {
+        "url": tmp_path.as_uri(),
+        "user": "clerk",
+        "attempts": 1,
+        "ids": {**ids, "datasets": {"F-CDRR": "own", "D-MAPS": "summed"}},
+        "paths": {
+            "units_at_level": f"{tmp_path.as_uri()}/elsewhere/level-%s",
+            "data_values": "%s-%s",
+        },
+    }
+    (tmp_path / "source.json").write_text(json.dumps(settings))
+    lookups = {
+        schemas.FACILITY: FACILITIES,
+        schemas.ELEMENT_MAP: ELEMENTS,
+        schemas.CATEGORY_MAP: COMBOS,
+    }
+    store, data = Store(spark, str(tmp_path / "store")), ["--data", write_tables(tmp_path, lookups)]
+    source = ["--source", str(tmp_path / "source.json"), "--connections", "1"]
+    months = ["--store", store.root, "--window", "LAST_3_MONTHS", "--as-of", "2020-04-15"]
+    cli.main(["init", "--store", store.root, *data])
+
+    save("202003", "3")
+    save("202002", "2")
+    with pytest.raises(SystemExit, match="1 requests"):
+        cli.main(
+            [
+                "pull",
+                "--datasets",
+                "F-CDRR",
+                "--contents",
+                "datavalues",
+                "--pull",
+                "p",
+                *source,
+                *months,
+            ]
+        )
+    assert set(rows_of(responses_of(store, "p"), "endpoint", "request_key")) == {
+        ("facility", None),
+        ("datavalues", "F-CDRR"),
+    }
+    cli.main(["backfill", "--datasets", "F-CDRR", "--pull", "p", *data, *months])
+    assert stored_items(store) == {"F-CDRR:2:202003": {"count": 3}, "F-CDRR:2:202002": {"count": 2}}
+
+    save("202002", "20")
+    with pytest.raises(SystemExit, match="withheld 202001 of server 1;"):
+        cli.main(["reload", "--dataset", "F-CDRR", *source, *data, *months])
+    assert stored_items(store) == {
+        "F-CDRR:2:202003": {"count": 3},
+        "F-CDRR:2:202002": {"count": 20},
+    }

@@ -83,35 +83,36 @@ def test_a_restarted_extract_fetches_what_failed_and_lands_nothing_twice(spark,
         path = "dataValueSets.json?dataSet=own&period=202002&orgUnit=" + "&orgUnit=".join(chunk)
         save(source, path, {"dataValues": values} if body is None else body)
 
-    def run(wanted: list[str]) -> list[tuple]:
+    def run(wanted: list[str], unanswered: list[str]) -> list[tuple]:
         ids = spark.createDataFrame([(unit,) for unit in wanted], "id string")
         pull = extract.Pull(store, source, "today", connections=2)
-        extract.extract_data_values(pull, ids, "F-CDRR", IDS.datasets, as_of=AS_OF)
+        missing = extract.extract_data_values(pull, ids, "F-CDRR", IDS.datasets, as_of=AS_OF)
+        assert rows_of(missing, "source_id") == [(unit,) for unit in unanswered]
         return rows_of(store.read(extract.LANDED_VALUES), "org_unit", "value")
 
     answer(units[:100])
     answer(units[100:200], '{"dataValues":[{"orgUnit":"u100"},')
     answer(units[200:], {})
-    assert run([*units, "u000", None]) == [(unit, '"é"\n') for unit in units[:100]]
+    assert run([*units, "u000", None], units[100:200]) == [(unit, '"é"\n') for unit in units[:100]]
     assert store.read(UNREADABLE_RESPONSES).count() == 1
 
     # A unit has been added in the meantime, which moves every boundary between requests.
     answer(["a", *units[100:199]])
     answer(units[199:200])
     for _ in range(2):
-        assert run(["a", *units]) == [(unit, '"é"\n') for unit in ["a", *units[:200]]]
+        assert run(["a", *units], []) == [(unit, '"é"\n') for unit in ["a", *units[:200]]]
     assert store.read(extract.LANDED_VALUES).select("seq").distinct().count() == 201
 
 
 def test_a_pull_follows_pages_and_lists_and_a_rerun_fills_its_gaps(spark, store, source):
-    facilities, members = api.UNITS_AT_LEVEL % 5, api.UNITS_IN_GROUP % "g%2F1"
+    facilities, members = IDS.paths.units_at_level % 5, IDS.paths.units_in_group % "g%2F1"
     for page, code in enumerate([1, 2, 3], start=1):
         suffix = f"&page={page}" if page > 1 else ""
         counted, uncounted = {"page": page, "pageCount": 3}, {"page": page, "pageSize": 1}
         save(source, facilities + suffix, {"pager": counted, **site_list(code)})
         save(source, members + suffix, {"pager": uncounted, **site_list(*[code][: 3 - page])})
-    save(source, api.GROUPS_IN_SET % "G", {"organisationUnitGroups": [{"id": "g/1"}]})
-    save(source, api.DATASET_METADATA % "own", {"dataElements": [{"id": "e"}, {"id": "e"}]})
+    save(source, IDS.paths.groups_in_set % "G", {"organisationUnitGroups": [{"id": "g/1"}]})
+    save(source, IDS.paths.dataset_metadata % "own", {"dataElements": [{"id": "e"}, {"id": "e"}]})
     value_paths = [
         "dataValueSets.json?dataSet=summed&period=202002&orgUnitGroup=g%2F1",
         "dataValueSets.json?dataSet=own&period=202002&orgUnit=u1&orgUnit=u2&orgUnit=u3",
@@ -121,8 +122,10 @@ def test_a_pull_follows_pages_and_lists_and_a_rerun_fills_its_gaps(spark, store,
 
     def run() -> list[tuple]:
         pull = extract.Pull(store, source, "today", connections=2)
-        landed = extract.fetch_live_api(pull, IDS, as_of=AS_OF)
-        return rows_of(landed, "payload_seq", "endpoint", "request_key", "page", "body")
+        unanswered = extract.fetch_live_api(pull, IDS, as_of=AS_OF)
+        landed = rows_of(pull.responses(), "payload_seq", "endpoint", "request_key", "page", "body")
+        assert rows_of(unanswered, "payload_seq") == [row[:1] for row in landed if not row[4]]
+        return landed
 
     first = run()
     assert [row[0] for row in first] == list(range(len(first)))
@@ -136,6 +139,6 @@ def test_a_pull_follows_pages_and_lists_and_a_rerun_fills_its_gaps(spark, store,
         ("datavalues", "F-CDRR", 1),
     ]
 
-    save(source, api.ELEMENT % "e", "{}")
+    save(source, IDS.paths.element % "e", "{}")
     save(source, value_paths[0], {"changed": "since"})
     assert run() == [(*row[:4], "{}") if row[1] == "element" else row for row in first]

@@ -4,7 +4,7 @@ from tallyhouse import schemas
 from tallyhouse.plans.dashboard_refresh import refresh_dashboards
 from tallyhouse.plans.importing import import_tables
 from tallyhouse.plans.month_end import month_end_close
-from tallyhouse.plans.report_load import load_reports
+from tallyhouse.plans.report_load import load_reports, resume_backfill
 from tests.building import FlakyStore, Outage, frame, responses, rows_of, site_list
 from tests.small_network import (
     AS_OF,
@@ -88,3 +88,28 @@ def test_a_stopped_close_continues_and_loads_against_the_synced_sites(spark, pla
         "D-MAPS:9:202002": {"total": 2},
     }
     assert ("stock", 2020, "February", 9, 7, 6) in rows_of(planned.read(schemas.STORED_DASHBOARDS))
+
+
+def test_repaired_responses_are_loaded_under_the_same_run_name(spark, planned):
+    category_map, facility, element_map = lookup_tables(spark)
+    planned.replace_tables({schemas.FACILITY: facility})
+
+    def close(*answers: tuple) -> list[str]:
+        landed = responses(spark, *answers)
+        return month_end_close(planned, landed, category_map, element_map, AS_OF, run_name="march")
+
+    assert len(close(("datavalues", "F-CDRR", None))) == 4
+    assert close(*value_answers(CELLS[:1])) == ["reports", "dashboards"]
+    assert stored_items(planned) == {"F-CDRR:2:202002": {"dispensed_packs": 10}}
+
+
+def test_a_backfill_redoes_only_the_month_that_a_correction_has_landed_for(spark, store, lookups):
+    def backfill(cells: list[tuple]) -> list:
+        return resume_backfill(
+            store, values(spark, cells), lookups, ["F-CDRR"], "LAST_3_MONTHS", AS_OF
+        )
+
+    assert len(backfill(CELLS[:1])) == 3
+    assert backfill(CELLS[:1]) == []
+    assert backfill(CELLS[:2]) == [FEBRUARY]
+    assert stored_items(store) == {"F-CDRR:2:202002": {"dispensed_packs": 12}}

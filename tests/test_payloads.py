@@ -2,6 +2,8 @@ import pytest
 
 from tallyhouse.analytics.quality import payload_audit
 from tallyhouse.operators.scope import aggregatable_elements
+from tallyhouse.plans.quarantine import Sieve
+from tallyhouse.schemas import UNREADABLE_RESPONSES
 from tallyhouse.sources import payloads
 from tests.building import responses, rows_of
 
@@ -20,6 +22,10 @@ UNREADABLE = [
     f"{GOOD},{GOOD}",
     f"{GOOD}]}}",
     f"[{GOOD}]",
+    GOOD + '],"x":[1',
+    GOOD + '],"errors":[{"a":1}',
+    GOOD + '],"closed":true} <html>',
+    GOOD + ',{"closed":true}]}',
     GOOD.replace('"', "'"),
     GOOD.replace('"2"', "tru"),
     GOOD.replace('"2"', "NaN"),
@@ -42,6 +48,21 @@ def test_a_body_that_is_not_exactly_one_object_gives_no_partial_rows(spark):
     )
 
 
+def test_one_parse_serves_both_the_entries_and_the_quarantine(spark, store):
+    sieve = Sieve()
+    entries = payloads.scan_data_values(
+        value_responses(spark, [GOOD, "{}", *UNREADABLE]), sieve.scan
+    )
+    for _ in range(2):
+        store.apply(sieve.quarantine)
+    assert rows_of(entries, "payload_seq", "value") == [(0, "1"), (0, "2")]
+    assert rows_of(
+        store.read(UNREADABLE_RESPONSES), "payload_seq", "body"
+    ) == list(enumerate(UNREADABLE, 2))
+    for rows in (entries, sieve.unreadable()):
+        assert "from_json" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_sound_object_without_the_array_is_readable(spark):
     bodies = ["{}", '{"dataValues":null}', '{"dataValues":"none"}', '{"dataValues":{}}']
     audited = payload_audit(value_responses(spark, [*bodies, '{"dataValues":[]}']))

@@ -7,7 +7,7 @@ from tallyhouse import workspace
 from tallyhouse.operators.keys import replace_by_key
 from tallyhouse.schemas import Table
 from tallyhouse.sources.files import Files
-from tallyhouse.sources.store import Change, Snapshot
+from tallyhouse.sources.store import Change, Conflict, Snapshot
 from tests.building import Outage, frame, rows_of
 
 NOTES = Table("notes", {"part": "string", "key": "int", "text": "string"}, ("part",))
@@ -70,6 +70,45 @@ def test_the_second_of_two_overlapping_changes_is_refused(store):
         second.publish()
 
 
+def test_overlapping_changes_to_different_partitions_both_hold(spark, store):
+    store.replace_tables({NOTES: frame(spark, NOTES, [("a", 1, "old"), ("b", 2, "old")])})
+    first, second, stale = Change(store), Change(store), Change(store)
+    for change, row in ((first, ("a", 1, "first")), (second, ("b", 2, "second"))):
+        change.upsert(NOTES, frame(spark, NOTES, [row]), ["key"])
+        change.append(OTHER, frame(spark, OTHER, [row]))
+        change.progress[row[2]] = "done"
+    stale.append(OTHER, stale.read(NOTES, {("a",)}))
+    first.publish()
+    second.publish()
+    with pytest.raises(Conflict, match="notes"):
+        stale.publish()
+    assert rows_of(store.read(NOTES)) == rows_of(store.read(OTHER)) == [
+        ("a", 1, "first"),
+        ("b", 2, "second"),
+    ]
+    assert Snapshot(store).progress == {"first": "done", "second": "done"}
+
+
+def test_a_change_that_was_overtaken_runs_again_on_the_newer_version(spark, store):
+    def copy(change: Change) -> None:
+        change.replace(OTHER, change.read(NOTES))
+        if not change.version:
+            store.replace_tables({NOTES: frame(spark, NOTES, [("a", 1, "meanwhile")])})
+
+    store.apply(copy)
+    assert rows_of(store.read(OTHER)) == [("a", 1, "meanwhile")]
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, state = set(shared.iterdir()), spark.range(1)
+    with workspace.Generations() as states:
+        for _ in range(3):
+            state = states.materialize(state.selectExpr("id + 1 AS id"))
+        assert rows_of(state) == [(3,)] and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_replacing_by_key_resets_the_columns_that_the_batch_lacks(spark):
     target = frame(spark, NOTES, [("a", 1, "old"), ("a", 2, "kept")])
     batch = frame(spark, NOTES, [("b", 1)]).drop("text")

@@ -1,5 +1,6 @@
 """The stream jobs under shuffled arrival, crashes and batches that are delivered twice."""
 
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import schemas
 from tallyhouse.operators.facilities import with_parent_code
+from tallyhouse.plans.facility_sync import sync_standalone_sites
 from tallyhouse.queries import streams
 from tallyhouse.queries.facilities import SYNC_STANDALONE_SITES_SQL
 from tallyhouse.queries.inputs import Tables
@@ -16,9 +18,24 @@ from tallyhouse.sources.store import Change, Snapshot
 from tallyhouse.streaming import activity, alerts, ingest, reports
 from tallyhouse.streaming.runner import read_landing, write_batches
 from tests.awkward_tables import awkward_rows
-from tests.building import FlakyStore, Outage, arrow_table, response_rows, rows_of, site_list
+from tests.building import (
+    FlakyStore,
+    Outage,
+    arrow_table,
+    response_rows,
+    responses,
+    rows_of,
+    site_list,
+)
 from tests.comparison import assert_matches_sql, connect
-from tests.small_network import CELLS, stored_items, value_answers, value_rows
+from tests.small_network import (
+    CELLS,
+    RUN_TS,
+    lookup_tables,
+    stored_items,
+    value_answers,
+    value_rows,
+)
 
 
 class Landing:
@@ -53,42 +70,53 @@ def crash_after_publishing(monkeypatch):
     return run
 
 
-# Job, the table that it keeps, the lookups that it takes, and the statement of its result.
+# Job, how its result is read, the lookups that it takes, and the statement of its result.
 UNORDERED_JOBS = [
     (
         ingest.keep_latest_cells,
-        ingest.LATEST_CELLS,
+        lambda store: store.read(ingest.LATEST_CELLS),
         lambda tables: [tables["category_map"]],
         streams.STREAM_LATEST_CELLS_SQL,
     ),
     (
         reports.keep_stock_reports,
-        schemas.STORED_STOCK_ITEMS,
+        lambda store: reports.with_revisions(store, schemas.STORED_STOCK_ITEMS),
         lambda tables: [tables.lookups()],
         streams.STREAM_STOCK_REPORTS_SQL,
     ),
     (
         reports.keep_central_patients,
-        reports.CENTRAL_PATIENT_TOTALS,
+        reports.central_patient_totals,
         lambda tables: [tables.lookups()],
         streams.STREAM_CENTRAL_PATIENTS_SQL,
     ),
-    (activity.keep_entry_counts, activity.ENTRY_COUNTS, None, streams.STREAM_ENTRY_COUNTS_SQL),
+    (
+        activity.keep_entry_counts,
+        lambda store: store.read(activity.ENTRY_COUNTS),
+        None,
+        streams.STREAM_ENTRY_COUNTS_SQL,
+    ),
     (
         activity.keep_entry_sessions,
-        activity.ENTRY_SESSIONS,
+        lambda store: store.read(activity.ENTRY_SESSIONS),
         None,
         streams.STREAM_ENTRY_SESSIONS_SQL,
     ),
-    (activity.keep_report_pairs, activity.REPORT_PAIRS, None, streams.STREAM_REPORT_PAIRING_SQL),
+    (
+        activity.keep_report_pairs,
+        lambda store: store.read(activity.REPORT_PAIRS),
+        None,
+        streams.STREAM_REPORT_PAIRING_SQL,
+    ),
 ]
 
 
 @pytest.mark.parametrize("case", UNORDERED_JOBS, ids=lambda case: case[0].__name__)
 def test_order_of_arrival_and_a_repeated_batch_change_nothing(
-    spark, store, tmp_path, awkward_dir, crash_after_publishing, case
+    spark, store, tmp_path, awkward_dir, crash_after_publishing, monkeypatch, case
 ):
-    job, table, lookups_of, sql = case
+    monkeypatch.setattr("tallyhouse.sources.store.COMPACT_AFTER", 1)
+    job, read, lookups_of, sql = case
     lookups = lookups_of(Tables(spark, awkward_dir)) if lookups_of else []
     rows = awkward_rows(seed=1)[schemas.DATA_VALUES]
     Random(2).shuffle(rows)
@@ -108,7 +136,35 @@ def test_order_of_arrival_and_a_repeated_batch_change_nothing(
 
     with connect(awkward_dir) as connection:
         columns = connection.sql(sql).columns
-    assert_matches_sql(store.read(table).select(columns), sql, awkward_dir)
+    assert_matches_sql(read(store).select(columns), sql, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "dataset", "lookup"),
+    [
+        (ingest.keep_latest_cells, "F-CDRR", lambda lookups: [lookups.category_map]),
+        (reports.keep_stock_reports, "F-CDRR", lambda lookups: [lookups]),
+        (reports.keep_central_patients, "D-MAPS", lambda lookups: [lookups]),
+        (activity.keep_entry_sessions, "F-CDRR", lambda lookups: []),
+        (activity.keep_report_pairs, "F-CDRR", lambda lookups: []),
+    ],
+)
+def test_one_late_row_does_not_rewrite_its_month(
+    spark, store, tmp_path, lookups, job, dataset, lookup
+):
+    sites = spark.range(200).selectExpr(
+        "concat('u', id) AS org_unit", "id AS site_id", "id AS parent_id"
+    )
+    cell = ("202002", "drug", "count") if dataset == "F-CDRR" else ("202002", "regimen", "total")
+    rows = [(seq, dataset, f"u{seq % 200}", *cell, "1", RUN_TS) for seq in range(201)]
+    landing, written = Landing(spark, tmp_path), []
+    for batch in (rows[:200], rows[200:]):
+        landing.add(batch)
+        job(landing.stream, store, *lookup(replace(lookups, sites=sites))).awaitTermination()
+        written.append(
+            sum(pq.read_metadata(file).num_rows for file in Path(store.root).rglob("*.parquet"))
+        )
+    assert written[0] >= 200 and 0 < written[1] - written[0] < 10
 
 
 def test_responses_are_ingested_once_through_crashes(
@@ -142,22 +198,44 @@ def test_a_bad_correction_withdraws_a_total_and_the_log_is_compacted(
     for seq, (unit, value, totals) in enumerate(steps):
         landing.add(value_rows([("D-MAPS", unit, "regimen", "total", value)], first_seq=seq))
         reports.keep_central_patients(landing.stream, store, lookups).awaitTermination()
-        assert rows_of(store.read(reports.CENTRAL_PATIENT_TOTALS), "total", "sites") == totals
+        assert rows_of(reports.central_patient_totals(store), "total", "sites") == totals
     assert len(Snapshot(store).folders_of(reports.CENTRAL_PATIENT_LOG)) == 2
 
 
-def test_a_running_stream_adds_cells_to_a_report_without_erasing_others(
-    spark, store, tmp_path, lookups
-):
-    landing = Landing(spark, tmp_path)
+def test_a_running_stream_adds_to_reports_and_sees_newly_synced_sites(spark, store, tmp_path):
+    category_map, facility, element_map = lookup_tables(spark)
+    store.replace_tables({schemas.FACILITY: facility})
+    landing, lookups = Landing(spark, tmp_path), reports.following_syncs(category_map, element_map)
     query = reports.keep_stock_reports(landing.stream, store, lookups, every="100 milliseconds")
     try:
         for seq, measure in enumerate(["count", "losses"]):
-            landing.add(value_rows([("F-CDRR", "u2", "drug", measure, "1")], first_seq=seq))
+            cells = [("F-CDRR", unit, "drug", measure, "1") for unit in ("u2", "u9")]
+            landing.add(value_rows(cells, first_seq=2 * seq))
             query.processAllAvailable()
+            assert reports.with_revisions(store, schemas.REJECTED_CELLS).count() == 1 - seq
+            sync_standalone_sites(store, responses(spark, ("standalone", None, site_list(9))))
     finally:
         query.stop()
-    assert stored_items(store) == {"F-CDRR:2:202002": {"count": 1, "losses": 1}}
+    store.apply(reports.file_revisions)
+    assert stored_items(store) == {
+        f"F-CDRR:{site}:202002": {"count": 1, "losses": 1} for site in (2, 5)
+    }
+    assert store.read(schemas.STORED_LOGS).count() == 2
+
+
+def test_totals_move_with_a_site_that_a_sync_has_given_another_parent(spark, store, tmp_path):
+    category_map, facility, element_map = lookup_tables(spark)
+    store.replace_tables({schemas.FACILITY: facility})
+    landing, lookups = Landing(spark, tmp_path), reports.following_syncs(category_map, element_map)
+    for seq, unit in enumerate(["u2", "u3"]):
+        landing.add(
+            value_rows([("D-MAPS", unit, "regimen", "total", str(10 + seq))], first_seq=seq)
+        )
+        reports.keep_central_patients(landing.stream, store, lookups).awaitTermination()
+        sync_standalone_sites(store, responses(spark, ("standalone", None, site_list(2))))
+    assert rows_of(
+        reports.central_patient_totals(store), "facility_id", "total"
+    ) == [(1, 11), (2, 10)]
 
 
 def test_alerts_carry_their_state_across_batches(
