@@ -1,6 +1,6 @@
 """Running array code over a column, in chunks small enough for a worker's memory."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import offsets_of
+from tallyhouse.llm.columns import columns_except
 
 # At this size a chunk's working arrays stay in the processor's cache.
 CHUNK_SIZE = 1 << 18
 CHUNK_ROWS = 1 << 12
 
 
-def utf8(text: str | Column) -> Column:
-    """A text column as bytes, which reach a worker unharmed even if they are not valid UTF-8."""
-    return (F.col(text) if isinstance(text, str) else text).cast("string").cast("binary")
-
-
 def chunks(values: pa.Array, size: int = CHUNK_SIZE, rows: int = CHUNK_ROWS) -> Iterator[slice]:
     """Cut strings or lists into runs of at most ``rows`` rows and ``size`` bytes or elements.
 
@@ -37,13 +33,6 @@ def chunks(values: pa.Array, size: int = CHUNK_SIZE, rows: int = CHUNK_ROWS) ->
         start = stop
 
 
-def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
-    """The columns of ``rows`` that none of ``names`` would clash with."""
-    taken = {name.lower() for name in names}
-    kept = (name.replace("`", "``") for name in rows.columns if name.lower() not in taken)
-    return [F.col(f"`{name}`") for name in kept]
-
-
 def add_columns(
     rows: DataFrame,
     source: Column,

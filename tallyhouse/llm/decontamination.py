@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import list_array, offsets_of, owners_of, ranges, scramble
-from tallyhouse.llm.batches import add_columns, columns_except, utf8
+from tallyhouse.llm.batches import add_columns
+from tallyhouse.llm.columns import columns_except, utf8
 from tallyhouse.llm.wand import BlockMaxIndex
 from tallyhouse.llm.words import Characters, Words
 from tallyhouse.workspace import materialize

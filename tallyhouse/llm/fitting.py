@@ -7,8 +7,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.workspace import materialize
-
 # Rows drawn beyond twice the wanted number, so that even a small sample is almost never short.
 _SPARE_DRAWS = 50
 
@@ -22,7 +20,8 @@ def sample_per_class(rows: DataFrame, label: str, identity: Column, size: int) -
     Adds ``draw``, which numbers a class's sample from 1, and ``class_rows``, the size of the whole
     class. Classes are thinned where they lie, so only about twice the sample is ever shuffled.
     """
-    sizes = materialize(rows.groupBy(label).agg(F.count("*").alias("class_rows")))
+    # One row per class, which is less than any model of these classes holds.
+    sizes = F.broadcast(rows.groupBy(label).agg(F.count("*").alias("class_rows")))
     lot = F.shiftrightunsigned(F.xxhash64(identity), 11) / float(1 << 53)
     thinned = rows.join(sizes, label).where(lot * F.col("class_rows") < 2 * size + _SPARE_DRAWS)
     draw = F.row_number().over(Window.partitionBy(label).orderBy(lot, *rows.columns))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import owners_of, scramble, sorted_distinct
-from tallyhouse.llm.batches import add_columns, chunks, utf8
+from tallyhouse.llm.batches import add_columns, chunks
+from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.fitting import sample_per_class
 from tallyhouse.llm.words import LETTER, MARK, SPACE, Characters
 from tallyhouse.workspace import materialize, scratch_scope

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, scramble
-from tallyhouse.llm.batches import utf8
+from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.parcels import INTEGER, PARCELS, RISING, WORD, Kind, handfuls
 from tallyhouse.llm.pitman_yor import (
     PAIR_TABLES,

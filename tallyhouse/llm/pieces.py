@@ -24,7 +24,8 @@ from tallyhouse.llm.arrays import (
     ranges,
     run_starts,
 )
-from tallyhouse.llm.batches import add_columns, utf8
+from tallyhouse.llm.batches import add_columns
+from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.words import SPACE
 
 # What stands for a space in a piece, and for an unknown id in a decoded text.

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import utf8
+from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.parcels import INTEGER, PARCELS, REAL, WORD, Kind, handfuls, note
 from tallyhouse.llm.seating import Restaurants
 from tallyhouse.llm.word_grid import Grid, coded, codes, deal_pairs

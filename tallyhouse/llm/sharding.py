@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import scramble
-from tallyhouse.llm.batches import columns_except
+from tallyhouse.llm.columns import columns_except
 from tallyhouse.workspace import materialize
 
 _LAYERS = 8

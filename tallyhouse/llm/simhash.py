@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.arrays import offsets_of, owners_of, ranges
-from tallyhouse.llm.batches import add_columns, chunks, utf8
+from tallyhouse.llm.batches import add_columns, chunks
+from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.groups import Forest, label_groups
 from tallyhouse.llm.words import Tokens
 from tallyhouse.operators.skew import deal_into_tiles

@@ -1,7 +1,8 @@
 """The steps from raw documents to token ids, each a function of ``(spark, docs, data_dir)``.
 
 A filtering stage returns the rows that it keeps with all their columns unchanged, whatever those
-are named. Models learn from the stage's own input. An empty input gives an empty result.
+are named. Models learn from the stage's own input, and texts of any length are read whole. A text
+whose score equals a threshold stays. An empty input gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession

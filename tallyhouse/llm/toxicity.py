@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import list_array, offsets_of, owners_of, scramble, sorted_distinct
-from tallyhouse.llm.batches import add_columns, utf8
+from tallyhouse.llm.batches import add_columns
+from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.fitting import minimise, sample_per_class, sigmoid
 from tallyhouse.llm.words import OTHER, SPACE, Characters, Words
 from tallyhouse.workspace import materialize, scratch_scope
@@ -163,7 +164,7 @@ def _draw_examples(texts: DataFrame, marked: DataFrame, per_class: int, features
         bags = Bags.of(chunk)
         return [list_array(bags.features, bags.offsets)]
 
-    present = materialize(marked.join(texts.select("key").distinct(), "key").distinct())
+    present = materialize(texts.select("key").join(marked.distinct(), "key").distinct())
     drawn = sample_per_class(present, "labels", F.col("key"), per_class)
     # The sample's keys are bounded, so the corpus is filtered where it lies.
     distinct = (

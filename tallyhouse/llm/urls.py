@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import columns_except
+from tallyhouse.llm.columns import columns_except
 from tallyhouse.llm.fitting import minimise
 from tallyhouse.workspace import materialize, scratch_scope
 

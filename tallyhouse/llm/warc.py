@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.batches import chunks, utf8
+from tallyhouse.llm.batches import chunks
+from tallyhouse.llm.columns import utf8
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.files import Files
 from tallyhouse.workspace import materialize
