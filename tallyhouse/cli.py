@@ -102,6 +102,12 @@ class Run:
             raise SystemExit("name the store with --store")
         return Store(self.spark, self.options.store)
 
+    def filed_store(self) -> Store:
+        """The store, once the stock stream's revisions have moved into its report tables."""
+        store = self.store()
+        store.apply(reports.file_revisions)
+        return store
+
     def tables(self) -> Tables:
         return Tables(self.spark, self.options.data)
 
@@ -178,8 +184,8 @@ class Run:
         options = self.options
         sources, ids = self.sources([options.dataset])
         servers = LiveServers(dict(enumerate(sources, start=1)), ids, options.connections)
-        what = options.dataset, options.window, options.as_of
-        unanswered = pull_reload.pull_and_reload(self.store(), servers, self.lookups(), *what)
+        what = self.lookups(), options.dataset, options.window, options.as_of
+        unanswered = pull_reload.pull_and_reload(self.filed_store(), servers, *what)
         if withheld := sorted(unanswered.select("period", "server_id").distinct().collect()):
             months = ", ".join(f"{period} of server {server}" for period, server in withheld)
             raise SystemExit(f"withheld {months}; export unanswered_requests says why")
@@ -195,12 +201,12 @@ class Run:
     def reassign(self) -> None:
         """Run both syncs, and correct the reports that were loaded from the landed values."""
         inputs = self.tables().each("data_values", "category_map", "element_map")
-        reassign.sync_and_reassign(self.store(), self.responses(), *inputs)
+        reassign.sync_and_reassign(self.filed_store(), self.responses(), *inputs)
 
     def load(self) -> None:
         """Load one dataset's recent months from raw responses."""
         what = self.options.dataset, self.options.window, self.options.as_of
-        report_load.run_monthly_load(self.store(), self.responses(), self.lookups(), *what)
+        report_load.run_monthly_load(self.filed_store(), self.responses(), self.lookups(), *what)
 
     def backfill(self) -> None:
         """Reload past months from landed values or a pull, skipping those that are up to date."""
@@ -211,25 +217,22 @@ class Run:
             sieve = Sieve()
             values = payloads.loadable_values(self.responses(), sieve.scan)
             self.store().apply(sieve.quarantine)
-        months = report_load.resume_backfill(self.store(), values, self.lookups(), *what)
+        months = report_load.resume_backfill(self.filed_store(), values, self.lookups(), *what)
         print("reloaded:", ", ".join(map(str, months)) or "nothing; all months were finished")
 
     def refresh(self) -> None:
         """Refresh one month of the dashboards and the procurement tables."""
-        self.store().apply(reports.file_revisions)
-        dashboard_refresh.refresh_dashboards(self.store(), self.options.month)
+        dashboard_refresh.refresh_dashboards(self.filed_store(), self.options.month)
 
     def close(self) -> None:
         """Sync facilities, load all datasets for last month and refresh its dashboards."""
         maps = self.tables().each("category_map", "element_map")
-        self.store().apply(reports.file_revisions)
-        stages = month_end.month_end_close(
-            self.store(), self.responses(), *maps, self.options.as_of, run_name=self.options.pull
-        )
+        inputs = self.filed_store(), self.responses(), *maps
+        stages = month_end.month_end_close(*inputs, self.options.as_of, run_name=self.options.pull)
         print("ran:", ", ".join(stages) or "nothing; all stages were finished")
 
     def publish(self) -> None:
-        """Sync facilities and load recent months into a relational database instead of a store."""
+        """Sync facilities and load recent months into a database. Rejects go to the store."""
         options, responses = self.options, self.responses()
         login = options.user and {"user": options.user, "password": _secret(DATABASE_PASSWORD)}
         database = Database(self.spark, options.jdbc, login)
@@ -242,7 +245,7 @@ class Run:
         landed = read_landing(self.spark, self.options.landing, table)
         lookups = [getattr(self, lookup)()] if lookup else []
         job(landed, self.store(), *lookups, every=self.options.every).awaitTermination()
-        self.store().apply(reports.file_revisions)
+        self.filed_store()
 
     def export(self) -> None:
         """Print a store table as it stands, or copy it to plain Parquet."""
