@@ -116,7 +116,8 @@ def deal_pairs(
 
     parcels = texts.mapInArrow(cut, PARCELS)
     for stride in reversed(strides[1:]):
-        spread = parcels.repartition("address", F.pmod(F.xxhash64("body"), F.lit(stride)))
+        # A repeated task may cut its parcels differently, so their route must not depend on them.
+        spread = parcels.repartition("address", F.spark_partition_id() % stride)
         finer = partial(recut, stride=stride // _FAN_OUT)
         parcels = spread.sortWithinPartitions("address").mapInArrow(finer, PARCELS)
     return parcels
