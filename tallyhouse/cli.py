@@ -123,20 +123,17 @@ class Run:
     def live_lookups(self) -> reports.LookupSource:
         return reports.following_syncs(*self.tables().each("category_map", "element_map"))
 
-    def sources(self, datasets: Sequence[str] | None) -> tuple[list[api.Source], api.SourceIds]:
-        """The servers in the source settings, and their ids for ``datasets`` or for all."""
+    def servers(self, datasets: Sequence[str]) -> LiveServers:
+        """The servers in the source settings, numbered from 1, which must know ``datasets``."""
         settings = json.loads(Path(self.options.source).read_text())
-        urls = [settings["url"]] if isinstance(settings["url"], str) else settings["url"]
-        known = settings["ids"]["datasets"]
-        if unknown := sorted(set(datasets or ()) - set(known)):
+        ids = api.SourceIds(**settings["ids"], paths=api.RequestPaths(**settings.get("paths", {})))
+        if unknown := sorted(set(datasets) - set(ids.datasets)):
             raise SystemExit(f"the source settings have no id for {', '.join(unknown)}")
-        ids = settings["ids"] | {"datasets": {name: known[name] for name in datasets or known}}
+        urls = [settings["url"]] if isinstance(settings["url"], str) else settings["url"]
         login = settings["user"], _secret(SOURCE_PASSWORD)
         patience = {name: settings[name] for name in ("timeout", "attempts") if name in settings}
-        return (
-            [api.HttpSource(url, *login, **patience) for url in urls],
-            api.SourceIds(**ids, paths=api.RequestPaths(**settings.get("paths", {}))),
-        )
+        sources = (api.HttpSource(url, *login, **patience) for url in urls)
+        return LiveServers(dict(enumerate(sources, start=1)), ids, self.options.connections)
 
     def responses(self) -> DataFrame:
         if self.options.pull is None:
@@ -170,20 +167,17 @@ class Run:
     def pull(self) -> None:
         """Fetch lists, metadata and reported values from the source system."""
         options = self.options
-        (source, *others), ids = self.sources(options.datasets)
-        if others:
-            raise SystemExit("a pull visits one server; reload can visit several")
-        name = options.pull or str(options.as_of)
-        pull = extract.Pull(self.store(), source, name, options.connections)
-        failed = extract.fetch_live_api(pull, ids, options.window, options.as_of, options.contents)
+        servers = self.servers(options.datasets)
+        pull = extract.Pull(self.store(), servers, options.pull or str(options.as_of))
+        what = options.datasets or list(servers.dataset_ids), options.window, options.as_of
+        failed = extract.fetch_live_api(pull, *what, options.contents)
         if count := failed.count():
             raise SystemExit(f"{count} requests got no usable answer; run the same pull again")
 
     def reload(self) -> None:
         """Fetch one dataset month by month from every server, and reload each complete month."""
         options = self.options
-        sources, ids = self.sources([options.dataset])
-        servers = LiveServers(dict(enumerate(sources, start=1)), ids, options.connections)
+        servers = self.servers([options.dataset])
         what = self.lookups(), options.dataset, options.window, options.as_of
         unanswered = pull_reload.pull_and_reload(self.filed_store(), servers, *what)
         if withheld := sorted(unanswered.select("period", "server_id").distinct().collect()):
@@ -295,7 +289,7 @@ def build_parser() -> argparse.ArgumentParser:
     init = command(Run.init, "--store", "--data")
     init.add_argument("--repair", action="store_true", help="set repeated and detached rows aside")
     pull = command(Run.pull, "--store", "--source", "--connections", "--datasets", *months)
-    pull.set_defaults(datasets=None)
+    pull.set_defaults(datasets=())
     pull.add_argument("--pull", help="the pull's name; default: the as-of date")
     pull.add_argument("--contents", nargs="+", choices=extract.CONTENTS, default=extract.CONTENTS)
     command(Run.reload, "--store", "--data", "--source", "--connections", "--dataset", *months)

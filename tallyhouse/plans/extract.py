@@ -4,7 +4,7 @@ A pull has a name, such as its date. Running a pull of the same name again asks
 still missing; a new name asks for everything, which is how corrections arrive.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -15,24 +15,27 @@ from pyspark.sql import functions as F
 from tallyhouse.datasets import (
     CENTRAL,
     CENTRAL_DATASETS,
-    ORG_LEVELS,
+    DATASETS,
     SATELLITE,
     STANDALONE,
     require_known,
 )
 from tallyhouse.functions.periods import relative_periods
+from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.ordered import number_rows
-from tallyhouse.operators.scope import number_requests, plan_data_requests, request_parameter
+from tallyhouse.operators.scope import number_requests
 from tallyhouse.plans.quarantine import Sieve
 from tallyhouse.schemas import API_PAYLOADS, ARRIVAL, Table, text_columns
 from tallyhouse.session import run_together
-from tallyhouse.sources import api, payloads
+from tallyhouse.sources import payloads
+from tallyhouse.sources.payloads import DATA_VALUES_ENDPOINT, GROUPS_ENDPOINT, METADATA_ENDPOINT
+from tallyhouse.sources.servers import REQUESTS, Servers, as_requests, request_identity
 from tallyhouse.sources.store import Change, Snapshot, Store
 from tallyhouse.workspace import materialize
 
 RESPONSES = Table(
     "responses",
-    {**API_PAYLOADS.columns, "path": "string", "page": "int", "pull": "string"},
+    {"payload_seq": "bigint", **REQUESTS.columns, "body": "string", "pull": "string"},
     ("pull", "endpoint"),
 )
 LANDED_VALUES = Table(
@@ -44,52 +47,46 @@ LANDED_VALUES = Table(
     ("dataset", "requested_period"),
 )
 # The units or groups whose values a pull has landed.
-ANSWERED = Table("answered", text_columns("dataset", "period", "source_id", "pull"), ("pull",))
+ANSWERED = Table(
+    "answered",
+    {"server_id": "bigint", **text_columns("dataset", "period", "source_id", "pull")},
+    ("pull",),
+)
+
+# What a pull can be asked for.
+CONTENTS = (*payloads.CATALOGS, CENTRAL, STANDALONE, METADATA_ENDPOINT, DATA_VALUES_ENDPOINT)
 
 _NEXT_SEQ = "next payload_seq"
 _LIST_ENDPOINTS = (*payloads.CATALOGS, *payloads.SITE_ENDPOINTS)
 
-# What a pull can be asked for.
-CONTENTS = (
-    *payloads.CATALOGS,
-    CENTRAL,
-    STANDALONE,
-    payloads.METADATA_ENDPOINT,
-    payloads.DATA_VALUES_ENDPOINT,
-)
-
 
 def responses_of(store: Store, pull: str) -> DataFrame:
-    """What a pull has landed. A request that got no answer has a null ``body``."""
+    """What a pull has landed, as syncs and loads take it. A missing answer has no ``body``."""
+    return API_PAYLOADS.conform(_landed(store, pull))
+
+
+def _landed(store: Store | Snapshot, pull: str) -> DataFrame:
     return store.read(RESPONSES).where(F.col("pull") == pull)
 
 
 def list_behind(dataset: str) -> str:
     """The catalog whose ids a dataset's values are asked for by."""
-    return payloads.GROUPS_ENDPOINT if dataset in CENTRAL_DATASETS else "facility"
+    require_known("dataset", [dataset], DATASETS)
+    return GROUPS_ENDPOINT if dataset in CENTRAL_DATASETS else "facility"
 
 
 def listed_ids(responses: DataFrame) -> DataFrame:
     """The facilities and supply groups to ask for, as ``parameter`` and ``source_id``."""
-    listed = payloads.list_catalogs(responses, ["facility", payloads.GROUPS_ENDPOINT])
+    listed = payloads.list_catalogs(responses, ["facility", GROUPS_ENDPOINT])
     parameter = F.when(F.col("catalog") == "facility", "orgUnit").otherwise("orgUnitGroup")
     return listed.select(parameter.alias("parameter"), "source_id")
 
 
-def opening_requests(ids: api.SourceIds) -> list[tuple[str, str | None, str]]:
-    """Endpoint, request key and path of the requests that depend on no other response."""
-    paths = ids.paths
-    return [
-        *((name, None, paths.units_at_level % level) for name, level in ORG_LEVELS.items()),
-        ("datasets", None, paths.dataset_list),
-        (payloads.GROUPS_ENDPOINT, None, paths.groups_in_set % ids.supply_group_set),
-        (CENTRAL, None, paths.units_in_group % ids.central_group),
-        (STANDALONE, None, paths.units_in_group % ids.standalone_group),
-        *(
-            (payloads.METADATA_ENDPOINT, dataset_id, paths.dataset_metadata % dataset_id)
-            for dataset_id in ids.datasets.values()
-        ),
-    ]
+def ids_per_server(responses: DataFrame, endpoint: str, array: str | None = None) -> DataFrame:
+    """The distinct ``server_id`` and ``source_id`` in a catalog, or in ``array`` of an endpoint."""
+    own = payloads.from_endpoints(responses, endpoint)
+    entries = payloads.scan_entries(own, array or payloads.CATALOGS[endpoint], ["id"])
+    return entries.select("server_id", F.col("id").alias("source_id")).dropna().distinct()
 
 
 def further_pages(responses: DataFrame) -> DataFrame:
@@ -109,25 +106,52 @@ def further_pages(responses: DataFrame) -> DataFrame:
     is_full = (pager["page"] == page) & (entries >= F.greatest(pager["pageSize"], F.lit(1)))
     stated = pager["pageCount"]
     last = F.when(stated.isNull() & is_full, page + 1).when(page == 1, stated)
+    following = F.explode(F.when(last > page, F.sequence(page + 1, last)))
+    parsed = payloads.parse_bodies(lists, ", ".join(fields))
+    return REQUESTS.conform(parsed.withColumn("page", following))
+
+
+def wanted_values(source_ids: DataFrame, dataset: str, periods: Sequence[str]) -> DataFrame:
+    """Each distinct ``server_id`` and ``source_id`` with ``dataset``, once for every ``period``."""
+    require_known("dataset", [dataset], DATASETS)
+    return (
+        source_ids.select("server_id", "source_id", F.lit(dataset).alias("dataset"))
+        .dropna()
+        .distinct()
+        .withColumn("period", F.explode(F.lit(list(periods))))
+    )
+
+
+def value_requests(wanted: DataFrame) -> DataFrame:
+    """One request per server, dataset, month and hundred ids of ``wanted_values``."""
+    month = ["server_id", "dataset", "period"]
+    constants = {"endpoint": F.lit(DATA_VALUES_ENDPOINT), "page": F.lit(1)}
     return (
-        payloads.parse_bodies(lists, ", ".join(fields))
-        .withColumn("page", F.explode(F.when(last > page, F.sequence(page + 1, last))))
-        .withColumn("path", api.page_path(F.substring_index("path", "&page=", 1), page))
-        .select("endpoint", "request_key", "path", "page")
+        number_requests(wanted, month)
+        .groupBy(*month, "request_no")
+        .agg(F.sort_array(F.collect_list("source_id")).alias("ids"))
+        .withColumns({"request_key": F.col("dataset"), **constants})
     )
 
 
+def in_arrival_order(requests: DataFrame, first_seq: int = 0) -> DataFrame:
+    """Add ``payload_seq``, so that the order of responses does not depend on the servers' speed."""
+    spelled = requests.withColumn("spelled", F.array_join("ids", ","))
+    order = ["server_id", "endpoint", "request_key", "period", "spelled", "page"]
+    return number_rows(spelled, order, "payload_seq", first_seq).drop("spelled")
+
+
 @dataclass(frozen=True)
 class Pull:
-    """One named visit to a source, with at most ``connections`` requests under way at once."""
+    """One named visit to the source's servers."""
 
     store: Store
-    source: api.Source
+    servers: Servers
     name: str
-    connections: int = api.DEFAULT_CONNECTIONS
 
     def responses(self) -> DataFrame:
-        return responses_of(self.store, self.name)
+        """What the pull has landed, each response with its whole request."""
+        return _landed(self.store, self.name)
 
     def unanswered(self) -> DataFrame:
         """The requests that have no usable answer so far. Running the pull again repeats them."""
@@ -135,15 +159,19 @@ class Pull:
 
     def land(self, requests: DataFrame) -> int:
         """Fetch and land those of ``requests`` that this pull has not made yet, and count them."""
-        with self.store.change() as change:
-            new = materialize(requests.join(self.responses(), ["path", "endpoint"], "left_anti"))
+
+        def land_new(change: Change) -> int:
+            made = _landed(change, self.name).select(request_identity())
+            wanted = REQUESTS.conform(requests).select(request_identity())
+            new = materialize(wanted.join(made, "request", "left_anti").select("request.*"))
             first_seq, count = change.progress.get(_NEXT_SEQ, 0), new.count()
             if count:
-                order = ["endpoint", "request_key", "page", "path"]
-                answers = self.fetch(number_rows(new, order, "payload_seq", first_seq))
+                answers = self.servers.ask(in_arrival_order(new, first_seq))
                 change.append(RESPONSES, answers.withColumn("pull", F.lit(self.name)))
                 change.progress[_NEXT_SEQ] = first_seq + count
-        return count
+            return count
+
+        return self.store.apply(land_new)
 
     def land_lists(self, requests: DataFrame) -> None:
         """Like ``land``, and then follow every list to its last page."""
@@ -153,141 +181,105 @@ class Pull:
 
     def retry_unreadable(self) -> None:
         """Ask again where no usable answer came. The new one takes the old one's place in order."""
-        with self.store.change() as change:
-            failed = self.unanswered()
-            if not failed.isEmpty():
-                change.upsert(RESPONSES, materialize(self.fetch(failed)), ["payload_seq"])
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        return api.fetch(requests, self.source, self.connections)
+        def retry(change: Change) -> None:
+            if not (failed := self.unanswered()).isEmpty():
+                change.upsert(RESPONSES, materialize(self.servers.ask(failed)), ["payload_seq"])
 
-
-def _keyed_requests(keys: DataFrame, endpoint: str, template: str) -> DataFrame:
-    return keys.toDF("request_key").select(
-        F.lit(endpoint).alias("endpoint"),
-        "request_key",
-        api.request_path(template, "request_key").alias("path"),
-        F.lit(1).alias("page"),
-    )
-
-
-def _value_requests(
-    plan: DataFrame, dataset_ids: Mapping[str, str], paths: api.RequestPaths
-) -> DataFrame:
-    return api.data_requests(plan, dataset_ids, paths).withColumns(
-        {
-            "endpoint": F.lit(payloads.DATA_VALUES_ENDPOINT),
-            "request_key": F.col("dataset"),
-            "page": F.lit(1),
-        }
-    )
+        self.store.apply(retry)
 
 
 def fetch_live_api(
     pull: Pull,
-    ids: api.SourceIds,
+    datasets: Sequence[str] = DATASETS,
     window: str = "LAST_MONTH",
     as_of: date | None = None,
     contents: Collection[str] = CONTENTS,
 ) -> DataFrame:
-    """Land ``contents`` for the datasets of ``ids``, and return the requests left unanswered.
+    """Land ``contents`` from every server, and return the requests that are left unanswered.
 
     By default that is all that a month-end close needs. The lists come first, including those that
-    the chosen contents rest on, then the members and elements that they name, then the values.
+    the chosen contents rest on, then the members and metadata that they name, then the elements and
+    the values of ``datasets``.
     """
     require_known("content", contents, CONTENTS)
-    periods, endpoints = relative_periods(window, as_of), set(contents)
-    if CENTRAL in contents:
-        endpoints.add(payloads.GROUPS_ENDPOINT)
-    if payloads.DATA_VALUES_ENDPOINT in contents:
-        endpoints.update(map(list_behind, ids.datasets))
-    pull.retry_unreadable()
+    periods, server_ids = relative_periods(window, as_of), pull.servers.server_ids(pull.store.spark)
+    rests_on = {
+        CENTRAL: [CENTRAL, GROUPS_ENDPOINT],
+        METADATA_ENDPOINT: ["datasets"],
+        DATA_VALUES_ENDPOINT: list(map(list_behind, datasets)),
+    }
+    endpoints = sorted({name for content in contents for name in rests_on.get(content, [content])})
 
-    wanted = [request for request in opening_requests(ids) if request[0] in endpoints]
-    opening = pull.store.spark.createDataFrame(
-        wanted, "endpoint string, request_key string, path string"
-    )
-    pull.land_lists(opening.withColumn("page", F.lit(1)))
+    def on_every_server(texts: Sequence[str]) -> DataFrame:
+        return server_ids.withColumn("source_id", F.explode(F.lit(texts).cast("array<string>")))
 
-    lists = pull.responses()
-    groups = payloads.scan_groups(lists).select("group_id").where(F.lit(CENTRAL in contents))
-    elements = payloads.scan_dataset_metadata(lists).select(F.explode("element_ids")).distinct()
-    pull.land_lists(
-        _keyed_requests(groups, SATELLITE, ids.paths.units_in_group).unionByName(
-            _keyed_requests(elements, payloads.ELEMENT_ENDPOINT, ids.paths.element)
-        )
-    )
+    def about(ids: DataFrame, endpoint: str, content: str) -> DataFrame:
+        keys = ids.where(F.lit(content in contents)).withColumnRenamed("source_id", "request_key")
+        return as_requests(keys, endpoint)
 
-    if payloads.DATA_VALUES_ENDPOINT in contents:
-        plan = plan_data_requests(listed_ids(lists), periods, list(ids.datasets))
-        pull.land(_value_requests(plan, ids.datasets, ids.paths))
-    return pull.unanswered()
+    pull.retry_unreadable()
+    pull.land_lists(as_requests(on_every_server(endpoints), F.col("source_id")))
 
+    lists = pull.responses()
+    known = [own for name, own in pull.servers.dataset_ids.items() if name in datasets]
+    dataset_ids = on_every_server(known).union(_ids_of_datasets(lists, datasets)).distinct()
+    members = about(ids_per_server(lists, GROUPS_ENDPOINT), SATELLITE, CENTRAL)
+    pull.land_lists(members.union(about(dataset_ids, METADATA_ENDPOINT, METADATA_ENDPOINT)))
+
+    elements = ids_per_server(pull.responses(), METADATA_ENDPOINT, "dataElements")
+    requests = [about(elements, payloads.ELEMENT_ENDPOINT, METADATA_ENDPOINT)]
+    if DATA_VALUES_ENDPOINT in contents and datasets:
+        listed = {name: ids_per_server(lists, list_behind(name)) for name in datasets}
+        wanted = [wanted_values(ids, name, periods) for name, ids in listed.items()]
+        requests.append(value_requests(union_all(wanted)))
+    pull.land(union_all(requests))
+    return pull.unanswered()
 
-def fetch_data_values(
-    pull: Pull,
-    wanted: DataFrame,
-    dataset_ids: Mapping[str, str],
-    first_seq: int = 0,
-    paths: api.RequestPaths = api.DEFAULT_PATHS,
-) -> DataFrame:
-    """One response per month and hundred of the ``wanted`` ids, each fetched once.
 
-    ``wanted`` has distinct rows of ``dataset``, ``period``, ``parameter`` and ``source_id``.
-    """
-    requests = _value_requests(number_requests(wanted, ["dataset", "period"]), dataset_ids, paths)
-    numbered = number_rows(requests, ["dataset", "period", "request_no"], "payload_seq", first_seq)
-    return materialize(pull.fetch(numbered))
+def _ids_of_datasets(lists: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    catalog = payloads.from_endpoints(lists, "datasets")
+    entries = payloads.scan_entries(catalog, payloads.CATALOGS["datasets"], ["id", "name"])
+    return entries.where(F.col("name").isin(*datasets)).select("server_id", "id").dropna()
 
 
-def wanted_values(source_ids: DataFrame, dataset: str, periods: Sequence[str]) -> DataFrame:
-    """A column of unit or group ids, spread over ``periods`` as ``fetch_data_values`` takes it."""
-    return (
-        source_ids.toDF("source_id")
-        .dropna()
-        .distinct()
-        .withColumns({"dataset": F.lit(dataset), "parameter": F.lit(request_parameter(dataset))})
-        .withColumn("period", F.explode(F.lit(list(periods))))
-    )
+def fetch_data_values(servers: Servers, wanted: DataFrame, first_seq: int = 0) -> DataFrame:
+    """The responses to the ``value_requests`` for ``wanted``, each fetched once."""
+    return materialize(servers.ask(in_arrival_order(value_requests(wanted), first_seq)))
 
 
 def extract_data_values(
     pull: Pull,
     source_ids: DataFrame,
     dataset: str,
-    dataset_ids: Mapping[str, str],
     window: str = "LAST_MONTH",
     as_of: date | None = None,
-    paths: api.RequestPaths = api.DEFAULT_PATHS,
 ) -> DataFrame:
-    """Land one dataset's values for a column of unit or group ids in ``LANDED_VALUES``.
+    """Land one dataset's values in ``LANDED_VALUES``, for rows of ``server_id`` and ``source_id``.
 
     Records are published together with the ids that they answer. A restart therefore asks only for
     the others, and lands nothing twice even if the list of ids has changed in between. Returns the
     ids and periods that are still without an answer.
     """
-    require_known("dataset", [dataset], dataset_ids)
     wanted = wanted_values(source_ids, dataset, relative_periods(window, as_of))
 
     def missing(snapshot: Snapshot) -> DataFrame:
-        answered = snapshot.read(ANSWERED, {(pull.name,)})
-        return wanted.join(answered, ["source_id", "period", "dataset"], "left_anti")
+        return wanted.join(snapshot.read(ANSWERED, {(pull.name,)}), wanted.columns, "left_anti")
 
     def land(change: Change) -> None:
         if missing(change).isEmpty():
             return
         first_seq = change.progress.get(_NEXT_SEQ, 0)
-        responses = fetch_data_values(pull, missing(change), dataset_ids, first_seq, paths)
+        responses = fetch_data_values(pull.servers, missing(change), first_seq)
         change.progress[_NEXT_SEQ] = first_seq + responses.count()
 
         sieve = Sieve()
         asked = responses.select(*API_PAYLOADS.columns, F.col("period").alias("requested_period"))
-        values = payloads.scan_data_values(asked, sieve.scan).withColumn(
-            "seq", payloads.arrival_order()
-        )
+        records = payloads.scan_data_values(asked, sieve.scan)
+        values = records.withColumn("seq", payloads.arrival_order())
         receipts = (
             responses.join(sieve.unreadable(), "payload_seq", "left_anti")
-            .withColumn("source_id", F.explode("source_ids"))
+            .withColumn("source_id", F.explode("ids"))
             .withColumn("pull", F.lit(pull.name))
         )
         writes = [

@@ -10,37 +10,28 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import CENTRAL_STOCK, DATASETS, require_known
+from tallyhouse.datasets import CENTRAL_STOCK
 from tallyhouse.functions.periods import relative_periods
-from tallyhouse.operators.keys import keep_last
-from tallyhouse.operators.ordered import number_rows
+from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.reports import build_reports
 from tallyhouse.operators.routing import Lookups
-from tallyhouse.operators.scope import number_requests
-from tallyhouse.plans.extract import list_behind
+from tallyhouse.plans import extract
+from tallyhouse.plans.quarantine import Sieve
 from tallyhouse.plans.report_load import replace_reports
-from tallyhouse.schemas import SOURCE_RESPONSES, Table
+from tallyhouse.schemas import API_PAYLOADS, Table
 from tallyhouse.session import run_together
 from tallyhouse.sources import payloads
-from tallyhouse.sources.servers import REQUEST, Servers
+from tallyhouse.sources.servers import REQUESTS, Servers, as_requests
 from tallyhouse.sources.store import Change, Store
 from tallyhouse.workspace import materialize, scratch_scope
 
-_BY_PULLED_MONTH = ("dataset", "period")
-_REQUEST_COLUMNS = {
-    "dataset": "string",
-    **{name: SOURCE_RESPONSES.columns[name] for name in REQUEST},
-}
-
-# What the last pull of each dataset and month got back, and what it got no usable answer to.
+# What the last pull of each dataset and month got no usable answer to, and what it got back.
+UNANSWERED_REQUESTS = Table(
+    "unanswered_requests", {"dataset": "string", **REQUESTS.columns}, ("dataset", "period")
+)
 PULLED_RESPONSES = Table(
-    "pulled_responses", {
-        **_REQUEST_COLUMNS,
-        "attempt": "bigint",
-        "body": "string",
-    }, _BY_PULLED_MONTH
+    "pulled_responses", {**UNANSWERED_REQUESTS.columns, "body": "string"}, ("dataset", "period")
 )
-UNANSWERED_REQUESTS = Table("unanswered_requests", _REQUEST_COLUMNS, _BY_PULLED_MONTH)
 
 
 def pull_and_reload(
@@ -55,107 +46,61 @@ def pull_and_reload(
     """Fetch, land and load each month of ``window``, newest first and each as one change.
 
     Every server is asked for the one list that the dataset needs, and for the values of what it
-    lists. A request's answer is its first body that is one well-formed JSON object. Entries of
-    another period than that asked for are ignored.
+    lists. Entries of another period than that asked for are ignored.
 
     Returns the unanswered requests, each under the ``server_id`` and ``period`` that it has
     withheld. Running again loads those months once they are answered, and otherwise changes no
     report.
     """
-    require_known("dataset", [dataset], DATASETS)
-    periods = relative_periods(window, as_of)
+    periods, catalog = relative_periods(window, as_of), extract.list_behind(dataset)
     with scratch_scope(store.spark):
-        listed, missing_pages = _fetch_lists(servers.server_ids(store.spark), servers, dataset)
-        requests = _value_requests(listed, dataset)
-        for period in periods:
-            asked, missing = (
-                rows.withColumn("period", F.lit(period)) for rows in (requests, missing_pages)
+        pages = _fetch_pages(servers, as_requests(servers.server_ids(store.spark), catalog))
+        missing_pages = materialize(REQUESTS.conform(payloads.unreadable_responses(pages)))
+        wanted = extract.wanted_values(extract.ids_per_server(pages, catalog), dataset, periods)
+        requests = materialize(extract.in_arrival_order(extract.value_requests(wanted)))
+
+        def reload(change: Change, period: str) -> None:
+            responses = materialize(servers.ask(requests.where(F.col("period") == period)))
+            gaps = missing_pages.withColumns({"dataset": F.lit(dataset), "period": F.lit(period)})
+            values, unanswered = _complete_values(responses, gaps, period)
+            run_together(
+                change.spark,
+                [
+                    partial(change.replace, PULLED_RESPONSES, responses, {(dataset, period)}),
+                    partial(change.replace, UNANSWERED_REQUESTS, unanswered, {(dataset, period)}),
+                    lambda: replace_reports(
+                        change, build_reports(values, lookups, [dataset], run_ts)
+                    ),
+                ],
             )
-            attempts = materialize(servers.ask(asked))
-            store.apply(_reload_month, attempts, missing, lookups, dataset, period, run_ts)
-    return store.read(UNANSWERED_REQUESTS, {(dataset, period) for period in periods})
-
 
-def _fetch_lists(
-    server_ids: DataFrame, servers: Servers, dataset: str
-) -> tuple[DataFrame, DataFrame]:
-    """Each server's distinct ``source_id`` values, and the list pages that stayed unanswered."""
-    endpoint = list_behind(dataset)
-    array = payloads.CATALOGS[endpoint]
-    fields = f"pager: struct<pageCount: int>, {payloads.array_field(array, ['id'])}"
-
-    def fetch(requests: DataFrame) -> DataFrame:
-        parsed = payloads.parse_bodies(servers.ask(requests.select(*REQUEST)), fields)
-        ranked = parsed.drop("body").withColumn(
-            "rank", F.expr("IF(document IS NULL, NULL, ~attempt)")
-        )
-        return materialize(keep_last(ranked, ["server_id", "page"], ["rank"]))
-
-    unset = dict.fromkeys(["request_key", "period", "ids"], F.lit(None).cast("string"))
-    first = fetch(server_ids.withColumns({"endpoint": F.lit(endpoint), "page": F.lit(1), **unset}))
-    count = F.col("document.pager.pageCount")
-    later = first.where(count > 1).withColumn("page", F.explode(F.sequence(F.lit(2), count)))
-    pages = first.unionByName(fetch(later))
-    listed = pages.select("server_id", F.explode(F.col("document")[array]["id"]).alias("source_id"))
-    return listed.dropna().distinct(), pages.where("document IS NULL").select(*REQUEST)
+        for period in periods:
+            store.apply(reload, period)
+    return store.read(UNANSWERED_REQUESTS, {(dataset, period) for period in periods})
 
 
-def _value_requests(listed: DataFrame, dataset: str) -> DataFrame:
-    """The requests for one month, without its ``period``, numbered in the order of arrival."""
-    requests = (
-        number_requests(listed, ["server_id"])
-        .groupBy("server_id", "request_no")
-        .agg(F.array_join(F.sort_array(F.collect_list("source_id")), ",").alias("ids"))
-        .select(
-            "server_id",
-            F.lit(payloads.DATA_VALUES_ENDPOINT).alias("endpoint"),
-            F.lit(dataset).alias("request_key"),
-            "ids",
-            F.lit(1).alias("page"),
-        )
-    )
-    return materialize(number_rows(requests, ["server_id", "ids"], "payload_seq"))
+def _fetch_pages(servers: Servers, first_pages: DataFrame) -> DataFrame:
+    """The responses for these lists, up to their last pages."""
+    pages = [materialize(servers.ask(first_pages))]
+    while not (further := extract.further_pages(pages[-1])).isEmpty():
+        pages.append(materialize(servers.ask(further)))
+    return union_all(pages)
 
 
-def _reload_month(
-    change: Change,
-    attempts: DataFrame,
-    missing_pages: DataFrame,
-    lookups: Lookups,
-    dataset: str,
-    period: str,
-    run_ts: datetime | None,
-) -> None:
-    bodies = attempts.select("server_id", "payload_seq", "attempt", "body")
-    fields = list(payloads.VALUE_FIELDS)
-    marked = materialize(
-        payloads.marked_entries(bodies, payloads.VALUES_ARRAY, fields).drop("body")
-    )
-    answers = materialize(
-        marked.where("readable").groupBy("payload_seq").agg(F.min("attempt").alias("attempt"))
-    )
-    failed = attempts.select("payload_seq", *REQUEST).join(answers, "payload_seq", "left_anti")
-    unanswered = materialize(failed.drop("payload_seq").distinct().unionByName(missing_pages))
-    loaded = materialize(
-        attempts.select("server_id", "payload_seq", "attempt")
-        .join(answers, ["payload_seq", "attempt"])
-        .join(unanswered, "server_id", "left_anti")
+def _complete_values(
+    responses: DataFrame, missing_pages: DataFrame, period: str
+) -> tuple[DataFrame, DataFrame]:
+    """A month's values from the servers that have answered everything, and the other requests."""
+    sieve = Sieve()
+    records = payloads.scan_data_values(
+        responses.select("server_id", *API_PAYLOADS.columns), sieve.scan
     )
+    failed = responses.join(sieve.unreadable(), "payload_seq", "left_semi")
+    unanswered = materialize(UNANSWERED_REQUESTS.conform(failed).unionByName(missing_pages))
     values = (
-        marked.withColumnsRenamed(payloads.VALUE_FIELDS)
-        .where(F.col("period") == period)
+        records.where(F.col("period") == period)
         .dropna(subset=["org_unit", "element", "combo"])
-        .join(loaded, ["payload_seq", "attempt"], "left_semi")
-        .withColumns({"seq": payloads.arrival_order(), "dataset": F.lit(dataset)})
-    )
-
-    def keep(table: Table, rows: DataFrame) -> None:
-        change.replace(table, rows.withColumn("dataset", F.lit(dataset)), {(dataset, period)})
-
-    def load() -> None:
-        replace_reports(change, build_reports(values, lookups, [dataset], run_ts))
-
-    landing = partial(keep, PULLED_RESPONSES, attempts), partial(
-        keep, UNANSWERED_REQUESTS, unanswered
+        .join(unanswered, "server_id", "left_anti")
+        .withColumn("seq", payloads.arrival_order())
     )
-    run_together(change.spark, [*landing, load])
+    return values, unanswered

@@ -3,17 +3,33 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.datasets import FACILITY_STOCK
 from tallyhouse.operators.reports import filter_reports, imported_id, with_contents
-from tallyhouse.plans import pull_reload, reassign, repair
+from tallyhouse.plans import extract, pull_reload, reassign, repair
 from tallyhouse.plans.report_load import load_reports
 from tallyhouse.queries import shared_sql as sql
 from tallyhouse.queries.inputs import AS_OF, Tables, new_store
 from tallyhouse.sources.servers import RecordedServers
 
 
+def fetch_live_api(
+    spark: SparkSession, data_dir: str, window: str = "LAST_3_MONTHS", as_of: date = AS_OF
+) -> DataFrame:
+    """Pull every server's lists, metadata and values, and land each response with its request.
+
+    The servers' recorded exchanges take the place of the live API. ``answered`` is false for the
+    requests that a later run would repeat.
+    """
+    servers = RecordedServers(Tables(spark, data_dir)["source_responses"])
+    pull = extract.Pull(new_store(spark, "landing"), servers, str(as_of))
+    unanswered = extract.fetch_live_api(pull, window=window, as_of=as_of)
+    flags = unanswered.select("payload_seq", F.lit(False).alias("answered"))
+    return pull.responses().drop("pull").join(flags, "payload_seq", "left").fillna(True, "answered")
+
+
 def pull_and_reload(
     spark: SparkSession, data_dir: str, window: str = "LAST_3_MONTHS", as_of: date = AS_OF
 ) -> DataFrame:

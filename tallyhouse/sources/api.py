@@ -41,9 +41,6 @@ class RequestPaths:
     data_values: str = "dataValueSets.json?dataSet=%s&period=%s"
 
 
-DEFAULT_PATHS = RequestPaths()
-
-
 @dataclass(frozen=True)
 class SourceIds:
     """The ids and paths under which one installation of the source keeps the programme's lists."""
@@ -52,7 +49,7 @@ class SourceIds:
     standalone_group: str
     supply_group_set: str
     datasets: Mapping[str, str]
-    paths: RequestPaths = DEFAULT_PATHS
+    paths: RequestPaths = RequestPaths()
 
 
 class Source(Protocol):
@@ -129,24 +126,6 @@ def page_path(path: Column, page: Column) -> Column:
     return F.when(page > 1, F.format_string("%s&page=%s", path, page)).otherwise(path)
 
 
-def values_path(paths: RequestPaths, dataset_id: Column, parameter: Column, ids: Column) -> Column:
-    """The path that asks for the values of an array of ids in the row's ``period``."""
-    asked = F.transform(ids, lambda source_id: F.concat_ws("=", parameter, F.url_encode(source_id)))
-    return F.concat_ws("&", request_path(paths.data_values, dataset_id, "period"), asked)
-
-
-def data_requests(
-    plan: DataFrame, dataset_ids: Mapping[str, str], paths: RequestPaths = DEFAULT_PATHS
-) -> DataFrame:
-    """One row per request of a ``plan_data_requests`` plan, with ``source_ids`` and ``path``."""
-    dataset_id = F.map_from_arrays(F.lit(list(dataset_ids)), F.lit(list(dataset_ids.values())))
-    requests = plan.groupBy("dataset", "period", "parameter", "request_no").agg(
-        F.sort_array(F.collect_list("source_id")).alias("source_ids")
-    )
-    path = values_path(paths, dataset_id[F.col("dataset")], F.col("parameter"), F.col("source_ids"))
-    return requests.withColumn("path", path)
-
-
 def _answer(source: Source, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Bodies can be large, so a task holds only one at a time.
     for batch in batches:

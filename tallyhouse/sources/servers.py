@@ -1,49 +1,83 @@
-"""The source's regional servers, asked live or replayed from a recording.
+"""The source's regional servers, asked live or answered from a recording.
 
-A request is a row of ``server_id``, ``endpoint``, ``request_key``, ``page`` and, for reported
-values, the ``period`` and the ``ids`` asked for, joined by commas.
+A request names its ``server_id``, ``endpoint`` and ``page``. Its ``request_key`` is the group,
+dataset or element that it is about, if any. One for reported values also has a ``period`` and
+``ids``.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from http import HTTPStatus
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import ORG_LEVELS
-from tallyhouse.operators.keys import union_all
+from tallyhouse.datasets import CENTRAL, ORG_LEVELS, SATELLITE, STANDALONE
+from tallyhouse.operators.keys import keep_last, union_all
 from tallyhouse.operators.scope import request_parameter
-from tallyhouse.sources import api
-from tallyhouse.sources.payloads import GROUPS_ENDPOINT
+from tallyhouse.schemas import Table, text_columns
+from tallyhouse.sources import api, payloads
 
-REQUEST = ("server_id", "endpoint", "request_key", "period", "ids", "page")
+REQUESTS = Table(
+    "requests",
+    {
+        "server_id": "bigint",
+        **text_columns("endpoint", "request_key", "period"),
+        "ids": "array<string>",
+        "page": "int",
+    },
+)
+
+
+def as_requests(rows: DataFrame, endpoint: str | Column) -> DataFrame:
+    """First-page requests to ``endpoint``, from rows that have only the columns which apply."""
+    named = rows.withColumns({"endpoint": F.lit(endpoint), "page": F.lit(1)})
+    return REQUESTS.conform(union_all([named, REQUESTS.empty(rows.sparkSession)]))
+
+
+def request_identity() -> Column:
+    """A request as one value to join on, in which the columns that it leaves null are equal."""
+    return F.struct(*REQUESTS.columns).alias("request")
 
 
 class Servers(Protocol):
+    """``dataset_ids`` has the ids that are known without asking for the list of datasets."""
+
+    dataset_ids: Mapping[str, str]
+
     def server_ids(self, spark: SparkSession) -> DataFrame:
         """One row per ``server_id``."""
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        """Each request with every ``body`` that came back, by ``attempt``; or with a null one."""
+        """Add each request's ``body``, or null. Every action on the result asks again."""
 
 
 @dataclass(frozen=True)
 class RecordedServers:
-    """Answers from a table of recorded exchanges, as a client would get them by trying again."""
+    """A table of exchanges with one row per attempt.
+
+    As for a client that tries again, the first successful attempt with a readable body counts.
+    """
 
     exchanges: DataFrame
+    dataset_ids: Mapping[str, str] = field(default_factory=dict)
 
     def server_ids(self, spark: SparkSession) -> DataFrame:
         return self.exchanges.select("server_id").distinct()
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        # Inside a struct, the columns that a request leaves null compare as equal.
-        request = F.struct(*REQUEST).alias("request")
-        succeeded = self.exchanges.where(F.col("status") == int(HTTPStatus.OK))
-        answers = succeeded.select(request, F.col("response_id").alias("attempt"), "body")
-        return requests.select("*", request).join(answers, "request", "left").drop("request")
+        as_recorded = request_identity().withField("ids", F.array_join("ids", ","))
+        asked = requests.withColumn("request", as_recorded)
+        attempts = (
+            self.exchanges.where(F.col("status") == int(HTTPStatus.OK))
+            .select(request_identity(), "response_id", "body")
+            .join(asked.select("request"), "request", "left_semi")
+        )
+        ranks = {"readable": F.col("document").isNotNull(), "earliness": F.expr("~response_id")}
+        ranked = payloads.parse_bodies(attempts).withColumns(ranks)
+        answers = keep_last(ranked, ["request"], list(ranks)).select("request", "body")
+        return asked.join(answers, "request", "left").drop("request")
 
 
 @dataclass(frozen=True)
@@ -54,21 +88,44 @@ class LiveServers:
     ids: api.SourceIds
     connections: int = api.DEFAULT_CONNECTIONS
 
+    @property
+    def dataset_ids(self) -> Mapping[str, str]:
+        return self.ids.datasets
+
     def server_ids(self, spark: SparkSession) -> DataFrame:
         numbers = F.lit(list(self.sources)).cast("array<bigint>")
         return spark.range(1).select(F.explode(numbers).alias("server_id"))
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        paths, endpoint = self.ids.paths, F.col("endpoint")
-        path = F.when(endpoint == "facility", paths.units_at_level % ORG_LEVELS["facility"]).when(
-            endpoint == GROUPS_ENDPOINT, paths.groups_in_set % self.ids.supply_group_set
-        )
-        for dataset, dataset_id in self.ids.datasets.items():
-            asked = F.lit(dataset_id), F.lit(request_parameter(dataset)), F.split("ids", ",")
-            path = path.when(F.col("request_key") == dataset, api.values_path(paths, *asked))
-        addressed = requests.withColumn("path", api.page_path(path, F.col("page")))
+        addressed = requests.withColumn("path", path_of_request(self.ids))
         answers = [
             api.fetch(addressed.where(F.col("server_id") == server), source, self.connections)
             for server, source in self.sources.items()
         ]
-        return union_all(answers).drop("path").withColumn("attempt", F.lit(0))
+        return union_all(answers).drop("path")
+
+
+def path_of_request(ids: api.SourceIds) -> Column:
+    """The path by which an installation is asked for each row of ``REQUESTS``."""
+    paths, key = ids.paths, F.col("request_key")
+
+    def values_of(dataset: str) -> Column:
+        parameter = F.lit(request_parameter(dataset))
+        asked = F.transform("ids", lambda each: F.concat_ws("=", parameter, F.url_encode(each)))
+        base = api.request_path(paths.data_values, F.lit(ids.datasets[dataset]), "period")
+        return F.when(key == dataset, F.concat_ws("&", base, asked))
+
+    unknown = F.raise_error(F.concat(F.lit("the source has no id for the dataset "), key))
+    by_endpoint = {
+        **{name: paths.units_at_level % level for name, level in ORG_LEVELS.items()},
+        "datasets": paths.dataset_list,
+        payloads.GROUPS_ENDPOINT: paths.groups_in_set % ids.supply_group_set,
+        CENTRAL: paths.units_in_group % ids.central_group,
+        STANDALONE: paths.units_in_group % ids.standalone_group,
+        SATELLITE: api.request_path(paths.units_in_group, key),
+        payloads.METADATA_ENDPOINT: api.request_path(paths.dataset_metadata, key),
+        payloads.ELEMENT_ENDPOINT: api.request_path(paths.element, key),
+        payloads.DATA_VALUES_ENDPOINT: F.coalesce(*map(values_of, ids.datasets), unknown),
+    }
+    options = (F.when(F.col("endpoint") == name, path) for name, path in by_endpoint.items())
+    return api.page_path(F.coalesce(*options), F.col("page"))

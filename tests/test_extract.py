@@ -3,16 +3,21 @@
 import base64
 import io
 import json
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 from urllib.error import HTTPError, URLError
 
 import pytest
 
+from tallyhouse.datasets import DATASETS
 from tallyhouse.plans import extract
+from tallyhouse.queries import upkeep
 from tallyhouse.schemas import UNREADABLE_RESPONSES
 from tallyhouse.sources import api
+from tallyhouse.sources.servers import LiveServers
 from tests.building import rows_of, site_list
+from tests.comparison import fetch
 
 AS_OF = date(2020, 3, 15)
 IDS = api.SourceIds("C", "S", "G", {"F-CDRR": "own", "D-MAPS": "summed"})
@@ -84,9 +89,11 @@ def test_a_restarted_extract_fetches_what_failed_and_lands_nothing_twice(spark,
         save(source, path, {"dataValues": values} if body is None else body)
 
     def run(wanted: list[str], unanswered: list[str]) -> list[tuple]:
-        ids = spark.createDataFrame([(unit,) for unit in wanted], "id string")
-        pull = extract.Pull(store, source, "today", connections=2)
-        missing = extract.extract_data_values(pull, ids, "F-CDRR", IDS.datasets, as_of=AS_OF)
+        ids = spark.createDataFrame(
+            [(1, unit) for unit in wanted], "server_id long, source_id string"
+        )
+        pull = extract.Pull(store, LiveServers({1: source}, IDS, connections=2), "today")
+        missing = extract.extract_data_values(pull, ids, "F-CDRR", as_of=AS_OF)
         assert rows_of(missing, "source_id") == [(unit,) for unit in unanswered]
         return rows_of(store.read(extract.LANDED_VALUES), "org_unit", "value")
 
@@ -121,8 +128,8 @@ def test_a_pull_follows_pages_and_lists_and_a_rerun_fills_its_gaps(spark, store,
         save(source, path, {})
 
     def run() -> list[tuple]:
-        pull = extract.Pull(store, source, "today", connections=2)
-        unanswered = extract.fetch_live_api(pull, IDS, as_of=AS_OF)
+        pull = extract.Pull(store, LiveServers({1: source}, IDS, connections=2), "today")
+        unanswered = extract.fetch_live_api(pull, list(IDS.datasets), as_of=AS_OF)
         landed = rows_of(pull.responses(), "payload_seq", "endpoint", "request_key", "page", "body")
         assert rows_of(unanswered, "payload_seq") == [row[:1] for row in landed if not row[4]]
         return landed
@@ -131,9 +138,8 @@ def test_a_pull_follows_pages_and_lists_and_a_rerun_fills_its_gaps(spark, store,
     assert [row[0] for row in first] == list(range(len(first)))
     assert [row[1:4] for row in first if row[4]] == [
         ("central_grp", None, 1),
-        ("facility", None, 1),
+        *(("facility", None, page) for page in (1, 2, 3)),
         ("metadata", "own", 1),
-        *(("facility", None, page) for page in (2, 3)),
         *(("satellite", "g/1", page) for page in (1, 2, 3)),
         ("datavalues", "D-MAPS", 1),
         ("datavalues", "F-CDRR", 1),
@@ -142,3 +148,48 @@ def test_a_pull_follows_pages_and_lists_and_a_rerun_fills_its_gaps(spark, store,
     save(source, IDS.paths.element % "e", "{}")
     save(source, value_paths[0], {"changed": "since"})
     assert run() == [(*row[:4], "{}") if row[1] == "element" else row for row in first]
+
+
+def test_a_pull_of_recorded_servers_makes_the_requests_of_a_client_walking_them(spark, data_dir):
+    recorded = fetch(data_dir, "SELECT * FROM source_responses ORDER BY response_id DESC")
+    answers, asked = {}, {}
+    for _, *request, status, body in recorded:
+        with suppress(TypeError, ValueError):
+            if status == 200 and isinstance(json.loads(body), dict):
+                answers[tuple(request)] = body
+
+    def get(server, endpoint, key=None, period=None, ids=None, page=1) -> dict:
+        request = server, endpoint, key, period, ids, page
+        asked[request] = answers.get(request)
+        return json.loads(asked[request] or "{}")
+
+    def listed(server, endpoint, key=None, array="organisationUnits") -> list[dict]:
+        count = (get(server, endpoint, key).get("pager") or {}).get("pageCount") or 1
+        pages = [get(server, endpoint, key, page=page + 1) for page in range(count)]
+        entries = (entry for page in pages for entry in page.get(array) or [])
+        return [entry for entry in entries if entry.get("id") is not None]
+
+    for server in {row[1] for row in recorded}:
+        for endpoint in ("county", "subcounty", "central", "standalone"):
+            listed(server, endpoint)
+        groups = listed(server, "central_grp", array="organisationUnitGroups")
+        for group in groups:
+            listed(server, "satellite", group["id"])
+        for dataset in listed(server, "datasets", array="dataSets"):
+            if dataset.get("name") in DATASETS:
+                for element in listed(server, "metadata", dataset["id"], "dataElements"):
+                    get(server, "element", element["id"])
+        for name in DATASETS:
+            ids = sorted(
+                {each["id"] for each in (groups if name[0] == "D" else listed(server, "facility"))}
+            )
+            for start in range(0, len(ids), 100):
+                for period in ("202404", "202405", "202406"):
+                    get(server, "datavalues", name, period, ",".join(ids[start : start + 100]))
+
+    landed = rows_of(upkeep.fetch_live_api(spark, data_dir))
+    assert [row[0] for row in landed] == list(range(len(asked)))
+    assert asked == {
+        (*request, ids and ",".join(ids), page): body if answered else None
+        for _, *request, ids, page, body, answered in landed
+    }
