@@ -40,24 +40,28 @@ class Kind:
         narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
         order = np.argsort(narrow, kind="stable")
         starts = run_starts(narrow[order])
-        compressor = zstandard.ZstdCompressor(level=1)
+        compressor = zstandard.ZstdCompressor(level=3)
         bodies = [self._body(columns, rows, compressor) for rows in np.split(order, starts)[1:]]
         return pa.table([addresses[order[starts]], bodies, [self.name] * len(bodies)], _SCHEMA)
 
     def _body(self, columns: dict, rows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-        sizes, planes, spellings = [len(rows)], [], []
+        # A header gives each column's rows, its bytes per row and the size of its spelled words.
+        header, blocks = [], []
         for name, kind in self._types.items():
+            spelling = np.zeros(0, np.uint8)
             if kind == WORD:
-                values, used = pd.factorize(columns[name].indices.to_numpy()[rows])
-                spellings.append(bytes_of(columns[name].dictionary.take(used))[0])
-                sizes.append(len(spellings[-1]))
+                places, used = pd.factorize(columns[name].indices.to_numpy()[rows])
+                values = _abbreviate(places)
+                spelling, _ = bytes_of(columns[name].dictionary.take(used))
             else:
                 values = columns[name][rows]
                 values = np.diff(values, prepend=0) if kind == RISING else values
-            planes.extend(values.astype(_STORED_AS[kind]).view(np.uint8).reshape(len(rows), -1).T)
-        # The numbers' first bytes make a block, then their second, each with its own statistics.
+            planes = _planes(values.astype(_STORED_AS[kind]))
+            header.append((len(rows), len(planes), len(spelling)))
+            blocks += [*planes, spelling]
+        # Flushing lets each block be coded by its own statistics.
         stream, body = compressor.compressobj(), []
-        for block in (np.array(sizes, "<i8"), *planes, *spellings):
+        for block in (np.array(header, "<i8"), *blocks):
             body.append(stream.compress(block.tobytes()))
             body.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         return b"".join([*body, stream.flush()])
@@ -74,16 +78,17 @@ class Kind:
         decompressor = zstandard.ZstdDecompressor()
         for body in self.among(parcels)["body"].to_pylist():
             data = np.frombuffer(decompressor.decompressobj().decompress(body), np.uint8)
-            at = 8 * (1 + len(words))
-            rows, *sizes = data[:at].view("<i8").tolist()
-            for name, kind in self._types.items():
-                planes = data[at : (at := at + rows * found[name][0].itemsize)].reshape(-1, rows)
-                values = planes.T.copy().view(_STORED_AS[kind]).ravel()
+            at = 3 * 8 * len(self._types)
+            header = data[:at].view("<i8").reshape(-1, 3).tolist()
+            for (name, kind), (rows, width, size) in zip(self._types.items(), header, strict=True):
+                values = np.zeros(rows, _STORED_AS[kind])
+                for plane in values.view(np.uint8).reshape(rows, -1).T[:width]:
+                    plane[:] = data[at : (at := at + rows)]
+                if kind == WORD:
+                    values = _expand(values) + np.int32(spelled)
+                    spellings.append(data[at : (at := at + size)].copy())
+                    spelled += np.count_nonzero(spellings[-1] == SPACE)
                 found[name].append(values.cumsum() if kind == RISING else values)
-            for name, size in zip(words, sizes, strict=True):
-                found[name][-1] += spelled
-                spellings.append(data[at : (at := at + size)].copy())
-                spelled += np.count_nonzero(spellings[-1] == SPACE)
 
         columns = {name: np.concatenate(found.pop(name)) for name in self._types}
         data = np.concatenate(spellings)
@@ -92,6 +97,24 @@ class Kind:
         return SimpleNamespace(**columns | {name: merged.take(columns[name]) for name in words})
 
 
+def _planes(values: np.ndarray) -> np.ndarray:
+    """The lowest byte of every value, then the next, as far as any value needs."""
+    bits = int(values.view(f"<u{values.itemsize}").max()).bit_length()
+    return values.view(np.uint8).reshape(len(values), -1).T[: -(-bits // 8)]
+
+
+def _abbreviate(places: np.ndarray) -> np.ndarray:
+    """Words numbered by first appearance, with 0 for a new word and 1 for the word just before."""
+    new = np.diff(np.maximum.accumulate(places), prepend=-1) > 0
+    return np.where(new, 0, np.where(places == np.roll(places, 1), 1, places + 2))
+
+
+def _expand(marks: np.ndarray) -> np.ndarray:
+    """The reverse of ``_abbreviate``."""
+    places = np.where(marks == 0, np.cumsum(marks == 0, dtype=marks.dtype) - 1, marks - 2)
+    return places[np.maximum.accumulate(np.arange(len(marks)) * (marks != 1))]
+
+
 def note(address: int, kind: str, text: str) -> pa.Table:
     """A parcel whose body is plain text, for Spark's own functions to read."""
     return pa.table([[address], [text.encode()], [kind]], _SCHEMA)
