@@ -38,6 +38,8 @@ _FALLBACK_PENALTY = 10.0
 # Words repeat, so a larger chunk has less to search per byte.
 _CHUNK_BYTES = 1 << 20
 
+_ENCODED = "ids array<int>, log_score double, n_byte_ids long"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -234,8 +236,24 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFra
     empty text has no ids and a null text has null, both with score 0. Every row is kept, repeated
     or not, and columns with the three names are replaced.
     """
-    schema = "ids array<int>, log_score double, n_byte_ids long"
-    return add_columns(docs, utf8(text), tokenizer.encode, schema, _CHUNK_BYTES)
+    return add_columns(docs, utf8(text), tokenizer.encode, _ENCODED, _CHUNK_BYTES)
+
+
+def encode_verified(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """``encode``, and add ``round_trip``: whether decoding the ids gives the text back.
+
+    One worker does both, so neither the ids nor the decoded text make a second trip to Python. It
+    is false only for a text that is not valid UTF-8.
+    """
+
+    def encode_and_decode(texts: pa.Array) -> tuple:
+        encoded = tokenizer.encode(texts)
+        (decoded,) = tokenizer.decode(encoded[0])
+        pairs = zip(decoded, texts.to_pylist(), strict=True)
+        return *encoded, [(back or "").encode() == (raw or b"") for back, raw in pairs]
+
+    schema = f"{_ENCODED}, round_trip boolean"
+    return add_columns(docs, utf8(text), encode_and_decode, schema, _CHUNK_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame:

@@ -64,11 +64,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     Every row is kept. A null text has null ids and no tokens. Columns so named are replaced.
     """
-    tokenizer = settings.load_tokenizer()
     rows = _boxed(docs.drop("ids", "n_tokens", "round_trip"))
-    return pieces.decode(pieces.encode(rows, tokenizer), tokenizer).select(
-        "row.*",
-        "ids",
-        F.coalesce(F.array_size("ids"), F.lit(0)).alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = pieces.encode_verified(rows, settings.load_tokenizer())
+    n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).alias("n_tokens")
+    return encoded.select("row.*", "ids", n_tokens, "round_trip")

@@ -102,6 +102,12 @@ def test_odd_and_long_texts_come_back_exactly(spark, tokenizer):
     ]
 
 
+def test_verification_fails_only_for_bytes_that_are_no_text(spark, tokenizer):
+    rows = list(enumerate([None, b"", " é\u2581".encode(), b"\xa9a\xff"]))
+    found = pieces.encode_verified(spark.createDataFrame(rows, "n int, text binary"), tokenizer)
+    assert rows_of(found, "n", "round_trip") == list(enumerate([True, True, True, False]))
+
+
 def test_any_list_of_ids_decodes(spark, tokenizer):
     letter, broken = 3 + ord("A"), 3 + 0xFF
     rows = [(0, [1, letter, 2]), (1, [letter, 0, None, -1, 10**6]), (2, [broken])]
