@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,22 +41,31 @@ class Reports:
     """What one load produces. Every frame has ``dataset`` and ``period_begin``.
 
     ``submissions`` names the units and periods that the load has seen, whatever became of them.
+    Finding the rejects runs jobs, so that waits until it can overlap with writing the rest.
     """
 
     headers: DataFrame
     logs: DataFrame
     stock_items: DataFrame
     patient_items: DataFrame
-    rejects: DataFrame
     submissions: DataFrame
+    find_rejects: Callable[[], DataFrame]
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self.find_rejects()
 
     def computed(self) -> "Reports":
         """The same reports materialized, for a caller that reads them more than once."""
-        return Reports(*materialize_together(*vars(self).values()))
+        *frames, rejects = materialize_together(*self._frames(), self.rejects)
+        return Reports(*frames, lambda: rejects)
 
     def of_month(self, month: date) -> "Reports":
-        frames = vars(self).items()
-        return Reports(**{name: filter_reports(frame, month, month) for name, frame in frames})
+        frames = (filter_reports(frame, month, month) for frame in self._frames())
+        return Reports(*frames, lambda: filter_reports(self.rejects, month, month))
+
+    def _frames(self) -> list[DataFrame]:
+        return [self.headers, self.logs, self.stock_items, self.patient_items, self.submissions]
 
 
 def attach_report_id(rows: DataFrame) -> DataFrame:
@@ -152,17 +162,17 @@ def reports_of_rows(
     def items(pivot: Callable, family: Sequence[str], table: Table) -> DataFrame:
         return attach_report_id(pivot(rows)) if set(family) & set(datasets) else table.empty(spark)
 
-    headers, rejects, stock_items, patient_items = run_together(
+    headers, stock_items, patient_items = run_together(
         spark,
         [
             lambda: materialize(report_headers(rows, run_ts)),
-            lambda: rejected_cells(rows, values),
             lambda: items(pivot_stock_items, STOCK_DATASETS, STORED_STOCK_ITEMS),
             lambda: items(pivot_patient_items, PATIENT_DATASETS, STORED_PATIENT_ITEMS),
         ],
     )
     submissions = rows.select(*SUBMISSION_KEY, "period_begin").distinct()
-    return Reports(headers, report_logs(headers), stock_items, patient_items, rejects, submissions)
+    rejects = partial(rejected_cells, rows, values)
+    return Reports(headers, report_logs(headers), stock_items, patient_items, submissions, rejects)
 
 
 def filter_reports(

@@ -47,7 +47,7 @@ def replace_reports(
     by_report = partial(upsert, keys=REPORT_KEY, replaced=reports.headers)
     by_submission = partial(upsert, keys=SUBMISSION_KEY, replaced=reports.submissions)
     writes = [partial(by_report, table, rows) for table, rows in contents.items()]
-    writes.append(partial(by_submission, schemas.REJECTED_CELLS, reports.rejects))
+    writes.append(lambda: by_submission(schemas.REJECTED_CELLS, reports.rejects))
     run_together(change.spark, writes)
 
 

@@ -135,8 +135,8 @@ def file_revisions(change: Change, months: Collection[Partition] | None = None)
         logs=report_logs(without_markers(headers)),
         stock_items=without_markers(items),
         patient_items=schemas.STORED_PATIENT_ITEMS.empty(change.spark),
-        rejects=without_markers(rejects),
         submissions=rejects.where("marker"),
+        find_rejects=partial(without_markers, rejects),
     )
     replace_reports(change, reports)
     for table in UNFILED.values():
