@@ -7,7 +7,7 @@ processes", 2006).
 
 A Gibbs sweep has two halves. The cells of a ``Grid`` reseat their pairs and tell the hubs how many
 tables each word has. The hubs reseat the root restaurant and answer with a new openness and mass
-for each word. Only three sums pass through the Spark driver. A pair that occurs once always has one
+for each word. Only three sums are collected from each sweep. A pair that occurs once always has one
 table, so it is counted at the start and takes no part in the sweeps.
 """
 
