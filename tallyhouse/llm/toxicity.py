@@ -6,7 +6,7 @@ classification", 2011). While training, those probabilities come from models tha
 example, so a link trusts its predecessors only as far as they deserve on new texts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import list_array, offsets_of, owners_of, scramble, sorted_distinct
-from tallyhouse.llm.batches import add_columns
+from tallyhouse.llm.arrays import list_array, offsets_of, owners_of, run_starts, scramble
+from tallyhouse.llm.batches import add_columns, chunks
 from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.fitting import minimise, sample_per_class, sigmoid
 from tallyhouse.llm.words import OTHER, SPACE, Characters, Words
@@ -30,18 +30,27 @@ _STEMS = (4, 6)
 _CUE_ODDS = 4.0
 _CUE_EXAMPLES = 2
 
+# Repeats of a cue saturate as in BM25, and count for less in a text with many features.
+_SATURATION = 3.0
+_SIZE_EFFECT = 0.75
+_USUAL_FEATURES = 300
+
+# A text of more bytes than this is also judged passage by passage.
+_PASSAGE_BYTES = 2048
+
 # An earlier category's probability is scaled like a strong cue, so the ridge treats both alike.
 _CHAIN_SCALE = 10.0
 
 
 @dataclass(frozen=True)
 class Bags:
-    """The distinct hashed ``features`` of some texts, end to end.
+    """The distinct hashed ``features`` of some texts, end to end, and the ``repeats`` of each.
 
     They are words, their stems, and each symbol together with a symbol or space that follows it.
     """
 
     features: np.ndarray
+    repeats: np.ndarray
     offsets: np.ndarray
 
     @classmethod
@@ -60,9 +69,13 @@ class Bags:
         owners = np.searchsorted(characters.offsets, symbols) - 1
         found.append(keys(owners, scramble(scramble(points[symbols]) + points[symbols + 1])))
 
-        distinct = sorted_distinct(np.concatenate(found))
+        every = np.sort(np.concatenate(found))
+        firsts = run_starts(every)
+        distinct = every[firsts]
+        # A cue's strength has saturated long before its count leaves this range.
+        repeats = np.diff(firsts, append=len(every)).clip(max=2**15 - 1).astype(np.int16)
         offsets = np.searchsorted(distinct, np.arange(len(texts) + 1) << _FEATURE_BITS)
-        return cls((distinct & ((1 << _FEATURE_BITS) - 1)).astype(np.int32), offsets)
+        return cls((distinct & ((1 << _FEATURE_BITS) - 1)).astype(np.int32), repeats, offsets)
 
     def counts(self, chosen: np.ndarray) -> np.ndarray:
         """For every feature, the number of ``chosen`` texts that have it."""
@@ -70,11 +83,18 @@ class Bags:
         np.add.at(counts, self.features[np.repeat(chosen, np.diff(self.offsets))], np.int32(1))
         return counts
 
-    def occurrences(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the cue's number, wherever one of the sorted ``cues`` occurs."""
+    def occurrences(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the cue's number and its strength, wherever one of the sorted ``cues`` occurs.
+
+        A cue is stronger the more often it occurs and the shorter its text is. Its strength is
+        never below 1, however much other text surrounds it.
+        """
         places = np.flatnonzero(np.isin(self.features, cues, kind="table"))
         texts = np.searchsorted(self.offsets, places, "right") - 1
-        return texts, np.searchsorted(cues, self.features[places])
+        repeats, sizes = self.repeats[places], np.diff(self.offsets)[texts] / _USUAL_FEATURES
+        damping = _SATURATION * (1 - _SIZE_EFFECT + _SIZE_EFFECT * sizes)
+        strengths = np.maximum(repeats * (_SATURATION + 1) / (repeats + damping), 1)
+        return texts, np.searchsorted(cues, self.features[places]), strengths
 
     def context(self, earlier: np.ndarray) -> np.ndarray:
         """A link's other inputs: a constant, the text's size and the ``earlier`` probabilities.
@@ -87,15 +107,15 @@ class Bags:
 
 @dataclass(frozen=True)
 class Link:
-    """A logistic regression on the presence of ``cues`` and on ``Bags.context``."""
+    """A logistic regression on the strengths of ``cues`` and on ``Bags.context``."""
 
     cues: np.ndarray
     cue_weights: np.ndarray
     context_weights: np.ndarray
 
     def probabilities(self, bags: Bags, earlier: np.ndarray) -> np.ndarray:
-        texts, cues = bags.occurrences(self.cues)
-        evidence = np.bincount(texts, self.cue_weights[cues], len(earlier))
+        texts, cues, strengths = bags.occurrences(self.cues)
+        evidence = np.bincount(texts, self.cue_weights[cues] * strengths, len(earlier))
         return sigmoid(evidence + bags.context(earlier) @ self.context_weights)
 
 
@@ -105,11 +125,34 @@ class Chain:
     links: tuple[Link, ...]
 
     def probabilities(self, texts: pa.Array) -> list[np.ndarray]:
-        """For each category, its probability in each text."""
+        """For each category, its highest probability in each text or any of its passages."""
+        highest = self._run(texts)
+        cut = [list(passages(text or b"")) for text in texts.to_pylist()]
+        if any(cut):
+            owners = owners_of(offsets_of([len(parts) for parts in cut]))
+            parts = pa.array([part for parts in cut for part in parts], pa.large_binary())
+            for chunk in chunks(parts):
+                np.maximum.at(highest, owners[chunk], self._run(parts[chunk]))
+        return list(highest.T)
+
+    def _run(self, texts: pa.Array) -> np.ndarray:
         bags, found = Bags.of(texts), np.zeros((len(texts), 0))
         for link in self.links:
             found = np.column_stack([found, link.probabilities(bags, found)])
-        return [column * (np.diff(bags.offsets) > 0) for column in found.T]
+        return found * (np.diff(bags.offsets) > 0)[:, None]
+
+
+def passages(text: bytes) -> Iterator[bytes]:
+    """All of a long text in about equal parts, cut at spaces where it has any; none of a short."""
+    count, start = -(-len(text) // _PASSAGE_BYTES), 0
+    for number in range(1, count):
+        aim = len(text) * number // count
+        space = text.rfind(b" ", aim - _PASSAGE_BYTES // 4, aim)
+        end = space if space > start else aim
+        yield text[start:end]
+        start = end
+    if start:
+        yield text[start:]
 
 
 @dataclass(frozen=True)
@@ -149,9 +192,10 @@ def train_chain(
     texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text"))
     with scratch_scope(docs.sparkSession):
         sample = _draw_examples(texts, marked, examples_per_class, sample_features)
-    features = sample["features"].combine_chunks()
+    features, repeats = (sample[name].combine_chunks() for name in ("features", "repeats"))
+    offsets = offsets_of(features.value_lengths().to_numpy())
     examples = Examples(
-        Bags(features.flatten().to_numpy(), offsets_of(features.value_lengths().to_numpy())),
+        Bags(features.flatten().to_numpy(), repeats.flatten().to_numpy(), offsets),
         np.array(sample["labels"].to_pylist(), int).reshape(-1, len(categories)),
         sample["weight"].to_numpy(),
         sample["content"].to_numpy() % folds,
@@ -162,7 +206,7 @@ def train_chain(
 def _draw_examples(texts: DataFrame, marked: DataFrame, per_class: int, features: int) -> pa.Table:
     def featurise(chunk: pa.Array) -> list[pa.Array]:
         bags = Bags.of(chunk)
-        return [list_array(bags.features, bags.offsets)]
+        return [list_array(values, bags.offsets) for values in (bags.features, bags.repeats)]
 
     present = materialize(texts.select("key").join(marked.distinct(), "key").distinct())
     drawn = sample_per_class(present, "labels", F.col("key"), per_class)
@@ -174,7 +218,8 @@ def _draw_examples(texts: DataFrame, marked: DataFrame, per_class: int, features
         .agg(F.min("draw").alias("draw"))
         .withColumn("content", F.xxhash64("text"))
     )
-    bags = add_columns(distinct, F.col("text"), featurise, "features array<int>")
+    schema = "features array<int>, repeats array<short>"
+    bags = add_columns(distinct, F.col("text"), featurise, schema)
     bags = materialize(bags.drop("text").withColumn("size", F.size("features")))
     so_far = F.sum("size").over(Window.orderBy("draw", "content", "labels"))
     weight = F.col("class_rows") / F.count("*").over(Window.partitionBy("labels"))
@@ -212,7 +257,8 @@ def out_of_fold(
 def _fit_link(examples: Examples, labels: np.ndarray, earlier: np.ndarray, ridge: float) -> Link:
     positive, known = labels == 1, labels >= 0
     cues, scales = _find_cues(examples.bags, positive, labels == 0)
-    texts, columns = examples.bags.occurrences(cues)
+    texts, columns, strengths = examples.bags.occurrences(cues)
+    values = strengths * scales[columns]
     context = examples.bags.context(earlier)
     weights = examples.weights * known
     weights = weights * known.sum() / max(weights.sum(), 1)
@@ -223,10 +269,10 @@ def _fit_link(examples: Examples, labels: np.ndarray, earlier: np.ndarray, ridge
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         on_cues, on_context = np.split(point, [len(cues)])
         margins = context @ (prior + on_context)
-        margins += np.bincount(texts, (on_cues * scales)[columns], len(labels))
+        margins += np.bincount(texts, on_cues[columns] * values, len(labels))
         errors = weights * (sigmoid(margins) - positive)
         loss = weights @ (np.logaddexp(0, margins) - positive * margins)
-        slopes = [np.bincount(columns, errors[texts], len(cues)) * scales, errors @ context]
+        slopes = [np.bincount(columns, errors[texts] * values, len(cues)), errors @ context]
         return loss + ridge / 2 * (point @ point), np.concatenate(slopes) + ridge * point
 
     fitted = minimise(objective, len(cues) + len(prior), steps=200, tolerance=1e-6)
@@ -251,8 +297,10 @@ def _find_cues(bags: Bags, positive: np.ndarray, negative: np.ndarray) -> tuple[
 def classify(docs: DataFrame, chain: Chain, text: str = "text") -> DataFrame:
     """Add ``p_<category>`` for each category of the chain, from each whole text.
 
-    A text that is null or has neither a word nor a symbol gets 0. Every row is kept, repeated or
-    not, and columns with those names are replaced.
+    A long text is as likely to be in a category as its worst passage, or as all of it together if
+    that is higher, so harmless pages do not hide a toxic one. A text that is null or has neither a
+    word nor a symbol gets 0. Every row is kept, repeated or not, and columns with those names are
+    replaced.
     """
     schema = ", ".join(f"`p_{category}` double" for category in chain.categories)
     return add_columns(docs, utf8(text), chain.probabilities, schema)

@@ -76,6 +76,30 @@ def test_odd_texts_get_defined_results_and_long_ones_are_read_to_the_end(spark,
     assert probabilities[3] < 0.5 < probabilities[4] == probabilities[5]
 
 
+def test_a_cue_is_stronger_if_repeated_or_in_a_short_text_and_never_below_one():
+    varied = " ".join(f"w{number}" for number in range(5000))
+    texts = [f"zap {varied}", "zap kalo", "zap zap zap kalo", "zap " * 70_000]
+    bags = toxicity.Bags.of(pa.array(texts, pa.binary()))
+    *_, strengths = bags.occurrences(toxicity.Bags.of(pa.array([b"zap"])).features)
+    assert 1 == strengths[0] < strengths[1] < strengths[2] < strengths[3] < 4
+
+
+def test_a_toxic_passage_is_found_anywhere_among_varied_harmless_ones(chain):
+    harmless = [prose(seed, 40) for seed in range(2000, 2300)]
+    insulting = " ".join(example(number)[0] for number in range(5, 35, 5))
+    texts = [" ".join([*harmless[:at], insulting, *harmless[at:]]) for at in (0, 150, 300)]
+    *buried, clean = chain.probabilities(pa.array([*texts, " ".join(harmless)], pa.binary()))[-1]
+    assert clean < 0.5 < min(buried)
+
+
+@pytest.mark.parametrize("text", [b"kalo mine " * 1000, b"x" * 10_000, b" " * 2049])
+def test_passages_hold_all_of_a_long_text_and_keep_its_words_whole(text):
+    parts = list(toxicity.passages(text))
+    assert b"".join(parts) == text and all(500 < len(part) <= 2560 for part in parts)
+    assert b" " not in text or [word for part in parts for word in part.split()] == text.split()
+    assert not list(toxicity.passages(text[:2048]))
+
+
 def test_the_sample_respects_both_bounds_and_is_weighted_back(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(toxicity, "fit_links", lambda examples, ridge: seen.append(examples))
