@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.figures import SERIES, own_stock_lines, supplied_sites
 from tallyhouse.functions.values import ratio, sum_total
 from tallyhouse.operators.keys import union_all
-from tallyhouse.operators.ordered import SplitWindow
+from tallyhouse.operators.ordered import BLOCK, SplitWindow
 from tallyhouse.schemas import TOTAL
 from tallyhouse.workspace import materialize
 
@@ -46,12 +46,14 @@ def facility_abc_classes(stock_lines: DataFrame) -> DataFrame:
     window = SplitWindow(["drug_id"], ["priority", "facility_id"])
     totals = _positive_totals(own_stock_lines(stock_lines), *SERIES)
     blocks = window.split(totals.withColumn("priority", -packs))
-    per_drug = blocks.groupBy("drug_id").agg(sum_total(packs).alias("everything"))
+    # Each block gets a copy of its drug's total, so a drug's rows stay spread over their blocks.
+    whole_drug = F.sum(sum_total(packs)).over(Window.partitionBy("drug_id")).cast(TOTAL)
+    per_block = blocks.groupBy("drug_id", BLOCK).agg(whole_drug.alias("everything"))
     before = (F.col("so_far") - packs).cast(TOTAL)
     classes = (F.when(before * 100 < everything * top, name) for name, top in ABC_BOUNDS.items())
     return (
         window.running_sums(blocks, rank=F.lit(1), so_far=packs)
-        .join(per_drug, "drug_id")
+        .join(per_block, ["drug_id", BLOCK])
         .select(
             "drug_id",
             "facility_id",

@@ -9,6 +9,7 @@ from tallyhouse.functions.coordinates import parse_degrees
 from tallyhouse.functions.values import sum_total
 from tallyhouse.operators.graphs import Hierarchy, connected_components
 from tallyhouse.operators.nearest import nearest_places
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.workspace import materialize
 
 
@@ -25,16 +26,11 @@ def facility_roots(facility: DataFrame) -> DataFrame:
     tops = facility.selectExpr("id AS top", "parent_id AS above_top")
     rooted = F.col("above_top") == F.col("top")
     outcome = F.when(F.col("endless"), "cycle").when(rooted, "rooted").otherwise("broken")
-    return (
-        _supply_chains(facility)
-        .ends()
-        .join(tops, "top")
-        .select(
-            F.col("node").alias("facility_id"),
-            outcome.alias("outcome"),
-            F.when(rooted, F.col("top")).alias("root_id"),
-            F.when(rooted, F.col("hops")).cast("int").alias("depth"),
-        )
+    return salted_join(_supply_chains(facility).ends(), tops, "top", "node").select(
+        F.col("node").alias("facility_id"),
+        outcome.alias("outcome"),
+        F.when(rooted, F.col("top")).alias("root_id"),
+        F.when(rooted, F.col("hops")).cast("int").alias("depth"),
     )
 
 
@@ -63,16 +59,8 @@ def subtree_consumption(stock_lines: DataFrame, facility: DataFrame) -> DataFram
 def org_unit_ancestors(org_units: DataFrame) -> DataFrame:
     """Every unit with each unit above it, and with itself at distance 0."""
     levels = org_units.selectExpr("org_unit AS ancestor", "level AS ancestor_level")
-    return (
-        _unit_tree(org_units)
-        .ancestors()
-        .join(levels, "ancestor")
-        .select(
-            F.col("node").alias("org_unit"),
-            "ancestor",
-            "ancestor_level",
-            F.col("distance").cast("int"),
-        )
+    return salted_join(_unit_tree(org_units).ancestors(), levels, "ancestor", "node").select(
+        F.col("node").alias("org_unit"), "ancestor", "ancestor_level", F.col("distance").cast("int")
     )
 
 
@@ -107,17 +95,18 @@ def supply_networks(members: DataFrame) -> DataFrame:
     components = connected_components(bridges)
 
     groups = memberships.select(F.col("group_id").alias("node")).distinct()
+    units_and_groups = homes.unionByName(groups, allowMissingColumns=True)
     labelled = materialize(
-        homes.unionByName(groups, allowMissingColumns=True)
-        .join(components, "node", "left")
-        .select("org_unit", F.coalesce("component", "node").alias("component"))
+        salted_join(units_and_groups, components, "node", "org_unit", "left").select(
+            "org_unit", F.coalesce("component", "node").alias("component")
+        )
     )
     networks = labelled.groupBy("component").agg(
         F.min("org_unit").alias("network"),
         F.count("org_unit").alias("unit_count"),
         F.count_if(F.col("org_unit").isNull()).alias("group_count"),
     )
-    return labelled.dropna().join(materialize(networks), "component").drop("component")
+    return salted_join(labelled.dropna(), networks, "component", "org_unit").drop("component")
 
 
 def nearest_central_site(facility: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.workspace import materialize
 
 # Every pass over the links looks this many times further up than the pass before.
@@ -66,8 +67,8 @@ class Hierarchy:
         pairs = self.passes[0].selectExpr("node", "node AS ancestor", "0L AS distance")
         for number, shortcuts in enumerate(self.passes):
             further = F.col("distance") + F.col("stop").cast("bigint") * _STRIDE**number
-            pairs = (
-                _fan_out(pairs, shortcuts, "ancestor")
+            pairs = materialize(
+                _fan_out(pairs, shortcuts, "ancestor", spread_by="node")
                 .groupBy("node", "ancestor")
                 .agg(F.min(further).alias("distance"))
             )
@@ -119,9 +120,15 @@ def _leap(state: DataFrame, reach: int) -> DataFrame:
     return walked
 
 
-def _fan_out(rows: DataFrame, shortcuts: DataFrame, at: str) -> DataFrame:
-    """Keep each row where it is (``stop`` 0), and copy it to the stops above that node."""
-    joined = rows.join(shortcuts.select(F.col("node").alias(at), "stops"), at)
+def _fan_out(
+    rows: DataFrame, shortcuts: DataFrame, at: str, spread_by: str | None = None
+) -> DataFrame:
+    """Keep each row where it is (``stop`` 0), and copy it to the stops above that node.
+
+    Where one node may have any share of the rows, ``spread_by`` deals them over many tasks.
+    """
+    stops = shortcuts.select(F.col("node").alias(at), "stops")
+    joined = salted_join(rows, stops, at, spread_by) if spread_by else rows.join(stops, at)
     others = [name for name in rows.columns if name != at]
     return joined.select(*others, F.posexplode(F.concat(F.array(at), "stops")).alias("stop", at))
 

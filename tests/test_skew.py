@@ -1,19 +1,27 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import consumption, network
 from tallyhouse.operators.skew import deal_into_tiles, salted_join
 from tests.building import rows_of
 
 
-def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_key(spark, configure, many_blocks):
+@pytest.fixture
+def unaided(configure, many_blocks):
+    """A session that neither broadcasts nor splits hot keys by itself."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.enabled": "false",
         }
     )
+
+
+def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_key(spark, unaided):
     rows = spark.range(3000).selectExpr("id", "IF(id < 2900, 0, nullif(id % 7, 6)) AS key")
     lookup = spark.range(5).selectExpr("id AS key", "id * 10 AS found")
     joined = salted_join(rows, lookup, "key", "id", "left")
@@ -21,6 +29,33 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_key(spark, configu
     assert max(Counter(rows_of(joined.select("found", F.spark_partition_id()))).values()) < 3000 / 4
 
 
+def assert_spread(rows: DataFrame, expected: int) -> None:
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == expected and max(tasks.values()) < expected / 4
+
+
+def test_one_root_above_all_sites_or_units_is_spread(spark, unaided):
+    facility = spark.range(2000).selectExpr("id", "0L AS parent_id")
+    assert_spread(network.facility_roots(facility), 2000)
+    units = facility.selectExpr("id AS org_unit", "parent_id AS parent_unit", "1 AS level")
+    assert_spread(network.org_unit_ancestors(units), 2 * 2000 - 1)
+
+
+def test_one_network_of_all_units_is_spread(spark, unaided):
+    members = spark.range(2000).selectExpr("id AS org_unit", "explode(array(0, id % 3)) group_id")
+    assert_spread(network.supply_networks(members), 2000)
+
+
+def test_one_drug_that_all_facilities_use_is_spread(spark, unaided):
+    lines = spark.range(2000).selectExpr(
+        "id AS facility_id",
+        "7L AS drug_id",
+        "'F-CDRR' AS dataset",
+        "CAST(id + 1 AS decimal(18, 4)) AS dispensed_packs",
+    )
+    assert_spread(consumption.facility_abc_classes(lines), 2000)
+
+
 def test_every_pair_of_a_group_meets_in_exactly_one_bounded_tile(spark):
     rows = spark.range(65).selectExpr("id", "id < 60 AS crowd")
     tiles = defaultdict(list)
