@@ -12,6 +12,9 @@ MIN_LANGUAGE_SCORE = 0.3
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 TOKENIZER_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+MIN_PHRASE_COUNT = 10
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,7 +27,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Chain:
     return toxicity.train_chain(docs, marks, ["low_quality", "toxic"])
 
 
+def tokenizer_path(model_file: str | None = None) -> str:
+    """``model_file``, or by default ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``."""
+    return model_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def load_tokenizer(model_file: str | None = None) -> pieces.Tokenizer:
-    """The tokenizer of ``model_file``; by default ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``."""
-    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pieces.Tokenizer(pieces.read_vocabulary(path))
+    return pieces.Tokenizer(pieces.read_vocabulary(tokenizer_path(model_file)))
