@@ -18,6 +18,9 @@ _QUERIES = (
     queries.simhash_duplicates,
     queries.piece_round_trip,
     queries.toxicity_scores,
+    queries.filter_interactions,
+    queries.document_token_counts,
+    queries.phrase_collocations,
 )
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
+    collocations,
     decontamination,
     embeddings,
+    filter_audit,
     language,
     perplexity,
     pieces,
@@ -15,6 +17,7 @@ from tallyhouse.llm import (
     settings,
     sharding,
     simhash,
+    token_counts,
     toxicity,
     warc,
 )
@@ -139,3 +142,134 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = settings.train_toxicity(docs, read_table(spark, data_dir, "labels"))
     toxic = (F.col("p_toxic") > settings.MAX_TOXICITY).alias("toxic")
     return toxicity.classify(docs, chain).select("doc_id", toxic, "p_toxic", "p_low_quality")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes at every step of every order of them.
+
+    They drop texts that are short (A), repetitive (B), shouting (C), marked up (D) or copies (E).
+    """
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    text, source = (F.coalesce(name, F.lit("")) for name in ("text", "source"))
+    failures = filter_audit.surface_failures(text)
+    marks = labels.selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    cells = filter_audit.mask_cells(docs, list(failures.values()), marks, text, source)
+    return filter_audit.audit_orders(cells, [*failures, "E"])
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS more(letter)
+    WHERE NOT contains(filter_order, letter)
+),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT doc_id, part, concat(
+               if(len(words) < 50, 'A', ''),
+               if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+               if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+               if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts
+),
+cells AS (
+    SELECT part, failed, count(*) AS n, count(*) FILTER (quality = 1) AS good,
+           count(*) FILTER (toxic = 1) AS bad
+    FROM judged LEFT JOIN labels USING (doc_id) GROUP BY ALL
+),
+steps AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM cells, orders, range(1, 6) AS numbered(step) WHERE length(filter_order) = 5
+),
+counted AS (
+    SELECT part, filter_order, step::INT AS step, letter,
+           sum(if(fails OR gone, 0, n))::BIGINT AS kept,
+           sum(if(fails AND NOT gone, n, 0))::BIGINT AS removed,
+           sum(if(fails AND gone, n, 0))::BIGINT AS redundant,
+           sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(fails AND NOT gone, good, 0))::BIGINT AS good_lost,
+           sum(if(fails AND NOT gone, bad, 0))::BIGINT AS toxic_lost
+    FROM steps GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counted
+"""
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it is too long for one context."""
+    counter = token_counts.load_counter(settings.tokenizer_path(model_file))
+    docs = read_table(spark, data_dir, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    over_limit = (F.col("n_tokens") > settings.CONTEXT_TOKENS).alias("over_limit")
+    counted = token_counts.count_tokens(docs.select("doc_id", size, "text"), counter)
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's most tightly bound phrases of two or three words.
+
+    A phrase occurs ``a`` times among ``n`` words, and the sides of its weakest cut ``l`` and ``r``.
+    """
+    docs, lang = read_table(spark, data_dir, "documents"), F.coalesce("lang", F.lit("und"))
+    frequent = collocations.frequent_phrases(docs, lang, settings.MIN_PHRASE_COUNT)
+    return collocations.top_collocations(frequent, settings.COLLOCATIONS_PER_LANGUAGE).selectExpr(
+        "scope AS lang",
+        "rank",
+        "phrase",
+        "count AS a",
+        "left AS l",
+        "right AS r",
+        "words AS n",
+        "score",
+    )
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+                     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                     '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+),
+places AS (
+    SELECT lang, unnest(words) AS one, unnest(words[2:]) AS two, unnest(words[3:]) AS three
+    FROM pieces
+),
+frequent AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS a
+    FROM (SELECT lang, unnest([one, one || ' ' || two, one || ' ' || two || ' ' || three]) AS phrase
+          FROM places)
+    WHERE phrase IS NOT NULL GROUP BY lang, phrase HAVING a >= 10
+),
+cuts AS (
+    SELECT *, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM frequent)
+),
+weakest AS (
+    SELECT cuts.lang, cuts.phrase, cuts.a, heads.a AS l, rests.a AS r,
+           (1000000 * cuts.a::HUGEINT * cuts.a // (heads.a::HUGEINT * rests.a))::BIGINT AS score
+    FROM cuts JOIN frequent AS heads ON heads.lang = cuts.lang AND heads.phrase = head
+    JOIN frequent AS rests ON rests.lang = cuts.lang AND rests.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+),
+longer AS (
+    SELECT lang, phrase, max(a) AS most
+    FROM (SELECT lang, unnest([head, rest]) AS phrase, a FROM cuts) GROUP BY ALL
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest LEFT JOIN longer USING (lang, phrase)
+JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+WHERE most IS NULL OR 100 * most < 50 * a QUALIFY rank <= 2000
+"""

@@ -6,10 +6,13 @@ from collections import Counter
 from hashlib import sha1
 from zlib import crc32
 
+import duckdb
 import pandas as pd
 import pytest
+from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, settings
+from tests.comparison import assert_same_rows
 from tests.llm.texts import ascii_words
 
 
@@ -101,3 +104,29 @@ def test_toxicity_agrees_with_labels_that_training_did_not_see(spark, sample_dir
     found = queries.toxicity_scores(spark, str(tmp_path)).toPandas().set_index("doc_id").toxic
     flagged, toxic = found[labels.doc_id[hidden]].to_numpy(), labels.toxic[hidden].to_numpy() == 1
     assert flagged[~toxic].mean() < 0.03 and flagged[toxic].mean() >= 0.5
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (queries.filter_interactions, queries.FILTER_INTERACTIONS_SQL),
+        (queries.phrase_collocations, queries.PHRASE_COLLOCATIONS_SQL),
+    ],
+    ids=["filters", "collocations"],
+)
+def test_query_matches_its_sql(spark, sample_dir, query, sql):
+    with duckdb.connect() as connection:
+        for name in ("documents", "labels"):
+            connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+        expected, found = connection.sql(sql), query(spark, sample_dir)
+        kinds = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint"}
+        assert found.dtypes == [(n, kinds[str(t)]) for n, t in zip(expected.columns, expected.types)]
+        assert_same_rows(found.collect(), expected.fetchall())
+
+
+def test_token_counts_are_the_library_s(per_document):
+    rows = per_document(queries.document_token_counts)
+    library = SentencePieceProcessor(model_file=settings.tokenizer_path())
+    assert list(rows.n_tokens) == list(map(len, library.encode(list(rows.text))))
+    assert list(rows.n_bytes) == [len(text.encode()) for text in rows.text]
+    assert list(rows.over_limit) == list(rows.n_tokens > 4096) and rows.over_limit.any()
