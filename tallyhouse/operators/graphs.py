@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.tally import Tally
 from tallyhouse.workspace import materialize
 
 # Every pass over the links looks this many times further up than the pass before.
 _STRIDE = 4
+# The edges of a node with more neighbours than this are dealt over many tasks.
+_HOT_DEGREE = 50_000
 
 
 @dataclass(frozen=True)
@@ -141,7 +144,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "In-database connected component analysis", 2020). Nodes without a neighbour get no row.
     """
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, bool]] = []
     for seed in count():
         edges = materialize(edges.where("a <> b").select(F.inline(both_ways)).distinct())
         if edges.isEmpty():
@@ -150,23 +153,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
             for end in ("a", "b")
         )
-        merge = materialize(
-            edges.groupBy(F.col("a").alias("node")).agg(
-                F.min(F.least(own, other))["node"].alias("component")
-            )
-        )
-        merges.append(merge)
-        edges = (
-            edges.where("a < b")
-            .join(merge.toDF("a", "merged_a"), "a")
-            .join(merge.toDF("b", "merged_b"), "b")
-            .selectExpr("merged_a AS a", "merged_b AS b")
+        nodes = edges.groupBy(F.col("a").alias("node")).agg(
+            F.min(F.least(own, other))["node"].alias("component"), F.count("*").alias("degree")
         )
+        degrees = Tally(nodes, highest=F.max("degree"))
+        merge = materialize(degrees.rows.drop("degree"))
+        hot = degrees.totals()["highest"] > _HOT_DEGREE
+        merges.append((merge, hot))
+        edges = _look_up(edges.where("a < b"), merge.toDF("a", "merged_a"), "b", hot)
+        edges = _look_up(edges, merge.toDF("b", "merged_b"), "a", hot)
+        edges = edges.selectExpr("merged_a AS a", "merged_b AS b")
 
     # No edges are left, which makes an empty start. Going backwards joins small tables first.
     labels = edges.toDF("node", "component")
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "final"), "component", "left").select(
+    for merge, hot in reversed(merges):
+        labels = _look_up(merge, labels.toDF("component", "final"), "node", hot).select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels
+
+
+def _look_up(rows: DataFrame, lookup: DataFrame, spread_by: str, hot: bool) -> DataFrame:
+    """A left join on the first column of ``lookup``, salted if some node is ``hot``."""
+    key = lookup.columns[0]
+    return salted_join(rows, lookup, key, spread_by, "left") if hot else rows.join(lookup, key, "left")

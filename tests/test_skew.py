@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import consumption, network
+from tallyhouse.operators import graphs
 from tallyhouse.operators.skew import deal_into_tiles, salted_join
 from tests.building import rows_of
 
@@ -46,6 +47,17 @@ def test_one_network_of_all_units_is_spread(spark, unaided):
     assert_spread(network.supply_networks(members), 2000)
 
 
+def test_the_edges_of_one_giant_star_are_spread_in_every_join(spark, unaided, monkeypatch):
+    joins, look_up = [], graphs._look_up
+    monkeypatch.setattr(graphs, "_HOT_DEGREE", 100)
+    monkeypatch.setattr(graphs, "_look_up", lambda *given: joins.append(look_up(*given)) or joins[-1])
+    labels = graphs.connected_components(spark.range(4001).selectExpr("id AS a", "2000L AS b"))
+    assert_spread(labels, 4001)
+    assert labels.select("component").distinct().count() == 1
+    for edges in joins[:2]:
+        assert_spread(edges, 4000)
+
+
 def test_one_drug_that_all_facilities_use_is_spread(spark, unaided):
     lines = spark.range(2000).selectExpr(
         "id AS facility_id",
