@@ -3,9 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import union_all
+from tallyhouse.operators.tally import Tally
 from tallyhouse.schemas import UNREADABLE_RESPONSES
+from tallyhouse.sources import large_payloads
+from tallyhouse.sources.json_ranges import RANGE_BYTES
 from tallyhouse.sources.payloads import entries_among, marked_entries, unreadable_responses
 from tallyhouse.sources.store import Change
 from tallyhouse.workspace import materialize
@@ -14,15 +18,22 @@ from tallyhouse.workspace import materialize
 class Sieve:
     """Parses each body once, for both its entries and the quarantine.
 
-    Pass ``scan`` to the scans of ``tallyhouse.sources.payloads``, then call ``quarantine``.
+    Pass ``scan`` to the scans of ``tallyhouse.sources.payloads``, then call ``quarantine``. A body
+    of over ``whole_bytes`` is parsed by many tasks, in ranges of ``range_bytes``.
     """
 
-    def __init__(self):
+    def __init__(self, whole_bytes: int = 4 * RANGE_BYTES, range_bytes: int = RANGE_BYTES):
+        self._whole_bytes, self._range_bytes = whole_bytes, range_bytes
         self._unreadable: list[DataFrame] = []
 
     def scan(self, payloads: DataFrame, array: str, fields: Sequence[str]) -> DataFrame:
         """``scan_entries``, written down together with the bodies that were unreadable."""
-        marked = materialize(marked_entries(payloads, array, fields))
+        large = (F.octet_length("body") > self._whole_bytes).eqNullSafe(True)
+        sized = Tally(payloads, large=F.count_if(large))
+        marked = materialize(marked_entries(sized.rows.where(~large), array, fields))
+        if sized.totals()["large"]:
+            rest = payloads.where(large), array, fields, self._range_bytes
+            marked = marked.unionByName(large_payloads.marked_entries(*rest))
         self._unreadable.append(marked.where("NOT readable"))
         return entries_among(marked)
 

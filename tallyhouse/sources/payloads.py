@@ -39,6 +39,8 @@ VALUE_FIELDS = {
     "categoryOptionCombo": "combo",
     "value": "value",
 }
+# The arrays of a dataset's metadata, and the field that is read from each.
+METADATA_FIELDS = {"dataSets": ["name"], "dataElements": ["id"], "categoryOptions": ["id"]}
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -136,7 +138,9 @@ def scan_catalog(payloads: DataFrame, catalog: str) -> DataFrame:
     return list_catalogs(payloads, [catalog]).drop("catalog")
 
 
-def list_catalogs(payloads: DataFrame, catalogs: Sequence[str] = tuple(CATALOGS)) -> DataFrame:
+def list_catalogs(
+    payloads: DataFrame, catalogs: Sequence[str] = tuple(CATALOGS), scan: EntryScan = scan_entries
+) -> DataFrame:
     """Several catalogs as ``catalog``, ``source_id`` and ``name``."""
     require_known("catalog", catalogs, CATALOGS)
     if not catalogs:
@@ -146,7 +150,7 @@ def list_catalogs(payloads: DataFrame, catalogs: Sequence[str] = tuple(CATALOGS)
         by_array.setdefault(CATALOGS[catalog], []).append(catalog)
     entries = union_all(
         [
-            scan_entries(from_endpoints(payloads, *endpoints), array, ["id", "name"])
+            scan(from_endpoints(payloads, *endpoints), array, ["id", "name"])
             for array, endpoints in by_array.items()
         ]
     )
@@ -194,11 +198,7 @@ def scan_group_members(groups: DataFrame, units: DataFrame) -> DataFrame:
 
 def scan_dataset_metadata(payloads: DataFrame) -> DataFrame:
     """Each dataset's name, element ids and option ids, from its latest usable response."""
-    fields = [
-        array_field("dataSets", ["name"]),
-        array_field("dataElements", ["id"]),
-        array_field("categoryOptions", ["id"]),
-    ]
+    fields = (array_field(*listed) for listed in METADATA_FIELDS.items())
     responses = parse_bodies(from_endpoints(payloads, METADATA_ENDPOINT), ", ".join(fields))
     options = F.coalesce("document.categoryOptions.id", F.array())
     described = responses.select(
