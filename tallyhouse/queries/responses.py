@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.analytics import payload_fields
 from tallyhouse.datasets import SATELLITE
 from tallyhouse.functions import coordinates
 from tallyhouse.functions.periods import relative_periods
@@ -55,7 +56,10 @@ def scan_data_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The responses that cannot be read go to quarantine.
     """
-    sieve = Sieve()
+    return _scan_values(spark, data_dir, Sieve())
+
+
+def _scan_values(spark: SparkSession, data_dir: str, sieve: Sieve) -> DataFrame:
     values = payloads.scan_data_values(_responses(spark, data_dir), sieve.scan)
     new_store(spark, "responses").apply(sieve.quarantine)
     return values.select("payload_seq", "position", "dataset", *payloads.VALUE_FIELDS.values())
@@ -64,6 +68,34 @@ def scan_data_values(spark: SparkSession, data_dir: str) -> DataFrame:
 SCAN_DATA_VALUES_SQL = f"WITH {RESPONSES}, {RECORDS} SELECT * FROM records"
 
 
+def list_catalogs_in_ranges(
+    spark: SparkSession, data_dir: str, range_bytes: int = 1 << 12
+) -> DataFrame:
+    """``list_catalogs`` with every body parsed in byte ranges, as a very large one always is."""
+    return payloads.list_catalogs(_responses(spark, data_dir), scan=Sieve(0, range_bytes).scan)
+
+
+LIST_CATALOGS_IN_RANGES_SQL = LIST_CATALOGS_SQL
+
+
+def scan_values_in_ranges(spark: SparkSession, data_dir: str, range_bytes: int = 1 << 14) -> DataFrame:
+    """``scan_data_values`` with every body parsed in byte ranges, as a very large one always is."""
+    return _scan_values(spark, data_dir, Sieve(0, range_bytes))
+
+
+SCAN_VALUES_IN_RANGES_SQL = SCAN_DATA_VALUES_SQL
+
+
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON path and type that each endpoint has sent, how often, and first and last when."""
+    return payload_fields.field_profile(_responses(spark, data_dir))
+
+
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that the source sends but no scan reads, sends in another type, or never sends."""
+    return payload_fields.field_drift(materialize(payload_field_profile(spark, data_dir)))
+
+
 def filter_coded_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed sites that have a facility code, as the source describes them."""
     return facilities.filter_coded_units(payloads.scan_org_units(_responses(spark, data_dir)))
