@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import reporting
-from tallyhouse.functions.periods import window_months
+from tallyhouse.analytics import approvals, reporting
+from tallyhouse.functions.periods import shift_month, window_months
 from tallyhouse.queries.inputs import AS_OF, CLOSED_MONTH, Tables
 from tallyhouse.queries.shared_sql import PERIOD_BEGIN, VALID_PERIOD
 
@@ -77,3 +77,27 @@ FROM missed GROUP BY facility_id, dataset, run
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable 2 percent sample of every dataset's and month's reports, for on-site audits."""
     return reporting.audit_sample(Tables(spark, data_dir)["reports"], seed=seed)
+
+
+def approval_backlog(
+    spark: SparkSession, data_dir: str, months: int = 24, as_of: date = AS_OF
+) -> DataFrame:
+    """How many reports stood in each status as each past month ended, and for how long by then."""
+    logs, reports = Tables(spark, data_dir).each("report_logs", "reports")
+    return approvals.approval_backlog(logs, reports, shift_month(as_of, 1 - months), as_of)
+
+
+APPROVAL_BACKLOG_SQL = """
+WITH standing AS (
+    SELECT dataset, cutoff::DATE AS cutoff, description AS state, facility_id,
+           (cutoff::DATE - logs.created::DATE)::INT AS age
+    FROM report_logs AS logs JOIN reports USING (report_id)
+    JOIN range(DATE '2022-08-01', DATE '2024-07-02', INTERVAL 1 MONTH) AS starts(cutoff)
+      ON logs.created < cutoff
+    WHERE description IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY report_id, cutoff ORDER BY logs.created DESC, state) = 1
+)
+SELECT dataset, cutoff, state, count(*) AS report_count, count(DISTINCT facility_id) AS facilities,
+       list(age ORDER BY age)[(count(*) + 1) // 2] AS median_days, max(age) AS max_days
+FROM standing GROUP BY dataset, cutoff, state
+"""

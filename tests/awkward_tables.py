@@ -239,4 +239,14 @@ def awkward_rows(seed: int) -> dict[schemas.Table, list]:
         (report_id, dice.choice([None, "pending"]), dice.choice([None, times[0]]), 1)
         for report_id, *_ in tables[schemas.PATIENT_ITEMS]
     ]
+    # Some rows are logged at the very start of a month, and some just before it.
+    logged = [
+        datetime(year, month, 1) - timedelta(microseconds=early)
+        for year, month in [(2019, 1), (2022, 8), (2023, 3), (2024, 7), (2024, 8)]
+        for early in (0, 1)
+    ]
+    tables[schemas.REPORT_LOGS] += [
+        (report_id, dice.choice(["approved", "Reviewed", "", "é"]), dice.choice(logged), 2)
+        for report_id, *_ in tables[schemas.PATIENT_ITEMS]
+    ]
     return tables
