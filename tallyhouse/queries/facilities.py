@@ -1,12 +1,13 @@
 """Syncing the facility table, and looking at a sync before it runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import facilities
-from tallyhouse.plans import facility_sync
+from tallyhouse.plans import facility_sync, recoding
 from tallyhouse.queries.inputs import Tables
 from tallyhouse.queries.shared_sql import RESPONSES, UNITS, synced, with_parent_code
-from tallyhouse.schemas import FACILITY
+from tallyhouse.schemas import FACILITY, STORED_REPORTS
 
 
 def sync_central_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,31 @@ SELECT * FROM merged
 """
 
 
+def merge_recoded_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync all sites, merge those whose code has changed with their former selves, and list all.
+
+    ``kept_id`` is the id of a facility that was stored before, under which its reports are filed.
+    """
+    tables = Tables(spark, data_dir)
+    store = tables.copied("facility", "reports")
+    stored = store.read(FACILITY).selectExpr("id", "id AS kept_id")
+    recoding.sync_and_merge_recoded(store, tables["api_payloads"])
+
+    reports = store.read(STORED_REPORTS).groupBy(F.col("facility_id").alias("kept_id"))
+    return (
+        facilities.with_parent_code(store.read(FACILITY))
+        .join(stored, "id", "left")
+        .join(store.read(recoding.FORMER_CODES), "mflcode", "left")
+        .join(reports.agg(F.count("*").alias("report_count")), "kept_id", "left")
+        .fillna(0, "report_count")
+        .select(
+            *("mflcode", "kept_id", "former_mflcode", "reason", "name"),
+            *facilities.SYNCED_FIELDS,
+            "report_count",
+        )
+    )
+
+
 def elect_group_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which central site leads each supply group, and which groups have none or several."""
     responses = Tables(spark, data_dir)["api_payloads"]
