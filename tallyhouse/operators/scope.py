@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import CENTRAL_DATASETS, DATASETS, ORG_LEVELS, require_known
+from tallyhouse.datasets import CENTRAL_DATASETS, DATASETS, ORG_LEVELS, is_central, require_known
 from tallyhouse.operators.ordered import BLOCK, SplitWindow
 
 IDS_PER_REQUEST = 100
@@ -13,8 +13,7 @@ IDS_PER_REQUEST = 100
 
 def request_parameter(dataset: str) -> str:
     """Central datasets are asked for by supply group, facility datasets by unit."""
-    require_known("dataset", [dataset], DATASETS)
-    return "orgUnitGroup" if dataset in CENTRAL_DATASETS else "orgUnit"
+    return "orgUnitGroup" if is_central(dataset) else "orgUnit"
 
 
 def filter_org_level(org_units: DataFrame, kinds: Sequence[str] = tuple(ORG_LEVELS)) -> DataFrame:
@@ -30,7 +29,6 @@ def select_values(
     values: DataFrame, datasets: Sequence[str], periods: Sequence[str] | None = None
 ) -> DataFrame:
     """The landed values of some datasets and, if given, of some periods."""
-    require_known("dataset", datasets, DATASETS)
     selected = values.where(F.col("dataset").isin(*datasets))
     return selected if periods is None else selected.where(F.col("period").isin(*periods))
 

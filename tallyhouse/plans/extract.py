@@ -12,14 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import (
-    CENTRAL,
-    CENTRAL_DATASETS,
-    DATASETS,
-    SATELLITE,
-    STANDALONE,
-    require_known,
-)
+from tallyhouse.datasets import CENTRAL, DATASETS, SATELLITE, STANDALONE, is_central, require_known
 from tallyhouse.functions.periods import relative_periods
 from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.ordered import number_rows
@@ -29,13 +22,19 @@ from tallyhouse.schemas import API_PAYLOADS, ARRIVAL, Table, text_columns
 from tallyhouse.session import run_together
 from tallyhouse.sources import payloads
 from tallyhouse.sources.payloads import DATA_VALUES_ENDPOINT, GROUPS_ENDPOINT, METADATA_ENDPOINT
-from tallyhouse.sources.servers import REQUESTS, Servers, as_requests, request_identity
+from tallyhouse.sources.servers import (
+    ANSWER_COLUMNS,
+    REQUESTS,
+    Servers,
+    as_requests,
+    request_identity,
+)
 from tallyhouse.sources.store import Change, Snapshot, Store
 from tallyhouse.workspace import materialize
 
 RESPONSES = Table(
     "responses",
-    {"payload_seq": "bigint", **REQUESTS.columns, "body": "string", "pull": "string"},
+    {"payload_seq": "bigint", **REQUESTS.columns, **ANSWER_COLUMNS, "pull": "string"},
     ("pull", "endpoint"),
 )
 LANDED_VALUES = Table(
@@ -57,7 +56,8 @@ ANSWERED = Table(
 CONTENTS = (*payloads.CATALOGS, CENTRAL, STANDALONE, METADATA_ENDPOINT, DATA_VALUES_ENDPOINT)
 
 _NEXT_SEQ = "next payload_seq"
-_LIST_ENDPOINTS = (*payloads.CATALOGS, *payloads.SITE_ENDPOINTS)
+# So many pages are asked for on a pager's word alone, even if its other numbers say otherwise.
+_PAGES_ON_TRUST = 10_000
 
 
 def responses_of(store: Store, pull: str) -> DataFrame:
@@ -71,8 +71,7 @@ def _landed(store: Store | Snapshot, pull: str) -> DataFrame:
 
 def list_behind(dataset: str) -> str:
     """The catalog whose ids a dataset's values are asked for by."""
-    require_known("dataset", [dataset], DATASETS)
-    return GROUPS_ENDPOINT if dataset in CENTRAL_DATASETS else "facility"
+    return GROUPS_ENDPOINT if is_central(dataset) else "facility"
 
 
 def listed_ids(responses: DataFrame) -> DataFrame:
@@ -85,26 +84,31 @@ def listed_ids(responses: DataFrame) -> DataFrame:
 def ids_per_server(responses: DataFrame, endpoint: str, array: str | None = None) -> DataFrame:
     """The distinct ``server_id`` and ``source_id`` in a catalog, or in ``array`` of an endpoint."""
     own = payloads.from_endpoints(responses, endpoint)
-    entries = payloads.scan_entries(own, array or payloads.CATALOGS[endpoint], ["id"])
+    # The list of all facilities is not paged, and so may be too large for one task.
+    scan = Sieve().scan if endpoint == "facility" else payloads.scan_entries
+    entries = scan(own, array or payloads.CATALOGS[endpoint], ["id"])
     return entries.select("server_id", F.col("id").alias("source_id")).dropna().distinct()
 
 
 def further_pages(responses: DataFrame) -> DataFrame:
-    """Requests for the pages that list responses point to.
+    """Requests for the pages that responses point to.
 
     A first page that states the page count calls for all the others at once. Where no count is
-    given, each full page calls for the next.
+    given, each full page calls for the next. An enormous count that the pager's own total and page
+    size contradict fails the job.
     """
     arrays = sorted(set(payloads.CATALOGS.values()))
     fields = [
-        "pager: struct<page: int, pageSize: int, pageCount: int>",
+        "pager: struct<page: int, pageSize: int, pageCount: int, total: bigint>",
         *(payloads.array_field(array, ["id"]) for array in arrays),
     ]
-    lists = payloads.from_endpoints(responses, *_LIST_ENDPOINTS)
+    lists = responses.where(F.col("body").contains('"pager"'))
     pager, page = F.col("document.pager"), F.col("page")
     entries = F.coalesce(*(F.array_size(F.col("document")[array]) for array in arrays))
     is_full = (pager["page"] == page) & (entries >= F.greatest(pager["pageSize"], F.lit(1)))
-    stated = pager["pageCount"]
+    credible = F.greatest(F.try_divide(pager["total"], pager["pageSize"]) + 1, F.lit(_PAGES_ON_TRUST))
+    fault = F.format_string("the pager of %s contradicts itself: %s", "endpoint", F.to_json(pager))
+    stated = F.when(pager["pageCount"] > credible, F.raise_error(fault)).otherwise(pager["pageCount"])
     last = F.when(stated.isNull() & is_full, page + 1).when(page == 1, stated)
     following = F.explode(F.when(last > page, F.sequence(page + 1, last)))
     parsed = payloads.parse_bodies(lists, ", ".join(fields))
@@ -113,7 +117,6 @@ def further_pages(responses: DataFrame) -> DataFrame:
 
 def wanted_values(source_ids: DataFrame, dataset: str, periods: Sequence[str]) -> DataFrame:
     """Each distinct ``server_id`` and ``source_id`` with ``dataset``, once for every ``period``."""
-    require_known("dataset", [dataset], DATASETS)
     return (
         source_ids.select("server_id", "source_id", F.lit(dataset).alias("dataset"))
         .dropna()
@@ -174,7 +177,7 @@ class Pull:
         return self.store.apply(land_new)
 
     def land_lists(self, requests: DataFrame) -> None:
-        """Like ``land``, and then follow every list to its last page."""
+        """Like ``land``, and then follow every answer to its last page."""
         self.land(requests)
         while self.land(further_pages(self.responses())):
             pass
@@ -223,26 +226,20 @@ def fetch_live_api(
 
     lists = pull.responses()
     known = [own for name, own in pull.servers.dataset_ids.items() if name in datasets]
-    dataset_ids = on_every_server(known).union(_ids_of_datasets(lists, datasets)).distinct()
+    dataset_ids = on_every_server(known).union(ids_per_server(lists, "datasets")).distinct()
     members = about(ids_per_server(lists, GROUPS_ENDPOINT), SATELLITE, CENTRAL)
     pull.land_lists(members.union(about(dataset_ids, METADATA_ENDPOINT, METADATA_ENDPOINT)))
 
     elements = ids_per_server(pull.responses(), METADATA_ENDPOINT, "dataElements")
     requests = [about(elements, payloads.ELEMENT_ENDPOINT, METADATA_ENDPOINT)]
     if DATA_VALUES_ENDPOINT in contents and datasets:
-        listed = {name: ids_per_server(lists, list_behind(name)) for name in datasets}
-        wanted = [wanted_values(ids, name, periods) for name, ids in listed.items()]
+        listed = {name: ids_per_server(lists, name) for name in set(map(list_behind, datasets))}
+        wanted = [wanted_values(listed[list_behind(name)], name, periods) for name in datasets]
         requests.append(value_requests(union_all(wanted)))
-    pull.land(union_all(requests))
+    pull.land_lists(union_all(requests))
     return pull.unanswered()
 
 
-def _ids_of_datasets(lists: DataFrame, datasets: Sequence[str]) -> DataFrame:
-    catalog = payloads.from_endpoints(lists, "datasets")
-    entries = payloads.scan_entries(catalog, payloads.CATALOGS["datasets"], ["id", "name"])
-    return entries.where(F.col("name").isin(*datasets)).select("server_id", "id").dropna()
-
-
 def fetch_data_values(servers: Servers, wanted: DataFrame, first_seq: int = 0) -> DataFrame:
     """The responses to the ``value_requests`` for ``wanted``, each fetched once."""
     return materialize(servers.ask(in_arrival_order(value_requests(wanted), first_seq)))
@@ -263,31 +260,41 @@ def extract_data_values(
     """
     wanted = wanted_values(source_ids, dataset, relative_periods(window, as_of))
 
-    def missing(snapshot: Snapshot) -> DataFrame:
-        return wanted.join(snapshot.read(ANSWERED, {(pull.name,)}), wanted.columns, "left_anti")
-
     def land(change: Change) -> None:
-        if missing(change).isEmpty():
-            return
-        first_seq = change.progress.get(_NEXT_SEQ, 0)
-        responses = fetch_data_values(pull.servers, missing(change), first_seq)
-        change.progress[_NEXT_SEQ] = first_seq + responses.count()
-
-        sieve = Sieve()
-        asked = responses.select(*API_PAYLOADS.columns, F.col("period").alias("requested_period"))
-        records = payloads.scan_data_values(asked, sieve.scan)
-        values = records.withColumn("seq", payloads.arrival_order())
-        receipts = (
-            responses.join(sieve.unreadable(), "payload_seq", "left_anti")
-            .withColumn("source_id", F.explode("ids"))
-            .withColumn("pull", F.lit(pull.name))
-        )
-        writes = [
-            partial(change.append, LANDED_VALUES, values),
-            partial(change.append, ANSWERED, receipts),
-            partial(sieve.quarantine, change),
-        ]
-        run_together(change.spark, writes)
+        if not (missing := not_landed(change, pull, wanted)).isEmpty():
+            land_values(change, pull, materialize(pull.servers.ask(value_requests(missing))))
 
     pull.store.apply(land)
-    return missing(Snapshot(pull.store))
+    return not_landed(Snapshot(pull.store), pull, wanted)
+
+
+def not_landed(snapshot: Snapshot, pull: Pull, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted_values`` for which a pull has not landed an answer."""
+    return wanted.join(snapshot.read(ANSWERED, {(pull.name,)}), wanted.columns, "left_anti")
+
+
+def land_values(change: Change, pull: Pull, answers: DataFrame) -> DataFrame:
+    """Land the records in written answers to ``value_requests``, and note which ids they cover.
+
+    Unreadable answers go to quarantine. Returns all of them, and whether each has ``landed``.
+    """
+    first_seq = change.progress.get(_NEXT_SEQ, 0)
+    change.progress[_NEXT_SEQ] = first_seq + answers.count()
+    # The requests are put in order without their bodies.
+    order = in_arrival_order(REQUESTS.conform(answers), first_seq)
+    order = materialize(order.select(request_identity(), "payload_seq"))
+    responses = answers.select("*", request_identity()).join(order, "request").drop("request")
+
+    sieve = Sieve()
+    asked = responses.select(*API_PAYLOADS.columns, F.col("period").alias("requested_period"))
+    values = payloads.scan_data_values(asked, sieve.scan).withColumn("seq", payloads.arrival_order())
+    failed = sieve.unreadable().select("payload_seq", F.lit(False).alias("landed"))
+    judged = responses.join(failed, "payload_seq", "left").fillna(True, "landed")
+    receipts = judged.where("landed").withColumn("source_id", F.explode("ids"))
+    writes = [
+        partial(change.append, LANDED_VALUES, values),
+        partial(change.append, ANSWERED, receipts.withColumn("pull", F.lit(pull.name))),
+        partial(sieve.quarantine, change),
+    ]
+    run_together(change.spark, writes)
+    return judged

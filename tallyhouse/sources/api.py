@@ -5,12 +5,12 @@ import hashlib
 import os
 import time
 import urllib.request
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException
-from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import urljoin, urlsplit
 
@@ -25,6 +25,8 @@ ship_with_tasks(__name__)
 
 DEFAULT_CONNECTIONS = 8
 
+_ANSWER_TYPES = {"body": pa.string(), "status": pa.int32(), "attempts": pa.int64()}
+
 
 @dataclass(frozen=True)
 class RequestPaths:
@@ -52,13 +54,27 @@ class SourceIds:
     paths: RequestPaths = RequestPaths()
 
 
-class Source(Protocol):
+@dataclass(frozen=True)
+class Answer:
+    """The last HTTP ``status``, if anything came back, and the ``body`` of a successful request."""
+
+    status: int | None
+    body: str | None = None
+    attempts: int = 1
+
+
+class Source(ABC):
+    @abstractmethod
+    def exchange(self, path: str) -> Answer:
+        """What comes of asking for a request path."""
+
     def get(self, path: str) -> str | None:
         """The body of the response to a request path; ``None`` if there was none."""
+        return self.exchange(path).body
 
 
 @dataclass(frozen=True)
-class HttpSource:
+class HttpSource(Source):
     """The live API, with basic authentication."""
 
     base_url: str
@@ -68,44 +84,45 @@ class HttpSource:
     attempts: int = 4
     first_pause: float = 1.0
 
-    def get(self, path: str) -> str | None:
+    def exchange(self, path: str) -> Answer:
         """Retry outages with growing pauses. A refused login fails the job at once."""
         url = urljoin(f"{self.base_url.rstrip('/')}/", path)
         request = urllib.request.Request(url, headers={"Accept": "application/json"})
         login = base64.b64encode(f"{self.username}:{self.password}".encode()).decode()
         request.add_unredirected_header("Authorization", f"Basic {login}")
+        status = None
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.first_pause * 2 ** (attempt - 1))
             try:
                 with urllib.request.urlopen(request, timeout=self.timeout) as response:
-                    return response.read().decode("utf-8-sig")
+                    return Answer(HTTPStatus.OK, response.read().decode("utf-8-sig"), attempt + 1)
             except HTTPError as error:
                 if error.code == HTTPStatus.UNAUTHORIZED:
                     raise PermissionError(f"{self.base_url} refused the login") from None
-                if error.code < 500 and error.code != HTTPStatus.TOO_MANY_REQUESTS:
-                    return None
+                if (status := error.code) < 500 and status != HTTPStatus.TOO_MANY_REQUESTS:
+                    return Answer(status, attempts=attempt + 1)
             except (OSError, HTTPException, UnicodeDecodeError):
-                continue
-        return None
+                status = None
+        return Answer(status, attempts=self.attempts)
 
 
-class FolderSource:
+class FolderSource(Source):
     """Saved responses, one file per request, for work without the live API.
 
     ``root`` is a URI, or a path that is mounted on every executor.
     """
 
     def __init__(self, root: str):
-        location = root if urlsplit(root).scheme else os.path.abspath(root)
-        self._system, self._folder = FileSystem.from_uri(location)
+        self.root = root if urlsplit(root).scheme else os.path.abspath(root)
+        self._system, self._folder = FileSystem.from_uri(self.root)
 
-    def get(self, path: str) -> str | None:
+    def exchange(self, path: str) -> Answer:
         try:
             with self._system.open_input_stream(self._file(path)) as stream:
-                return stream.readall().decode()
+                return Answer(HTTPStatus.OK, stream.readall().decode())
         except FileNotFoundError:
-            return None
+            return Answer(HTTPStatus.NOT_FOUND)
 
     def create(self, path: str) -> pa.NativeFile:
         """Open the file that answers a request path, to save a response in it."""
@@ -130,14 +147,16 @@ def _answer(source: Source, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     # Bodies can be large, so a task holds only one at a time.
     for batch in batches:
         for at, path in enumerate(batch["path"].to_pylist()):
-            body = pa.array([source.get(path)], pa.string())
-            yield batch.slice(at, 1).append_column("body", body)
+            row, answer = batch.slice(at, 1), source.exchange(path)
+            for name, kind in _ANSWER_TYPES.items():
+                row = row.append_column(name, pa.array([getattr(answer, name)], kind))
+            yield row
 
 
 def fetch(requests: DataFrame, source: Source, connections: int = DEFAULT_CONNECTIONS) -> DataFrame:
-    """Add the ``body`` that answers each ``path``, with at most ``connections`` requests at once.
+    """Add the fields of each ``path``'s ``Answer``, with at most ``connections`` requests at once.
 
     Every action on the result asks the source again, so write it out before using it twice.
     """
-    schema = f"{requests.schema.toDDL()}, body string"
+    schema = f"{requests.schema.toDDL()}, body string, status int, attempts bigint"
     return requests.repartition(connections, "path").mapInArrow(partial(_answer, source), schema)

@@ -18,6 +18,7 @@ from tallyhouse.operators.keys import keep_last, union_all
 from tallyhouse.operators.scope import request_parameter
 from tallyhouse.schemas import Table, text_columns
 from tallyhouse.sources import api, payloads
+from tallyhouse.workspace import materialize
 
 REQUESTS = Table(
     "requests",
@@ -28,6 +29,8 @@ REQUESTS = Table(
         "page": "int",
     },
 )
+# Without any response all but the number of attempts are null. Only a recording has response ids.
+ANSWER_COLUMNS = {"body": "string", "status": "int", "attempts": "bigint", "response_id": "bigint"}
 
 
 def as_requests(rows: DataFrame, endpoint: str | Column) -> DataFrame:
@@ -50,14 +53,16 @@ class Servers(Protocol):
         """One row per ``server_id``."""
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        """Add each request's ``body``, or null. Every action on the result asks again."""
+        """Add the ``ANSWER_COLUMNS`` of each request. Every action on the result asks again."""
 
 
 @dataclass(frozen=True)
 class RecordedServers:
     """A table of exchanges with one row per attempt.
 
-    As for a client that tries again, the first successful attempt with a readable body counts.
+    As for a client that tries again, the first successful attempt with a readable body counts, and
+    later ones are never made. Without one, the first body that came with a success is handed on, to
+    be quarantined.
     """
 
     exchanges: DataFrame
@@ -69,15 +74,26 @@ class RecordedServers:
     def ask(self, requests: DataFrame) -> DataFrame:
         as_recorded = request_identity().withField("ids", F.array_join("ids", ","))
         asked = requests.withColumn("request", as_recorded)
+        body = F.when(F.col("status") == int(HTTPStatus.OK), F.col("body")).alias("body")
+        made = self.exchanges.select(request_identity(), "response_id", "status", body).join(
+            asked.select("request"), "request", "left_semi"
+        )
+        ranks = {
+            "readable": F.col("document").isNotNull(),
+            "has_body": F.col("body").isNotNull(),
+            "earliness": F.expr("~response_id"),
+        }
+        ranked = payloads.parse_bodies(made).withColumns(ranks).drop("document")
+        answers = materialize(keep_last(ranked, ["request"], list(ranks)))
+        ends = answers.selectExpr("request", "IF(readable, response_id, NULL) AS last_id")
         attempts = (
-            self.exchanges.where(F.col("status") == int(HTTPStatus.OK))
-            .select(request_identity(), "response_id", "body")
-            .join(asked.select("request"), "request", "left_semi")
+            made.join(ends, "request")
+            .where("last_id IS NULL OR response_id <= last_id")
+            .groupBy("request")
+            .agg(F.count("*").alias("attempts"))
         )
-        ranks = {"readable": F.col("document").isNotNull(), "earliness": F.expr("~response_id")}
-        ranked = payloads.parse_bodies(attempts).withColumns(ranks)
-        answers = keep_last(ranked, ["request"], list(ranks)).select("request", "body")
-        return asked.join(answers, "request", "left").drop("request")
+        answered = asked.join(answers, "request", "left").join(attempts, "request", "left")
+        return answered.fillna(0, "attempts").select(*requests.columns, *ANSWER_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -102,7 +118,7 @@ class LiveServers:
             api.fetch(addressed.where(F.col("server_id") == server), source, self.connections)
             for server, source in self.sources.items()
         ]
-        return union_all(answers).drop("path")
+        return union_all(answers).drop("path").withColumn("response_id", F.lit(None).cast("bigint"))
 
 
 def path_of_request(ids: api.SourceIds) -> Column:
