@@ -15,6 +15,9 @@ class Files:
         """``path`` with its scheme and host, so that it means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, in name order."""
         return [status.getPath().toString() for status in self._matches(pattern)]

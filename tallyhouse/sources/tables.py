@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.datasets import require_known
 from tallyhouse.schemas import INPUT_TABLES
+from tallyhouse.sources.bucketed import read_bucketed
 
 _BY_NAME = {table.name: table for table in INPUT_TABLES}
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
+    """The input table ``<data_dir>/<name>.parquet``, a file or a plain or bucketed folder."""
     require_known("table", [name], _BY_NAME)
-    return spark.read.schema(_BY_NAME[name].ddl).parquet(f"{data_dir}/{name}.parquet")
+    table, path = _BY_NAME[name], f"{data_dir}/{name}.parquet"
+    bucketed = read_bucketed(spark, table, path)
+    return spark.read.schema(table.ddl).parquet(path) if bucketed is None else bucketed
