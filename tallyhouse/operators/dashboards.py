@@ -14,6 +14,7 @@ from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.reports import filter_reports
 
 DASHBOARD_KEY = ("facility_id", "target_id", "dashboard", "period_year", "period_month")
+CONSUMPTION = "consumption"
 
 
 def _monthly_totals(lines: DataFrame, product: str, measure: str) -> DataFrame:
@@ -45,7 +46,7 @@ def monthly_stock(stock_lines: DataFrame) -> DataFrame:
 def dashboard_rows(stock_lines: DataFrame, patient_lines: DataFrame) -> DataFrame:
     """The three dashboards as one table, keyed by ``DASHBOARD_KEY``."""
     dashboards = {
-        "consumption": monthly_consumption(stock_lines),
+        CONSUMPTION: monthly_consumption(stock_lines),
         "patients": monthly_patients(patient_lines),
         "stock": monthly_stock(stock_lines),
     }
@@ -56,3 +57,15 @@ def dashboard_rows(stock_lines: DataFrame, patient_lines: DataFrame) -> DataFram
             for name, totals in dashboards.items()
         ]
     )
+
+
+def dashboard_figures(stock_lines: DataFrame, patient_lines: DataFrame) -> DataFrame:
+    """Each line's ``figure``, once for every ``dashboard`` that it counts towards."""
+    own_stock = F.when(F.col("dataset") == FACILITY_STOCK, CONSUMPTION)
+    both = F.stack(F.lit(2), own_stock, "dispensed_packs", F.lit("stock"), "count")
+    stock = stock_lines.select("facility_id", "period_begin", "drug_id", both)
+    patients = filter_reports(patient_lines, datasets=[FACILITY_PATIENTS]).select(
+        "facility_id", "period_begin", "regimen_id", F.lit("patients"), "total"
+    )
+    names = "facility_id", "period_begin", "target_id", "dashboard", "figure"
+    return stock.union(patients).toDF(*names).dropna(subset="dashboard")

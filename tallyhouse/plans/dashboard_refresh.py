@@ -9,6 +9,7 @@ from tallyhouse import schemas
 from tallyhouse.operators import procurement
 from tallyhouse.operators.dashboards import DASHBOARD_KEY, dashboard_rows
 from tallyhouse.operators.reports import filter_reports
+from tallyhouse.plans.dashboard_upkeep import apply_pending_deltas, follows_reports
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Change, Store
 from tallyhouse.workspace import materialize
@@ -28,6 +29,10 @@ def apply_refresh(
 ) -> None:
     """``refresh_dashboards`` as part of a larger change."""
     month = month.replace(day=1)
+    if following := follows_reports(change):
+        if stock_lines is not None or patient_lines is not None:
+            raise ValueError("dashboards that follow the store's reports take no other lines")
+        apply_pending_deltas(change)
     if stock_lines is None:
         stock_lines = change.read(schemas.STORED_STOCK_ITEMS)
     if patient_lines is None:
@@ -47,7 +52,7 @@ def apply_refresh(
     run_together(
         change.spark,
         [
-            upsert_dashboards,
+            *([] if following else [upsert_dashboards]),
             partial(upsert_national_stock, change, plan, orders, month),
             partial(change.replace, schemas.STORED_PROCUREMENT, updated_plan),
             partial(change.replace, schemas.PROCUREMENT_ITEMS, updated_orders),
@@ -64,5 +69,6 @@ def refresh_dashboards(
     """Upsert a month's dashboards and national stock, and correct both procurement tables.
 
     The figures come from the store's own reports, unless report lines from elsewhere are given.
+    Dashboards that follow their reports are brought up to date in all months.
     """
     store.apply(apply_refresh, month, stock_lines, patient_lines)

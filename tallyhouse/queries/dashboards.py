@@ -9,10 +9,11 @@ from tallyhouse import schemas
 from tallyhouse.datasets import FACILITY_DATASETS
 from tallyhouse.functions import periods
 from tallyhouse.operators import dashboards, keys, procurement, reports
-from tallyhouse.plans import dashboard_refresh, month_end
+from tallyhouse.plans import dashboard_refresh, dashboard_upkeep, month_end, report_load
 from tallyhouse.plans.importing import IMPORTABLE
 from tallyhouse.queries import shared_sql as sql
 from tallyhouse.queries.inputs import AS_OF, DASHBOARD_MONTH, Tables, new_store
+from tallyhouse.sources.bucketed import JOINED_TABLES, write_bucketed
 from tallyhouse.workspace import new_folder
 
 
@@ -40,6 +41,66 @@ refreshed AS (
 REFRESH_DASHBOARDS_SQL = f"WITH {sql.LINES}, {_refreshed('April')} SELECT * FROM refreshed"
 
 
+def backfill_dashboards(
+    spark: SparkSession, data_dir: str, window: str = "LAST_12_MONTHS", as_of: date = AS_OF
+) -> DataFrame:
+    """Reload a window under dashboards that follow their reports, and compare every total.
+
+    A total is ``added``, ``removed``, ``changed`` or the ``same``; ``item_count`` is the new one's.
+    """
+    tables, table = Tables(spark, data_dir), dashboard_upkeep.COUNTED_DASHBOARDS
+    store = tables.copied("reports", "stock_items", "patient_items", "procurement")
+    dashboard_upkeep.follow_reports(store)
+    before = store.read(table).alias("old")
+    report_load.backfill_dashboards(
+        store, tables["data_values"], tables.lookups(), window=window, as_of=as_of
+    )
+    key = ["dashboard", "period_begin", "facility_id", "target_id"]
+    return before.join(store.read(table).alias("new"), key, "full").selectExpr(
+        *key,
+        """CASE WHEN old.item_count IS NULL THEN 'added' WHEN new.item_count IS NULL THEN 'removed'
+                WHEN old.total <=> new.total THEN 'same' ELSE 'changed' END AS change""",
+        "old.total AS old_total",
+        "new.total AS new_total",
+        "coalesce(new.item_count, 0) AS item_count",
+    )
+
+
+def _dashboards_of(stock: str, patients: str) -> str:
+    return f"""
+SELECT dashboard, period_begin, facility_id, target_id, sum(figure)::DECIMAL(28, 4) AS total,
+       count(*) AS n
+FROM (
+    SELECT 'consumption', period_begin, facility_id, drug_id, dispensed_packs
+    FROM {stock} WHERE dataset = 'F-CDRR'
+    UNION ALL SELECT 'stock', period_begin, facility_id, drug_id, count FROM {stock}
+    UNION ALL SELECT 'patients', period_begin, facility_id, regimen_id, total
+    FROM {patients} WHERE dataset = 'F-MAPS'
+) AS stated(dashboard, period_begin, facility_id, target_id, figure)
+GROUP BY ALL"""
+
+
+BACKFILL_DASHBOARDS_SQL = f"""
+WITH {sql.load("(SELECT * FROM data_values WHERE period BETWEEN '202307' AND '202406')")},
+{sql.LINES},
+stock_now AS (
+    SELECT * FROM stock_lines ANTI JOIN headers USING (dataset, facility_id, period_begin)
+    UNION ALL BY NAME SELECT * FROM new_stock
+),
+patients_now AS (
+    SELECT * FROM patient_lines ANTI JOIN headers USING (dataset, facility_id, period_begin)
+    UNION ALL BY NAME SELECT * FROM new_patients
+)
+SELECT dashboard, period_begin, facility_id, target_id,
+       CASE WHEN earlier.n IS NULL THEN 'added' WHEN later.n IS NULL THEN 'removed'
+            WHEN earlier.total IS DISTINCT FROM later.total THEN 'changed' ELSE 'same' END AS change,
+       earlier.total AS old_total, later.total AS new_total, coalesce(later.n, 0) AS item_count
+FROM ({_dashboards_of("stock_lines", "patient_lines")}) AS earlier
+FULL JOIN ({_dashboards_of("stock_now", "patients_now")}) AS later
+USING (dashboard, period_begin, facility_id, target_id)
+"""
+
+
 def month_end_close(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Sync, load and refresh last month from raw responses; return its dashboards by site code."""
     tables = Tables(spark, data_dir)
@@ -207,6 +268,41 @@ def procurement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 PROCUREMENT_LINES_SQL = f"WITH {sql.PLAN} SELECT * FROM order_lines"
 
 
+def bucketed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket reports and procurement by their join keys, and read all lines without a shuffle.
+
+    A line is a ``stock`` item's packs dispensed, a ``patients`` item's total or an ``order``'s
+    packs, with the id, month and any facility of the report or plan row that it belongs to.
+    """
+    plain, bucketed = Tables(spark, data_dir), Tables(spark, new_folder(spark, "bucketed"))
+    joined = {table: plain[table.name] for tables in JOINED_TABLES for table in tables}
+    write_bucketed(spark, joined, bucketed.data_dir)
+    orders = procurement.procurement_lines(*bucketed.each("procurement", "procurement_items"))
+    header = "report_id", "period_begin", "facility_id"
+    return (
+        bucketed.stock_lines()
+        .selectExpr("'stock'", *header, "drug_id", "dispensed_packs")
+        .union(bucketed.patient_lines().selectExpr("'patients'", *header, "regimen_id", "total"))
+        .union(
+            orders.selectExpr(
+                "'order'", "procurement_id", "period_begin", "NULL", "drug_id", "quantity"
+            )
+        )
+        .toDF("kind", "owner_id", "period_begin", "facility_id", "target_id", "quantity")
+    )
+
+
+BUCKETED_LINES_SQL = f"""
+WITH {sql.LINES}, {sql.PLAN}
+SELECT 'stock' AS kind, report_id AS owner_id, period_begin, facility_id, drug_id AS target_id,
+       dispensed_packs AS quantity
+FROM stock_lines
+UNION ALL
+SELECT 'patients', report_id, period_begin, facility_id, regimen_id, total FROM patient_lines
+UNION ALL SELECT 'order', procurement_id, period_begin, NULL, drug_id, quantity FROM order_lines
+"""
+
+
 def future_supplier_orders(
     spark: SparkSession, data_dir: str, month: date = DASHBOARD_MONTH
 ) -> DataFrame:
