@@ -56,10 +56,11 @@ ORDER_OUTSTANDING = 2
 ORDER_RECEIVED = 3
 
 
-def measures_of(datasets: Iterable[str]) -> list[str]:
-    """The measures on the forms of any of ``datasets``."""
-    forms = [STOCK_MEASURES if name in STOCK_DATASETS else [PATIENT_MEASURE] for name in datasets]
-    return [measure for measure in CATEGORIES if any(measure in form for form in forms)]
+def is_central(dataset: str) -> bool:
+    """Whether a dataset holds central sites' reports, which its name says."""
+    if not dataset.startswith(("F-", "D-")):
+        raise ValueError(f"unknown dataset {dataset!r}; a dataset's name begins with F- or D-")
+    return dataset.startswith("D-")
 
 
 def require_known(kind: str, names: Iterable[str], known: Iterable[str]) -> None:

@@ -1,5 +1,7 @@
 """Turning reported text into numbers and dates, and arithmetic on figures that may be missing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE_PATTERN), text.try_cast("date"))
 
 
-def type_values(cells: DataFrame) -> DataFrame:
-    """Add ``date_value`` for expiry dates and ``num_value`` for every other category."""
-    value, holds_date = F.col("value"), F.col("category") == DATE_MEASURE
+def type_values(cells: DataFrame, dates: Sequence[str] = (DATE_MEASURE,)) -> DataFrame:
+    """Add ``date_value`` for the categories that hold ``dates``, and ``num_value`` for others."""
+    value, holds_date = F.col("value"), F.col("category").isin(*dates)
     return cells.withColumns(
         {
             "num_value": F.when(~holds_date, parse_number(value)),

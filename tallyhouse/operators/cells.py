@@ -20,12 +20,12 @@ def filter_reported_values(values: DataFrame) -> DataFrame:
     return values.where(F.col("value").isNotNull())
 
 
-def decode_categories(values: DataFrame, category_map: DataFrame) -> DataFrame:
-    """Replace ``combo`` by its ``category``, ignoring case. Unlisted combos are dropped."""
+def decode_categories(values: DataFrame, category_map: DataFrame, how: str = "inner") -> DataFrame:
+    """Replace ``combo`` by its ``category``, ignoring case. An inner join drops unlisted combos."""
     known = fold_case(category_map, "combo").withColumnRenamed("combo", "known_combo")
     # With plain equality Spark would add a null check, which folds every combo a second time.
     matches = F.col("combo").eqNullSafe(F.col("known_combo"))
-    return fold_case(values, "combo").join(known, matches).drop("combo", "known_combo")
+    return fold_case(values, "combo").join(known, matches, how).drop("combo", "known_combo")
 
 
 def cell_versions(values: DataFrame, category_map: DataFrame) -> DataFrame:

@@ -3,10 +3,15 @@
 A form row has two columns per measure: ``<measure>`` holds the typed figure, null if its text was
 not valid, and ``<measure>_seq`` the arrival that it came from, null if there was none. The cells
 of a row arrive together and none of these columns is text, so one hash aggregate both settles
-corrections and shrinks the data several times over before anything is shuffled.
+corrections and shrinks the data several times over before anything is shuffled. ``arrivals`` counts
+the landed values that went into a row.
 
 A cell whose category is not on its dataset's form gets a row of its own, with that category as
 ``misfiled`` and its arrival as ``misfiled_seq``.
+
+Nearly every text is just the ``spelling`` of its figure. Each of the few others gets an extra row,
+with the ``text``, its category as ``text_of`` and its last arrival as ``text_seq``. Form rows thus
+hold all that a report or its rejects are made of.
 """
 
 from collections.abc import Sequence
@@ -14,49 +19,72 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import (
-    DATASETS,
-    DATE_MEASURE,
-    PATIENT_DATASETS,
-    PATIENT_MEASURE,
-    STOCK_MEASURES,
-    measures_of,
-)
+from tallyhouse.datasets import DATASETS
 from tallyhouse.functions.values import type_values
 from tallyhouse.operators.routing import SUBMISSION_KEY, Lookups, place_cells, route_values
 from tallyhouse.operators.scope import select_values
+from tallyhouse.programme import PATIENTS, STOCK, Programme
+
 
+def spelling(number: Column, day: Column) -> Column:
+    """The plainest text of a date, or of the whole part of a number."""
+    return F.coalesce(number.cast("bigint").cast("string"), day.cast("string"))
 
-def gather_cells(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
+
+def gather_cells(cells: DataFrame, programme: Programme, families: Sequence[str]) -> DataFrame:
     """Routed, typed cells as form rows. A cell's last arrival wins, even with an invalid value."""
-    category, counts_patients = F.col("category"), F.col("dataset").isin(*PATIENT_DATASETS)
-    on_form = F.when(counts_patients, category == PATIENT_MEASURE).otherwise(
-        category.isin(*STOCK_MEASURES)
-    )
-    columns = ["max(IF(misfiled IS NULL, NULL, seq)) AS misfiled_seq"]
-    for measure in measures:
-        figure = "date_value" if measure == DATE_MEASURE else "num_value"
-        arrival = f"IF(category = '{measure}' AND misfiled IS NULL, seq, NULL)"
-        columns += [f"max_by({figure}, {arrival}) AS {measure}", f"max({arrival}) AS {measure}_seq"]
+    category, is_text = F.col("category"), F.col("is_text")
+    on_form = F.when(
+        F.col("dataset").isin(programme.datasets(PATIENTS)),
+        category.isin(*programme.measures(PATIENTS)),
+    ).otherwise(category.isin(*programme.measures(STOCK)))
+    plain = on_form & (spelling(F.col("num_value"), F.col("date_value")) == F.col("value"))
+    copies = F.explode(F.when(plain, F.lit([False])).otherwise(F.lit([False, True])))
+    own_rows = {
+        "misfiled": F.when(~on_form & ~is_text, category),
+        "text_of": F.when(is_text, category),
+        "text": F.when(is_text, F.col("value")),
+        "category": F.when(on_form & ~is_text, category),
+    }
+
+    columns = [
+        "count_if(NOT is_text) AS arrivals",
+        "max(IF(is_text, seq, NULL)) AS text_seq",
+        "max(IF(misfiled IS NULL, NULL, seq)) AS misfiled_seq",
+    ]
+    for name, measure in programme.measures(*families).items():
+        figure = "date_value" if measure.kind == "date" else "num_value"
+        arrival = f"IF(category = '{name}', seq, NULL)"
+        columns += [f"max_by({figure}, {arrival}) AS `{name}`", f"max({arrival}) AS {name}_seq"]
     return (
-        cells.withColumn("misfiled", F.when(~on_form, category))
-        .groupBy(*SUBMISSION_KEY, "element", "target_id", "summed", "misfiled")
+        cells.withColumn("is_text", copies)
+        .withColumns(own_rows)
+        .groupBy(*SUBMISSION_KEY, "element", "target_id", "summed", "misfiled", "text_of", "text")
         .agg(*map(F.expr, columns))
     )
 
 
 def form_rows(values: DataFrame, lookups: Lookups, datasets: Sequence[str] = DATASETS) -> DataFrame:
     """The form rows of ``datasets`` in landed values, each with its report and its product."""
-    cells = type_values(route_values(select_values(values, datasets), lookups))
-    return place_cells(gather_cells(cells, measures_of(datasets)), lookups.sites)
+    programme = lookups.programme
+    families = list(map(programme.family_of, datasets))
+    dates = [name for name, measure in programme.measures().items() if measure.kind == "date"]
+    cells = type_values(route_values(select_values(values, datasets), lookups), dates)
+    return place_cells(gather_cells(cells, programme, families), lookups.sites)
 
 
 def usable_rows(rows: DataFrame) -> DataFrame:
     """The proper form rows whose month, facility and product are all known."""
     placed = rows.dropna(subset=["period_begin", "facility_id", "target_id"])
-    return placed.where(F.col("misfiled").isNull())
+    return placed.where("misfiled IS NULL AND text_of IS NULL")
 
 
 def valid_seq(measure: str) -> Column:
     """When a measure's figure arrived; null if there is no valid one."""
-    return F.expr(f"IF({measure} IS NULL, NULL, {measure}_seq)")
+    return F.expr(f"IF(`{measure}` IS NULL, NULL, {measure}_seq)")
+
+
+def current_cells(rows: DataFrame) -> Column:
+    """The number of current cells in a form row."""
+    counted = (name for name in rows.columns if name.endswith("_seq") and name != "text_seq")
+    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in counted))

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import CATEGORIES
 from tallyhouse.operators.cells import CELL_COLUMNS, CELL_KEY
-from tallyhouse.operators.forms import usable_rows, valid_seq
-from tallyhouse.operators.routing import REPORT_KEY
+from tallyhouse.operators.forms import spelling, usable_rows, valid_seq
+from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY
+from tallyhouse.programme import STANDARD, Programme
 from tallyhouse.workspace import materialize
 
 _ITEM = [*REPORT_KEY, "target_id", "summed"]
-
-# The most 64-bit words in the Bloom filter of rejected arrivals, and so the most rows broadcast.
-_FILTER_WORDS = 1 << 22
+_ROW = [*SUBMISSION_KEY, "element"]
 
 _FIRST_REASON = """
     CASE WHEN period_begin IS NULL THEN 'bad_period'
@@ -20,7 +18,7 @@ _FIRST_REASON = """
          WHEN facility_id IS NULL THEN 'no_parent'
          WHEN target_id IS NULL THEN 'unknown_element'
          WHEN misfiled IS NOT NULL THEN 'bad_category'
-         WHEN NOT valid THEN 'bad_value'
+         WHEN num_value IS NULL AND date_value IS NULL THEN 'bad_value'
          WHEN winner <> mark THEN 'duplicate_target' END
 """
 
@@ -38,33 +36,43 @@ def _contested_items(rows: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
-def _possibly_among(values: DataFrame, rejects: DataFrame) -> DataFrame:
-    """The ``values`` whose ``seq`` passes a Bloom filter of the rejects', without any shuffle.
+def judged_cells(rows: DataFrame, programme: Programme = STANDARD) -> DataFrame:
+    """The current cells of materialized form rows one by one, typed and with their ``reason``.
 
-    The filter is a table of its non-zero words. Its size is bounded however many rejects there are;
-    beyond some hundred million it only lets more values through.
+    The reason is null for a cell that an item holds, on its own or ``summed``.
     """
-    word = F.pmod(F.xxhash64("seq"), F.lit(_FILTER_WORDS))
-    bits = F.expr("shiftleft(1L, hash(seq)) | shiftleft(1L, shiftright(hash(seq), 6))")
-    words = rejects.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return values.join(F.broadcast(words), passes).drop("word", "bits")
-
-
-def rejected_cells(rows: DataFrame, values: DataFrame) -> DataFrame:
-    """The rejected cells of materialized form rows, with their text from the landed ``values``."""
-    measures = [name for name in CATEGORIES if name in rows.columns]
+    kinds = {name: each.kind for name, each in programme.measures().items() if name in rows.columns}
+    figures = {"number": "`{}`, NULL", "date": "NULL, `{}`"}
+    cells = [
+        f"'{name}', {name}_seq, {figures[kind].format(name)}, {name}_winner"
+        for name, kind in kinds.items()
+    ]
+    cells.append("misfiled, misfiled_seq, NULL, CAST(NULL AS date), NULL")
+    one_by_one = f"stack({len(cells)}, {', '.join(cells)})"
     # A fixed-width stand-in for each of the few hundred mapped elements saves the aggregate a sort.
     marked = rows.withColumn("mark", F.xxhash64("element"))
-    cells = [f"'{name}', {name}_seq, {name} IS NOT NULL, {name}_winner" for name in measures]
-    cells.append("misfiled, misfiled_seq, false, NULL")
-    one_by_one = f"stack({len(cells)}, {', '.join(cells)}) AS (category, seq, valid, winner)"
-    rejects = materialize(
-        marked.join(materialize(_contested_items(marked, measures)), _ITEM, "left")
-        .selectExpr("*", one_by_one)
+    return (
+        marked.join(materialize(_contested_items(marked, list(kinds))), _ITEM, "left")
+        .selectExpr(
+            *dict.fromkeys([*_ROW, *_ITEM, "site_id", "misfiled", "mark"]),
+            f"{one_by_one} AS (category, seq, num_value, date_value, winner)",
+        )
+        .where("seq IS NOT NULL")
         .withColumn("reason", F.expr(_FIRST_REASON))
-        .where("seq IS NOT NULL AND reason IS NOT NULL")
-        .select("seq", *CELL_KEY, "reason", "period_begin")
     )
-    texts = _possibly_among(values.select("seq", "value"), rejects)
-    return rejects.join(texts, "seq").select(*CELL_COLUMNS, "reason", "period_begin")
+
+
+def rejected_cells(rows: DataFrame, programme: Programme = STANDARD) -> DataFrame:
+    """The rejected cells of materialized form rows, each with its text as it was landed."""
+    spelled = spelling(F.col("num_value"), F.col("date_value")).alias("spelled")
+    rejects = materialize(
+        judged_cells(rows, programme)
+        .where("reason IS NOT NULL")
+        .select("seq", *CELL_KEY, spelled, "reason", "period_begin")
+    )
+    texts = rows.where("text_of IS NOT NULL").select(*_ROW, F.col("text_seq").alias("seq"), "text")
+    return (
+        rejects.join(texts, ["seq", *_ROW], "left")
+        .withColumn("value", F.coalesce("text", "spelled"))
+        .select(*CELL_COLUMNS, "reason", "period_begin")
+    )

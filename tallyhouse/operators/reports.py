@@ -8,16 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import (
-    DATASETS,
-    PATIENT_DATASETS,
-    PATIENT_MEASURE,
-    PENDING,
-    ROLLUP_MEASURES,
-    STOCK_DATASETS,
-    STOCK_MEASURES,
-    SYSTEM_USER,
-)
+from tallyhouse.datasets import DATASETS, PENDING, SYSTEM_USER, is_central
 from tallyhouse.functions.periods import audit_stamps
 from tallyhouse.functions.values import row_total, sum_total
 from tallyhouse.operators import rollups
@@ -31,7 +22,8 @@ from tallyhouse.operators.routing import (
     place_cells,
     route_values,
 )
-from tallyhouse.schemas import STORED_PATIENT_ITEMS, STORED_STOCK_ITEMS, Table
+from tallyhouse.programme import PATIENTS, PRODUCTS, STANDARD, STOCK, Programme
+from tallyhouse.schemas import Table
 from tallyhouse.session import run_together
 from tallyhouse.workspace import materialize, materialize_together
 
@@ -42,6 +34,7 @@ class Reports:
 
     ``submissions`` names the units and periods that the load has seen, whatever became of them.
     Finding the rejects runs jobs, so that waits until it can overlap with writing the rest.
+    ``rows`` has the form rows that all this was made of, where they are known.
     """
 
     headers: DataFrame
@@ -50,19 +43,27 @@ class Reports:
     patient_items: DataFrame
     submissions: DataFrame
     find_rejects: Callable[[], DataFrame]
+    rows: DataFrame | None = None
+    programme: Programme = STANDARD
 
     @property
     def rejects(self) -> DataFrame:
         return self.find_rejects()
 
+    @property
+    def items(self) -> dict[str, DataFrame]:
+        """The items of each report family."""
+        return {STOCK: self.stock_items, PATIENTS: self.patient_items}
+
     def computed(self) -> "Reports":
         """The same reports materialized, for a caller that reads them more than once."""
         *frames, rejects = materialize_together(*self._frames(), self.rejects)
-        return Reports(*frames, lambda: rejects)
+        return Reports(*frames, lambda: rejects, self.rows, self.programme)
 
     def of_month(self, month: date) -> "Reports":
-        frames = (filter_reports(frame, month, month) for frame in self._frames())
-        return Reports(*frames, lambda: filter_reports(self.rejects, month, month))
+        only = partial(filter_reports, first=month, last=month)
+        rows = None if self.rows is None else only(self.rows)
+        return Reports(*map(only, self._frames()), lambda: only(self.rejects), rows, self.programme)
 
     def _frames(self) -> list[DataFrame]:
         return [self.headers, self.logs, self.stock_items, self.patient_items, self.submissions]
@@ -84,14 +85,16 @@ def imported_id() -> Column:
     return F.when(~report_id.contains(":"), report_id.cast("bigint"))
 
 
-def report_headers(cells: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+def report_headers(
+    cells: DataFrame, run_ts: datetime | None = None, programme: Programme = STANDARD
+) -> DataFrame:
     """One pending header per dataset, facility and month with a placed cell, usable or not."""
     reports = cells.select(*REPORT_KEY).dropna().distinct()
     headers = reports.withColumns(
         {
             "period_end": F.last_day("period_begin"),
             "status": F.lit(PENDING),
-            "non_arv": F.when(F.col("dataset").isin(*STOCK_DATASETS), 0),
+            "non_arv": F.when(F.col("dataset").isin(programme.datasets(STOCK)), 0),
         }
     )
     return attach_report_id(audit_stamps(headers, run_ts))
@@ -103,7 +106,7 @@ def headers_of(values: DataFrame, lookups: Lookups, run_ts: datetime | None = No
     They do not depend on which version of a cell wins, so no cell has to be shuffled for them.
     """
     submissions = route_values(values, lookups).select(*SUBMISSION_KEY, "summed").distinct()
-    return report_headers(place_cells(submissions, lookups.sites), run_ts)
+    return report_headers(place_cells(submissions, lookups.sites), run_ts, lookups.programme)
 
 
 def report_logs(headers: DataFrame, user_id: int = SYSTEM_USER) -> DataFrame:
@@ -113,27 +116,36 @@ def report_logs(headers: DataFrame, user_id: int = SYSTEM_USER) -> DataFrame:
     )
 
 
-def _latest_figures(rows: DataFrame, product: str, measures: Sequence[str]) -> DataFrame:
+def pivot_items(rows: DataFrame, family: str, programme: Programme = STANDARD) -> DataFrame:
+    """One item per report and product, with a column for each measure on the family's form.
+
+    Where elements compete they are not added up: the latest figure wins. ``summed_cells`` counts
+    the cells in an item's sums.
+    """
+    usable = filter_reports(usable_rows(rows), datasets=programme.datasets(family))
+    sums = rollups.sum_per_element(usable, family, programme)
+    summed = rollups.summed_measures(family, programme).values()
+    measures = list(dict.fromkeys([*programme.measures(family), *summed]))
+    cells = (F.coalesce(F.max_by(f"{name}_cells", valid_seq(name)), F.lit(0)) for name in summed)
     return (
-        rows.dropna(how="all", subset=measures)
-        .groupBy(*REPORT_KEY, F.col("target_id").alias(product))
-        .agg(*(F.max_by(measure, valid_seq(measure)).alias(measure) for measure in measures))
+        rollups.append_rollups(rollups.drop_rollup_inputs(usable), sums)
+        .dropna(how="all", subset=measures)
+        .groupBy(*REPORT_KEY, F.col("target_id").alias(PRODUCTS[family]))
+        .agg(
+            *(F.max_by(measure, valid_seq(measure)).alias(measure) for measure in measures),
+            sum(cells).alias("summed_cells"),
+        )
     )
 
 
-def pivot_stock_items(rows: DataFrame) -> DataFrame:
-    """One item per stock report and drug. Where elements compete, the latest figure wins."""
-    usable = filter_reports(usable_rows(rows), datasets=STOCK_DATASETS)
-    own, sums = rollups.drop_rollup_inputs(usable), rollups.rollup_stock(usable)
-    measures = [*STOCK_MEASURES, *ROLLUP_MEASURES.values()]
-    return _latest_figures(rollups.append_rollups(own, sums), "drug_id", measures)
+def pivot_stock_items(rows: DataFrame, programme: Programme = STANDARD) -> DataFrame:
+    """One item per stock report and drug."""
+    return pivot_items(rows, STOCK, programme).drop("summed_cells")
 
 
-def pivot_patient_items(rows: DataFrame) -> DataFrame:
-    """One item per patient report and regimen. Competing elements are not added up either."""
-    usable = filter_reports(usable_rows(rows), datasets=PATIENT_DATASETS)
-    own, sums = rollups.drop_rollup_inputs(usable), rollups.rollup_patients(usable)
-    return _latest_figures(rollups.append_rollups(own, sums), "regimen_id", [PATIENT_MEASURE])
+def pivot_patient_items(rows: DataFrame, programme: Programme = STANDARD) -> DataFrame:
+    """One item per patient report and regimen."""
+    return pivot_items(rows, PATIENTS, programme).drop("summed_cells")
 
 
 def build_reports(
@@ -143,36 +155,34 @@ def build_reports(
     run_ts: datetime | None = None,
 ) -> Reports:
     """All parts of the reports in landed values. The work that they share is done here, once."""
-    return reports_of_rows(
-        materialize(form_rows(values, lookups, datasets)), values, datasets, run_ts
-    )
+    rows = materialize(form_rows(values, lookups, datasets))
+    return reports_of_rows(rows, lookups.programme, datasets, run_ts)
 
 
 def reports_of_rows(
-    rows: DataFrame,
-    values: DataFrame,
-    datasets: Sequence[str] = DATASETS,
-    run_ts: datetime | None = None,
+    rows: DataFrame, programme: Programme, datasets: Sequence[str], run_ts: datetime | None = None
 ) -> Reports:
-    """``build_reports`` from the materialized form rows of ``values``, or from some of them."""
-    spark = values.sparkSession
-    # Naming the datasets again lets Spark drop the sums from a plan for a facility dataset.
-    rows = filter_reports(rows, datasets=datasets)
-
-    def items(pivot: Callable, family: Sequence[str], table: Table) -> DataFrame:
-        return attach_report_id(pivot(rows)) if set(family) & set(datasets) else table.empty(spark)
-
-    headers, stock_items, patient_items = run_together(
+    """``build_reports`` from materialized form rows."""
+    spark = rows.sparkSession
+    if not any(map(is_central, datasets)):
+        # Saying so lets Spark drop the sums from the plan.
+        rows = rows.withColumn("summed", F.lit(False))
+
+    def items(family: str) -> DataFrame:
+        if family not in map(programme.family_of, datasets):
+            return programme.item_table(family).empty(spark)
+        return attach_report_id(pivot_items(rows, family, programme))
+
+    headers, *both_items = run_together(
         spark,
         [
-            lambda: materialize(report_headers(rows, run_ts)),
-            lambda: items(pivot_stock_items, STOCK_DATASETS, STORED_STOCK_ITEMS),
-            lambda: items(pivot_patient_items, PATIENT_DATASETS, STORED_PATIENT_ITEMS),
+            lambda: materialize(report_headers(rows, run_ts, programme)),
+            *(partial(items, family) for family in (STOCK, PATIENTS)),
         ],
     )
     submissions = rows.select(*SUBMISSION_KEY, "period_begin").distinct()
-    rejects = partial(rejected_cells, rows, values)
-    return Reports(headers, report_logs(headers), stock_items, patient_items, submissions, rejects)
+    logs, rejects = report_logs(headers), partial(rejected_cells, rows, programme)
+    return Reports(headers, logs, *both_items, submissions, rejects, rows, programme)
 
 
 def filter_reports(

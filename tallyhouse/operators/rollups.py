@@ -4,24 +4,38 @@ A parent may supply a large share of all sites, so its rows are only ever combin
 which shrink on the map side. A sum is shaped like a form row and carries its highest ``seq``.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import CENTRAL_PATIENTS, CENTRAL_STOCK, PATIENT_MEASURE, ROLLUP_MEASURES
+from tallyhouse.datasets import ROLLUP_MEASURES
 from tallyhouse.operators.forms import valid_seq
 from tallyhouse.operators.routing import REPORT_KEY
+from tallyhouse.programme import PATIENTS, STANDARD, STOCK, Programme
+
+
+def summed_measures(family: str, programme: Programme) -> dict[str, str]:
+    """The measures that a family's central reports sum, and the columns of their sums."""
+    return ROLLUP_MEASURES if family == STOCK else {name: name for name in programme.measures(family)}
+
+
+def sum_per_element(rows: DataFrame, family: str, programme: Programme = STANDARD) -> DataFrame:
+    """The ``summed_measures`` per parent, month and element, each with its number of ``_cells``.
+
+    Dates cannot be added, so the parent gets the latest.
+    """
+    sums, measures = summed_measures(family, programme), programme.measures(family)
 
+    def combined(measure: str) -> Column:
+        return F.max(measure) if measures[measure].kind == "date" else F.sum(measure)
 
-def _sum_per_element(rows: DataFrame, dataset: str, sums: Mapping[str, str]) -> DataFrame:
     return (
-        rows.where(F.col("summed") & (F.col("dataset") == dataset))
+        rows.where("summed")
         .dropna(how="all", subset=list(sums))
         .groupBy(*REPORT_KEY, "target_id", "element")
         .agg(
-            *(F.sum(measure).alias(name) for measure, name in sums.items()),
+            *(combined(measure).alias(name) for measure, name in sums.items()),
             *(F.max(valid_seq(measure)).alias(f"{name}_seq") for measure, name in sums.items()),
+            *(F.count(measure).alias(f"{name}_cells") for measure, name in sums.items()),
             F.count("*").alias("sites"),
         )
     )
@@ -29,12 +43,12 @@ def _sum_per_element(rows: DataFrame, dataset: str, sums: Mapping[str, str]) ->
 
 def rollup_stock(rows: DataFrame) -> DataFrame:
     """Per parent, month and element: ``aggr_consumed`` and ``aggr_on_hand`` over its ``sites``."""
-    return _sum_per_element(rows, CENTRAL_STOCK, ROLLUP_MEASURES)
+    return sum_per_element(rows, STOCK)
 
 
 def rollup_patients(rows: DataFrame) -> DataFrame:
     """Per parent, month and element: the ``total`` of patients over its ``sites``."""
-    return _sum_per_element(rows, CENTRAL_PATIENTS, {PATIENT_MEASURE: PATIENT_MEASURE})
+    return sum_per_element(rows, PATIENTS)
 
 
 def drop_rollup_inputs(rows: DataFrame) -> DataFrame:

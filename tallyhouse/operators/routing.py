@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.datasets import CENTRAL_PATIENTS, CENTRAL_STOCK, ROLLUP_MARK, ROLLUP_MEASURES
+from tallyhouse.datasets import ROLLUP_MARK, ROLLUP_MEASURES
 from tallyhouse.functions.periods import period_begin
 from tallyhouse.operators.cells import cell_versions
 from tallyhouse.operators.keys import fingerprints
+from tallyhouse.programme import PATIENTS, STANDARD, STOCK, Programme
 from tallyhouse.workspace import materialize
 
 # What one unit sent for one period, in the source's ids, and the stored report that it feeds.
@@ -18,21 +19,31 @@ REPORT_KEY = ("facility_id", "period_begin", "dataset")
 
 @dataclass(frozen=True)
 class Lookups:
-    """The three tables that translate the source's ids, each with one row per id."""
+    """The three tables that translate the source's ids, each with one row per id.
+
+    ``programme`` says which measures and datasets there are to translate them into.
+    """
 
     category_map: DataFrame
     sites: DataFrame
     element_map: DataFrame
+    programme: Programme = STANDARD
 
     @classmethod
     def prepare(
-        cls, category_map: DataFrame, facility: DataFrame, element_map: DataFrame
+        cls,
+        category_map: DataFrame,
+        facility: DataFrame,
+        element_map: DataFrame,
+        programme: Programme = STANDARD,
     ) -> "Lookups":
         """Write the sites out once. Spark then broadcasts them only while they measure small."""
-        return cls(category_map, materialize(reporting_sites(facility)), element_map)
+        sites = materialize(reporting_sites(facility))
+        return cls(programme.category_map(category_map), sites, element_map, programme)
 
     def fingerprints(self) -> dict[str, str]:
-        return fingerprints(**vars(self))
+        tables = {name: rows for name, rows in vars(self).items() if name != "programme"}
+        return fingerprints(**tables) | self.programme.fingerprints()
 
 
 def reporting_sites(facility: DataFrame) -> DataFrame:
@@ -60,17 +71,26 @@ def resolve_facility(cells: DataFrame, sites: DataFrame) -> DataFrame:
     return cells.join(sites, "org_unit", "left")
 
 
-def route_rollup_cells(cells: DataFrame) -> DataFrame:
+def _rolls_up(programme: Programme) -> Column:
+    central_stock = F.col("dataset").isin(programme.datasets(STOCK, central=True))
+    return central_stock & F.col("target_report").eqNullSafe(ROLLUP_MARK)
+
+
+def is_discarded(programme: Programme) -> Column:
+    """Roll-up elements carry only consumption and stock on hand. This marks their other cells."""
+    return _rolls_up(programme) & ~F.col("category").isin(*ROLLUP_MEASURES)
+
+
+def route_rollup_cells(cells: DataFrame, programme: Programme = STANDARD) -> DataFrame:
     """Add ``summed``: whether the cell counts towards its parent site rather than its own.
 
-    That holds for every central patient cell and for the central stock cells of roll-up elements.
-    Those elements carry only consumption and stock on hand; their other cells are discarded.
+    That holds for every central patient cell and for the central stock cells of roll-up elements,
+    unless they are discarded.
     """
-    dataset = F.col("dataset")
-    rollup = (dataset == CENTRAL_STOCK) & F.col("target_report").eqNullSafe(ROLLUP_MARK)
+    central_patients = F.col("dataset").isin(programme.datasets(PATIENTS, central=True))
     return (
-        cells.where(~rollup | F.col("category").isin(*ROLLUP_MEASURES))
-        .withColumn("summed", rollup | (dataset == CENTRAL_PATIENTS))
+        cells.where(~is_discarded(programme))
+        .withColumn("summed", _rolls_up(programme) | central_patients)
         .drop("target_report")
     )
 
@@ -78,7 +98,7 @@ def route_rollup_cells(cells: DataFrame) -> DataFrame:
 def route_values(values: DataFrame, lookups: Lookups) -> DataFrame:
     """Every arrival of a cell among landed values, with its ``target_id`` and ``summed``."""
     versions = cell_versions(values, lookups.category_map)
-    return route_rollup_cells(resolve_element(versions, lookups.element_map))
+    return route_rollup_cells(resolve_element(versions, lookups.element_map), lookups.programme)
 
 
 def resolve_parent(cells: DataFrame) -> DataFrame:

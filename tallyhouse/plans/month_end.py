@@ -5,16 +5,17 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.datasets import CENTRAL, DATASETS, SATELLITE, STANDALONE
+from tallyhouse.datasets import CENTRAL, SATELLITE, STANDALONE
 from tallyhouse.functions.periods import period_text, shift_month
 from tallyhouse.operators.keys import fingerprints
 from tallyhouse.operators.routing import Lookups
 from tallyhouse.plans.dashboard_refresh import apply_refresh
 from tallyhouse.plans.facility_sync import apply_central_sites, apply_standalone_sites
+from tallyhouse.plans.provenance import stored_programme
 from tallyhouse.plans.report_load import load_responses
 from tallyhouse.schemas import FACILITY
 from tallyhouse.sources.payloads import DATA_VALUES_ENDPOINT, GROUPS_ENDPOINT, from_endpoints
-from tallyhouse.sources.store import Change, Store
+from tallyhouse.sources.store import Change, Snapshot, Store
 
 
 def month_end_close(
@@ -36,10 +37,11 @@ def month_end_close(
     as_of = as_of or date.today()
     month = shift_month(as_of, -1)
     run = f"close of {month} in run {run_name or as_of}"
+    programme, periods = stored_programme(Snapshot(store)), [period_text(month)]
 
     def load(change: Change) -> None:
-        lookups = Lookups.prepare(category_map, change.read(FACILITY), element_map)
-        load_responses(change, payloads, lookups, DATASETS, [period_text(month)], run_ts)
+        lookups = Lookups.prepare(category_map, change.read(FACILITY), element_map, programme)
+        load_responses(change, payloads, lookups, programme.datasets(), periods, run_ts)
 
     # Each stage with the inputs that it is the first to read.
     stages: dict[str, tuple[Callable[[Change], None], dict[str, DataFrame]]] = {
@@ -64,7 +66,7 @@ def month_end_close(
     prints = fingerprints(
         **{name: rows for _, read in stages.values() for name, rows in read.items()}
     )
-    finished, inputs, ran = store.progress(run, {}), [], []
+    finished, inputs, ran = store.progress(run, {}), list(programme.fingerprints().values()), []
 
     def run_stage(change: Change, name: str) -> None:
         stages[name][0](change)

@@ -10,6 +10,7 @@ from tallyhouse.operators.cells import cell_versions
 from tallyhouse.operators.reports import filter_reports, report_lines
 from tallyhouse.operators.routing import Lookups
 from tallyhouse.plans.importing import import_tables
+from tallyhouse.programme import STANDARD, Programme
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import scan_table
 from tallyhouse.workspace import new_folder
@@ -45,8 +46,8 @@ class Tables:
     def each(self, *names: str) -> list[DataFrame]:
         return [self[name] for name in names]
 
-    def lookups(self) -> Lookups:
-        return Lookups.prepare(*self.each("category_map", "facility", "element_map"))
+    def lookups(self, programme: Programme = STANDARD) -> Lookups:
+        return Lookups.prepare(*self.each("category_map", "facility", "element_map"), programme)
 
     def cell_versions(self) -> DataFrame:
         return cell_versions(*self.each("data_values", "category_map"))

@@ -110,12 +110,12 @@ SELECT f.mflcode, f.id, f.name, f.category, f.org_unit, f.longitude, f.latitude,
 FROM {facility} AS f LEFT JOIN {facility} AS parent ON parent.id = f.parent_id"""
 
 
-def cells(values: str = "data_values") -> str:
+def cells(values: str = "data_values", categories: str = "category_map") -> str:
     """``versions``, ``cells`` and ``typed`` cells of a table of landed values."""
     return f"""
 versions AS (
     SELECT seq, dataset, org_unit, period, element, category, value
-    FROM {values} AS v JOIN category_map AS c ON lower(v.combo) = lower(c.combo)
+    FROM {values} AS v JOIN {categories} AS c ON lower(v.combo) = lower(c.combo)
     WHERE value IS NOT NULL
 ),
 cells AS (
@@ -134,9 +134,11 @@ STOCK_COLUMNS = """balance, received, dispensed_packs, losses, adjustments, adju
     expiry_quant, expiry_date, out_of_stock, resupply"""
 
 
-def load(values: str = "data_values", facility: str = "facility") -> str:
+def load(
+    values: str = "data_values", facility: str = "facility", categories: str = "category_map"
+) -> str:
     """What loading ``values`` gives: ``headers``, ``new_stock``, ``new_patients``, ``rejects``."""
-    return f"""{cells(values)},
+    return f"""{cells(values, categories)},
 sites AS (
     SELECT f.org_unit, f.id AS site_id, parent.id AS parent_id
     FROM {facility} AS f LEFT JOIN {facility} AS parent ON parent.id = f.parent_id

@@ -93,7 +93,7 @@ def shuffled_rows(plan) -> list[int]:
 def test_only_rejected_values_are_shuffled_to_fetch_their_text(spark, sample_dir, nothing_is_small):
     tables = Tables(spark, sample_dir)
     values = tables["data_values"]
-    rejects = rejected_cells(materialize(form_rows(values, tables.lookups())), values)
+    rejects = rejected_cells(materialize(form_rows(values, tables.lookups())))
     count = rejects.toArrow().num_rows
     assert count <= max(shuffled_rows(rejects._jdf.queryExecution().executedPlan())) < 1.01 * count
     assert count < values.count() / 5
