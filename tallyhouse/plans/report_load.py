@@ -4,6 +4,7 @@ A load replaces whole reports: the header, its log and all its items, whatever w
 dataset, facility and month before. Reports that the input does not mention stay as they are.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from functools import partial
@@ -12,18 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.datasets import CENTRAL_STOCK, DATASETS, PATIENT_DATASETS, STOCK_DATASETS
+from tallyhouse.datasets import CENTRAL_STOCK, DATASETS, require_known
 from tallyhouse.functions.periods import period_text, relative_periods, window_months
+from tallyhouse.operators.accounts import CellBalance
 from tallyhouse.operators.keys import fingerprints_by
 from tallyhouse.operators.reports import Reports, build_reports
 from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
 from tallyhouse.operators.scope import select_values
+from tallyhouse.plans.dashboard_upkeep import noting_deltas, update_dashboards
+from tallyhouse.plans.provenance import adopt_programme, keep_form_rows
 from tallyhouse.plans.quarantine import Sieve
 from tallyhouse.session import run_together
 from tallyhouse.sources.payloads import DATA_VALUES_ENDPOINT, from_endpoints, loadable_values
 from tallyhouse.sources.store import Change, Partition, Store, partitions_of
 from tallyhouse.workspace import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 
 def replace_reports(
     change: Change, reports: Reports, partitions: Collection[Partition] | None = None
@@ -31,24 +37,37 @@ def replace_reports(
     """Write reports over the stored ones. Only their datasets' months are read and rewritten.
 
     A submission's earlier rejects are replaced as well, so a corrected cell leaves quarantine.
+    Raises ``LoadMismatch`` unless every current cell of the reports' form rows is written once.
     """
     if partitions is None:
         partitions = partitions_of(schemas.STORED_REPORTS, reports.submissions)
-    loaded = {dataset for dataset, _ in partitions}
+    if not partitions:
+        return
+    datasets = {dataset for dataset, _ in partitions}
+    programme = adopt_programme(change, reports.programme, datasets)
+    balance = CellBalance(reports.programme)
+
     contents = {schemas.STORED_REPORTS: reports.headers, schemas.STORED_LOGS: reports.logs}
-    for table, items, family in (
-        (schemas.STORED_STOCK_ITEMS, reports.stock_items, STOCK_DATASETS),
-        (schemas.STORED_PATIENT_ITEMS, reports.patient_items, PATIENT_DATASETS),
-    ):
-        if loaded.intersection(family) or change.folders_of(table, partitions):
+    for family, items in reports.items.items():
+        table = programme.item_table(family)
+        if family in map(programme.family_of, datasets):
+            contents[table] = items if reports.rows is None else balance.items(items, family)
+        elif change.folders_of(table, partitions):
             contents[table] = items
+    rows = None if reports.rows is None else balance.form_rows(reports.rows)
 
     upsert = partial(change.upsert, partitions=partitions)
     by_report = partial(upsert, keys=REPORT_KEY, replaced=reports.headers)
     by_submission = partial(upsert, keys=SUBMISSION_KEY, replaced=reports.submissions)
-    writes = [partial(by_report, table, rows) for table, rows in contents.items()]
-    writes.append(lambda: by_submission(schemas.REJECTED_CELLS, reports.rejects))
-    run_together(change.spark, writes)
+    writes = [
+        lambda: by_submission(schemas.REJECTED_CELLS, balance.rejects(reports.rejects)),
+        *(partial(by_report, table, own) for table, own in contents.items()),
+        partial(keep_form_rows, change, reports, rows, partitions),
+    ]
+    with noting_deltas(change, reports.headers, partitions):
+        run_together(change.spark, writes)
+    if rows is not None:
+        logger.info("cells of %s: %s", ", ".join(sorted(datasets)), balance.settle())
 
 
 def load_reports(
@@ -78,6 +97,24 @@ def backfill_reports(
     load_reports(store, values, lookups, datasets, relative_periods(window, as_of), run_ts)
 
 
+def backfill_dashboards(
+    store: Store,
+    values: DataFrame,
+    lookups: Lookups,
+    datasets: Sequence[str] = DATASETS,
+    window: str = "LAST_12_MONTHS",
+    as_of: date | None = None,
+    run_ts: datetime | None = None,
+) -> list[date]:
+    """``backfill_reports``, and carry it through to dashboards that follow their reports.
+
+    The procurement plan takes the consumption of every month of the window. Returns the months in
+    which a dashboard has changed.
+    """
+    backfill_reports(store, values, lookups, datasets, window, as_of, run_ts)
+    return update_dashboards(store, window_months(window, as_of))
+
+
 def resume_backfill(
     store: Store,
     values: DataFrame,
@@ -93,6 +130,7 @@ def resume_backfill(
     datasets and ``as_of``, the job skips the months whose values and lookups are unchanged. It thus
     redoes the month that it was stopped in, and any for which corrections have landed since.
     """
+    require_known("dataset", datasets, lookups.programme.datasets())
     as_of = as_of or date.today()
     run = f"reload {'+'.join(sorted(datasets))} as of {as_of}"
     months = {period_text(month): month for month in window_months(window, as_of)}
@@ -129,6 +167,7 @@ def load_responses(
     run_ts: datetime | None = None,
 ) -> None:
     """Load straight from raw responses as part of ``change``, setting unreadable ones aside."""
+    require_known("dataset", datasets, lookups.programme.datasets())
     # A response that names no dataset is never loaded, but no other run would quarantine it.
     concerned = F.col("request_key").isin(*datasets) | F.col("request_key").isNull()
     responses = from_endpoints(payloads, DATA_VALUES_ENDPOINT).where(concerned)

@@ -19,18 +19,26 @@ from tallyhouse.datasets import (
 from tallyhouse.functions.periods import month_labels, relative_periods, shift_month
 from tallyhouse.functions.values import sum_total
 from tallyhouse.operators import cells, rejects, reports
+from tallyhouse.operators.accounts import LOAD_ACCOUNT
 from tallyhouse.operators.forms import form_rows
 from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.reports import filter_reports, imported_id
 from tallyhouse.operators.scope import select_values
-from tallyhouse.plans import report_load
+from tallyhouse.plans import reconcile, report_load
+from tallyhouse.plans.provenance import stored_items
+from tallyhouse.programme import STANDARD, STOCK, Measure, Programme
 from tallyhouse.queries import shared_sql as sql
 from tallyhouse.queries.inputs import AS_OF, Tables, midnight, new_store
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.workspace import materialize
 
 _MONTH = ("facility_id", "period_begin")
 
+# The combos under which the source has recorded packs sent back and packs given away since 2024.
+RETURNS_AND_DONATIONS = Programme(
+    (Measure("GiEscaPszqH", "returned"), Measure("Hnd6yORsIdi", "donated"))
+)
+
 
 def _load_all_months(spark: SparkSession, data_dir: str, dataset: str) -> Store:
     tables, store = Tables(spark, data_dir), new_store(spark, "reports")
@@ -88,6 +96,90 @@ WITH {sql.load()} SELECT * EXCLUDE (dataset, sites) FROM new_patients WHERE data
 """
 
 
+def load_added_measures(
+    spark: SparkSession,
+    data_dir: str,
+    programme: Programme = RETURNS_AND_DONATIONS,
+    after: str = "202312",
+) -> DataFrame:
+    """Load the stock reports up to a period, and the later ones with a programme's added measures.
+
+    Returns all items. The earlier months are not rewritten, and read the new columns as null.
+    """
+    tables, store = Tables(spark, data_dir), new_store(spark, "reports")
+    later = F.col("period") > after
+    for settings, periods in ((STANDARD, ~later), (programme, later)):
+        values, lookups = tables["data_values"].where(periods), tables.lookups(settings)
+        datasets = settings.datasets(STOCK)
+        report_load.load_reports(store, values, lookups, datasets, run_ts=midnight(AS_OF))
+    items, key = stored_items(Snapshot(store), STOCK), ("dataset", *_MONTH)
+    return items.select(*key, *items.drop("report_id", *key).columns)
+
+
+LOAD_ADDED_MEASURES_SQL = f"""
+WITH added(combo, category) AS (VALUES ('giescapszqh', 'returned'), ('hnd6yorsidi', 'donated')),
+extended AS (
+    SELECT * FROM added
+    UNION ALL SELECT * FROM category_map WHERE lower(combo) NOT IN (SELECT combo FROM added)
+),
+earlier AS (
+    WITH {sql.load("(SELECT * FROM data_values WHERE period <= '202312')")} SELECT * FROM new_stock
+),
+later AS (
+    WITH {sql.load("(SELECT * FROM data_values WHERE period > '202312')", categories="extended")}
+    SELECT * FROM new_stock JOIN (
+        SELECT dataset, facility_id, period_begin, target_id AS drug_id,
+               max(num_value) FILTER (category = 'returned') AS returned,
+               max(num_value) FILTER (category = 'donated') AS donated
+        FROM decided WHERE reason IS NULL GROUP BY ALL
+    ) USING (dataset, facility_id, period_begin, drug_id)
+)
+SELECT * FROM earlier UNION ALL BY NAME SELECT * FROM later
+"""
+
+
+def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed values only if each is accounted for, and return that account."""
+    tables, store = Tables(spark, data_dir), new_store(spark, "reports")
+    reconcile.reconcile_load(store, tables["data_values"], tables.lookups(), run_ts=midnight(AS_OF))
+    return store.read(LOAD_ACCOUNT)
+
+
+RECONCILE_LOAD_SQL = f"""
+WITH {sql.load()},
+fates AS (
+    SELECT v.dataset, v.period, num_value,
+           CASE WHEN v.value IS NULL THEN 'blank'
+                WHEN seq NOT IN (SELECT seq FROM versions) THEN 'unlisted'
+                WHEN seq NOT IN (SELECT seq FROM cells) THEN 'superseded'
+                WHEN summed IS NULL THEN 'discarded' WHEN reason IS NOT NULL THEN 'rejected'
+                WHEN summed THEN 'summed' ELSE 'loaded' END AS fate
+    FROM data_values AS v LEFT JOIN decided USING (seq)
+),
+given AS (
+    SELECT dataset, period, {sql.PERIOD_BEGIN} AS period_begin, count(*) AS records,
+           count(*) FILTER (fate = 'blank') AS blank,
+           count(*) FILTER (fate = 'unlisted') AS unlisted,
+           count(*) FILTER (fate = 'superseded') AS superseded,
+           count(*) FILTER (fate = 'discarded') AS discarded,
+           count(*) FILTER (fate = 'rejected') AS rejected,
+           count(*) FILTER (fate = 'summed') AS summed, count(*) FILTER (fate = 'loaded') AS loaded,
+           (sum(num_value) FILTER (fate IN ('summed', 'loaded')))::DECIMAL(28, 4) AS cell_sum
+    FROM fates GROUP BY ALL
+),
+written AS (
+    SELECT dataset, period_begin, count(DISTINCT facility_id) AS reports,
+           count(coalesce(drug_id, regimen_id)) AS items,
+           sum({sql.ITEM_SUM})::DECIMAL(28, 4) AS stored_sum
+    FROM headers LEFT JOIN (SELECT * FROM new_stock UNION ALL BY NAME SELECT * FROM new_patients)
+    USING (dataset, facility_id, period_begin) GROUP BY ALL
+)
+SELECT given.* EXCLUDE (period_begin), coalesce(reports, 0) AS report_count,
+       coalesce(items, 0) AS item_count, stored_sum
+FROM given LEFT JOIN written USING (dataset, period_begin)
+"""
+
+
 def run_monthly_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Load last month's facility stock reports from raw responses over the stored ones.
 
@@ -216,7 +308,7 @@ def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Tables(spark, data_dir), new_store(spark, "quarantine")
     with store.change() as change:
         rows = materialize(form_rows(tables["data_values"], tables.lookups()))
-        change.replace(schemas.REJECTED_CELLS, rejects.rejected_cells(rows, tables["data_values"]))
+        change.replace(schemas.REJECTED_CELLS, rejects.rejected_cells(rows))
     quarantined = store.read(schemas.REJECTED_CELLS).drop("period_begin")
     return quarantined.withColumn("seq", F.col("seq").cast("bigint"))
 
