@@ -1,25 +1,35 @@
-"""Correcting loaded reports after a facility sync.
+"""Correcting loaded reports after the facility table has changed.
 
 A sync adds sites, whose cells were quarantined as unknown, and gives sites new parents, under which
-their sums belong. Only the reports that such a unit feeds, before or after, are rebuilt.
+their sums belong. The store keeps the form rows behind every load, with the report that each was
+placed in. Only reports that lose or gain such a row are rebuilt, and only from those kept rows, so
+a correction never brings back figures that a later load has replaced.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.values import row_total, sum_total
-from tallyhouse.operators.forms import form_rows
 from tallyhouse.operators.keys import union_all
-from tallyhouse.operators.reports import Reports, headers_of, reports_of_rows
-from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
+from tallyhouse.operators.reports import Reports, reports_of_rows
+from tallyhouse.operators.routing import (
+    REPORT_KEY,
+    SUBMISSION_KEY,
+    reporting_sites,
+    resolve_facility,
+    resolve_parent,
+)
+from tallyhouse.plans.dashboard_upkeep import noting_deltas
 from tallyhouse.plans.facility_sync import apply_central_sites, apply_standalone_sites
-from tallyhouse.schemas import TOTAL, Table
+from tallyhouse.plans.provenance import form_row_table, stored_programme
+from tallyhouse.schemas import TOTAL, Table, text_columns
 from tallyhouse.session import run_together
-from tallyhouse.sources.store import Change, Store, partitions_of
+from tallyhouse.sources.store import Change, Partition, Store, partitions_of
 from tallyhouse.workspace import materialize
 
 # The reports that the latest correction has ``added``, ``removed`` or ``changed``.
@@ -36,116 +46,147 @@ ALTERED_REPORTS = Table(
         "new_sum": TOTAL,
     },
 )
+# The submissions that it has left where they were, because the report of the ``facility_id`` that
+# they now belong to was imported or streamed, and cannot be rebuilt.
+HELD_SUBMISSIONS = Table(
+    "held_submissions",
+    {**text_columns(*SUBMISSION_KEY), "facility_id": "bigint", "period_begin": "date"},
+)
 
 _KEY = list(REPORT_KEY)
+# A submission's own rows go to one report together, and so do its summed rows.
+_SHARE = [*SUBMISSION_KEY, "summed"]
 _FORM_ROW = [*SUBMISSION_KEY, "element"]
 
 
-def sync_and_reassign(
-    store: Store,
-    payloads: DataFrame,
-    values: DataFrame,
-    category_map: DataFrame,
-    element_map: DataFrame,
-    run_ts: datetime | None = None,
-) -> None:
-    """Run both facility syncs and correct the reports loaded from ``values``, as one change."""
+def sync_and_reassign(store: Store, payloads: DataFrame, run_ts: datetime | None = None) -> None:
+    """Run both facility syncs and correct the loaded reports, as one change."""
 
     def apply(change: Change) -> None:
-        before = Lookups.prepare(category_map, change.read(schemas.FACILITY), element_map)
         apply_central_sites(change, payloads)
         apply_standalone_sites(change, payloads)
-        after = Lookups.prepare(category_map, change.read(schemas.FACILITY), element_map)
-        reassign_reports(change, values, before, after, run_ts)
+        reassign_reports(change, run_ts)
 
     store.apply(apply)
 
 
-def reassign_reports(
-    change: Change,
-    values: DataFrame,
-    before: Lookups,
-    after: Lookups,
-    run_ts: datetime | None = None,
-) -> None:
-    """Turn a load of ``values`` by the lookups ``before`` into one by those ``after``.
+def reassign_reports(change: Change, run_ts: datetime | None = None) -> None:
+    """Make the loaded reports what they would be had they been loaded with today's facilities.
 
     Added and changed reports are written as pending, removed ones go with their items and log rows,
     and the quarantine follows. A report whose items come out the same keeps its status and its log.
     """
-    differing = before.sites.exceptAll(after.sites).union(after.sites.exceptAll(before.sites))
-    moved = materialize(differing.select("org_unit").distinct())
-    moved_values = values.join(moved, "org_unit", "left_semi")
-    fed = [headers_of(moved_values, lookups).select(_KEY) for lookups in (before, after)]
-    concerned = materialize(union_all(fed).distinct())
-
-    rows, their_values = _rows_to_rebuild(values, after, moved, concerned)
-    reports = reports_of_rows(rows, their_values, run_ts=run_ts).computed()
-    altered = materialize(_compare(change, concerned, reports))
-    months = partitions_of(schemas.STORED_REPORTS, altered)
-
-    def rewrite(table: Table, new: DataFrame) -> None:
-        change.upsert(
-            table, new.join(altered, _KEY, "left_semi"), _KEY, replaced=altered, partitions=months
-        )
+    programme = stored_programme(change)
+    kept_rows = form_row_table(programme)
+    judged = materialize(_moves(change, change.read(kept_rows)))
+    moves = judged.where("NOT held")
+    months = partitions_of(kept_rows, moves)
+    ends = moves.withColumn("facility_id", F.explode(F.array("facility_id", "left_facility_id")))
+    concerned = materialize(ends.select(_KEY).dropna().distinct())
+
+    moved = _carry_out(change.read(kept_rows, months), moves)
+    rows = materialize(
+        moved.join(concerned.withColumn("_concerned", F.lit(True)), _KEY, "left")
+        .where("_moved OR _concerned")
+        .select(*kept_rows.columns)
+    )
+    reports = reports_of_rows(rows, programme, programme.datasets(), run_ts).computed()
+    altered = materialize(_compare(change, concerned, reports, months))
 
     rebuilt = rows.select(*_FORM_ROW, "period_begin")
+    lists = {ALTERED_REPORTS: altered, HELD_SUBMISSIONS: judged.where("held")}
     run_together(
         change.spark,
         [
-            partial(rewrite, schemas.STORED_REPORTS, reports.headers),
-            partial(rewrite, schemas.STORED_LOGS, reports.logs),
-            partial(rewrite, schemas.STORED_STOCK_ITEMS, reports.stock_items),
-            partial(rewrite, schemas.STORED_PATIENT_ITEMS, reports.patient_items),
+            partial(_rewrite, change, reports, altered),
             partial(
                 change.upsert, schemas.REJECTED_CELLS, reports.rejects, _FORM_ROW, replaced=rebuilt
             ),
-            partial(change.replace, ALTERED_REPORTS, altered),
+            partial(change.replace, kept_rows, moved, months),
+            partial(change.replace_all, lists),
         ],
     )
 
 
-def _rows_to_rebuild(
-    values: DataFrame, lookups: Lookups, moved: DataFrame, concerned: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The form rows of the moved units and of the reports concerned, and the values behind them."""
-    owners = lookups.sites.select(
-        "org_unit", F.explode(F.array("site_id", "parent_id")).alias("facility_id")
+def _moves(change: Change, rows: DataFrame) -> DataFrame:
+    """The shares of submissions whose place is no longer right, each with the one that is.
+
+    A share is ``outdated`` if a later load has put a newer version of it elsewhere. It is ``held``
+    if its new report is stored without form rows.
+    """
+    placed = materialize(
+        rows.select(*_SHARE, "load_id", "period_begin", "site_id", "facility_id").distinct()
+    )
+    left = placed.withColumnsRenamed({name: f"left_{name}" for name in ("site_id", "facility_id")})
+    sites = materialize(reporting_sites(change.read(schemas.FACILITY)))
+    newest = F.max("load_id").over(Window.partitionBy(*_SHARE))
+    sealed = (
+        change.read(schemas.STORED_REPORTS)
+        .select(_KEY)
+        .join(placed, _KEY, "left_anti")
+        .distinct()
+        .withColumn("sealed", F.lit(True))
     )
-    feeding = owners.join(concerned, "facility_id", "left_semi").select("org_unit")
-    their_values = values.join(
-        materialize(feeding.union(moved).distinct()), "org_unit", "left_semi"
+    return (
+        resolve_parent(resolve_facility(left, sites))
+        .withColumn("outdated", F.col("load_id") < newest)
+        .where("outdated OR NOT (site_id <=> left_site_id AND facility_id <=> left_facility_id)")
+        .join(sealed, _KEY, "left")
+        .withColumn("held", F.expr("sealed IS NOT NULL AND NOT outdated"))
     )
-    rows = (
-        form_rows(their_values, lookups)
-        .join(moved.withColumn("moved", F.lit(True)), "org_unit", "left")
-        .join(concerned.withColumn("concerned", F.lit(True)), _KEY, "left")
-        .where("moved OR concerned")
+
+
+def _carry_out(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Form rows in their new places and marked if ``_moved``, without the outdated ones."""
+    share, move = [*_SHARE, "load_id"], F.col("_move")
+    targets = moves.select(*share, F.struct("site_id", "facility_id", "outdated").alias("_move"))
+    places = {
+        name: F.when(move.isNull(), F.col(name)).otherwise(move[name])
+        for name in ("site_id", "facility_id")
+    }
+    return (
+        rows.join(targets, share, "left")
+        .where("_move.outdated IS NOT TRUE")
+        .withColumns({**places, "_moved": move.isNotNull()})
     )
-    return materialize(rows.drop("moved", "concerned")), their_values
 
 
-def _compare(change: Change, concerned: DataFrame, reports: Reports) -> DataFrame:
+def _rewrite(change: Change, reports: Reports, altered: DataFrame) -> None:
+    """Put the rebuilt versions of the ``altered`` reports, if any, in place of the stored ones."""
+    months = partitions_of(schemas.STORED_REPORTS, altered)
+    contents = {schemas.STORED_REPORTS: reports.headers, schemas.STORED_LOGS: reports.logs}
+    contents |= {reports.programme.item_table(name): own for name, own in reports.items.items()}
+
+    def rewrite(table: Table, new: DataFrame) -> None:
+        new = new.join(altered, _KEY, "left_semi")
+        change.upsert(table, new, _KEY, replaced=altered, partitions=months)
+
+    with noting_deltas(change, altered, months):
+        run_together(change.spark, (partial(rewrite, *pair) for pair in contents.items()))
+
+
+def _compare(
+    change: Change, concerned: DataFrame, reports: Reports, months: Collection[Partition]
+) -> DataFrame:
     """The rows of ``ALTERED_REPORTS``, from the stored and the rebuilt reports concerned."""
-    months = partitions_of(schemas.STORED_REPORTS, concerned)
 
-    def copies(table: Table, new: DataFrame, columns: list[str]) -> DataFrame:
+    def copies(table: Table, new: DataFrame, *columns: str | Column) -> DataFrame:
         """How often each distinct row is stored (``old``) and rebuilt (``new``)."""
         stored = change.read(table, months).join(concerned, _KEY, "left_semi")
-        sides = union_all([stored, table.conform(new).withColumn("rebuilt", F.lit(True))])
-        counts = F.count_if(F.col("rebuilt").isNull()).alias("old"), F.count("rebuilt").alias("new")
-        return sides.groupBy(columns).agg(*counts)
+        sides = union_all([stored, table.conform(new).withColumn("_rebuilt", F.lit(True))])
+        old, new = F.count_if(F.col("_rebuilt").isNull()), F.count("_rebuilt")
+        return sides.groupBy(*_KEY, *columns).agg(old.alias("old"), new.alias("new"))
 
-    def items(table: Table, new: DataFrame) -> DataFrame:
-        counted = copies(table, new, list(table.columns))
-        return counted.select(*_KEY, "old", "new", row_total(table).alias("total"))
+    def items(family: str) -> DataFrame:
+        table = reports.programme.item_table(family)
+        whole = F.struct(*table.columns).alias("item"), row_total(table).alias("total")
+        return copies(table, reports.items[family], *whole).drop("item")
 
     def summed(side: str) -> Column:
         return sum_total(F.when(F.col(side) > 0, F.col("total") * F.col(side))).alias(f"{side}_sum")
 
     contents = (
-        items(schemas.STORED_STOCK_ITEMS, reports.stock_items)
-        .union(items(schemas.STORED_PATIENT_ITEMS, reports.patient_items))
+        union_all(list(map(items, reports.items)))
         .groupBy(_KEY)
         .agg(
             F.bool_or(F.col("old") != F.col("new")).alias("differs"),
@@ -159,7 +200,7 @@ def _compare(change: Change, concerned: DataFrame, reports: Reports) -> DataFram
         .when(F.col("differs"), "changed")
     )
     return (
-        copies(schemas.STORED_REPORTS, reports.headers, _KEY)
+        copies(schemas.STORED_REPORTS, reports.headers)
         .join(contents, _KEY, "left")
         .withColumn("change", kind)
         .dropna(subset="change")

@@ -12,7 +12,7 @@ from tallyhouse.plans import extract, pull_reload, reassign, repair
 from tallyhouse.plans.report_load import load_reports
 from tallyhouse.queries import shared_sql as sql
 from tallyhouse.queries.inputs import AS_OF, Tables, new_store
-from tallyhouse.sources.servers import RecordedServers
+from tallyhouse.sources.servers import REQUESTS, RecordedServers
 
 
 def fetch_live_api(
@@ -20,14 +20,87 @@ def fetch_live_api(
 ) -> DataFrame:
     """Pull every server's lists, metadata and values, and land each response with its request.
 
-    The servers' recorded exchanges take the place of the live API. ``answered`` is false for the
-    requests that a later run would repeat.
+    The servers' recorded exchanges take the place of the live API. A request that a later run would
+    repeat, for want of an answer, has no ``response_id`` and no ``body``.
     """
     servers = RecordedServers(Tables(spark, data_dir)["source_responses"])
     pull = extract.Pull(new_store(spark, "landing"), servers, str(as_of))
     unanswered = extract.fetch_live_api(pull, window=window, as_of=as_of)
-    flags = unanswered.select("payload_seq", F.lit(False).alias("answered"))
-    return pull.responses().drop("pull").join(flags, "payload_seq", "left").fillna(True, "answered")
+    gaps = unanswered.select("payload_seq", F.lit(True).alias("unanswered"))
+    return (
+        pull.responses()
+        .join(gaps, "payload_seq", "left")
+        .withColumn("ids", F.array_join("ids", ","))
+        .selectExpr(
+            *REQUESTS.columns,
+            "attempts",
+            "IF(unanswered, NULL, response_id) AS response_id",
+            "IF(unanswered, NULL, body) AS body",
+        )
+    )
+
+
+def _asked(name: str, first_pages: str) -> str:
+    """A table ``name``: the requests for ``first_pages`` and their further pages, with answers."""
+    return f"""
+{name} AS (
+    SELECT request, page, response_id, body FROM (
+        SELECT request, unnest(range(1, greatest(pages, 1) + 1))::INT AS page
+        FROM (SELECT DISTINCT [server_id::VARCHAR, endpoint, request_key, period, ids] AS request,
+                     1 AS page
+              FROM ({first_pages}) AS first_pages(server_id, endpoint, request_key, period, ids))
+        LEFT JOIN answers USING (request, page)
+    ) LEFT JOIN answers USING (request, page)
+)"""
+
+
+def _listed(table: str, endpoint: str, array: str) -> str:
+    return f"""(
+    SELECT DISTINCT * FROM (
+        SELECT request[1] AS server_id, unnest(body ->> '$.{array}[*].id') AS id
+        FROM {table} WHERE request[2] = '{endpoint}'
+    ) WHERE id IS NOT NULL)"""
+
+
+_LISTS = """
+SELECT server_id, unnest(['county', 'subcounty', 'facility', 'datasets', 'central', 'standalone',
+                          'central_grp']), NULL, NULL, NULL
+FROM source_responses"""
+_GROUPS = _listed("lists", "central_grp", "organisationUnitGroups")
+_DETAILS = f"""
+SELECT server_id, 'satellite', id, NULL, NULL FROM {_GROUPS}
+UNION ALL SELECT server_id, 'metadata', id, NULL, NULL FROM {_listed("lists", "datasets", "dataSets")}"""
+_ELEMENTS_AND_VALUES = f"""
+SELECT server_id, 'element', id, NULL, NULL FROM {_listed("details", "metadata", "dataElements")}
+UNION ALL
+SELECT server_id, 'datavalues', kind || family, period, string_agg(id, ',' ORDER BY id)
+FROM (SELECT *, (row_number() OVER (PARTITION BY server_id, kind ORDER BY id) - 1) // 100 AS chunk
+      FROM (SELECT *, 'F-' AS kind FROM {_listed("lists", "facility", "organisationUnits")}
+            UNION ALL SELECT *, 'D-' FROM {_GROUPS})),
+     unnest(['CDRR', 'MAPS']) AS families(family),
+     unnest(['202404', '202405', '202406']) AS periods(period)
+GROUP BY server_id, kind, family, period, chunk"""
+
+FETCH_LIVE_API_SQL = f"""
+WITH recorded AS (
+    SELECT *, [server_id::VARCHAR, endpoint, request_key, period, ids] AS request
+    FROM source_responses
+),
+answers AS (
+    SELECT request, page, response_id, body, (body ->> '$.pager.pageCount')::INT AS pages
+    FROM (SELECT * FROM recorded
+          WHERE status = 200 AND json_valid(body) AND regexp_matches(body, '^\\s*\\{{')
+          QUALIFY response_id = min(response_id) OVER (PARTITION BY request, page))
+),
+{_asked("lists", _LISTS)}, {_asked("details", _DETAILS)}, {_asked("rest", _ELEMENTS_AND_VALUES)}
+SELECT request[1]::BIGINT AS server_id, request[2] AS endpoint, request[3] AS request_key,
+       request[4] AS period, request[5] AS ids, page,
+       (SELECT count(*) FROM recorded
+        WHERE recorded.request = asked.request AND recorded.page = asked.page
+          AND recorded.response_id <= coalesce(asked.response_id, recorded.response_id)) AS attempts,
+       response_id, body
+FROM (FROM lists UNION ALL FROM details UNION ALL FROM rest) AS asked
+"""
 
 
 def pull_and_reload(
@@ -115,8 +188,7 @@ def reassign_reports_after_sync(spark: SparkSession, data_dir: str) -> DataFrame
     tables = Tables(spark, data_dir)
     store = tables.copied("facility")
     load_reports(store, tables["data_values"], tables.lookups())
-    inputs = tables.each("api_payloads", "data_values", "category_map", "element_map")
-    reassign.sync_and_reassign(store, *inputs)
+    reassign.sync_and_reassign(store, tables["api_payloads"])
 
     codes = store.read(schemas.FACILITY).selectExpr("id AS facility_id", "mflcode")
     altered = store.read(reassign.ALTERED_REPORTS)

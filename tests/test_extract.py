@@ -9,13 +9,15 @@ from datetime import date
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tallyhouse.datasets import DATASETS
 from tallyhouse.plans import extract
 from tallyhouse.queries import upkeep
 from tallyhouse.schemas import UNREADABLE_RESPONSES
 from tallyhouse.sources import api
-from tallyhouse.sources.servers import LiveServers
+from tallyhouse.sources.servers import LiveServers, as_requests
 from tests.building import rows_of, site_list
 from tests.comparison import fetch
 
@@ -77,7 +79,7 @@ def test_tasks_fetch_through_the_url_source(spark, tmp_path):
     (tmp_path / "found.json").write_text("{}")
     requests = spark.createDataFrame([("found.json",), ("missing.json",)], "path string")
     fetched = api.fetch(requests, replace(LIVE, base_url=tmp_path.as_uri()), connections=2)
-    assert rows_of(fetched) == [("found.json", "{}"), ("missing.json", None)]
+    assert rows_of(fetched) == [("found.json", "{}", 200, 1), ("missing.json", None, None, 3)]
 
 
 def test_a_restarted_extract_fetches_what_failed_and_lands_nothing_twice(spark, store, source):
@@ -176,9 +178,8 @@ def test_a_pull_of_recorded_servers_makes_the_requests_of_a_client_walking_them(
         for group in groups:
             listed(server, "satellite", group["id"])
         for dataset in listed(server, "datasets", array="dataSets"):
-            if dataset.get("name") in DATASETS:
-                for element in listed(server, "metadata", dataset["id"], "dataElements"):
-                    get(server, "element", element["id"])
+            for element in listed(server, "metadata", dataset["id"], "dataElements"):
+                get(server, "element", element["id"])
         for name in DATASETS:
             ids = sorted(
                 {each["id"] for each in (groups if name[0] == "D" else listed(server, "facility"))}
@@ -188,8 +189,15 @@ def test_a_pull_of_recorded_servers_makes_the_requests_of_a_client_walking_them(
                     get(server, "datavalues", name, period, ",".join(ids[start : start + 100]))
 
     landed = rows_of(upkeep.fetch_live_api(spark, data_dir))
-    assert [row[0] for row in landed] == list(range(len(asked)))
-    assert asked == {
-        (*request, ids and ",".join(ids), page): body if answered else None
-        for _, *request, ids, page, body, answered in landed
-    }
+    assert len(landed) == len(asked) and asked == {row[:6]: row[-1] for row in landed}
+
+
+def test_a_page_count_that_the_pager_itself_contradicts_is_not_followed(spark):
+    def pages(**pager: int) -> int:
+        request = as_requests(spark.sql("SELECT 1L AS server_id"), "central")
+        return extract.further_pages(request.withColumn("body", F.lit(json.dumps({"pager": pager})))).count()
+
+    assert pages(pageCount=3, total=1, pageSize=50) == 2
+    assert pages(pageCount=20_000, total=999_999, pageSize=50) == 19_999
+    with pytest.raises(SparkRuntimeException, match="contradicts itself"):
+        pages(pageCount=2**31 - 1, total=120, pageSize=50)
