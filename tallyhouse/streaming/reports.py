@@ -2,8 +2,8 @@
 
 Each appends a batch to a log of the values so far, and rebuilds what the batch touches from that
 log with the batch load's own operators. So a bad correction withdraws an earlier value, and the
-result is the batch load's whatever the order of arrival. A batch scans the log of its months, but
-shuffles and writes only the reports that it touches.
+result is the batch load's whatever the order of arrival. A batch reads, shuffles and writes little
+beyond the reports that it touches.
 """
 
 from collections.abc import Callable, Collection
@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import schemas
 from tallyhouse.datasets import CENTRAL_PATIENTS, FACILITY_STOCK
-from tallyhouse.functions.periods import period_bounds
 from tallyhouse.operators.cells import filter_reported_values
 from tallyhouse.operators.forms import form_rows, usable_rows
 from tallyhouse.operators.keys import fingerprints, keep_last, replace_by_key
@@ -22,24 +21,25 @@ from tallyhouse.operators.reports import Reports, build_reports, report_logs
 from tallyhouse.operators.rollups import rollup_patients
 from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
 from tallyhouse.operators.scope import select_values
+from tallyhouse.plans.provenance import stored_items
 from tallyhouse.plans.report_load import replace_reports
-from tallyhouse.schemas import TOTAL, Table, text_columns
+from tallyhouse.programme import STANDARD, STOCK
+from tallyhouse.schemas import TOTAL, Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Change, Partition, Snapshot, Store
 from tallyhouse.streaming.merging import revise, revised, without_markers
 from tallyhouse.streaming.runner import write_batches
+from tallyhouse.streaming.value_log import logged_values, record, value_log
 from tallyhouse.workspace import materialize
 
 # Fixed lookups, or a function that prepares them from the store as each batch finds it.
 LookupSource = Lookups | Callable[[Snapshot], Lookups]
 
-_VALUE_KEY = ("org_unit", "element", "period", "combo", "dataset")
-_LOG = {"seq": "bigint", **text_columns(*_VALUE_KEY, "value"), "period_begin": "date"}
 _PARENT_MONTH = ["facility_id", "period_begin"]
 _SUMMED_BY = "sites of the central patient totals"
 
-FACILITY_STOCK_LOG = Table("facility_stock_log", _LOG, ("period_begin",))
-CENTRAL_PATIENT_LOG = Table("central_patient_log", _LOG, ("period_begin",))
+FACILITY_STOCK_LOG = value_log("facility_stock_log")
+CENTRAL_PATIENT_LOG = value_log("central_patient_log")
 CENTRAL_PATIENT_TOTALS = revised(
     "central_patient_totals",
     {
@@ -71,18 +71,10 @@ def following_syncs(category_map: DataFrame, element_map: DataFrame) -> LookupSo
 
 
 def _resolve(lookups: LookupSource, snapshot: Snapshot) -> Lookups:
-    return lookups(snapshot) if callable(lookups) else lookups
-
-
-def _record(change: Change, log: Table, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add a batch of values to a log. Returns the log of its months, and its submissions."""
-    change.compact(log, lambda rows: keep_last(rows, _VALUE_KEY, ["seq"]))
-    dated = period_bounds(batch)
-    submissions = dated.select(*SUBMISSION_KEY, "period_begin").distinct()
-    months, touched = run_together(
-        change.spark, [partial(change.append, log, dated), partial(materialize, submissions)]
-    )
-    return change.read(log, months), touched
+    current = lookups(snapshot) if callable(lookups) else lookups
+    if current.programme != STANDARD:
+        raise ValueError("streams keep only the standard forms; load other measures in batches")
+    return current
 
 
 def keep_stock_reports(
@@ -96,7 +88,8 @@ def keep_stock_reports(
 
     def apply(change: Change, batch: DataFrame) -> None:
         file_revisions(change, change.fragmented(UNFILED[schemas.REJECTED_CELLS]))
-        log, touched = _record(change, FACILITY_STOCK_LOG, batch)
+        touched = record(change, FACILITY_STOCK_LOG, batch)
+        log = logged_values(change, FACILITY_STOCK_LOG, touched)
         so_far = log.join(touched, list(SUBMISSION_KEY), "left_semi")
         reports = build_reports(so_far, _resolve(lookups, change), [FACILITY_STOCK])
         keys = reports.headers.select(*REPORT_KEY)
@@ -118,11 +111,10 @@ def with_revisions(store: Store, table: Table) -> DataFrame:
     """The stored headers, stock items or rejects, with the stream's unfiled revisions applied."""
     snapshot = Snapshot(store)
     revisions = snapshot.read(UNFILED[table])
-    return replace_by_key(
-        snapshot.read(table), without_markers(
-            revisions
-        ), _REPLACED_BY[table], revisions.where("marker")
-    )
+    rows, keys = without_markers(revisions), revisions.where("marker")
+    is_items = table is schemas.STORED_STOCK_ITEMS
+    stored = stored_items(snapshot, STOCK) if is_items else snapshot.read(table)
+    return replace_by_key(stored, rows, _REPLACED_BY[table], keys)
 
 
 def file_revisions(change: Change, months: Collection[Partition] | None = None) -> None:
@@ -154,7 +146,7 @@ def keep_central_patients(
 
     def apply(change: Change, batch: DataFrame) -> None:
         change.compact(CENTRAL_PATIENT_TOTALS)
-        log, touched = _record(change, CENTRAL_PATIENT_LOG, batch)
+        touched = record(change, CENTRAL_PATIENT_LOG, batch)
         current = _resolve(lookups, change)
         parents = current.sites.selectExpr("org_unit", "parent_id AS facility_id")
         keys = touched.join(parents, "org_unit").select(_PARENT_MONTH)
@@ -168,6 +160,7 @@ def keep_central_patients(
 
         keys = materialize(keys.dropna().distinct())
         units = materialize(keys.join(parents, "facility_id"))
+        log = logged_values(change, CENTRAL_PATIENT_LOG, units)
         cells = log.join(units, ["org_unit", "period_begin"], "left_semi")
         rows = form_rows(cells, current, [CENTRAL_PATIENTS])
         sums = rollup_patients(usable_rows(rows)).withColumnRenamed("target_id", "regimen_id")

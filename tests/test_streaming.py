@@ -15,7 +15,7 @@ from tallyhouse.queries import streams
 from tallyhouse.queries.facilities import SYNC_STANDALONE_SITES_SQL
 from tallyhouse.queries.inputs import Tables
 from tallyhouse.sources.store import Change, Snapshot
-from tallyhouse.streaming import activity, alerts, ingest, reports
+from tallyhouse.streaming import activity, alerts, ingest, reports, value_log
 from tallyhouse.streaming.runner import read_landing, write_batches
 from tests.awkward_tables import awkward_rows
 from tests.building import (
@@ -290,3 +290,17 @@ def test_the_streamed_sync_equals_the_batch_sync_apart_from_new_ids(spark, data_
     assert streamed.select("id").distinct().count() == streamed.count()
     without_ids = f"SELECT * EXCLUDE (id) FROM ({SYNC_STANDALONE_SITES_SQL})"
     assert_matches_sql(streamed.drop("id"), without_ids, data_dir)
+
+
+def test_one_late_cell_reads_a_small_part_of_its_month(spark, store):
+    log, month = reports.FACILITY_STOCK_LOG, 600_000
+    cell = "id AS seq", "concat('u', id % 6000) AS org_unit", "'202002' AS period", "'1' AS value"
+    rest = "'F-CDRR' AS dataset", "'drug' AS element", "'count' AS combo"
+    store.apply(value_log.record, log, spark.range(0, month, 1, 1).selectExpr(*cell, *rest))
+    with store.change() as change:
+        touched = value_log.record(change, log, spark.range(month, month + 1).selectExpr(*cell, *rest))
+        found = value_log.logged_values(change, log, touched)
+        assert found.toArrow()["org_unit"].to_pylist().count("u0") == 101
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        assert leaves.size() == 1
+        assert leaves.head().metrics().apply("numOutputRows").value() < month / 10
