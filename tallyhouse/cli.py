@@ -13,28 +13,44 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.datasets import CENTRAL, CENTRAL_STOCK, DATASETS, STANDALONE
-from tallyhouse.functions.periods import WINDOWS
+from tallyhouse.datasets import (
+    CENTRAL,
+    CENTRAL_STOCK,
+    DATASETS,
+    FACILITY_STOCK,
+    STANDALONE,
+    is_central,
+)
+from tallyhouse.functions.periods import WINDOWS, relative_periods
+from tallyhouse.operators.accounts import LOAD_ACCOUNT, LoadMismatch
 from tallyhouse.operators.routing import Lookups
 from tallyhouse.plans import (
     dashboard_refresh,
+    dashboard_upkeep,
     extract,
     facility_sync,
+    isolation,
     month_end,
     pull_reload,
     reassign,
+    recoding,
+    reconcile,
     repair,
     report_load,
 )
 from tallyhouse.plans.importing import IMPORTABLE, import_tables
+from tallyhouse.plans.provenance import adopt_programme, stored_items, stored_programme
 from tallyhouse.plans.publish import publish_to_database
 from tallyhouse.plans.quarantine import Sieve
+from tallyhouse.programme import PATIENTS, Programme
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.queries.inputs import Tables
 from tallyhouse.session import build_session
-from tallyhouse.sources import api, payloads
+from tallyhouse.sources import api, large_payloads, payloads
+from tallyhouse.sources.bucketed import BUCKET_ROWS, write_bucketed
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.servers import LiveServers
 from tallyhouse.sources.store import Snapshot, Store
@@ -48,6 +64,7 @@ DATABASE_PASSWORD = "TALLYHOUSE_DATABASE_PASSWORD"
 _SYNCS = {
     CENTRAL: facility_sync.sync_central_sites,
     STANDALONE: facility_sync.sync_standalone_sites,
+    "all": recoding.sync_and_merge_recoded,
 }
 # Each stream job with the table that lands for it, and the lookup that it takes.
 _STREAMS = {
@@ -64,17 +81,20 @@ _STREAMS = {
 _PLAIN_TABLES = (
     schemas.FACILITY,
     schemas.STORED_LOGS,
-    schemas.STORED_PATIENT_ITEMS,
     schemas.UNREADABLE_RESPONSES,
     schemas.STORED_DASHBOARDS,
     schemas.NATIONAL_STOCK,
     schemas.STORED_PROCUREMENT,
     schemas.PROCUREMENT_ITEMS,
+    LOAD_ACCOUNT,
     extract.RESPONSES,
     extract.LANDED_VALUES,
+    isolation.VALUE_REQUESTS,
+    recoding.FORMER_CODES,
     pull_reload.PULLED_RESPONSES,
     pull_reload.UNANSWERED_REQUESTS,
     reassign.ALTERED_REPORTS,
+    reassign.HELD_SUBMISSIONS,
     *repair.SET_ASIDE.values(),
     ingest.INGESTED_CELLS,
     ingest.LATEST_CELLS,
@@ -86,6 +106,7 @@ _PLAIN_TABLES = (
 _EXPORTS: dict[str, Callable[[Store], DataFrame]] = {
     **{table.name: partial(reports.with_revisions, table=table) for table in reports.UNFILED},
     **{table.name: partial(Store.read, table=table) for table in _PLAIN_TABLES},
+    schemas.STORED_PATIENT_ITEMS.name: lambda store: stored_items(Snapshot(store), PATIENTS),
     reports.CENTRAL_PATIENT_TOTALS.name: reports.central_patient_totals,
 }
 
@@ -114,11 +135,19 @@ class Run:
     def category_map(self) -> DataFrame:
         return self.tables()["category_map"]
 
+    def programme(self) -> Programme:
+        return stored_programme(Snapshot(self.store()))
+
+    def datasets(self) -> list[str]:
+        """Those that the command names, or else all that the store knows."""
+        return self.options.datasets or self.programme().datasets()
+
     def lookups(self) -> Lookups:
         facility = self.store().read(schemas.FACILITY)
         if facility.isEmpty():
             raise SystemExit("the store has no facilities yet; run init or sync first")
-        return Lookups.prepare(self.category_map(), facility, self.tables()["element_map"])
+        categories, elements = self.tables().each("category_map", "element_map")
+        return Lookups.prepare(categories, facility, elements, self.programme())
 
     def live_lookups(self) -> reports.LookupSource:
         return reports.following_syncs(*self.tables().each("category_map", "element_map"))
@@ -143,6 +172,17 @@ class Run:
             raise SystemExit(f"the store holds no pull named {self.options.pull!r}")
         return landed
 
+    def values(self) -> DataFrame:
+        """The values of a pull, those that the store has extracted, or the input table's."""
+        if self.options.extracted:
+            return self.store().read(extract.LANDED_VALUES).dropna(subset=["org_unit", "element"])
+        if self.options.pull is None:
+            return self.tables()["data_values"]
+        sieve = Sieve()
+        values = payloads.loadable_values(self.responses(), sieve.scan)
+        self.store().apply(sieve.quarantine)
+        return values
+
     def deliver(self, rows: DataFrame) -> None:
         """Write all rows as Parquet, or print them as CSV one partition at a time."""
         if self.options.output is not None:
@@ -164,6 +204,21 @@ class Run:
             repair.repair_reports(store, {name: tables[name] for name in repaired})
         import_tables(store, {name: tables[name] for name in IMPORTABLE if name not in repaired})
 
+    def configure(self) -> None:
+        """Add measures and datasets to those that the store's loads take, and print them all."""
+        options = self.options
+        settings = json.loads(Path(options.settings).read_text()) if options.settings else {}
+        programme = self.programme().extended_by(Programme.from_settings(settings))
+        if options.data:
+            programme = programme.with_categories(self.category_map())
+        print(json.dumps(self.store().apply(adopt_programme, programme).settings(), indent=2))
+
+    def bucket(self) -> None:
+        """Copy the input tables into a folder in which queries join them without a shuffle."""
+        tables = {table: self.tables()[table.name] for table in schemas.INPUT_TABLES}
+        written = write_bucketed(self.spark, tables, self.options.target, self.options.bucket_rows)
+        print("bucketed:", ", ".join(name for name, buckets in written.items() if buckets))
+
     def pull(self) -> None:
         """Fetch lists, metadata and reported values from the source system."""
         options = self.options
@@ -174,6 +229,21 @@ class Run:
         if count := failed.count():
             raise SystemExit(f"{count} requests got no usable answer; run the same pull again")
 
+    def extract(self) -> None:
+        """Land one dataset's values for the stored facilities, singling out any that are refused."""
+        options, store = self.options, self.store()
+        if is_central(options.dataset):
+            raise SystemExit("central datasets are asked for by supply group; use pull or reload")
+        pull = extract.Pull(store, self.servers([options.dataset]), options.pull or str(options.as_of))
+        on_every_server = F.explode(F.lit(list(pull.servers.sources)).cast("array<bigint>"))
+        units = store.read(schemas.FACILITY).select(
+            on_every_server.alias("server_id"), F.col("org_unit").alias("source_id")
+        )
+        what = options.dataset, options.window, options.as_of
+        self.deliver(unlanded := isolation.isolate_refused_ids(pull, units, *what))
+        if not unlanded.where(F.col("outcome") == isolation.FAILED).isEmpty():
+            raise SystemExit("some requests got no usable answer; run the same extract again")
+
     def reload(self) -> None:
         """Fetch one dataset month by month from every server, and reload each complete month."""
         options = self.options
@@ -186,16 +256,26 @@ class Run:
 
     def catalog(self) -> None:
         """List the source's counties, subcounties, facilities, datasets or supply groups."""
-        self.deliver(payloads.list_catalogs(self.responses(), self.options.catalogs))
+        self.deliver(payloads.list_catalogs(self.responses(), self.options.catalogs, Sieve().scan))
+
+    def unpack(self) -> None:
+        """List the entries of saved responses of any size, each parsed by many tasks."""
+        what = self.options.files, self.options.array, self.options.fields
+        entries, files = large_payloads.scan_files(self.spark, *what)
+        self.deliver(entries)
+        if broken := files.where("NOT readable").first():
+            raise SystemExit(f"some files, such as {broken.response}, are unreadable and gave nothing")
 
     def sync(self) -> None:
-        """Merge the source's central or standalone sites into the facility table."""
+        """Merge central or standalone sites into the facility table; "all" also follows new codes."""
         _SYNCS[self.options.sites](self.store(), self.responses())
 
     def reassign(self) -> None:
-        """Run both syncs, and correct the reports that were loaded from the landed values."""
-        inputs = self.tables().each("data_values", "category_map", "element_map")
-        reassign.sync_and_reassign(self.filed_store(), self.responses(), *inputs)
+        """Run both syncs, and correct the loaded reports from the cells that they were made of."""
+        store = self.filed_store()
+        reassign.sync_and_reassign(store, self.responses())
+        if held := store.read(reassign.HELD_SUBMISSIONS).count():
+            print(f"{held} submissions stay where they were; export held_submissions lists them")
 
     def load(self) -> None:
         """Load one dataset's recent months from raw responses."""
@@ -204,16 +284,25 @@ class Run:
 
     def backfill(self) -> None:
         """Reload past months from landed values or a pull, skipping those that are up to date."""
-        what = self.options.datasets, self.options.window, self.options.as_of
-        if self.options.pull is None:
-            values = self.tables()["data_values"]
-        else:
-            sieve = Sieve()
-            values = payloads.loadable_values(self.responses(), sieve.scan)
-            self.store().apply(sieve.quarantine)
-        months = report_load.resume_backfill(self.filed_store(), values, self.lookups(), *what)
+        what = self.datasets(), self.options.window, self.options.as_of
+        inputs = self.values(), self.lookups()
+        months = report_load.resume_backfill(self.filed_store(), *inputs, *what)
         print("reloaded:", ", ".join(map(str, months)) or "nothing; all months were finished")
 
+    def reconcile(self) -> None:
+        """Load past months only if every landed record is accounted for, and keep the account."""
+        periods = relative_periods(self.options.window, self.options.as_of)
+        inputs = self.values(), self.lookups(), self.datasets(), periods
+        reconcile.reconcile_load(self.filed_store(), *inputs)
+
+    def dashboards(self) -> None:
+        """Carry all loads since the last run through to the dashboards; the first run builds them."""
+        store = self.filed_store()
+        if not dashboard_upkeep.follows_reports(Snapshot(store)):
+            dashboard_upkeep.follow_reports(store)
+        months = dashboard_upkeep.update_dashboards(store)
+        print("updated:", ", ".join(map(str, months)) or "nothing; all months are current")
+
     def refresh(self) -> None:
         """Refresh one month of the dashboards and the procurement tables."""
         dashboard_refresh.refresh_dashboards(self.filed_store(), self.options.month)
@@ -230,7 +319,7 @@ class Run:
         options, responses = self.options, self.responses()
         login = options.user and {"user": options.user, "password": _secret(DATABASE_PASSWORD)}
         database = Database(self.spark, options.jdbc, login)
-        what = options.datasets, options.window, options.as_of
+        what = options.datasets or DATASETS, options.window, options.as_of
         publish_to_database(database, self.store(), responses, None, *what)
 
     def stream(self) -> None:
@@ -256,6 +345,11 @@ def _secret(variable: str) -> str:
     return os.environ[variable]
 
 
+def _dataset(name: str) -> str:
+    is_central(name)
+    return name
+
+
 def _month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 
@@ -269,8 +363,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--pull": {"help": "the name of a pull in the store, to read instead of the input tables"},
         "--source": {"required": True, "help": "a JSON file with url, user, ids and any paths"},
         "--connections": {"type": int, "default": api.DEFAULT_CONNECTIONS},
-        "--dataset": {"choices": DATASETS, "default": CENTRAL_STOCK},
-        "--datasets": {"nargs": "+", "choices": DATASETS, "default": DATASETS},
+        "--dataset": {"type": _dataset, "default": CENTRAL_STOCK, "help": ", ".join(DATASETS)},
+        "--datasets": {"nargs": "+", "type": _dataset, "default": (), "help": "default: all"},
+        "--extracted": {"action": "store_true", "help": "read the values that extract has landed"},
         "--window": {"choices": list(WINDOWS), "default": "LAST_MONTH"},
         "--as-of": {"type": date.fromisoformat, "default": date.today(), "metavar": "YYYY-MM-DD"},
         "--output": {"help": "a new folder for the result as Parquet; default: print it all"},
@@ -288,19 +383,34 @@ def build_parser() -> argparse.ArgumentParser:
     months = ("--window", "--as-of")
     init = command(Run.init, "--store", "--data")
     init.add_argument("--repair", action="store_true", help="set repeated and detached rows aside")
+    configure = command(Run.configure, "--store")
+    configure.add_argument("--settings", help="a JSON file with measures and families")
+    configure.add_argument("--data", help="input tables whose other categories become numbers")
+    bucket = command(Run.bucket, "--data")
+    bucket.add_argument("target", help="a new folder, to be passed as --data from then on")
+    bucket.add_argument("--bucket-rows", type=int, default=BUCKET_ROWS)
     pull = command(Run.pull, "--store", "--source", "--connections", "--datasets", *months)
-    pull.set_defaults(datasets=())
     pull.add_argument("--pull", help="the pull's name; default: the as-of date")
     pull.add_argument("--contents", nargs="+", choices=extract.CONTENTS, default=extract.CONTENTS)
-    command(Run.reload, "--store", "--data", "--source", "--connections", "--dataset", *months)
+    from_source = ("--store", "--source", "--connections", "--dataset", *months)
+    extraction = command(Run.extract, *from_source, "--output", "--preview")
+    extraction.set_defaults(dataset=FACILITY_STOCK)
+    extraction.add_argument("--pull", help="the extract's name; default: the as-of date")
+    command(Run.reload, *from_source, "--data")
     catalog = command(Run.catalog, "--data", "--pull", "--output", "--preview")
     catalog.add_argument("--store", help="the folder of the store that holds the pull")
     catalog.add_argument("catalogs", nargs="+", choices=list(payloads.CATALOGS))
+    unpack = command(Run.unpack, "--output", "--preview")
+    unpack.add_argument("files", help="JSON files, such as 'saved/*.json'")
+    unpack.add_argument("--array", default=payloads.UNITS_ARRAY, help="the member with the entries")
+    unpack.add_argument("--fields", nargs="+", default=["id", "name"])
     command(Run.sync, *from_responses).add_argument("sites", choices=list(_SYNCS))
     command(Run.reassign, *from_responses)
     command(Run.load, *from_responses, "--dataset", *months)
-    backfill = command(Run.backfill, *from_responses, "--datasets", *months)
+    backfill = command(Run.backfill, *from_responses, "--extracted", "--datasets", *months)
     backfill.set_defaults(window="LAST_12_MONTHS")
+    command(Run.reconcile, *from_responses, "--extracted", "--datasets", *months)
+    command(Run.dashboards, "--store")
     command(Run.refresh, "--store").add_argument("month", type=_month, help="YYYY-MM")
     command(Run.close, *from_responses, "--as-of")
     publish = command(Run.publish, *from_responses, "--datasets", *months)
@@ -322,4 +432,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    options.action(Run(spark, options))
+    try:
+        options.action(Run(spark, options))
+    except LoadMismatch as mismatch:
+        raise SystemExit(str(mismatch)) from None
