@@ -1,5 +1,6 @@
 """Running array code over a column, in chunks small enough for a worker's memory."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -16,6 +17,11 @@ from tallyhouse.llm.columns import columns_except
 # At this size a chunk's working arrays stay in the processor's cache.
 CHUNK_SIZE = 1 << 18
 CHUNK_ROWS = 1 << 12
+# A text of more bytes than this is worked through in windows, whose partial results are merged.
+WINDOW_BYTES = 1 << 20
+
+_WORD_EDGE = re.compile(rb"(?<=[\t-\r ])|\Z")
+_CHARACTER_EDGE = re.compile(rb"(?=[^\x80-\xbf])|\Z")
 
 
 def chunks(values: pa.Array, size: int = CHUNK_SIZE, rows: int = CHUNK_ROWS) -> Iterator[slice]:
@@ -33,6 +39,30 @@ def chunks(values: pa.Array, size: int = CHUNK_SIZE, rows: int = CHUNK_ROWS) ->
         start = stop
 
 
+def is_long(texts: pa.Array) -> bool:
+    """Whether a chunk is one text that needs ``windows``."""
+    return len(texts) == 1 and (pc.binary_length(texts)[0].as_py() or 0) > WINDOW_BYTES
+
+
+def windows(texts: pa.Array, whole_words: bool = False) -> Iterator[bytes]:
+    """All of a chunk's only text, in parts that end after ASCII white space.
+
+    A word that fills a whole window is cut between two characters, unless ``whole_words``.
+    """
+    data, start = memoryview(texts[0].as_buffer()), 0
+    while start < len(data):
+        aim = min(start + WINDOW_BYTES, len(data))
+        stop = _WORD_EDGE.search(data, aim, len(data) if whole_words else aim + WINDOW_BYTES).start()
+        if not whole_words:
+            stop = _CHARACTER_EDGE.search(data, stop, stop + 3).start()
+        yield bytes(data[start:stop])
+        start = stop
+
+
+def one_text(text: bytes) -> pa.Array:
+    return pa.array([text], pa.large_binary())
+
+
 def add_columns(
     rows: DataFrame,
     source: Column,

@@ -5,7 +5,7 @@ regularization", 2018). A double-array trie finds the pieces that begin at each
 algorithm picks among them, for all distinct words of a chunk at once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -118,6 +118,30 @@ class DoubleArrayTrie:
         return np.hstack(found)
 
 
+class Breaks:
+    """Where no piece can span: before a character whose first byte follows the last in no piece."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._between = np.tile(_begins_character(np.arange(256)), (256, 1))
+        for piece in pieces:
+            self._between[list(piece[:-1]), list(piece[1:])] = False
+
+    def windows(self, data: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[np.ndarray]:
+        """The edges of the words that end in each window of the texts between ``bounds``."""
+        last_cut = 0
+        for low in range(0, len(data), size):
+            high = min(low + size, len(data))
+            window = data[low : high + 1]
+            ends = np.ones(high - low, bool)
+            pairs = (window[:-1].astype(np.uint16) << 8) | window[1:]
+            ends[: len(pairs)] = self._between.take(pairs)
+            ends[bounds[(bounds > low) & (bounds <= high)] - low - 1] = True
+            if ends.any():
+                cuts = np.append(last_cut, np.flatnonzero(ends) + low + 1)
+                last_cut = cuts[-1]
+                yield cuts
+
+
 class Tokenizer:
     """Encodes and decodes chunks of texts.
 
@@ -141,32 +165,24 @@ class Tokenizer:
         scores = dict(vocabulary.pieces.values())
         fallback = min(scores.values(), default=0.0) - _FALLBACK_PENALTY
         self._scores = np.array([scores.get(i, fallback) for i in range(self._unknown + 1)])
-
-        # Every encoding breaks before a character whose first byte follows this byte in no piece.
-        self._breaks = np.tile(_begins_character(np.arange(256)), (256, 1))
-        for piece in ids:
-            self._breaks[list(piece[:-1]), list(piece[1:])] = False
+        self._breaks = Breaks(ids)
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Each text's ids, their log score, and the number of ids that are bytes."""
         data, bounds = bytes_of(texts)
         filled = np.diff(bounds) > 0
         data, bounds = np.insert(data, bounds[:-1][filled], SPACE), bounds + offsets_of(filled)
-        breaks = np.ones(len(data) + 1, bool)
-        breaks[1:-1] = self._breaks.take((data[:-1].astype(np.intp) << 8) | data[1:])
-        breaks[bounds] = True
-        cuts = np.flatnonzero(breaks)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, offsets, scores, fallbacks = self._viterbi(*bytes_of(words.dictionary))
-
-        used, firsts = words.indices.to_numpy(), np.searchsorted(cuts, bounds)
-        lengths, owners = np.diff(offsets)[used], owners_of(firsts)
-        ids = ids.take(ranges(offsets[used], lengths))
-        return (
-            list_array(ids, offsets_of(lengths)[firsts], texts.is_null()),
-            np.bincount(owners, scores[used], len(texts)),
-            np.bincount(owners, fallbacks[used], len(texts)).astype(np.int64),
-        )
+        ids, totals = [np.zeros(0, np.int32)], np.zeros((3, len(texts)))
+        for cuts in self._breaks.windows(data, bounds, 2 * _CHUNK_BYTES):
+            words = binary_array(data, cuts).dictionary_encode()
+            best, offsets, scores, fallbacks = self._viterbi(*bytes_of(words.dictionary))
+            used, owners = words.indices.to_numpy(), owners_of(np.searchsorted(cuts[:-1], bounds))
+            lengths = np.diff(offsets)
+            ids.append(best.take(ranges(offsets[used], lengths[used])))
+            totals += [np.bincount(owners, x[used], len(texts)) for x in (lengths, scores, fallbacks)]
+        lengths, _, fallbacks = totals.astype(np.int64)
+        lists = list_array(np.concatenate(ids), offsets_of(lengths), texts.is_null())
+        return lists, totals[1], fallbacks
 
     def _viterbi(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """The best ids of words that lie end to end; per word their offset, score and bytes."""
@@ -215,26 +231,45 @@ class Tokenizer:
 
     def decode(self, lists: pa.Array) -> list[list[str | None]]:
         """One column: the text of each list of ids."""
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown)
-        data, offsets = bytes_of(self._texts.take(ids))
-        joined = binary_array(data, offsets[offsets_of(lists.value_lengths().fill_null(0))])
-        texts = [raw.removeprefix(b" ").decode(errors="replace") for raw in joined.to_pylist()]
+        texts = [raw.decode(errors="replace") for raw in self.spell(lists)]
         nulls = lists.is_null().to_pylist()
         return [[None if null else text for text, null in zip(texts, nulls, strict=True)]]
 
+    def spell(self, lists: pa.Array) -> list[bytes]:
+        """The bytes that each list of ids stands for."""
+        ids, edges = lists.flatten(), offsets_of(lists.value_lengths().fill_null(0))
+        data, places = bytearray(), np.zeros(len(edges), np.int64)
+        for start in range(0, len(ids), _CHUNK_BYTES):
+            some = ids[start : start + _CHUNK_BYTES].fill_null(-1).to_numpy()
+            known = np.where((some >= 0) & (some < self._unknown), some, self._unknown)
+            more, offsets = bytes_of(self._texts.take(known))
+            data += more.data
+            places += offsets[(edges - start).clip(0, len(some))]
+        spans, view = zip(places[:-1], places[1:], strict=True), memoryview(data)
+        return [bytes(view[low + (view[low:high][:1] == b" ") : high]) for low, high in spans]
+
 
 def _begins_character(values: np.ndarray) -> np.ndarray:
     return (values & 0xC0) != 0x80
 
 
+def _is_text(raw: bytes) -> bool:
+    try:
+        binary_array(raw, offsets_of([len(raw)])).cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
     """Add the ``ids`` of each whole text, their ``log_score`` and ``n_byte_ids``.
 
     A space is put before the text, and nothing else is normalised. A character that no piece covers
     is spelled in byte ids. Of equally good encodings, that with the longest last piece wins. An
-    empty text has no ids and a null text has null, both with score 0. Every row is kept, repeated
-    or not, and columns with the three names are replaced.
+    empty text has no ids and a null text has null, both with score 0. A very long text is searched
+    in windows that end where no piece can span; only a run without such a place is searched whole.
+    Every row is kept, repeated or not, so an empty table stays empty. Columns with the three names
+    are replaced.
     """
     return add_columns(docs, utf8(text), tokenizer.encode, _ENCODED, _CHUNK_BYTES)
 
@@ -248,9 +283,8 @@ def encode_verified(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -
 
     def encode_and_decode(texts: pa.Array) -> tuple:
         encoded = tokenizer.encode(texts)
-        (decoded,) = tokenizer.decode(encoded[0])
-        pairs = zip(decoded, texts.to_pylist(), strict=True)
-        return *encoded, [(back or "").encode() == (raw or b"") for back, raw in pairs]
+        pairs = zip(tokenizer.spell(encoded[0]), texts.fill_null(b""), strict=True)
+        return *encoded, [text.as_buffer() == back and _is_text(back) for back, text in pairs]
 
     schema = f"{_ENCODED}, round_trip boolean"
     return add_columns(docs, utf8(text), encode_and_decode, schema, _CHUNK_BYTES)
@@ -261,6 +295,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame
 
     Markers become spaces, of which a leading one is dropped. Control ids give nothing, null and
     unknown ids give ``UNKNOWN_TEXT``, and byte ids that are not valid UTF-8 give U+FFFD. A null
-    list gives null. Every row is kept, and a column named ``decoded`` is replaced.
+    list gives null. A very long list is spelled in windows. Every row is kept, so an empty table
+    stays empty, and a column named ``decoded`` is replaced.
     """
     return add_columns(rows, F.col(ids), tokenizer.decode, "decoded string")

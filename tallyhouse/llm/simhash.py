@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.arrays import offsets_of, owners_of, ranges
-from tallyhouse.llm.batches import add_columns, chunks
+from tallyhouse.llm.batches import add_columns, chunks, is_long, one_text, windows
 from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.groups import Forest, label_groups
 from tallyhouse.llm.words import Tokens
@@ -37,7 +37,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, text: str = "text") ->
 
     Words lie between ASCII white space, with A to Z in lower case. A shingle is ``shingle_words``
     of them joined by spaces, or all of a shorter text, and its hash is XXH64 with seed 42. Repeated
-    shingles count each time. A text that is null or has no word gets zero.
+    shingles count each time. A text that is null or has no word gets zero, and so does a bit with a
+    tied vote. A very long text is read whole, in windows. Every row is kept, so an empty table stays
+    empty, and a column named ``fingerprint`` is replaced.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -46,7 +48,28 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, text: str = "text") ->
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    tokens = Tokens.of(texts)
+    if is_long(texts):
+        margins = sum(_margins(tokens, shingle_words) for tokens in _overlapping(texts, shingle_words))
+    else:
+        margins = _margins(Tokens.of(texts), shingle_words)
+    return [np.packbits(margins > 0, axis=1, bitorder="little").view("<i8").ravel()]
+
+
+def _overlapping(texts: pa.Array, shingle_words: int) -> Iterator[Tokens]:
+    """Parts of a long text that have each of its shingles once."""
+    lead, too_short = b"", True
+    for window in windows(texts, whole_words=True):
+        tokens = Tokens.of(one_text(lead + window))
+        lead = tokens.last(shingle_words - 1)
+        if tokens.offsets[-1] >= shingle_words:
+            too_short = False
+            yield tokens
+    if too_short:
+        yield Tokens.of(one_text(lead))
+
+
+def _margins(tokens: Tokens, shingle_words: int) -> np.ndarray:
+    """For each text and bit, how many more of its shingles' hashes have the bit than lack it."""
     words = np.diff(tokens.offsets)
     shingles = np.maximum(words - shingle_words + 1, words > 0)
     owners = owners_of(offsets_of(shingles))
@@ -59,11 +82,10 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     # Counting the values of each byte takes an eighth of the steps of counting each bit.
     bits_of_byte = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(float)
     votes = [
-        np.bincount(owners * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ bits_of_byte
+        np.bincount(owners * 256 + byte, minlength=len(words) * 256).reshape(-1, 256) @ bits_of_byte
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    majority = 2 * np.hstack(votes) > shingles[:, None]
-    return [np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()]
+    return 2 * np.hstack(votes) - shingles[:, None]
 
 
 def block_masks(max_distance: int, count: int) -> list[int]:
@@ -139,7 +161,8 @@ def near_duplicate_groups(
     Texts are linked if their fingerprints differ in at most ``max_distance`` bits; no such link is
     missed. Null and empty texts have fingerprint zero and are linked like any other. Repeated rows
     each get a row. A null key joins its group but never names it, so ``component_id`` is null only
-    in a group of null keys. Other columns are ignored, and an empty table gives no rows.
+    in a group of null keys. Very long texts are read whole, in windows. Other columns are ignored,
+    and an empty table gives no rows.
     """
     own = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     prints = materialize(fingerprints(own, shingle_words).drop("text"))

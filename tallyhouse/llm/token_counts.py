@@ -8,7 +8,6 @@ merged, each once per window of text, however often it occurs there.
 
 import sys
 from collections import Counter
-from collections.abc import Iterator
 from typing import Protocol
 
 import numpy as np
@@ -21,7 +20,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import binary_array, bytes_of, offsets_of
 from tallyhouse.llm.batches import add_columns
-from tallyhouse.llm.pieces import MARKER
+from tallyhouse.llm.pieces import MARKER, Breaks
 
 # Pre-tokens repeat, so a larger window has fewer to merge per byte.
 WINDOW_BYTES = 1 << 22
@@ -56,11 +55,7 @@ class PieceCounter:
         ids = [i for i in range(len(model)) if not any(test(i) for test in special)]
         strings = [piece.replace(MARKER, " ").encode() for piece in model.id_to_piece(ids)]
         self.whole_tokens = pa.array(strings, pa.large_binary()).filter(self._merge(strings) == 1)
-
-        begins_character = (np.arange(256) & 0xC0) != 0x80
-        self._breaks = np.tile(begins_character, (256, 1))
-        for string in strings:
-            self._breaks[list(string[:-1]), list(string[1:])] = False
+        self._breaks = Breaks(strings)
 
     def prepare(self, text: Column) -> Column:
         spaced = F.concat(F.lit(self._prefix), F.replace(text, F.lit(MARKER), F.lit(" ")))
@@ -69,7 +64,7 @@ class PieceCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         data, bounds = bytes_of(texts)
         totals = np.zeros((2, len(texts)), np.int64)
-        for cuts in self._windows(data, bounds):
+        for cuts in self._breaks.windows(data, bounds, self._window_bytes):
             pre_tokens = binary_array(data, cuts).dictionary_encode()
             whole = pc.is_in(pre_tokens.dictionary, self.whole_tokens).to_numpy(False)
             sizes = np.ones(len(whole), np.int64)
@@ -78,20 +73,6 @@ class PieceCounter:
             totals += [np.diff(offsets_of(each.take(used))[firsts]) for each in (sizes, whole)]
         return totals
 
-    def _windows(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """The edges of the pre-tokens that end in each window of the texts between ``bounds``."""
-        last_cut = 0
-        for low in range(0, len(data), self._window_bytes):
-            high = min(low + self._window_bytes, len(data))
-            window = data[low : high + 1]
-            ends = np.ones(high - low, bool)
-            pairs = (window[:-1].astype(np.uint16) << 8) | window[1:]
-            ends[: len(pairs)] = self._breaks.take(pairs)
-            ends[bounds[(bounds > low) & (bounds <= high)] - low - 1] = True
-            cuts = np.append(last_cut, np.flatnonzero(ends) + low + 1)
-            last_cut = cuts[-1]
-            yield cuts
-
     def _merge(self, pre_tokens: list[bytes]) -> np.ndarray:
         encoded = self._merger.encode(pre_tokens, num_threads=1) if pre_tokens else []
         return np.fromiter(map(len, encoded), np.int64, len(encoded))

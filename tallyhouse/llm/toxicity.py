@@ -8,6 +8,7 @@ example, so a link trusts its predecessors only as far as they deserve on new te
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import list_array, offsets_of, owners_of, run_starts, scramble
-from tallyhouse.llm.batches import add_columns, chunks
+from tallyhouse.llm.batches import add_columns, is_long, one_text, windows
 from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.fitting import minimise, sample_per_class, sigmoid
 from tallyhouse.llm.words import OTHER, SPACE, Characters, Words
@@ -37,6 +38,10 @@ _USUAL_FEATURES = 300
 
 # A text of more bytes than this is also judged passage by passage.
 _PASSAGE_BYTES = 2048
+_PASSAGES_AT_ONCE = 128
+
+# A cue's strength has saturated long before it is repeated this often.
+_MOST_REPEATS = 2**15 - 1
 
 # An earlier category's probability is scaled like a strong cue, so the ridge treats both alike.
 _CHAIN_SCALE = 10.0
@@ -55,6 +60,17 @@ class Bags:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Bags":
+        if not is_long(texts):
+            return cls._of_chunk(texts)
+        repeats = np.zeros(1 << _FEATURE_BITS, np.int32)
+        for window in windows(texts):
+            part = cls._of_chunk(one_text(window))
+            repeats[part.features] = (repeats[part.features] + part.repeats).clip(max=_MOST_REPEATS)
+        features = np.flatnonzero(repeats).astype(np.int32)
+        return cls(features, repeats[features].astype(np.int16), offsets_of([len(features)]))
+
+    @classmethod
+    def _of_chunk(cls, texts: pa.Array) -> "Bags":
         def keys(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
             buckets = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
             return (owners << _FEATURE_BITS) | buckets
@@ -72,8 +88,7 @@ class Bags:
         every = np.sort(np.concatenate(found))
         firsts = run_starts(every)
         distinct = every[firsts]
-        # A cue's strength has saturated long before its count leaves this range.
-        repeats = np.diff(firsts, append=len(every)).clip(max=2**15 - 1).astype(np.int16)
+        repeats = np.diff(firsts, append=len(every)).clip(max=_MOST_REPEATS).astype(np.int16)
         offsets = np.searchsorted(distinct, np.arange(len(texts) + 1) << _FEATURE_BITS)
         return cls((distinct & ((1 << _FEATURE_BITS) - 1)).astype(np.int32), repeats, offsets)
 
@@ -127,12 +142,10 @@ class Chain:
     def probabilities(self, texts: pa.Array) -> list[np.ndarray]:
         """For each category, its highest probability in each text or any of its passages."""
         highest = self._run(texts)
-        cut = [list(passages(text or b"")) for text in texts.to_pylist()]
-        if any(cut):
-            owners = owners_of(offsets_of([len(parts) for parts in cut]))
-            parts = pa.array([part for parts in cut for part in parts], pa.large_binary())
-            for chunk in chunks(parts):
-                np.maximum.at(highest, owners[chunk], self._run(parts[chunk]))
+        cut = ((row, part) for row, text in enumerate(texts) for part in passages(text.as_py() or b""))
+        while some := list(islice(cut, _PASSAGES_AT_ONCE)):
+            owners, parts = zip(*some, strict=True)
+            np.maximum.at(highest, list(owners), self._run(pa.array(parts, pa.large_binary())))
         return list(highest.T)
 
     def _run(self, texts: pa.Array) -> np.ndarray:
@@ -299,8 +312,8 @@ def classify(docs: DataFrame, chain: Chain, text: str = "text") -> DataFrame:
 
     A long text is as likely to be in a category as its worst passage, or as all of it together if
     that is higher, so harmless pages do not hide a toxic one. A text that is null or has neither a
-    word nor a symbol gets 0. Every row is kept, repeated or not, and columns with those names are
-    replaced.
+    word nor a symbol gets 0. A very long text is read in windows. Every row is kept, repeated or
+    not, so an empty table stays empty. Columns with those names are replaced.
     """
     schema = ", ".join(f"`p_{category}` double" for category in chain.categories)
     return add_columns(docs, utf8(text), chain.probabilities, schema)

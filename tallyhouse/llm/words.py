@@ -44,6 +44,10 @@ class Tokens:
         data = data[closing | ~blank]
         return cls(data, np.append(0, np.flatnonzero(data == SPACE) + 1), offsets)
 
+    def last(self, count: int) -> bytes:
+        """Up to ``count`` tokens from the end, with their spaces."""
+        return self.data[self.starts[-count - 1 :][0] :].tobytes()
+
 
 @dataclass(frozen=True)
 class Characters:

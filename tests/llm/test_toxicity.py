@@ -67,6 +67,43 @@ def test_out_of_fold_probabilities_do_not_know_their_own_labels():
     assert (honest[own] == misled[own]).all() and (honest[~own] != misled[~own]).all()
 
 
+def test_the_chain_equals_dense_regressions_fitted_fold_by_fold():
+    texts, *labels = zip(*map(example, range(60)))
+    labels, folds = np.array(labels), np.arange(60) % 3
+    bags = toxicity.Bags.of(pa.array(texts, pa.binary()))
+    sizes, (_, columns) = np.diff(bags.offsets), np.unique(bags.features, return_inverse=True)
+    repeats = np.zeros((60, columns.max() + 1))
+    repeats[np.repeat(range(60), sizes), columns] = bags.repeats
+    damping = 3 * (0.25 + 0.75 * sizes[:, None] / 300)
+    strengths = (repeats > 0) * np.maximum(4 * repeats / (repeats + damping), 1)
+
+    def fit(marks, known, earlier):
+        yes, no = known & (marks == 1), known & (marks == 0)
+        for_it, against = (repeats[yes] > 0).sum(axis=0), (repeats[no] > 0).mean(axis=0)
+        odds = (for_it + 0.5) / (against * yes.sum() + 0.5)
+        cues = (for_it >= 2) & (odds >= 4)
+        own = np.column_stack([(strengths * np.log(odds) ** 2)[:, cues], np.ones(60), sizes / 1000])
+        weights = np.zeros(own.shape[1] + len(earlier))
+
+        def predict(before):
+            design = np.column_stack([own, *(10 * (each - 0.5) for each in before)])
+            return design, 1 / (1 + (no.sum() + 1) / (yes.sum() + 0.01) * np.exp(-design @ weights))
+
+        for _ in range(200):
+            design, chance = (each[known] for each in predict(earlier))
+            curvature = design.T * (chance * (1 - chance)) @ design + np.eye(len(weights))
+            weights -= 0.2 * np.linalg.solve(curvature, (chance - marks[known]) @ design + weights)
+        return lambda before: predict(before)[1]
+
+    hidden, expected = [], []
+    for marks in labels:
+        expected.append(fit(marks, folds >= 0, hidden)(expected))
+        hidden.append(sum((folds == f) * fit(marks, folds != f, hidden)(hidden) for f in range(3)))
+    links = toxicity.fit_links(toxicity.Examples(bags, labels.T, np.ones(60), folds), ridge=1.0)
+    found = toxicity.Chain(tuple(CATEGORIES), links).probabilities(pa.array(texts, pa.binary()))
+    assert np.array(found) == pytest.approx(np.array(expected), abs=0.002)
+
+
 def test_odd_texts_get_defined_results_and_long_ones_are_read_to_the_end(spark, chain):
     padding = "kalo mine " * 100_000
     texts = [None, "", " \n", padding, padding + "GROBNITZ!", padding + "GROBNITZ!"]
