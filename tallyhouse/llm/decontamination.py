@@ -7,19 +7,21 @@ the text repeats in order. The index goes to the texts, so the corpus is never s
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import list_array, offsets_of, owners_of, ranges, scramble
-from tallyhouse.llm.batches import add_columns
+from tallyhouse.llm.batches import add_columns, is_long, one_text, windows
 from tallyhouse.llm.columns import columns_except, utf8
 from tallyhouse.llm.wand import BlockMaxIndex
 from tallyhouse.llm.words import Characters, Words
+from tallyhouse.operators.keys import union_all
 from tallyhouse.workspace import materialize
 
 # The customary BM25 constants: saturation of term frequency, and length normalisation.
@@ -36,9 +38,8 @@ class Search:
     passage reaches ``threshold`` times the BM25 score that the piece gets for its own words.
 
     The overlap of a question or an answer is the share of its words that the text around the
-    passage has in runs of ``run_words``. An item has leaked if both reach ``min_overlap``, or if
-    one does with at least ``telling_words`` words. One index holds about ``index_words`` words of
-    items.
+    passage has in runs of ``run_words``. An item of any length has leaked if both reach
+    ``min_overlap``. One index holds about ``index_words`` words of items.
     """
 
     piece_words: int = 32
@@ -46,7 +47,6 @@ class Search:
     threshold: float = 0.6
     run_words: int = 3
     min_overlap: float = 0.5
-    telling_words: int = 13
     index_words: int = 500_000
 
     def __post_init__(self):
@@ -55,7 +55,7 @@ class Search:
 
 
 class ItemIndex:
-    """Items with their ``item_id``, ``question`` and ``answer`` words, and ``postings``."""
+    """Items with their ``item_id``, ``question`` and ``answer`` words, ``length`` and ``postings``."""
 
     def __init__(self, items: pa.Table, search: Search):
         self._search, self._items = search, items.drop_columns("postings").combine_chunks()
@@ -66,22 +66,41 @@ class ItemIndex:
         terms, vocabulary = pd.factorize(terms)
         self._item_of, self._vocabulary = named >> 32, pd.Index(vocabulary)
         self._postings = BlockMaxIndex(terms, entries, impacts)
+        self._reach = search.passage_words + 2 * int(items["length"].to_numpy().max())
 
-    def leaks(self, texts: pa.Array) -> list[list[list[dict]]]:
-        """One column: for each text, the best verified match of every item that it leaks."""
-        words = Words(Characters.of(texts))
+    def matches(self, texts: pa.Array) -> list[list[list[dict]]]:
+        """One column: for each text, the best match of every item whose question it has."""
+        if is_long(texts):
+            return [[list(self._search_windows(texts).values())]]
+        return [[list(found.values()) for found in self._search_words(Words(Characters.of(texts)))]]
+
+    def _search_words(self, words: Words) -> list[dict[int, dict]]:
         hashes = words.hashes().view(np.int64)
         owners, starts, queries = self._passages(hashes, words.offsets)
         passages, entries, scores = self._postings.search(queries, self._search.threshold)
 
-        found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-        for match in np.lexsort((passages, -scores)):
-            text, item = owners[passages[match]], self._item_of[entries[match]]
-            if item not in found[text]:
-                leak = self._verify(item, words, hashes, text, starts[passages[match]])
-                if leak:
-                    found[text][item] = leak | {"score": round(float(scores[match]), 6)}
-        return [[list(leaks.values()) for leaks in found]]
+        found: list[dict[int, dict]] = [{} for _ in words.offsets[1:]]
+        for hit in np.lexsort((passages, -scores)):
+            text, item = owners[passages[hit]], self._item_of[entries[hit]]
+            if not found[text].get(item, {}).get("leaked"):
+                if match := self._verify(item, words, hashes, text, starts[passages[hit]]):
+                    _keep_better(found[text], item, match | {"score": round(float(scores[hit]), 6)})
+        return found
+
+    def _search_windows(self, texts: pa.Array) -> dict[int, dict]:
+        """The matches of one long text. Windows overlap by all that a verification looks at."""
+        found, lead, origin = {}, "", 0
+        for window in windows(texts):
+            text = lead + window.decode(errors="replace")
+            words = Words(Characters.of(one_text(text.encode())))
+            for item, match in self._search_words(words)[0].items():
+                _keep_better(found, item, match | {at: match[at] + origin for at in ("start", "end")})
+            # Passages keep their places, because the next window begins where one of them does.
+            stride, count = self._search.passage_words - self._search.piece_words, words.offsets[-1]
+            first = max(count - self._reach, 0) // stride * stride
+            passed = words.span(0, first, first)[0] if count else len(text)
+            lead, origin = text[passed:], origin + passed
+        return found
 
     def _passages(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The text, the first word and the row of terms of every passage."""
@@ -99,21 +118,20 @@ class ItemIndex:
         return owners, starts, queries
 
     def _verify(self, item: int, words: Words, hashes: np.ndarray, text: int, start: int) -> dict:
-        """The leak of ``item`` around the passage at ``start``; empty if there is none."""
+        """The match of ``item`` around the passage at ``start``; empty without its question."""
         search = self._search
         parts = [self._items[part][item].values.to_numpy() for part in ("question", "answer")]
         reach = sum(map(len, parts))
         low = max(start - reach, words.offsets[text])
         around = hashes[low : min(start + search.passage_words + reach, words.offsets[text + 1])]
 
-        overlaps, telling, quoted = [], False, np.zeros(len(around), bool)
+        overlaps, quoted = [], np.zeros(len(around), bool)
         for part in parts:
             repeated, quoting = _common_runs(part, around, search.run_words)
             overlaps.append(float(repeated.mean()) if len(part) else None)
-            telling |= repeated.sum() >= max(search.telling_words, search.min_overlap * len(part))
             quoted |= quoting
-        whole = all(share is None or share >= search.min_overlap for share in overlaps)
-        if not (quoted.any() and (whole or telling)):
+        asked, answered = (share is None or share >= search.min_overlap for share in overlaps)
+        if not (quoted.any() and asked and (answered or len(parts[0]))):
             return {}
         first, last = low + np.flatnonzero(quoted)[[0, -1]]
         begin, end = words.span(text, first, last)
@@ -123,9 +141,15 @@ class ItemIndex:
             "answer_overlap": overlaps[1],
             "start": begin,
             "end": end,
+            "leaked": answered,
         }
 
 
+def _keep_better(found: dict[int, dict], item: int, match: dict) -> None:
+    """A leak beats a mere question, and then the higher score; of equals the first stays."""
+    found[item] = max(found.get(item, match), match, key=itemgetter("leaked", "score"))
+
+
 def _common_runs(left: np.ndarray, right: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
     """Which words of each side lie in a run that the other has too. A short ``left`` is one run."""
     run = min(run, len(left))
@@ -160,23 +184,39 @@ def find_leaks(
     ``question_overlap`` and ``answer_overlap`` (null for a part without words), and the characters
     from ``start`` up to ``end``, counted from 0. Case and punctuation are ignored. Without an
     ``answer`` column, an item is read as a completion: the last third of its words is the answer.
-
-    A null or empty text has no leaks, and an item without words leaks nowhere. Repeated items count
-    once, equal items with different ids are all reported, and a null id is reported as null. Every
-    row is kept, repeated or not, and a column named ``leaks`` is replaced.
+    Items whose question a text has without the answer, such as a shared instruction, are no leaks.
+    They are listed alike in ``questions_only``.
+
+    Of equally good passages the first is reported. A null or empty text has no leaks, and a very
+    long one is read in overlapping windows. An item without words leaks nowhere. Repeated items
+    count once, equal items with different ids are all reported, and a null id is reported as null.
+    Every row is kept, repeated or not, so an empty table stays empty; without items nothing leaks.
+    Columns with the two names are replaced.
     """
-    leaks = (
+    matches = (
         f"array<struct<item_id: {items.select(item_id).dtypes[0][1]}, score: double, "
-        "question_overlap: double, answer_overlap: double, start: long, end: long>>"
+        "question_overlap: double, answer_overlap: double, start: long, end: long, leaked: boolean>>"
     )
-    own = F.struct(*columns_except(docs, ["leaks"]))
-    rows = docs.select(own.alias("row"), F.array().cast(leaks).alias("leaks"))
+    rows = docs.select(F.struct(*columns_except(docs, ["leaks", "questions_only"])).alias("row"))
+    content = utf8(F.col("row")[text])
+    digest, nothing = F.sha2(content, 256).alias("digest"), F.array().cast(matches)
+    searched, earlier = rows.withColumn("matches", nothing), []
     for number, index in enumerate(_indexes(_item_words(items, item_id, question, answer), search)):
-        # A worker holds one index at a time, so a benchmark beyond that takes further passes.
-        rows = materialize(rows) if number else rows
-        rows = add_columns(rows, utf8(F.col("row")[text]), index.leaks, f"more {leaks}")
-        rows = rows.select("row", F.concat("leaks", "more").alias("leaks"))
-    return rows.select("row.*", F.sort_array("leaks").alias("leaks"))
+        # A worker holds one index at a time. All passes but the last write down just their finds.
+        if number:
+            earlier.append(materialize(searched.where("size(matches) > 0").select(digest, "matches")))
+        searched = add_columns(rows, content, index.matches, f"matches {matches}")
+    if earlier:
+        finds = union_all(earlier).distinct().groupBy("digest")
+        finds = materialize(finds.agg(F.flatten(F.collect_list("matches")).alias("more")))
+        searched = searched.select("*", digest).join(finds, "digest", "left")
+        searched = searched.withColumn("matches", F.concat("matches", F.coalesce("more", nothing)))
+
+    def those(leaked: bool) -> Column:
+        chosen = F.filter("matches", lambda match: match["leaked"] == leaked)
+        return F.sort_array(F.transform(chosen, lambda match: match.dropFields("leaked")))
+
+    return searched.select("row.*", those(True).alias("leaks"), those(False).alias("questions_only"))
 
 
 def _item_words(items: DataFrame, item_id: str, question: str, answer: str | None) -> DataFrame:
@@ -221,7 +261,7 @@ def _indexes(items: DataFrame, search: Search) -> Iterator[ItemIndex]:
         # Pieces of similar length have similar impacts, which keeps the blocks' bounds tight.
         sized = own.withColumn("size", F.col("length") / F.col("pieces")).toArrow().sort_by("size")
         if sized.num_rows:
-            yield ItemIndex(sized.select(["item_id", "question", "answer", "postings"]), search)
+            yield ItemIndex(sized.select(["item_id", "question", "answer", "length", "postings"]), search)
 
 
 def _bm25_postings(items: DataFrame, pieces: int, mean_length: float) -> DataFrame:

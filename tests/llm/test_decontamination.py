@@ -67,16 +67,79 @@ def test_questions_and_answers_are_verified_apart(spark):
     quoted = f"{QUESTIONS[0].upper().replace(' ', ', ')}?\nAnswer: paris"
     texts = [
         f"Ünï: {quoted}.",
-        f"{QUESTIONS[0]} is too short to tell without its answer",
-        f"{QUESTIONS[1]} is long enough",
+        f"{QUESTIONS[0]} is short and lacks its answer",
+        f"{QUESTIONS[2]} is long and lacks it too",
         " ".join(shuffled),
         QUESTIONS[3],
     ]
     items = benchmark(spark, list(zip(range(4), QUESTIONS, ANSWERS)))
-    found = leaks_of(find_leaks(documents(spark, texts), items, answer="answer"))
-    overlaps = [[(leak.item_id, *leak[2:4]) for leak in leaks] for leaks in found]
-    assert overlaps == [[(0, 1, 1)], [], [(1, 1, 0)], [], [(3, 1, None)]]
-    assert texts[0][found[0][0].start : found[0][0].end] == quoted
+    found = find_leaks(documents(spark, texts), items, answer="answer").orderBy("doc_id").collect()
+    leaks, questions = (
+        [[(match.item_id, *match[2:4]) for match in row[name]] for row in found]
+        for name in ("leaks", "questions_only")
+    )
+    assert leaks == [[(0, 1, 1)], [], [], [], [(3, 1, None)]]
+    assert questions == [[], [(0, 1, 0)], [(2, 1, 0)], [], []]
+    assert texts[0][found[0].leaks[0].start : found[0].leaks[0].end] == quoted
+
+
+def leaks_by_brute_force(texts: list[list[str]], items: list[list[str]]) -> list[list[int]]:
+    """Every passage scored against every piece of every item, and then verified."""
+    pieces = [
+        (number, [word for at, word in enumerate(item) if at * count // len(item) == piece])
+        for number, item in enumerate(items)
+        for count in [math.ceil(len(item) / 32)]
+        for piece in range(count)
+    ]
+    holders = Counter(word for _, piece in pieces for word in set(piece))
+    mean_length = np.mean([len(piece) for _, piece in pieces])
+
+    def bm25(piece: list[str], query: list[str]) -> float:
+        damping = 1.2 * (0.25 + 0.75 * len(piece) / mean_length)
+        return sum(
+            math.log((len(pieces) + 1) / (holders[word] + 0.5)) * count / (count + damping)
+            for word, count in Counter(piece).items()
+            if word in query
+        )
+
+    def overlap(part: list[str], around: list[str]) -> float:
+        runs = [around[at : at + 3] for at in range(len(around))]
+        starts = [at for at in range(len(part) - 2) if part[at : at + 3] in runs]
+        return len({at + step for at in starts for step in range(3)}) / len(part)
+
+    def verified(item: list[str], text: list[str], start: int) -> bool:
+        around = text[max(start - len(item), 0) : start + 96 + len(item)]
+        asked = math.ceil(len(item) * 2 / 3)
+        return min(overlap(item[:asked], around), overlap(item[asked:], around)) >= 0.5
+
+    return [
+        sorted(
+            {
+                number
+                for start in range(0, max(len(text) - 32, 1), 64)
+                for number, piece in pieces
+                if bm25(piece, text[start : start + 96]) >= 0.6 * bm25(piece, piece)
+                and verified(items[number], text, start)
+            }
+        )
+        for text in texts
+    ]
+
+
+def test_edited_quotes_are_found_exactly_as_by_brute_force(spark):
+    dice, instruction = Random(2), prose(7, 16).split()
+    items = [instruction * (n % 2) + prose(100 + n, 10 + 5 * n).split() for n in range(16)]
+    texts = []
+    for number in range(160):
+        edits, item = dice.choice([0, 0.1, 0.2, 0.3, 0.4]), dice.choice(items)
+        quote = [word if dice.random() >= edits else "edited" for word in item]
+        quote = quote[: dice.choice([len(quote), len(quote), 16, len(quote) * 3 // 4])]
+        texts.append([*prose(number + 1000, number).split(), *quote, *prose(-1, number % 50).split()])
+    rows = [(number, " ".join(item), None) for number, item in enumerate(items)]
+    found = find_leaks(documents(spark, list(map(" ".join, texts))), benchmark(spark, rows))
+    expected = leaks_by_brute_force(texts, items)
+    assert [[leak.item_id for leak in leaks] for leaks in leaks_of(found)] == expected
+    assert 30 < sum(map(bool, expected)) < 130
 
 
 def test_the_score_is_bm25_as_a_share_of_the_items_own(spark):
@@ -102,7 +165,7 @@ def test_odd_texts_and_odd_items_get_defined_results(spark):
         (8, "?", None),
     ]
     found = find_leaks(docs, with_clashes(benchmark(spark, rows), "question", "item"))
-    assert found.columns == [*docs.drop("leaks").columns, "leaks"]
+    assert found.columns == [*docs.drop("leaks").columns, "leaks", "questions_only"]
     ids = [row[1] for row in rows_of(found, "doc_id", "leaks.item_id")]
     assert ids == [[]] * len(ODD_TEXTS) + [[None, 2, 5]] * 2
 
