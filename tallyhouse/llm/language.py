@@ -4,12 +4,14 @@ The kernel is the blended spectrum presence kernel: the number of distinct chara
 length up to a limit, that two texts share, divided by the geometric mean of their own numbers
 (Ionescu, Popescu and Cahill, "String kernels for native language identification", 2016). The
 Nyström method restricts the regression to the kernel columns of a few landmarks, so training needs
-only sums over the examples, and the model's size does not depend on the corpus.
+only sums over the examples, and the model holds only the landmarks' n-grams.
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import owners_of, scramble, sorted_distinct
-from tallyhouse.llm.batches import add_columns, chunks
+from tallyhouse.llm.batches import add_columns, chunks, is_long, one_text, windows
 from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.fitting import sample_per_class
+from tallyhouse.llm.misra_gries import Summary
 from tallyhouse.llm.words import LETTER, MARK, SPACE, Characters
 from tallyhouse.workspace import materialize, scratch_scope
 
@@ -37,31 +40,58 @@ _DOUBT = 0.05
 class Spectra:
     """The presence matrix of a few texts: a row per text and a column per hash in ``grams``.
 
-    Case is ignored, and each run of characters that are no letters counts as one space.
+    Case is ignored, and each run of characters that are no letters counts as one space. The longest
+    n-grams have the first columns, and are also listed by ``rows``, ``columns`` and ``repeats``.
     """
 
     def __init__(self, texts: pa.Array, longest_gram: int):
-        characters = Characters.of(texts)
-        self.has_letter = np.maximum.reduceat(characters.kinds, characters.offsets[:-1]) >= LETTER
-        spelled = characters.kinds >= MARK
-        kept = spelled | np.roll(spelled, 1)
-        kept[characters.offsets[:-1]] = True
-        points = np.where(spelled, characters.points, np.uint64(SPACE))[kept]
-        owners = owners_of(characters.offsets)[kept].astype(np.uint64) << np.uint64(_GRAM_BITS)
-
-        found, hashes = [], scramble(points)
-        for length in range(1, longest_gram + 1):
-            # Every text has a space, so one on its own would make all texts look alike.
-            valid = spelled[kept] if length == 1 else owners[length - 1 :] == owners[: len(hashes)]
-            keys = owners[length - 1 :] | (hashes >> np.uint64(64 - _GRAM_BITS))
-            found.append(sorted_distinct(keys[valid]))
-            hashes = scramble(hashes[:-1] + points[length:])
-        keys = np.concatenate(found)
+        find = _grams_in_windows if is_long(texts) else _grams_in_chunk
+        self.has_letter, shorter, longest = find(texts, longest_gram)
+        keys = np.concatenate([longest.keys, shorter])
         rows = (keys >> np.uint64(_GRAM_BITS)).view(np.int64)
         columns, self.grams = pd.factorize(keys & np.uint64((1 << _GRAM_BITS) - 1))
         self.presence = np.zeros((len(texts), len(self.grams)), bool)
         self.presence[rows, columns] = True
         self.norms = np.sqrt(np.maximum(np.bincount(rows, minlength=len(texts)), 1))
+        self.repeats = longest.counts
+        self.rows, self.columns = rows[: len(self.repeats)], columns[: len(self.repeats)]
+
+
+def _grams_in_chunk(texts: pa.Array, longest_gram: int) -> tuple[np.ndarray, np.ndarray, Summary]:
+    characters = Characters.of(texts)
+    spelled = characters.kinds >= MARK
+    kept = spelled | np.roll(spelled, 1)
+    kept[characters.offsets[:-1]] = True
+    points = np.where(spelled, characters.points, np.uint64(SPACE))[kept]
+    owners = owners_of(characters.offsets)[kept].astype(np.uint64) << np.uint64(_GRAM_BITS)
+    has_letter = np.maximum.reduceat(characters.kinds, characters.offsets[:-1]) >= LETTER
+    return has_letter, *_grams(points, owners, longest_gram)
+
+
+def _grams_in_windows(texts: pa.Array, longest_gram: int) -> tuple[np.ndarray, np.ndarray, Summary]:
+    """The same for one long text. Each window begins with the last characters of the one before."""
+    points, has_letter = np.array([SPACE], np.uint64), np.array([False])
+    shorter, longest = points[:0], Summary.of(points[:0])
+    for window in chain(windows(texts), [b" "]):
+        characters = Characters.of(one_text(window))
+        has_letter |= characters.kinds.max() >= LETTER
+        own = np.where(characters.kinds >= MARK, characters.points, np.uint64(SPACE))[1:-1]
+        points = np.append(points[max(len(points) - longest_gram + 1, 0) :], own)
+        points = points[np.append(True, (points[1:] != SPACE) | (points[:-1] != SPACE))]
+        few, many = _grams(points, np.zeros_like(points), longest_gram)
+        shorter, longest = sorted_distinct(np.append(shorter, few)), longest.merge(many, sys.maxsize)
+    return has_letter, shorter, longest
+
+
+def _grams(points: np.ndarray, owners: np.ndarray, longest_gram: int) -> tuple[np.ndarray, Summary]:
+    """The distinct shorter n-grams and the counted longest, each as its text's bits and a hash."""
+    found, hashes = [points[:0]], scramble(points)
+    for length in range(1, longest_gram + 1):
+        # Every text has a space, so one on its own would make all texts look alike.
+        valid = points != SPACE if length == 1 else owners[length - 1 :] == owners[: len(hashes)]
+        found.append((owners[length - 1 :] | (hashes >> np.uint64(64 - _GRAM_BITS)))[valid])
+        hashes = scramble(hashes[:-1] + points[length:])
+    return np.concatenate(list(map(sorted_distinct, found[:-1]))), Summary.of(found[-1])
 
 
 @dataclass(frozen=True)
@@ -74,13 +104,13 @@ class Landmarks:
     norms: np.ndarray
 
     @classmethod
-    def of(cls, passages: pa.Array, longest_gram: int) -> "Landmarks":
-        each = [Spectra(passages[i : i + 1], longest_gram) for i in range(len(passages))]
-        grams = pd.Index(sorted_distinct(np.concatenate([one.grams for one in each])))
-        bits = np.zeros((len(grams), -(-len(each) // 8)), np.uint8)
-        for number, one in enumerate(each):
-            bits[grams.get_indexer(one.grams), number // 8] |= 0x80 >> number % 8
-        return cls(longest_gram, grams, bits, np.concatenate([one.norms for one in each]))
+    def of(cls, spectra: Sequence[np.ndarray], longest_gram: int) -> "Landmarks":
+        """The landmarks that have these sets of n-grams."""
+        grams = pd.Index(sorted_distinct(np.concatenate(spectra)))
+        bits = np.zeros((len(grams), -(-len(spectra) // 8)), np.uint8)
+        for number, own in enumerate(spectra):
+            bits[grams.get_indexer(own), number // 8] |= 0x80 >> number % 8
+        return cls(longest_gram, grams, bits, np.sqrt([max(len(own), 1) for own in spectra]))
 
     def presence(self, grams: np.ndarray | slice) -> np.ndarray:
         """A row for each of these n-grams and a column per landmark."""
@@ -109,36 +139,49 @@ class LanguageIdentifier:
     """``weights`` is the landmarks' presence matrix times the regression's coefficients.
 
     Multiplying these first gives the same outputs as going through each text's kernel row, with a
-    column per language in place of one per landmark. Without ``languages`` the rest is unset.
+    column per language in place of one per landmark. ``usual_coverage`` has each language's median
+    ``coverage`` for texts that are not landmarks. Without ``languages`` the rest is unset.
     """
 
     languages: tuple[str, ...] = ()
     landmarks: Landmarks | None = None
     weights: np.ndarray | None = None
+    usual_coverage: np.ndarray | None = None
 
     def outputs(self, spectra: Spectra) -> np.ndarray:
         """Each language's regression on each text: near 1 for its own texts, near 0 for others."""
         shared = self.landmarks.shared_with(spectra)
         return sum(tile @ self.weights[grams] for tile, grams in shared) / spectra.norms[:, None]
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The language and the score of each text."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    def coverage(self, spectra: Spectra) -> np.ndarray:
+        """The share of each text's longest n-grams, repeats included, that some landmark has."""
+        known = (self.landmarks.grams.get_indexer(spectra.grams) >= 0)[spectra.columns]
+        found, total = (
+            np.bincount(spectra.rows, spectra.repeats * counted, len(spectra.norms))
+            for counted in (known, True)
+        )
+        return np.where(total > 0, found / np.maximum(total, 1), 1)
+
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The language, the score and the familiarity of each text."""
+        names, (scores, shares) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         for chunk in chunks(texts, rows=_TEXTS_AT_ONCE) if self.languages else ():
             spectra = Spectra(texts[chunk], self.landmarks.longest_gram)
             outputs = self.outputs(spectra)[spectra.has_letter]
             evidence = np.maximum(outputs, 0)
             judged = chunk.start + np.flatnonzero(spectra.has_letter)
-            names[judged] = np.array(self.languages, object)[outputs.argmax(axis=1)]
+            best = outputs.argmax(axis=1)
+            names[judged] = np.array(self.languages, object)[best]
             scores[judged] = evidence.max(axis=1) / (evidence.sum(axis=1) + _DOUBT)
-        return names, scores.round(9)
+            covered, usual = self.coverage(spectra)[spectra.has_letter], self.usual_coverage[best]
+            shares[judged] = np.divide(covered, usual, np.ones(len(best)), where=covered < usual)
+        return names, scores.round(9), shares
 
 
 def train_identifier(
     labelled: DataFrame,
     examples_per_language: int = 2000,
     landmarks: int = 384,
-    landmark_characters: int = 1000,
     longest_gram: int = 4,
     ridge: float = 0.01,
     key: str = "doc_id",
@@ -149,9 +192,8 @@ def train_identifier(
 
     It learns from at most ``examples_per_language`` whole texts of each language, drawn by a hash
     of ``key``. Rows without a language or a letter are left out, and equal texts count once. The
-    ``landmarks`` are shared evenly among the languages, at least one each. Each is a passage of up
-    to ``landmark_characters`` from anywhere in an example, which bounds the model's size. With
-    nothing to learn from, the model calls every text undetermined.
+    ``landmarks`` are shared evenly among the languages, at least one each, and are whole examples.
+    With nothing to learn from, the model calls every text undetermined.
     """
     rows = labelled.select(
         F.col(key).alias("key"),
@@ -166,21 +208,39 @@ def train_identifier(
         if not languages:
             return LanguageIdentifier()
 
-        slack = F.greatest(F.length("text") - landmark_characters, F.lit(0))
-        start = (F.pmod(F.xxhash64("text"), slack + 1) + 1).cast("int")
-        passage = utf8(F.substring("text", start, F.lit(landmark_characters)))
         chosen = sample.where(F.col("draw") <= max(1, landmarks // len(languages)))
-        passages = pa.array(sorted(bytes(row[0]) for row in chosen.select(passage).collect()))
-        basis = Landmarks.of(passages, longest_gram)
+        basis, usual = _collect_landmarks(chosen, longest_gram)
         products = _normal_equations(sample, basis, languages)
     if basis.grams.empty:
         return LanguageIdentifier()
 
-    size = len(passages)
+    size = len(basis.norms)
     penalty = ridge * sum(tile.T @ tile for tile in basis.tiles())
     coefficients = np.linalg.lstsq(products[:, :size] + penalty, products[:, size:], rcond=1e-11)[0]
     weights = np.vstack([tile @ coefficients for tile in basis.tiles()])
-    return LanguageIdentifier(tuple(languages), basis, weights)
+    return LanguageIdentifier(tuple(languages), basis, weights, usual[languages].to_numpy())
+
+
+def _collect_landmarks(chosen: DataFrame, longest_gram: int) -> tuple[Landmarks, pd.Series]:
+    """The landmarks, and per language the median share of a landmark that the others cover.
+
+    Tasks reduce the texts to their sets of n-grams, and only those are gathered.
+    """
+
+    def spectra_of(texts: pa.Array) -> list[list[np.ndarray]]:
+        each = [Spectra(texts[row : row + 1], longest_gram) for row in range(len(texts))]
+        return [[own.grams.view(np.int64) for own in each], [own.repeats for own in each]]
+
+    found = add_columns(chosen, utf8("text"), spectra_of, "grams array<long>, repeats array<long>")
+    found = found.drop("text").toArrow().to_pandas().sort_values(["language", "draw"])
+    spectra = [grams.view(np.uint64) for grams in found["grams"]]
+    basis = Landmarks.of(spectra, longest_gram)
+    shared = np.bitwise_count(basis.bits).sum(axis=1) > 1
+    found["covered"] = [
+        repeats @ shared[basis.grams.get_indexer(grams[: len(repeats)])] / max(repeats.sum(), 1)
+        for grams, repeats in zip(spectra, found["repeats"], strict=True)
+    ]
+    return basis, found.groupby("language")["covered"].median()
 
 
 def _normal_equations(sample: DataFrame, basis: Landmarks, languages: list[str]) -> np.ndarray:
@@ -211,11 +271,17 @@ def _kernel_products(
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, from each whole text and nothing else.
+    """Add ``lang_pred``, ``score`` and ``familiarity``, from each whole text and nothing else.
 
     The score, from 0 to 1, is the best language's share of the positive outputs and of a constant
     that stands for doubt, so it is low both for mixed texts and for unknown scripts. A tie goes to
-    the language that sorts first. A text that is null or has no letter is ``und`` with score 0.
-    Every row is kept, repeated or not, and columns with the two names are replaced.
+    the language that sorts first. The regressions only rank the learned languages, so noise or a
+    foreign language in a known script can score high. Those have a low familiarity: the share of a
+    text's longest n-grams that the model has seen, over what is usual for its language, at most 1.
+
+    A text that is null or has no letter is ``und``, with both numbers 0. A very long text is read in
+    windows. Every row is kept, repeated or not, so an empty table stays empty. Columns with the
+    three names are replaced.
     """
-    return add_columns(docs, utf8(text), model.predict, "lang_pred string, score double")
+    schema = "lang_pred string, score double, familiarity double"
+    return add_columns(docs, utf8(text), model.predict, schema)

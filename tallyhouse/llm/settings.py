@@ -5,13 +5,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import pieces, toxicity
+from tallyhouse.llm import pieces, toxicity, urls
 
 MAX_TOXICITY = 0.5
 MIN_LANGUAGE_SCORE = 0.3
+# Unseen texts of a learned language stay above 0.75, a held-out language below 0.65, noise below 0.2.
+MIN_FAMILIARITY = 0.65
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 TOKENIZER_FILE = "piece_bpe_32k.model"
+URL_RULES = {
+    "net/": urls.BLOCK,
+    "example.net/en/": urls.ALLOW,
+    "example.com/de/": urls.BLOCK,
+    "org/fr/": urls.ALLOW,
+}
 CONTEXT_TOKENS = 4096
 MIN_PHRASE_COUNT = 10
 COLLOCATIONS_PER_LANGUAGE = 2000

@@ -5,6 +5,8 @@ are named. Models learn from the stage's own input, and texts of any length are
 whose score equals a threshold stays. An empty input gives an empty result.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,18 +30,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return scored.where(F.col("p_toxic") <= settings.MAX_TOXICITY).select("row.*")
 
 
-def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the texts that are recognised as one of the languages that ``lang`` names anywhere.
+def drop_unidentified(
+    spark: SparkSession, docs: DataFrame, data_dir: str, languages: Collection[str] = ()
+) -> DataFrame:
+    """Keep the texts that are recognised as one of ``languages``; by default, any in ``lang``.
 
-    Texts that are null or have no letter go. A row's own ``lang`` plays no part in its fate, and
-    may be null. If no row names a language there is nothing to judge by, and all texts with a
-    letter stay. Repeated rows share one fate.
+    Texts that are null or have no letter go, and so do noise and texts in a language that no row
+    names. A row's own ``lang`` plays no part in its fate, and may be null. If no row names a language
+    and none is asked for, all texts with a letter stay. Repeated rows share one fate.
     """
     model = language.train_identifier(docs)
-    if not model.languages:
+    if not (model.languages or languages):
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    scored = language.identify_languages(_boxed(docs), model)
-    return scored.where(F.col("score") >= settings.MIN_LANGUAGE_SCORE).select("row.*")
+    return (
+        language.identify_languages(_boxed(docs), model)
+        .where(F.col("lang_pred").isin(*(languages or model.languages)))
+        .where(F.col("score") >= settings.MIN_LANGUAGE_SCORE)
+        .where(F.col("familiarity") >= settings.MIN_FAMILIARITY)
+        .select("row.*")
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,7 +60,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the texts that contain an item of the table ``benchmark``.
+    """Drop the texts that have both question and answer of an item of the table ``benchmark``.
 
     Null and empty texts stay. Repeated rows share one fate.
     """

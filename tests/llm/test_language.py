@@ -23,6 +23,10 @@ def kernel(a: str, b: str) -> float:
     return len(grams(a) & grams(b)) / max(len(grams(a)) * len(grams(b)), 1) ** 0.5
 
 
+def spectrum(text: str) -> language.Spectra:
+    return language.Spectra(pa.array([text], pa.binary()), 4)
+
+
 def labelled(spark, rows):
     numbered = [(number, *row) for number, row in enumerate(rows)]
     return spark.createDataFrame(numbered, "doc_id long, text string, lang string")
@@ -37,7 +41,7 @@ def model(spark):
 def test_the_kernel_counts_shared_ngrams_of_every_length(monkeypatch):
     monkeypatch.setattr(language, "_GRAMS_AT_ONCE", 16)
     texts = ["Kalo, MI-ta 42!", "", "a", "ééé é", *(text for text, _ in LABELLED[::7])]
-    basis = language.Landmarks.of(pa.array(texts[2:], pa.binary()), 4)
+    basis = language.Landmarks.of([spectrum(text).grams for text in texts[2:]], 4)
     found = basis.kernel(language.Spectra(pa.array(texts, pa.binary()), 4))
     assert found == pytest.approx(np.array([[kernel(a, b) for b in texts[2:]] for a in texts]))
 
@@ -55,10 +59,8 @@ def test_with_every_example_a_landmark_it_is_exact_kernel_ridge_regression(model
     )
 
 
-def test_a_few_short_landmarks_identify_unseen_texts(spark):
-    small = language.train_identifier(
-        labelled(spark, LABELLED), examples_per_language=15, landmarks=9, landmark_characters=40
-    )
+def test_a_few_landmarks_identify_unseen_texts(spark):
+    small = language.train_identifier(labelled(spark, LABELLED), 15, landmarks=9)
     assert len(small.landmarks.norms) == 9
     unseen = [
         (prose(seed, 10, parts), name)
@@ -71,11 +73,17 @@ def test_a_few_short_landmarks_identify_unseen_texts(spark):
     assert all(name == predicted for name, predicted in found)
 
 
+def test_what_only_the_end_of_a_long_example_has_counts_too(spark):
+    rows = [("kalo " * 300_000 + "xyzzy", "aa"), ("kalo " * 300_000 + "fjuvb", "bb")]
+    model = language.train_identifier(labelled(spark, rows))
+    assert model.predict(pa.array([b"fjuvb", b"xyzzy"]))[0].tolist() == ["bb", "aa"]
+
+
 def test_odd_texts_get_defined_results_and_long_ones_are_read_to_the_end(spark, model):
     late = "1234 " * 200_000 + prose(7, 30, SYLLABLES["cc"])
     texts = [None, "", " 12 ?! \u0301", late, late, "Съешь же ещё этих булок"]
     found = language.identify_languages(with_clashes(documents(spark, texts), "SCORE"), model)
-    assert found.columns[-3:] == ["a.b `c`", "lang_pred", "score"]
+    assert found.columns[-4:] == ["a.b `c`", "lang_pred", "score", "familiarity"]
     _, names, scores = zip(*rows_of(found, "doc_id", "lang_pred", "score"))
     assert names == ("und", "und", "und", "cc", "cc", "aa")
     assert scores[:3] + scores[5:] == (0, 0, 0, 0) and 0.8 < scores[3] == scores[4] <= 1

@@ -1,3 +1,6 @@
+from base64 import b64encode
+from random import Random
+
 import pytest
 
 import corpus_pipeline
@@ -55,6 +58,18 @@ def test_without_language_labels_only_texts_without_letters_go(spark):
     assert rows_of(stages.drop_unidentified(spark, docs, ""), "doc_id") == [(1,)]
 
 
+def test_unwanted_and_unknown_languages_and_noise_go(spark):
+    rows = [(n, prose(n, 80), "aa") for n in range(30)]
+    rows += [(n, prose(n, 80, "sch ung ei keit"), "bb") for n in range(30, 60)]
+    rows += [(60, prose(60, 20), None), (61, "Watoto wanacheza mpira kila jioni", None)]
+    # The noise is made up for the test.
+    rows += [(n, b64encode(Random(n).randbytes(n)).decode(), None) for n in range(62, 100)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for languages, kept in ((), range(61)), (["aa"], [*range(30), 60]):
+        found = stages.drop_unidentified(spark, docs, "", languages)
+        assert rows_of(found, "doc_id") == [(number,) for number in kept]
+
+
 def test_the_command_needs_both_folders(monkeypatch):
     monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "input"])
     with pytest.raises(SystemExit):
