@@ -41,6 +41,12 @@ class Kind:
         order = np.argsort(narrow, kind="stable")
         starts = run_starts(narrow[order])
         compressor = zstandard.ZstdCompressor(level=3)
+        # A column of numbers that are all zero takes no bytes, and so needs no work per parcel.
+        columns = {
+            name: values
+            for name, values in columns.items()
+            if self._types[name] == WORD or values.any()
+        }
         bodies = [self._body(columns, rows, compressor) for rows in np.split(order, starts)[1:]]
         return pa.table([addresses[order[starts]], bodies, [self.name] * len(bodies)], _SCHEMA)
 
@@ -48,6 +54,9 @@ class Kind:
         # A header gives each column's rows, its bytes per row and the size of its spelled words.
         header, blocks = [], []
         for name, kind in self._types.items():
+            if name not in columns:
+                header.append((len(rows), 0, 0))
+                continue
             spelling = np.zeros(0, np.uint8)
             if kind == WORD:
                 places, used = pd.factorize(columns[name].indices.to_numpy()[rows])

@@ -30,13 +30,13 @@ from tallyhouse.llm.pitman_yor import (
     count_bytes,
     places_in,
 )
-from tallyhouse.llm.word_grid import Grid, coded, deal_pairs
+from tallyhouse.llm.word_grid import Grid, coded, codes, deal_pairs, shortened
 
 _USES = Kind("uses", doc=RISING, context=WORD, word=WORD, count=INTEGER)
 _QUESTIONS = Kind("questions", word=WORD, desk=INTEGER)
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 _SCORES = Kind("scores", doc=RISING, **dict.fromkeys(_SUMS, INTEGER))
-_SEATING = ("hosted", "served", "tables")
+_SEATING = ("hosted", "served", "tables", "merged")
 
 # Log probabilities travel as whole multiples of this, so their sums do not depend on the order.
 _UNIT = -(2.0**-32)
@@ -45,6 +45,8 @@ _NULL_KEY = -(1 << 63)
 # Runs of this many keys are summed together, which keeps the differences between them small.
 _KEY_RUN_BITS = 8
 _DOCS_AT_ONCE = 1 << 19
+# The sums of documents meet at so many addresses for each row of the grid.
+_SUMS_PER_SIDE = 4
 
 
 @dataclass(frozen=True)
@@ -100,11 +102,13 @@ def score_texts(
     scorer = _Scorer(
         model.priors, model.grid, model.root_customers[:, None], model.root_tables[:, None]
     )
-    desks, counts = _open_desks(model, count_bytes(texts))
+    desks, counts = _open_desks(model, count_bytes(texts) * (model.priors.order - 1))
 
-    uses = deal_pairs(texts, _USES, desks.of, desks.firsts[-1])
-    questions = at_addresses(uses, partial(_ask, grid=model.grid))
-    answers = at_addresses(model.hubs.union(questions), partial(_answer, scorer=scorer))
+    order = model.priors.order
+    uses = deal_pairs(texts, order, _USES, desks.of, desks.firsts[-1])
+    questions = at_addresses(uses, partial(_ask, grid=model.grid, order=order))
+    at_hubs = model.hubs.union(questions)
+    answers = at_addresses(at_hubs, partial(_answer, scorer=scorer))
     # Both readers of ``uses`` group it by address, so Spark shuffles it once.
     scores = (
         uses.groupBy("address")
@@ -112,7 +116,8 @@ def score_texts(
         .applyInArrow(lambda used, known: _score_desk(used, known, scorer), PARCELS)
     )
     schema = ", ".join(f"{name} long" for name in ("doc", *_SUMS))
-    sums = scores.repartition("address").mapInArrow(_add_up, schema).groupBy("doc")
+    gathered = scores.repartition("address")
+    sums = gathered.mapInArrow(_add_up, schema).groupBy("doc")
     return sums.agg(*(F.sum(F.col(name).cast("decimal(20)")).alias(name) for name in _SUMS)).select(
         F.nullif("doc", F.lit(_NULL_KEY)).alias(key),
         F.col("n_tokens").cast("long"),
@@ -146,8 +151,10 @@ def _spread(docs: np.ndarray) -> np.ndarray:
     return (scramble((docs >> _KEY_RUN_BITS).view(np.uint64)) >> np.uint64(1)).view(np.int64)
 
 
-def _ask(desk: int, parcels: Iterator[pa.Table], grid: Grid) -> Iterator[pa.Table]:
+def _ask(desk: int, parcels: Iterator[pa.Table], grid: Grid, order: int) -> Iterator[pa.Table]:
     words = pa.chunked_array([_USES.unpack(handful).word.dictionary for handful in parcels])
+    for _ in range(order - 2):
+        words = pa.chunked_array([longer := words.unique(), shortened(longer)])
     # In alphabetical order, words compress better.
     distinct = words.unique().sort()
     yield _QUESTIONS.pack(
@@ -184,17 +191,21 @@ class _Desk:
         self._priors, self._words = priors, answers.word.dictionary_decode()
         self._counts = np.append(answers.count, 0)
         seating = np.array([np.append(vars(answers)[name], 0) for name in scorer.seating_columns])
-        self._hosted, served, tables = np.split(seating, len(_SEATING))
+        self._hosted, served, tables, merged = np.split(seating, len(_SEATING))
+        self._guests = self._counts - merged
         self._in_root = priors.root.predict(
             served, tables, scorer.root_customers, scorer.root_tables, priors.uniform
         )
 
         repeated, single = PAIRS.unpack(parcels), SINGLE_PAIRS.unpack(parcels)
         context, word = np.hstack([self._places(repeated), self._places(single)])
-        tables = _by_sample(PAIR_TABLES.unpack(parcels), "tables", scorer)
+        samples = PAIR_TABLES.unpack(parcels)
+        tables, merged = (_by_sample(samples, name, scorer) for name in ("tables", "merged"))
         # All single pairs share the place before the last: one customer at one table.
-        self._pair_counts = np.append(repeated.count, [1, 0])
-        self._pair_tables = np.hstack([tables, np.tile([1, 0], (len(tables), 1))])
+        self._pair_customers, self._pair_tables = (
+            np.hstack([own, np.tile([1, 0], (len(own), 1))])
+            for own in (repeated.count - merged, tables)
+        )
         needed = np.flatnonzero((context >= 0) & (word >= 0))
         self._pairs = pd.Index((context[needed] << 32) | word[needed])
         self._pair_places = np.append(np.minimum(needed, len(repeated.count)), -1)
@@ -205,14 +216,20 @@ class _Desk:
 
     def score(self, uses: SimpleNamespace) -> dict[str, np.ndarray]:
         """What one occurrence of each pair adds to the sums of its document."""
-        context, word = self._places(uses)
-        pair = self._pair_places[self._pairs.get_indexer((context << 32) | word)]
-        customers, guests = self._pair_counts[pair], self._counts[context]
-        priors, sampled = self._priors, (self._pair_tables, self._hosted, self._in_root)
-        predictions = [
-            priors.contexts.predict(customers, own[pair], guests, hosted[context], root[word])
-            for own, hosted, root in zip(*sampled, strict=True)
-        ]
+        priors, contexts = self._priors, uses.word.dictionary
+        places = [places_in(coded(contexts), self._words)]
+        for _ in range(priors.order - 2):
+            contexts = shortened(contexts)
+            places.append(places_in(coded(contexts), self._words))
+        word = places[0][codes(uses.word)]
+        predictions = [root[word] for root in self._in_root]
+        for context in (own[codes(uses.context)] for own in reversed(places)):
+            pair = self._pair_places[self._pairs.get_indexer((context << 32) | word)]
+            sampled = self._pair_customers, self._pair_tables, self._guests, self._hosted, predictions
+            predictions = [
+                priors.contexts.predict(own[pair], at[pair], guests[context], hosted[context], parent)
+                for own, at, guests, hosted, parent in zip(*sampled, strict=True)
+            ]
         by_count = (self._counts + 0.5) / (priors.tokens + 0.5 * (priors.words + 1))
         return {
             "n_tokens": 1,
@@ -228,7 +245,8 @@ def _score_desk(used: pa.Table, known: pa.Table, scorer: _Scorer) -> pa.Table:
         uses = _USES.unpack(handful)
         amounts = {name: each * uses.count for name, each in desk.score(uses).items()}
         sums = _per_doc(doc=uses.doc, **amounts)
-        made.append(_SCORES.pack(_spread(sums["doc"]) % (4 * scorer.grid.side), **sums))
+        addresses = _spread(sums["doc"]) % (_SUMS_PER_SIDE * scorer.grid.side)
+        made.append(_SCORES.pack(addresses, **sums))
     return pa.concat_tables(made) if made else used
 
 

@@ -1,14 +1,15 @@
 """Training a hierarchical Pitman-Yor language model on a whole corpus.
 
-Every word has a restaurant for the words that follow it. These share one parent, the root
-restaurant, which gets a customer for each of their tables and whose own parent is uniform over the
-vocabulary and one unknown word (Teh, "A hierarchical Bayesian language model based on Pitman-Yor
-processes", 2006).
-
-A Gibbs sweep has two halves. The cells of a ``Grid`` reseat their pairs and tell the hubs how many
-tables each word has. The hubs reseat the root restaurant and answer with a new openness and mass
-for each word. Only three sums are collected from each sweep. A pair that occurs once always has one
-table, so it is counted at the start and takes no part in the sweeps.
+Every context has a restaurant for the words that follow it. Its parent is the restaurant of the
+context without its first word, which gets a customer for each of its tables. The contexts of one word
+share the root restaurant, whose own parent is uniform over the vocabulary and one unknown word (Teh,
+"A hierarchical Bayesian language model based on Pitman-Yor processes", 2006).
+
+A Gibbs sweep has two halves. The cells of a ``Grid`` reseat their pairs of context and word, longest
+first, and tell the hubs how many tables each word and context has. The hubs reseat the root
+restaurant and answer with a new openness and mass for each. Only three sums are collected from each
+sweep. A pair that occurs once always has one table, so it is counted at the start and takes no part
+in the sweeps.
 """
 
 import json
@@ -26,22 +27,35 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.parcels import INTEGER, PARCELS, REAL, WORD, Kind, handfuls, note
 from tallyhouse.llm.seating import Restaurants
-from tallyhouse.llm.word_grid import Grid, coded, codes, deal_pairs
+from tallyhouse.llm.word_grid import Grid, coded, codes, deal_pairs, lengths, shortened
 from tallyhouse.session import session_setting
 from tallyhouse.workspace import Generations, materialize
 
-PAIRS = Kind("pairs", context=WORD, word=WORD, count=INTEGER)
+_COUNTED = Kind("counted", context=WORD, word=WORD, count=INTEGER)
+# A pair with a longer context names the row of the pair that it backs off to, counting from 1.
+PAIRS = Kind("pairs", context=WORD, word=WORD, count=INTEGER, parent=INTEGER)
 SINGLE_PAIRS = Kind("single_pairs", context=WORD, word=WORD)
 
-# ``hosted`` counts the tables in a word's own restaurant, and ``served`` those that serve the word
-# anywhere, which are its customers in the root. In ``WORDS`` both cover the single pairs only.
+# Here a ``word`` may also be a longer context. ``hosted`` counts the tables in its own restaurant,
+# and ``served`` those that serve it after one word, which are its customers in the root. In ``WORDS``
+# both cover the single pairs only. A restaurant has a customer for each of its context's ``count``
+# occurrences, less the ``merged`` ones, which share a table in a longer context's restaurant.
 WORDS = Kind("words", word=WORD, count=INTEGER, hosted=INTEGER, served=INTEGER)
-_SEATED = Kind("seated", word=WORD, cell=INTEGER, hosted=INTEGER, served=INTEGER)
-_RATES = Kind("rates", word=WORD, openness=REAL, mass=REAL)
+# ``repeated`` counts the occurrences in a cell's repeated pairs, for restaurants that are parents.
+_SEATED = Kind(
+    "seated",
+    word=WORD,
+    **dict.fromkeys(("cell", "hosted", "served", "merged", "repeated"), INTEGER),
+)
+# Of a restaurant that is a parent, the dishes in this cell have the ``share`` of the whole mass, and
+# the unoccupied tables the ``vacancy``.
+_RATES = Kind("rates", word=WORD, openness=REAL, mass=REAL, share=REAL, vacancy=REAL)
 
 # The seating after a sweep, row by row as in the ``PAIRS`` or ``WORDS`` of the same address.
-PAIR_TABLES = Kind("pair_tables", sweep=INTEGER, tables=INTEGER)
-WORD_TABLES = Kind("word_tables", sweep=INTEGER, hosted=INTEGER, served=INTEGER, tables=INTEGER)
+PAIR_TABLES = Kind("pair_tables", sweep=INTEGER, tables=INTEGER, merged=INTEGER)
+WORD_TABLES = Kind(
+    "word_tables", sweep=INTEGER, hosted=INTEGER, served=INTEGER, tables=INTEGER, merged=INTEGER
+)
 
 _TOTALS = "totals"
 _DROP_SPENT_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -49,8 +63,9 @@ _DROP_SPENT_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @dataclass(frozen=True)
 class Priors:
-    """The restaurants of both levels, and the numbers of ``tokens`` and distinct ``words``."""
+    """The model's ``order`` and restaurants, and its numbers of ``tokens`` and distinct ``words``."""
 
+    order: int
     contexts: Restaurants
     root: Restaurants
     tokens: int
@@ -99,6 +114,7 @@ class _Sweep:
 
 def train_language_model(
     docs: DataFrame,
+    order: int = 2,
     burn_in: int = 4,
     samples: int = 3,
     discounts: tuple[float, float] = (0.8, 0.7),
@@ -109,28 +125,32 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from every token of every text, keeping the seatings of the last ``samples`` sweeps.
 
-    The chain starts with one table per dish and first makes ``burn_in`` sweeps. ``discounts`` and
-    ``strengths`` are those of the context restaurants and of the root. The grid grows with the
-    corpus, so that a task holds the pairs of about ``bytes_per_cell`` of text.
+    The longest contexts have one word less than ``order``. The chain starts with one table per dish
+    and first makes ``burn_in`` sweeps. ``discounts`` and ``strengths`` are those of the context
+    restaurants and of the root. The grid grows with the corpus, so that a cell holds the pairs of
+    about ``bytes_per_cell`` of text, or of less at a higher order.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end
     token. A null text is empty and so has only the end. Repeated rows count each time and other
     columns are ignored. The model of an empty table gives every token probability 1. The result
     depends on the texts and the seed, not on their order or partitioning.
     """
-    if burn_in < 0 or samples < 1:
-        raise ValueError("the model needs at least one sample")
+    if order < 2 or burn_in < 0 or samples < 1:
+        raise ValueError("the model needs contexts of at least one word, and at least one sample")
     contexts, root = map(Restaurants, discounts, strengths)
     texts = docs.select(utf8(text).alias("text"))
-    grid = Grid.for_text(count_bytes(texts), bytes_per_cell)
+    grid = Grid.for_text(count_bytes(texts) * (order - 1), bytes_per_cell)
 
     with session_setting(docs.sparkSession, _DROP_SPENT_SHUFFLES, "true"), Generations() as latest:
-        dealt = deal_pairs(texts, PAIRS, grid.cells, grid.size)
-        counted = materialize(at_addresses(dealt, partial(_merge_pairs, grid=grid)), ["kind"])
-        vocabulary = materialize(at_addresses(of_kinds(counted, WORDS), _merge_words), ["kind"])
-        priors = Priors(contexts, root, *map(int, _totals(vocabulary, "tokens", "words")))
+        dealt = deal_pairs(texts, order, _COUNTED, grid.cells, grid.size)
+        merged = at_addresses(dealt, partial(_merge_pairs, grid=grid))
+        counted = materialize(merged, ["kind"])
+        words = at_addresses(of_kinds(counted, WORDS), _merge_words)
+        vocabulary = materialize(words, ["kind"])
+        priors = Priors(order, contexts, root, *map(int, _totals(vocabulary, "tokens", "words")))
 
         random = np.random.default_rng(seed)
+        remembered = [_RATES, PAIR_TABLES] if order > 2 else [_RATES]
         state, root_tables, mass, kept = counted, priors.words, 0.0, []
         for number in range(1 + burn_in + samples):
             vacant = root.draw_vacant_mass(root_tables, random)
@@ -138,7 +158,7 @@ def train_language_model(
             sweep = _Sweep(
                 number, seed, number > burn_in, priors, grid, openness, vacant, vacant + mass
             )
-            at_cells = of_kinds(counted, PAIRS).union(of_kinds(state, _RATES))
+            at_cells = of_kinds(counted, PAIRS).union(of_kinds(state, *remembered))
             seated = at_addresses(at_cells, partial(_seat_pairs, sweep=sweep))
             at_hubs = of_kinds(vocabulary, WORDS).union(seated)
             store = materialize if sweep.kept else latest.materialize
@@ -219,24 +239,44 @@ def _merge_pairs(cell: int, parcels: Iterator[pa.Table], grid: Grid) -> Iterator
     """Add up a cell's counts, holding only the distinct pairs and one handful at a time."""
     pairs = None
     for handful in parcels:
-        held = [PAIRS.pack(cell, **vars(pairs))] if pairs else []
-        pairs = _distinct_pairs(PAIRS.unpack(pa.concat_tables([*held, handful])))
-    single = pairs.count == 1
-    context, word = pairs.context, pairs.word
+        held = [_COUNTED.pack(cell, **vars(pairs))] if pairs else []
+        pairs = _distinct_pairs(_COUNTED.unpack(pa.concat_tables([*held, handful])))
+    context, word, count, parent = _with_shorter_pairs(pairs)
+    single, shortest = count == 1, parent < 0
     yield SINGLE_PAIRS.pack(cell, context=context.filter(single), word=word.filter(single))
     yield PAIRS.pack(
-        cell, context=context.filter(~single), word=word.filter(~single), count=pairs.count[~single]
+        cell,
+        context=context.filter(~single),
+        word=word.filter(~single),
+        count=count[~single],
+        parent=np.where(shortest, 0, np.cumsum(~single)[parent])[~single],
     )
     yield WORDS.pack(
         grid.hubs(word.dictionary),
         word=coded(word.dictionary),
-        count=tally(word, pairs.count),
+        count=tally(word, count * shortest) + tally(context, count * ~shortest),
         hosted=tally(context, single),
-        served=tally(word, single),
+        served=tally(word, single & shortest),
     )
     yield _note_totals(cell, tokens=pairs.count.sum())
 
 
+def _with_shorter_pairs(pairs: SimpleNamespace) -> tuple:
+    """The context, word, count and parent's row, or -1, of the pairs and all that they back off to."""
+    dictionary = pairs.word.dictionary
+    levels, parents = [(codes(pairs.context), codes(pairs.word), pairs.count)], []
+    for _ in range(lengths(dictionary).max() - 1):
+        both = pa.concat_arrays([dictionary, shortened(dictionary)]).dictionary_encode()
+        shorter, dictionary = codes(both)[len(dictionary) :], both.dictionary
+        context, word, count = levels[-1]
+        keys, rows = np.unique(shorter[context] * len(dictionary) + word, return_inverse=True)
+        parents.append(rows + len(rows) + sum(map(len, parents)))
+        levels.append((*np.divmod(keys, len(dictionary)), np.bincount(rows, count).astype(np.int64)))
+    context, word, count = map(np.concatenate, zip(*levels, strict=True))
+    parent = np.concatenate([*parents, np.full(len(levels[-1][0]), -1)])
+    return coded(dictionary, context), coded(dictionary, word), count, parent
+
+
 def _distinct_pairs(pairs: SimpleNamespace) -> SimpleNamespace:
     dictionary, places = _alphabetical(pairs.word.dictionary)
     keys = places[codes(pairs.context)] * len(dictionary) + places[codes(pairs.word)]
@@ -252,35 +292,57 @@ def _merge_words(hub: int, parcels: Iterator[pa.Table]) -> Iterator[pa.Table]:
     word = coded(dictionary, places[codes(parts.word)])
     sums = {name: tally(word, getattr(parts, name)) for name in ("count", "hosted", "served")}
     yield WORDS.pack(hub, word=coded(dictionary), **sums)
-    yield _note_totals(hub, tokens=sums["count"].sum(), words=len(dictionary))
+    proper = lengths(dictionary) == 1
+    yield _note_totals(hub, tokens=sums["count"][proper].sum(), words=proper.sum())
 
 
 def _seat_pairs(cell: int, parcels: Iterator[pa.Table], sweep: _Sweep) -> Iterator[pa.Table]:
-    """Draw the tables of a cell's pairs, given each context's openness and each word's mass."""
-    received = pa.concat_tables(parcels)
+    """Draw the tables of a cell's pairs, given each context's openness and each parent's masses."""
+    received, random = pa.concat_tables(parcels), sweep.random(1, cell)
     pairs, rates = PAIRS.unpack(received), _RATES.unpack(received)
     words, tables = coded(pairs.word.dictionary), np.ones_like(pairs.count)
     if sweep.number:
         rows = places_in(words, rates.word.dictionary_decode())
-        # The root's unoccupied tables are taken at their mean, which is uniform.
-        masses = rates.mass[rows].astype(float) + sweep.vacant_mass * sweep.priors.uniform
-        parent = masses[codes(pairs.word)] / sweep.total_mass
-        openness = rates.openness[rows][codes(pairs.context)]
-        random = sweep.random(1, cell)
-        tables = sweep.priors.contexts.draw_tables(pairs.count, openness * parent, random)
+        at_context, at_word = rows[codes(pairs.context)], rows[codes(pairs.word)]
+        length = lengths(words.dictionary)[codes(pairs.context)]
+        levels = [np.flatnonzero(length == size) for size in range(1, sweep.priors.order)]
+        # Unoccupied tables are taken at their mean, which is their parent's distribution.
+        masses = rates.mass[at_word].astype(float) + sweep.vacant_mass * sweep.priors.uniform
+        in_parent = masses / sweep.total_mass
+        if levels[1:]:
+            last = PAIR_TABLES.unpack(received)
+            own = sweep.priors.contexts.draw_masses(pairs.count - last.merged, last.tables, random)
+            own *= rates.share[at_context] / np.bincount(at_context, own)[at_context].clip(1e-300)
+        for level in levels[1:]:
+            up = pairs.parent[level] - 1
+            in_parent[level] = own[up] + rates.vacancy[at_context[up]] * in_parent[up]
+        for level in reversed(levels):
+            customers = (pairs.count - _merged(pairs, tables))[level]
+            rate = rates.openness[at_context[level]] * in_parent[level]
+            tables[level] = sweep.priors.contexts.draw_tables(customers, rate, random)
+
+    merged = _merged(pairs, tables)
     yield _SEATED.pack(
         sweep.grid.hubs(words.dictionary),
         word=words,
         cell=np.full(len(words), cell),
         hosted=tally(pairs.context, tables),
-        served=tally(pairs.word, tables),
+        served=tally(pairs.word, tables * (pairs.parent == 0)),
+        merged=tally(pairs.context, merged),
+        repeated=tally(pairs.context, pairs.count * (sweep.priors.order > 2)),
     )
-    if sweep.kept:
-        yield PAIR_TABLES.pack(cell, sweep=np.full(len(tables), sweep.number), tables=tables)
+    if sweep.kept or sweep.priors.order > 2:
+        number = np.full(len(tables), sweep.number)
+        yield PAIR_TABLES.pack(cell, sweep=number, tables=tables, merged=merged)
+
+
+def _merged(pairs: SimpleNamespace, tables: np.ndarray) -> np.ndarray:
+    """How many of each pair's occurrences have joined a table after a longer context."""
+    return np.bincount(pairs.parent, pairs.count - tables, len(tables) + 1)[1:].astype(np.int64)
 
 
 def _seat_words(hub: int, parcels: Iterator[pa.Table], sweep: _Sweep) -> Iterator[pa.Table]:
-    """Draw the root's tables for a hub's words, then each word's mass and openness."""
+    """Draw the root's tables for a hub's words, then each one's mass and each context's openness."""
     received, random = pa.concat_tables(parcels), sweep.random(2, hub)
     words, seated, priors = WORDS.unpack(received), _SEATED.unpack(received), sweep.priors
     vocabulary = words.word.dictionary_decode()
@@ -292,9 +354,40 @@ def _seat_words(hub: int, parcels: Iterator[pa.Table], sweep: _Sweep) -> Iterato
     tables = priors.root.draw_tables(served, rate, random)
     mass = priors.root.draw_masses(served, tables, random)
     openness = priors.contexts.draw_openness(hosted, random)
-    yield _RATES.pack(seated.cell, word=seated.word, openness=openness[rows], mass=mass[rows])
+    shares = _divide_masses(words, seated, rows, hosted, priors, random)
+    yield _RATES.pack(seated.cell, word=seated.word, openness=openness[rows], mass=mass[rows], **shares)
     yield _note_totals(hub, customers=served.sum(), tables=tables.sum(), mass=mass.sum())
+    yield PAIR_TABLES.among(received)
     if sweep.kept:
-        number = np.full(len(tables), sweep.number)
-        yield WORD_TABLES.pack(hub, sweep=number, hosted=hosted, served=served, tables=tables)
-        yield PAIR_TABLES.among(received)
+        yield WORD_TABLES.pack(
+            hub,
+            sweep=np.full(len(tables), sweep.number),
+            hosted=hosted,
+            served=served,
+            tables=tables,
+            merged=tally(coded(vocabulary, rows), seated.merged),
+        )
+
+
+def _divide_masses(
+    words: SimpleNamespace,
+    seated: SimpleNamespace,
+    rows: np.ndarray,
+    hosted: np.ndarray,
+    priors: Priors,
+    random: np.random.Generator,
+) -> dict[str, np.ndarray]:
+    """A Dirichlet draw of each restaurant's mass, over its cells, single dishes and vacant tables.
+
+    Each cell divides its own share further, which gives what one draw over all dishes would.
+    """
+    share, vacancy = np.zeros((2, len(rows)))
+    if priors.order > 2:
+        level, in_order = priors.contexts, np.lexsort((seated.cell, rows))
+        customers = seated.repeated - seated.merged
+        share[in_order] = level.draw_masses(customers[in_order], seated.hosted[in_order], random)
+        vacant = level.draw_vacant_mass(hosted, random)
+        total = vacant + level.draw_masses(words.hosted, words.hosted, random)
+        total += np.bincount(rows[in_order], share[in_order], len(total))
+        share, vacancy = share / total[rows], (vacant / total)[rows]
+    return {"share": share, "vacancy": vacancy}

@@ -4,6 +4,10 @@ A pair's row is a hash of its first word, the context, and its column a hash of
 pairs of even the most frequent word thus spread over a whole row and a whole column. What is known
 about a word as a whole lives at its hub, which has to talk to the cells of that row and column
 only.
+
+In a model of higher order, a context is several words, joined by tabs. It has a hub like any word,
+but its row is that of its last word. A pair therefore shares its cell with all shorter ones that it
+backs off to.
 """
 
 import math
@@ -13,12 +17,14 @@ from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import binary_array, bytes_of, owners_of, ranges, run_starts, scramble
-from tallyhouse.llm.batches import chunks
+from tallyhouse.llm.batches import chunks, is_long, one_text, windows
 from tallyhouse.llm.parcels import PARCELS, Kind, handfuls
 from tallyhouse.llm.words import SPACE, Tokens
 
@@ -49,10 +55,25 @@ class Grid:
         return (hashes % np.uint64(self.size)).view(np.int64)
 
     def cells(self, pairs: SimpleNamespace) -> np.ndarray:
-        lines = self.hubs(pairs.word.dictionary) % self.side
+        last_words = pairs.word.dictionary
+        while lengths(last_words).max(initial=1) > 1:
+            last_words = shortened(last_words)
+        lines = self.hubs(last_words) % self.side
         return lines[codes(pairs.context)] * self.side + lines[codes(pairs.word)]
 
 
+def lengths(contexts: pa.Array) -> np.ndarray:
+    """The number of words in each context."""
+    data, offsets = bytes_of(contexts)
+    return np.diff(np.searchsorted(np.flatnonzero(data == ord("\t")), offsets)) + 1
+
+
+def shortened(contexts: pa.Array) -> pa.Array:
+    """Each context without its first word, unless that is its only one."""
+    parts = pc.split_pattern(contexts, "\t", max_splits=1)
+    return parts.values.take(parts.offsets.to_numpy()[1:] - 1)
+
+
 def codes(words: pa.DictionaryArray) -> np.ndarray:
     """Each word's place in the dictionary."""
     return words.indices.to_numpy().astype(np.int64)
@@ -64,33 +85,61 @@ def coded(dictionary: pa.Array, places: np.ndarray | None = None) -> pa.Dictiona
     return pa.DictionaryArray.from_arrays(places.astype(np.int32), dictionary, safe=False)
 
 
-def count_pairs(texts: pa.Array, docs: np.ndarray | None = None) -> SimpleNamespace:
+def count_pairs(
+    texts: pa.Array, order: int, docs: np.ndarray | None = None
+) -> Iterator[SimpleNamespace]:
     """The distinct ``context`` and ``word`` with their ``count``; given ``docs``, per ``doc``.
 
-    The empty word ends every text, and is the context of its first word.
+    The empty word ends every text, and fills the contexts of its first words. A long text is counted
+    window by window, each beginning with the context that the one before has left.
     """
-    tokens = Tokens.of(texts)
+    if not is_long(texts):
+        yield _count_pairs(Tokens.of(texts), order, docs, slice(None))
+        return
+    lead = b""
+    for window in windows(texts, whole_words=True):
+        tokens = Tokens.of(one_text(lead + window))
+        yield _count_pairs(tokens, order, docs, slice(lead.count(b" "), -1))
+        lead = tokens.last(order - 1)
+    yield _count_pairs(Tokens.of(one_text(lead)), order, docs, slice(-1, None))
+
+
+def _count_pairs(tokens: Tokens, order: int, docs: np.ndarray | None, own: slice) -> SimpleNamespace:
     data = np.append(tokens.data, np.uint8(SPACE))
     spelled = binary_array(data, np.append(tokens.starts, len(data))).dictionary_encode()
-    places, size = codes(spelled), len(spelled.dictionary)
+    places, dictionary = codes(spelled), spelled.dictionary
     words = np.insert(places[:-1], tokens.offsets[1:], places[-1])
-    keys = np.roll(words, 1) * size + words
+    contexts = earlier = np.roll(words, 1)
+    for _ in range(order - 2):
+        earlier = np.where(earlier == places[-1], earlier, np.roll(earlier, 1))
+        contexts, joined = pd.factorize(earlier * len(dictionary) + contexts)
+        first, rest = (dictionary.take(part) for part in np.divmod(joined, len(dictionary)))
+        tab = pa.scalar(b"\t", dictionary.type)
+        longer = pc.binary_join_element_wise(pc.binary_slice(first, 0, -1), rest, tab)
+        contexts, dictionary = contexts + len(dictionary), pa.concat_arrays([dictionary, longer])
+
+    size = len(dictionary)
+    keys = contexts * size + words
     if docs is not None:
-        keys += owners_of(tokens.offsets + np.arange(len(texts) + 1)) * size**2
-    keys.sort()
+        keys += owners_of(tokens.offsets + np.arange(len(docs) + 1)) * size**2
+    keys = np.sort(keys[own])
     starts = run_starts(keys)
     rest, word = np.divmod(keys[starts], size)
     text, context = np.divmod(rest, size)
     return SimpleNamespace(
-        context=coded(spelled.dictionary, context),
-        word=coded(spelled.dictionary, word),
+        context=coded(dictionary, context),
+        word=coded(dictionary, word),
         count=np.diff(starts, append=len(keys)),
         **({} if docs is None else {"doc": docs[text]}),
     )
 
 
 def deal_pairs(
-    texts: DataFrame, kind: Kind, address: Callable[[SimpleNamespace], np.ndarray], addresses: int
+    texts: DataFrame,
+    order: int,
+    kind: Kind,
+    address: Callable[[SimpleNamespace], np.ndarray],
+    addresses: int,
 ) -> DataFrame:
     """Parcels with the counted pairs of ``text``, per ``doc`` if there is such a column.
 
@@ -108,7 +157,8 @@ def deal_pairs(
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES, rows=1 << 16):
                 docs = batch["doc"][chunk].to_numpy() if "doc" in batch.schema.names else None
-                yield from packed(count_pairs(batch["text"][chunk], docs), strides[-1])
+                for pairs in count_pairs(batch["text"][chunk], order, docs):
+                    yield from packed(pairs, strides[-1])
 
     def recut(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
         for parcels in handfuls(batches):

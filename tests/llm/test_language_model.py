@@ -1,6 +1,8 @@
+import json
 import math
 from collections import Counter
-from itertools import pairwise, product
+from functools import cache
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -31,21 +33,30 @@ UNSEEN = [*(chained(seed, 60) for seed in range(100, 110)), "never w1 seen", cha
 SETTINGS = {"burn_in": 1, "samples": 2, "bytes_per_cell": 1000}
 
 
-def pairs_of(text: str | None) -> list[tuple[str, str]]:
-    return list(pairwise(["", *ascii_words(text), ""]))
+def pairs_of(text: str | None, order: int) -> list[tuple[str, str]]:
+    words = [""] * (order - 1) + [*ascii_words(text), ""]
+    starts = range(len(words) - order + 1)
+    return [("\t".join(words[at : at + order - 1]), words[at + order - 1]) for at in starts]
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    return train_language_model(with_clashes(documents(spark, TRAINING), "address"), **SETTINGS)
+def parent_of(context: str) -> str | None:
+    """The context without its first word; ``None`` stands for the root."""
+    return context.partition("\t")[2] if "\t" in context else None
+
+
+@pytest.fixture(scope="module", params=[2, 4], ids="order {}".format)
+def model(spark, request):
+    docs = with_clashes(documents(spark, TRAINING), "address")
+    return train_language_model(docs, request.param, **SETTINGS)
+
+
+def spelled(words: pa.Array) -> list[str]:
+    return [word.decode()[:-1] for word in words.to_pylist()]
 
 
 def seatings(model) -> list[tuple[Counter, dict]]:
     """Per sample, the tables of every pair and the root's tables of every word."""
 
-    def spelled(words):
-        return [word.decode()[:-1] for word in words.to_pylist()]
-
     def by_address(frame):
         table = frame.toArrow()
         return (table.filter(pc.field("address") == at) for at in table["address"].unique())
@@ -73,31 +84,38 @@ def sums_by(side: int, amounts: Counter) -> Counter:
 
 
 def test_scores_are_the_mean_predictions_of_the_sampled_seatings(spark, model):
-    customers = Counter(pair for text in TRAINING for pair in pairs_of(text))
-    counts = sums_by(1, customers)
+    order = model.priors.order
+    seen = Counter(pair for text in TRAINING for pair in pairs_of(text, order))
+    counts = sums_by(1, seen)
     assert (model.priors.tokens, model.priors.words) == (counts.total(), len(counts))
-    assert model.grid.side == 3
+    assert model.grid.side >= 3
 
     def predictor(tables: Counter, root: dict):
-        hosted, served, root_tables = sums_by(0, tables), sums_by(1, tables), sum(root.values())
-        assert all(1 <= tables[pair] <= count for pair, count in customers.items())
-        assert all(1 <= root[word] <= count for word, count in served.items())
-        assert len(customers) < (root_customers := tables.total()) < customers.total()
-
-        def predict(context: str, word: str) -> float:
-            fresh = (10 + 0.7 * root_tables) / (len(counts) + 1)
-            parent = (served[word] - 0.7 * root.get(word, 0) + fresh) / (10 + root_customers)
-            own = customers[context, word] - 0.8 * tables[context, word]
-            return (own + (10 + 0.8 * hosted[context]) * parent) / (10 + counts[context])
-
-        assert sum(predict("w1", word) for word in [*counts, "unknown"]) == pytest.approx(1)
+        customers = Counter(seen)
+        for (context, word), count in tables.items():
+            customers[parent_of(context), word] += count
+        tables = tables + Counter({(None, word): count for word, count in root.items()})
+        guests, hosted = sums_by(0, customers), sums_by(0, tables)
+        assert tables.keys() == customers.keys() and tables <= customers
+        assert len(customers) < tables.total() < customers.total()
+
+        @cache
+        def predict(context: str | None, word: str) -> float:
+            discount, parent = 0.7, 1 / (len(counts) + 1)
+            if context is not None:
+                discount, parent = 0.8, predict(parent_of(context), word)
+            own = customers[context, word] - discount * tables[context, word]
+            return (own + (10 + discount * hosted[context]) * parent) / (10 + guests[context])
+
+        ((busiest, _), _), *_ = seen.most_common()
+        assert sum(predict(busiest, word) for word in [*counts, "unknown"]) == pytest.approx(1)
         return predict
 
     first, second = (predictor(*sample) for sample in seatings(model))
     texts = TRAINING + UNSEEN
     found = rows_of(score_texts(with_clashes(documents(spark, texts), "doc", "score"), model))
     for number, (text, row) in enumerate(zip(texts, found, strict=True)):
-        pairs, total = pairs_of(text), counts.total() + 0.5 * (len(counts) + 1)
+        pairs, total = pairs_of(text, order), counts.total() + 0.5 * (len(counts) + 1)
         base = sum(math.log10((counts[word] + 0.5) / total) for _, word in pairs)
         score = sum(math.log10((first(*pair) + second(*pair)) / 2) for pair in pairs)
         known = sum(word in counts for _, word in pairs)
@@ -107,14 +125,62 @@ def test_scores_are_the_mean_predictions_of_the_sampled_seatings(spark, model):
 
 
 def test_the_model_ignores_partitioning_and_the_route_of_parcels(spark, model, monkeypatch):
-    monkeypatch.setattr(word_grid, "_FAN_OUT", 2)
+    monkeypatch.setattr(word_grid, "_FAN_OUT", 2 * model.priors.order - 2)
     monkeypatch.setattr(word_grid, "_CHUNK_BYTES", 900)
     monkeypatch.setattr(parcels, "_BYTES_AT_ONCE", 500)
-    again = train_language_model(documents(spark, TRAINING[::-1]).repartition(3), **SETTINGS)
-    assert seatings(again) == seatings(model)
+    docs = documents(spark, TRAINING[::-1]).repartition(3)
+    assert seatings(train_language_model(docs, model.priors.order, **SETTINGS)) == seatings(model)
     assert seatings(model)[0] != seatings(model)[1]
 
 
+def exact_mean_tables(seen: Counter, level: Restaurants, uniform: float) -> Counter:
+    """Each dish's mean number of tables, over all seatings of all levels by their probability."""
+    stirling, discount = np.exp(log_stirling(level.discount, seen.total())), level.discount
+
+    def seatings_above(customers: Counter):
+        for numbers in product(*(range(1, count + 1) for count in customers.values())):
+            tables = Counter(dict(zip(customers, numbers)))
+            weight = math.prod(stirling[tables[dish], count] for dish, count in customers.items())
+            for context, guests in sums_by(0, customers).items():
+                opened = level.strength + discount * np.arange(sums_by(0, tables)[context])
+                weight *= opened.prod() / (level.strength + np.arange(guests)).prod()
+            if context is None:
+                yield tables, weight * uniform ** tables.total()
+                continue
+            above = Counter((parent_of(context), word) for context, word in tables.elements())
+            yield from ((tables + more, weight * odds) for more, odds in seatings_above(above))
+
+    weighted, means = list(seatings_above(seen)), Counter()
+    total = sum(weight for _, weight in weighted)
+    for tables, weight in weighted:
+        means.update({dish: count * weight / total for dish, count in tables.items()})
+    return means
+
+
+def test_sweeps_across_three_levels_reach_the_exactly_enumerated_seating():
+    texts, level = ["a a a a a a", "b a a a", "b a"], Restaurants(0.3, 4.0)
+    seen = Counter(pair for text in texts for pair in pairs_of(text, 3))
+    grid, priors = word_grid.Grid(1), pitman_yor.Priors(3, level, level, seen.total(), 3)
+    (pairs,) = word_grid.count_pairs(pa.array(texts, pa.binary()), 3)
+    dealt = pitman_yor._COUNTED.pack(0, **vars(pairs))
+    counted = pa.concat_tables(pitman_yor._merge_pairs(0, [dealt], grid))
+    words = pa.concat_tables(pitman_yor._merge_words(0, [counted]))
+
+    random, state, totals, drawn = np.random.default_rng(0), words[:0], {"tables": 3, "mass": 0}, []
+    for number in range(1500):
+        vacant = level.draw_vacant_mass(totals["tables"], random)
+        root = level.draw_openness(totals["tables"], random), vacant, vacant + totals["mass"]
+        sweep = pitman_yor._Sweep(number, 0, True, priors, grid, *root)
+        seated = pitman_yor._seat_pairs(0, [counted, state], sweep)
+        state = pa.concat_tables(pitman_yor._seat_words(0, [words, *seated], sweep))
+        totals = json.loads(state.filter(pc.field("kind") == "totals")["body"][0].as_py())
+        drawn.append([*pitman_yor.PAIR_TABLES.unpack(state).tables, totals["tables"]])
+
+    exact, repeated = exact_mean_tables(seen, level, priors.uniform), pitman_yor.PAIRS.unpack(counted)
+    expected = [exact[dish] for dish in zip(spelled(repeated.context), spelled(repeated.word))]
+    assert np.mean(drawn, axis=0) == pytest.approx([*expected, sums_by(0, exact)[None]], rel=0.03)
+
+
 def test_rows_with_one_key_are_added_up(spark, model):
     docs = documents(spark, ["w1 w8", "w1 w8", "w1 w8", None, ""], [-5, 2**62, 2**62, None, None])
     unnamed, once, twice = rows_of(score_texts(docs, model))
