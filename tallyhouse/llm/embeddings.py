@@ -20,28 +20,23 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import list_array, offsets_of, owners_of, ranges
 from tallyhouse.llm.batches import add_columns, chunks
 from tallyhouse.llm.groups import Forest, label_groups
+from tallyhouse.llm.pivots import PROBES, Pivots, fit_pivots, pivot_counts
 from tallyhouse.operators.skew import deal_into_tiles, salted_join
 from tallyhouse.workspace import materialize
 
 _VECTORS_AT_ONCE = 256
 
-# Pivots are at least this many link radii apart. Among closer ones, noise would decide the order.
-_PIVOT_SPACING = 2.5
-
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index.
+    """What the index must achieve.
 
-    A signature has ``signature_pivots`` pivots, the nearest ``posted_pivots`` list the vector, and
-    candidates share ``shared_pivots``. The pivots come from a sample of four times the root of the
-    number of vectors, at most ``max_pivots``; every vector is indexed. A list longer than
-    ``part_rows`` is compared in tiles, by many tasks.
+    It is fitted to find the share ``recall`` of pairs right at the threshold, on a sample of at most
+    ``max_pivots`` vectors and 512 more; every vector is indexed. A list longer than ``part_rows`` is
+    compared in tiles, by many tasks.
     """
 
-    signature_pivots: int = 12
-    posted_pivots: int = 4
-    shared_pivots: int = 5
+    recall: float = 0.97
     max_pivots: int = 16_384
     part_rows: int = 768
 
@@ -99,11 +94,12 @@ def near_duplicate_vectors(
 
 def _search(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """Partial counts of each linked ``node``'s ``links``, with a ``root`` that it can reach."""
-    sign = partial(_signatures, pivots=_choose_pivots(nodes, threshold, index), index=index)
+    pivots = _choose_pivots(nodes, threshold, index)
+    sign = partial(_signatures, pivots=pivots)
     signed = materialize(
         add_columns(nodes.drop("content"), F.col("vector"), sign, "signature array<int>")
     )
-    posted = signed.withColumn("pivot", F.explode(F.slice("signature", 1, index.posted_pivots)))
+    posted = signed.withColumn("pivot", F.explode(F.slice("signature", 1, pivots.posted)))
     member = F.struct("node", "part", "copies", "signature", "vector")
     tiles = (
         deal_into_tiles(posted, ["block", "pivot"], "node", index.part_rows)
@@ -111,20 +107,14 @@ def _search(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
         .agg(F.collect_list(member).alias("members"))
         .where(F.size("members") > 1)
     )
-    compare = partial(_compare_tiles, threshold=threshold, index=index)
+    compare = partial(_compare_tiles, threshold=threshold, pivots=pivots)
     return tiles.drop("block").mapInArrow(compare, "node long, links long, root long")
 
 
-def _choose_pivots(nodes: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    wanted = min(4 * math.isqrt(nodes.count()), index.max_pivots)
-    sample = nodes.orderBy("content").limit(wanted).select("vector").toArrow()["vector"]
-    drawn = _unit_rows(sample.combine_chunks()).astype(np.float32)
-    too_close = 1 - _PIVOT_SPACING**2 * (1 - threshold)
-    kept = 0
-    for candidate in drawn:
-        if not (drawn[:kept] @ candidate > too_close).any():
-            drawn[kept], kept = candidate, kept + 1
-    return drawn[:kept]
+def _choose_pivots(nodes: DataFrame, threshold: float, index: PivotIndex) -> Pivots:
+    counts = pivot_counts(nodes.count(), index.max_pivots)
+    sample = nodes.orderBy("content").limit(counts[-1] + PROBES).select("vector").toArrow()
+    return fit_pivots(_unit_rows(sample["vector"].combine_chunks()), counts, threshold, index.recall)
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -137,20 +127,15 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows
 
 
-def _signatures(vectors: pa.Array, pivots: np.ndarray, index: PivotIndex) -> list[pa.Array]:
+def _signatures(vectors: pa.Array, pivots: Pivots) -> list[pa.Array]:
     """One column: the numbers of each vector's nearest pivots, nearest first."""
-    length, signatures = min(index.signature_pivots, len(pivots)), []
-    for chunk in chunks(vectors, rows=_VECTORS_AT_ONCE):
-        rows = _unit_rows(vectors[chunk])[:, : pivots.shape[1]].astype(np.float32)
-        distances = -rows @ pivots[:, : rows.shape[1]].T
-        nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
-        order = np.take_along_axis(distances, nearest, axis=1).argsort(axis=1)
-        signatures.append(np.take_along_axis(nearest, order, axis=1).astype(np.int32).ravel())
-    return [list_array(np.concatenate(signatures), np.arange(len(vectors) + 1) * length)]
+    some = (_unit_rows(vectors[chunk]) for chunk in chunks(vectors, rows=_VECTORS_AT_ONCE))
+    signatures = np.vstack(list(map(pivots.signatures, some)))
+    return [list_array(signatures.ravel(), np.arange(len(vectors) + 1) * signatures.shape[1])]
 
 
 def _compare_tiles(
-    batches: Iterator[pa.RecordBatch], threshold: float, index: PivotIndex
+    batches: Iterator[pa.RecordBatch], threshold: float, pivots: Pivots
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         node, part, copies, signatures, vectors = batch["members"].flatten().flatten()
@@ -163,7 +148,7 @@ def _compare_tiles(
             own = slice(offsets[number], offsets[number + 1])
             low = np.flatnonzero(part[own] == tile["tile_low"])
             high = np.flatnonzero(part[own] == tile["tile_high"])
-            pairs = _candidates(signatures[own], low, high, tile["pivot"], index)
+            pairs = _candidates(signatures[own], low, high, tile["pivot"], pivots)
             if tile["tile_low"] == tile["tile_high"]:
                 pairs = np.triu(pairs, 1)
             if not pairs.any():
@@ -181,13 +166,13 @@ def _compare_tiles(
 
 
 def _candidates(
-    signatures: np.ndarray, low: np.ndarray, high: np.ndarray, pivot: int, index: PivotIndex
+    signatures: np.ndarray, low: np.ndarray, high: np.ndarray, pivot: int, pivots: Pivots
 ) -> np.ndarray:
     """The pairs of one list that share enough pivots, and meet in no list with a lower number."""
     names, columns = np.unique(signatures, return_inverse=True)
     signed, posted = np.zeros((2, len(signatures), len(names)), np.float32)
     np.put_along_axis(signed, columns, 1, axis=1)
-    np.put_along_axis(posted, columns[:, : index.posted_pivots], 1, axis=1)
+    np.put_along_axis(posted, columns[:, : pivots.posted], 1, axis=1)
     earlier = posted[:, names < pivot]
-    enough = signed[low] @ signed[high].T >= min(index.shared_pivots, signatures.shape[1])
+    enough = signed[low] @ signed[high].T >= pivots.shared
     return enough & (earlier[low] @ earlier[high].T == 0)

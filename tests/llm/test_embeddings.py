@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from tallyhouse.llm import embeddings, queries
 from tallyhouse.llm.embeddings import PivotIndex, near_duplicate_vectors
 from tests.building import rows_of
 from tests.llm.texts import with_clashes
@@ -37,6 +38,30 @@ def test_recall_is_high_right_at_the_threshold_and_nothing_below_it_is_linked(sp
     assert not links[1000:2000].any()
 
 
+def test_the_index_stays_selective_when_all_vectors_share_a_direction(spark, monkeypatch):
+    random, fitted, fit = np.random.default_rng(3), [], embeddings.fit_pivots
+    monkeypatch.setattr(embeddings, "fit_pivots", lambda *given: fitted.append(fit(*given)) or fitted[0])
+    # Any two of these have a cosine of about 0.9.
+    strangers = at_cosine(np.tile(np.eye(1, 64), (10_000, 1)), math.sqrt(0.9), random)
+    vectors = np.vstack([strangers, at_cosine(strangers[:1000], 0.9801, random)])
+    links = np.array([row[1] for row in search(spark, vectors, [0] * len(vectors))])
+    lists = np.bincount(fitted[0].signatures(vectors)[:, : fitted[0].posted].ravel())
+    recall, compared = links[:1000].mean(), (lists**2).sum() / len(vectors) ** 2
+    assert links.max() == 1 and recall >= 0.93 and compared < 0.1
+
+
+def test_the_query_keeps_the_first_vector_of_each_group(spark, tmp_path):
+    rows = [(3, [1.0, 0.0], 0), (2, [1.0, 0.15], 0), (1, [1.0, 0.3], 0), (0, [1.0, 0.0], 1)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.embedding_duplicates(spark, str(tmp_path))
+    assert rows_of(found, "vec_id", "n_links", "component_id", "kept") == [
+        (0, 0, 0, True),
+        (1, 1, 1, True),
+        (2, 2, 1, False),
+        (3, 1, 1, False),
+    ]
+
+
 @pytest.mark.parametrize("part_rows", [16, 768], ids=["tiled", "whole"])
 def test_a_crowd_of_copies_and_a_chain_equal_comparing_all_pairs(spark, part_rows):
     random = np.random.default_rng(2)
