@@ -12,10 +12,11 @@ lost or repeated task can therefore leave an unlisted file, but never a torn or
 import gzip
 import io
 import json
+import re
 import uuid
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from functools import partial
 from hashlib import sha1
@@ -46,6 +47,7 @@ PAGE_FIELD, REFERS_TO_PAGE_FIELD = "Page-ID", "Refers-To-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _RECORD_END = b"\r\n\r\n"
+_VERSION_LINE = re.compile(rb"WARC/[0-9]+\.[0-9]+\s*\n")
 _GZIP_WINDOW = 31
 _BUFFER_BYTES = 1 << 20
 
@@ -73,7 +75,8 @@ def write_archives(
     response and the others are revisits of it. An archive is closed after ``archive_bytes`` of
     records. A null html is an empty payload and a null url an empty target. A null key counts as
     the smallest and is left out of its record. Repeated rows each get a record, all of the same
-    type. Other columns are ignored, and an empty table gives no archive.
+    type. A very long page is one record, which a task holds whole. Other columns are ignored, and an
+    empty table gives no archive.
     """
     payload = F.coalesce(utf8(html), F.lit(b""))
     rows = pages.select(
@@ -166,15 +169,16 @@ def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
 def normalise_archives(archives: DataFrame, folder: str, level: int = 1) -> DataFrame:
     """Rewrite each ``archive`` into ``folder`` with one gzip member per record, and index it.
 
-    Returns per ``source`` the new ``archive``, its ``index``, its number of ``records`` and an
-    ``error``. Records keep their bytes, and the source may have any number of members. Where one is
-    cut off or damaged, the whole records before that point are kept and ``error`` says what is
-    wrong. Null paths are ignored and repeated ones are rewritten once.
+    Returns per ``source`` the new ``archive``, its ``index``, its number of ``records`` and the
+    first ``error``. Records keep their bytes, and the source may have any number of members. What is
+    no record is passed over up to the next one, and counted in ``skipped_bytes``. Where the gzip
+    stream itself is cut off or damaged, the whole records before that point are kept. Null paths are
+    ignored, repeated ones are rewritten once, and an empty table gives no rows.
     """
     sources = materialize(archives.select("archive").dropna().distinct())
     folder = Files(archives.sparkSession, folder).qualified(folder)
     schema = StructType.fromDDL(
-        "source string, archive string, index string, records long, error string"
+        "source string, archive string, index string, records long, skipped_bytes long, error string"
     )
     arrow_schema = to_arrow_schema(schema)
 
@@ -192,44 +196,67 @@ def normalise_file(source: str, folder: str, level: int) -> dict:
     name = source.rpartition("/")[2].removesuffix(".gz").removesuffix(".warc")
     archive = f"{folder}/{quote(name).replace('%', '_').lstrip('._')}-{uuid.uuid4().hex}.warc.gz"
     done = {"source": source, "archive": archive, "index": archive + INDEX_SUFFIX, "records": 0}
+    done["skipped_bytes"] = 0
+
+    def skip(size: int, fault: str) -> None:
+        done["skipped_bytes"] += size
+        done.setdefault("error", fault)
+
     with _open(source) as file, _create(archive) as members, _create(done["index"]) as index:
         inflated, offset = gzip.GzipFile(fileobj=io.BufferedReader(file, _BUFFER_BYTES)), 0
         try:
-            for fields, member in _as_members(inflated, level):
+            for fields, member in _as_members(inflated, level, skip):
                 entry = {"archive": archive, "offset": offset, "length": len(member)}
                 entry["type"], entry["id"] = fields.get("warc-type"), fields.get("warc-record-id")
                 entry["uri"] = fields.get("warc-target-uri")
                 members.write(member)
                 index.write(json.dumps(entry).encode() + b"\n")
                 offset, done["records"] = offset + len(member), done["records"] + 1
-        except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as damage:
-            done["error"] = str(damage)
+        except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
+            skip(0, str(damage))
     return done
 
 
-def _as_members(stream: BinaryIO, level: int) -> Iterator[tuple[dict[str, str], bytes]]:
+def _as_members(
+    stream: BinaryIO, level: int, skip: Callable[[int, str], None]
+) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's fields and its gzip member. Only its length tells where a record ends."""
-    while first_line := stream.readline(_BUFFER_BYTES):
-        if not first_line.strip():
-            continue
-        if not first_line.startswith(b"WARC/"):
-            raise ValueError("a record does not begin with a WARC version")
-        head = _read_head(first_line, stream)
+    while head := _next_head(stream, skip):
         fields = _parse_fields(head)
-        if not fields.get("content-length", "").isdecimal():
-            raise ValueError("a record has no Content-Length")
+        if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+            skip(len(head), "a record has no Content-Length")
+            continue
 
         deflater = zlib.compressobj(level, wbits=_GZIP_WINDOW)
         member, missing = [deflater.compress(head)], int(fields["content-length"])
         while missing:
             piece = stream.read(min(missing, _BUFFER_BYTES))
             if not piece:
-                raise EOFError("the last record is cut off")
+                size = len(head) + int(fields["content-length"]) - missing
+                skip(size, "the last record is cut off")
+                return
             member.append(deflater.compress(piece))
             missing -= len(piece)
         yield fields, b"".join([*member, deflater.compress(_RECORD_END), deflater.flush()])
 
 
+def _next_head(stream: BinaryIO, skip: Callable[[int, str], None]) -> bytes:
+    """The lines from a WARC version up to a blank one; nothing at the end of the stream."""
+    head = bytearray()
+    while line := stream.readline(_BUFFER_BYTES):
+        if version := _VERSION_LINE.match(line) if head else _VERSION_LINE.search(line):
+            if head or version.start():
+                skip(len(head) + version.start(), "a record begins inside something else")
+            head[:] = version.group()
+        elif head:
+            head += line
+            if not line.strip():
+                break
+        elif line.strip():
+            skip(len(line), "a record does not begin with a WARC version")
+    return bytes(head)
+
+
 def _read_head(first_line: bytes, stream: BinaryIO) -> bytes:
     """All lines up to and including the first blank one."""
     lines = [first_line]

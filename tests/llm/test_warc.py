@@ -65,6 +65,16 @@ def test_damage_is_reported_and_the_records_before_it_are_kept(tmp_path, content
     assert gzip.decompress(local(done["archive"]).read_bytes()) == b"".join(RECORDS[:whole_records])
 
 
+def test_records_after_damage_are_recovered_and_what_was_skipped_is_counted(tmp_path):
+    # The damage is made up for the test.
+    junk = [b"stray line\r\n", b"WARC/1.1\r\nNo-Length: 1\r\n\r\nbody\n", b"WARC/1.0\r\nA: b\r\n", b"glued"]
+    content = b"".join(damage + RECORDS[0] + RECORDS[1] for damage in junk)
+    (tmp_path / "in.warc.gz").write_bytes(gzip.compress(content))
+    done = warc.normalise_file(f"file:{tmp_path}/in.warc.gz", f"file:{tmp_path}", level=1)
+    assert (done["records"], done["skipped_bytes"]) == (8, sum(map(len, junk))) and done["error"]
+    assert gzip.decompress(local(done["archive"]).read_bytes()) == b"".join(RECORDS[:2] * 4)
+
+
 def test_pages_come_back_with_copies_as_revisits_of_the_largest_id(spark, tmp_path):
     tricky, long = "ü\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "<p>é" * 900_000
     rows = [
