@@ -12,6 +12,24 @@ from tests.building import rows_of
 from tests.llm.texts import ODD_TEXTS, documents, with_clashes
 
 
+def plain_place(row: int, rows: int, shards: int, seed: int) -> tuple[int, int]:
+    """The shard and slot by eight Feistel layers and cycle walking, in Python's own integers."""
+
+    def mix(value: int) -> int:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value %= 2**64
+            value = (value ^ value >> shift) * factor
+        return value
+
+    half = next(2**bits for bits in range(1, 33) if 4**bits >= rows)
+    while True:
+        left, right = divmod(row, half)
+        for layer in range(1, 9):
+            left, right = right, left ^ mix(right + mix(mix(seed) + layer)) % half
+        if (row := left * half + right) < rows:
+            return row % shards, row // shards
+
+
 @given(st.integers(1, 1100), st.integers(1, 9), st.integers(-5, 5))
 def test_every_row_gets_its_own_place_and_can_be_found_from_it(rows, shards, seed):
     shuffle = Shuffle(rows, shards, seed)
@@ -47,8 +65,7 @@ def test_the_assignment_follows_the_keys_and_not_the_partitioning(spark, many_bl
     assert found == rows_of(other, *columns)
     assert Counter(row[3:] for row in found) == Counter(zip(ids, texts))
     assert [row[3] for row in found] == [None, None, *sorted(ids[2:])]
-    places = zip(range(99), *Shuffle(99, 8, seed=5).place(range(99)))
-    assert [row[:3] for row in found] == list(places)
+    assert [row[:3] for row in found] == [(row, *plain_place(row, 99, 8, 5)) for row in range(99)]
 
 
 def test_a_slot_is_found_in_the_files_by_arithmetic(spark, tmp_path):
