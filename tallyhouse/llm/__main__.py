@@ -18,10 +18,16 @@ _QUERIES = (
     queries.simhash_duplicates,
     queries.piece_round_trip,
     queries.toxicity_scores,
+    queries.url_verdicts,
     queries.filter_interactions,
     queries.document_token_counts,
     queries.phrase_collocations,
 )
+_OPTIONS = {
+    queries.language_model_scores: ("--order", int, "the words in an n-gram"),
+    queries.url_verdicts: ("--labelled", str, "a Parquet table of url and blocked"),
+    queries.document_token_counts: ("--model-file", str, "a .model or .json tokenizer"),
+}
 
 
 def seekable_archives(spark: SparkSession, pattern: str, folder: str) -> DataFrame:
@@ -42,6 +48,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for name, meaning in {**arguments, "output": "a new folder for the result"}.items():
             command.add_argument(name, help=meaning)
+        if job in _OPTIONS:
+            flag, kind, meaning = _OPTIONS[job]
+            command.add_argument(flag, type=kind, default=argparse.SUPPRESS, help=meaning)
     return parser
 
 
@@ -49,7 +58,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
     spark = SparkSession.getActiveSession() or build_session(job.__name__)
-    job(spark, **arguments).write.parquet(output)
+    result = job(spark, **arguments)
+    result.write.parquet(output)
+    if job is seekable_archives and (damaged := result.where("error IS NOT NULL").count()):
+        raise SystemExit(f"{damaged} archives are damaged; {output} says what is lost")
 
 
 if __name__ == "__main__":

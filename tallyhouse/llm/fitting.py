@@ -37,15 +37,17 @@ def minimise(
     size: int,
     steps: int,
     tolerance: float,
+    patience: int = 1,
 ) -> np.ndarray:
     """The minimum of a smooth convex function, by L-BFGS from zero.
 
-    ``objective`` gives the value and the gradient. The search ends after ``steps`` steps, or once a
-    step lowers the value by less than the share ``tolerance``.
+    ``objective`` gives the value and the gradient. The search ends after ``steps`` steps, or once
+    ``patience`` of them together lower the value by less than the share ``tolerance``.
     """
     point = np.zeros(size)
     value, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    recent = deque([value], maxlen=patience)
     for _ in range(steps):
         if not gradient.any():
             break
@@ -57,7 +59,8 @@ def minimise(
             move /= 2
         else:
             break
-        settled = len(history) > 1 and value - new_value <= tolerance * abs(value)
+        settled = len(history) > 1 and recent[0] - new_value <= tolerance * abs(value)
+        recent.append(new_value)
         if move @ (new_gradient - gradient) > 0:
             history.append((move, new_gradient - gradient))
         point, value, gradient = point + move, new_value, new_gradient

@@ -19,6 +19,8 @@ from tallyhouse.llm import (
     simhash,
     token_counts,
     toxicity,
+    url_seeds,
+    urls,
     warc,
 )
 from tallyhouse.llm.settings import read_table
@@ -40,6 +42,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("leaks") > 0).alias("contaminated"),
         F.col("leaks.item_id").alias("item_ids"),
         "leaks",
+        "questions_only",
     )
 
 
@@ -48,7 +51,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
     model = language.train_identifier(docs.where("NOT held_out"))
     identified = language.identify_languages(docs, model)
-    return identified.select("doc_id", "held_out", "lang_pred", "score")
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "familiarity")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
@@ -66,10 +69,10 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     )
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
     """Each document's probability and perplexity. A fifth is held out from training."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 5)
-    model = pitman_yor.train_language_model(docs.where(~held_out))
+    model = pitman_yor.train_language_model(docs.where(~held_out), order)
     return perplexity.score_texts(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -144,6 +147,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.classify(docs, chain).select("doc_id", toxic, "p_toxic", "p_low_quality")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: str | None = None) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or else by a learned model.
+
+    That learns from the Parquet table ``labelled`` of ``url`` and ``blocked``, or from the seeds.
+    """
+    examples = spark.read.parquet(labelled) if labelled else url_seeds.seed_urls(spark)
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, urls.train_url_model(examples), settings.URL_RULES).drop("url")
+
+
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, what each of five filters removes at every step of every order of them.
 

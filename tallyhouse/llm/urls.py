@@ -1,7 +1,7 @@
 """Allowing or blocking URLs: by rules where one fits, and otherwise by logistic regression.
 
-Parsing, features, gradients and scores are all Spark SQL expressions. Judging a table is a single
-projection, without a shuffle or a Python worker.
+Parsing, features, gradients and scores are all Spark SQL expressions. Judging a table needs no
+Python worker, and with a handful of rules it is a single projection. A whole blocklist is joined.
 """
 
 import json
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import columns_except
 from tallyhouse.llm.fitting import minimise
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.workspace import materialize, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
@@ -97,7 +98,9 @@ def train_url_model(
                 sums[bucket] = total
             return sums[_LOSS] + ridge / 2 * (weights @ weights), sums[:_LOSS] + ridge * weights
 
-        return UrlModel(tuple(minimise(objective, buckets + 1, steps, tolerance=1e-2).tolist()))
+        # Where one class is rare, the loss rests for a few steps once the intercept is right.
+        weights = minimise(objective, buckets + 1, steps, tolerance=1e-2, patience=3)
+    return UrlModel(tuple(weights.tolist()))
 
 
 def _gradient(examples: DataFrame, model: UrlModel) -> DataFrame:
@@ -142,10 +145,38 @@ def longest_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
+def join_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """``longest_rule`` as ``fit``, for a table of any number of rows of ``rule`` and ``verdict``.
+
+    Has a row for each distinct ``host`` and ``path`` that some rule fits. Rows of ``rules`` with a
+    null are ignored, and any other verdict than the two known ones fails the job.
+    """
+    verdict, domain = F.col("verdict"), F.substring_index("rule", "/", 1)
+    fault = F.raise_error(F.concat(F.lit("unknown verdict "), verdict))
+    listed = materialize(
+        rules.select("rule", "verdict")
+        .dropna()
+        .withColumn("verdict", F.when(verdict.isin(ALLOW, BLOCK), verdict).otherwise(fault))
+        .withColumn("domain", F.lower(domain))
+        .withColumn("prefix", F.substr("rule", F.length(domain) + 1))
+    )
+    most_labels = listed.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    suffixes = (F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1))
+    distinct = materialize(addresses.select("host", "path").distinct())
+    domains = distinct.withColumn("domain", F.explode(F.array_distinct(F.array(*suffixes))))
+    precedence = F.struct(-F.length("rule"), verdict != BLOCK, "rule")
+    return (
+        salted_join(domains, listed, "domain", F.struct("host", "path"))
+        .where(F.col("path").startswith(F.col("prefix")))
+        .groupBy("host", "path")
+        .agg(F.min_by(F.struct("rule", "verdict"), precedence).alias("fit"))
+    )
+
+
 def judge_urls(
     pages: DataFrame,
     model: UrlModel,
-    rules: Mapping[str, str],
+    rules: Mapping[str, str] | DataFrame,
     threshold: float = 0.5,
     url: str = "url",
 ) -> DataFrame:
@@ -153,8 +184,8 @@ def judge_urls(
 
     Without a rule, a URL is blocked if its probability is above ``threshold``. A URL that is null
     or has no ``://`` has an empty host and path, and gets the probability of the intercept alone.
-    URLs of any length are read whole. Every row is kept, repeated or not, and columns with the five
-    names are replaced.
+    URLs of any length are read whole. Every row is kept, repeated or not, so an empty table stays
+    empty. Columns with the five names are replaced.
     """
     own = columns_except(pages, ["host", "path", "rule", "verdict", "p_block"])
     host, path = host_and_path(F.col(url).cast("string"))
@@ -162,7 +193,13 @@ def judge_urls(
 
     host, path = F.col("host"), F.col("path")
     chance = _sigmoid(model.margin(hashed_grams(host, path, len(model.weights) - 1)))
-    scored = parsed.withColumns({"fit": longest_rule(host, path, rules), "p_block": chance})
+    if isinstance(rules, DataFrame):
+        address = F.struct(host, path).alias("address")
+        fits = materialize(join_rules(parsed, rules).select(address, "fit"))
+        ruled = salted_join(parsed.select("*", address), fits, "address", F.col("row")[url], "left")
+    else:
+        ruled = parsed.withColumn("fit", longest_rule(host, path, rules))
+    scored = ruled.withColumn("p_block", chance)
     learned = F.when(F.col("p_block") > threshold, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("fit.verdict", learned).alias("verdict")
     return scored.select("row.*", "host", "path", "fit.rule", verdict, "p_block")

@@ -22,6 +22,8 @@ def test_foreign_archives_are_rewritten_and_damage_is_listed(spark, tmp_path):
     (tmp_path / "sound crawl.warc.gz").write_bytes(gzip.compress(record * 3))
     # The damage is made up for the test.
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress((record * 2)[:-6]))
-    main(["seekable_archives", *(str(tmp_path / name) for name in ("*.warc.gz", "new", "list"))])
+    paths = (str(tmp_path / name) for name in ("*.warc.gz", "new", "list"))
+    with pytest.raises(SystemExit, match="1 archives are damaged"):
+        main(["seekable_archives", *paths])
     listed = rows_of(spark.read.parquet(str(tmp_path / "list")), "records", "error")
     assert listed == [(1, "the last record is cut off"), (3, None)]

@@ -106,6 +106,19 @@ def test_toxicity_agrees_with_labels_that_training_did_not_see(spark, sample_dir
     assert flagged[~toxic].mean() < 0.03 and flagged[toxic].mean() >= 0.5
 
 
+def test_every_page_is_judged_by_its_rule_or_else_by_the_model(spark, sample_dir):
+    pages, rules = table(sample_dir, "pages"), settings.URL_RULES
+    judged = pages.merge(queries.url_verdicts(spark, sample_dir).toPandas())
+    assert len(judged) == len(pages)
+    for page in judged.itertuples():
+        assert f"://{page.host}{page.path}" in page.url.lower()
+        fitting = (rule for rule in rules if f".{rule}" in page.host + page.path)
+        rule, learned = max(fitting, key=len, default=None), ["allow", "block"][page.p_block > 0.5]
+        assert (page.rule, page.verdict) == (rule, rules.get(rule, learned))
+    spam = judged.host.str.contains("casino|pills|bets|adult|spam|ads-")
+    assert (judged.p_block[spam] > 0.5).mean() > 0.9 and (judged.p_block[~spam] > 0.5).mean() < 0.05
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [
@@ -120,7 +133,8 @@ def test_query_matches_its_sql(spark, sample_dir, query, sql):
             connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected, found = connection.sql(sql), query(spark, sample_dir)
         kinds = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint"}
-        assert found.dtypes == [(n, kinds[str(t)]) for n, t in zip(expected.columns, expected.types)]
+        assert found.columns == expected.columns
+        assert [kind for _, kind in found.dtypes] == [kinds[str(kind)] for kind in expected.types]
         assert_same_rows(found.collect(), expected.fetchall())
 
 

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import urls
+from tallyhouse.llm import url_seeds, urls
 from tests.building import rows_of
+from tests.comparison import assert_same_rows
 from tests.llm.texts import prose, with_clashes
 
 RULES = {"net/": "block", "example.net/en/": "allow", "a.org/x": "allow", "org/xyz": "block"}
@@ -19,7 +20,13 @@ def labelled(spark, seeds):
     return spark.createDataFrame(rows, "url string, blocked boolean")
 
 
-def test_hosts_paths_and_the_longest_rule(spark):
+@pytest.mark.parametrize("as_table", [False, True], ids=["few rules", "a blocklist"])
+def test_hosts_paths_and_the_longest_rule(spark, as_table):
+    rules = RULES
+    if as_table:
+        listed = [*RULES.items(), ("ORG/xyz", "allow"), (None, "block"), ("internet/", None)]
+        many = spark.range(100_000).selectExpr("concat('h', id, '.example.net/')", "'block'")
+        rules = spark.createDataFrame(listed, "rule string, verdict string").union(many)
     expected = [
         (
             "HTTP://WWW.Example.NET/en/A?q=/#f",
@@ -42,8 +49,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
         (None, "", "", None, "allow"),
     ]
     pages = spark.createDataFrame([row[:1] for row in expected], "url string")
-    judged = urls.judge_urls(with_clashes(pages, "host", "fit", "Verdict"), UNDECIDED, RULES)
-    assert judged.select("url", "host", "path", "rule", "verdict").collect() == expected
+    judged = urls.judge_urls(with_clashes(pages, "host", "fit", "Verdict"), UNDECIDED, rules)
+    assert_same_rows(judged.select("url", "host", "path", "rule", "verdict").collect(), expected)
     assert set(rows_of(judged, "fit", "row")) == {("own", "own")}
 
 
@@ -66,6 +73,44 @@ def test_the_model_tells_hosts_from_paths_on_unseen_urls_without_python_or_a_shu
     ] == ["allow", "block"]
 
 
+def test_the_fitted_probabilities_are_those_of_newton_s_method(spark):
+    rows, buckets = labelled(spark, range(15)), 64
+    features = urls.hashed_grams(*urls.host_and_path(F.col("url")), buckets)
+    examples = rows_of(rows.select("url", features, "blocked"))
+    design, target = np.zeros((len(examples), buckets + 1)), [row[2] for row in examples]
+    for line, (_, own, _) in zip(design, examples):
+        line[own], line[-1] = len(own) ** -0.5, 1
+    weights = np.zeros(buckets + 1)
+    for _ in range(20):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * (chance * (1 - chance)) @ design + 0.05 * np.eye(buckets + 1)
+        weights -= np.linalg.solve(curvature, (chance - target) @ design + 0.05 * weights)
+    judged = urls.judge_urls(rows, urls.train_url_model(rows, buckets), {})
+    assert [p for _, p in rows_of(judged, "url", "p_block")] == pytest.approx(chance, abs=0.05)
+
+
+def test_the_seeds_carry_over_to_hosts_that_they_do_not_list(spark):
+    unwanted = (
+        "roulette-online bestcasinos megapoker24 pokerstake freeslotgames betsnow gambling-tips "
+        "luckyjackpots buy-viagra-now discountpills pornclips xxxtube escortgirls clicktracking "
+        "paydayloans replicawatches torrentbay lotterywinner bingohall cialis-shop"
+    ).split()
+    # The first eight have an unwanted word inside them.
+    wanted = (
+        "soundtrack alphabets winery crossroads pillars cheapside farmington clickety-knits "
+        "openstreets birdwatchers chessclub townhall astronomy bakery violinmakers rustlang "
+        "cyclingroutes hospital-north translators weathervane"
+    ).split()
+    rows = [(f"https://www.{host}.example.com/en/1", host) for host in unwanted + wanted]
+    model = urls.train_url_model(url_seeds.seed_urls(spark))
+    judged = urls.judge_urls(spark.createDataFrame(rows, "url string, name string"), model, {})
+    blocked = {name for (name,) in rows_of(judged.where("verdict = 'block'"), "name")}
+    caught = len(blocked.intersection(unwanted))
+    recall, precision = caught / len(unwanted), caught / len(blocked)
+    # So few seeds know their words in new compounds, but take most lookalikes for them too.
+    assert recall >= 0.85 and precision >= 0.65
+
+
 def test_the_gradient_is_that_of_the_log_loss(spark):
     rows = [([0, 2], 1.0, 1), ([1], 0.0, 3), ([], 1.0, 2)]
     examples = spark.createDataFrame(rows, "features array<int>, target double, count long")
