@@ -106,9 +106,10 @@ def further_pages(responses: DataFrame) -> DataFrame:
     pager, page = F.col("document.pager"), F.col("page")
     entries = F.coalesce(*(F.array_size(F.col("document")[array]) for array in arrays))
     is_full = (pager["page"] == page) & (entries >= F.greatest(pager["pageSize"], F.lit(1)))
-    credible = F.greatest(F.try_divide(pager["total"], pager["pageSize"]) + 1, F.lit(_PAGES_ON_TRUST))
+    count, implied = pager["pageCount"], F.try_divide(pager["total"], pager["pageSize"]) + 1
     fault = F.format_string("the pager of %s contradicts itself: %s", "endpoint", F.to_json(pager))
-    stated = F.when(pager["pageCount"] > credible, F.raise_error(fault)).otherwise(pager["pageCount"])
+    incredible = count > F.greatest(implied, F.lit(_PAGES_ON_TRUST))
+    stated = F.when(incredible, F.raise_error(fault)).otherwise(count)
     last = F.when(stated.isNull() & is_full, page + 1).when(page == 1, stated)
     following = F.explode(F.when(last > page, F.sequence(page + 1, last)))
     parsed = payloads.parse_bodies(lists, ", ".join(fields))
@@ -167,7 +168,7 @@ class Pull:
             made = _landed(change, self.name).select(request_identity())
             wanted = REQUESTS.conform(requests).select(request_identity())
             new = materialize(wanted.join(made, "request", "left_anti").select("request.*"))
-            first_seq, count = change.progress.get(_NEXT_SEQ, 0), new.count()
+            first_seq, count = next_payload_seq(change), new.count()
             if count:
                 answers = self.servers.ask(in_arrival_order(new, first_seq))
                 change.append(RESPONSES, answers.withColumn("pull", F.lit(self.name)))
@@ -187,7 +188,10 @@ class Pull:
 
         def retry(change: Change) -> None:
             if not (failed := self.unanswered()).isEmpty():
-                change.upsert(RESPONSES, materialize(self.servers.ask(failed)), ["payload_seq"])
+                again = failed.withColumnRenamed("attempts", "earlier").drop(*ANSWER_COLUMNS)
+                attempts = F.col("attempts") + F.coalesce("earlier", F.lit(0))
+                answers = self.servers.ask(again).withColumn("attempts", attempts)
+                change.upsert(RESPONSES, materialize(answers), ["payload_seq"])
 
         self.store.apply(retry)
 
@@ -262,7 +266,8 @@ def extract_data_values(
 
     def land(change: Change) -> None:
         if not (missing := not_landed(change, pull, wanted)).isEmpty():
-            land_values(change, pull, materialize(pull.servers.ask(value_requests(missing))))
+            responses = fetch_data_values(pull.servers, missing, next_payload_seq(change))
+            land_values(change, pull, responses)
 
     pull.store.apply(land)
     return not_landed(Snapshot(pull.store), pull, wanted)
@@ -273,21 +278,23 @@ def not_landed(snapshot: Snapshot, pull: Pull, wanted: DataFrame) -> DataFrame:
     return wanted.join(snapshot.read(ANSWERED, {(pull.name,)}), wanted.columns, "left_anti")
 
 
-def land_values(change: Change, pull: Pull, answers: DataFrame) -> DataFrame:
-    """Land the records in written answers to ``value_requests``, and note which ids they cover.
+def next_payload_seq(snapshot: Snapshot) -> int:
+    """A place in arrival order after those of all responses that the store has landed."""
+    return snapshot.progress.get(_NEXT_SEQ, 0)
 
-    Unreadable answers go to quarantine. Returns all of them, and whether each has ``landed``.
+
+def land_values(change: Change, pull: Pull, responses: DataFrame) -> DataFrame:
+    """Land the records in written responses to ``value_requests``, and note which ids they cover.
+
+    Unreadable responses go to quarantine. Returns all of them, and whether each has ``landed``.
     """
-    first_seq = change.progress.get(_NEXT_SEQ, 0)
-    change.progress[_NEXT_SEQ] = first_seq + answers.count()
-    # The requests are put in order without their bodies.
-    order = in_arrival_order(REQUESTS.conform(answers), first_seq)
-    order = materialize(order.select(request_identity(), "payload_seq"))
-    responses = answers.select("*", request_identity()).join(order, "request").drop("request")
+    if (last_seq := responses.agg(F.max("payload_seq")).first()[0]) is not None:
+        change.progress[_NEXT_SEQ] = last_seq + 1
 
     sieve = Sieve()
     asked = responses.select(*API_PAYLOADS.columns, F.col("period").alias("requested_period"))
-    values = payloads.scan_data_values(asked, sieve.scan).withColumn("seq", payloads.arrival_order())
+    records = payloads.scan_data_values(asked, sieve.scan)
+    values = records.withColumn("seq", payloads.arrival_order())
     failed = sieve.unreadable().select("payload_seq", F.lit(False).alias("landed"))
     judged = responses.join(failed, "payload_seq", "left").fillna(True, "landed")
     receipts = judged.where("landed").withColumn("source_id", F.explode("ids"))

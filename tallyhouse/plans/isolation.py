@@ -1,8 +1,8 @@
 """Finishing a pull although the source refuses every request that names a bad id.
 
 The source does not say which id it minds, so a refused request is halved until its ids stand alone.
-That is adaptive group testing: in a request of a hundred ids, a bad one costs at most seven halvings
-of two requests each. All requests of one depth are made together, from many tasks.
+That is adaptive group testing: in a request of a hundred ids, a bad one costs at most seven
+halvings of two requests each. All requests of one depth are made together, from many tasks.
 """
 
 from datetime import date
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import relative_periods
 from tallyhouse.operators.keys import union_all
+from tallyhouse.operators.scope import IDS_PER_REQUEST
 from tallyhouse.plans import extract
 from tallyhouse.plans.extract import Pull
 from tallyhouse.schemas import Table, text_columns
@@ -81,7 +82,8 @@ def isolate_refused_ids(
             {"request_key": F.col("dataset"), "ids": F.array("source_id")}
         )
         together = REQUESTS.conform(extract.value_requests(due.where("suspect IS NULL")))
-        exchanges = ask_by_halves(pull.servers, together.union(as_requests(alone, DATA_VALUES_ENDPOINT)))
+        requests = together.union(as_requests(alone, DATA_VALUES_ENDPOINT))
+        exchanges = ask_by_halves(pull.servers, requests)
         _land_exchanges(change, pull, exchanges.withColumn("dataset", F.col("request_key")))
 
     for months in filter(None, (periods[:1], periods[1:])):
@@ -119,17 +121,26 @@ def refused_ids(snapshot: Snapshot, pull: Pull) -> DataFrame:
     return named.where(F.col("outcome") == REFUSED)
 
 
-def ask_by_halves(servers: Servers, requests: DataFrame) -> DataFrame:
-    """Every exchange that comes of making ``requests``, and of halving those that are refused."""
+def ask_by_halves(servers: Servers, requests: DataFrame, first_seq: int = 0) -> DataFrame:
+    """Every exchange that comes of making ``requests``, and of halving those that are refused.
+
+    A ``payload_seq`` counts ids rather than requests, so a half takes the place of its first id.
+    """
     size, middle = F.size("ids"), F.ceil(F.size("ids") / 2).cast("int")
     halves = F.array(F.slice("ids", 1, middle), F.slice("ids", middle + 1, size))
-    exchanges = []
+    seq, exchanges = F.col("payload_seq"), []
+    requests = extract.in_arrival_order(requests)
+    requests = requests.withColumn("payload_seq", first_seq + seq * IDS_PER_REQUEST)
     while True:
         exchanges.append(materialize(servers.ask(requests)))
         divisible = exchanges[-1].where(_is_refused() & (size > 1))
         if divisible.isEmpty():
             return union_all(exchanges)
-        requests = REQUESTS.conform(divisible.withColumn("ids", F.explode(halves)))
+        requests = (
+            divisible.select("*", F.posexplode(halves).alias("side", "half"))
+            .withColumns({"ids": F.col("half"), "payload_seq": seq + F.col("side") * middle})
+            .select(*requests.columns)
+        )
 
 
 def _is_refused() -> Column:
