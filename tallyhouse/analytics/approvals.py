@@ -10,7 +10,7 @@ from tallyhouse.workspace import materialize
 
 
 def status_spells(logs: DataFrame, first: date, last: date) -> DataFrame:
-    """Per ``report_id``, each ``state`` that it was in at the starts of months ``first`` to ``last``.
+    """Per ``report_id``, its ``state`` at the starts of the months from ``first`` to ``last``.
 
     The state was given on the day ``since``, and holds at the starts numbered ``begins`` to
     ``ends``, from 0. It is the description of the latest row logged before, and the lowest of a

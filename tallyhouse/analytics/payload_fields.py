@@ -71,11 +71,11 @@ def _descend(values: DataFrame) -> DataFrame:
         .otherwise(_childless_type(F.col("node")))
     )
     # A value gets its own row along with its first child, or instead of one.
-    roles = F.when(place > 0, F.lit([True])).when(place == 0, F.lit([False, True]))
+    roles = F.expr("IF(pos > 0, array(true), IF(pos = 0, array(false, true), array(false)))")
     is_child, step = F.col("is_child"), F.coalesce(F.concat(F.lit("."), name), F.lit("[]"))
     return (
         values.lateralJoin(children)
-        .select("*", kind.alias("kind"), F.explode(roles.otherwise(F.lit([False]))).alias("is_child"))
+        .select("*", kind.alias("kind"), F.explode(roles).alias("is_child"))
         .select(
             *_RESPONSE,
             F.when(is_child, F.concat("path", step)).otherwise(F.col("path")).alias("path"),

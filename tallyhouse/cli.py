@@ -230,12 +230,13 @@ class Run:
             raise SystemExit(f"{count} requests got no usable answer; run the same pull again")
 
     def extract(self) -> None:
-        """Land one dataset's values for the stored facilities, singling out any that are refused."""
+        """Land one dataset's values for the stored facilities, singling out refused ones."""
         options, store = self.options, self.store()
         if is_central(options.dataset):
             raise SystemExit("central datasets are asked for by supply group; use pull or reload")
-        pull = extract.Pull(store, self.servers([options.dataset]), options.pull or str(options.as_of))
-        on_every_server = F.explode(F.lit(list(pull.servers.sources)).cast("array<bigint>"))
+        servers = self.servers([options.dataset])
+        pull = extract.Pull(store, servers, options.pull or str(options.as_of))
+        on_every_server = F.explode(F.lit(list(servers.sources)).cast("array<bigint>"))
         units = store.read(schemas.FACILITY).select(
             on_every_server.alias("server_id"), F.col("org_unit").alias("source_id")
         )
@@ -264,10 +265,10 @@ class Run:
         entries, files = large_payloads.scan_files(self.spark, *what)
         self.deliver(entries)
         if broken := files.where("NOT readable").first():
-            raise SystemExit(f"some files, such as {broken.response}, are unreadable and gave nothing")
+            raise SystemExit(f"unreadable files, such as {broken.response}, gave nothing")
 
     def sync(self) -> None:
-        """Merge central or standalone sites into the facility table; "all" also follows new codes."""
+        """Merge central or standalone sites into the facility table; "all" follows new codes."""
         _SYNCS[self.options.sites](self.store(), self.responses())
 
     def reassign(self) -> None:
@@ -296,7 +297,7 @@ class Run:
         reconcile.reconcile_load(self.filed_store(), *inputs)
 
     def dashboards(self) -> None:
-        """Carry all loads since the last run through to the dashboards; the first run builds them."""
+        """Carry the loads since the last run through to the dashboards; the first builds them."""
         store = self.filed_store()
         if not dashboard_upkeep.follows_reports(Snapshot(store)):
             dashboard_upkeep.follow_reports(store)

@@ -78,8 +78,8 @@ class CellBalance:
                 cells |= {fate: cells[fate] + (number or 0) for fate, number in totals.items()}
             if 2 * cells["current"] == sum(cells.values()):
                 return cells
-        outcome = "{loaded} loaded, {summed} summed and {rejected} rejected of {current} current cells"
-        raise LoadMismatch([outcome.format(**cells)])
+        written = "{loaded} loaded, {summed} summed and {rejected} rejected".format(**cells)
+        raise LoadMismatch([f"{written} of {cells['current']} current cells"])
 
 
 def load_account(

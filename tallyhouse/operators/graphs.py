@@ -176,4 +176,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _look_up(rows: DataFrame, lookup: DataFrame, spread_by: str, hot: bool) -> DataFrame:
     """A left join on the first column of ``lookup``, salted if some node is ``hot``."""
     key = lookup.columns[0]
-    return salted_join(rows, lookup, key, spread_by, "left") if hot else rows.join(lookup, key, "left")
+    if hot:
+        return salted_join(rows, lookup, key, spread_by, "left")
+    return rows.join(lookup, key, "left")

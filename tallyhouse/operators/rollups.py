@@ -15,7 +15,9 @@ from tallyhouse.programme import PATIENTS, STANDARD, STOCK, Programme
 
 def summed_measures(family: str, programme: Programme) -> dict[str, str]:
     """The measures that a family's central reports sum, and the columns of their sums."""
-    return ROLLUP_MEASURES if family == STOCK else {name: name for name in programme.measures(family)}
+    if family == STOCK:
+        return ROLLUP_MEASURES
+    return {name: name for name in programme.measures(family)}
 
 
 def sum_per_element(rows: DataFrame, family: str, programme: Programme = STANDARD) -> DataFrame:

@@ -1,8 +1,8 @@
 """Sums that follow their rows as those come and go, without being computed again.
 
 A sum alone cannot be taken apart: once a figure is withdrawn, it no longer says whether zero is
-left, or only blanks, or no row at all. So each ``total`` carries an ``item_count`` of its rows and a
-``figure_count`` of those that are not blank (Gupta, Mumick and Subrahmanian, "Maintaining views
+left, or only blanks, or no row at all. So each ``total`` carries an ``item_count`` of its rows and
+a ``figure_count`` of those that are not blank (Gupta, Mumick and Subrahmanian, "Maintaining views
 incrementally", 1993). A delta has the same three columns, with signs, and deltas add up in any
 order and grouping.
 """

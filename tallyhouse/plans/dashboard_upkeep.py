@@ -47,11 +47,11 @@ PENDING_DELTAS = Table(
     {name: COUNTED_DASHBOARDS.columns[name] for name in (*_TOTAL_KEY, *COUNTED_TOTAL)},
 )
 # As a table, this mark makes a load that has overlapped with ``follow_reports`` run again.
-_FOLLOWING = Table("dashboards_follow_reports", {"since_version": "bigint"})
+_MARK = Table("dashboards_follow_reports", {"since_version": "bigint"})
 
 
 def follows_reports(snapshot: Snapshot) -> bool:
-    return bool(snapshot.folders_of(_FOLLOWING))
+    return bool(snapshot.folders_of(_MARK))
 
 
 def follow_reports(store: Store) -> None:
@@ -61,16 +61,12 @@ def follow_reports(store: Store) -> None:
     """
 
     def rebuild(change: Change) -> None:
-        items = _items(change)
-        totals = totals_of(signed_rows(dashboard_figures(*items), _TOTAL_KEY, "figure", 1), _TOTAL_KEY)
-        change.replace(COUNTED_DASHBOARDS, month_labels(totals))
-        change.replace_all(
-            {
-                NATIONAL_CONSUMPTION: totals_of(_consumption(change, COUNTED_DASHBOARDS), _DRUG_MONTH),
-                PENDING_DELTAS: PENDING_DELTAS.empty(change.spark),
-                _FOLLOWING: change.spark.range(1).withColumn("since_version", F.lit(change.version)),
-            }
-        )
+        history = signed_rows(dashboard_figures(*_items(change)), _TOTAL_KEY, "figure", 1)
+        change.replace(COUNTED_DASHBOARDS, month_labels(totals_of(history, _TOTAL_KEY)))
+        national = totals_of(_consumption(change, COUNTED_DASHBOARDS), _DRUG_MONTH)
+        mark = change.spark.range(1).withColumn("since_version", F.lit(change.version))
+        cleared = PENDING_DELTAS.empty(change.spark)
+        change.replace_all({NATIONAL_CONSUMPTION: national, PENDING_DELTAS: cleared, _MARK: mark})
 
     store.apply(rebuild)
 
@@ -79,13 +75,14 @@ def follow_reports(store: Store) -> None:
 def noting_deltas(
     change: Change, reports: DataFrame, partitions: Collection[Partition]
 ) -> Iterator[None]:
-    """Note what the block, which replaces only ``reports`` in ``partitions``, does to the totals."""
+    """Note the deltas of the block, which replaces only ``reports`` in ``partitions``."""
     if not follows_reports(change):
         yield
         return
 
     def as_stored(sign: int) -> DataFrame:
-        own = (rows.join(reports, list(REPORT_KEY), "left_semi") for rows in _items(change, partitions))
+        items = _items(change, partitions)
+        own = (rows.join(reports, list(REPORT_KEY), "left_semi") for rows in items)
         return signed_rows(dashboard_figures(*own), _TOTAL_KEY, "figure", sign)
 
     withdrawn = as_stored(-1)
@@ -108,13 +105,9 @@ def apply_pending_deltas(change: Change, months: Collection[date] = ()) -> list[
         change.replace(COUNTED_DASHBOARDS, updated, partitions)
 
     if changed:
-        national = net_deltas(_consumption(change, PENDING_DELTAS), _DRUG_MONTH)
-        rest = {
-            NATIONAL_CONSUMPTION: apply_deltas(
-                change.read(NATIONAL_CONSUMPTION), national, _DRUG_MONTH
-            ),
-            PENDING_DELTAS: PENDING_DELTAS.empty(change.spark),
-        }
+        consumed = net_deltas(_consumption(change, PENDING_DELTAS), _DRUG_MONTH)
+        national = apply_deltas(change.read(NATIONAL_CONSUMPTION), consumed, _DRUG_MONTH)
+        rest = {NATIONAL_CONSUMPTION: national, PENDING_DELTAS: PENDING_DELTAS.empty(change.spark)}
         run_together(change.spark, [update_totals, partial(change.replace_all, rest)])
     if changed or months:
         _update_plan(change, {*changed, *months})

@@ -29,7 +29,9 @@ def stored_items(snapshot: Snapshot, family: str) -> DataFrame:
     return snapshot.read(stored_programme(snapshot).item_table(family))
 
 
-def adopt_programme(change: Change, programme: Programme, loaded: Collection[str] = ()) -> Programme:
+def adopt_programme(
+    change: Change, programme: Programme, loaded: Collection[str] = ()
+) -> Programme:
     """Add settings to the stored ones, and return them all. No stored file is touched.
 
     A measure keeps its kind and family for good, and a dataset its family once it has reports.

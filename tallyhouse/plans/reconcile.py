@@ -50,7 +50,8 @@ def reconcile_load(
         products = {programme.item_table(family): name for family, name in PRODUCTS.items()}
         headers, items = written(schemas.STORED_REPORTS), {t: written(t) for t in products}
         rejects = written(schemas.REJECTED_CELLS, SUBMISSION_KEY)
-        account = materialize(load_account(selected, lookups, reports.rows, headers, items, rejects))
+        given = selected, lookups, reports.rows
+        account = materialize(load_account(*given, headers, items, rejects))
 
         faults = {
             "the fates do not add up": account.where(f"records <> {' + '.join(FATES)}"),

@@ -93,7 +93,8 @@ patients_now AS (
 )
 SELECT dashboard, period_begin, facility_id, target_id,
        CASE WHEN earlier.n IS NULL THEN 'added' WHEN later.n IS NULL THEN 'removed'
-            WHEN earlier.total IS DISTINCT FROM later.total THEN 'changed' ELSE 'same' END AS change,
+            WHEN earlier.total IS DISTINCT FROM later.total THEN 'changed'
+            ELSE 'same' END AS change,
        earlier.total AS old_total, later.total AS new_total, coalesce(later.n, 0) AS item_count
 FROM ({_dashboards_of("stock_lines", "patient_lines")}) AS earlier
 FULL JOIN ({_dashboards_of("stock_now", "patients_now")}) AS later

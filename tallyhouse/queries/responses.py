@@ -78,7 +78,9 @@ def list_catalogs_in_ranges(
 LIST_CATALOGS_IN_RANGES_SQL = LIST_CATALOGS_SQL
 
 
-def scan_values_in_ranges(spark: SparkSession, data_dir: str, range_bytes: int = 1 << 14) -> DataFrame:
+def scan_values_in_ranges(
+    spark: SparkSession, data_dir: str, range_bytes: int = 1 << 14
+) -> DataFrame:
     """``scan_data_values`` with every body parsed in byte ranges, as a very large one always is."""
     return _scan_values(spark, data_dir, Sieve(0, range_bytes))
 

@@ -69,7 +69,8 @@ FROM source_responses"""
 _GROUPS = _listed("lists", "central_grp", "organisationUnitGroups")
 _DETAILS = f"""
 SELECT server_id, 'satellite', id, NULL, NULL FROM {_GROUPS}
-UNION ALL SELECT server_id, 'metadata', id, NULL, NULL FROM {_listed("lists", "datasets", "dataSets")}"""
+UNION ALL
+SELECT server_id, 'metadata', id, NULL, NULL FROM {_listed("lists", "datasets", "dataSets")}"""
 _ELEMENTS_AND_VALUES = f"""
 SELECT server_id, 'element', id, NULL, NULL FROM {_listed("details", "metadata", "dataElements")}
 UNION ALL
@@ -97,8 +98,8 @@ SELECT request[1]::BIGINT AS server_id, request[2] AS endpoint, request[3] AS re
        request[4] AS period, request[5] AS ids, page,
        (SELECT count(*) FROM recorded
         WHERE recorded.request = asked.request AND recorded.page = asked.page
-          AND recorded.response_id <= coalesce(asked.response_id, recorded.response_id)) AS attempts,
-       response_id, body
+          AND recorded.response_id <= coalesce(asked.response_id, recorded.response_id)
+       ) AS attempts, response_id, body
 FROM (FROM lists UNION ALL FROM details UNION ALL FROM rest) AS asked
 """
 

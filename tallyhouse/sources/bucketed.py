@@ -63,16 +63,16 @@ def write_bucketed(
     get none. Nor does one in which a hot key would crowd a bucket, since only a join that shuffles
     can split such a key.
     """
-    writes = {table: partial(_write_plain, rows) for table, rows in tables.items()}
+    writes = {table.name: partial(_write_plain, rows) for table, rows in tables.items()}
     for keys in JOINED_TABLES:
         own = [table for table in keys if table in tables]
         largest = max(run_together(spark, (tables[table].count for table in own)), default=0)
         buckets = max(math.ceil(largest / bucket_rows), spark.sparkContext.defaultParallelism)
         for table in own:
             layout = keys[table], buckets, _CROWDING * bucket_rows
-            writes[table] = partial(_write_buckets, table, tables[table], *layout)
-    actions = (partial(write, f"{data_dir}/{table.name}.parquet") for table, write in writes.items())
-    return dict(zip((table.name for table in writes), run_together(spark, actions), strict=True))
+            writes[table.name] = partial(_write_buckets, table, tables[table], *layout)
+    actions = (partial(write, f"{data_dir}/{name}.parquet") for name, write in writes.items())
+    return dict(zip(writes, run_together(spark, actions), strict=True))
 
 
 def _write_plain(rows: DataFrame, folder: str) -> None:

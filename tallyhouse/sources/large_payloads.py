@@ -15,8 +15,10 @@ from tallyhouse.sources.payloads import array_field, parse_bodies
 from tallyhouse.workspace import materialize
 
 
-def scan_ranges(ranges: DataFrame, array: str, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Each entry's ``response``, ``position`` and ``fields``; and which responses are ``readable``."""
+def scan_ranges(
+    ranges: DataFrame, array: str, fields: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Each entry's ``response``, ``position`` and ``fields``; and what is ``readable``."""
     outlines, runs = split_bodies(ranges)
     # A filler stands for the neighbouring run, so that the comma between them is checked as well.
     is_array = F.col("bracket") == "["

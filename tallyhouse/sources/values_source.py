@@ -159,7 +159,8 @@ def read_responses(
     )
     # In this order, the statistics of the files lead each task to its own range.
     lists.orderBy("parameter", "request_no").write.parquet(folder)
-    counts = dict(spark.read.schema(lists.schema).parquet(folder).groupBy("parameter").count().collect())
+    written = spark.read.schema(lists.schema).parquet(folder)
+    counts = dict(written.groupBy("parameter").count().collect())
 
     parameters = {name: request_parameter(name) for name in ids.datasets}
     settings = {

@@ -49,7 +49,7 @@ def record(change: Change, log: Table, batch: DataFrame) -> DataFrame:
 
 
 def logged_values(snapshot: Snapshot, log: Table, wanted: DataFrame) -> DataFrame:
-    """All values of the ``org_unit`` and ``period_begin`` in ``wanted``, and some of other units."""
+    """All values of the ``org_unit`` and ``period_begin`` in ``wanted``, among others."""
     shards = F.slice(F.collect_set(_shard()), 1, _FEW_SHARDS + 1)
     months = dict(wanted.groupBy(F.col("period_begin").cast("string")).agg(shards).collect())
     sparse = {month: own for month, own in months.items() if len(own) <= _FEW_SHARDS}

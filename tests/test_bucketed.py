@@ -22,7 +22,9 @@ def test_report_and_order_lines_need_no_exchange(spark, awkward_dir):
     assert plan_of(Tables(spark, awkward_dir).stock_lines()).count("Exchange") == 2
 
 
-def test_a_later_session_finds_the_buckets_and_a_crowded_table_gets_none(spark, awkward_dir, tmp_path):
+def test_a_later_session_finds_the_buckets_and_a_crowded_table_gets_none(
+    spark, awkward_dir, tmp_path
+):
     plain, bucketed = Tables(spark, awkward_dir), Tables(spark, str(tmp_path / "it's new"))
     hot = F.expr("IF(regimen_id < 2, 0, report_id)")
     tables = {

@@ -10,7 +10,7 @@ from tallyhouse.queries.dashboards import MONTH_END_CLOSE_SQL, MONTHLY_STOCK_SQL
 from tallyhouse.sources.store import Store
 from tests.building import rows_of, site_list, write_tables
 from tests.comparison import assert_matches_sql, fetch
-from tests.small_network import COMBOS, ELEMENTS, FACILITIES, stored_items
+from tests.small_network import CELLS, COMBOS, ELEMENTS, FACILITIES, stored_items, value_rows
 
 
 def test_a_load_defaults_to_last_months_central_stock_reports():
@@ -44,6 +44,40 @@ def test_a_store_is_started_closed_and_exported(spark, tmp_path, awkward_dir, ca
     assert_matches_sql(result, MONTH_END_CLOSE_SQL, awkward_dir)
 
 
+def test_settings_reach_a_reconciled_load_and_the_dashboards_follow(spark, tmp_path, capsys):
+    cells = [*CELLS, ("F-TB", "u2", "drug", "BACK", "4"), ("F-TB", "u2", "drug", "count", "2")]
+    tables = {
+        schemas.FACILITY: FACILITIES,
+        schemas.ELEMENT_MAP: ELEMENTS,
+        schemas.CATEGORY_MAP: [*COMBOS, ("back", "returned")],
+        schemas.DATA_VALUES: value_rows(cells),
+    }
+    (tmp_path / "forms.json").write_text(json.dumps({"families": {"F-TB": "cdrr"}}))
+    store, data = ["--store", str(tmp_path / "store")], ["--data", str(tmp_path / "bucketed")]
+    cli.main(["bucket", "--data", write_tables(tmp_path, tables), data[1]])
+    cli.main(["init", *store, *data])
+    cli.main(["dashboards", *store])
+    cli.main(["configure", *store, *data, "--settings", str(tmp_path / "forms.json")])
+    cli.main(["reconcile", *store, *data, "--as-of", "2020-03-15"])
+    cli.main(["dashboards", *store])
+    assert capsys.readouterr().out.endswith("updated: 2020-02-01\n")
+
+    def exported(table: str, column: str, **where: str) -> list[str]:
+        cli.main(["export", table, *store])
+        rows = csv.DictReader(io.StringIO(capsys.readouterr().out))
+        return [row[column] for row in rows if where.items() <= row.items()]
+
+    assert exported("stock_items", "returned", dataset="F-TB") == ["4.0000"]
+    assert exported("load_account", "loaded", dataset="F-TB") == ["2"]
+    assert exported("dashboard_totals", "total", dashboard="stock", facility_id="2") == ["42.0000"]
+
+
+def test_saved_responses_are_unpacked(spark, tmp_path, capsys):
+    (tmp_path / "sites.json").write_text(json.dumps(site_list(1)))
+    cli.main(["unpack", str(tmp_path / "sites.json"), "--fields", "code", "name"])
+    assert capsys.readouterr().out.endswith("sites.json,0,1,Site 1\n")
+
+
 def test_a_query_is_run_by_name(spark, tmp_path, awkward_dir):
     output = str(tmp_path / "result")
     cli.main(["query", "monthly_stock", "--data", awkward_dir, "--output", output])
@@ -122,3 +156,11 @@ def test_one_dataset_is_pulled_by_its_own_paths_and_reloaded_month_by_month(
         "F-CDRR:2:202003": {"count": 3},
         "F-CDRR:2:202002": {"count": 20},
     }
+
+    save("202001", "1")
+    every_unit = "".join(f"&orgUnit=u{number}" for number in range(1, 5))
+    (tmp_path / "own-202001&orgUnit=u2").rename(tmp_path / f"own-202001{every_unit}")
+    january = ["--store", store.root, "--window", "LAST_MONTH", "--as-of", "2020-02-15"]
+    cli.main(["extract", *source, *january])
+    cli.main(["backfill", "--extracted", "--datasets", "F-CDRR", *data, *january])
+    assert stored_items(store)["F-CDRR:2:202001"] == {"count": 1}

@@ -145,4 +145,5 @@ def test_an_overlapping_load_a_correction_and_a_refresh_all_keep_in_step(spark,
     stocked.apply(reassign.reassign_reports)
     refresh_dashboards(stocked, JANUARY)
     assert_equal_to_a_rebuild(stocked)
-    assert ("stock", "February", 1, 7, 99) in rows_of(stocked.read(schemas.STORED_DASHBOARDS), *TOTAL)
+    totals = rows_of(stocked.read(schemas.STORED_DASHBOARDS), *TOTAL)
+    assert ("stock", "February", 1, 7, 99) in totals

@@ -195,7 +195,8 @@ def test_a_pull_of_recorded_servers_makes_the_requests_of_a_client_walking_them(
 def test_a_page_count_that_the_pager_itself_contradicts_is_not_followed(spark):
     def pages(**pager: int) -> int:
         request = as_requests(spark.sql("SELECT 1L AS server_id"), "central")
-        return extract.further_pages(request.withColumn("body", F.lit(json.dumps({"pager": pager})))).count()
+        body = F.lit(json.dumps({"pager": pager}))
+        return extract.further_pages(request.withColumn("body", body)).count()
 
     assert pages(pageCount=3, total=1, pageSize=50) == 2
     assert pages(pageCount=20_000, total=999_999, pageSize=50) == 19_999

@@ -33,7 +33,9 @@ def extended(spark):
     return Lookups.prepare(*lookup_tables(spark), PROGRAMME)
 
 
-def test_added_measures_become_typed_columns_that_no_later_job_loses(spark, store, lookups, extended):
+def test_added_measures_become_typed_columns_that_no_later_job_loses(
+    spark, store, lookups, extended
+):
     january = value_rows([("F-CDRR", "u1", "drug", "losses", "1")], "202001")
     load_reports(store, frame(spark, schemas.DATA_VALUES, january), lookups, ["F-CDRR"])
     (january_folder,) = Snapshot(store).folders["stock_items"]
@@ -50,7 +52,7 @@ def test_added_measures_become_typed_columns_that_no_later_job_loses(spark, stor
     ]
     load_reports(store, values(spark, cells), extended)
     # A load that knows nothing of the settings rewrites the month, and then site 4 takes over u2.
-    load_reports(store, values(spark, [("F-CDRR", "u1", "drug", "count", "3")]), lookups, ["F-CDRR"])
+    load_reports(store, values(spark, [("F-CDRR", "u1", "drug", "count", "3")]), lookups)
     units = F.expr("CASE id WHEN 2 THEN NULL WHEN 4 THEN 'u2' ELSE org_unit END")
     store.replace_tables({schemas.FACILITY: lookup_tables(spark)[1].withColumn("org_unit", units)})
     store.apply(reassign.reassign_reports)
@@ -104,8 +106,8 @@ def test_a_dataset_is_loaded_as_the_family_that_the_settings_give_it(spark, stor
 
 
 def test_the_category_map_can_name_the_columns(spark):
-    category_map = frame(spark, schemas.CATEGORY_MAP, [*COMBOS, ("a", "wasted"), ("b", "counted_on")])
-    added = PROGRAMME.with_categories(category_map).added
+    combos = [*COMBOS, ("a", "wasted"), ("b", "counted_on")]
+    added = PROGRAMME.with_categories(frame(spark, schemas.CATEGORY_MAP, combos)).added
     assert added == (*PROGRAMME.added, Measure(None, "wasted"))
 
 

@@ -50,7 +50,7 @@ def test_one_network_of_all_units_is_spread(spark, unaided):
 def test_the_edges_of_one_giant_star_are_spread_in_every_join(spark, unaided, monkeypatch):
     joins, look_up = [], graphs._look_up
     monkeypatch.setattr(graphs, "_HOT_DEGREE", 100)
-    monkeypatch.setattr(graphs, "_look_up", lambda *given: joins.append(look_up(*given)) or joins[-1])
+    monkeypatch.setattr(graphs, "_look_up", lambda *of: joins.append(look_up(*of)) or joins[-1])
     labels = graphs.connected_components(spark.range(4001).selectExpr("id AS a", "2000L AS b"))
     assert_spread(labels, 4001)
     assert labels.select("component").distinct().count() == 1

@@ -298,7 +298,8 @@ def test_one_late_cell_reads_a_small_part_of_its_month(spark, store):
     rest = "'F-CDRR' AS dataset", "'drug' AS element", "'count' AS combo"
     store.apply(value_log.record, log, spark.range(0, month, 1, 1).selectExpr(*cell, *rest))
     with store.change() as change:
-        touched = value_log.record(change, log, spark.range(month, month + 1).selectExpr(*cell, *rest))
+        late = spark.range(month, month + 1).selectExpr(*cell, *rest)
+        touched = value_log.record(change, log, late)
         found = value_log.logged_values(change, log, touched)
         assert found.toArrow()["org_unit"].to_pylist().count("u0") == 101
         leaves = found._jdf.queryExecution().executedPlan().collectLeaves()

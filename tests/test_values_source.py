@@ -1,6 +1,5 @@
 """The source system as a table. Saved responses take the place of a server."""
 
-import json
 from dataclasses import replace
 
 import pytest
@@ -20,11 +19,11 @@ SOURCE_IDS = "parameter string, source_id string"
 
 def test_a_filter_on_dataset_and_month_opens_only_those_responses(spark, tmp_path):
     source = api.FolderSource(str(tmp_path))
-    asked = {f"own&period=%s&orgUnit={'&orgUnit='.join(UNITS[at : at + 100])}" for at in (0, 100, 200)}
+    asked = {"&orgUnit=".join(["own&period=%s", *UNITS[at : at + 100]]) for at in (0, 100, 200)}
     for request in [*asked, "summed&period=%s&orgUnitGroup=g+%%C3%%BC%%7E*"]:
         for period in PERIODS:
             path = f"dataValueSets.json?dataSet={request % period}"
-            entries = [{"period": period, "value": path[-4:]}, {"period": "199901", "value": "other"}]
+            entries = [{"period": period, "value": path[-4:]}, {"period": "199901", "value": "x"}]
             if (request in asked) == (period != "201912"):
                 save(source, path, {"dataValues": entries})
             else:
@@ -46,7 +45,7 @@ def test_a_filter_on_dataset_and_month_opens_only_those_responses(spark, tmp_pat
 
 
 def test_a_live_source_keeps_its_password_out_of_plans_and_a_gap_fails_the_query(spark, tmp_path):
-    (tmp_path / "own-202002&orgUnit=u1").write_text(json.dumps({"dataValues": [{"period": "202002"}]}))
+    (tmp_path / "own-202002&orgUnit=u1").write_text('{"dataValues": [{"period": "202002"}]}')
     ids = replace(IDS, paths=api.RequestPaths(data_values="%s-%s"))
     source = replace(LIVE, base_url=tmp_path.as_uri())
     units = spark.createDataFrame([("orgUnit", "u1")], SOURCE_IDS)
