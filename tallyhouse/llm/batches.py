@@ -52,7 +52,8 @@ def windows(texts: pa.Array, whole_words: bool = False) -> Iterator[bytes]:
     data, start = memoryview(texts[0].as_buffer()), 0
     while start < len(data):
         aim = min(start + WINDOW_BYTES, len(data))
-        stop = _WORD_EDGE.search(data, aim, len(data) if whole_words else aim + WINDOW_BYTES).start()
+        limit = len(data) if whole_words else aim + WINDOW_BYTES
+        stop = _WORD_EDGE.search(data, aim, limit).start()
         if not whole_words:
             stop = _CHARACTER_EDGE.search(data, stop, stop + 3).start()
         yield bytes(data[start:stop])

@@ -28,6 +28,9 @@ from tallyhouse.workspace import materialize
 _K1 = 1.2
 _B = 0.75
 
+# Words that lie further apart than so many characters, on average, are not read as one quotation.
+_WIDEST_WORD = 4096
+
 
 @dataclass(frozen=True)
 class Search:
@@ -55,7 +58,7 @@ class Search:
 
 
 class ItemIndex:
-    """Items with their ``item_id``, ``question`` and ``answer`` words, ``length`` and ``postings``."""
+    """Items with their ``item_id``, ``question``, ``answer``, ``length`` and ``postings``."""
 
     def __init__(self, items: pa.Table, search: Search):
         self._search, self._items = search, items.drop_columns("postings").combine_chunks()
@@ -94,11 +97,13 @@ class ItemIndex:
             text = lead + window.decode(errors="replace")
             words = Words(Characters.of(one_text(text.encode())))
             for item, match in self._search_words(words)[0].items():
-                _keep_better(found, item, match | {at: match[at] + origin for at in ("start", "end")})
+                span = {edge: match[edge] + origin for edge in ("start", "end")}
+                _keep_better(found, item, match | span)
             # Passages keep their places, because the next window begins where one of them does.
             stride, count = self._search.passage_words - self._search.piece_words, words.offsets[-1]
             first = max(count - self._reach, 0) // stride * stride
             passed = words.span(0, first, first)[0] if count else len(text)
+            passed = max(passed, len(text) - self._reach * _WIDEST_WORD)
             lead, origin = text[passed:], origin + passed
         return found
 
@@ -195,7 +200,8 @@ def find_leaks(
     """
     matches = (
         f"array<struct<item_id: {items.select(item_id).dtypes[0][1]}, score: double, "
-        "question_overlap: double, answer_overlap: double, start: long, end: long, leaked: boolean>>"
+        "question_overlap: double, answer_overlap: double, start: long, end: long, "
+        "leaked: boolean>>"
     )
     rows = docs.select(F.struct(*columns_except(docs, ["leaks", "questions_only"])).alias("row"))
     content = utf8(F.col("row")[text])
@@ -204,7 +210,8 @@ def find_leaks(
     for number, index in enumerate(_indexes(_item_words(items, item_id, question, answer), search)):
         # A worker holds one index at a time. All passes but the last write down just their finds.
         if number:
-            earlier.append(materialize(searched.where("size(matches) > 0").select(digest, "matches")))
+            found = searched.where("size(matches) > 0")
+            earlier.append(materialize(found.select(digest, "matches")))
         searched = add_columns(rows, content, index.matches, f"matches {matches}")
     if earlier:
         finds = union_all(earlier).distinct().groupBy("digest")
@@ -216,7 +223,8 @@ def find_leaks(
         chosen = F.filter("matches", lambda match: match["leaked"] == leaked)
         return F.sort_array(F.transform(chosen, lambda match: match.dropFields("leaked")))
 
-    return searched.select("row.*", those(True).alias("leaks"), those(False).alias("questions_only"))
+    lists = those(leaked=True).alias("leaks"), those(leaked=False).alias("questions_only")
+    return searched.select("row.*", *lists)
 
 
 def _item_words(items: DataFrame, item_id: str, question: str, answer: str | None) -> DataFrame:
@@ -261,7 +269,7 @@ def _indexes(items: DataFrame, search: Search) -> Iterator[ItemIndex]:
         # Pieces of similar length have similar impacts, which keeps the blocks' bounds tight.
         sized = own.withColumn("size", F.col("length") / F.col("pieces")).toArrow().sort_by("size")
         if sized.num_rows:
-            yield ItemIndex(sized.select(["item_id", "question", "answer", "length", "postings"]), search)
+            yield ItemIndex(sized.drop_columns(["item", "pieces", "size"]), search)
 
 
 def _bm25_postings(items: DataFrame, pieces: int, mean_length: float) -> DataFrame:

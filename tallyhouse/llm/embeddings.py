@@ -31,9 +31,9 @@ _VECTORS_AT_ONCE = 256
 class PivotIndex:
     """What the index must achieve.
 
-    It is fitted to find the share ``recall`` of pairs right at the threshold, on a sample of at most
-    ``max_pivots`` vectors and 512 more; every vector is indexed. A list longer than ``part_rows`` is
-    compared in tiles, by many tasks.
+    It is fitted to find the share ``recall`` of pairs right at the threshold, on a sample of at
+    most ``max_pivots`` vectors and 512 more; every vector is indexed. A list longer than
+    ``part_rows`` is compared in tiles, by many tasks.
     """
 
     recall: float = 0.97
@@ -114,7 +114,8 @@ def _search(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
 def _choose_pivots(nodes: DataFrame, threshold: float, index: PivotIndex) -> Pivots:
     counts = pivot_counts(nodes.count(), index.max_pivots)
     sample = nodes.orderBy("content").limit(counts[-1] + PROBES).select("vector").toArrow()
-    return fit_pivots(_unit_rows(sample["vector"].combine_chunks()), counts, threshold, index.recall)
+    rows = _unit_rows(sample["vector"].combine_chunks())
+    return fit_pivots(rows, counts, threshold, index.recall)
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:

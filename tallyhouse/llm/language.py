@@ -79,7 +79,8 @@ def _grams_in_windows(texts: pa.Array, longest_gram: int) -> tuple[np.ndarray, n
         points = np.append(points[max(len(points) - longest_gram + 1, 0) :], own)
         points = points[np.append(True, (points[1:] != SPACE) | (points[:-1] != SPACE))]
         few, many = _grams(points, np.zeros_like(points), longest_gram)
-        shorter, longest = sorted_distinct(np.append(shorter, few)), longest.merge(many, sys.maxsize)
+        shorter = sorted_distinct(np.append(shorter, few))
+        longest = longest.merge(many, capacity=sys.maxsize)
     return has_letter, shorter, longest
 
 
@@ -164,7 +165,8 @@ class LanguageIdentifier:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The language, the score and the familiarity of each text."""
-        names, (scores, shares) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
+        names = np.full(len(texts), UNDETERMINED, object)
+        scores, shares = np.zeros((2, len(texts)))
         for chunk in chunks(texts, rows=_TEXTS_AT_ONCE) if self.languages else ():
             spectra = Spectra(texts[chunk], self.landmarks.longest_gram)
             outputs = self.outputs(spectra)[spectra.has_letter]
@@ -279,8 +281,8 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier, text: str = "
     foreign language in a known script can score high. Those have a low familiarity: the share of a
     text's longest n-grams that the model has seen, over what is usual for its language, at most 1.
 
-    A text that is null or has no letter is ``und``, with both numbers 0. A very long text is read in
-    windows. Every row is kept, repeated or not, so an empty table stays empty. Columns with the
+    A text that is null or has no letter is ``und``, with both numbers 0. A very long text is read
+    in windows. Every row is kept, repeated or not, so an empty table stays empty. Columns with the
     three names are replaced.
     """
     schema = "lang_pred string, score double, familiarity double"

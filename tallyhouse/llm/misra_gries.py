@@ -30,7 +30,7 @@ class Summary:
 
     @classmethod
     def of(cls, keys: np.ndarray, weights: np.ndarray | None = None) -> "Summary":
-        """The exact summary of keys that occur once each time they are listed, or by ``weights``."""
+        """The exact summary of a list of keys, each entry counting once or by its weight."""
         if weights is None:
             keys = np.sort(keys)
             firsts = run_starts(keys)

@@ -1,8 +1,8 @@
 """A corpus as blocks of words of bounded size, and the phrases in such a block.
 
-Texts are cut into pieces at line breaks and at the marks ``.,;:!?``, and pieces into words at spaces
-and tabs. A phrase never leaves its piece. In a block, A to Z are in lower case and each word is
-followed by one byte: a line feed if it ends its piece, and otherwise a space.
+Texts are cut into pieces at line breaks and at the marks ``.,;:!?``, and pieces into words at
+spaces and tabs. A phrase never leaves its piece. In a block, A to Z are in lower case and each word
+is followed by one byte: a line feed if it ends its piece, and otherwise a space.
 """
 
 import re

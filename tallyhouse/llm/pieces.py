@@ -179,7 +179,8 @@ class Tokenizer:
             used, owners = words.indices.to_numpy(), owners_of(np.searchsorted(cuts[:-1], bounds))
             lengths = np.diff(offsets)
             ids.append(best.take(ranges(offsets[used], lengths[used])))
-            totals += [np.bincount(owners, x[used], len(texts)) for x in (lengths, scores, fallbacks)]
+            per_word = lengths, scores, fallbacks
+            totals += [np.bincount(owners, each[used], len(texts)) for each in per_word]
         lengths, _, fallbacks = totals.astype(np.int64)
         lists = list_array(np.concatenate(ids), offsets_of(lengths), texts.is_null())
         return lists, totals[1], fallbacks

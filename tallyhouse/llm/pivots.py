@@ -1,8 +1,9 @@
 """Choosing the pivots of a permutation index, and how many of them a vector must be posted to.
 
-Embeddings often share a common direction, so that even unrelated ones have a high cosine. Pivots are
-therefore compared from the sample's centre. How far a link reaches from there depends on the data,
-so the index is tried out on pairs planted right at the threshold, and made just wide enough for them.
+Embeddings often share a common direction, so that even unrelated ones have a high cosine. Pivots
+are therefore compared from the sample's centre. How far a link reaches from there depends on the
+data, so the index is tried out on pairs planted right at the threshold, and made just wide enough
+for them.
 """
 
 import math
@@ -53,8 +54,9 @@ def pivot_counts(vectors: int, max_pivots: int) -> list[int]:
 def fit_pivots(sample: np.ndarray, counts: list[int], threshold: float, recall: float) -> Pivots:
     """The most selective index that finds the share ``recall`` of pairs at cosine ``threshold``.
 
-    ``sample`` has unit rows in random order. If no index beats comparing all pairs, as for a handful
-    of vectors or a single crowd of near copies, the result has one pivot and so does just that.
+    ``sample`` has unit rows in random order. If no index beats comparing all pairs, as for a
+    handful of vectors or a single crowd of near copies, the result has one pivot and so does just
+    that.
     """
     width = sample.shape[1]
     best, least = Pivots(np.zeros(width, np.float32), np.zeros((1, width), np.float32), 1, 1), 1.0

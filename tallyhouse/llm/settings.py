@@ -9,7 +9,8 @@ from tallyhouse.llm import pieces, toxicity, urls
 
 MAX_TOXICITY = 0.5
 MIN_LANGUAGE_SCORE = 0.3
-# Unseen texts of a learned language stay above 0.75, a held-out language below 0.65, noise below 0.2.
+# Unseen texts of a learned language stay above 0.75, a held-out language below 0.65, noise below
+# 0.2.
 MIN_FAMILIARITY = 0.65
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4

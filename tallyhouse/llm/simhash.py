@@ -38,8 +38,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, text: str = "text") ->
     Words lie between ASCII white space, with A to Z in lower case. A shingle is ``shingle_words``
     of them joined by spaces, or all of a shorter text, and its hash is XXH64 with seed 42. Repeated
     shingles count each time. A text that is null or has no word gets zero, and so does a bit with a
-    tied vote. A very long text is read whole, in windows. Every row is kept, so an empty table stays
-    empty, and a column named ``fingerprint`` is replaced.
+    tied vote. A very long text is read whole, in windows. Every row is kept, so an empty table
+    stays empty, and a column named ``fingerprint`` is replaced.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -48,10 +48,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, text: str = "text") ->
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    if is_long(texts):
-        margins = sum(_margins(tokens, shingle_words) for tokens in _overlapping(texts, shingle_words))
-    else:
-        margins = _margins(Tokens.of(texts), shingle_words)
+    parts = _overlapping(texts, shingle_words) if is_long(texts) else [Tokens.of(texts)]
+    margins = sum(_margins(tokens, shingle_words) for tokens in parts)
     return [np.packbits(margins > 0, axis=1, bitorder="little").view("<i8").ravel()]
 
 

@@ -36,8 +36,8 @@ def drop_unidentified(
     """Keep the texts that are recognised as one of ``languages``; by default, any in ``lang``.
 
     Texts that are null or have no letter go, and so do noise and texts in a language that no row
-    names. A row's own ``lang`` plays no part in its fate, and may be null. If no row names a language
-    and none is asked for, all texts with a letter stay. Repeated rows share one fate.
+    names. A row's own ``lang`` plays no part in its fate, and may be null. If no row names a
+    language and none is asked for, all texts with a letter stay. Repeated rows share one fate.
     """
     model = language.train_identifier(docs)
     if not (model.languages or languages):

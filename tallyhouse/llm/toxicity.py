@@ -142,7 +142,8 @@ class Chain:
     def probabilities(self, texts: pa.Array) -> list[np.ndarray]:
         """For each category, its highest probability in each text or any of its passages."""
         highest = self._run(texts)
-        cut = ((row, part) for row, text in enumerate(texts) for part in passages(text.as_py() or b""))
+        numbered = enumerate(texts.to_pylist())
+        cut = ((row, part) for row, text in numbered for part in passages(text or b""))
         while some := list(islice(cut, _PASSAGES_AT_ONCE)):
             owners, parts = zip(*some, strict=True)
             np.maximum.at(highest, list(owners), self._run(pa.array(parts, pa.large_binary())))

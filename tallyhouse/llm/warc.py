@@ -75,8 +75,8 @@ def write_archives(
     response and the others are revisits of it. An archive is closed after ``archive_bytes`` of
     records. A null html is an empty payload and a null url an empty target. A null key counts as
     the smallest and is left out of its record. Repeated rows each get a record, all of the same
-    type. A very long page is one record, which a task holds whole. Other columns are ignored, and an
-    empty table gives no archive.
+    type. A very long page is one record, which a task holds whole. Other columns are ignored, and
+    an empty table gives no archive.
     """
     payload = F.coalesce(utf8(html), F.lit(b""))
     rows = pages.select(
@@ -170,15 +170,16 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 1) -> Data
     """Rewrite each ``archive`` into ``folder`` with one gzip member per record, and index it.
 
     Returns per ``source`` the new ``archive``, its ``index``, its number of ``records`` and the
-    first ``error``. Records keep their bytes, and the source may have any number of members. What is
-    no record is passed over up to the next one, and counted in ``skipped_bytes``. Where the gzip
-    stream itself is cut off or damaged, the whole records before that point are kept. Null paths are
-    ignored, repeated ones are rewritten once, and an empty table gives no rows.
+    first ``error``. Records keep their bytes, and the source may have any number of members. What
+    is no record is passed over up to the next one, and counted in ``skipped_bytes``. Where the gzip
+    stream itself is cut off or damaged, the whole records before that point are kept. Null paths
+    are ignored, repeated ones are rewritten once, and an empty table gives no rows.
     """
     sources = materialize(archives.select("archive").dropna().distinct())
     folder = Files(archives.sparkSession, folder).qualified(folder)
     schema = StructType.fromDDL(
-        "source string, archive string, index string, records long, skipped_bytes long, error string"
+        "source string, archive string, index string, "
+        "records long, skipped_bytes long, error string"
     )
     arrow_schema = to_arrow_schema(schema)
 

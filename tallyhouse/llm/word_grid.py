@@ -90,8 +90,8 @@ def count_pairs(
 ) -> Iterator[SimpleNamespace]:
     """The distinct ``context`` and ``word`` with their ``count``; given ``docs``, per ``doc``.
 
-    The empty word ends every text, and fills the contexts of its first words. A long text is counted
-    window by window, each beginning with the context that the one before has left.
+    The empty word ends every text, and fills the contexts of its first words. A long text is
+    counted window by window, each beginning with the context that the one before has left.
     """
     if not is_long(texts):
         yield _count_pairs(Tokens.of(texts), order, docs, slice(None))
@@ -104,7 +104,9 @@ def count_pairs(
     yield _count_pairs(Tokens.of(one_text(lead)), order, docs, slice(-1, None))
 
 
-def _count_pairs(tokens: Tokens, order: int, docs: np.ndarray | None, own: slice) -> SimpleNamespace:
+def _count_pairs(
+    tokens: Tokens, order: int, docs: np.ndarray | None, own: slice
+) -> SimpleNamespace:
     data = np.append(tokens.data, np.uint8(SPACE))
     spelled = binary_array(data, np.append(tokens.starts, len(data))).dictionary_encode()
     places, dictionary = codes(spelled), spelled.dictionary

@@ -134,7 +134,8 @@ def test_edited_quotes_are_found_exactly_as_by_brute_force(spark):
         edits, item = dice.choice([0, 0.1, 0.2, 0.3, 0.4]), dice.choice(items)
         quote = [word if dice.random() >= edits else "edited" for word in item]
         quote = quote[: dice.choice([len(quote), len(quote), 16, len(quote) * 3 // 4])]
-        texts.append([*prose(number + 1000, number).split(), *quote, *prose(-1, number % 50).split()])
+        before, after = prose(number + 1000, number), prose(-1, number % 50)
+        texts.append([*before.split(), *quote, *after.split()])
     rows = [(number, " ".join(item), None) for number, item in enumerate(items)]
     found = find_leaks(documents(spark, list(map(" ".join, texts))), benchmark(spark, rows))
     expected = leaks_by_brute_force(texts, items)

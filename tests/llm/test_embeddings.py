@@ -40,7 +40,7 @@ def test_recall_is_high_right_at_the_threshold_and_nothing_below_it_is_linked(sp
 
 def test_the_index_stays_selective_when_all_vectors_share_a_direction(spark, monkeypatch):
     random, fitted, fit = np.random.default_rng(3), [], embeddings.fit_pivots
-    monkeypatch.setattr(embeddings, "fit_pivots", lambda *given: fitted.append(fit(*given)) or fitted[0])
+    monkeypatch.setattr(embeddings, "fit_pivots", lambda *of: fitted.append(fit(*of)) or fitted[0])
     # Any two of these have a cosine of about 0.9.
     strangers = at_cosine(np.tile(np.eye(1, 64), (10_000, 1)), math.sqrt(0.9), random)
     vectors = np.vstack([strangers, at_cosine(strangers[:1000], 0.9801, random)])

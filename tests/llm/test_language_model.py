@@ -176,7 +176,8 @@ def test_sweeps_across_three_levels_reach_the_exactly_enumerated_seating():
         totals = json.loads(state.filter(pc.field("kind") == "totals")["body"][0].as_py())
         drawn.append([*pitman_yor.PAIR_TABLES.unpack(state).tables, totals["tables"]])
 
-    exact, repeated = exact_mean_tables(seen, level, priors.uniform), pitman_yor.PAIRS.unpack(counted)
+    exact = exact_mean_tables(seen, level, priors.uniform)
+    repeated = pitman_yor.PAIRS.unpack(counted)
     expected = [exact[dish] for dish in zip(spelled(repeated.context), spelled(repeated.word))]
     assert np.mean(drawn, axis=0) == pytest.approx([*expected, sums_by(0, exact)[None]], rel=0.03)
 

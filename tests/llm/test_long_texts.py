@@ -39,7 +39,7 @@ def steps(spark):
         return ids, np.round(scores, 3).tolist(), texts[0].as_buffer() == tokenizer.spell(ids)[0]
 
     return {
-        "toxicity": lambda texts: [each.tolist() for each in vars(toxicity.Bags.of(texts)).values()],
+        "toxicity": lambda texts: list(map(list, vars(toxicity.Bags.of(texts)).values())),
         "language": spectrum,
         "simhash": lambda texts: simhash._fingerprints(texts, 4)[0].tolist(),
         "leaks": index.matches,

@@ -67,7 +67,8 @@ def test_damage_is_reported_and_the_records_before_it_are_kept(tmp_path, content
 
 def test_records_after_damage_are_recovered_and_what_was_skipped_is_counted(tmp_path):
     # The damage is made up for the test.
-    junk = [b"stray line\r\n", b"WARC/1.1\r\nNo-Length: 1\r\n\r\nbody\n", b"WARC/1.0\r\nA: b\r\n", b"glued"]
+    without_length, half_a_head = b"WARC/1.1\r\nA: b\r\n\r\nbody\n", b"WARC/1.0\r\nA: b\r\n"
+    junk = [b"stray line\r\n", without_length, half_a_head, b"glued"]
     content = b"".join(damage + RECORDS[0] + RECORDS[1] for damage in junk)
     (tmp_path / "in.warc.gz").write_bytes(gzip.compress(content))
     done = warc.normalise_file(f"file:{tmp_path}/in.warc.gz", f"file:{tmp_path}", level=1)
