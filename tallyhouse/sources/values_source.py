@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.scope import number_requests, request_parameter
 from tallyhouse.session import ship_with_tasks
-from tallyhouse.sources import api, payloads
+from tallyhouse.sources import payloads
+from tallyhouse.sources.api import DEFAULT_CONNECTIONS, FolderSource, HttpSource, Source, SourceIds
 from tallyhouse.sources.files import Files
 from tallyhouse.workspace import temporary_folder
 
@@ -63,8 +64,8 @@ class ValueResponses(datasource.DataSource):
     def reader(self, schema) -> "ResponseReader":
         settings = json.loads(self.options["settings"])
         if "folder" in self.options:
-            return ResponseReader(api.FolderSource(self.options["folder"]), **settings)
-        live = api.HttpSource(**json.loads(self.options["http"]), password=self.options["password"])
+            return ResponseReader(FolderSource(self.options["folder"]), **settings)
+        live = HttpSource(**json.loads(self.options["http"]), password=self.options["password"])
         return ResponseReader(live, **settings)
 
 
@@ -75,7 +76,7 @@ class ResponseReader(datasource.DataSourceReader):
     The folder ``id_lists`` holds the ``ids`` of each ``parameter`` and ``request_no``.
     """
 
-    source: api.Source
+    source: Source
     template: str
     datasets: Mapping[str, Mapping]
     periods: Sequence[str]
@@ -139,11 +140,11 @@ def _encoded(text: str) -> str:
 
 
 def read_responses(
-    source: api.HttpSource | api.FolderSource,
-    ids: api.SourceIds,
+    source: HttpSource | FolderSource,
+    ids: SourceIds,
     source_ids: DataFrame,
     periods: Sequence[str],
-    connections: int = api.DEFAULT_CONNECTIONS,
+    connections: int = DEFAULT_CONNECTIONS,
 ) -> DataFrame:
     """The responses for all datasets of ``ids`` in ``periods``, fetched when and as far as needed.
 
@@ -173,7 +174,7 @@ def read_responses(
         "id_lists": Files(spark, folder).qualified(folder),
         "connections": connections,
     }
-    if isinstance(source, api.FolderSource):
+    if isinstance(source, FolderSource):
         options = {"folder": source.root}
     else:
         # Spark hides an option of this name wherever it shows a plan.

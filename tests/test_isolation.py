@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from tallyhouse.plans import extract, isolation
 from tallyhouse.session import ship_with_tasks
-from tallyhouse.sources import api
+from tallyhouse.sources.api import Answer, Source
 from tallyhouse.sources.servers import LiveServers
 from tests.building import rows_of
 from tests.test_extract import AS_OF, IDS
@@ -17,23 +17,23 @@ UNITS = [f"u{number:03d}" for number in range(250)]
 
 
 @dataclass
-class FussySource(api.Source):
+class FussySource(Source):
     """Refuses the ``bad`` units, fails for those that are ``down``, and logs every request."""
 
     log: str
     bad: frozenset
     down: frozenset = frozenset()
 
-    def exchange(self, path: str) -> api.Answer:
+    def exchange(self, path: str) -> Answer:
         base, *units = path.split("&orgUnit=")
         with open(self.log, "a") as log:
             log.write("x")
         if self.bad.intersection(units):
-            return api.Answer(409)
+            return Answer(409)
         if self.down.intersection(units):
-            return api.Answer(503)
+            return Answer(503)
         values = [{"orgUnit": unit, "period": base[-6:], "value": "1"} for unit in units]
-        return api.Answer(200, json.dumps({"dataValues": values}))
+        return Answer(200, json.dumps({"dataValues": values}))
 
 
 def test_bad_ids_cost_few_requests_outages_are_not_halved_and_nothing_lands_twice(
