@@ -19,6 +19,8 @@ from tallyhouse.llm.arrays import offsets_of, scramble
 from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.parcels import INTEGER, PARCELS, RISING, WORD, Kind, handfuls
 from tallyhouse.llm.pitman_yor import (
+    HEAVY_PER_TASK,
+    LIGHT_PER_TASK,
     PAIR_TABLES,
     PAIRS,
     SINGLE_PAIRS,
@@ -27,6 +29,7 @@ from tallyhouse.llm.pitman_yor import (
     LanguageModel,
     Priors,
     at_addresses,
+    by_address,
     count_bytes,
     places_in,
 )
@@ -104,19 +107,19 @@ def score_texts(
     )
     desks, counts = _open_desks(model, count_bytes(texts) * (model.priors.order - 1))
 
-    order = model.priors.order
+    tasks, order = desks.firsts[-1] / HEAVY_PER_TASK, model.priors.order
     uses = deal_pairs(texts, order, _USES, desks.of, desks.firsts[-1])
-    questions = at_addresses(uses, partial(_ask, grid=model.grid, order=order))
-    at_hubs = model.hubs.union(questions)
-    answers = at_addresses(at_hubs, partial(_answer, scorer=scorer))
+    questions = at_addresses(uses, partial(_ask, grid=model.grid, order=order), tasks)
+    at_hubs, hub_tasks = model.hubs.union(questions), model.grid.size / LIGHT_PER_TASK
+    answers = at_addresses(at_hubs, partial(_answer, scorer=scorer), hub_tasks)
     # Both readers of ``uses`` group it by address, so Spark shuffles it once.
     scores = (
-        uses.groupBy("address")
-        .cogroup(counts.union(answers).groupBy("address"))
+        by_address(uses, tasks)
+        .cogroup(by_address(counts.union(answers), tasks))
         .applyInArrow(lambda used, known: _score_desk(used, known, scorer), PARCELS)
     )
     schema = ", ".join(f"{name} long" for name in ("doc", *_SUMS))
-    gathered = scores.repartition("address")
+    gathered = scores.repartition(_SUMS_PER_SIDE * model.grid.side, "address")
     sums = gathered.mapInArrow(_add_up, schema).groupBy("doc")
     return sums.agg(*(F.sum(F.col(name).cast("decimal(20)")).alias(name) for name in _SUMS)).select(
         F.nullif("doc", F.lit(_NULL_KEY)).alias(key),
@@ -225,10 +228,10 @@ class _Desk:
         predictions = [root[word] for root in self._in_root]
         for context in (own[codes(uses.context)] for own in reversed(places)):
             pair = self._pair_places[self._pairs.get_indexer((context << 32) | word)]
-            sampled = self._pair_customers, self._pair_tables, self._guests, self._hosted, predictions
+            sampled = self._pair_customers, self._pair_tables, self._guests, self._hosted
             predictions = [
-                priors.contexts.predict(own[pair], at[pair], guests[context], hosted[context], parent)
-                for own, at, guests, hosted, parent in zip(*sampled, strict=True)
+                priors.contexts.predict(own[pair], at[pair], guests[context], hosted[context], up)
+                for own, at, guests, hosted, up in zip(*sampled, predictions, strict=True)
             ]
         by_count = (self._counts + 0.5) / (priors.tokens + 0.5 * (priors.words + 1))
         return {
@@ -247,7 +250,7 @@ def _score_desk(used: pa.Table, known: pa.Table, scorer: _Scorer) -> pa.Table:
         sums = _per_doc(doc=uses.doc, **amounts)
         addresses = _spread(sums["doc"]) % (_SUMS_PER_SIDE * scorer.grid.side)
         made.append(_SCORES.pack(addresses, **sums))
-    return pa.concat_tables(made) if made else used
+    return pa.concat_tables(made) if made else used.drop_columns("task")
 
 
 def _per_doc(doc: np.ndarray, **amounts: np.ndarray) -> dict[str, np.ndarray]:

@@ -1,18 +1,19 @@
 """Training a hierarchical Pitman-Yor language model on a whole corpus.
 
 Every context has a restaurant for the words that follow it. Its parent is the restaurant of the
-context without its first word, which gets a customer for each of its tables. The contexts of one word
-share the root restaurant, whose own parent is uniform over the vocabulary and one unknown word (Teh,
-"A hierarchical Bayesian language model based on Pitman-Yor processes", 2006).
+context without its first word, which gets a customer for each of its tables. The contexts of one
+word share the root restaurant, whose own parent is uniform over the vocabulary and one unknown word
+(Teh, "A hierarchical Bayesian language model based on Pitman-Yor processes", 2006).
 
-A Gibbs sweep has two halves. The cells of a ``Grid`` reseat their pairs of context and word, longest
-first, and tell the hubs how many tables each word and context has. The hubs reseat the root
+A Gibbs sweep has two halves. The cells of a ``Grid`` reseat their pairs of context and word,
+longest first, and tell the hubs how many tables each word and context has. The hubs reseat the root
 restaurant and answer with a new openness and mass for each. Only three sums are collected from each
 sweep. A pair that occurs once always has one table, so it is counted at the start and takes no part
 in the sweeps.
 """
 
 import json
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -21,7 +22,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import utf8
@@ -37,9 +38,10 @@ PAIRS = Kind("pairs", context=WORD, word=WORD, count=INTEGER, parent=INTEGER)
 SINGLE_PAIRS = Kind("single_pairs", context=WORD, word=WORD)
 
 # Here a ``word`` may also be a longer context. ``hosted`` counts the tables in its own restaurant,
-# and ``served`` those that serve it after one word, which are its customers in the root. In ``WORDS``
-# both cover the single pairs only. A restaurant has a customer for each of its context's ``count``
-# occurrences, less the ``merged`` ones, which share a table in a longer context's restaurant.
+# and ``served`` those that serve it after one word, which are its customers in the root. In
+# ``WORDS`` both cover the single pairs only. A restaurant has a customer for each of its context's
+# ``count`` occurrences, less the ``merged`` ones, which share a table in a longer context's
+# restaurant.
 WORDS = Kind("words", word=WORD, count=INTEGER, hosted=INTEGER, served=INTEGER)
 # ``repeated`` counts the occurrences in a cell's repeated pairs, for restaurants that are parents.
 _SEATED = Kind(
@@ -47,8 +49,8 @@ _SEATED = Kind(
     word=WORD,
     **dict.fromkeys(("cell", "hosted", "served", "merged", "repeated"), INTEGER),
 )
-# Of a restaurant that is a parent, the dishes in this cell have the ``share`` of the whole mass, and
-# the unoccupied tables the ``vacancy``.
+# Of a restaurant that is a parent, the dishes in this cell have the ``share`` of the whole mass,
+# and the unoccupied tables the ``vacancy``.
 _RATES = Kind("rates", word=WORD, openness=REAL, mass=REAL, share=REAL, vacancy=REAL)
 
 # The seating after a sweep, row by row as in the ``PAIRS`` or ``WORDS`` of the same address.
@@ -57,13 +59,17 @@ WORD_TABLES = Kind(
     "word_tables", sweep=INTEGER, hosted=INTEGER, served=INTEGER, tables=INTEGER, merged=INTEGER
 )
 
+# The addresses that one task takes where it reads all their pairs, and where only some or their
+# words.
+HEAVY_PER_TASK, LIGHT_PER_TASK = 3, 12
+
 _TOTALS = "totals"
 _DROP_SPENT_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Priors:
-    """The model's ``order`` and restaurants, and its numbers of ``tokens`` and distinct ``words``."""
+    """The ``order``, the restaurants, and the numbers of ``tokens`` and distinct ``words``."""
 
     order: int
     contexts: Restaurants
@@ -143,9 +149,9 @@ def train_language_model(
 
     with session_setting(docs.sparkSession, _DROP_SPENT_SHUFFLES, "true"), Generations() as latest:
         dealt = deal_pairs(texts, order, _COUNTED, grid.cells, grid.size)
-        merged = at_addresses(dealt, partial(_merge_pairs, grid=grid))
-        counted = materialize(merged, ["kind"])
-        words = at_addresses(of_kinds(counted, WORDS), _merge_words)
+        merged = at_addresses(dealt, partial(_merge_pairs, grid=grid), grid.size / HEAVY_PER_TASK)
+        counted, tasks = materialize(merged, ["kind"]), grid.size / LIGHT_PER_TASK
+        words = at_addresses(of_kinds(counted, WORDS), _merge_words, tasks)
         vocabulary = materialize(words, ["kind"])
         priors = Priors(order, contexts, root, *map(int, _totals(vocabulary, "tokens", "words")))
 
@@ -159,10 +165,10 @@ def train_language_model(
                 number, seed, number > burn_in, priors, grid, openness, vacant, vacant + mass
             )
             at_cells = of_kinds(counted, PAIRS).union(of_kinds(state, *remembered))
-            seated = at_addresses(at_cells, partial(_seat_pairs, sweep=sweep))
+            seated = at_addresses(at_cells, partial(_seat_pairs, sweep=sweep), tasks)
             at_hubs = of_kinds(vocabulary, WORDS).union(seated)
             store = materialize if sweep.kept else latest.materialize
-            state = store(at_addresses(at_hubs, partial(_seat_words, sweep=sweep)), ["kind"])
+            state = store(at_addresses(at_hubs, partial(_seat_words, sweep=sweep), tasks), ["kind"])
             root_customers, root_tables, mass = _totals(state, "customers", "tables", "mass")
             if sweep.kept:
                 kept.append((state, root_customers, root_tables))
@@ -190,14 +196,23 @@ def of_kinds(parcels: DataFrame, *kinds: Kind) -> DataFrame:
     return parcels.where(F.col("kind").isin([kind.name for kind in kinds]))
 
 
-def at_addresses(parcels: DataFrame, step: Callable[..., Iterator[pa.Table]]) -> DataFrame:
+def by_address(parcels: DataFrame, tasks: float) -> GroupedData:
+    """The parcels of each address, dealt evenly to so many tasks, or to one per core."""
+    count = max(math.ceil(tasks), parcels.sparkSession.sparkContext.defaultParallelism)
+    routed = parcels.withColumn("task", (F.col("address") % count).cast("int"))
+    return routed.repartitionById(count, "task").groupBy("address", "task")
+
+
+def at_addresses(
+    parcels: DataFrame, step: Callable[..., Iterator[pa.Table]], tasks: float
+) -> DataFrame:
     """The parcels that ``step`` makes, given an address and the handfuls of parcels sent to it."""
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for made in step(key[0].as_py(), handfuls(batches)):
             yield from made.to_batches()
 
-    return parcels.groupBy("address").applyInArrow(run, PARCELS)
+    return by_address(parcels, tasks).applyInArrow(run, PARCELS)
 
 
 def tally(words: pa.DictionaryArray, amounts: np.ndarray) -> np.ndarray:
@@ -262,7 +277,7 @@ def _merge_pairs(cell: int, parcels: Iterator[pa.Table], grid: Grid) -> Iterator
 
 
 def _with_shorter_pairs(pairs: SimpleNamespace) -> tuple:
-    """The context, word, count and parent's row, or -1, of the pairs and all that they back off to."""
+    """The context, word, count and parent's row, or -1, of the pairs and all shorter ones."""
     dictionary = pairs.word.dictionary
     levels, parents = [(codes(pairs.context), codes(pairs.word), pairs.count)], []
     for _ in range(lengths(dictionary).max() - 1):
@@ -271,7 +286,8 @@ def _with_shorter_pairs(pairs: SimpleNamespace) -> tuple:
         context, word, count = levels[-1]
         keys, rows = np.unique(shorter[context] * len(dictionary) + word, return_inverse=True)
         parents.append(rows + len(rows) + sum(map(len, parents)))
-        levels.append((*np.divmod(keys, len(dictionary)), np.bincount(rows, count).astype(np.int64)))
+        count = np.bincount(rows, count).astype(np.int64)
+        levels.append((*np.divmod(keys, len(dictionary)), count))
     context, word, count = map(np.concatenate, zip(*levels, strict=True))
     parent = np.concatenate([*parents, np.full(len(levels[-1][0]), -1)])
     return coded(dictionary, context), coded(dictionary, word), count, parent
@@ -342,7 +358,7 @@ def _merged(pairs: SimpleNamespace, tables: np.ndarray) -> np.ndarray:
 
 
 def _seat_words(hub: int, parcels: Iterator[pa.Table], sweep: _Sweep) -> Iterator[pa.Table]:
-    """Draw the root's tables for a hub's words, then each one's mass and each context's openness."""
+    """Draw the root's tables for a hub's words, then their masses and their openness."""
     received, random = pa.concat_tables(parcels), sweep.random(2, hub)
     words, seated, priors = WORDS.unpack(received), _SEATED.unpack(received), sweep.priors
     vocabulary = words.word.dictionary_decode()
@@ -354,8 +370,9 @@ def _seat_words(hub: int, parcels: Iterator[pa.Table], sweep: _Sweep) -> Iterato
     tables = priors.root.draw_tables(served, rate, random)
     mass = priors.root.draw_masses(served, tables, random)
     openness = priors.contexts.draw_openness(hosted, random)
-    shares = _divide_masses(words, seated, rows, hosted, priors, random)
-    yield _RATES.pack(seated.cell, word=seated.word, openness=openness[rows], mass=mass[rows], **shares)
+    rates = {"openness": openness[rows], "mass": mass[rows]}
+    rates |= _divide_masses(words, seated, rows, hosted, priors, random)
+    yield _RATES.pack(seated.cell, word=seated.word, **rates)
     yield _note_totals(hub, customers=served.sum(), tables=tables.sum(), mass=mass.sum())
     yield PAIR_TABLES.among(received)
     if sweep.kept:
