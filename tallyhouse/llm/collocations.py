@@ -28,7 +28,7 @@ from tallyhouse.llm.phrase_blocks import LINE_FEED, Phrases, write_blocks
 from tallyhouse.operators.skew import SALTS, salted_join
 from tallyhouse.workspace import materialize
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 # The occurrences of phrases that one hash partition takes, on average.
 PARTITION_MASS = 1 << 22
 
@@ -45,7 +45,7 @@ _TOTALS = "scope string, phrase binary, count long"
 
 @dataclass(frozen=True)
 class FrequentPhrases:
-    """``counts`` has a ``count`` per ``scope`` and ``phrase``, and ``sizes`` each scope's ``words``."""
+    """A ``count`` per ``scope`` and ``phrase``, and each scope's number of ``words``."""
 
     counts: DataFrame
     sizes: DataFrame
@@ -237,7 +237,7 @@ def _exact(count: Column) -> Column:
 
 
 def _parts(counts: DataFrame) -> DataFrame:
-    """Each ``whole`` phrase with every shorter ``part``, which has a ``first`` word and a length."""
+    """Each ``whole`` phrase with every shorter ``part``, its ``first`` word and ``length``."""
     size, text = F.size("words"), F.array_join(F.slice("words", "first", "length"), " ")
     return (
         counts.withColumn("words", F.split("phrase", " "))
