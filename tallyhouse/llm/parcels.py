@@ -5,6 +5,7 @@ parcel is one Spark row that holds all the rows which a task has for one ``addre
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -40,34 +41,38 @@ class Kind:
         narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
         order = np.argsort(narrow, kind="stable")
         starts = run_starts(narrow[order])
-        compressor = zstandard.ZstdCompressor(level=3)
         # A column of numbers that are all zero takes no bytes, and so needs no work per parcel.
-        columns = {
-            name: values
+        ordered = {
+            name: (values.indices.to_numpy() if self._types[name] == WORD else values).take(order)
             for name, values in columns.items()
             if self._types[name] == WORD or values.any()
         }
-        bodies = [self._body(columns, rows, compressor) for rows in np.split(order, starts)[1:]]
+        compressor = zstandard.ZstdCompressor(level=3)
+        bodies = [
+            self._body(columns, ordered, slice(*rows), compressor)
+            for rows in pairwise([*starts.tolist(), len(order)])
+        ]
         return pa.table([addresses[order[starts]], bodies, [self.name] * len(bodies)], _SCHEMA)
 
-    def _body(self, columns: dict, rows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    def _body(
+        self, columns: dict, ordered: dict, rows: slice, compressor: zstandard.ZstdCompressor
+    ) -> bytes:
         # A header gives each column's rows, its bytes per row and the size of its spelled words.
-        header, blocks = [], []
+        header, blocks, count = [], [], rows.stop - rows.start
         for name, kind in self._types.items():
-            if name not in columns:
-                header.append((len(rows), 0, 0))
+            if name not in ordered:
+                header.append((count, 0, 0))
                 continue
-            spelling = np.zeros(0, np.uint8)
+            values, spelling = ordered[name][rows], ()
             if kind == WORD:
-                places, used = pd.factorize(columns[name].indices.to_numpy()[rows])
+                places, used = pd.factorize(values)
                 values = _abbreviate(places)
                 spelling, _ = bytes_of(columns[name].dictionary.take(used))
-            else:
-                values = columns[name][rows]
-                values = np.diff(values, prepend=0) if kind == RISING else values
-            planes = _planes(values.astype(_STORED_AS[kind]))
-            header.append((len(rows), len(planes), len(spelling)))
-            blocks += [*planes, spelling]
+            elif kind == RISING:
+                values = np.concatenate([values[:1], values[1:] - values[:-1]])
+            planes = _planes(values.astype(_STORED_AS[kind], copy=False))
+            header.append((count, len(planes), len(spelling)))
+            blocks += filter(len, [*planes, spelling])
         # Flushing lets each block be coded by its own statistics.
         stream, body = compressor.compressobj(), []
         for block in (np.array(header, "<i8"), *blocks):
@@ -83,27 +88,41 @@ class Kind:
         """The columns of all parcels of this kind. Columns of words share one dictionary."""
         words = [name for name, kind in self._types.items() if kind == WORD]
         found = {name: [np.zeros(0, _STORED_AS[kind])] for name, kind in self._types.items()}
-        spellings, spelled = [np.zeros(0, np.uint8)], 0
+        spellings, spelled = [], 0
+        for name, planes, spelling in self._columns(parcels):
+            kind = self._types[name]
+            values = np.zeros(planes.shape[1], _STORED_AS[kind])
+            for place, plane in enumerate(planes):
+                values.view(np.uint8)[place :: values.itemsize] = plane
+            if kind == WORD:
+                values = _expand(values) + np.int32(spelled)
+                spellings.append(spelling.copy())
+                spelled += np.count_nonzero(spelling == SPACE)
+            found[name].append(values.cumsum() if kind == RISING else values)
+
+        columns = {name: np.concatenate(found.pop(name)) for name in self._types}
+        merged = _split_words(spellings).dictionary_encode()
+        return SimpleNamespace(**columns | {name: merged.take(columns[name]) for name in words})
+
+    def words(self, parcels: pa.Table) -> pa.Array:
+        """The words in all parcels of this kind, some repeatedly, without decoding any row."""
+        return _split_words([spelling.copy() for *_, spelling in self._columns(parcels)])
+
+    def _columns(self, parcels: pa.Table) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """The name, the planes and the spelled words of each parcel's columns."""
         decompressor = zstandard.ZstdDecompressor()
         for body in self.among(parcels)["body"].to_pylist():
             data = np.frombuffer(decompressor.decompressobj().decompress(body), np.uint8)
             at = 3 * 8 * len(self._types)
             header = data[:at].view("<i8").reshape(-1, 3).tolist()
-            for (name, kind), (rows, width, size) in zip(self._types.items(), header, strict=True):
-                values = np.zeros(rows, _STORED_AS[kind])
-                for plane in values.view(np.uint8).reshape(rows, -1).T[:width]:
-                    plane[:] = data[at : (at := at + rows)]
-                if kind == WORD:
-                    values = _expand(values) + np.int32(spelled)
-                    spellings.append(data[at : (at := at + size)].copy())
-                    spelled += np.count_nonzero(spellings[-1] == SPACE)
-                found[name].append(values.cumsum() if kind == RISING else values)
+            for name, (rows, width, size) in zip(self._types, header, strict=True):
+                planes = data[at : (at := at + rows * width)].reshape(width, rows)
+                yield name, planes, data[at : (at := at + size)]
 
-        columns = {name: np.concatenate(found.pop(name)) for name in self._types}
-        data = np.concatenate(spellings)
-        merged = binary_array(data, np.append(0, np.flatnonzero(data == SPACE) + 1))
-        merged = merged.dictionary_encode()
-        return SimpleNamespace(**columns | {name: merged.take(columns[name]) for name in words})
+
+def _split_words(spellings: list[np.ndarray]) -> pa.Array:
+    data = np.concatenate([np.zeros(0, np.uint8), *spellings])
+    return binary_array(data, np.append(0, np.flatnonzero(data == SPACE) + 1))
 
 
 def _planes(values: np.ndarray) -> np.ndarray:
@@ -114,14 +133,18 @@ def _planes(values: np.ndarray) -> np.ndarray:
 
 def _abbreviate(places: np.ndarray) -> np.ndarray:
     """Words numbered by first appearance, with 0 for a new word and 1 for the word just before."""
-    new = np.diff(np.maximum.accumulate(places), prepend=-1) > 0
-    return np.where(new, 0, np.where(places == np.roll(places, 1), 1, places + 2))
+    marks = places.astype(np.int32) + 2
+    marks[1:][marks[1:] == marks[:-1]] = 1
+    marks[1:] *= marks[1:] <= np.maximum.accumulate(marks[:-1])
+    marks[0] = 0
+    return marks
 
 
 def _expand(marks: np.ndarray) -> np.ndarray:
     """The reverse of ``_abbreviate``."""
-    places = np.where(marks == 0, np.cumsum(marks == 0, dtype=marks.dtype) - 1, marks - 2)
-    return places[np.maximum.accumulate(np.arange(len(marks)) * (marks != 1))]
+    places, new = marks - 2, np.flatnonzero(marks == 0)
+    places[new] = np.arange(len(new))
+    return places.take(np.maximum.accumulate(np.arange(len(marks)) * (marks != 1)))
 
 
 def note(address: int, kind: str, text: str) -> pa.Table:

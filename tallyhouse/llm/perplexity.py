@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import offsets_of, scramble
+from tallyhouse.llm.arrays import offsets_of, run_starts, scramble
 from tallyhouse.llm.columns import utf8
 from tallyhouse.llm.parcels import INTEGER, PARCELS, RISING, WORD, Kind, handfuls
 from tallyhouse.llm.pitman_yor import (
@@ -155,7 +155,7 @@ def _spread(docs: np.ndarray) -> np.ndarray:
 
 
 def _ask(desk: int, parcels: Iterator[pa.Table], grid: Grid, order: int) -> Iterator[pa.Table]:
-    words = pa.chunked_array([_USES.unpack(handful).word.dictionary for handful in parcels])
+    words = pa.chunked_array(list(map(_USES.words, parcels)))
     for _ in range(order - 2):
         words = pa.chunked_array([longer := words.unique(), shortened(longer)])
     # In alphabetical order, words compress better.
@@ -187,58 +187,64 @@ def _by_sample(samples: SimpleNamespace, column: str, scorer: _Scorer) -> np.nda
 
 
 class _Desk:
-    """The part of the model that one desk needs. The last place of each array is for the unseen."""
+    """The part of the model that one desk needs. The last place of each array is for the unseen.
+
+    In each sample, a prediction is the chance of ``joining`` one of a pair's tables, plus the
+    chance of ``opening`` one after its context times the parent's prediction.
+    """
 
     def __init__(self, parcels: pa.Table, scorer: _Scorer):
         priors, answers = scorer.priors, scorer.answers.unpack(parcels)
-        self._priors, self._words = priors, answers.word.dictionary_decode()
-        self._counts = np.append(answers.count, 0)
+        self._order, self._words = priors.order, answers.word.dictionary_decode()
+        counts = np.append(answers.count, 0)
+        by_count = (counts + 0.5) / (priors.tokens + 0.5 * (priors.words + 1))
+        self._base_scores = np.rint(np.log10(by_count) / _UNIT).astype(np.int64)
         seating = np.array([np.append(vars(answers)[name], 0) for name in scorer.seating_columns])
-        self._hosted, served, tables, merged = np.split(seating, len(_SEATING))
-        self._guests = self._counts - merged
+        hosted, served, tables, merged = np.split(seating, len(_SEATING))
         self._in_root = priors.root.predict(
             served, tables, scorer.root_customers, scorer.root_tables, priors.uniform
         )
+        guests = counts - merged
+        self._opening = priors.contexts.opening(guests, hosted)
 
         repeated, single = PAIRS.unpack(parcels), SINGLE_PAIRS.unpack(parcels)
         context, word = np.hstack([self._places(repeated), self._places(single)])
+        needed = np.flatnonzero((context >= 0) & (word >= 0))
+        context, rows = context.take(needed), needed[needed < len(repeated.count)]
+        self._pairs = pd.Index(context << 32 | word.take(needed))
+        # A single pair has one customer at one table. The repeated ones, which come first, differ.
+        self._joining = priors.contexts.joining(1, 1, guests).take(np.append(context, 0), axis=1)
         samples = PAIR_TABLES.unpack(parcels)
-        tables, merged = (_by_sample(samples, name, scorer) for name in ("tables", "merged"))
-        # All single pairs share the place before the last: one customer at one table.
-        self._pair_customers, self._pair_tables = (
-            np.hstack([own, np.tile([1, 0], (len(own), 1))])
-            for own in (repeated.count - merged, tables)
+        tables, merged = (_by_sample(samples, n, scorer)[:, rows] for n in ("tables", "merged"))
+        self._joining[:, : len(rows)] = priors.contexts.joining(
+            repeated.count[rows] - merged, tables, guests[:, context[: len(rows)]]
         )
-        needed = np.flatnonzero((context >= 0) & (word >= 0))
-        self._pairs = pd.Index((context[needed] << 32) | word[needed])
-        self._pair_places = np.append(np.minimum(needed, len(repeated.count)), -1)
+        self._joining[:, -1] = 0
 
     def _places(self, pairs: SimpleNamespace) -> np.ndarray:
         places = places_in(coded(pairs.word.dictionary), self._words)
-        return places[np.stack([pairs.context.indices, pairs.word.indices])]
+        return places.take(np.stack([pairs.context.indices, pairs.word.indices]))
 
     def score(self, uses: SimpleNamespace) -> dict[str, np.ndarray]:
         """What one occurrence of each pair adds to the sums of its document."""
-        priors, contexts = self._priors, uses.word.dictionary
+        contexts = uses.word.dictionary
         places = [places_in(coded(contexts), self._words)]
-        for _ in range(priors.order - 2):
+        for _ in range(self._order - 2):
             contexts = shortened(contexts)
             places.append(places_in(coded(contexts), self._words))
-        word = places[0][codes(uses.word)]
-        predictions = [root[word] for root in self._in_root]
-        for context in (own[codes(uses.context)] for own in reversed(places)):
-            pair = self._pair_places[self._pairs.get_indexer((context << 32) | word)]
-            sampled = self._pair_customers, self._pair_tables, self._guests, self._hosted
-            predictions = [
-                priors.contexts.predict(own[pair], at[pair], guests[context], hosted[context], up)
-                for own, at, guests, hosted, up in zip(*sampled, predictions, strict=True)
-            ]
-        by_count = (self._counts + 0.5) / (priors.tokens + 0.5 * (priors.words + 1))
+        word = places[0].take(codes(uses.word))
+        predictions = [root.take(word) for root in self._in_root]
+        for context in (own.take(codes(uses.context)) for own in reversed(places)):
+            pair = self._pairs.get_indexer(context << 32 | word)
+            for sample, prediction in enumerate(predictions):
+                prediction *= self._opening[sample].take(context)
+                prediction += self._joining[sample].take(pair)
+        mean = sum(predictions) / len(predictions)
         return {
             "n_tokens": 1,
             "n_known": word >= 0,
-            "base_score": np.rint(np.log10(by_count) / _UNIT)[word],
-            "score": np.rint(np.log10(np.mean(predictions, axis=0)) / _UNIT),
+            "base_score": self._base_scores.take(word),
+            "score": np.rint(np.log10(mean) / _UNIT).astype(np.int64),
         }
 
 
@@ -254,10 +260,12 @@ def _score_desk(used: pa.Table, known: pa.Table, scorer: _Scorer) -> pa.Table:
 
 
 def _per_doc(doc: np.ndarray, **amounts: np.ndarray) -> dict[str, np.ndarray]:
-    rows, docs = pd.factorize(doc, sort=True)
+    # A document's rows mostly come in runs, which are cheap to add up first.
+    starts = run_starts(doc)
+    rows, docs = pd.factorize(doc.take(starts), sort=True)
     sums = {name: np.zeros(len(docs), np.int64) for name in amounts}
     for name, values in amounts.items():
-        np.add.at(sums[name], rows, values.astype(np.int64))
+        np.add.at(sums[name], rows, np.add.reduceat(values, starts))
     return {"doc": docs, **sums}
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import utf8
+from tallyhouse.llm.misra_gries import Summary
 from tallyhouse.llm.parcels import INTEGER, PARCELS, REAL, WORD, Kind, handfuls, note
 from tallyhouse.llm.seating import Restaurants
 from tallyhouse.llm.word_grid import Grid, coded, codes, deal_pairs, lengths, shortened
@@ -252,10 +253,7 @@ def _alphabetical(dictionary: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _merge_pairs(cell: int, parcels: Iterator[pa.Table], grid: Grid) -> Iterator[pa.Table]:
     """Add up a cell's counts, holding only the distinct pairs and one handful at a time."""
-    pairs = None
-    for handful in parcels:
-        held = [_COUNTED.pack(cell, **vars(pairs))] if pairs else []
-        pairs = _distinct_pairs(_COUNTED.unpack(pa.concat_tables([*held, handful])))
+    pairs = _distinct_pairs(reduce(_add_pairs, map(_COUNTED.unpack, parcels)), alphabetical=True)
     context, word, count, parent = _with_shorter_pairs(pairs)
     single, shortest = count == 1, parent < 0
     yield SINGLE_PAIRS.pack(cell, context=context.filter(single), word=word.filter(single))
@@ -293,13 +291,25 @@ def _with_shorter_pairs(pairs: SimpleNamespace) -> tuple:
     return coded(dictionary, context), coded(dictionary, word), count, parent
 
 
-def _distinct_pairs(pairs: SimpleNamespace) -> SimpleNamespace:
-    dictionary, places = _alphabetical(pairs.word.dictionary)
-    keys = places[codes(pairs.context)] * len(dictionary) + places[codes(pairs.word)]
-    keys, rows = np.unique(keys, return_inverse=True)
-    context, word = (coded(dictionary, part) for part in np.divmod(keys, len(dictionary)))
-    count = np.bincount(rows, pairs.count).astype(np.int64)
-    return SimpleNamespace(context=context, word=word, count=count)
+def _add_pairs(held: SimpleNamespace, more: SimpleNamespace) -> SimpleNamespace:
+    """The distinct ones of the ``held`` pairs followed by ``more``, over one dictionary."""
+    held = _distinct_pairs(held)
+    both = pa.concat_arrays([held.word.dictionary, more.word.dictionary]).dictionary_encode()
+    context, word = (
+        both.take(np.append(codes(own), codes(other) + len(own.dictionary)))
+        for own, other in ((held.context, more.context), (held.word, more.word))
+    )
+    return SimpleNamespace(context=context, word=word, count=np.append(held.count, more.count))
+
+
+def _distinct_pairs(pairs: SimpleNamespace, alphabetical: bool = False) -> SimpleNamespace:
+    dictionary, context, word = pairs.word.dictionary, codes(pairs.context), codes(pairs.word)
+    if alphabetical:
+        dictionary, places = _alphabetical(dictionary)
+        context, word = places.take(context), places.take(word)
+    counted = Summary.of(context << 32 | word, pairs.count)
+    context, word = (coded(dictionary, part) for part in np.divmod(counted.keys, 1 << 32))
+    return SimpleNamespace(context=context, word=word, count=counted.counts)
 
 
 def _merge_words(hub: int, parcels: Iterator[pa.Table]) -> Iterator[pa.Table]:

@@ -29,10 +29,16 @@ class Restaurants:
 
     def predict(self, customers, tables, all_customers, all_tables, parent) -> np.ndarray:
         """The probability that the next customer orders a dish, at an old table or a new one."""
-        new_table = self.strength + self.discount * all_tables
-        return (customers - self.discount * tables + new_table * parent) / (
-            self.strength + all_customers
-        )
+        opening = self.opening(all_customers, all_tables)
+        return self.joining(customers, tables, all_customers) + opening * parent
+
+    def joining(self, customers, tables, all_customers) -> np.ndarray:
+        """The probability that the next customer joins one of a dish's tables."""
+        return (customers - self.discount * tables) / (self.strength + all_customers)
+
+    def opening(self, all_customers, all_tables) -> np.ndarray:
+        """The probability that the next customer opens a table."""
+        return (self.strength + self.discount * all_tables) / (self.strength + all_customers)
 
     def draw_openness(self, all_tables, random: np.random.Generator):
         """How readily restaurants with so many tables open another."""

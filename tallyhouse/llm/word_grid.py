@@ -23,12 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binary_array, bytes_of, owners_of, ranges, run_starts, scramble
+from tallyhouse.llm.arrays import binary_array, bytes_of, ranges, run_starts, scramble
 from tallyhouse.llm.batches import chunks, is_long, one_text, windows
 from tallyhouse.llm.parcels import PARCELS, Kind, handfuls
 from tallyhouse.llm.words import SPACE, Tokens
 
-_CHUNK_BYTES = 1 << 22
+# Each parcel spells out its words, so larger chunks have fewer to spell and hash per byte of text.
+_CHUNK_BYTES = 10 << 20
 
 # A chunk is cut into at most this many parcels, so that they stay large enough to compress.
 _FAN_OUT = 512
@@ -120,19 +121,19 @@ def _count_pairs(
         longer = pc.binary_join_element_wise(pc.binary_slice(first, 0, -1), rest, tab)
         contexts, dictionary = contexts + len(dictionary), pa.concat_arrays([dictionary, longer])
 
-    size = len(dictionary)
-    keys = contexts * size + words
+    bits = len(dictionary).bit_length()
+    keys = contexts << bits | words
     if docs is not None:
-        keys += owners_of(tokens.offsets + np.arange(len(docs) + 1)) * size**2
-    keys = np.sort(keys[own])
+        keys |= np.repeat(np.arange(len(docs)) << 2 * bits, np.diff(tokens.offsets) + 1)
+    keys = keys[own]
+    keys.sort()
     starts = run_starts(keys)
-    rest, word = np.divmod(keys[starts], size)
-    text, context = np.divmod(rest, size)
+    keys, mask = keys.take(starts), (1 << bits) - 1
     return SimpleNamespace(
-        context=coded(dictionary, context),
-        word=coded(dictionary, word),
-        count=np.diff(starts, append=len(keys)),
-        **({} if docs is None else {"doc": docs[text]}),
+        context=coded(dictionary, keys >> bits & mask),
+        word=coded(dictionary, keys & mask),
+        count=np.diff(starts, append=len(words[own])),
+        **({} if docs is None else {"doc": docs.take(keys >> 2 * bits)}),
     )
 
 
@@ -157,7 +158,7 @@ def deal_pairs(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"], _CHUNK_BYTES, rows=1 << 16):
+            for chunk in chunks(batch["text"], _CHUNK_BYTES // (order - 1), rows=1 << 16):
                 docs = batch["doc"][chunk].to_numpy() if "doc" in batch.schema.names else None
                 for pairs in count_pairs(batch["text"][chunk], order, docs):
                     yield from packed(pairs, strides[-1])
