@@ -123,7 +123,8 @@ def pivot_items(rows: DataFrame, family: str, programme: Programme = STANDARD) -
     the cells in an item's sums.
     """
     usable = filter_reports(usable_rows(rows), datasets=programme.datasets(family))
-    sums = rollups.sum_per_element(usable, family, programme)
+    central = filter_reports(usable, datasets=programme.datasets(family, central=True))
+    sums = rollups.sum_per_element(central, family, programme)
     summed = rollups.summed_measures(family, programme).values()
     measures = list(dict.fromkeys([*programme.measures(family), *summed]))
     cells = (F.coalesce(F.max_by(f"{name}_cells", valid_seq(name)), F.lit(0)) for name in summed)
