@@ -56,11 +56,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Each document's shard and slot, with the size and checksum of the text that is put there."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return sharding.assign_shards(docs, shards).select(
+    docs = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+    )
+    return sharding.assign_shards(docs, shards).select(
+        *docs.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",
