@@ -70,9 +70,12 @@ def rejected_cells(rows: DataFrame, programme: Programme = STANDARD) -> DataFram
         .where("reason IS NOT NULL")
         .select("seq", *CELL_KEY, spelled, "reason", "period_begin")
     )
-    texts = rows.where("text_of IS NOT NULL").select(*_ROW, F.col("text_seq").alias("seq"), "text")
+    # As a struct, the key also matches where a response has named no period.
+    row = F.struct(*_ROW).alias("row")
+    texts = rows.where("text_of IS NOT NULL").select(row, F.col("text_seq").alias("seq"), "text")
     return (
-        rejects.join(texts, ["seq", *_ROW], "left")
+        rejects.select("*", row)
+        .join(texts, ["seq", "row"], "left")
         .withColumn("value", F.coalesce("text", "spelled"))
         .select(*CELL_COLUMNS, "reason", "period_begin")
     )

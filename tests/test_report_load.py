@@ -4,6 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from tallyhouse import schemas
+from tallyhouse.datasets import CATEGORIES
 from tallyhouse.plans import report_load
 from tallyhouse.plans.importing import import_tables
 from tallyhouse.sources.store import Snapshot, Store
@@ -92,6 +93,14 @@ def test_a_reload_replaces_the_whole_report_and_clears_its_rejects(spark, loaded
     assert rows_of(loaded.read(schemas.REJECTED_CELLS), "seq") == [(7,), (9,), (14,), (22,)]
 
 
+def test_rejects_keep_their_exact_text_even_without_a_period(spark, lookups):
+    texts = ["7", "007", "-0", " 7", "7.50", "", "2020-02-29"]
+    cells = [("F-CDRR", "u1", text, name, text) for text in texts for name in CATEGORIES[-4:]]
+    landed = frame(spark, schemas.DATA_VALUES, value_rows(cells, period=None))
+    rejects = report_load.build_reports(landed, lookups, ["F-CDRR"]).rejects
+    assert rows_of(rejects, "seq", "value") == rows_of(landed, "seq", "value")
+
+
 def test_of_two_elements_for_one_product_the_later_valid_one_wins(spark, store, lookups):
     cells = [
         ("F-CDRR", "u2", "drug", "count", "1"),
