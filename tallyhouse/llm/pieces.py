@@ -5,6 +5,9 @@ regularization", 2018). A double-array trie finds the pieces that begin at each
 algorithm picks among them, for all distinct words of a chunk at once.
 """
 
+import math
+import re
+from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -38,6 +41,10 @@ _FALLBACK_PENALTY = 10.0
 # Words repeat, so a larger chunk has less to search per byte.
 _CHUNK_BYTES = 1 << 20
 
+# A word of more bytes than this is searched on its own, in stretches of about this length.
+_RUN_BYTES = 1 << 14
+_CHARACTER_START = re.compile(rb"[^\x80-\xbf]|\Z")
+
 _ENCODED = "ids array<int>, log_score double, n_byte_ids long"
 
 
@@ -166,6 +173,7 @@ class Tokenizer:
         fallback = min(scores.values(), default=0.0) - _FALLBACK_PENALTY
         self._scores = np.array([scores.get(i, fallback) for i in range(self._unknown + 1)])
         self._breaks = Breaks(ids)
+        self._lengths = list(map(len, spelled))
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Each text's ids, their log score, and the number of ids that are bytes."""
@@ -173,7 +181,12 @@ class Tokenizer:
         filled = np.diff(bounds) > 0
         data, bounds = np.insert(data, bounds[:-1][filled], SPACE), bounds + offsets_of(filled)
         ids, totals = [np.zeros(0, np.int32)], np.zeros((3, len(texts)))
-        for cuts in self._breaks.windows(data, bounds, 2 * _CHUNK_BYTES):
+        for cuts in _runs_apart(self._breaks.windows(data, bounds, 2 * _CHUNK_BYTES)):
+            if cuts[1] - cuts[0] > _RUN_BYTES:
+                best, score, fallbacks = self._viterbi_of_run(data[cuts[0] : cuts[1]])
+                ids.append(best)
+                totals[:, np.searchsorted(bounds, cuts[1]) - 1] += len(best), score, fallbacks
+                continue
             words = binary_array(data, cuts).dictionary_encode()
             best, offsets, scores, fallbacks = self._viterbi(*bytes_of(words.dictionary))
             used, owners = words.indices.to_numpy(), owners_of(np.searchsorted(cuts[:-1], bounds))
@@ -218,6 +231,43 @@ class Tokenizer:
         fallbacks = np.bincount(word[spelled], minlength=len(bounds) - 1)
         return written[kept], np.searchsorted(kept, bounds), best[bounds[1:]], fallbacks
 
+    def _viterbi_of_run(self, run: np.ndarray) -> tuple[np.ndarray, float, int]:
+        """The best ids of one long word, their score, and how many of them are bytes.
+
+        Only one stretch's lattice exists at a time. What stays of it is the id of the last piece on
+        the best path to each byte, and the scores of the paths that reach into the next stretch.
+        """
+        reach, arrivals = max(self._lengths), array("H" if self._unknown < 1 << 16 else "I")
+        low, best, last = 0, [0.0], [0]
+        while low < len(run):
+            aim = min(low + _RUN_BYTES, len(run))
+            size = _CHARACTER_START.search(run.data, aim).start() - low
+            part = run[low : low + size + reach]
+            edges = self._lattice(part, np.array([0, len(part)]), np.zeros(len(part), np.int64))
+            edges = edges[:, np.argsort(edges[0])[: np.count_nonzero(edges[0] < size)]]
+            best += [-math.inf] * (len(part) + 1 - len(best))
+            last += [0] * (len(part) + 1 - len(last))
+            scores = self._scores.take(edges[2]).tolist()
+            for start, end, piece, score in zip(*edges.tolist(), scores, strict=True):
+                if (offered := best[start] + score) > best[end]:
+                    best[end], last[end] = offered, piece
+            arrivals.extend(last[:size])
+            low, best, last = low + size, best[size:], last[size:]
+        arrivals.append(last[0])
+
+        backwards, end, fallbacks = array("i"), len(run), 0
+        while end:
+            if arrivals[end] != self._unknown:
+                backwards.append(arrivals[end])
+                end -= self._lengths[arrivals[end]]
+                continue
+            start = end - 1
+            while start and not _begins_character(run[start]):
+                start -= 1
+            backwards.extend(self._byte_ids[run[start:end]][::-1])
+            end, fallbacks = start, fallbacks + end - start
+        return np.frombuffer(backwards, np.int32)[::-1], best[0], fallbacks
+
     def _lattice(self, data: np.ndarray, bounds: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Every piece in the words, and an unknown edge for each character that is no piece."""
         begins = _begins_character(data)
@@ -250,6 +300,14 @@ class Tokenizer:
         return [bytes(view[low + (view[low:high][:1] == b" ") : high]) for low, high in spans]
 
 
+def _runs_apart(windows: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same edges of words, with each word of over ``_RUN_BYTES`` in a window of its own."""
+    for cuts in windows:
+        runs = np.flatnonzero(np.diff(cuts) > _RUN_BYTES)
+        places = np.unique([0, *runs, *(runs + 1), len(cuts) - 1])
+        yield from (cuts[low : high + 1] for low, high in zip(places, places[1:], strict=False))
+
+
 def _begins_character(values: np.ndarray) -> np.ndarray:
     return (values & 0xC0) != 0x80
 
@@ -268,9 +326,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFra
     A space is put before the text, and nothing else is normalised. A character that no piece covers
     is spelled in byte ids. Of equally good encodings, that with the longest last piece wins. An
     empty text has no ids and a null text has null, both with score 0. A very long text is searched
-    in windows that end where no piece can span; only a run without such a place is searched whole.
-    Every row is kept, repeated or not, so an empty table stays empty. Columns with the three names
-    are replaced.
+    in windows that end where no piece can span, and a long run without such a place in stretches
+    that hand their open paths on; neither changes the result. Every row is kept, repeated or not,
+    so an empty table stays empty. Columns with the three names are replaced.
     """
     return add_columns(docs, utf8(text), tokenizer.encode, _ENCODED, _CHUNK_BYTES)
 

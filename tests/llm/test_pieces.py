@@ -1,6 +1,8 @@
 import os
 import struct
+import tracemalloc
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +61,34 @@ def test_the_encoding_has_the_highest_score_of_all_and_decodes_to_the_text(score
     assert [sum(by_id.get(i, 0) for i in row) for row in ids.to_pylist()] == pytest.approx(totals)
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.dictionaries(
+        st.text("abé\u2581", min_size=1, max_size=4), st.integers(-4, -1).map(float), min_size=1
+    ),
+    # The stray continuation byte is made up for the test.
+    st.lists(st.lists(st.sampled_from([*map(str.encode, "abé 語"), b"\xa9"])).map(b"".join)),
+    st.integers(1, 5),
+)
+def test_searching_a_run_in_stretches_changes_nothing_even_among_ties(scores, texts, run_bytes):
+    numbered = {piece: (256 + n, score) for n, (piece, score) in enumerate(scores.items())}
+    small = pieces.Tokenizer(pieces.Vocabulary(numbered, range(256)))
+    glued = "".join(scores).replace(pieces.MARKER, " ").encode()
+    texts = pa.array([*texts, None, glued * 2, b""], pa.binary())
+    whole = small.encode(texts)
+    with patch.object(pieces, "_RUN_BYTES", run_bytes):
+        assert [each.tolist() for each in small.encode(texts)] == [each.tolist() for each in whole]
+
+
+def test_a_long_run_without_any_break_takes_little_memory(tokenizer):
+    text = b"=" * 150_000
+    tracemalloc.start()
+    ids, _, _ = tokenizer.encode(pa.array([text]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tokenizer.spell(ids) == [text] and peak < 40e6
+
+
 def unigram_model_file(vocabulary: pieces.Vocabulary) -> bytes:
     """The vocabulary as a unigram model with byte fallback, as a protocol buffer."""
 
