@@ -6,8 +6,10 @@ out as one token. A pre-token that equals such a whole token counts as one. Only
 merged, each once per window of text, however often it occurs there.
 """
 
+import re
 import sys
 from collections import Counter
+from collections.abc import Iterator
 from typing import Protocol
 
 import numpy as np
@@ -25,6 +27,12 @@ from tallyhouse.llm.pieces import MARKER, Breaks
 # Pre-tokens repeat, so a larger window has fewer to merge per byte.
 WINDOW_BYTES = 1 << 22
 
+# The ``tokenizers`` library takes some hundred bytes for each character that it is given.
+_WINDOW_CHARACTERS = 1 << 17
+_GAP_BETWEEN_WORDS = re.compile(r"(?<=\S)[ \n](?=\S)")
+# A cut is tried out on so many characters before and after it.
+_CUT_CONTEXT = 256
+
 # Appended to a serialised SentencePiece model, this protobuf field turns its leading space off.
 _NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 
@@ -93,10 +101,12 @@ def _leading_space(model: SentencePieceProcessor, path: str) -> str:
 class JsonCounter:
     """For a file of the ``tokenizers`` library, whose own rules cut a text into pre-tokens.
 
-    A text that holds the string of an added token is left to the library as a whole.
+    A long text is cut into windows between two words, at places where the library shows that the
+    cut changes no token. A window that holds the string of an added token is left to the library.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, window_characters: int = _WINDOW_CHARACTERS):
+        self._window_characters = window_characters
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -113,19 +123,38 @@ class JsonCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         totals, merged = np.zeros((2, len(texts)), np.int64), {}
-        splitter, merge = self._tokenizer.pre_tokenizer, self._tokenizer.model.tokenize
         for row, text in enumerate(texts.to_pylist()):
-            forms = self._forms(text)
-            if splitter is None or any(added in form for added in self._added for form in forms):
-                totals[0, row] = len(self._tokenizer.encode(text, add_special_tokens=False))
-                continue
-            pre_tokens = Counter(string for string, _ in splitter.pre_tokenize_str(forms[-1]))
-            rest = pre_tokens.keys() - self.whole_tokens.intersection(pre_tokens)
-            merged.update({string: len(merge(string)) for string in rest if string not in merged})
-            whole = pre_tokens.total() - sum(pre_tokens[string] for string in rest)
-            totals[:, row] = whole + sum(pre_tokens[each] * merged[each] for each in rest), whole
+            for window in self._windows(text):
+                totals[:, row] += self._count_window(window, merged)
+                if len(merged) > self._window_characters:
+                    merged.clear()
         return totals
 
+    def _count_window(self, text: str, merged: dict[str, int]) -> tuple[int, int]:
+        splitter, merge = self._tokenizer.pre_tokenizer, self._tokenizer.model.tokenize
+        forms = self._forms(text)
+        if splitter is None or any(added in form for added in self._added for form in forms):
+            return len(self._ids(text)), 0
+        pre_tokens = Counter(string for string, _ in splitter.pre_tokenize_str(forms[-1]))
+        rest = pre_tokens.keys() - self.whole_tokens.intersection(pre_tokens)
+        merged.update({string: len(merge(string)) for string in rest if string not in merged})
+        whole = pre_tokens.total() - sum(pre_tokens[string] for string in rest)
+        return whole + sum(pre_tokens[each] * merged[each] for each in rest), whole
+
+    def _windows(self, text: str) -> Iterator[str]:
+        start, aim = 0, self._window_characters
+        while gap := _GAP_BETWEEN_WORDS.search(text, aim):
+            cut = gap.start()
+            left, right = text[max(start, cut - _CUT_CONTEXT) : cut], text[cut : cut + _CUT_CONTEXT]
+            if self._ids(left) + self._ids(right) == self._ids(left + right):
+                yield text[start:cut]
+                start = cut
+            aim = cut + self._window_characters
+        yield text[start:]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _forms(self, text: str) -> list[str]:
         normaliser = self._tokenizer.normalizer
         return [text] if normaliser is None else [text, normaliser.normalize_str(text)]
@@ -140,8 +169,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, text: str = "text") ->
     """Add each whole text's ``n_tokens``, and ``n_whole_tokens``: those that needed no merging.
 
     No token is added for the beginning or the end, and nothing is truncated. Null and empty texts
-    have none, and bytes that are not valid UTF-8 count as U+FFFD. ``PieceCounter`` works through a
-    very long text in windows, and only ever merges one pre-token whole. Tied merges go as in the
+    have none, and bytes that are not valid UTF-8 count as U+FFFD. A very long text is worked
+    through in windows, of which none ends inside a pre-token. Tied merges go as in the
     library. Every row is kept, repeated or not, so an empty table stays empty. Columns with the two
     names are replaced.
     """

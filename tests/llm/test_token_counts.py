@@ -90,6 +90,17 @@ def test_json_tokenizers_count_as_their_library_does(spark, library, name):
     assert found[len(AWKWARD) - 1][2] >= 10
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_json_tokenizers_count_alike_in_small_windows(library, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    windowed, plain = token_counts.JsonCounter(path, 40), Tokenizer.from_file(path)
+    parts = [text[:6000] for text in (*AWKWARD, *glued_pieces(library, 200)) if text]
+    texts = [*parts, " ".join(parts), "\n".join(parts), prose(3, 2000)]
+    expected = [len(plain.encode(text, add_special_tokens=False)) for text in texts]
+    assert windowed.count(pa.array(texts))[0].tolist() == expected
+    assert max(map(len, windowed._windows(texts[-1]))) < 100
+
+
 def test_invalid_bytes_count_as_replacement_characters(spark, counter, library):
     # The broken text is made up for the test.
     docs = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
