@@ -5,9 +5,9 @@ its combo stands for no measure, ``superseded`` by a later arrival for its cell,
 roll-up element's other measure, ``rejected``, ``summed`` to a parent site, or else ``loaded``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import row_total, sum_total
@@ -17,11 +17,13 @@ from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.rejects import judged_cells
 from tallyhouse.operators.routing import Lookups, is_discarded, resolve_element
 from tallyhouse.operators.tally import Tally
-from tallyhouse.programme import PATIENTS, Programme
+from tallyhouse.programme import ITEM_TABLES, PATIENTS, PRODUCTS, Programme
 from tallyhouse.schemas import TOTAL, Table, text_columns
 
 FATES = ("blank", "unlisted", "superseded", "discarded", "rejected", "summed", "loaded")
 
+_KEY_AS_NAMED = ("dataset", "facility_id", "period_begin")
+
 LOAD_ACCOUNT = Table(
     "load_account",
     {
@@ -42,6 +44,47 @@ class LoadMismatch(ValueError):
         self.faults = faults
 
 
+class RepeatedKeys(LoadMismatch):
+    """A load was about to publish a report, or an item of one, more than once."""
+
+
+class KeyCheck:
+    """Checks that no header or item is written twice, as a unique index would in a database.
+
+    Write the frames that its methods return, then call ``settle``. The copies of a key are
+    numbered on their way into those writes. A load's items come grouped by their key already, so
+    only the headers, one row per report, are shuffled for it.
+    """
+
+    def __init__(self):
+        self._tallies: dict[str, Tally] = {}
+
+    def headers(self, headers: DataFrame) -> DataFrame:
+        return self._watch("a header", headers, _KEY_AS_NAMED)
+
+    def items(self, items: DataFrame, family: str) -> DataFrame:
+        keys = [*_KEY_AS_NAMED, PRODUCTS[family]]
+        return self._watch(f"a key of {ITEM_TABLES[family].name}", items, keys)
+
+    def _watch(self, what: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy(*keys).orderBy(keys[-1]))
+        repeated = F.when(F.col("_copy") == 2, F.concat_ws(":", *keys))
+        tally = Tally(rows.withColumn("_copy", copy), cases=F.count(repeated), case=F.min(repeated))
+        self._tallies[what] = tally
+        return tally.rows.drop("_copy")
+
+    def settle(self) -> None:
+        """Raise ``RepeatedKeys`` with the number of keys that repeat, and one of them."""
+        found = {what: tally.totals() for what, tally in sorted(self._tallies.items())}
+        faults = [
+            "{} occurs twice in {cases} cases, such as {case}".format(what, **totals)
+            for what, totals in found.items()
+            if totals.get("cases")
+        ]
+        if faults:
+            raise RepeatedKeys(faults)
+
+
 class CellBalance:
     """Checks that each current cell of a load is written once: in an item, a sum or the quarantine.
 

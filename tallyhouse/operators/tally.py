@@ -35,3 +35,8 @@ class Tally:
     def recount(self) -> dict:
         """The exact totals, by a pass of their own."""
         return self._unobserved.agg(*self._totals).first().asDict()
+
+
+def pass_over(rows: DataFrame) -> None:
+    """Compute rows that are tallied but written nowhere."""
+    rows.select().write.format("noop").mode("append").save()

@@ -1,6 +1,7 @@
 """A load that accounts for every landed record, and publishes only if its account is sound."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.datasets import DATASETS
-from tallyhouse.operators.accounts import FATES, LOAD_ACCOUNT, LoadMismatch, load_account
+from tallyhouse.operators.accounts import (
+    FATES,
+    LOAD_ACCOUNT,
+    LoadMismatch,
+    RepeatedKeys,
+    load_account,
+)
 from tallyhouse.operators.keys import duplicate_keys, union_all
 from tallyhouse.operators.reports import build_reports
 from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
@@ -40,7 +47,9 @@ def reconcile_load(
     def load(change: Change) -> None:
         reports = build_reports(selected, lookups, datasets, run_ts)
         partitions = partitions_of(schemas.STORED_REPORTS, reports.submissions)
-        replace_reports(change, reports, partitions)
+        # Repeated keys are found again in the written files, and named with all other faults.
+        with suppress(RepeatedKeys):
+            replace_reports(change, reports, partitions)
 
         def written(table: Table, keys: Sequence[str] = REPORT_KEY) -> DataFrame:
             own = reports.submissions if keys == SUBMISSION_KEY else reports.headers

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.datasets import CENTRAL_STOCK, DATASETS, require_known
 from tallyhouse.functions.periods import period_text, relative_periods, window_months
-from tallyhouse.operators.accounts import CellBalance
+from tallyhouse.operators.accounts import CellBalance, KeyCheck
 from tallyhouse.operators.keys import fingerprints_by
 from tallyhouse.operators.reports import Reports, build_reports
 from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
@@ -37,7 +37,8 @@ def replace_reports(
     """Write reports over the stored ones. Only their datasets' months are read and rewritten.
 
     A submission's earlier rejects are replaced as well, so a corrected cell leaves quarantine.
-    Raises ``LoadMismatch`` unless every current cell of the reports' form rows is written once.
+    Raises ``LoadMismatch`` unless every current cell of the reports' form rows is written once,
+    and no header or item twice.
     """
     if partitions is None:
         partitions = partitions_of(schemas.STORED_REPORTS, reports.submissions)
@@ -45,12 +46,14 @@ def replace_reports(
         return
     datasets = {dataset for dataset, _ in partitions}
     programme = adopt_programme(change, reports.programme, datasets)
-    balance = CellBalance(reports.programme)
+    balance, unique = CellBalance(reports.programme), KeyCheck()
 
-    contents = {schemas.STORED_REPORTS: reports.headers, schemas.STORED_LOGS: reports.logs}
+    headers = unique.headers(reports.headers)
+    contents = {schemas.STORED_REPORTS: headers, schemas.STORED_LOGS: reports.logs}
     for family, items in reports.items.items():
         table = programme.item_table(family)
         if family in map(programme.family_of, datasets):
+            items = unique.items(items, family)
             contents[table] = items if reports.rows is None else balance.items(items, family)
         elif change.folders_of(table, partitions):
             contents[table] = items
@@ -68,6 +71,7 @@ def replace_reports(
         run_together(change.spark, writes)
     if rows is not None:
         logger.info("cells of %s: %s", ", ".join(sorted(datasets)), balance.settle())
+    unique.settle()
 
 
 def load_reports(

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators import reports
-from tallyhouse.operators.accounts import LOAD_ACCOUNT, LoadMismatch
+from tallyhouse.operators.accounts import LOAD_ACCOUNT, KeyCheck, LoadMismatch, RepeatedKeys
 from tallyhouse.operators.routing import Lookups
 from tallyhouse.operators.tally import Tally
 from tallyhouse.plans.reconcile import reconcile_load
 from tallyhouse.plans.report_load import load_reports
+from tallyhouse.programme import STOCK
 from tallyhouse.sources.store import Snapshot
 from tests.building import frame, rows_of
 from tests.small_network import CELLS, ELEMENTS, lookup_tables, values
@@ -57,6 +58,28 @@ def test_an_item_too_few_or_too_many_stops_any_load(spark, store, lookups, monke
     assert Snapshot(store).version == 0
 
 
+def test_a_repeated_key_stops_a_load_whose_cells_balance(spark, store, lookups, monkeypatch):
+    spoil(monkeypatch, "pivot_items", lambda items: items.withColumn("facility_id", F.lit(1)))
+    spoil(monkeypatch, "report_headers", lambda headers: headers.union(headers).union(headers))
+    with pytest.raises(RepeatedKeys) as mismatch:
+        load_reports(store, values(spark, CELLS), lookups, ["D-CDRR"])
+    assert mismatch.value.faults == [
+        "a header occurs twice in 2 cases, such as D-CDRR:1:2020-02-01",
+        "a key of stock_items occurs twice in 1 cases, such as D-CDRR:1:2020-02-01:7",
+    ]
+    assert Snapshot(store).version == 0
+
+
+def test_checking_keys_adds_no_scan_and_shuffles_only_headers(spark, lookups):
+    def steps(rows) -> list[int]:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        return [plan.count("Exchange"), plan.count("FileScan")]
+
+    built, unique = reports.build_reports(values(spark, CELLS), lookups), KeyCheck()
+    assert steps(unique.headers(built.headers)) == [1, 1]
+    assert steps(unique.items(built.stock_items, STOCK)) == steps(built.stock_items)
+
+
 def test_the_account_gives_each_record_its_first_fate(spark, store, lookups):
     more = [
         ("F-CDRR", "u2", "drug", "no such combo", None),
