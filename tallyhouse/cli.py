@@ -320,7 +320,7 @@ class Run:
         options, responses = self.options, self.responses()
         login = options.user and {"user": options.user, "password": _secret(DATABASE_PASSWORD)}
         database = Database(self.spark, options.jdbc, login)
-        what = options.datasets or DATASETS, options.window, options.as_of
+        what = self.datasets(), options.window, options.as_of
         publish_to_database(database, self.store(), responses, None, *what)
 
     def stream(self) -> None:
