@@ -10,21 +10,24 @@ from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import schemas
-from tallyhouse.datasets import CENTRAL_PATIENTS, FACILITY_STOCK
+from tallyhouse.datasets import CENTRAL_PATIENTS
+from tallyhouse.operators.accounts import CellBalance, KeyCheck
 from tallyhouse.operators.cells import filter_reported_values
-from tallyhouse.operators.forms import form_rows, usable_rows
-from tallyhouse.operators.keys import fingerprints, keep_last, replace_by_key
+from tallyhouse.operators.forms import form_rows, usable_rows, valid_seq
+from tallyhouse.operators.keys import fingerprints, replace_by_key
 from tallyhouse.operators.reports import Reports, build_reports, report_logs
-from tallyhouse.operators.rollups import rollup_patients
+from tallyhouse.operators.rollups import sum_per_element
 from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
 from tallyhouse.operators.scope import select_values
-from tallyhouse.plans.provenance import stored_items
+from tallyhouse.operators.tally import pass_over
+from tallyhouse.plans.provenance import adopt_programme, stored_items, stored_programme
 from tallyhouse.plans.report_load import replace_reports
-from tallyhouse.programme import STANDARD, STOCK
-from tallyhouse.schemas import TOTAL, Table
+from tallyhouse.programme import PATIENTS, STANDARD, STOCK, Programme
+from tallyhouse.schemas import Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Change, Partition, Snapshot, Store
 from tallyhouse.streaming.merging import revise, revised, without_markers
@@ -40,17 +43,6 @@ _SUMMED_BY = "sites of the central patient totals"
 
 FACILITY_STOCK_LOG = value_log("facility_stock_log")
 CENTRAL_PATIENT_LOG = value_log("central_patient_log")
-CENTRAL_PATIENT_TOTALS = revised(
-    "central_patient_totals",
-    {
-        "facility_id": "bigint",
-        "period_begin": "date",
-        "regimen_id": "bigint",
-        "total": TOTAL,
-        "sites": "bigint",
-    },
-    _PARENT_MONTH,
-)
 
 # The report tables that the stock stream changes, with the key by which it replaces their rows.
 _REPLACED_BY = {
@@ -58,22 +50,41 @@ _REPLACED_BY = {
     schemas.STORED_STOCK_ITEMS: REPORT_KEY,
     schemas.REJECTED_CELLS: SUBMISSION_KEY,
 }
-# For each of them, the stream's revisions that have not been filed there yet.
-UNFILED = {
-    table: revised(f"unfiled_{table.name}", table.columns, keys)
-    for table, keys in _REPLACED_BY.items()
-}
+
+
+def _unfiled(programme: Programme) -> dict[Table, Table]:
+    """For each of those tables, the stream's revisions that have not been filed there yet."""
+    widened = {schemas.STORED_STOCK_ITEMS: programme.item_table(STOCK)}
+    return {
+        table: revised(f"unfiled_{table.name}", widened.get(table, table).columns, keys)
+        for table, keys in _REPLACED_BY.items()
+    }
+
+
+def _totals_table(programme: Programme) -> Table:
+    types = programme.item_table(PATIENTS).columns
+    names = [*_PARENT_MONTH, "regimen_id", *programme.measures(PATIENTS)]
+    columns = {name: types[name] for name in names} | {"sites": "bigint"}
+    return revised("central_patient_totals", columns, _PARENT_MONTH)
+
+
+UNFILED = _unfiled(STANDARD)
+CENTRAL_PATIENT_TOTALS = _totals_table(STANDARD)
 
 
 def following_syncs(category_map: DataFrame, element_map: DataFrame) -> LookupSource:
-    """Lookups by which each batch sees the facilities that the store holds by then."""
-    return lambda stored: Lookups.prepare(category_map, stored.read(schemas.FACILITY), element_map)
+    """Lookups by which each batch sees the facilities and settings that the store holds by then."""
+    return lambda stored: Lookups.prepare(
+        category_map, stored.read(schemas.FACILITY), element_map, stored_programme(stored)
+    )
 
 
-def _resolve(lookups: LookupSource, snapshot: Snapshot) -> Lookups:
-    current = lookups(snapshot) if callable(lookups) else lookups
-    if current.programme != STANDARD:
-        raise ValueError("streams keep only the standard forms; load other measures in batches")
+def _resolve(lookups: LookupSource, change: Change, datasets: list[str], family: str) -> Lookups:
+    """The lookups for one batch. The store learns their measures, so that no reader drops one."""
+    current = lookups(change) if callable(lookups) else lookups
+    if strays := [name for name in datasets if current.programme.family_of(name) != family]:
+        raise ValueError(f"this stream needs {', '.join(strays)} in the report family {family}")
+    adopt_programme(change, current.programme, datasets)
     return current
 
 
@@ -83,34 +94,40 @@ def keep_stock_reports(
     """Write a new revision of every facility stock report that a batch touches.
 
     ``with_revisions`` shows them at once. They move into the report tables, which rewrites their
-    month, when the month has gathered many or when ``file_revisions`` is called.
+    month, when the month has gathered many or when ``file_revisions`` is called. A batch in which
+    a cell is lost or doubled, or a key repeats, stops the stream and changes nothing. An added
+    measure counts from the next batch on, and an added dataset from the stream's next start.
     """
+    at_start = stored_programme(Snapshot(store)) if callable(lookups) else lookups.programme
+    datasets = at_start.datasets(STOCK, central=False)
 
     def apply(change: Change, batch: DataFrame) -> None:
         file_revisions(change, change.fragmented(UNFILED[schemas.REJECTED_CELLS]))
         touched = record(change, FACILITY_STOCK_LOG, batch)
         log = logged_values(change, FACILITY_STOCK_LOG, touched)
         so_far = log.join(touched, list(SUBMISSION_KEY), "left_semi")
-        reports = build_reports(so_far, _resolve(lookups, change), [FACILITY_STOCK])
+        reports = build_reports(so_far, _resolve(lookups, change, datasets, STOCK), datasets)
+        balance, unique = CellBalance(reports.programme), KeyCheck()
         keys = reports.headers.select(*REPORT_KEY)
         revisions = [
-            (keys, reports.headers),
-            (keys, reports.stock_items),
-            (touched, reports.rejects),
+            (keys, unique.headers(reports.headers)),
+            (keys, balance.items(unique.items(reports.stock_items, STOCK), STOCK)),
+            (touched, balance.rejects(reports.rejects)),
         ]
-        pairs = zip(UNFILED.values(), revisions, strict=True)
-        run_together(
-            change.spark, (partial(revise, change, table, *parts) for table, parts in pairs)
-        )
+        pairs = zip(_unfiled(reports.programme).values(), revisions, strict=True)
+        writes = (partial(revise, change, table, *parts) for table, parts in pairs)
+        run_together(change.spark, [*writes, partial(pass_over, balance.form_rows(reports.rows))])
+        balance.settle()
+        unique.settle()
 
-    selected = filter_reported_values(select_values(values, [FACILITY_STOCK]))
+    selected = filter_reported_values(select_values(values, datasets))
     return write_batches(selected, store, "stock_reports", apply, every)
 
 
 def with_revisions(store: Store, table: Table) -> DataFrame:
     """The stored headers, stock items or rejects, with the stream's unfiled revisions applied."""
     snapshot = Snapshot(store)
-    revisions = snapshot.read(UNFILED[table])
+    revisions = snapshot.read(_unfiled(stored_programme(snapshot))[table])
     rows, keys = without_markers(revisions), revisions.where("marker")
     is_items = table is schemas.STORED_STOCK_ITEMS
     stored = stored_items(snapshot, STOCK) if is_items else snapshot.read(table)
@@ -121,7 +138,8 @@ def file_revisions(change: Change, months: Collection[Partition] | None = None)
     """Move the stock stream's revisions of ``months``, or of all, into the report tables."""
     if not change.folders_of(UNFILED[schemas.REJECTED_CELLS], months):
         return
-    headers, items, rejects = (change.read(table, months) for table in UNFILED.values())
+    programme = stored_programme(change)
+    headers, items, rejects = (change.read(table, months) for table in _unfiled(programme).values())
     reports = Reports(
         headers=without_markers(headers),
         logs=report_logs(without_markers(headers)),
@@ -129,6 +147,7 @@ def file_revisions(change: Change, months: Collection[Partition] | None = None)
         patient_items=schemas.STORED_PATIENT_ITEMS.empty(change.spark),
         submissions=rejects.where("marker"),
         find_rejects=partial(without_markers, rejects),
+        programme=programme,
     )
     replace_reports(change, reports)
     for table in UNFILED.values():
@@ -141,17 +160,18 @@ def keep_central_patients(
     """Keep ``central_patient_totals`` current. A total whose last cell is withdrawn goes.
 
     Only the parents and months of a batch are summed again, except by the first batch after a sync
-    has changed the sites, which sums all.
+    has changed the sites or the settings have changed, which sums all. An added measure thus also
+    gets the values that were streamed before it was known.
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.compact(CENTRAL_PATIENT_TOTALS)
+        change.compact(_totals_table(stored_programme(change)))
         touched = record(change, CENTRAL_PATIENT_LOG, batch)
-        current = _resolve(lookups, change)
+        current = _resolve(lookups, change, [CENTRAL_PATIENTS], PATIENTS)
         parents = current.sites.selectExpr("org_unit", "parent_id AS facility_id")
         keys = touched.join(parents, "org_unit").select(_PARENT_MONTH)
 
-        sites = fingerprints(sites=current.sites)
+        sites = fingerprints(sites=current.sites) | current.programme.fingerprints()
         if change.progress.get(_SUMMED_BY, sites) != sites:
             log = change.read(CENTRAL_PATIENT_LOG)
             earlier = change.read(CENTRAL_PATIENT_TOTALS).select(_PARENT_MONTH)
@@ -162,15 +182,23 @@ def keep_central_patients(
         units = materialize(keys.join(parents, "facility_id"))
         log = logged_values(change, CENTRAL_PATIENT_LOG, units)
         cells = log.join(units, ["org_unit", "period_begin"], "left_semi")
-        rows = form_rows(cells, current, [CENTRAL_PATIENTS])
-        sums = rollup_patients(usable_rows(rows)).withColumnRenamed("target_id", "regimen_id")
-        totals = keep_last(sums, [*_PARENT_MONTH, "regimen_id"], ["total_seq"])
-        revise(change, CENTRAL_PATIENT_TOTALS, keys, totals)
+        totals = _regimen_totals(form_rows(cells, current, [CENTRAL_PATIENTS]), current.programme)
+        revise(change, _totals_table(current.programme), keys, totals)
 
     selected = filter_reported_values(select_values(values, [CENTRAL_PATIENTS]))
     return write_batches(selected, store, CENTRAL_PATIENT_TOTALS.name, apply, every)
 
 
+def _regimen_totals(rows: DataFrame, programme: Programme) -> DataFrame:
+    """Each measure's sum of a regimen's latest element, and the ``sites`` behind its total."""
+    sums = sum_per_element(usable_rows(rows), PATIENTS, programme)
+    return sums.groupBy(*_PARENT_MONTH, F.col("target_id").alias("regimen_id")).agg(
+        *(F.max_by(name, valid_seq(name)).alias(name) for name in programme.measures(PATIENTS)),
+        F.max_by("total_cells", valid_seq("total")).alias("sites"),
+    )
+
+
 def central_patient_totals(store: Store) -> DataFrame:
     """What ``keep_central_patients`` has summed so far."""
-    return without_markers(store.read(CENTRAL_PATIENT_TOTALS))
+    snapshot = Snapshot(store)
+    return without_markers(snapshot.read(_totals_table(stored_programme(snapshot))))
