@@ -5,12 +5,15 @@ Spark's VARIANT type instead and taken apart level by level, so that a new, vani
 field shows up before it costs data.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import union_all
+from tallyhouse.operators.tally import Tally
 from tallyhouse.session import session_setting
 from tallyhouse.sources import payloads
+from tallyhouse.sources.json_ranges import RANGE_BYTES, cut_bodies, split_bodies
+from tallyhouse.sources.large_payloads import as_bodies
 from tallyhouse.workspace import Generations, materialize
 
 UNREADABLE = "unreadable"
@@ -22,30 +25,28 @@ _SHRED_WHEN_WRITING = "spark.sql.variant.writeShredding.enabled"
 _RESPONSE = ("endpoint", "payload_seq")
 
 
-def field_profile(responses: DataFrame) -> DataFrame:
+def field_profile(
+    responses: DataFrame, large_bytes: int = 4 * RANGE_BYTES, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """Per ``endpoint``, JSON ``path`` and ``json_type``: how many values, in which responses.
 
     A path begins with ``$``; a member adds a dot and its name, and an array's entry ``[]``. Of a
     name repeated in one object, the last member counts. A body that no scan would read gives one
-    value, of type ``unreadable``. Values are counted in the task that has parsed their body.
+    value, of type ``unreadable``. Values are counted in the task that has parsed their body. One
+    of over ``large_bytes`` is shared among many tasks, ``range_bytes`` at a time, with the same
+    result; only a single entry of it must then fit a task and a VARIANT.
     """
-    spark, counted = responses.sparkSession, []
-    node = F.when(F.col("document").isNotNull(), F.try_parse_json("body")).alias("node")
-    roots = *_RESPONSE, F.lit("$").alias("path"), F.lit(UNREADABLE).alias("json_type"), node
+    spark = responses.sparkSession
+    is_large = F.coalesce(F.octet_length("body"), F.lit(0)) > large_bytes
+    sized = Tally(responses.select(*_RESPONSE, "body"), large=F.count_if(is_large))
+    root = *_RESPONSE, F.lit("$").alias("path"), F.lit(UNREADABLE).alias("json_type"), _node("body")
     with (
         session_setting(spark, _LAST_MEMBER_COUNTS, "true"),
         session_setting(spark, _SHRED_WHEN_WRITING, "false"),
-        Generations() as passes,
     ):
-        values = payloads.parse_bodies(responses).select(*roots)
-        while True:
-            for _ in range(_LEVELS_PER_PASS):
-                values = _descend(values)
-            typed = F.when(F.col("node").isNull(), F.col("json_type")).alias("json_type")
-            counted.append(materialize(values.groupBy(*_RESPONSE, "path", typed).count()))
-            if counted[-1].where("json_type IS NULL").isEmpty():
-                break
-            values = passes.materialize(values.where("node IS NOT NULL"))
+        counted = _count_values(payloads.parse_bodies(sized.rows.where(~is_large)).select(*root))
+        if sized.totals()["large"]:
+            counted += _count_values(_values_by_ranges(responses.where(is_large), range_bytes))
     return (
         union_all(counted)
         .dropna(subset="json_type")
@@ -59,6 +60,69 @@ def field_profile(responses: DataFrame) -> DataFrame:
     )
 
 
+def _node(text: Column | str) -> Column:
+    return F.when(F.col("document").isNotNull(), F.try_parse_json(text)).alias("node")
+
+
+def _count_values(values: DataFrame) -> list[DataFrame]:
+    """Partial counts of ``values`` and all within their nodes. Those without a type are spent."""
+    counted = []
+    with Generations() as passes:
+        while True:
+            for _ in range(_LEVELS_PER_PASS):
+                values = _descend(values)
+            typed = F.when(F.col("node").isNull(), F.col("json_type")).alias("json_type")
+            counted.append(materialize(values.groupBy(*_RESPONSE, "path", typed).count()))
+            if counted[-1].where("json_type IS NULL").isEmpty():
+                return counted
+            values = passes.materialize(values.where("node IS NOT NULL"))
+
+
+def _values_by_ranges(responses: DataFrame, range_bytes: int) -> DataFrame:
+    """Each body and its members with their ``json_type``, and the members' entries as nodes."""
+    bodies = responses.select(F.struct(*_RESPONSE).alias("response"), "body")
+    outlines, runs = split_bodies(cut_bodies(bodies, range_bytes))
+    outlines = payloads.parse_bodies(outlines.withColumnRenamed("outline", "body"))
+    outlines = materialize(outlines.select("response", _node("body")))
+    closed = F.concat("bracket", "text", F.translate("bracket", "[{", "]}"))
+    runs = payloads.parse_bodies(as_bodies(runs, "run"))
+    runs = materialize(runs.select("response", "container", "bracket", "position", _node(closed)))
+    verdicts = materialize(
+        union_all([rows.selectExpr("response", "node IS NULL AS bad") for rows in (outlines, runs)])
+        .groupBy("response")
+        .agg(F.when(F.bool_or("bad"), UNREADABLE).otherwise("object").alias("json_type"))
+    )
+
+    readable = verdicts.where(F.col("json_type") != UNREADABLE)
+    offsets = (F.try_variant_get("value", path, "long") for path in ("$[0]", "$.at"))
+    members = materialize(
+        _with_children(outlines.join(readable, "response", "left_semi")).select(
+            "response",
+            F.concat(F.lit("$."), "key").alias("path"),
+            _childless_type(F.col("value")).alias("json_type"),
+            F.coalesce(*offsets).alias("container"),
+        )
+    )
+    # The runs of a member whose name comes again later find no partner here.
+    named = runs.join(members.drop("json_type"), ["response", "container"])
+    of_name = Window.partitionBy("response", "container", "key").orderBy(F.desc("position"))
+    in_objects = _with_children(named.where("bracket = '{'"))
+    in_objects = in_objects.withColumn("age", F.row_number().over(of_name)).where("age = 1")
+    entries = union_all([_with_children(named.where("bracket = '['")), in_objects]).select(
+        "response", _child_path().alias("path"), F.col("value").alias("node")
+    )
+    values = union_all([verdicts.withColumn("path", F.lit("$")), members, entries])
+    return values.select("response.*", "path", "json_type", "node")
+
+
+def _with_children(values: DataFrame) -> DataFrame:
+    return values.lateralJoin(values.sparkSession.tvf.variant_explode(F.col("node").outer()))
+
+
+def _child_path() -> Column:
+    return F.concat("path", F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]")))
+
+
 def _descend(values: DataFrame) -> DataFrame:
     """Replace each value that is still a ``node`` by its ``json_type``, and add its children."""
     children = values.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
@@ -72,13 +136,13 @@ def _descend(values: DataFrame) -> DataFrame:
     )
     # A value gets its own row along with its first child, or instead of one.
     roles = F.expr("IF(pos > 0, array(true), IF(pos = 0, array(false, true), array(false)))")
-    is_child, step = F.col("is_child"), F.coalesce(F.concat(F.lit("."), name), F.lit("[]"))
+    is_child = F.col("is_child")
     return (
         values.lateralJoin(children)
         .select("*", kind.alias("kind"), F.explode(roles).alias("is_child"))
         .select(
             *_RESPONSE,
-            F.when(is_child, F.concat("path", step)).otherwise(F.col("path")).alias("path"),
+            F.when(is_child, _child_path()).otherwise(F.col("path")).alias("path"),
             F.col("kind").alias("json_type"),
             F.when(is_child, F.col("value")).alias("node"),
         )

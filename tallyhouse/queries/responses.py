@@ -93,6 +93,13 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_fields.field_profile(_responses(spark, data_dir))
 
 
+def field_profile_in_ranges(
+    spark: SparkSession, data_dir: str, range_bytes: int = 1 << 14
+) -> DataFrame:
+    """``payload_field_profile`` with every body of over one range shared among many tasks."""
+    return payload_fields.field_profile(_responses(spark, data_dir), range_bytes, range_bytes)
+
+
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the source sends but no scan reads, sends in another type, or never sends."""
     return payload_fields.field_drift(materialize(payload_field_profile(spark, data_dir)))

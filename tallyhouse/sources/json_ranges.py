@@ -73,10 +73,11 @@ def read_ranges(spark: SparkSession, pattern: str, range_bytes: int = RANGE_BYTE
 def split_bodies(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``outline`` of each ``response``, and the runs of entries that it leaves out.
 
-    In an outline, each top-level array holds just one number: its byte offset. A run has that as
-    its ``container``, which is of the kind that its ``bracket`` opens. Its ``text`` is a series of
-    whole entries, of which the first is number ``position``. It ``opens`` or ``closes`` its
-    container, or else is parted from its neighbour by a comma.
+    In an outline, each top-level array holds just one number, its byte offset, and each top-level
+    object holds that as its member ``at``. A run has the offset as its ``container``, which is of
+    the kind that its ``bracket`` opens. Its ``text`` is a series of whole entries, of which the
+    first is number ``position``. It ``opens`` or ``closes`` its container, or else is parted from
+    its neighbour by a comma.
     """
     pieces = materialize(
         ranges.join(_entry_states(ranges), ["response", "start"]).mapInArrow(
@@ -111,7 +112,8 @@ def split_bodies(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     places = heads.join(runs, ["response", "segment"], "left").select(
         "response", "start", F.when(F.col("is_run"), F.col("segment")).alias("segment")
     )
-    stand_in = F.when(mark == "[", F.concat(mark, "start")).when(mark != ",", mark)
+    opening = F.when(mark == "{", '{"at":').otherwise(mark)
+    stand_in = F.when(opens, F.concat(opening, "start")).when(mark != ",", mark)
     brackets = heads.select("response", "start", stand_in.cast("binary").alias("data")).dropna()
     texts = materialize(
         pieces.join(materialize(places), ["response", "start"])

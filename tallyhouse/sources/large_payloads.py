@@ -15,11 +15,8 @@ from tallyhouse.sources.payloads import array_field, parse_bodies
 from tallyhouse.workspace import materialize
 
 
-def scan_ranges(
-    ranges: DataFrame, array: str, fields: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Each entry's ``response``, ``position`` and ``fields``; and what is ``readable``."""
-    outlines, runs = split_bodies(ranges)
+def as_bodies(runs: DataFrame, array: str) -> DataFrame:
+    """Add a ``body`` that is well formed just if the run is, with an array's run in ``array``."""
     # A filler stands for the neighbouring run, so that the comma between them is checked as well.
     is_array = F.col("bracket") == "["
     filler = F.when(is_array, "null").otherwise('"":null')
@@ -31,10 +28,18 @@ def scan_ranges(
         F.when(~F.col("closes"), F.concat(F.lit(","), filler)),
         F.when(is_array, "]}").otherwise("}}"),
     )
+    return runs.withColumn("body", body)
+
+
+def scan_ranges(
+    ranges: DataFrame, array: str, fields: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Each entry's ``response``, ``position`` and ``fields``; and what is ``readable``."""
+    outlines, runs = split_bodies(ranges)
     padded, fillers = F.col("document")[array], F.expr("int(NOT opens) + int(NOT closes)")
     entries = F.slice(padded, F.expr("IF(opens, 1, 2)"), F.array_size(padded) - fillers)
     readable = F.col("document").isNotNull().alias("readable")
-    parsed = parse_bodies(runs.withColumn("body", body), array_field(array, fields))
+    parsed = parse_bodies(as_bodies(runs, array), array_field(array, fields))
     parsed = materialize(
         parsed.select("response", "container", "position", readable, entries.alias("entries"))
     )

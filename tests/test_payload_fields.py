@@ -2,8 +2,10 @@ import json
 from collections import defaultdict
 from collections.abc import Iterator
 
+import pytest
+
 from tallyhouse.analytics.payload_fields import field_drift, field_profile
-from tallyhouse.queries.responses import payload_field_profile
+from tallyhouse.queries.responses import field_profile_in_ranges, payload_field_profile
 from tests.building import response_rows, responses, rows_of
 from tests.comparison import fetch
 from tests.test_payloads import UNREADABLE
@@ -38,17 +40,30 @@ def test_the_profile_equals_a_plain_walk(spark, data_dir):
     assert rows_of(payload_field_profile(spark, data_dir)) == expected
 
 
-def test_odd_names_numbers_and_depths_are_walked_alike(spark):
+def test_the_profile_by_ranges_equals_a_plain_walk(spark, sample_dir):
+    landed = fetch(sample_dir, "SELECT * FROM api_payloads")
+    assert any(len(body or "") > 1 << 12 for *_, body in landed)
+    assert rows_of(field_profile_in_ranges(spark, sample_dir, 1 << 12)) == walked(landed)
+
+
+@pytest.mark.parametrize("sizes", [(), (0, 7)], ids=["whole", "in ranges"])
+def test_odd_names_numbers_and_depths_are_walked_alike(spark, sizes):
     bodies = [
         *UNREADABLE,
         '{"a":1,"a":{"b":[]},"A":{},"a.b":[[],[null]],"":{"":true}," \\u00e9\\n\\"":"12"}',
         '{"n":[0,-0.0,1e999,1.5e-400,123456789012345678901234567890123456789012345,0.1]}',
         '{"d":' * 15 + '[{"x":1,"X":"y","x":[1e999]}]' + "}" * 15,
         json.dumps({"d" + ".d" * 9: 1, **json.loads('{"d":' * 10 + "2" + "}" * 10)}),
+        '{"o":{"x":[1],"y":"},{","x":{"z":null}},"at":5,"l":[1,2,3,4,5,6],"l":{"at":"\\""}}',
+        '{"list":[1,2,3,4,5,6,7,8,]}',
+        '{"list":[1,2,3,4,5,6,7,8}}',
+        '{"list":[1,2,3,4,x,6,7,8],"list":[]}',
+        "{}",
         json.dumps({"wide": [{f"k{number}": number} for number in range(300)]}),
     ]
     answers = [(endpoint, None, body) for body in bodies for endpoint in ("x", "y", "x")]
-    assert rows_of(field_profile(responses(spark, *answers))) == walked(response_rows(*answers))
+    profile = field_profile(responses(spark, *answers), *sizes)
+    assert rows_of(profile) == walked(response_rows(*answers))
 
 
 def test_drift_names_what_is_new_retyped_or_gone(spark):
