@@ -57,12 +57,10 @@ def totals_of(deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def apply_deltas(totals: DataFrame, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The totals after ``deltas``. Only those that a delta names go through an aggregate.
+    """The totals after ``deltas``, in ranges of ``keys``. Both sides are shuffled once, together.
 
-    ``keys`` must not be null, and ``deltas`` is read several times.
+    A total without counts is not made of deltas, and stays as it is.
     """
     totals, deltas = (rows.select(*keys, *COUNTED_TOTAL) for rows in (totals, deltas))
-    touched = totals.join(deltas, list(keys), "left_semi")
-    return totals.join(deltas, list(keys), "left_anti").unionByName(
-        totals_of(touched.unionByName(deltas), keys)
-    )
+    both = totals.where("item_count IS NOT NULL").unionByName(deltas).repartitionByRange(*keys)
+    return totals_of(both, keys).unionByName(totals.where("item_count IS NULL"))

@@ -62,7 +62,10 @@ def follow_reports(store: Store) -> None:
 
     def rebuild(change: Change) -> None:
         history = signed_rows(dashboard_figures(*_items(change)), _TOTAL_KEY, "figure", 1)
-        change.replace(COUNTED_DASHBOARDS, month_labels(totals_of(history, _TOTAL_KEY)))
+        # One shuffle serves both the sums and the folders of the months.
+        by_month = history.repartitionByRange("period_begin", "facility_id", "target_id")
+        totals = month_labels(totals_of(by_month, _TOTAL_KEY))
+        change.replace(COUNTED_DASHBOARDS, totals, clustered=True)
         national = totals_of(_consumption(change, COUNTED_DASHBOARDS), _DRUG_MONTH)
         mark = change.spark.range(1).withColumn("since_version", F.lit(change.version))
         cleared = PENDING_DELTAS.empty(change.spark)
@@ -101,8 +104,8 @@ def apply_pending_deltas(change: Change, months: Collection[date] = ()) -> list[
     def update_totals() -> None:
         partitions = {tuple(map(str, label)) for _, *label in labels}
         stored = change.read(COUNTED_DASHBOARDS, partitions)
-        updated = apply_deltas(stored, deltas, [*DASHBOARD_KEY, "period_begin"])
-        change.replace(COUNTED_DASHBOARDS, updated, partitions)
+        updated = apply_deltas(stored, deltas, ["period_begin", *DASHBOARD_KEY])
+        change.replace(COUNTED_DASHBOARDS, updated, partitions, clustered=True)
 
     if changed:
         consumed = net_deltas(_consumption(change, PENDING_DELTAS), _DRUG_MONTH)

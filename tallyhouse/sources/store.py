@@ -28,6 +28,7 @@ from tallyhouse.operators.keys import replace_by_key, union_all
 from tallyhouse.schemas import Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import Files
+from tallyhouse.task_sizes import small_tasks
 from tallyhouse.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -116,7 +117,8 @@ class Store:
         """Write rows into new folders that no reader sees yet, and name those folders."""
         write = uuid.uuid4().hex
         path = f"{self.root}/{table.name}/write={write}"
-        rows.write.partitionBy(*table.partition_by).parquet(path)
+        with small_tasks(rows):
+            rows.write.partitionBy(*table.partition_by).parquet(path, compression="zstd")
         return self._written(table, write)
 
     def _written(self, table: Table, write: str) -> list[str]:
@@ -192,11 +194,20 @@ class Change(Snapshot):
         run_together(self.spark, (partial(self.replace, *pair) for pair in contents.items()))
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[Partition] | None = None,
+        *,
+        clustered: bool = False,
     ) -> None:
-        """Make ``rows`` the contents of the given partitions, or else of the whole table."""
+        """Make ``rows`` the contents of the given partitions, or else of the whole table.
+
+        Rows that come ``clustered``, with only a few partitions in each task, are not shuffled.
+        """
         rows = table.conform(rows)
-        if table.partition_by and (partitions is None or len(partitions) > _FEW_PARTITIONS):
+        many = partitions is None or len(partitions) > _FEW_PARTITIONS
+        if table.partition_by and many and not clustered:
             # Unlike a plain repartition, this spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
         superseded = set(self.folders_of(table, partitions))
