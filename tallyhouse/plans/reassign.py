@@ -24,12 +24,14 @@ from tallyhouse.operators.routing import (
     resolve_facility,
     resolve_parent,
 )
+from tallyhouse.operators.sifting import sift
 from tallyhouse.plans.dashboard_upkeep import noting_deltas
 from tallyhouse.plans.facility_sync import apply_central_sites, apply_standalone_sites
 from tallyhouse.plans.provenance import form_row_table, stored_programme
 from tallyhouse.schemas import TOTAL, Table, text_columns
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Change, Partition, Store, partitions_of
+from tallyhouse.task_sizes import small_tasks
 from tallyhouse.workspace import materialize
 
 # The reports that the latest correction has ``added``, ``removed`` or ``changed``.
@@ -76,6 +78,11 @@ def reassign_reports(change: Change, run_ts: datetime | None = None) -> None:
     Added and changed reports are written as pending, removed ones go with their items and log rows,
     and the quarantine follows. A report whose items come out the same keeps its status and its log.
     """
+    with small_tasks(change.read(form_row_table(stored_programme(change)))):
+        _reassign(change, run_ts)
+
+
+def _reassign(change: Change, run_ts: datetime | None) -> None:
     programme = stored_programme(change)
     kept_rows = form_row_table(programme)
     judged = materialize(_moves(change, change.read(kept_rows)))
@@ -84,15 +91,23 @@ def reassign_reports(change: Change, run_ts: datetime | None = None) -> None:
     ends = moves.withColumn("facility_id", F.explode(F.array("facility_id", "left_facility_id")))
     concerned = materialize(ends.select(_KEY).dropna().distinct())
 
-    moved = _carry_out(change.read(kept_rows, months), moves)
+    # Most form rows neither move nor belong to a report concerned, and are never shuffled.
+    movable, staying = sift(change.read(kept_rows, months), moves, _SHARE)
+    moved = materialize(_carry_out(movable, moves))
+    neighbours, _ = sift(staying, concerned, _KEY)
     rows = materialize(
-        moved.join(concerned.withColumn("_concerned", F.lit(True)), _KEY, "left")
+        union_all([moved, neighbours])
+        .join(concerned.withColumn("_concerned", F.lit(True)), _KEY, "left")
         .where("_moved OR _concerned")
         .select(*kept_rows.columns)
     )
     reports = reports_of_rows(rows, programme, programme.datasets(), run_ts).computed()
     altered = materialize(_compare(change, concerned, reports, months))
 
+    def keep_rows() -> None:
+        change.replace(kept_rows, moved, months)
+        change.append(kept_rows, staying)
+
     rebuilt = rows.select(*_FORM_ROW, "period_begin")
     lists = {ALTERED_REPORTS: altered, HELD_SUBMISSIONS: judged.where("held")}
     run_together(
@@ -102,7 +117,7 @@ def reassign_reports(change: Change, run_ts: datetime | None = None) -> None:
             partial(
                 change.upsert, schemas.REJECTED_CELLS, reports.rejects, _FORM_ROW, replaced=rebuilt
             ),
-            partial(change.replace, kept_rows, moved, months),
+            keep_rows,
             partial(change.replace_all, lists),
         ],
     )
