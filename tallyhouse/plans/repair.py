@@ -15,10 +15,12 @@ from tallyhouse import schemas
 from tallyhouse.functions.values import sum_total
 from tallyhouse.operators.keys import duplicate_keys, union_all
 from tallyhouse.operators.routing import REPORT_KEY
+from tallyhouse.operators.sifting import sift
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.schemas import Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Change, Snapshot, Store
+from tallyhouse.task_sizes import small_tasks
 from tallyhouse.workspace import materialize
 
 # Each report table with its place in a store, and the product that identifies an item.
@@ -47,24 +49,43 @@ def repair_reports(store: Store, tables: Mapping[str, DataFrame]) -> None:
         headers = materialize(_rank_headers(tables[schemas.REPORTS.name]))
 
         def repair(table: Table) -> None:
-            judged = materialize(_judge(table, tables[table.name], headers))
-            kept = F.col("outcome") == "kept"
-            change.replace_all(
-                {_STORED[table]: judged.where(kept), SET_ASIDE[table]: judged.where(~kept)}
-            )
+            rows = table.conform(tables[table.name])
+            doubtful, sound = sift(rows, _doubtful_reports(table, rows, headers), ["report_id"])
+            if table is not schemas.REPORTS:
+                sound = sound.join(headers, "report_id")
+            judged = materialize(_judge(table, doubtful, headers))
+            kept = union_all([sound, judged.where("outcome = 'kept'")])
+            others = judged.where("outcome <> 'kept'")
+            change.replace_all({_STORED[table]: kept, SET_ASIDE[table]: others})
 
         run_together(change.spark, (partial(repair, table) for table in _STORED))
         validate_reports(change)
 
-    store.apply(apply)
+    with small_tasks(*(tables[name] for name in REPAIRABLE)):
+        store.apply(apply)
 
 
 def _rank_headers(reports: DataFrame) -> DataFrame:
     """Each ``report_id`` with its key, and whether it is the ``current`` one for that key."""
-    keyed = reports.select("report_id", F.struct(*REPORT_KEY).alias("report"))
+    headers = reports.select("report_id", *REPORT_KEY)
+    rivals, sole = sift(headers, materialize(duplicate_keys(headers, REPORT_KEY)), REPORT_KEY)
+    keyed = rivals.select("report_id", F.struct(*REPORT_KEY).alias("report"))
     latest = keyed.groupBy("report").agg(F.max("report_id").alias("latest"))
     ranked = salted_join(keyed, latest, "report", "report_id")
-    return ranked.select("report_id", "report.*", F.expr("report_id = latest").alias("current"))
+    ranked = ranked.select("report_id", "report.*", F.expr("report_id = latest").alias("current"))
+    return ranked.unionByName(sole.withColumn("current", F.lit(True)))
+
+
+def _doubtful_reports(table: Table, rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """The ``report_id`` of every row that may not be kept. Only keys are shuffled to find them."""
+    if table is schemas.REPORTS:
+        return headers.where("NOT current OR report_id IS NULL")
+    identity = F.col(_PRODUCTS[table]) if table in _PRODUCTS else F.hash(*table.columns)
+    keys = rows.select("report_id", identity.alias("identity"))
+    repeating = duplicate_keys(keys, keys.columns).select("report_id")
+    owners = rows.select("report_id").distinct()
+    detached = owners.join(headers.where("current"), "report_id", "left_anti")
+    return materialize(repeating.union(detached))
 
 
 def _judge(table: Table, rows: DataFrame, headers: DataFrame) -> DataFrame:
