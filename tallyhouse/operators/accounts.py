@@ -176,12 +176,18 @@ def load_account(
             for table, own in items.items()
         ),
     ]
+    # Summed on its own, a part's many rows do not carry the columns of all the others.
+    return _per_period(union_all(list(map(_per_period, parts))))
+
+
+def _per_period(rows: DataFrame) -> DataFrame:
+    """Those figures of ``LOAD_ACCOUNT`` that ``rows`` has, summed per dataset and period."""
     totals = (
         (sum_total(name) if kind == TOTAL else F.coalesce(F.sum(name), F.lit(0))).alias(name)
         for name, kind in LOAD_ACCOUNT.columns.items()
-        if kind != "string"
+        if kind != "string" and name in rows.columns
     )
-    return union_all(parts).groupBy("dataset", "period").agg(*totals)
+    return rows.groupBy("dataset", "period").agg(*totals)
 
 
 def _count(condition: Column, name: str) -> Column:

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cells import CELL_COLUMNS, CELL_KEY
 from tallyhouse.operators.forms import spelling, usable_rows, valid_seq
+from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY
+from tallyhouse.operators.sifting import sift
 from tallyhouse.programme import STANDARD, Programme
+from tallyhouse.task_sizes import small_tasks
 from tallyhouse.workspace import materialize
 
 _ITEM = [*REPORT_KEY, "target_id", "summed"]
@@ -23,17 +26,22 @@ _FIRST_REASON = """
 """
 
 
-def _contested_items(rows: DataFrame, measures: list[str]) -> DataFrame:
-    """The few items that several elements fill, with the ``mark`` that wins each column."""
-    return (
-        usable_rows(rows)
+def _contested_items(rows: DataFrame) -> DataFrame:
+    """The few items that several elements fill."""
+    items = usable_rows(rows).groupBy(*_ITEM).agg((F.min("mark") != F.max("mark")).alias("several"))
+    with small_tasks(rows):
+        return materialize(items.where("several").drop("several"))
+
+
+def _with_winners(rows: DataFrame, measures: list[str]) -> DataFrame:
+    """Add the ``mark`` that wins each column of a contested item. Other rows are not shuffled."""
+    rivals, sole = sift(rows, _contested_items(rows), _ITEM)
+    winners = (
+        usable_rows(rivals)
         .groupBy(*_ITEM)
-        .agg(
-            (F.min("mark") != F.max("mark")).alias("contested"),
-            *(F.max_by("mark", valid_seq(name)).alias(f"{name}_winner") for name in measures),
-        )
-        .where("contested")
+        .agg(*(F.max_by("mark", valid_seq(name)).alias(f"{name}_winner") for name in measures))
     )
+    return union_all([rivals.join(materialize(winners), _ITEM, "left"), sole])
 
 
 def judged_cells(rows: DataFrame, programme: Programme = STANDARD) -> DataFrame:
@@ -52,7 +60,7 @@ def judged_cells(rows: DataFrame, programme: Programme = STANDARD) -> DataFrame:
     # A fixed-width stand-in for each of the few hundred mapped elements saves the aggregate a sort.
     marked = rows.withColumn("mark", F.xxhash64("element"))
     return (
-        marked.join(materialize(_contested_items(marked, list(kinds))), _ITEM, "left")
+        _with_winners(marked, list(kinds))
         .selectExpr(
             *dict.fromkeys([*_ROW, *_ITEM, "site_id", "misfiled", "mark"]),
             f"{one_by_one} AS (category, seq, num_value, date_value, winner)",
@@ -65,11 +73,12 @@ def judged_cells(rows: DataFrame, programme: Programme = STANDARD) -> DataFrame:
 def rejected_cells(rows: DataFrame, programme: Programme = STANDARD) -> DataFrame:
     """The rejected cells of materialized form rows, each with its text as it was landed."""
     spelled = spelling(F.col("num_value"), F.col("date_value")).alias("spelled")
-    rejects = materialize(
-        judged_cells(rows, programme)
-        .where("reason IS NOT NULL")
-        .select("seq", *CELL_KEY, spelled, "reason", "period_begin")
-    )
+    with small_tasks(rows):
+        rejects = materialize(
+            judged_cells(rows, programme)
+            .where("reason IS NOT NULL")
+            .select("seq", *CELL_KEY, spelled, "reason", "period_begin")
+        )
     # As a struct, the key also matches where a response has named no period.
     row = F.struct(*_ROW).alias("row")
     texts = rows.where("text_of IS NOT NULL").select(row, F.col("text_seq").alias("seq"), "text")

@@ -25,6 +25,7 @@ from tallyhouse.plans.report_load import replace_reports
 from tallyhouse.programme import PRODUCTS
 from tallyhouse.schemas import Table
 from tallyhouse.sources.store import Change, Store, partitions_of
+from tallyhouse.task_sizes import small_tasks
 from tallyhouse.workspace import materialize
 
 
@@ -73,7 +74,8 @@ def reconcile_load(
         _refuse_any(faults)
         change.upsert(LOAD_ACCOUNT, account, ["dataset", "period"])
 
-    store.apply(load)
+    with small_tasks(values):
+        store.apply(load)
 
 
 def _refuse_any(faults: Mapping[str, DataFrame]) -> None:
