@@ -3,8 +3,8 @@
 A form row has two columns per measure: ``<measure>`` holds the typed figure, null if its text was
 not valid, and ``<measure>_seq`` the arrival that it came from, null if there was none. The cells
 of a row arrive together and none of these columns is text, so one hash aggregate both settles
-corrections and shrinks the data several times over before anything is shuffled. ``arrivals`` counts
-the landed values that went into a row.
+corrections and shrinks the data several times over. ``arrivals`` counts the landed values that went
+into a row.
 
 A cell whose category is not on its dataset's form gets a row of its own, with that category as
 ``misfiled`` and its arrival as ``misfiled_seq``.
@@ -20,10 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import DATASETS
+from tallyhouse.functions.periods import period_begin
 from tallyhouse.functions.values import type_values
-from tallyhouse.operators.routing import SUBMISSION_KEY, Lookups, place_cells, route_values
+from tallyhouse.operators.routing import (
+    SUBMISSION_KEY,
+    Lookups,
+    resolve_facility,
+    resolve_parent,
+    route_values,
+)
 from tallyhouse.operators.scope import select_values
 from tallyhouse.programme import PATIENTS, STOCK, Programme
+from tallyhouse.task_sizes import as_lookup
+
+_PLACED_ROW = (*SUBMISSION_KEY, "element", "target_id", "summed", "site_id", "facility_id")
 
 
 def spelling(number: Column, day: Column) -> Column:
@@ -32,7 +42,7 @@ def spelling(number: Column, day: Column) -> Column:
 
 
 def gather_cells(cells: DataFrame, programme: Programme, families: Sequence[str]) -> DataFrame:
-    """Routed, typed cells as form rows. A cell's last arrival wins, even with an invalid value."""
+    """Placed, typed cells as form rows. A cell's last arrival wins, even with an invalid value."""
     category, is_text = F.col("category"), F.col("is_text")
     on_form = F.when(
         F.col("dataset").isin(programme.datasets(PATIENTS)),
@@ -59,18 +69,28 @@ def gather_cells(cells: DataFrame, programme: Programme, families: Sequence[str]
     return (
         cells.withColumn("is_text", copies)
         .withColumns(own_rows)
-        .groupBy(*SUBMISSION_KEY, "element", "target_id", "summed", "misfiled", "text_of", "text")
+        .groupBy(*_PLACED_ROW, "misfiled", "text_of", "text")
         .agg(*map(F.expr, columns))
     )
 
 
-def form_rows(values: DataFrame, lookups: Lookups, datasets: Sequence[str] = DATASETS) -> DataFrame:
-    """The form rows of ``datasets`` in landed values, each with its report and its product."""
+def form_rows(
+    values: DataFrame, lookups: Lookups, datasets: Sequence[str] = DATASETS, by_month: bool = False
+) -> DataFrame:
+    """The form rows of ``datasets`` in landed values, each with its report and its product.
+
+    With ``by_month``, the shuffle that gathers them leaves each task with few datasets and months,
+    so that they can be filed by month without another.
+    """
     programme = lookups.programme
     families = list(map(programme.family_of, datasets))
     dates = [name for name, measure in programme.measures().items() if measure.kind == "date"]
-    cells = type_values(route_values(select_values(values, datasets), lookups), dates)
-    return place_cells(gather_cells(cells, programme, families), lookups.sites)
+    routed = route_values(select_values(values, datasets), lookups)
+    cells = resolve_parent(resolve_facility(routed, as_lookup(lookups.sites)))
+    if by_month:
+        cells = cells.repartitionByRange("dataset", "period", "org_unit", "element")
+    rows = gather_cells(type_values(cells, dates), programme, families)
+    return rows.withColumn("period_begin", period_begin(F.col("period")))
 
 
 def usable_rows(rows: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from tallyhouse.operators.routing import (
 from tallyhouse.programme import PATIENTS, PRODUCTS, STANDARD, STOCK, Programme
 from tallyhouse.schemas import Table
 from tallyhouse.session import run_together
+from tallyhouse.task_sizes import small_tasks
 from tallyhouse.workspace import materialize, materialize_together
 
 
@@ -116,11 +117,13 @@ def report_logs(headers: DataFrame, user_id: int = SYSTEM_USER) -> DataFrame:
     )
 
 
-def pivot_items(rows: DataFrame, family: str, programme: Programme = STANDARD) -> DataFrame:
+def pivot_items(
+    rows: DataFrame, family: str, programme: Programme = STANDARD, by_month: bool = False
+) -> DataFrame:
     """One item per report and product, with a column for each measure on the family's form.
 
     Where elements compete they are not added up: the latest figure wins. ``summed_cells`` counts
-    the cells in an item's sums.
+    the cells in an item's sums. With ``by_month``, each task is left with few datasets and months.
     """
     usable = filter_reports(usable_rows(rows), datasets=programme.datasets(family))
     central = filter_reports(usable, datasets=programme.datasets(family, central=True))
@@ -128,14 +131,13 @@ def pivot_items(rows: DataFrame, family: str, programme: Programme = STANDARD) -
     summed = rollups.summed_measures(family, programme).values()
     measures = list(dict.fromkeys([*programme.measures(family), *summed]))
     cells = (F.coalesce(F.max_by(f"{name}_cells", valid_seq(name)), F.lit(0)) for name in summed)
-    return (
-        rollups.append_rollups(rollups.drop_rollup_inputs(usable), sums)
-        .dropna(how="all", subset=measures)
-        .groupBy(*REPORT_KEY, F.col("target_id").alias(PRODUCTS[family]))
-        .agg(
-            *(F.max_by(measure, valid_seq(measure)).alias(measure) for measure in measures),
-            sum(cells).alias("summed_cells"),
-        )
+    filled = rollups.append_rollups(rollups.drop_rollup_inputs(usable), sums)
+    filled = filled.dropna(how="all", subset=measures)
+    if by_month:
+        filled = filled.repartitionByRange("dataset", "period_begin", "facility_id", "target_id")
+    return filled.groupBy(*REPORT_KEY, F.col("target_id").alias(PRODUCTS[family])).agg(
+        *(F.max_by(measure, valid_seq(measure)).alias(measure) for measure in measures),
+        sum(cells).alias("summed_cells"),
     )
 
 
@@ -156,8 +158,9 @@ def build_reports(
     run_ts: datetime | None = None,
 ) -> Reports:
     """All parts of the reports in landed values. The work that they share is done here, once."""
-    rows = materialize(form_rows(values, lookups, datasets))
-    return reports_of_rows(rows, lookups.programme, datasets, run_ts)
+    with small_tasks(values):
+        rows = materialize(form_rows(values, lookups, datasets, by_month=True))
+        return reports_of_rows(rows, lookups.programme, datasets, run_ts)
 
 
 def reports_of_rows(
@@ -172,7 +175,7 @@ def reports_of_rows(
     def items(family: str) -> DataFrame:
         if family not in map(programme.family_of, datasets):
             return programme.item_table(family).empty(spark)
-        return attach_report_id(pivot_items(rows, family, programme))
+        return attach_report_id(pivot_items(rows, family, programme, True))
 
     headers, *both_items = run_together(
         spark,

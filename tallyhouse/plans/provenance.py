@@ -67,14 +67,16 @@ def keep_form_rows(
 ) -> None:
     """Let ``rows``, or nothing, stand behind ``reports`` and their submissions' unplaced cells."""
     table = form_row_table(stored_programme(change))
-    if rows is None and not change.folders_of(table, partitions):
-        return
-    seen = reports.submissions.select(*SUBMISSION_KEY, F.lit(True).alias("_unplaced"))
-    kept = (
-        change.read(table, partitions)
-        .withColumn("_unplaced", F.expr("facility_id IS NULL OR period_begin IS NULL"))
-        .join(reports.headers, list(REPORT_KEY), "left_anti")
-        .join(seen, seen.columns, "left_anti")
-    )
-    new = [] if rows is None else [rows.withColumn("load_id", F.lit(change.version))]
-    change.replace(table, union_all([kept, *new]), partitions)
+    if change.folders_of(table, partitions):
+        seen = reports.submissions.select(*SUBMISSION_KEY, F.lit(True).alias("_unplaced"))
+        kept = (
+            change.read(table, partitions)
+            .withColumn("_unplaced", F.expr("facility_id IS NULL OR period_begin IS NULL"))
+            .join(reports.headers, list(REPORT_KEY), "left_anti")
+            .join(seen, seen.columns, "left_anti")
+        )
+        change.replace(table, kept, partitions)
+    if rows is not None:
+        # A load's rows were gathered by month, so they go into their folders as they lie.
+        new = rows.withColumn("load_id", F.lit(change.version))
+        change.append(table, union_all([table.empty(change.spark), new]))

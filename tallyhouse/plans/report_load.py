@@ -23,6 +23,7 @@ from tallyhouse.operators.scope import select_values
 from tallyhouse.plans.dashboard_upkeep import noting_deltas, update_dashboards
 from tallyhouse.plans.provenance import adopt_programme, keep_form_rows
 from tallyhouse.plans.quarantine import Sieve
+from tallyhouse.schemas import Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.payloads import DATA_VALUES_ENDPOINT, from_endpoints, loadable_values
 from tallyhouse.sources.store import Change, Partition, Store, partitions_of
@@ -60,8 +61,14 @@ def replace_reports(
     rows = None if reports.rows is None else balance.form_rows(reports.rows)
 
     upsert = partial(change.upsert, partitions=partitions)
-    by_report = partial(upsert, keys=REPORT_KEY, replaced=reports.headers)
     by_submission = partial(upsert, keys=SUBMISSION_KEY, replaced=reports.submissions)
+
+    def by_report(table: Table, own: DataFrame) -> None:
+        # Items that are made of form rows come by month already.
+        is_items = table not in (schemas.STORED_REPORTS, schemas.STORED_LOGS)
+        clustered = is_items and rows is not None
+        upsert(table, own, REPORT_KEY, replaced=reports.headers, clustered=clustered)
+
     writes = [
         lambda: by_submission(schemas.REJECTED_CELLS, balance.rejects(reports.rejects)),
         *(partial(by_report, table, own) for table, own in contents.items()),

@@ -65,6 +65,13 @@ def _partition_in(folder: str) -> Partition:
     return tuple(None if value == _NULL_FOLDER else value for value in values)
 
 
+def _cluster(table: Table, rows: DataFrame, partitions: Collection[Partition] | None) -> DataFrame:
+    if table.partition_by and (partitions is None or len(partitions) > _FEW_PARTITIONS):
+        # Unlike a plain repartition, this spreads a large partition over many tasks.
+        return rows.hint("rebalance", *table.partition_by)
+    return rows
+
+
 class Store:
     """The tables under ``root``. A folder that does not exist yet is an empty store."""
 
@@ -206,10 +213,8 @@ class Change(Snapshot):
         Rows that come ``clustered``, with only a few partitions in each task, are not shuffled.
         """
         rows = table.conform(rows)
-        many = partitions is None or len(partitions) > _FEW_PARTITIONS
-        if table.partition_by and many and not clustered:
-            # Unlike a plain repartition, this spreads a large partition over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
+        if not clustered:
+            rows = _cluster(table, rows, partitions)
         superseded = set(self.folders_of(table, partitions))
         kept = [folder for folder in self.folders.get(table.name, []) if folder not in superseded]
         self.folders[table.name] = kept + self.store.write_folders(table, rows)
@@ -222,16 +227,23 @@ class Change(Snapshot):
         *,
         replaced: DataFrame | None = None,
         partitions: Collection[Partition] | None = None,
+        clustered: bool = False,
     ) -> None:
         """Apply ``replace_by_key``, reading and rewriting only the partitions that it touches.
 
-        Finding those takes a pass over the rows, unless the caller knows them already.
+        Finding those takes a pass over the rows, unless the caller knows them already. If the new
+        rows come ``clustered``, only the stored ones that stay are shuffled.
         """
         if partitions is None:
             partitions = partitions_of(table, *([rows] if replaced is None else [rows, replaced]))
         if partitions:
-            merged = replace_by_key(self.read(table, partitions), rows, keys, replaced)
-            self.replace(table, merged, partitions)
+            stored, gone = self.read(table, partitions), rows if replaced is None else replaced
+            if clustered:
+                kept = replace_by_key(stored, table.empty(self.spark), keys, gone)
+                merged = union_all([_cluster(table, kept, partitions), rows])
+            else:
+                merged = replace_by_key(stored, rows, keys, gone)
+            self.replace(table, merged, partitions, clustered=clustered)
 
     def publish(self) -> None:
         """Make this version current, on top of what other jobs have published meanwhile."""
