@@ -8,6 +8,8 @@ from tallyhouse.functions.text import fold_case
 from tallyhouse.functions.values import type_values
 from tallyhouse.operators.keys import keep_last
 from tallyhouse.operators.ordered import SplitWindow
+from tallyhouse.operators.sifting import sift
+from tallyhouse.task_sizes import small_tasks
 from tallyhouse.workspace import materialize
 
 # The most varied columns come first, because sorts decide most comparisons on the leading one.
@@ -51,11 +53,15 @@ def cell_history(versions: DataFrame) -> DataFrame:
     """
     hashed = versions.withColumn("cell_hash", F.xxhash64(*CELL_KEY))
     repeated = hashed.groupBy("cell_hash").count().where(F.col("count") > 1).drop("count")
-    arrivals = hashed.join(materialize(repeated), "cell_hash", "left_semi").drop("cell_hash")
-
     window = SplitWindow(CELL_KEY, ["seq"])
-    compared = window.previous(window.split(materialize(arrivals)), "value", "previous_value")
-    changes = materialize(compared.where(~F.col("value").eqNullSafe(F.col("previous_value"))))
+    with small_tasks(versions):
+        repeated = materialize(repeated)
+        candidates, _ = sift(hashed, repeated, ["cell_hash"])
+        # Spark would move a semi join ahead of the sifting, and shuffle every arrival for it.
+        arrivals = candidates.join(repeated, "cell_hash")
+        blocks = window.split(materialize(arrivals.drop("cell_hash")))
+        compared = window.previous(blocks, "value", "previous_value")
+        changes = materialize(compared.where(~F.col("value").eqNullSafe(F.col("previous_value"))))
     numbered = window.running_sums(changes, version=F.lit(1))
     return (
         window.following(numbered, "seq", "superseded_seq")
