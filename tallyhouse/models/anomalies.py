@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.figures import net_movement
@@ -20,6 +20,7 @@ from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.ordered import BLOCK, SplitWindow
 from tallyhouse.operators.reports import report_lines
 from tallyhouse.session import ship_with_tasks
+from tallyhouse.task_sizes import small_tasks
 from tallyhouse.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -39,15 +40,12 @@ def _magnitude(figure: Column) -> Column:
 
 
 def _line_marks(lines: DataFrame, product: str, measures: Sequence[str]) -> DataFrame:
-    # Zero is no magnitude: a month without a delivery or without stock is not a keying error.
-    magnitudes = {measure: _magnitude(F.nullifzero(measure)) for measure in measures}
     smallest = F.array_min(F.array(*measures))
     return lines.withColumns(
         {
             "product": F.col(product),
             "negative_figure": (smallest < 0).cast("double"),
             "blank_line": smallest.isNull().cast("double"),
-            **magnitudes,
         }
     )
 
@@ -57,9 +55,7 @@ def report_signals(
 ) -> DataFrame:
     """One row per report with its ``SIGNALS``, each zero where nothing stands out."""
     expected = F.col("balance") + net_movement() - F.col("dispensed_packs")
-    stock_lines = report_lines(stock_items, reports).withColumn(
-        "imbalance", F.abs(_magnitude(expected) - _magnitude(F.col("count")))
-    )
+    stock_lines = report_lines(stock_items.withColumn("expected", expected), reports)
     lines = union_all(
         [
             _line_marks(stock_lines, "drug_id", _STOCK_MEASURES),
@@ -67,17 +63,23 @@ def report_signals(
         ]
     )
     series = ["facility_id", "product", "dataset"]
-    habits = lines.groupBy(*series).agg(
-        *(F.sum(measure).alias(f"sum_{measure}") for measure in _MEASURES),
-        *(F.count(measure).alias(f"lines_{measure}") for measure in _MEASURES),
-    )
+    # Zero is no magnitude: a month without a delivery or without stock is not a keying error.
+    magnitudes = {measure: _magnitude(F.nullifzero(measure)) for measure in _MEASURES}
+    whole_series = Window.partitionBy(*series)
+    habits = {f"sum_{measure}": F.sum(measure).over(whole_series) for measure in _MEASURES}
+    habits |= {f"lines_{measure}": F.count(measure).over(whole_series) for measure in _MEASURES}
 
     def departure(measure: str) -> Column:
         own, others = F.col(measure), F.col(f"lines_{measure}") - 1
         return F.abs(own - F.try_divide(F.col(f"sum_{measure}") - own, others))
 
     per_report = (
-        lines.join(materialize(habits), series)
+        lines.dropna(subset=series)
+        # This keeps both series and reports whole, so only one row per report is shuffled again.
+        .repartition("facility_id", "dataset")
+        .withColumn("imbalance", F.abs(_magnitude(F.col("expected")) - _magnitude(F.col("count"))))
+        .withColumns(magnitudes)
+        .withColumns(habits)
         .groupBy("report_id")
         .agg(
             *(F.max(departure(measure)).alias(measure) for measure in _MEASURES),
@@ -137,7 +139,8 @@ def report_anomaly_scores(
     reports: DataFrame, stock_items: DataFrame, patient_items: DataFrame
 ) -> DataFrame:
     """Every report with its ``score``, its ``main_signal`` and its ``rank`` in its dataset."""
-    signals = materialize(report_signals(reports, stock_items, patient_items))
+    with small_tasks(reports, stock_items, patient_items):
+        signals = materialize(report_signals(reports, stock_items, patient_items))
     schema = f"{signals.drop(*SIGNALS).schema.toDDL()}, score double, main_signal string"
     scored = signals.mapInPandas(partial(_score, learn_normal(signals)), schema)
     # Scores keep six decimals, so that the order of additions does not reorder the ranks.
