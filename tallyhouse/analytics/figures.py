@@ -11,6 +11,7 @@ from tallyhouse.datasets import FACILITY_PATIENTS, FACILITY_STOCK
 from tallyhouse.functions.periods import month_number
 from tallyhouse.functions.values import or_zero, sum_total
 from tallyhouse.operators.reports import filter_reports
+from tallyhouse.task_sizes import partition_count
 
 SERIES = ("facility_id", "drug_id")
 # The measures that lead from a month's opening stock to its closing stock.
@@ -43,9 +44,14 @@ def supplied_sites(facility: DataFrame) -> DataFrame:
 
 
 def stock_figures(stock_lines: DataFrame, *measures: str) -> DataFrame:
-    """``measures`` summed per series and month; null where every line left one blank."""
+    """``measures`` summed per series and month; null where every line left one blank.
+
+    The sums and any window over a series share one shuffle, whose tasks grow in number with the
+    input. Nearly every line is a figure of its own, so summing before it would only take memory.
+    """
     return (
         own_stock_lines(stock_lines)
+        .repartition(partition_count(stock_lines), *SERIES)
         .groupBy(*SERIES, "period_begin")
         .agg(*(sum_total(measure).alias(measure) for measure in measures))
     )

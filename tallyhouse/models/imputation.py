@@ -18,6 +18,7 @@ from tallyhouse.analytics.figures import (
     net_movement,
     stock_figures,
 )
+from tallyhouse.task_sizes import small_tasks
 from tallyhouse.workspace import materialize
 
 # Reports on either side of a month that make up its usual consumption.
@@ -84,7 +85,8 @@ def _learn_trust(known: DataFrame) -> DataFrame:
 
 def impute_consumption(stock_lines: DataFrame) -> DataFrame:
     """An ``estimate`` for every series and month that has a line but no consumption."""
-    months = _situations(materialize(_evidence(stock_figures(stock_lines, *LEDGER_MEASURES))))
+    with small_tasks(stock_lines):
+        months = _situations(materialize(_evidence(stock_figures(stock_lines, *LEDGER_MEASURES))))
     learned = _learn_trust(months.where(F.col("packs").isNotNull()))
     untrained = (F.col("disagreement") != "impossible").cast("double")
     return (
