@@ -97,20 +97,23 @@ class CellBalance:
         self._tallies: list[Tally] = []
 
     def form_rows(self, rows: DataFrame) -> DataFrame:
-        return self._watch(rows, current=F.sum(current_cells(rows)))
+        return self._watch(rows, current=current_cells(rows))
 
     def items(self, items: DataFrame, family: str) -> DataFrame:
         own = ~F.col("dataset").isin(self._programme.datasets(PATIENTS, central=True))
         figures = " + ".join(f"int(`{n}` IS NOT NULL)" for n in self._programme.measures(family))
-        loaded = F.sum(F.when(own, F.expr(figures)))
-        return self._watch(items, loaded=loaded, summed=F.sum("summed_cells"))
+        loaded = F.when(own, F.expr(figures))
+        return self._watch(items, loaded=loaded, summed=F.col("summed_cells"))
 
     def rejects(self, rejects: DataFrame) -> DataFrame:
-        return self._watch(rejects, rejected=F.count("*"))
-
-    def _watch(self, rows: DataFrame, **totals: Column) -> DataFrame:
-        self._tallies.append(tally := Tally(rows, **totals))
-        return tally.rows
+        return self._watch(rejects, rejected=F.lit(1))
+
+    def _watch(self, rows: DataFrame, **cells: Column) -> DataFrame:
+        # Spark interprets what it observes row by row, but compiles the columns that go into it.
+        counted = rows.withColumns({f"_{fate}": number for fate, number in cells.items()})
+        tally = Tally(counted, **{fate: F.sum(f"_{fate}") for fate in cells})
+        self._tallies.append(tally)
+        return tally.rows.drop(*(f"_{fate}" for fate in cells))
 
     def settle(self) -> dict[str, int]:
         """The numbers of current, loaded, summed and rejected cells; or else ``LoadMismatch``."""
