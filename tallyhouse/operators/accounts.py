@@ -18,7 +18,7 @@ from tallyhouse.operators.rejects import judged_cells
 from tallyhouse.operators.routing import Lookups, is_discarded, resolve_element
 from tallyhouse.operators.tally import Tally
 from tallyhouse.programme import ITEM_TABLES, PATIENTS, PRODUCTS, Programme
-from tallyhouse.schemas import TOTAL, Table, text_columns
+from tallyhouse.schemas import STORED_REPORTS, TOTAL, Table, text_columns
 
 FATES = ("blank", "unlisted", "superseded", "discarded", "rejected", "summed", "loaded")
 
@@ -67,7 +67,9 @@ class KeyCheck:
         return self._watch(f"a key of {ITEM_TABLES[family].name}", items, keys)
 
     def _watch(self, what: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        copy = F.row_number().over(Window.partitionBy(*keys).orderBy(keys[-1]))
+        # Rows that are sorted by their folder first need no second sort to be written.
+        by_folder = dict.fromkeys([*STORED_REPORTS.partition_by, *keys])
+        copy = F.row_number().over(Window.partitionBy(*by_folder).orderBy(keys[-1]))
         repeated = F.when(F.col("_copy") == 2, F.concat_ws(":", *keys))
         tally = Tally(rows.withColumn("_copy", copy), cases=F.count(repeated), case=F.min(repeated))
         self._tallies[what] = tally

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.datasets import DATASETS
 from tallyhouse.functions.periods import period_begin
 from tallyhouse.functions.values import type_values
+from tallyhouse.operators.dealing import TASK, deal_by_month
 from tallyhouse.operators.routing import (
     SUBMISSION_KEY,
     Lookups,
@@ -42,8 +43,13 @@ def spelling(number: Column, day: Column) -> Column:
 
 
 def gather_cells(cells: DataFrame, programme: Programme, families: Sequence[str]) -> DataFrame:
-    """Placed, typed cells as form rows. A cell's last arrival wins, even with an invalid value."""
+    """Placed, typed cells as form rows. A cell's last arrival wins, even with an invalid value.
+
+    Cells that have been dealt to a ``TASK`` are gathered there.
+    """
     category, is_text = F.col("category"), F.col("is_text")
+    measures = programme.measures(*families)
+    numbers = " ".join(f"WHEN '{name}' THEN {number}" for number, name in enumerate(measures))
     on_form = F.when(
         F.col("dataset").isin(programme.datasets(PATIENTS)),
         category.isin(*programme.measures(PATIENTS)),
@@ -54,23 +60,25 @@ def gather_cells(cells: DataFrame, programme: Programme, families: Sequence[str]
         "misfiled": F.when(~on_form & ~is_text, category),
         "text_of": F.when(is_text, category),
         "text": F.when(is_text, F.col("value")),
-        "category": F.when(on_form & ~is_text, category),
+        "measure_no": F.when(on_form & ~is_text, F.expr(f"CASE category {numbers} END")),
     }
 
     columns = [
         "count_if(NOT is_text) AS arrivals",
-        "max(IF(is_text, seq, NULL)) AS text_seq",
-        "max(IF(misfiled IS NULL, NULL, seq)) AS misfiled_seq",
+        "max(seq) FILTER (WHERE is_text) AS text_seq",
+        "max(seq) FILTER (WHERE misfiled IS NOT NULL) AS misfiled_seq",
     ]
-    for name, measure in programme.measures(*families).items():
+    for number, (name, measure) in enumerate(measures.items()):
         figure = "date_value" if measure.kind == "date" else "num_value"
-        arrival = f"IF(category = '{name}', seq, NULL)"
-        columns += [f"max_by({figure}, {arrival}) AS `{name}`", f"max({arrival}) AS {name}_seq"]
+        # With a filter, a cell does not read and rewrite the columns of all the other measures.
+        own = f"FILTER (WHERE measure_no = {number})"
+        columns += [f"max_by({figure}, seq) {own} AS `{name}`", f"max(seq) {own} AS {name}_seq"]
     return (
         cells.withColumn("is_text", copies)
         .withColumns(own_rows)
-        .groupBy(*_PLACED_ROW, "misfiled", "text_of", "text")
+        .groupBy(*_PLACED_ROW, "misfiled", "text_of", "text", *{TASK}.intersection(cells.columns))
         .agg(*map(F.expr, columns))
+        .drop(TASK)
     )
 
 
@@ -85,10 +93,11 @@ def form_rows(
     programme = lookups.programme
     families = list(map(programme.family_of, datasets))
     dates = [name for name, measure in programme.measures().items() if measure.kind == "date"]
-    routed = route_values(select_values(values, datasets), lookups)
+    selected = select_values(values, datasets)
+    routed = route_values(selected, lookups)
     cells = resolve_parent(resolve_facility(routed, as_lookup(lookups.sites)))
     if by_month:
-        cells = cells.repartitionByRange("dataset", "period", "org_unit", "element")
+        cells = deal_by_month(cells, selected)
     rows = gather_cells(type_values(cells, dates), programme, families)
     return rows.withColumn("period_begin", period_begin(F.col("period")))
 

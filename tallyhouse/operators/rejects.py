@@ -1,6 +1,6 @@
 """The current cells that no item holds, each with the first reason that applies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cells import CELL_COLUMNS, CELL_KEY
@@ -33,9 +33,18 @@ def _contested_items(rows: DataFrame) -> DataFrame:
         return materialize(items.where("several").drop("several"))
 
 
-def _with_winners(rows: DataFrame, measures: list[str]) -> DataFrame:
+def _is_faulty(measures: list[str]) -> Column:
+    """Whether a form row has a cell that is rejected even without a rival."""
+    unknown = (f"{key} IS NULL" for key in ("period_begin", "site_id", "facility_id", "target_id"))
+    invalid = (f"({name}_seq IS NOT NULL AND `{name}` IS NULL)" for name in measures)
+    return F.expr(" OR ".join([*unknown, "misfiled IS NOT NULL", *invalid]))
+
+
+def _with_winners(rows: DataFrame, measures: list[str], doubtful: bool) -> DataFrame:
     """Add the ``mark`` that wins each column of a contested item. Other rows are not shuffled."""
     rivals, sole = sift(rows, _contested_items(rows), _ITEM)
+    if doubtful:
+        sole = sole.where(_is_faulty(measures))
     winners = (
         usable_rows(rivals)
         .groupBy(*_ITEM)
@@ -44,10 +53,13 @@ def _with_winners(rows: DataFrame, measures: list[str]) -> DataFrame:
     return union_all([rivals.join(materialize(winners), _ITEM, "left"), sole])
 
 
-def judged_cells(rows: DataFrame, programme: Programme = STANDARD) -> DataFrame:
+def judged_cells(
+    rows: DataFrame, programme: Programme = STANDARD, doubtful: bool = False
+) -> DataFrame:
     """The current cells of materialized form rows one by one, typed and with their ``reason``.
 
-    The reason is null for a cell that an item holds, on its own or ``summed``.
+    The reason is null for a cell that an item holds, on its own or ``summed``. With ``doubtful``,
+    rows that cannot have a rejected cell are left out before they are taken apart.
     """
     kinds = {name: each.kind for name, each in programme.measures().items() if name in rows.columns}
     figures = {"number": "`{}`, NULL", "date": "NULL, `{}`"}
@@ -60,7 +72,7 @@ def judged_cells(rows: DataFrame, programme: Programme = STANDARD) -> DataFrame:
     # A fixed-width stand-in for each of the few hundred mapped elements saves the aggregate a sort.
     marked = rows.withColumn("mark", F.xxhash64("element"))
     return (
-        _with_winners(marked, list(kinds))
+        _with_winners(marked, list(kinds), doubtful)
         .selectExpr(
             *dict.fromkeys([*_ROW, *_ITEM, "site_id", "misfiled", "mark"]),
             f"{one_by_one} AS (category, seq, num_value, date_value, winner)",
@@ -75,7 +87,7 @@ def rejected_cells(rows: DataFrame, programme: Programme = STANDARD) -> DataFram
     spelled = spelling(F.col("num_value"), F.col("date_value")).alias("spelled")
     with small_tasks(rows):
         rejects = materialize(
-            judged_cells(rows, programme)
+            judged_cells(rows, programme, doubtful=True)
             .where("reason IS NOT NULL")
             .select("seq", *CELL_KEY, spelled, "reason", "period_begin")
         )

@@ -156,10 +156,14 @@ def build_reports(
     lookups: Lookups,
     datasets: Sequence[str] = DATASETS,
     run_ts: datetime | None = None,
+    write: Callable[[DataFrame], DataFrame] = materialize,
 ) -> Reports:
-    """All parts of the reports in landed values. The work that they share is done here, once."""
+    """All parts of the reports in landed values. The work that they share is done here, once.
+
+    That work is their form rows, which ``write`` puts down and reads back.
+    """
     with small_tasks(values):
-        rows = materialize(form_rows(values, lookups, datasets, by_month=True))
+        rows = write(form_rows(values, lookups, datasets, by_month=True))
         return reports_of_rows(rows, lookups.programme, datasets, run_ts)
 
 

@@ -5,10 +5,12 @@ one. The form rows let a report be rebuilt from exactly the cells that it was la
 """
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.accounts import CellBalance
 from tallyhouse.operators.keys import union_all
 from tallyhouse.operators.reports import Reports, filter_reports
 from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY
@@ -62,6 +64,39 @@ def form_row_table(programme: Programme) -> Table:
     return Table("form_rows", columns, STORED_REPORTS.partition_by)
 
 
+class Filing:
+    """Writes a load's form rows once: into the store, where the load itself also reads them.
+
+    Pass ``write`` to ``build_reports``. The rows become part of the change only by ``keep``.
+    """
+
+    def __init__(self, change: Change, programme: Programme):
+        self.balance = CellBalance(programme)
+        self.partitions: set[Partition] = set()
+        self._change, self._table = change, form_row_table(programme)
+        # Never published: this only holds the new folders apart from the stored ones.
+        self._draft = Change(change.store)
+        self._draft.folders = {}
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. This also finds the rows' ``partitions`` and counts their cells."""
+        new = self.balance.form_rows(rows).withColumn("load_id", F.lit(self._change.version))
+        # Arrivals of 64 bits are far quicker to work with, and later jobs read them as ARRIVAL.
+        declared = self._table.columns
+        columns = {
+            name: kind if (kind, declared[name]) == ("bigint", ARRIVAL) else declared[name]
+            for name, kind in new.dtypes
+        }
+        table = replace(self._table, columns=columns)
+        self.partitions = self._draft.append(table, new)
+        return self._draft.read(table).drop("load_id")
+
+    def keep(self) -> None:
+        """Add the rows to those that ``keep_form_rows`` has left."""
+        folders, name = self._change.folders, self._table.name
+        folders[name] = folders.get(name, []) + self._draft.folders_of(self._table)
+
+
 def keep_form_rows(
     change: Change, reports: Reports, rows: DataFrame | None, partitions: Collection[Partition]
 ) -> None:

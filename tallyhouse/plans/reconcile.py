@@ -20,11 +20,11 @@ from tallyhouse.operators.keys import duplicate_keys, union_all
 from tallyhouse.operators.reports import build_reports
 from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
 from tallyhouse.operators.scope import select_values
-from tallyhouse.plans.provenance import stored_programme
+from tallyhouse.plans.provenance import Filing, stored_programme
 from tallyhouse.plans.report_load import replace_reports
 from tallyhouse.programme import PRODUCTS
 from tallyhouse.schemas import Table
-from tallyhouse.sources.store import Change, Store, partitions_of
+from tallyhouse.sources.store import Change, Store
 from tallyhouse.task_sizes import small_tasks
 from tallyhouse.workspace import materialize
 
@@ -46,11 +46,12 @@ def reconcile_load(
     selected = select_values(values, datasets, periods)
 
     def load(change: Change) -> None:
-        reports = build_reports(selected, lookups, datasets, run_ts)
-        partitions = partitions_of(schemas.STORED_REPORTS, reports.submissions)
+        filing = Filing(change, lookups.programme)
+        reports = build_reports(selected, lookups, datasets, run_ts, filing.write)
+        partitions = filing.partitions
         # Repeated keys are found again in the written files, and named with all other faults.
         with suppress(RepeatedKeys):
-            replace_reports(change, reports, partitions)
+            replace_reports(change, reports, partitions, filing)
 
         def written(table: Table, keys: Sequence[str] = REPORT_KEY) -> DataFrame:
             own = reports.submissions if keys == SUBMISSION_KEY else reports.headers

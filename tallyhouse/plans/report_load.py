@@ -21,7 +21,7 @@ from tallyhouse.operators.reports import Reports, build_reports
 from tallyhouse.operators.routing import REPORT_KEY, SUBMISSION_KEY, Lookups
 from tallyhouse.operators.scope import select_values
 from tallyhouse.plans.dashboard_upkeep import noting_deltas, update_dashboards
-from tallyhouse.plans.provenance import adopt_programme, keep_form_rows
+from tallyhouse.plans.provenance import Filing, adopt_programme, keep_form_rows
 from tallyhouse.plans.quarantine import Sieve
 from tallyhouse.schemas import Table
 from tallyhouse.session import run_together
@@ -33,13 +33,16 @@ logger = logging.getLogger(__name__)
 
 
 def replace_reports(
-    change: Change, reports: Reports, partitions: Collection[Partition] | None = None
+    change: Change,
+    reports: Reports,
+    partitions: Collection[Partition] | None = None,
+    filing: Filing | None = None,
 ) -> None:
     """Write reports over the stored ones. Only their datasets' months are read and rewritten.
 
     A submission's earlier rejects are replaced as well, so a corrected cell leaves quarantine.
     Raises ``LoadMismatch`` unless every current cell of the reports' form rows is written once,
-    and no header or item twice.
+    and no header or item twice. Form rows that a ``filing`` has written are not written again.
     """
     if partitions is None:
         partitions = partitions_of(schemas.STORED_REPORTS, reports.submissions)
@@ -47,7 +50,7 @@ def replace_reports(
         return
     datasets = {dataset for dataset, _ in partitions}
     programme = adopt_programme(change, reports.programme, datasets)
-    balance, unique = CellBalance(reports.programme), KeyCheck()
+    balance, unique = filing.balance if filing else CellBalance(reports.programme), KeyCheck()
 
     headers = unique.headers(reports.headers)
     contents = {schemas.STORED_REPORTS: headers, schemas.STORED_LOGS: reports.logs}
@@ -58,7 +61,7 @@ def replace_reports(
             contents[table] = items if reports.rows is None else balance.items(items, family)
         elif change.folders_of(table, partitions):
             contents[table] = items
-    rows = None if reports.rows is None else balance.form_rows(reports.rows)
+    unfiled = None if filing or reports.rows is None else balance.form_rows(reports.rows)
 
     upsert = partial(change.upsert, partitions=partitions)
     by_submission = partial(upsert, keys=SUBMISSION_KEY, replaced=reports.submissions)
@@ -66,21 +69,36 @@ def replace_reports(
     def by_report(table: Table, own: DataFrame) -> None:
         # Items that are made of form rows come by month already.
         is_items = table not in (schemas.STORED_REPORTS, schemas.STORED_LOGS)
-        clustered = is_items and rows is not None
+        clustered = is_items and reports.rows is not None
         upsert(table, own, REPORT_KEY, replaced=reports.headers, clustered=clustered)
 
     writes = [
         lambda: by_submission(schemas.REJECTED_CELLS, balance.rejects(reports.rejects)),
         *(partial(by_report, table, own) for table, own in contents.items()),
-        partial(keep_form_rows, change, reports, rows, partitions),
+        partial(keep_form_rows, change, reports, unfiled, partitions),
     ]
     with noting_deltas(change, reports.headers, partitions):
         run_together(change.spark, writes)
-    if rows is not None:
+    if filing:
+        filing.keep()
+    if reports.rows is not None:
         logger.info("cells of %s: %s", ", ".join(sorted(datasets)), balance.settle())
     unique.settle()
 
 
+def load_values(
+    change: Change,
+    values: DataFrame,
+    lookups: Lookups,
+    datasets: Sequence[str],
+    run_ts: datetime | None = None,
+) -> None:
+    """Build the reports in landed values and replace the stored ones, as part of ``change``."""
+    filing = Filing(change, lookups.programme)
+    reports = build_reports(values, lookups, datasets, run_ts, filing.write)
+    replace_reports(change, reports, filing.partitions, filing)
+
+
 def load_reports(
     store: Store,
     values: DataFrame,
@@ -90,9 +108,7 @@ def load_reports(
     run_ts: datetime | None = None,
 ) -> None:
     """Load landed values of some datasets, for ``periods`` or for all months, in one pass."""
-    selected = select_values(values, datasets, periods)
-    with scratch_scope(store.spark):
-        store.apply(replace_reports, build_reports(selected, lookups, datasets, run_ts))
+    store.apply(load_values, select_values(values, datasets, periods), lookups, datasets, run_ts)
 
 
 def backfill_reports(
@@ -184,10 +200,7 @@ def load_responses(
     responses = from_endpoints(payloads, DATA_VALUES_ENDPOINT).where(concerned)
     sieve = Sieve()
     values = select_values(loadable_values(responses, sieve.scan), datasets, periods)
-
-    def load() -> None:
-        replace_reports(change, build_reports(values, lookups, datasets, run_ts))
-
+    load = partial(load_values, change, values, lookups, datasets, run_ts)
     run_together(change.spark, [load, partial(sieve.quarantine, change)])
 
 
