@@ -7,22 +7,22 @@ short. Such a month is withheld for that server until all its requests are answe
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import CENTRAL_STOCK
 from tallyhouse.functions.periods import relative_periods
 from tallyhouse.operators.keys import union_all
-from tallyhouse.operators.reports import build_reports
 from tallyhouse.operators.routing import Lookups
 from tallyhouse.plans import extract
 from tallyhouse.plans.quarantine import Sieve
-from tallyhouse.plans.report_load import replace_reports
+from tallyhouse.plans.report_load import load_values
 from tallyhouse.schemas import API_PAYLOADS, Table
 from tallyhouse.session import run_together
 from tallyhouse.sources import payloads
 from tallyhouse.sources.servers import REQUESTS, Servers, as_requests
 from tallyhouse.sources.store import Change, Store
+from tallyhouse.task_sizes import small_tasks
 from tallyhouse.workspace import materialize, scratch_scope
 
 # What the last pull of each dataset and month got no usable answer to, and what it got back.
@@ -58,19 +58,18 @@ def pull_and_reload(
         missing_pages = materialize(REQUESTS.conform(payloads.unreadable_responses(pages)))
         wanted = extract.wanted_values(extract.ids_per_server(pages, catalog), dataset, periods)
         requests = materialize(extract.in_arrival_order(extract.value_requests(wanted)))
+        seq = payloads.arrival_order(requests.count())
 
         def reload(change: Change, period: str) -> None:
-            responses = materialize(servers.ask(requests.where(F.col("period") == period)))
+            responses = _fetch(servers, requests.where(F.col("period") == period))
             gaps = missing_pages.withColumns({"dataset": F.lit(dataset), "period": F.lit(period)})
-            values, unanswered = _complete_values(responses, gaps, period)
+            values, unanswered = _complete_values(responses, gaps, period, seq)
             run_together(
                 change.spark,
                 [
                     partial(change.replace, PULLED_RESPONSES, responses, {(dataset, period)}),
                     partial(change.replace, UNANSWERED_REQUESTS, unanswered, {(dataset, period)}),
-                    lambda: replace_reports(
-                        change, build_reports(values, lookups, [dataset], run_ts)
-                    ),
+                    partial(load_values, change, values, lookups, [dataset], run_ts),
                 ],
             )
 
@@ -79,28 +78,36 @@ def pull_and_reload(
     return store.read(UNANSWERED_REQUESTS, {(dataset, period) for period in periods})
 
 
+def _fetch(servers: Servers, requests: DataFrame) -> DataFrame:
+    """The responses to these requests, written down by tasks that each hold few bodies."""
+    responses = servers.ask(requests)
+    with small_tasks(responses):
+        return materialize(responses)
+
+
 def _fetch_pages(servers: Servers, first_pages: DataFrame) -> DataFrame:
     """The responses for these lists, up to their last pages."""
-    pages = [materialize(servers.ask(first_pages))]
+    pages = [_fetch(servers, first_pages)]
     while not (further := extract.further_pages(pages[-1])).isEmpty():
-        pages.append(materialize(servers.ask(further)))
+        pages.append(_fetch(servers, further))
     return union_all(pages)
 
 
 def _complete_values(
-    responses: DataFrame, missing_pages: DataFrame, period: str
+    responses: DataFrame, missing_pages: DataFrame, period: str, seq: Column
 ) -> tuple[DataFrame, DataFrame]:
     """A month's values from the servers that have answered everything, and the other requests."""
     sieve = Sieve()
-    records = payloads.scan_data_values(
-        responses.select("server_id", *API_PAYLOADS.columns), sieve.scan
-    )
+    with small_tasks(responses):
+        records = payloads.scan_data_values(
+            responses.select("server_id", *API_PAYLOADS.columns), sieve.scan
+        )
     failed = responses.join(sieve.unreadable(), "payload_seq", "left_semi")
     unanswered = materialize(UNANSWERED_REQUESTS.conform(failed).unionByName(missing_pages))
     values = (
         records.where(F.col("period") == period)
         .dropna(subset=["org_unit", "element", "combo"])
         .join(unanswered, "server_id", "left_anti")
-        .withColumn("seq", payloads.arrival_order())
+        .withColumn("seq", seq)
     )
     return values, unanswered

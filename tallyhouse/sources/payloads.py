@@ -115,8 +115,14 @@ def entries_among(marked: DataFrame) -> DataFrame:
     return marked.where(F.col("position").isNotNull()).drop("readable", "body")
 
 
-def arrival_order() -> Column:
-    """One number that sorts like ``payload_seq`` and then ``position``."""
+def arrival_order(responses: int | None = None) -> Column:
+    """One number that sorts like ``payload_seq`` and then ``position``.
+
+    If ``payload_seq`` counts a known number of ``responses`` from 0, and the result thus fits 64
+    bits, it comes as a ``bigint``. That is far quicker to compare and to write than a wide decimal.
+    """
+    if responses is not None and responses * 10**10 < 2**63:
+        return F.col("payload_seq").cast("bigint") * 10**10 + F.col("position")
     return (F.col("payload_seq").cast("decimal(19,0)") * 10**10 + F.col("position")).cast(ARRIVAL)
 
 

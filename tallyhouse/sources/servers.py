@@ -10,15 +10,15 @@ from dataclasses import dataclass, field
 from http import HTTPStatus
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import CENTRAL, ORG_LEVELS, SATELLITE, STANDALONE
 from tallyhouse.operators.keys import keep_last, union_all
 from tallyhouse.operators.scope import request_parameter
+from tallyhouse.operators.sifting import sift
 from tallyhouse.schemas import Table, text_columns
 from tallyhouse.sources import api, payloads
-from tallyhouse.workspace import materialize
 
 REQUESTS = Table(
     "requests",
@@ -75,24 +75,21 @@ class RecordedServers:
         as_recorded = request_identity().withField("ids", F.array_join("ids", ","))
         asked = requests.withColumn("request", as_recorded)
         body = F.when(F.col("status") == int(HTTPStatus.OK), F.col("body")).alias("body")
-        made = self.exchanges.select(request_identity(), "response_id", "status", body).join(
-            asked.select("request"), "request", "left_semi"
-        )
+        recorded = self.exchanges.select(request_identity(), "response_id", "status", body)
+        # The bodies of other requests are not shuffled, but for a few that the last join drops.
+        made, _ = sift(recorded, asked, ["request"])
         ranks = {
             "readable": F.col("document").isNotNull(),
             "has_body": F.col("body").isNotNull(),
             "earliness": F.expr("~response_id"),
         }
         ranked = payloads.parse_bodies(made).withColumns(ranks).drop("document")
-        answers = materialize(keep_last(ranked, ["request"], list(ranks)))
-        ends = answers.selectExpr("request", "IF(readable, response_id, NULL) AS last_id")
-        attempts = (
-            made.join(ends, "request")
-            .where("last_id IS NULL OR response_id <= last_id")
-            .groupBy("request")
-            .agg(F.count("*").alias("attempts"))
-        )
-        answered = asked.join(answers, "request", "left").join(attempts, "request", "left")
+        same_request = Window.partitionBy("request")
+        last_id = F.min(F.expr("IF(readable, response_id, NULL)")).over(same_request)
+        attempts = F.count(F.expr("IF(last_id IS NULL OR response_id <= last_id, 1, NULL)"))
+        ended = ranked.withColumn("last_id", last_id)
+        counted = ended.withColumn("attempts", attempts.over(same_request))
+        answered = asked.join(keep_last(counted, ["request"], list(ranks)), "request", "left")
         return answered.fillna(0, "attempts").select(*requests.columns, *ANSWER_COLUMNS)
 
 
